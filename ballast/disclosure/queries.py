@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ballast.batch import DEFAULT_MONTH, Batch
-from ballast.disclosure import jobs, spread_risk
+from ballast.disclosure import jobs, spread_risk, tables
 from ballast.exposures.jobs import build_exposure_fact, month_slices, rated_slices
 from ballast.exposures.scope import reporting_scope
 from ballast.functions.expressions import derive, pick
@@ -73,6 +73,13 @@ def spread_risk_by_weight_and_currency(spark: SparkSession, data_dir: str, month
     return layouts
 
 
+def noncredit_assets(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
+    """The disclosed assets that carry no credit risk, by portfolio, risk weight and maturity band."""
+    batch = Batch.scratch(spark, data_dir, month)
+    cells = tables.sheet_cells(jobs.spread_risk_fact(batch), batch.inputs["side_lists"], ["orig_portfolio", "orig_rw"])
+    return tables.noncredit_by_portfolio(cells)
+
+
 def long_maturity_extract(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """The exposures with twenty or more years left."""
     return jobs.export_long_maturities(Batch.scratch(spark, data_dir, month))
@@ -84,6 +91,12 @@ def debt_securities_extract(spark: SparkSession, data_dir: str, month: date = DE
     return pick(selected, "selection source row_id slot ledger_account account_id orig_portfolio quality sector years exposure")
 
 
+def debt_securities_totals(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
+    """The control total of each selection of debt securities."""
+    _, totals = jobs.export_debt_securities(Batch.scratch(spark, data_dir, month))
+    return totals
+
+
 def debt_securities_gaps(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """The likely debt securities that no selection caught."""
     return jobs.list_missed_debt_securities(Batch.scratch(spark, data_dir, month))

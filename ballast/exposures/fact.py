@@ -76,9 +76,9 @@ def exposure_fact(
 ) -> DataFrame:
     """Give the united rows their rating, asset class, business unit and share of the original exposure."""
     return (
-        united.transform(assign_ratings, collateral, ratings, side_lists, scale)
+        united.transform(allocate_original_exposure)
+        .transform(assign_ratings, collateral, ratings, side_lists, scale)
         .transform(assign_business_unit, side_lists)
         .transform(assign_asset_class)
         .transform(flag_debt_securities)
-        .transform(allocate_original_exposure)
     )

@@ -12,7 +12,7 @@ from ballast.exposures import controls, fact, feeds, ratings, slices
 from ballast.exposures.corrections import STANDING_CORRECTIONS
 from ballast.functions.expressions import literal
 from ballast.operators.rules import read_corrections
-from ballast.session import concurrently
+from ballast.session import concurrently, use_all_cores
 
 RAW_EXPOSURES = "raw/exposures"
 EXPOSURE_FACT = "fact/exposures"
@@ -59,19 +59,17 @@ def list_duplicate_slices(batch: Batch) -> DataFrame:
     return batch.write(DUPLICATE_SLICES, slices.duplicate_slices(batch.inputs["exposures"]))
 
 
-def _united_rows(batch: Batch) -> DataFrame:
+def _united_rows(batch: Batch, warehouse: DataFrame) -> DataFrame:
     inputs = batch.inputs
     dated = read_corrections(inputs["corrections"], batch.month) if inputs.has("corrections") else []
-    return fact.unite_sources(
-        month_slices(batch), inputs["sheet_rows"], inputs["adjustment_rules"], batch.month, [*STANDING_CORRECTIONS, *dated]
-    )
+    corrections = [*STANDING_CORRECTIONS, *dated]
+    return fact.unite_sources(warehouse, inputs["sheet_rows"], inputs["adjustment_rules"], batch.month, corrections)
 
 
 def _derive_fact(batch: Batch) -> DataFrame:
     inputs = batch.inputs
-    return fact.exposure_fact(
-        _united_rows(batch), inputs["collateral"], inputs["ratings"], inputs["side_lists"], inputs.scale
-    )
+    united = _united_rows(batch, use_all_cores(month_slices(batch), "row_id"))
+    return fact.exposure_fact(united, inputs["collateral"], inputs["ratings"], inputs["side_lists"], inputs.scale)
 
 
 def build_exposure_fact(batch: Batch) -> DataFrame:
@@ -86,7 +84,7 @@ def exposure_fact(batch: Batch) -> DataFrame:
 
 def controlled_rows(batch: Batch) -> DataFrame:
     """The rows that control totals are taken over. They need no ratings, so none are derived for them."""
-    return batch.stored_or(EXPOSURE_FACT, _united_rows)
+    return batch.stored_or(EXPOSURE_FACT, lambda _: _united_rows(batch, month_slices(batch)))
 
 
 def report_on_balance(batch: Batch) -> DataFrame:

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
-from ballast.functions.expressions import derive, literal_records
+from ballast.functions.expressions import derive, first_match, literal, literal_records
 from ballast.operators.joins import collect_settings
 from ballast.operators.rules import effective_at
 
 # Every slice is tested against every rule in force.
-MAX_RULES = 10_000
+MAX_RULES = 2_000
 
 _RULE_FIELDS = """
     rule_id string, entity string, mode string,
@@ -19,10 +19,10 @@ _RULE_FIELDS = """
     set_portfolio string, set_rw double
 """
 
-# The rules are folded over each row as data, so the plan stays the same size however long the sheet grows.
+# The rules are folded over a row as data, which takes one step of the plan however long the sheet grows.
 _FOLD = """
 aggregate(
-    _rules,
+    IF(_touched, {rules}, array()),
     named_struct('_portfolio', portfolio, '_rw', rw, '_rwa', rwa, '_deleted', false, '_rule_id', string(NULL)),
     (now, rule) -> CASE
         WHEN (
@@ -52,6 +52,12 @@ aggregate(
 """
 
 
+def _matches(rule: Row) -> str:
+    wanted = {"source_app": rule.when_app, "portfolio": rule.when_portfolio, "currency": rule.when_currency, "rw": rule.when_rw}
+    tests = [f"{column} = {literal(value)}" for column, value in wanted.items() if value is not None]
+    return " AND ".join([f"entity = {literal(rule.entity)}", *tests])
+
+
 def apply_update_rules(slices: DataFrame, rules: DataFrame, day: date) -> DataFrame:
     """Run the update and delete rules in force on ``day`` in sheet order, each seeing earlier results.
 
@@ -60,9 +66,11 @@ def apply_update_rules(slices: DataFrame, rules: DataFrame, day: date) -> DataFr
     """
     in_force = effective_at(rules, day).where("mode IN ('U', 'D')").drop("effective_from", "effective_to")
     lines = sorted(collect_settings(in_force, "The rule sheet", MAX_RULES), key=lambda line: line.line_no)
-    with_rules = slices.withColumn("_rules", literal_records([line.asDict() for line in lines], _RULE_FIELDS))
+    # Most rows meet no rule as they stand, and then none can ever apply; this test spares them the fold.
+    screened = derive(slices, _touched=first_match(((_matches(line), True) for line in lines), otherwise="false"))
+    fold = _FOLD.format(rules=literal_records([line.asDict() for line in lines], _RULE_FIELDS))
     # Unpacking through a generator keeps later filters from evaluating the fold again for each field.
-    folded = with_rules.selectExpr("* EXCEPT (_rules)", f"inline(array({_FOLD}))")
+    folded = screened.selectExpr("* EXCEPT (_touched)", f"inline(array({fold}))")
     return derive(
         folded,
         portfolio="_portfolio",

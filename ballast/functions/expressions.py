@@ -46,14 +46,14 @@ def literal(value: Any) -> str:
     raise TypeError(f"No SQL literal for {type(value).__name__}")
 
 
-def literal_records(records: Sequence[Mapping[str, Any]], fields: str) -> Column:
+def literal_records(records: Sequence[Mapping[str, Any]], fields: str) -> str:
     """A constant array of structs, with ``fields`` as in ``"code string, weight double"``."""
-    return F.from_json(F.lit(json.dumps(records)), f"array<struct<{fields}>>", {"mode": "FAILFAST"})
+    return f"from_json({literal(json.dumps(records))}, 'array<struct<{fields}>>', map('mode', 'FAILFAST'))"
 
 
 def literal_table(spark: SparkSession, records: Sequence[Mapping[str, Any]], fields: str) -> DataFrame:
     """A small constant table that needs no Python worker to be read."""
-    return spark.range(0, 1, 1, 1).select(F.inline(literal_records(records, fields)))
+    return spark.range(0, 1, 1, 1).selectExpr(f"inline({literal_records(records, fields)})")
 
 
 def one_of(value: str, codes: Iterable[Any]) -> str:

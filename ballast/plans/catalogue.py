@@ -63,6 +63,10 @@ JOBS = {
     "branch_stress_reports": _stress_reports(BRANCH, "branch_stress_mart"),
     "unsecured_book_mart": Job(stress.build_unsecured_mart, (stress.UNSECURED_MART,), ("warehouse_extract", "loan_fact")),
     "taxi_book_mart": Job(stress.build_taxi_mart, (stress.TAXI_MART,), ("warehouse_extract", "loan_fact")),
+    "unsecured_book_summary": Job(
+        stress.report_unsecured_book, _with_exports(stress.UNSECURED_SUMMARY), ("unsecured_book_mart",)
+    ),
+    "taxi_book_summary": Job(stress.report_taxi_book, _with_exports(stress.TAXI_SUMMARY), ("taxi_book_mart",)),
     "tagged_fact": Job(stress.build_tagged_fact, (stress.TAGGED_FACT,), ("exposure_fact",)),
     "tagged_fact_review": Job(
         stress.review_tagged_fact,

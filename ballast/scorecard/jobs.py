@@ -109,10 +109,11 @@ def build_sample(batch: Batch, design: SampleDesign = SampleDesign()) -> DataFra
     return stored
 
 
-def labelled_sample(batch: Batch) -> DataFrame:
-    """The labelled sample for later jobs: as stored, or else derived from the inputs by the default design."""
-    design = SampleDesign()
-    return batch.stored_or(LABELLED_SAMPLE, lambda _: _label(application_factors(batch), _sample_panel(batch, design), design))
+def labelled_sample(batch: Batch, design: SampleDesign = SampleDesign()) -> DataFrame:
+    """The labelled sample for later jobs: as stored, or else derived from the inputs by ``design``."""
+    return batch.stored_or(
+        LABELLED_SAMPLE, lambda _: _label(application_factors(batch), _sample_panel(batch, design), design)
+    )
 
 
 def _save(batch: Batch, table: str, scorecard: Scorecard) -> Scorecard:
@@ -120,20 +121,22 @@ def _save(batch: Batch, table: str, scorecard: Scorecard) -> Scorecard:
     return Scorecard.from_table(batch.write(table, scorecard.to_table(batch.spark)))
 
 
-def fit_scorecard(batch: Batch, holdout_from: date = HOLDOUT_FROM) -> DataFrame:
+def fit_scorecard(batch: Batch, design: SampleDesign = SampleDesign(), holdout_from: date = HOLDOUT_FROM) -> DataFrame:
     """Fit and store the scorecard, store every accepted form's score, and report how well it discriminates."""
-    accepted = derive(sample.accepted_sample(labelled_sample(batch)), holdout=f"received >= {literal(holdout_from)}")
-    accepted = materialize(accepted, "sample")
+    accepted = sample.accepted_sample(labelled_sample(batch, design))
+    accepted = materialize(derive(accepted, holdout=f"received >= {literal(holdout_from)}"), "sample")
     scorecard = _save(batch, SCORECARD, model.fit_scorecard(accepted.where("NOT holdout")))
     scores = batch.write(SCORES, pick(scorecard.score(accepted), "form_id holdout bad pd"))
     batch.write(DISCRIMINATION, model.discrimination(scores, ["holdout"]))
     return scores
 
 
-def infer_rejects(batch: Batch, odds_factor: float = rejects.REJECT_ODDS_FACTOR) -> DataFrame:
+def infer_rejects(
+    batch: Batch, design: SampleDesign = SampleDesign(), odds_factor: float = rejects.REJECT_ODDS_FACTOR
+) -> DataFrame:
     """Refit the scorecard on accepted and declined applicants, store it, and store the cut-off table."""
     columns = ("form_id", "application_id", "received", "result", "exclusion", "bad", *sample.PREDICTORS)
-    labelled = materialize(labelled_sample(batch).selectExpr(*columns), "sample")
+    labelled = materialize(labelled_sample(batch, design).selectExpr(*columns), "sample")
     applicants = rejects.through_the_door(labelled, model.fit_scorecard(sample.accepted_sample(labelled)), odds_factor)
     scorecard = _save(batch, ALL_APPLICANT_SCORECARD, model.fit_scorecard(rejects.augment(applicants), "weight"))
     return batch.write(CUT_OFFS, rejects.cut_off_table(scorecard.score(applicants)))

@@ -50,6 +50,12 @@ def performance_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_performance_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records among which the panel had to choose, because their application has several in one month."""
+    repeated = panel.repeated_months(Inputs(spark, data_dir)["performance"])
+    return pick(repeated, "application_id report_month record_id account_no store copies")
+
+
 def performance_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each application's days delinquent and balance over the performance months, side by side."""
     batch = Batch.scratch(spark, data_dir)
@@ -89,6 +95,11 @@ def scorecard_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return pick(jobs.build_sample(Batch.scratch(spark, data_dir)), f"form_id application_id received bad {_FEATURES}")
 
 
+def sample_bad_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size and bad rate of the accepted sample."""
+    return sample.bad_rate(sample.accepted_sample(jobs.labelled_sample(Batch.scratch(spark, data_dir))))
+
+
 def delinquency_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How accounts roll between delinquency states from month to month."""
     return analysis.roll_rates(panel.performance_panel(Inputs(spark, data_dir)["performance"]))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -31,11 +32,10 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(target) or ()]
 
 
-def make_temporary(spark: SparkSession, path: str) -> str:
-    """Make a folder that must not exist yet, and have it removed when the application ends."""
-    system, target = _resolve(spark, path)
-    if system.exists(target):
-        raise FileExistsError(path)
-    system.mkdirs(target)
-    system.deleteOnExit(target)
+def make_temporary(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Make a folder with a new, unique name in ``parent``. That folder is removed when the application ends."""
+    path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+    system, made = _resolve(spark, path)
+    system.mkdirs(made)
+    system.deleteOnExit(made)
     return path

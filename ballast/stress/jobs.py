@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from ballast.batch import Batch
+from ballast.exposures.classification import assign_asset_class, assign_business_unit
 from ballast.exposures.collateral import attach_market_value
 from ballast.exposures.fact import FACT_KEY
 from ballast.exposures.jobs import exposure_fact, month_slices
@@ -27,6 +28,8 @@ CONCENTRATION_CONTROLS = "report/concentration_controls"
 MIGRATED_BOOK = "mart/unsecured_migration"
 UNSECURED_MART = "mart/unsecured"
 TAXI_MART = "mart/taxi"
+UNSECURED_SUMMARY = "report/unsecured_summary"
+TAXI_SUMMARY = "report/taxi_summary"
 SECURITIES_EXTRACT = "report/securities_stress"
 
 # A mart has four rows per exposure, so it carries only what reports cut by; the key leads back to the fact.
@@ -162,9 +165,13 @@ def export_securities(batch: Batch) -> DataFrame:
     return batch.publish(SECURITIES_EXTRACT, pick(extract, columns))
 
 
+def _classed_slices(batch: Batch) -> DataFrame:
+    return assign_business_unit(assign_asset_class(reporting_scope(month_slices(batch))), batch.inputs["side_lists"])
+
+
 def banded_unsecured_book(batch: Batch) -> DataFrame:
     """The month's unsecured personal loans with their stressed debt service."""
-    book = unsecured.unsecured_book(reporting_scope(month_slices(batch)), loan_fact(batch))
+    book = unsecured.unsecured_book(_classed_slices(batch), loan_fact(batch))
     return unsecured.stress_debt_service(book)
 
 
@@ -184,5 +191,17 @@ def build_unsecured_mart(batch: Batch, seed: int = unsecured.MIGRATION_SEED) ->
 
 def build_taxi_mart(batch: Batch, seed: int = taxi.DEFAULT_SEED) -> DataFrame:
     """Stress the taxi-licence loans and store the mart."""
-    book = taxi.taxi_book(reporting_scope(month_slices(batch)), loan_fact(batch))
+    book = taxi.taxi_book(_classed_slices(batch), loan_fact(batch))
     return batch.write(TAXI_MART, taxi.stress_taxi(book, seed=seed))
+
+
+def report_unsecured_book(batch: Batch) -> DataFrame:
+    """Store and export the totals of the stored unsecured mart's eligible loans."""
+    eligible = batch.store.read(UNSECURED_MART, batch.month).where("eligible")
+    return batch.publish(UNSECURED_SUMMARY, reports.side_book_summary(eligible, unsecured.UNSECURED_MEASURES))
+
+
+def report_taxi_book(batch: Batch) -> DataFrame:
+    """Store and export the totals of the stored taxi mart's consolidated loans."""
+    consolidated = batch.store.read(TAXI_MART, batch.month).where("consolidated")
+    return batch.publish(TAXI_SUMMARY, reports.side_book_summary(consolidated, taxi.TAXI_MEASURES))

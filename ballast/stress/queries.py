@@ -71,6 +71,13 @@ def concentration_exceptions(spark: SparkSession, data_dir: str, month: date = D
     return pick(missing, "list_name account_id source code on_balance off_balance total")
 
 
+def concentration_control_totals(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
+    """How much of each concentration list the month's slices account for."""
+    batch = Batch.scratch(spark, data_dir, month)
+    matches = segments.match_concentrations(month_slices(batch), batch.inputs["side_lists"])
+    return segments.concentration_controls(matches)
+
+
 def stress_flat_and_cash(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """Sovereign and past-due slices held flat, and cash grown with the book."""
     batch = Batch.scratch(spark, data_dir, month)
@@ -160,6 +167,11 @@ def stress_summary(spark: SparkSession, data_dir: str, month: date = DEFAULT_MON
     return jobs.report_cross_summary(Batch.scratch(spark, data_dir, month), ST).drop("el")
 
 
+def reverse_stress_summary(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
+    """The reverse stress test by asset class and segment, with margins."""
+    return jobs.report_cross_summary(Batch.scratch(spark, data_dir, month), RST)
+
+
 def stress_totals(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """The supervisory stress test's headline figures."""
     return reports.headline_totals(jobs.stress_mart(Batch.scratch(spark, data_dir, month), ST))
@@ -199,3 +211,17 @@ def taxi_book_mart(spark: SparkSession, data_dir: str, month: date = DEFAULT_MON
     """Taxi-licence loans with a seeded share of the borrowers at risk in default."""
     mart = jobs.build_taxi_mart(Batch.scratch(spark, data_dir, month))
     return pick(mart, "row_id scenario licence_id amount at_risk defaulted ia crm stressed_rw stressed_rwa")
+
+
+def unsecured_book_summary(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
+    """The stressed unsecured book by asset class and business unit."""
+    batch = Batch.scratch(spark, data_dir, month)
+    jobs.build_unsecured_mart(batch)
+    return jobs.report_unsecured_book(batch)
+
+
+def taxi_book_summary(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
+    """The stressed taxi book by asset class and business unit."""
+    batch = Batch.scratch(spark, data_dir, month)
+    jobs.build_taxi_mart(batch)
+    return jobs.report_taxi_book(batch)

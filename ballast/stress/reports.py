@@ -51,6 +51,11 @@ def headline_totals(mart: DataFrame) -> DataFrame:
     )
 
 
+def side_book_summary(in_scope: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """A side book's row counts and actual and stressed measures by asset class, unit and scenario."""
+    return summarize(in_scope, ["asset_class", "unit", "scenario"], [*ACTUALS, *measures], row_count="count(*)")
+
+
 def securities_extract(mart: DataFrame, scenario: str = "mild") -> DataFrame:
     """Consolidated available-for-sale securities and repos with one scenario's figures."""
     rows = mart.where(f"consolidated AND (startswith(product, 'AFS') OR product = 'REPO') AND scenario = '{scenario}'")

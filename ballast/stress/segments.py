@@ -22,6 +22,9 @@ STANDARD_SEGMENTS = {
 
 LOAN_ATTRIBUTES = ("loan_id", "loan_class", "bucket", "dsr", "allowance", "taxi", "unsecured")
 
+# What the side books keep of a slice.
+SIDE_BOOK_COLUMNS = "row_id account_id portfolio asset_class unit consolidated amount ccf rw rwa"
+
 CONCENTRATION_LISTS = ("MAINLAND", "INDUSTRY")
 # Industry codes of property development and property investment.
 PROPERTY_CODES = ("B1a", "B1b", "B1c", "B1d", "B2a", "B2b", "B2c", "B2d")

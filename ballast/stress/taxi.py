@@ -5,16 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from ballast.functions.draws import uniform_draw
-from ballast.functions.expressions import derive, holds, literal, recode
+from ballast.functions.expressions import derive, holds, literal, pick, recode
 from ballast.operators.joins import lookup
 from ballast.operators.reshape import unpivot_groups
 from ballast.stress.methods import UNCOVERED_NPL_WEIGHT
+from ballast.stress.segments import SIDE_BOOK_COLUMNS
 
 # The debt-service ratio, as a fraction, from which each type of borrower is at risk.
 DSR_THRESHOLDS = {"INVESTOR": 1.0, "OWNER": 0.7}
 DEFAULT_SHARE = 0.25
 DEFAULT_SEED = 45
 
+TAXI_MEASURES = ("ia", "crm", "stressed_rwa")
+
 # Each scenario's debt service, and the part of the loan that the licence no longer covers.
 _SCENARIOS = (
     {"scenario": "'base'", "_dsr": "double(NULL)", "_uncovered": "double(NULL)"},
@@ -24,10 +27,10 @@ _SCENARIOS = (
 )
 
 
-def taxi_book(scoped: DataFrame, loan_fact: DataFrame) -> DataFrame:
+def taxi_book(slices: DataFrame, loan_fact: DataFrame) -> DataFrame:
     """The slices of taxi loans, each with its loan's ``licence``."""
-    slices = scoped.selectExpr("row_id", "account_id", "amount", "rw", "rwa", "consolidated")
-    return lookup(slices, loan_fact.where("taxi").select("account_id", "licence"), "account_id", how="inner")
+    loans = pick(loan_fact.where("taxi"), "account_id licence")
+    return lookup(pick(slices, SIDE_BOOK_COLUMNS), loans, "account_id", how="inner")
 
 
 def stress_taxi(book: DataFrame, share: float = DEFAULT_SHARE, seed: int = DEFAULT_SEED) -> DataFrame:

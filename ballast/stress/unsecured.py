@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 
 from ballast.codes import CONVERSION
 from ballast.functions.draws import uniform_draw
-from ballast.functions.expressions import bucket_ranges, derive, first_match, literal, one_of, recode
+from ballast.functions.expressions import bucket_ranges, derive, first_match, literal, one_of, pick, recode
 from ballast.operators.joins import lookup
 from ballast.operators.ranking import rank_in_group
 from ballast.operators.reshape import unpivot_groups
 from ballast.stress.methods import UNCOVERED_NPL_WEIGHT
 from ballast.stress.parameters import BASE, SCENARIOS
+from ballast.stress.segments import SIDE_BOOK_COLUMNS
 
 # What a rise in interest rates does to debt service, the ratios assumed where none is known, and the bands.
 DSR_SHOCK = 1.3703
@@ -45,11 +46,11 @@ BUCKET_RATES = {"M0": "NPL_00DPD", "M1": "NPL_30DPD", "M2": "NPL_60DPD", "M3": "
 UNSECURED_MEASURES = ("crm", "crm_npl", "ca", "ead", "stressed_rwa", "rwa_npl")
 
 
-def unsecured_book(scoped: DataFrame, loan_fact: DataFrame) -> DataFrame:
+def unsecured_book(slices: DataFrame, loan_fact: DataFrame) -> DataFrame:
     """The slices of unsecured personal loans; ``eligible`` ones are consolidated and under no exclusion."""
-    loans = loan_fact.where("unsecured").selectExpr("account_id", "product", "bucket", "dsr", "exclusion")
-    slices = scoped.selectExpr("row_id", "account_id", "portfolio", "amount", "ccf", "rw", "rwa", "consolidated")
-    return derive(lookup(slices, loans, "account_id", how="inner"), eligible="consolidated AND exclusion IS NULL")
+    loans = pick(loan_fact.where("unsecured"), "account_id product bucket dsr exclusion")
+    book = lookup(pick(slices, SIDE_BOOK_COLUMNS), loans, "account_id", how="inner")
+    return derive(book, eligible="consolidated AND exclusion IS NULL")
 
 
 def stress_debt_service(book: DataFrame, shock: float = DSR_SHOCK) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ballast import specifications
 from ballast.sources import schemas
 
 Record = Mapping[str, Any]
@@ -53,13 +52,21 @@ def values(df: DataFrame, columns: str, by: str | None = None) -> list:
     return [row[0] if len(names) == 1 else tuple(row) for row in rows]
 
 
+def final_plan(df: DataFrame) -> str:
+    """The physical plan that ``df`` really ran with."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
-    """The result of DuckDB SQL over the input tables in a folder."""
+    """The result of DuckDB SQL over the input tables in a folder; absent ones are empty."""
     with duckdb.connect(config={"temp_directory": ""}) as connection:
         for name in schemas.TABLES:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
                 connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            else:
+                connection.register(name, arrow_table(schemas.TABLES[name], []))
         return connection.sql(sql).to_arrow_table()
 
 
@@ -87,7 +94,3 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
             f"{name} differs in {len(wrong)} rows, first in\n"
             f"{actual.slice(wrong[0], 1).to_pylist()}\n{expected.slice(wrong[0], 1).to_pylist()}"
         )
-
-
-def assert_meets_specification(result: DataFrame, name: str, data_dir: str | Path) -> None:
-    assert_same_rows(result.toArrow(), run_sql(data_dir, specifications.statement(name)))
