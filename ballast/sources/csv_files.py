@@ -25,4 +25,5 @@ def export_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read headed CSV files by column position. Short lines are padded with nulls and extra cells ignored."""
-    return spark.read.schema(schema).options(**DIALECT, multiLine="true", mode="PERMISSIVE").csv(path)
+    # With a null marker that no cell holds, an empty cell is still null but a quoted one stays empty text.
+    return spark.read.schema(schema).options(**DIALECT, multiLine="true", nullValue="\0").csv(path)
