@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 
 from ballast.batch import Batch
 from ballast.disclosure import cva, securities, spread_risk, tables
+from ballast.execution import concurrently, materialize
 from ballast.exposures.jobs import exposure_fact
 from ballast.loans.jobs import month_loans
-from ballast.session import concurrently, materialize
 
 log = logging.getLogger(__name__)
 
@@ -47,14 +47,14 @@ def reconcile_cva(batch: Batch) -> DataFrame:
     return stored
 
 
-def _derive_fact(batch: Batch) -> DataFrame:
+def _derive_fact(batch: Batch, allocated: bool = False) -> DataFrame:
     details = batch.inputs["exposure_details"]
-    return spread_risk.spread_risk_fact(exposure_fact(batch), details, month_loans(batch), batch.month)
+    return spread_risk.spread_risk_fact(exposure_fact(batch, allocated), details, month_loans(batch), batch.month)
 
 
 def build_spread_risk_fact(batch: Batch) -> DataFrame:
     """Build and store the month's disclosure fact from its exposure fact."""
-    return batch.write(SPREAD_RISK_FACT, _derive_fact(batch))
+    return batch.write(SPREAD_RISK_FACT, _derive_fact(batch, allocated=True))
 
 
 def spread_risk_fact(batch: Batch) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
+from ballast.execution import split_generated_code
 from ballast.operators.rules import Correction, apply_in_order
 
 # Each of these is also kept as the warehouse sent it, under ``warehouse_<name>``.
@@ -64,4 +65,4 @@ STANDING_CORRECTIONS = (
 def reclassify(slices: DataFrame, corrections: Iterable[Correction] = STANDING_CORRECTIONS) -> DataFrame:
     """Correct the slices in order. ``adjustment`` names the last correction that matched."""
     kept = slices.selectExpr("*", *(f"{name} AS warehouse_{name}" for name in ADJUSTABLE_COLUMNS))
-    return apply_in_order(kept, corrections, "adjustment")
+    return split_generated_code(apply_in_order(split_generated_code(kept), corrections, "adjustment"))

@@ -7,6 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from ballast.execution import split_generated_code
 from ballast.exposures import feeds, rule_sheet, scope
 from ballast.exposures.classification import assign_asset_class, assign_business_unit, flag_debt_securities
 from ballast.exposures.corrections import STANDING_CORRECTIONS, reclassify
@@ -71,13 +72,13 @@ def allocate_original_exposure(rows: DataFrame) -> DataFrame:
     )
 
 
-def exposure_fact(
+def classify(
     united: DataFrame, collateral: DataFrame, ratings: DataFrame, side_lists: DataFrame, scale: MasterScale
 ) -> DataFrame:
-    """Give the united rows their rating, asset class, business unit and share of the original exposure."""
+    """Give the united rows their rating, business unit and asset class."""
     return (
-        united.transform(allocate_original_exposure)
-        .transform(assign_ratings, collateral, ratings, side_lists, scale)
+        united.transform(assign_ratings, collateral, ratings, side_lists, scale)
+        .transform(split_generated_code)
         .transform(assign_business_unit, side_lists)
         .transform(assign_asset_class)
         .transform(flag_debt_securities)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from ballast.codes import IN_PART_B
+from ballast.execution import split_generated_code
 from ballast.functions.cells import coerce_columns, text
 from ballast.functions.expressions import derive, first_match, holds, literal, recode, sum_present
 from ballast.operators.ranking import CHUNK_ROWS, fill_down, position_chunk
@@ -63,7 +64,7 @@ def branch_exposures(deals: DataFrame, default_loan_ccf: float = 1.0) -> DataFra
     """Exposure rows for the branch's coded deals. Deals with related parties vanish on consolidation."""
     off_balance = f"{IN_PART_B} AND feed <> 'NOSTRO'"
     valued = derive(
-        split_portfolio_code(deals.where("code IS NOT NULL")),
+        split_portfolio_code(split_generated_code(deals.where("code IS NOT NULL"))),
         rw="IF(feed = 'BILL', rw, coded_rw)",
         ccf=f"IF(ccf IS NULL AND feed = 'LOAN' AND {off_balance}, {literal(default_loan_ccf)}, ccf)",
         amount=f"IF(amount IS NULL AND feed = 'BILL', {sum_present('principal', 'interest')}, amount)",

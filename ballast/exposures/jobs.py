@@ -8,11 +8,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from ballast.batch import Batch
+from ballast.execution import concurrently, use_all_cores
 from ballast.exposures import controls, fact, feeds, ratings, slices
 from ballast.exposures.corrections import STANDING_CORRECTIONS
 from ballast.functions.expressions import literal
 from ballast.operators.rules import read_corrections
-from ballast.session import concurrently, use_all_cores
 
 RAW_EXPOSURES = "raw/exposures"
 EXPOSURE_FACT = "fact/exposures"
@@ -66,10 +66,12 @@ def _united_rows(batch: Batch, warehouse: DataFrame) -> DataFrame:
     return fact.unite_sources(warehouse, inputs["sheet_rows"], inputs["adjustment_rules"], batch.month, corrections)
 
 
-def _derive_fact(batch: Batch) -> DataFrame:
+def _derive_fact(batch: Batch, allocated: bool = True) -> DataFrame:
     inputs = batch.inputs
-    united = _united_rows(batch, use_all_cores(month_slices(batch), "row_id"))
-    return fact.exposure_fact(united, inputs["collateral"], inputs["ratings"], inputs["side_lists"], inputs.scale)
+    rows = _united_rows(batch, use_all_cores(month_slices(batch), "row_id"))
+    if allocated:
+        rows = fact.allocate_original_exposure(rows)
+    return fact.classify(rows, inputs["collateral"], inputs["ratings"], inputs["side_lists"], inputs.scale)
 
 
 def build_exposure_fact(batch: Batch) -> DataFrame:
@@ -77,9 +79,12 @@ def build_exposure_fact(batch: Batch) -> DataFrame:
     return batch.write(EXPOSURE_FACT, _derive_fact(batch))
 
 
-def exposure_fact(batch: Batch) -> DataFrame:
-    """The month's exposure fact for later jobs: as stored, or else derived from the inputs."""
-    return batch.stored_or(EXPOSURE_FACT, _derive_fact)
+def exposure_fact(batch: Batch, allocated: bool = True) -> DataFrame:
+    """The month's exposure fact for later jobs: as stored, or else derived from the inputs.
+
+    A job that has no use for the ``allocated`` original exposure spares the derivation its second pass.
+    """
+    return batch.stored_or(EXPOSURE_FACT, partial(_derive_fact, allocated=allocated))
 
 
 def controlled_rows(batch: Batch) -> DataFrame:

@@ -9,6 +9,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from ballast.batch import DEFAULT_MONTH, Batch
+from ballast.execution import concurrently
 from ballast.exposures import (
     classification,
     collateral,
@@ -27,7 +28,6 @@ from ballast.functions.expressions import derive, pick
 from ballast.functions.months import previous_month
 from ballast.operators.reshape import union_tagged
 from ballast.operators.totals import summarize
-from ballast.session import concurrently
 from ballast.sources import schemas
 from ballast.sources.inputs import Inputs
 

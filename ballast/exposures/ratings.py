@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from ballast.codes import FINANCIAL_PORTFOLIOS
+from ballast.execution import split_generated_code
 from ballast.exposures.collateral import attach_issuing_bank, attach_lead_guarantor
 from ballast.functions.expressions import derive, first_match, one_of, recode
 from ballast.operators.joins import lookup
@@ -72,7 +73,7 @@ def assign_ratings(
     ``proxy`` is ``CAP`` where the weight overruled a worse rating, and ``RW`` where it stands in for none.
     """
     parties = attach_issuing_bank(attach_lead_guarantor(rows, collateral), side_lists)
-    rated = find_rating(parties, select_rating(ratings, scale), ISSUERS)
+    rated = find_rating(split_generated_code(parties), select_rating(ratings, scale), ISSUERS)
     financial, cap = one_of("portfolio", FINANCIAL_PORTFOLIOS), LONG_TERM_PROXIES[CAPPED_WEIGHT]
     capped = f"{financial} AND short_term IS NOT TRUE AND rw = {CAPPED_WEIGHT} AND notch > {cap}"
     unrated = f"{financial} AND notch IS NULL"

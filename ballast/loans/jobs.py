@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from ballast.batch import Batch
+from ballast.execution import concurrently
 from ballast.loans import debt_service, fact
-from ballast.session import concurrently
 
 RAW_LOANS = "raw/loans"
 RAW_APPLICATIONS = "raw/applications"

@@ -16,10 +16,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from ballast.execution import materialize
 from ballast.operators.joins import lookup
 from ballast.operators.reshape import unpivot_groups
 from ballast.operators.totals import summarize
-from ballast.session import materialize
 
 # How many edges a task holds in memory at a time.
 BLOCK_EDGES = 1_000_000

@@ -11,8 +11,8 @@ from collections.abc import Iterable, Mapping
 from functools import partial
 
 from ballast.batch import Batch
+from ballast.execution import concurrently
 from ballast.plans.catalogue import JOBS, MONTH_END, Job
-from ballast.session import concurrently
 
 log = logging.getLogger(__name__)
 

@@ -8,12 +8,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from ballast.batch import Batch
+from ballast.execution import concurrently, materialize
 from ballast.functions.expressions import derive, literal, literal_table, pick
 from ballast.operators.joins import collect_settings
 from ballast.scorecard import applications, history, model, panel, rejects, sample
 from ballast.scorecard.model import Scorecard
 from ballast.scorecard.sample import SampleDesign
-from ballast.session import concurrently, materialize
 
 PERFORMANCE_STORES = "raw/performance"
 APPLICATION_FACTORS = "fact/application_factors"

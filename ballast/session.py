@@ -1,14 +1,11 @@
-"""The Spark session, its shared scratch space, and running independent writes side by side."""
+"""The Spark session and its shared scratch space."""
 
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from collections.abc import Mapping
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from ballast.sources import files
 
@@ -23,16 +20,8 @@ SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
     # A month's jobs share most of their generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Stages over the wide facts generate methods that the JVM would otherwise only interpret.
-    "spark.driver.defaultJavaOptions": "-XX:-DontCompileHugeMethods",
-    "spark.executor.defaultJavaOptions": "-XX:-DontCompileHugeMethods",
 }
 
-# The usual size of a Parquet row group, which is the least that one task reads.
-ROW_GROUP_BYTES = 128 * 2**20
-# Below this, one task is done sooner than a shuffle.
-TRIVIAL_BYTES = 2 * 2**20
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; without ``master``, spark-submit decides."""
@@ -58,29 +47,3 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder under the shared one. It lasts until the application ends."""
     return files.make_temporary(spark, shared_folder(spark), f"ballast-{purpose}")
-
-
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``df`` once into shared storage, cutting its lineage in a way that survives lost executors."""
-    path = f"{scratch_folder(df.sparkSession, purpose)}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def use_all_cores(df: DataFrame, key: str) -> DataFrame:
-    """Spread a scan by a unique ``key`` if it has too few row groups to occupy the cores; leave a large one alone."""
-    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, key) if TRIVIAL_BYTES < size < cores * ROW_GROUP_BYTES / 2 else df
-
-
-def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions at the same time and return their results in order.
-
-    All steps end before the first failure is raised, so no write is left running behind the caller.
-    """
-    if len(steps) <= 1:
-        return [step() for step in steps]
-    with ThreadPoolExecutor(len(steps)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    return [future.result() for future in futures]

@@ -7,11 +7,11 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ballast.execution import materialize
 from ballast.functions.cells import coerce_columns
 from ballast.functions.expressions import literal, one_of, recode
 from ballast.operators.joins import lookup
 from ballast.operators.ranking import lowest_per_key, position_chunk, rank_in_group
-from ballast.session import materialize
 from ballast.sources.csv_files import read_csv
 
 

@@ -2,72 +2,71 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
-from itertools import product
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ballast.execution import split_generated_code
 from ballast.functions.expressions import derive, literal, literal_table, one_of
 from ballast.sources.master_scale import MasterScale
 from ballast.stress import methods
-from ballast.stress.methods import Method
 from ballast.stress.parameters import BASE, SCENARIOS, parameters_in_force
-from ballast.stress.programmes import OTHER_UNITS, Parameter, Programme
+from ballast.stress.programmes import OTHER_UNITS, Cell, Parameter, Programme, Recipe
 
 _CARD_FIELDS = """
-    segment string, card_unit string, scenario string, method string,
-    growth double, base_growth double, npl double, base_npl double, npl_cover double, lgd double,
-    price_change double, haircut double, notches double, base_notches double, multiplier double
+    segment string, card_unit string,
+    scenarios array<struct<
+        scenario string, method string,
+        growth double, base_growth double, npl double, base_npl double, npl_cover double, lgd double,
+        price_change double, haircut double, notches double, base_notches double, multiplier double
+    >>
 """
 
 
 @dataclass(frozen=True)
 class RateCard:
-    """A programme's method and rates for every segment, unit and scenario on one date.
+    """A programme with the parameter values that are in force on one date."""
 
-    Its size follows from the programme alone, a few hundred lines, whatever the size of the data.
-    ``missing`` holds the segment, kind and scenario of each parameter that it needs and the sheet lacks.
-    """
-
-    lines: tuple[dict[str, Any], ...]
-    methods: tuple[Method, ...]
-    missing: tuple[tuple[str, str, str], ...]
+    programme: Programme
+    values: Mapping[Cell, float | None]
 
     @classmethod
     def read(cls, programme: Programme, sheet: DataFrame, day: date) -> RateCard:
-        values = _fetch_values(programme, sheet, day)
-        units = sorted({unit for by_unit in programme.recipes.values() for unit in by_unit})
-        lines, used, missing = [], {}, set()
-        for (segment, by_unit), unit, scenario in product(programme.recipes.items(), units, SCENARIOS):
-            recipe = by_unit.get(unit, by_unit[OTHER_UNITS])
-            method = recipe.base if scenario == BASE else recipe.stressed
-            used[method.name] = method
-            cells = {
-                name: (rate.segment, rate.kind, rate.scenario or scenario)
+        """Fetch the values. The programme names every line that is read, so the sheet's size does not matter."""
+        cells = {parameter.cell(scenario) for parameter in programme.parameters() for scenario in SCENARIOS}
+        segments, kinds = sorted({cell[0] for cell in cells}), sorted({cell[1] for cell in cells})
+        wanted = f"programme = {literal(programme.sheet)} AND {one_of('segment', segments)} AND {one_of('kind', kinds)}"
+        lines = parameters_in_force(sheet, day).where(wanted).collect()
+        found = {(line.segment, line.kind, scenario): line[scenario] for line in lines for scenario in SCENARIOS}
+        return cls(programme, {cell: found.get(cell) for cell in cells})
+
+    @property
+    def missing(self) -> list[Cell]:
+        """The values that the programme needs and the sheet lacks."""
+        return sorted(cell for cell, value in self.values.items() if value is None)
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """One row per segment and named unit, about a hundred in all, with each scenario's method and rates."""
+        lines = [
+            {"segment": segment, "card_unit": unit, "scenarios": self._scenarios(self.programme.recipe(segment, unit))}
+            for segment in self.programme.recipes
+            for unit in self.programme.units()
+        ]
+        return literal_table(spark, lines, _CARD_FIELDS)
+
+    def _scenarios(self, recipe: Recipe) -> list[dict[str, Any]]:
+        return [
+            {"scenario": scenario, "method": (recipe.base if scenario == BASE else recipe.stressed).name}
+            | {
+                name: self.values[rate.cell(scenario)] if isinstance(rate, Parameter) else rate
                 for name, rate in recipe.rates.items()
-                if isinstance(rate, Parameter)
             }
-            missing.update(cell for cell in cells.values() if values.get(cell) is None)
-            rates = {**recipe.rates, **{name: values.get(cell) for name, cell in cells.items()}}
-            lines.append({"segment": segment, "card_unit": unit, "scenario": scenario, "method": method.name, **rates})
-        return cls(tuple(lines), tuple(used.values()), tuple(sorted(missing)))
-
-    def distinct(self, column: str) -> list[str]:
-        """The values of a text column of the card."""
-        return sorted({line[column] for line in self.lines})
-
-
-def _fetch_values(programme: Programme, sheet: DataFrame, day: date) -> dict[tuple[str, str, str], float | None]:
-    """The values by segment, kind and scenario: one sheet line at most for each pair that the programme names."""
-    recipes = (recipe for by_unit in programme.recipes.values() for recipe in by_unit.values())
-    needed = [rate for recipe in recipes for rate in recipe.rates.values() if isinstance(rate, Parameter)]
-    segments, kinds = sorted({rate.segment for rate in needed}), sorted({rate.kind for rate in needed})
-    wanted = f"programme = {literal(programme.sheet)} AND {one_of('segment', segments)} AND {one_of('kind', kinds)}"
-    lines = parameters_in_force(sheet, day).where(wanted).collect()
-    return {(line.segment, line.kind, scenario): line[scenario] for line in lines for scenario in SCENARIOS}
+            for scenario in SCENARIOS
+        ]
 
 
 def stress(rows: DataFrame, card: RateCard, scale: MasterScale | None = None) -> DataFrame:
@@ -76,29 +75,27 @@ def stress(rows: DataFrame, card: RateCard, scale: MasterScale | None = None) ->
     Mortgages need the column ``cmv``; banks need ``notch`` and the ``scale``. A missing rate makes the measures
     that depend on it null.
     """
-    segments, units = card.distinct("segment"), card.distinct("card_unit")
-    keyed = derive(rows, card_unit=f"IF({one_of('unit', units)}, unit, '{OTHER_UNITS}')")
-    rates = F.broadcast(literal_table(rows.sparkSession, card.lines, _CARD_FIELDS))
-    terms = derive(keyed.join(rates, ["segment", "card_unit"]), **methods.COMMON_TERMS)
-
-    if "MORTGAGE" in segments:
+    programme = card.programme
+    keyed = derive(rows, card_unit=f"IF({one_of('unit', programme.units())}, unit, '{OTHER_UNITS}')")
+    rated = keyed.join(F.broadcast(card.table(rows.sparkSession)), ["segment", "card_unit"])
+    terms = derive(rated.selectExpr("* EXCEPT (scenarios)", "inline(scenarios)"), **methods.COMMON_TERMS)
+    if "MORTGAGE" in programme.recipes:
         terms = methods.value_mortgages(terms)
-    if "BANK" in segments:
+    if "BANK" in programme.recipes:
         terms = methods.rate_banks(terms, scale)
-    if "DERIVATIVE" in segments:
+    if "DERIVATIVE" in programme.recipes:
         terms = methods.shock_derivatives(terms)
 
-    outputs = dict.fromkeys(methods.MEASURES, "DOUBLE") | methods.ATTRIBUTES
-    return terms.selectExpr(
-        *rows.columns, "scenario", *(f"CAST({_by_method(card, name)} AS {kind}) AS {name}" for name, kind in outputs.items())
-    )
+    results = {name: f"CAST({_by_method(programme, name)} AS {kind})" for name, kind in methods.RESULTS.items()}
+    stressed = methods.provide_for_defaults(derive(split_generated_code(terms), **results))
+    return stressed.selectExpr(*rows.columns, "scenario", *methods.MEASURES, *methods.ATTRIBUTES)
 
 
-def _by_method(card: RateCard, output: str) -> str:
-    """One branch per distinct formula for ``output`` among the card's methods."""
+def _by_method(programme: Programme, result: str) -> str:
+    """One branch per distinct formula for ``result`` among the programme's methods."""
     users: dict[str, list[str]] = {}
-    for method in card.methods:
-        if output in method.formulas:
-            users.setdefault(method.formulas[output], []).append(method.name)
+    for method in programme.methods():
+        if result in method.formulas:
+            users.setdefault(method.formulas[result], []).append(method.name)
     branches = " ".join(f"WHEN {one_of('method', names)} THEN {formula}" for formula, names in users.items())
     return f"CASE {branches} END" if branches else "NULL"

@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from ballast.batch import Batch
+from ballast.execution import concurrently, materialize
 from ballast.exposures.classification import assign_asset_class, assign_business_unit
 from ballast.exposures.collateral import attach_market_value
 from ballast.exposures.fact import FACT_KEY
@@ -14,7 +15,6 @@ from ballast.exposures.jobs import exposure_fact, month_slices
 from ballast.exposures.scope import reporting_scope
 from ballast.functions.expressions import literal_table, pick
 from ballast.loans.jobs import loan_fact
-from ballast.session import concurrently, materialize
 from ballast.stress import methods, programmes, reports, segments, taxi, unsecured
 from ballast.stress.engine import RateCard, stress
 from ballast.stress.parameters import BASE, parameters_in_force
@@ -75,13 +75,13 @@ def rate_card(batch: Batch, programme: Programme) -> RateCard:
     return card
 
 
-def _tag_fact(batch: Batch) -> DataFrame:
-    return segments.tag_concentrations(exposure_fact(batch), batch.inputs["side_lists"])
+def _tag_fact(batch: Batch, allocated: bool = False) -> DataFrame:
+    return segments.tag_concentrations(exposure_fact(batch, allocated), batch.inputs["side_lists"])
 
 
 def build_tagged_fact(batch: Batch) -> DataFrame:
     """Store the exposure fact with its concentration tags, which both reverse programmes start from."""
-    return batch.write(TAGGED_FACT, _tag_fact(batch))
+    return batch.write(TAGGED_FACT, _tag_fact(batch, allocated=True))
 
 
 def check_concentrations(batch: Batch, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -101,12 +101,16 @@ def review_tagged_fact(batch: Batch) -> None:
     concurrently(batch.spark, lambda: batch.export(TAGGED_FACT, tagged), lambda: check_concentrations(batch, tagged))
 
 
-def _stress_fact(batch: Batch, programme: Programme, card: RateCard) -> DataFrame:
+def _segmented_fact(batch: Batch, programme: Programme) -> DataFrame:
     if programme.reverse:
         rows = segments.segment_reverse(batch.stored_or(TAGGED_FACT, _tag_fact))
     else:
-        rows = segments.attach_loans(segments.segment_standard(exposure_fact(batch)), loan_fact(batch))
-    return stress(attach_market_value(rows, batch.inputs["collateral"]), card, batch.inputs.scale)
+        rows = segments.segment_standard(exposure_fact(batch, allocated=False))
+    return attach_market_value(rows, batch.inputs["collateral"])
+
+
+def _stress_fact(batch: Batch, programme: Programme) -> DataFrame:
+    return stress(_segmented_fact(batch, programme), rate_card(batch, programme), batch.inputs.scale)
 
 
 def build_stress_mart(batch: Batch, programme: Programme, unit: str | None = None) -> DataFrame:
@@ -114,11 +118,13 @@ def build_stress_mart(batch: Batch, programme: Programme, unit: str | None = Non
 
     The parameters that the sheet lacks, and the exposures that fit no segment, are stored beside it.
     """
-    card = rate_card(batch, programme)
-    stressed = _stress_fact(batch, programme, card)
+    rows, columns = _segmented_fact(batch, programme), _MART_COLUMNS
     if unit:
-        stressed = stressed.where(stressed["unit"] == unit)
-    columns = _MART_COLUMNS if programme.reverse else (*_MART_COLUMNS, *segments.LOAN_ATTRIBUTES)
+        rows = rows.where(rows["unit"] == unit)
+    if not programme.reverse:
+        rows, columns = segments.attach_loans(rows, loan_fact(batch)), (*columns, *segments.LOAN_ATTRIBUTES)
+    card = rate_card(batch, programme)
+    stressed = stress(rows, card, batch.inputs.scale)
     gaps = [dict(zip(("segment", "kind", "scenario"), cell)) for cell in card.missing]
     missing = literal_table(batch.spark, gaps, "segment string, kind string, scenario string")
     mart, _ = concurrently(
@@ -138,7 +144,7 @@ def build_branch_mart(batch: Batch) -> DataFrame:
 
 def stress_mart(batch: Batch, programme: Programme) -> DataFrame:
     """A programme's mart for reports: as stored, or else derived from the facts."""
-    return batch.stored_or(mart_table(programme), lambda _: _stress_fact(batch, programme, rate_card(batch, programme)))
+    return batch.stored_or(mart_table(programme), lambda _: _stress_fact(batch, programme))
 
 
 def report_summary(batch: Batch, programme: Programme) -> DataFrame:
@@ -160,7 +166,7 @@ def report_programme(batch: Batch, programme: Programme) -> None:
 
 def export_securities(batch: Batch) -> DataFrame:
     """Store and export securities and repos under the reverse test's mild scenario, for the finance office."""
-    extract = reports.securities_extract(_stress_fact(batch, programmes.RST, rate_card(batch, programmes.RST)))
+    extract = reports.securities_extract(_stress_fact(batch, programmes.RST))
     columns = "source row_id slot account_id customer_name product amount rw rwa crm stressed_rw stressed_rwa"
     return batch.publish(SECURITIES_EXTRACT, pick(extract, columns))
 

@@ -1,7 +1,6 @@
 """The stress formulas.
 
-A method gives SQL for the measures it defines, over an exposure and its scenario's rates; the other
-measures are null. The measures are
+A method gives SQL over an exposure and its scenario's rates; what it leaves undefined is null. The measures are
 
 ``crm``, ``ead``, ``stressed_rwa``
     the performing amount, its credit equivalent and its risk-weighted amount;
@@ -27,6 +26,8 @@ from ballast.sources.master_scale import MasterScale
 MEASURES = ("crm", "ead", "stressed_rwa", "crm_npl", "secured", "clean", "ia", "ead_npl", "rwa_npl", "el")
 # Stressed attributes, which cannot be summed.
 ATTRIBUTES = {"ltv": "DOUBLE", "stressed_notch": "INT", "stressed_rw": "DOUBLE"}
+# What a method may define. The other measures follow from the defaulted amount and its cover.
+RESULTS = dict.fromkeys(("crm", "ead", "stressed_rwa", "crm_npl", "cover", "el"), "DOUBLE") | ATTRIBUTES
 
 # Non-performing exposure weighs 100% where it is covered, and this much where it is not.
 UNCOVERED_NPL_WEIGHT = 1.5
@@ -49,23 +50,32 @@ class Method:
 
 
 def _npl_split(cover: str) -> dict[str, str]:
-    """Split the grown amount into a performing part and a defaulted one, of which ``cover`` is secured."""
-    performing, defaulted = "grown * (1 - default_rate)", "grown * default_rate"
-    secured, clean = f"{defaulted} * ({cover}) * conversion", f"{defaulted} * (1 - ({cover})) * conversion"
-    allowance = f"{clean} * lgd"
+    """Split the grown amount into a performing part and a defaulted one, of which the share ``cover`` is secured."""
+    performing = "grown * (1 - default_rate)"
     return {
         "crm": performing,
         "ead": f"{performing} * conversion",
         "stressed_rwa": f"{performing} * conversion * rw / 100",
-        "crm_npl": defaulted,
-        "secured": secured,
-        "clean": clean,
-        "ia": allowance,
-        "ead_npl": f"{secured} + {clean} - {allowance}",
-        "rwa_npl": f"{secured} + {UNCOVERED_NPL_WEIGHT} * ({clean} - {allowance})",
+        "crm_npl": "grown * default_rate",
+        "cover": cover,
     }
 
 
+def provide_for_defaults(rows: DataFrame) -> DataFrame:
+    """Divide ``crm_npl`` by its ``cover`` and provide for the uncovered part. Defaulted derivatives get no allowance."""
+    divided = derive(rows, secured="crm_npl * cover * conversion", clean="crm_npl * (1 - cover) * conversion")
+    return derive(
+        divided,
+        ia="clean * lgd",
+        ead_npl="secured + clean - clean * lgd",
+        rwa_npl=f"""IF(
+            segment = 'DERIVATIVE',
+            {UNCOVERED_NPL_WEIGHT} * crm_npl,
+            secured + {UNCOVERED_NPL_WEIGHT} * (clean - clean * lgd)
+        )""",
+    )
+
+
 UNSTRESSED = Method("unstressed", {})
 HOLD = Method("hold", {"crm": "amount", "ead": "amount * conversion", "stressed_rwa": "rwa"})
 HOLD_IMPLIED = Method("hold_implied", {**HOLD.formulas, "ead": "try_divide(rwa * 100, rw)"})
@@ -130,7 +140,6 @@ DERIVATIVE_SHOCK = Method(
         "ead": "amount",
         "stressed_rwa": "IF(held, rwa, shocked * (1 - default_rate) * rw / 100)",
         "crm_npl": "IF(held, NULL, shocked * default_rate)",
-        "rwa_npl": f"IF(held, NULL, {UNCOVERED_NPL_WEIGHT} * (shocked * default_rate))",
     },
 )
 

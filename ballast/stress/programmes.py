@@ -19,6 +19,9 @@ MAINLAND_UNITS = ("MAINLAND", "REALEST")
 # Units that hold bookkeeping entries or loans already in default, which the reverse programmes do not split.
 EXEMPT_UNITS = ("CONSOL", "HEADOFFICE", "WORKOUT")
 
+# A value's place on the parameter sheet: its segment, kind and scenario.
+Cell = tuple[str, str, str]
+
 
 @dataclass(frozen=True)
 class Parameter:
@@ -28,6 +31,9 @@ class Parameter:
     kind: str
     scenario: str | None = None
 
+    def cell(self, scenario: str) -> Cell:
+        return (self.segment, self.kind, self.scenario or scenario)
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -47,6 +53,26 @@ class Programme:
     reverse: bool
     recipes: Mapping[str, Mapping[str, Recipe]]
 
+    def recipe(self, segment: str, unit: str) -> Recipe:
+        by_unit = self.recipes[segment]
+        return by_unit.get(unit, by_unit[OTHER_UNITS])
+
+    def units(self) -> list[str]:
+        """The units that any segment names."""
+        return sorted({unit for by_unit in self.recipes.values() for unit in by_unit})
+
+    def methods(self) -> list[Method]:
+        """The methods in use, each once."""
+        used = {method.name: method for recipe in self._all_recipes() for method in (recipe.base, recipe.stressed)}
+        return list(used.values())
+
+    def parameters(self) -> set[Parameter]:
+        """The lines that the programme reads from its sheet."""
+        return {rate for recipe in self._all_recipes() for rate in recipe.rates.values() if isinstance(rate, Parameter)}
+
+    def _all_recipes(self) -> list[Recipe]:
+        return [recipe for by_unit in self.recipes.values() for recipe in by_unit.values()]
+
     def only(self, *segments: str) -> Programme:
         """The same programme for some of its segments."""
         return replace(self, recipes={segment: self.recipes[segment] for segment in segments})

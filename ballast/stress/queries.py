@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ballast.batch import DEFAULT_MONTH, Batch
+from ballast.execution import concurrently
 from ballast.exposures.classification import assign_asset_class, assign_business_unit, flag_debt_securities
 from ballast.exposures.collateral import attach_market_value
 from ballast.exposures.fact import FACT_KEY
@@ -18,7 +19,6 @@ from ballast.exposures.jobs import build_exposure_fact, month_slices, rated_slic
 from ballast.functions.expressions import derive, pick
 from ballast.loans.jobs import build_loan_fact, loan_fact
 from ballast.operators.totals import summarize
-from ballast.session import concurrently
 from ballast.stress import jobs, parameters, reports, segments, unsecured
 from ballast.stress.engine import stress
 from ballast.stress.methods import MEASURES

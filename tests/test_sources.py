@@ -6,7 +6,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from ballast import session
+from ballast import execution, session
 from ballast.batch import Batch
 from ballast.sources import sheets, snapshots
 from ballast.sources.csv_files import read_csv
@@ -97,7 +97,7 @@ def test_the_first_folder_with_a_month_wins_and_other_months_are_not_opened(spar
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     shared = session.shared_folder(spark).removeprefix("file:")
-    written = session.materialize(spark.range(3), "test")
+    written = execution.materialize(spark.range(3), "test")
     assert values(written, "id") == [0, 1, 2]
     assert all(Path(name.removeprefix("file://")).is_relative_to(shared) for name in written.inputFiles())
 
@@ -113,5 +113,5 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_concurrent_steps_all_end_before_a_failure_is_raised(spark):
     done = []
     with pytest.raises(ZeroDivisionError):
-        session.concurrently(spark, lambda: 1 / 0, lambda: done.append(spark.range(3).count()))
+        execution.concurrently(spark, lambda: 1 / 0, lambda: done.append(spark.range(3).count()))
     assert done == [3]
