@@ -6,12 +6,16 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ballast.execution import concurrently
 from ballast.functions.months import month_end
 from ballast.session import scratch_folder
+from ballast.sources import schemas
 from ballast.sources.inputs import Inputs
+from ballast.sources.master_scale import MasterScale
 from ballast.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -20,6 +24,11 @@ log = logging.getLogger(__name__)
 DEFAULT_MONTH = date(2014, 6, 30)
 
 
+def raw_table(name: str) -> str:
+    """Where the monthly snapshots of an input table are stored."""
+    return f"raw/{name}"
+
+
 @dataclass(frozen=True)
 class Batch:
     """One reporting month of work.
@@ -50,14 +59,28 @@ class Batch:
     def spark(self) -> SparkSession:
         return self.inputs.spark
 
+    def __getitem__(self, name: str) -> DataFrame:
+        """An input table as it was frozen for this month, or as it is now if it never was."""
+        if self.store.has(raw_table(name), self.month):
+            return self.store.read(raw_table(name), self.month, schemas.TABLES[name])
+        return self.inputs[name]
+
+    @cached_property
+    def scale(self) -> MasterScale:
+        """The month's rating scale, fetched once."""
+        return MasterScale.read(self["master_scale"])
+
     def write(self, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace this month of ``table`` and return it as stored."""
         return self.store.write(table, self.month, df, partition_by)
 
-    def freeze(self, table: str, df: DataFrame) -> DataFrame:
-        """Snapshot ``df`` for this month unless that was done before, and return the snapshot."""
-        self.store.write_once(table, self.month, df, self.replace)
-        return self.store.read(table, self.month, df.schema)
+    def freeze(self, *names: str) -> None:
+        """Snapshot undated input tables for this month, so that a later rerun sees them as they are now."""
+
+        def take(name: str) -> None:
+            self.store.write_once(raw_table(name), self.month, self.inputs[name], self.replace)
+
+        concurrently(self.spark, *(partial(take, name) for name in names))
 
     def export(self, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Replace this month's CSV export of ``table``."""

@@ -18,18 +18,15 @@ from ballast.plans.month_end import in_stages, run_month
 from ballast.scorecard import jobs as scorecard
 from ballast.scorecard.sample import SampleDesign
 from ballast.session import build_session
-from ballast.sources import schemas
-from ballast.streaming.account_status import track_account_status
-from ballast.streaming.control_totals import track_control_totals
-from ballast.streaming.first_default import track_first_defaults
+from ballast.streaming import account_status, control_totals, first_default
 from ballast.streaming.landing import catch_up, read_landing
 
 SCORECARD_STEPS = ("history", "panel", "predictors", "sample", "fit", "rejects")
 
 STREAMS = {
-    "control_totals": (track_control_totals, schemas.EXPOSURES),
-    "account_status": (track_account_status, schemas.PERFORMANCE),
-    "first_default": (track_first_defaults, schemas.PERFORMANCE),
+    "control_totals": (control_totals.track_control_totals, control_totals.INPUT_SCHEMA),
+    "account_status": (account_status.track_account_status, account_status.INPUT_SCHEMA),
+    "first_default": (first_default.track_first_defaults, first_default.INPUT_SCHEMA),
 }
 
 
@@ -101,7 +98,9 @@ def build_parser() -> argparse.ArgumentParser:
     batch = argparse.ArgumentParser(add_help=False, parents=[session])
     batch.add_argument("--inputs", required=True, help="folder of the input tables")
     batch.add_argument("--store", required=True, help="folder that results are kept in")
-    batch.add_argument("--month", type=_month, default=previous_month(date.today()), help="yyyy-mm; default: last month")
+    batch.add_argument(
+        "--month", type=_month, default=previous_month(date.today()), help="yyyy-mm; default: last month"
+    )
 
     parser = argparse.ArgumentParser(prog="ballast", description="Credit-risk marts and stress tests on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")

@@ -42,7 +42,8 @@ def bank_counterparties(slices: DataFrame, ratings: DataFrame, side_lists: DataF
 
     ``eliminated`` marks members of the group and ``placeholder`` customer ids that stand for no one.
     """
-    financial = derive(slices.where("entity = 'PARENT'"), category=first_match(_CATEGORIES)).where("category IS NOT NULL")
+    categorised = derive(slices.where("entity = 'PARENT'"), category=first_match(_CATEGORIES))
+    financial = categorised.where("category IS NOT NULL")
     rated = find_rating(financial, select_rating(ratings, scale), {"CUSTOMER": "customer_id"})
     flagged = derive(
         flag_listed(rated, side_list(side_lists, "GROUP"), "customer_id", "eliminated"),
@@ -66,8 +67,8 @@ def downgrade_loss(
     """
     notches = {"current": "notch", "shift": scale.capped(f"notch + {shift}"), "floor": f"greatest(notch, {floor})"}
     scenarios = unpivot_groups(
-        counterparties.where("NOT eliminated AND NOT placeholder"),
-        ["row_id", "account_id", "customer_id", f"{OBLIGOR} AS obligor", "unrated", "portfolio", "ccf", "amount", "rw", "rwa"],
+        derive(counterparties.where("NOT eliminated AND NOT placeholder"), obligor=OBLIGOR),
+        ["row_id", "account_id", "customer_id", "obligor", "unrated", "portfolio", "ccf", "amount", "rw", "rwa"],
         ({"scenario": literal(name), "notch": notches[name]} for name in SCENARIOS),
     )
     exposure = f"amount * IF({one_of('portfolio', CONVERTED_PORTFOLIOS)}, ccf / 100, 1)"

@@ -15,12 +15,11 @@ DOWNGRADE_REPORT = "report/bank_downgrade"
 
 def bank_counterparties(batch: Batch) -> DataFrame:
     """The month's rated slices with financial counterparties."""
-    inputs = batch.inputs
-    return downgrade.bank_counterparties(month_slices(batch), inputs["ratings"], inputs["side_lists"], inputs.scale)
+    return downgrade.bank_counterparties(month_slices(batch), batch["ratings"], batch["side_lists"], batch.scale)
 
 
 def report_bank_downgrades(batch: Batch) -> DataFrame:
     """Store the counterparty base and the row-level losses, then store and export the report."""
     base = batch.write(COUNTERPARTY_BASE, bank_counterparties(batch))
-    losses = batch.write(DOWNGRADE_MART, downgrade.downgrade_loss(base, batch.inputs.scale))
-    return batch.publish(DOWNGRADE_REPORT, downgrade.downgrade_report(losses, batch.inputs["side_lists"]))
+    losses = batch.write(DOWNGRADE_MART, downgrade.downgrade_loss(base, batch.scale))
+    return batch.publish(DOWNGRADE_REPORT, downgrade.downgrade_report(losses, batch["side_lists"]))

@@ -20,7 +20,7 @@ def bank_counterparties(spark: SparkSession, data_dir: str, month: date = DEFAUL
 def downgrade_loss(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """Each bank exposure's expected loss and risk-weighted amount, now and after downgrades."""
     batch = Batch.scratch(spark, data_dir, month)
-    losses = downgrade.downgrade_loss(jobs.bank_counterparties(batch), batch.inputs.scale)
+    losses = downgrade.downgrade_loss(jobs.bank_counterparties(batch), batch.scale)
     return pick(losses, "row_id scenario notch el stressed_rwa")
 
 

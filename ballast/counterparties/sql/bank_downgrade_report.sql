@@ -6,7 +6,8 @@ WITH losses AS MATERIALIZED (
     SELECT 'GROUP' AS section, name AS label, * FROM losses
     UNION ALL SELECT 'RATING', CASE WHEN unrated THEN 'UNRATED' ELSE 'RATED' END, * FROM losses
     UNION ALL
-    SELECT 'REVIEW', name, * FROM losses WHERE customer_id IN (SELECT customer_id FROM side_lists WHERE list_name = 'REVIEW')
+    SELECT 'REVIEW', name, * FROM losses
+    WHERE customer_id IN (SELECT customer_id FROM side_lists WHERE list_name = 'REVIEW')
 ), with_totals AS (
     SELECT false AS is_total, * FROM lines
     UNION ALL BY NAME SELECT true AS is_total, * EXCLUDE (label) FROM lines

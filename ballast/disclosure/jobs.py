@@ -10,7 +10,6 @@ from ballast.batch import Batch
 from ballast.disclosure import cva, securities, spread_risk, tables
 from ballast.execution import concurrently, materialize
 from ballast.exposures.jobs import exposure_fact
-from ballast.loans.jobs import month_loans
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +27,7 @@ MISSED_DEBT_SECURITIES = "exception/debt_securities"
 
 
 def _cva_accounts(batch: Batch) -> DataFrame:
-    return cva.cva_accounts(batch.inputs["exposure_details"], batch.inputs["side_lists"])
+    return cva.cva_accounts(batch["exposure_details"], batch["side_lists"])
 
 
 def build_cva_disclosure(batch: Batch) -> DataFrame:
@@ -39,7 +38,7 @@ def build_cva_disclosure(batch: Batch) -> DataFrame:
 def reconcile_cva(batch: Batch) -> DataFrame:
     """Store the comparison with the finance office's total. A difference is logged and stops nothing."""
     accounts = batch.stored_or(CVA_ACCOUNTS, _cva_accounts)
-    comparison = cva.cva_reconciliation(accounts, batch.inputs["exposure_details"], batch.inputs["side_lists"])
+    comparison = cva.cva_reconciliation(accounts, batch["exposure_details"], batch["side_lists"])
     stored = batch.write(CVA_RECONCILIATION, comparison)
     totals = stored.first()
     if totals.difference != 0:
@@ -48,8 +47,8 @@ def reconcile_cva(batch: Batch) -> DataFrame:
 
 
 def _derive_fact(batch: Batch, allocated: bool = False) -> DataFrame:
-    details = batch.inputs["exposure_details"]
-    return spread_risk.spread_risk_fact(exposure_fact(batch, allocated), details, month_loans(batch), batch.month)
+    details = batch["exposure_details"]
+    return spread_risk.spread_risk_fact(exposure_fact(batch, allocated), details, batch["loans"], batch.month)
 
 
 def build_spread_risk_fact(batch: Batch) -> DataFrame:
@@ -70,14 +69,14 @@ def _file_table(batch: Batch, name: str, table: DataFrame) -> DataFrame:
 
 def report_by_sector(batch: Batch) -> DataFrame:
     """Store and export the tables by credit quality and sector."""
-    cells = tables.sheet_cells(spread_risk_fact(batch), batch.inputs["side_lists"], ["quality", "sector"])
+    cells = tables.sheet_cells(spread_risk_fact(batch), batch["side_lists"], ["quality", "sector"])
     return _file_table(batch, BY_SECTOR, tables.by_sector(cells))
 
 
 def report_by_weight_and_currency(batch: Batch) -> tuple[DataFrame, DataFrame]:
     """Store and export the tables by risk weight and currency, and that of the assets without credit risk."""
     by = ["currency", "orig_portfolio", "orig_rw"]
-    cells = materialize(tables.sheet_cells(spread_risk_fact(batch), batch.inputs["side_lists"], by), "cells")
+    cells = materialize(tables.sheet_cells(spread_risk_fact(batch), batch["side_lists"], by), "cells")
     layouts, noncredit = concurrently(
         batch.spark,
         lambda: _file_table(batch, BY_WEIGHT_AND_CURRENCY, tables.by_weight_and_currency(cells)),
@@ -92,13 +91,13 @@ def export_long_maturities(batch: Batch) -> DataFrame:
 
 
 def _ledger_rows(batch: Batch) -> DataFrame:
-    rows = securities.with_ledger_accounts(spread_risk_fact(batch), batch.inputs["exposure_details"])
+    rows = securities.with_ledger_accounts(spread_risk_fact(batch), batch["exposure_details"])
     return materialize(rows, "ledger")
 
 
 def export_debt_securities(batch: Batch) -> tuple[DataFrame, DataFrame]:
     """Store the debt securities and export a folder per selection; return them and their control totals."""
-    selected = securities.select_debt_securities(_ledger_rows(batch), batch.inputs["side_lists"])
+    selected = securities.select_debt_securities(_ledger_rows(batch), batch["side_lists"])
     stored = batch.write(DEBT_SECURITIES, selected)
     _, totals = concurrently(
         batch.spark,
@@ -111,5 +110,5 @@ def export_debt_securities(batch: Batch) -> tuple[DataFrame, DataFrame]:
 def list_missed_debt_securities(batch: Batch) -> DataFrame:
     """Store the likely debt securities that no selection caught, as an exception table."""
     rows = _ledger_rows(batch)
-    selected = securities.select_debt_securities(rows, batch.inputs["side_lists"])
+    selected = securities.select_debt_securities(rows, batch["side_lists"])
     return batch.write(MISSED_DEBT_SECURITIES, securities.missed_debt_securities(rows, selected))

@@ -19,7 +19,7 @@ def _unsliced(batch: Batch) -> DataFrame:
 
 
 def _dated(batch: Batch) -> DataFrame:
-    return spread_risk.resolve_maturity(_unsliced(batch), batch.inputs["exposure_details"], batch.inputs["loans"])
+    return spread_risk.resolve_maturity(_unsliced(batch), batch["exposure_details"], batch["loans"])
 
 
 def cva_disclosure(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
@@ -34,7 +34,8 @@ def cva_reconciliation(spark: SparkSession, data_dir: str, month: date = DEFAULT
 
 def pre_mitigation_exposure(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """The warehouse's exposures before they were sliced by collateral."""
-    return pick(_unsliced(Batch.scratch(spark, data_dir, month)), "row_id account_id orig_portfolio side origin exposure")
+    unsliced = _unsliced(Batch.scratch(spark, data_dir, month))
+    return pick(unsliced, "row_id account_id orig_portfolio side origin exposure")
 
 
 def resolve_maturity(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
@@ -76,7 +77,7 @@ def spread_risk_by_weight_and_currency(spark: SparkSession, data_dir: str, month
 def noncredit_assets(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """The disclosed assets that carry no credit risk, by portfolio, risk weight and maturity band."""
     batch = Batch.scratch(spark, data_dir, month)
-    cells = tables.sheet_cells(jobs.spread_risk_fact(batch), batch.inputs["side_lists"], ["orig_portfolio", "orig_rw"])
+    cells = tables.sheet_cells(jobs.spread_risk_fact(batch), batch["side_lists"], ["orig_portfolio", "orig_rw"])
     return tables.noncredit_by_portfolio(cells)
 
 
@@ -88,7 +89,9 @@ def long_maturity_extract(spark: SparkSession, data_dir: str, month: date = DEFA
 def debt_securities_extract(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """The debt securities, by the selection that found them."""
     selected, _ = jobs.export_debt_securities(Batch.scratch(spark, data_dir, month))
-    return pick(selected, "selection source row_id slot ledger_account account_id orig_portfolio quality sector years exposure")
+    return pick(
+        selected, "selection source row_id slot ledger_account account_id orig_portfolio quality sector years exposure"
+    )
 
 
 def debt_securities_totals(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from ballast.codes import FINANCIAL_PORTFOLIOS, IN_PART_B, OFF_BALANCE_PORTFOLIOS, SOVEREIGN_PORTFOLIOS
+from ballast.execution import split_generated_code
 from ballast.functions.expressions import derive, first_match, literal, map_values, one_of
 from ballast.operators.joins import lookup
 from ballast.operators.ranking import first_row_per_key, lowest_per_key
@@ -23,7 +24,9 @@ SECTOR_USAGE_CODES = {
 }
 
 # Stand-ins that source systems use for "no facility" and "no date".
-_REAL_FACILITY_DATE = "facility_id <> '##########' AND year(facility_maturity) > 1960 AND year(facility_maturity) <> 9999"
+_REAL_FACILITY_DATE = """
+    facility_id <> '##########' AND year(facility_maturity) > 1960 AND year(facility_maturity) <> 9999
+"""
 
 # The term given to items that will not run off.
 PERPETUAL_YEARS = 20
@@ -66,14 +69,17 @@ def resolve_maturity(rows: DataFrame, details: DataFrame, loans: DataFrame) -> D
         .transform(lookup, cards, {"deal_ref": "account_no"})
     )
     candidates = {f"{source.lower()}_maturity": source for source in ("ACCOUNT", "FACILITY", "BRANCH", "CARD")}
-    latest = derive(dated, maturity=f"greatest({', '.join(candidates)})")
+    latest = derive(split_generated_code(dated), maturity=f"greatest({', '.join(candidates)})")
     return derive(latest, maturity_source=first_match((f"{day} = maturity", name) for day, name in candidates.items()))
 
 
 def sector_and_quality(rated: DataFrame) -> DataFrame:
     """Add the disclosure ``sector``, and the ``quality``: investment grade, or else high yield or not rated."""
-    financial = f"{one_of('customer_subtype', CENTRAL_BANK_SUBTYPES)} OR {one_of('orig_portfolio', FINANCIAL_PORTFOLIOS)}"
-    by_counterparty = [(financial, "FINANCIAL"), (one_of("orig_portfolio", SOVEREIGN_PORTFOLIOS), "SOVEREIGN")]
+    by_counterparty = (
+        (one_of("customer_subtype", CENTRAL_BANK_SUBTYPES), "FINANCIAL"),
+        (one_of("orig_portfolio", FINANCIAL_PORTFOLIOS), "FINANCIAL"),
+        (one_of("orig_portfolio", SOVEREIGN_PORTFOLIOS), "SOVEREIGN"),
+    )
     return derive(
         rated,
         sector=first_match(by_counterparty, map_values("usage_code", SECTOR_USAGE_CODES, otherwise="'OTHER'")),
@@ -82,7 +88,7 @@ def sector_and_quality(rated: DataFrame) -> DataFrame:
 
 
 def residual_maturity(dated: DataFrame, day: date) -> DataFrame:
-    """Add the ``years`` left on ``day`` and the ``rule`` that gave them, with fallbacks for expired and undated items."""
+    """Add the ``years`` left on ``day`` and the ``rule`` that gave them; expired and undated items have fallbacks."""
     rules = (
         ("startswith(source_app, 'NOSTRO') OR facility_type = 'NOSTRO'", "NOSTRO"),
         (f"maturity >= {literal(day)}", "UNEXPIRED"),

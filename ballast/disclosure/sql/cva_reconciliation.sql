@@ -3,7 +3,8 @@ FROM (
     SELECT
         (
             SELECT count(*) FROM (
-                SELECT DISTINCT counterparty_id FROM exposure_details WHERE cva_ead IS NOT NULL AND elimination_level > 2
+                SELECT DISTINCT counterparty_id FROM exposure_details
+                WHERE cva_ead IS NOT NULL AND elimination_level > 2
             )
         ) AS counterparties,
         (SELECT ead FROM ({{cva_disclosure}}) WHERE is_total) AS computed,

@@ -30,6 +30,7 @@ SELECT *,
         ELSE 'ON_DEMAND'
     END AS rule,
     CASE rule
-        WHEN 'UNEXPIRED' THEN (maturity - DATE '2014-06-30') / 365 WHEN 'REMNANT' THEN 20 WHEN 'FIXED_ASSET' THEN 20 ELSE 0
+        WHEN 'UNEXPIRED' THEN (maturity - DATE '2014-06-30') / 365
+        WHEN 'REMNANT' THEN 20 WHEN 'FIXED_ASSET' THEN 20 ELSE 0
     END AS years
 FROM resolved

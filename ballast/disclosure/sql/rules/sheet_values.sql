@@ -1,5 +1,6 @@
 WITH disclosed AS MATERIALIZED (
-    SELECT side, orig_portfolio, orig_rw, currency, quality, sector, years, orig_amount, exposure FROM ({{spread_risk_rows}})
+    SELECT side, orig_portfolio, orig_rw, currency, quality, sector, years, orig_amount, exposure
+    FROM ({{spread_risk_rows}})
 ), sheets AS (
     SELECT 'ON' AS sheet, orig_amount AS value, * FROM disclosed WHERE side = 'ON'
     UNION ALL

@@ -21,7 +21,12 @@ WEIGHT_BOUNDS = (0, 12, 20, 50, 75, 100, 425, 1250)
 NONCREDIT_PORTFOLIOS = ("X19b", "X19c", "X19d", "X19e", "20e")
 _NONCREDIT = f"{one_of('orig_portfolio', NONCREDIT_PORTFOLIOS)} OR orig_portfolio = 'VIII' AND orig_rw IN (0, 100)"
 
-_SHEETS = {"ON": "side = 'ON'", "NONCREDIT": "side = 'ON' AND noncredit", "OFF": "side = 'OFF'", "OFF_CCF": "side = 'OFF'"}
+_SHEETS = {
+    "ON": "side = 'ON'",
+    "NONCREDIT": "side = 'ON' AND noncredit",
+    "OFF": "side = 'OFF'",
+    "OFF_CCF": "side = 'OFF'",
+}
 
 
 def whole_units(value: str) -> str:
@@ -35,7 +40,12 @@ def sheet_cells(fact: DataFrame, side_lists: DataFrame, by: Sequence[str]) -> Da
     The finance office's balancing entries join the on-balance sheet as unrated, on-demand, other exposure.
     """
     balancing = side_list(side_lists, "BALANCING").selectExpr(
-        "'ON' AS side", "on_balance AS orig_amount", "'HY_NR' AS quality", "'OTHER' AS sector", "0D AS years", "100D AS orig_rw"
+        "'ON' AS side",
+        "on_balance AS orig_amount",
+        "'HY_NR' AS quality",
+        "'OTHER' AS sector",
+        "0D AS years",
+        "100D AS orig_rw",
     )
     exposures = pick(fact, "side orig_portfolio orig_rw orig_amount exposure currency quality sector years")
     rows = derive(
@@ -82,7 +92,9 @@ def as_grid(table: DataFrame) -> DataFrame:
     """A table as it is filed: a column per maturity band and one for the total, with 0 in empty cells."""
     keys = [name for name in table.columns if name not in ("grain", "band", "amount")]
     headings = {f"band_{band}": band for band in BANDS} | {"total": None}
-    return crosstab(derive(table, is_total="grain IN ('BAND', 'TOTAL')"), [*keys, "is_total"], "band", headings, "amount")
+    return crosstab(
+        derive(table, is_total="grain IN ('BAND', 'TOTAL')"), [*keys, "is_total"], "band", headings, "amount"
+    )
 
 
 def long_maturity_extract(fact: DataFrame, years: float = PERPETUAL_YEARS) -> DataFrame:

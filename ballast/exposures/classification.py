@@ -6,6 +6,7 @@ from itertools import chain
 
 from pyspark.sql import DataFrame
 
+from ballast.execution import split_generated_code
 from ballast.functions.expressions import derive, first_match, holds, map_values, one_of, recode
 from ballast.operators.joins import flag_listed
 from ballast.sources.inputs import side_list
@@ -90,7 +91,7 @@ def assign_business_unit(rows: DataFrame, side_lists: DataFrame) -> DataFrame:
     """Add the ``unit`` that carries each exposure, and whether its facility is a listed ``real_estate`` one."""
     refined = first_match(_UNIT_REFINEMENTS, otherwise="source_unit")
     fallback = first_match(_UNIT_FALLBACKS, otherwise="'CORP'")
-    listed = flag_listed(rows, side_list(side_lists, "REALEST"), "facility_id", "real_estate")
+    listed = flag_listed(split_generated_code(rows), side_list(side_lists, "REALEST"), "facility_id", "real_estate")
     return derive(listed, unit=first_match(_UNIT_OVERRIDES, f"IF(source_unit IS NULL, {fallback}, {refined})"))
 
 

@@ -7,7 +7,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from ballast.execution import split_generated_code
 from ballast.exposures import feeds, rule_sheet, scope
 from ballast.exposures.classification import assign_asset_class, assign_business_unit, flag_debt_securities
 from ballast.exposures.corrections import STANDING_CORRECTIONS, reclassify
@@ -37,7 +36,9 @@ _SOLO_BOOK = "source = 'SYSTEM' AND entity = 'PARENT' OR source IN ('RULE', 'BRA
 
 
 def _with_defaults(feed: DataFrame) -> DataFrame:
-    return feed.selectExpr("*", *(f"{value} AS {name}" for name, value in _DEFAULTS.items() if name not in feed.columns))
+    return feed.selectExpr(
+        "*", *(f"{value} AS {name}" for name, value in _DEFAULTS.items() if name not in feed.columns)
+    )
 
 
 def unite_sources(
@@ -78,7 +79,6 @@ def classify(
     """Give the united rows their rating, business unit and asset class."""
     return (
         united.transform(assign_ratings, collateral, ratings, side_lists, scale)
-        .transform(split_generated_code)
         .transform(assign_business_unit, side_lists)
         .transform(assign_asset_class)
         .transform(flag_debt_securities)

@@ -139,7 +139,9 @@ def derivative_exposures(sheet_rows: DataFrame, chunk_rows: int = CHUNK_ROWS) ->
             for slot, (level, first) in enumerate(DERIVATIVE_BLOCKS.items(), 1)
         ),
     )
-    labelled = fill_down(blocks, ["label"], ["file_id", "slot"], "line_no, row_id", position_chunk("line_no", chunk_rows))
+    labelled = fill_down(
+        blocks, ["label"], ["file_id", "slot"], "line_no, row_id", position_chunk("line_no", chunk_rows)
+    )
     spelled_tenor = recode("substring(label, 5)", {"": None, "5 YEAR": "5 YEARS"}, otherwise="substring(label, 5)")
     sections = derive(
         coerce_columns(labelled.where("customer_name IS NOT NULL"), dict.fromkeys(DERIVATIVE_FIGURES, "number")),

@@ -7,14 +7,18 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from ballast.batch import Batch
+from ballast.batch import Batch, raw_table
 from ballast.execution import concurrently, use_all_cores
 from ballast.exposures import controls, fact, feeds, ratings, slices
 from ballast.exposures.corrections import STANDING_CORRECTIONS
 from ballast.functions.expressions import literal
 from ballast.operators.rules import read_corrections
+from ballast.sources.inputs import month_snapshot
 
-RAW_EXPOSURES = "raw/exposures"
+# The inputs that describe the day they were delivered. The loan fact freezes its own two.
+UNDATED_INPUTS = ("exposure_details", "collateral", "ratings", "side_lists", "sheet_rows", "master_scale")
+
+RAW_EXPOSURES = raw_table("exposures")
 EXPOSURE_FACT = "fact/exposures"
 DUPLICATE_SLICES = "exception/duplicate_slices"
 ON_BALANCE_REPORT = "report/on_balance"
@@ -34,22 +38,26 @@ def extract_month(batch: Batch, loaded_before: datetime | None = None) -> bool:
     return batch.store.write_once(RAW_EXPOSURES, batch.month, rows, batch.replace)
 
 
+def snapshot_inputs(batch: Batch) -> None:
+    """Extract the month and freeze the undated inputs, so that every job and rerun of it sees the same data."""
+    concurrently(batch.spark, partial(extract_month, batch), partial(batch.freeze, *UNDATED_INPUTS))
+
+
 def month_slices(batch: Batch) -> DataFrame:
     """The month's slices: the snapshot if one was extracted, else straight from the warehouse."""
-    return batch.stored_or(RAW_EXPOSURES, lambda _: batch.inputs.slices(batch.month))
+    return month_snapshot(batch["exposures"], batch.month)
 
 
 def rated_slices(batch: Batch) -> DataFrame:
     """The month's unadjusted slices with their ratings."""
-    inputs = batch.inputs
     return ratings.assign_ratings(
-        month_slices(batch), inputs["collateral"], inputs["ratings"], inputs["side_lists"], inputs.scale
+        month_slices(batch), batch["collateral"], batch["ratings"], batch["side_lists"], batch.scale
     )
 
 
 def import_branch_sheets(batch: Batch) -> list[DataFrame]:
     """Store one typed table per branch feed."""
-    deals = feeds.import_branch_sheets(batch.inputs["sheet_rows"])
+    deals = feeds.import_branch_sheets(batch["sheet_rows"])
     writes = (partial(batch.write, table, deals.where(f"feed = '{feed}'")) for feed, table in BRANCH_TABLES.items())
     return concurrently(batch.spark, *writes)
 
@@ -60,18 +68,16 @@ def list_duplicate_slices(batch: Batch) -> DataFrame:
 
 
 def _united_rows(batch: Batch, warehouse: DataFrame) -> DataFrame:
-    inputs = batch.inputs
-    dated = read_corrections(inputs["corrections"], batch.month) if inputs.has("corrections") else []
+    dated = read_corrections(batch["corrections"], batch.month) if batch.inputs.has("corrections") else []
     corrections = [*STANDING_CORRECTIONS, *dated]
-    return fact.unite_sources(warehouse, inputs["sheet_rows"], inputs["adjustment_rules"], batch.month, corrections)
+    return fact.unite_sources(warehouse, batch["sheet_rows"], batch["adjustment_rules"], batch.month, corrections)
 
 
 def _derive_fact(batch: Batch, allocated: bool = True) -> DataFrame:
-    inputs = batch.inputs
     rows = _united_rows(batch, use_all_cores(month_slices(batch), "row_id"))
     if allocated:
         rows = fact.allocate_original_exposure(rows)
-    return fact.classify(rows, inputs["collateral"], inputs["ratings"], inputs["side_lists"], inputs.scale)
+    return fact.classify(rows, batch["collateral"], batch["ratings"], batch["side_lists"], batch.scale)
 
 
 def build_exposure_fact(batch: Batch) -> DataFrame:

@@ -30,6 +30,7 @@ from ballast.operators.reshape import union_tagged
 from ballast.operators.totals import summarize
 from ballast.sources import schemas
 from ballast.sources.inputs import Inputs
+from ballast.sources.master_scale import MasterScale
 
 
 def warehouse_month_extract(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
@@ -89,13 +90,15 @@ def reclassify_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_adjustment_rules(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """The month's slices after the dated rule sheet alone, and the rows that it inserts."""
     batch = Batch.scratch(spark, data_dir, month)
-    rules = batch.inputs["adjustment_rules"]
+    rules = batch["adjustment_rules"]
     untouched = derive(jobs.month_slices(batch), deleted="false", adjustment="string(NULL)")
     sources = {
         "SYSTEM": rule_sheet.apply_update_rules(untouched, rules, batch.month),
         "RULE": rule_sheet.inserted_rows(rules, batch.month),
     }
-    return pick(union_tagged(sources, "source"), "source row_id entity source_app portfolio rw amount rwa deleted adjustment")
+    return pick(
+        union_tagged(sources, "source"), "source row_id entity source_app portfolio rw amount rwa deleted adjustment"
+    )
 
 
 def split_guaranteed(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
@@ -146,7 +149,7 @@ def reporting_scope(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating that counts for each bond and issuer."""
     inputs = Inputs(spark, data_dir)
-    return ratings.select_rating(inputs["ratings"], inputs.scale)
+    return ratings.select_rating(inputs["ratings"], MasterScale.read(inputs["master_scale"]))
 
 
 def assign_ratings(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:

@@ -53,7 +53,12 @@ aggregate(
 
 
 def _matches(rule: Row) -> str:
-    wanted = {"source_app": rule.when_app, "portfolio": rule.when_portfolio, "currency": rule.when_currency, "rw": rule.when_rw}
+    wanted = {
+        "source_app": rule.when_app,
+        "portfolio": rule.when_portfolio,
+        "currency": rule.when_currency,
+        "rw": rule.when_rw,
+    }
     tests = [f"{column} = {literal(value)}" for column, value in wanted.items() if value is not None]
     return " AND ".join([f"entity = {literal(rule.entity)}", *tests])
 

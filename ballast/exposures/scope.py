@@ -32,7 +32,9 @@ def flag_exclusions(slices: DataFrame, names: GroupNames = GroupNames()) -> Data
     return derive(
         slices,
         deleted=holds(f"entity = 'MAINLAND' AND {one_of('portfolio', SHEET_REPORTED_PORTFOLIOS)}"),
-        elim_combined=holds(f"entity = 'PARENT' AND portfolio = 'VI' AND {contains_any('customer_name', names.parent)}"),
+        elim_combined=holds(
+            f"entity = 'PARENT' AND portfolio = 'VI' AND {contains_any('customer_name', names.parent)}"
+        ),
         elim_consolidated=holds(
             f"""startswith(portfolio, 'IV') AND CASE entity
                 WHEN 'PARENT' THEN {contains_any("customer_name", names.subsidiaries)}

@@ -40,5 +40,6 @@ def attach_attributes(slices: DataFrame, details: DataFrame, renamed: Mapping[st
 
 def duplicate_slices(exposures: DataFrame) -> DataFrame:
     """Every slice whose key occurs more than once in its month, numbered in load order."""
-    dated = exposures.where("as_of IS NOT NULL").selectExpr("row_id", *SLICE_KEY, f"{month_of('as_of')} AS report_month")
-    return duplicate_rows(dated, [*SLICE_KEY, "report_month"], "row_id")
+    key = [*SLICE_KEY, "report_month"]
+    dated = derive(exposures.where("as_of IS NOT NULL"), report_month=month_of("as_of"))
+    return duplicate_rows(dated.selectExpr("row_id", *key), key, "row_id")

@@ -8,7 +8,8 @@ from ballast.functions.cells import unsigned_number
 from ballast.functions.expressions import derive
 from ballast.operators.joins import lookup
 from ballast.operators.ranking import highest_per_key, lowest_per_key
-from ballast.sources.sheets import fixed_layout, fixed_layout_csv
+from ballast.sources.csv_files import read_sheet_lines
+from ballast.sources.sheets import fixed_layout
 
 CORRECTION_COLUMNS = {
     "account_no": "text",
@@ -31,7 +32,7 @@ def import_corrections(sheet_rows: DataFrame) -> DataFrame:
 
 def import_corrections_csv(spark: SparkSession, path: str) -> DataFrame:
     """As ``import_corrections``, from headed CSV files."""
-    return fixed_layout_csv(spark, path, CORRECTION_COLUMNS, NOT_AVAILABLE).where(_IS_CORRECTION)
+    return import_corrections(read_sheet_lines(spark, path, "DSR", width=len(CORRECTION_COLUMNS)))
 
 
 def attach_debt_service(retail: DataFrame, corrections: DataFrame, applications: DataFrame) -> DataFrame:
@@ -48,7 +49,11 @@ def attach_debt_service(retail: DataFrame, corrections: DataFrame, applications:
     by_account = highest_per_key(credit_lines, ["account_no"], "struct(updated, -form_id)", _credit_line=terms)
     by_application = lowest_per_key(applications, ["application_id"], "form_id", _linked=terms)
 
-    corrected = derive(lookup(retail, latest, "account_no"), application_id="coalesce(_fix.application_id, application_id)")
+    corrected = derive(
+        lookup(retail, latest, "account_no"), application_id="coalesce(_fix.application_id, application_id)"
+    )
     with_forms = lookup(lookup(corrected, by_application, "application_id"), by_account, "account_no")
-    values = {name: f"coalesce(_fix.{name}, coalesce(_credit_line, _linked).{name})" for name in ("dsr", "tenor", "grade")}
+    values = {
+        name: f"coalesce(_fix.{name}, coalesce(_credit_line, _linked).{name})" for name in ("dsr", "tenor", "grade")
+    }
     return derive(with_forms, **values).drop("_fix", "_credit_line", "_linked")

@@ -5,11 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from ballast.batch import Batch
-from ballast.execution import concurrently
 from ballast.loans import debt_service, fact
 
-RAW_LOANS = "raw/loans"
-RAW_APPLICATIONS = "raw/applications"
 DSR_CORRECTIONS = "raw/dsr_corrections"
 LOAN_FACT = "fact/loans"
 NPL_RATIOS = "mart/npl_ratios"
@@ -17,7 +14,7 @@ NPL_COLLATERAL_REPORT = "report/npl_collateral"
 
 
 def _sheet_corrections(batch: Batch) -> DataFrame:
-    return debt_service.import_corrections(batch.inputs["sheet_rows"])
+    return debt_service.import_corrections(batch["sheet_rows"])
 
 
 def import_dsr_corrections(batch: Batch, csv_path: str | None = None) -> DataFrame:
@@ -26,32 +23,20 @@ def import_dsr_corrections(batch: Batch, csv_path: str | None = None) -> DataFra
     return batch.write(DSR_CORRECTIONS, rows)
 
 
-def _fact_of(batch: Batch, loans: DataFrame, applications: DataFrame) -> DataFrame:
+def _derive_fact(batch: Batch) -> DataFrame:
     corrections = batch.stored_or(DSR_CORRECTIONS, _sheet_corrections)
-    return fact.loan_fact(loans, corrections, applications, batch.inputs["side_lists"], batch.inputs["collateral"])
-
-
-def month_loans(batch: Batch) -> DataFrame:
-    """The loan books as frozen for the month, or as they are now if they never were."""
-    return batch.stored_or(RAW_LOANS, lambda _: batch.inputs["loans"])
+    return fact.loan_fact(batch["loans"], corrections, batch["applications"], batch["side_lists"], batch["collateral"])
 
 
 def build_loan_fact(batch: Batch) -> DataFrame:
-    """Build and store the month's loan fact.
-
-    Loans and applications carry no date, so they are frozen first: a later rerun sees the same books.
-    """
-    loans, applications = concurrently(
-        batch.spark,
-        lambda: batch.freeze(RAW_LOANS, batch.inputs["loans"]),
-        lambda: batch.freeze(RAW_APPLICATIONS, batch.inputs["applications"]),
-    )
-    return batch.write(LOAN_FACT, _fact_of(batch, loans, applications))
+    """Freeze the loans and applications, which carry no date, then build and store the month's loan fact."""
+    batch.freeze("loans", "applications")
+    return batch.write(LOAN_FACT, _derive_fact(batch))
 
 
 def loan_fact(batch: Batch) -> DataFrame:
     """The month's loan fact for later jobs: as stored, or else derived from the inputs."""
-    return batch.stored_or(LOAN_FACT, lambda _: _fact_of(batch, batch.inputs["loans"], batch.inputs["applications"]))
+    return batch.stored_or(LOAN_FACT, _derive_fact)
 
 
 def build_npl_ratios(batch: Batch) -> DataFrame:
@@ -61,4 +46,4 @@ def build_npl_ratios(batch: Batch) -> DataFrame:
 
 def report_npl_collateral(batch: Batch) -> DataFrame:
     """Store and export the collateral held against classified and other loans."""
-    return batch.publish(NPL_COLLATERAL_REPORT, fact.npl_collateral_report(loan_fact(batch), batch.inputs["side_lists"]))
+    return batch.publish(NPL_COLLATERAL_REPORT, fact.npl_collateral_report(loan_fact(batch), batch["side_lists"]))

@@ -30,7 +30,9 @@ def breakeven_shock(slices: DataFrame, collateral: DataFrame, targets: Sequence[
     mortgages = slices.where("orig_portfolio = 'IX' AND account_id IS NOT NULL")
     accounts = attach_market_value(summarize(mortgages, ["entity", "account_id"], ["amount"]), collateral)
     # Accounts that are short already have no headroom, and so a null band, which sorts first.
-    banded = derive(accounts.where("amount > 0 AND cmv > 0"), band=f"floor(ln(1 - amount / cmv) / {literal(TOLERANCE)})")
+    banded = derive(
+        accounts.where("amount > 0 AND cmv > 0"), band=f"floor(ln(1 - amount / cmv) / {literal(TOLERANCE)})"
+    )
     bands = summarize(banded, ["entity", "band"], ["amount", "cmv"], accounts="count(*)")
     so_far = "OVER (PARTITION BY entity ORDER BY band NULLS FIRST)"
     lines = derive(

@@ -15,11 +15,13 @@ SKETCH_BITS = 14
 
 
 def month_on_month(exposures: DataFrame, month: date, suffixes: tuple[str, str] = ("prior", "current")) -> DataFrame:
-    """Each account's amounts in ``month`` and the month before, side by side, with its ``status`` and ``rwa_change``."""
+    """Each account's amounts in ``month`` and the month before, with its ``status`` and ``rwa_change``."""
     before = previous_month(month)
     prior, current = suffixes
     periods = {prior: in_months("as_of", before, before), current: in_months("as_of", month, month)}
-    status = first_match([(f"bool_and({periods[current]})", "NEW"), (f"bool_and({periods[prior]})", "CLOSED")], "'KEPT'")
+    status = first_match(
+        [(f"bool_and({periods[current]})", "NEW"), (f"bool_and({periods[prior]})", "CLOSED")], "'KEPT'"
+    )
     accounts = summarize(
         exposures.where(f"account_id IS NOT NULL AND {in_months('as_of', before, month)}"),
         ["account_id"],

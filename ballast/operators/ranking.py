@@ -104,7 +104,9 @@ def fill_down(df: DataFrame, columns: Sequence[str], keys: Sequence[str], order:
     chunked = derive(df, _chunk=chunk)
     chunk_key = [*keys, "_chunk"]
     carried = {name: f"_carried_{name}" for name in columns}
-    last_values = {carry: f"max_by({name}, IF({name} IS NULL, NULL, struct({order})))" for name, carry in carried.items()}
+    last_values = {
+        carry: f"max_by({name}, IF({name} IS NULL, NULL, struct({order})))" for name, carry in carried.items()
+    }
     from_earlier = derive(
         chunked.groupBy(*chunk_key).agg(*named(**last_values)),
         **{carry: f"last({carry}, true) OVER {_earlier_chunks(keys)}" for carry in carried.values()},

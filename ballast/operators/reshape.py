@@ -23,19 +23,26 @@ def unpivot_groups(df: DataFrame, keep: Sequence[str], groups: Iterable[Mapping[
     return df.selectExpr(*keep, f"inline(array({', '.join(f'named_struct({fields})' for fields in structs)}))")
 
 
-def pivot_sequence(
-    df: DataFrame, key: str, step: str, measures: Mapping[str, str], steps: Sequence[int], /, **aggregates: str
-) -> DataFrame:
-    """Long to wide: one row per key with ``<measure>_<n>`` for each ``n`` in ``steps``, and any ``aggregates``.
+def gather_sequence(df: DataFrame, key: str, step: str, measures: Mapping[str, str]) -> DataFrame:
+    """Per key, the ``steps`` that occur and one array per measure, in which step ``n`` is element ``n``.
 
-    The input has at most one row per key and step. The rows of those steps are gathered into a map, which
-    costs one append per row where a pivot would test every row against every column.
+    Steps count from 1, and a key has at most one row for each. Gaps stay as nulls.
     """
     values = ", ".join(f"'{name}', {measure}" for name, measure in measures.items())
-    entry = f"IF({step} BETWEEN {min(steps)} AND {max(steps)}, struct({step}, named_struct({values})), NULL)"
-    gathered = df.groupBy(key).agg(*named(**aggregates, _steps=f"map_from_entries(collect_list({entry}))"))
-    columns = [f"_steps[{n}].{name} AS {name}_{n}" for name in measures for n in steps]
-    return gathered.selectExpr(key, *aggregates, *columns)
+    by_step = df.groupBy(key).agg(*named(by_step=f"map_from_entries(collect_list(({step}, named_struct({values}))))"))
+    dense = by_step.selectExpr(
+        key,
+        "map_keys(by_step) AS steps",
+        "transform(sequence(1, array_max(map_keys(by_step))), n -> by_step[n]) AS dense",
+    )
+    return dense.selectExpr(key, "steps", *(f"dense.{name} AS {name}" for name in measures))
+
+
+def pivot_sequence(
+    gathered: DataFrame, keep: Sequence[str], measures: Iterable[str], steps: Sequence[int]
+) -> DataFrame:
+    """Spread gathered sequences into a column ``<measure>_<n>`` for each ``n`` in ``steps``."""
+    return gathered.selectExpr(*keep, *(f"get({name}, {n - 1}) AS {name}_{n}" for name in measures for n in steps))
 
 
 def union_tagged(sources: Mapping[Any, DataFrame | None], tag: str) -> DataFrame:

@@ -8,11 +8,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from ballast.functions.expressions import derive, literal
+from ballast.functions.expressions import derive, last_match, literal
 from ballast.operators.joins import collect_settings
 
 # Every correction adds a step to the query plan.
-MAX_CORRECTIONS = 200
+MAX_CORRECTIONS = 100
 
 
 def effective_at(df: DataFrame, day: date) -> DataFrame:
@@ -41,9 +41,11 @@ def read_corrections(sheet: DataFrame, day: date) -> list[Correction]:
 
 def apply_in_order(df: DataFrame, corrections: Iterable[Correction], stamp: str) -> DataFrame:
     """Apply corrections so that each sees the results of those before it; ``stamp`` names the last that matched."""
-    if stamp not in df.columns:
-        df = derive(df, **{stamp: "CAST(NULL AS STRING)"})
+    marks = []
     for correction in corrections:
-        values = {**correction.values, stamp: literal(correction.reason)}
-        df = derive(df, **{name: f"IF({correction.condition}, {value}, {name})" for name, value in values.items()})
-    return df
+        mark = f"_matched_{len(marks)}"
+        marks.append((mark, correction.reason))
+        # A generated column is computed once; a plain one would be copied into every later step and filter.
+        df = df.selectExpr("*", f"explode(array({correction.condition})) AS {mark}")
+        df = derive(df, **{name: f"IF({mark}, {value}, {name})" for name, value in correction.values.items()})
+    return derive(df, **{stamp: last_match(marks, otherwise="string(NULL)")}).drop(*(mark for mark, _ in marks))

@@ -73,7 +73,9 @@ def frequency(df: DataFrame, within: Sequence[str], across: Sequence[str]) -> Da
     )
 
 
-def crosstab(cells: DataFrame, keys: Sequence[str], across: str, headings: Mapping[str, Any], measure: str) -> DataFrame:
+def crosstab(
+    cells: DataFrame, keys: Sequence[str], across: str, headings: Mapping[str, Any], measure: str
+) -> DataFrame:
     """Lay ``measure`` out with one column per heading's value of ``across``, and 0 in empty cells."""
     columns = {name: f"sum(IF({across} <=> {literal(value)}, {measure}, 0))" for name, value in headings.items()}
     return summarize(cells, keys, **{name: f"coalesce({total}, 0)" for name, total in columns.items()})

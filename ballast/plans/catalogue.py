@@ -6,7 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from ballast.batch import Batch
+from ballast.batch import Batch, raw_table
 from ballast.counterparties import jobs as counterparties
 from ballast.disclosure import jobs as disclosure
 from ballast.exposures import jobs as exposures
@@ -15,6 +15,8 @@ from ballast.sources.store import exported
 from ballast.stress import jobs as stress
 from ballast.stress.programmes import BRANCH, ICAAP, RP, RST, ST, Programme
 
+SNAPSHOT = "input_snapshot"
+
 
 @dataclass(frozen=True)
 class Job:
@@ -25,86 +27,113 @@ class Job:
     needs: tuple[str, ...] = ()
 
 
+def _job(run: Callable[[Batch], object], *outputs: str, after: str = SNAPSHOT) -> Job:
+    return Job(run, outputs, tuple(after.split()))
+
+
 def _with_exports(*tables: str) -> tuple[str, ...]:
     return (*tables, *map(exported, tables))
 
 
-def _stress_outputs(programme: Programme) -> tuple[str, ...]:
-    exceptions = () if programme.reverse else (stress.exception_table(programme),)
-    return (stress.mart_table(programme), stress.missing_parameter_table(programme), *exceptions)
-
-
-def _stress_mart(programme: Programme) -> Job:
-    needs = ("tagged_fact",) if programme.reverse else ("exposure_fact", "loan_fact")
-    return Job(partial(stress.build_stress_mart, programme=programme), _stress_outputs(programme), needs)
-
-
-def _stress_reports(programme: Programme, mart_job: str) -> Job:
-    outputs = _with_exports(stress.summary_table(programme), stress.cross_summary_table(programme))
-    return Job(partial(stress.report_programme, programme=programme), outputs, (mart_job,))
-
-
-JOBS = {
-    "warehouse_extract": Job(exposures.extract_month, (exposures.RAW_EXPOSURES,)),
-    "branch_sheets": Job(exposures.import_branch_sheets, tuple(exposures.BRANCH_TABLES.values())),
-    "duplicate_slices": Job(exposures.list_duplicate_slices, (exposures.DUPLICATE_SLICES,)),
-    "exposure_fact": Job(exposures.build_exposure_fact, (exposures.EXPOSURE_FACT,), ("warehouse_extract",)),
-    "on_balance_report": Job(exposures.report_on_balance, (exposures.ON_BALANCE_REPORT,), ("exposure_fact",)),
-    "off_balance_report": Job(exposures.report_off_balance, (exposures.OFF_BALANCE_REPORT,), ("exposure_fact",)),
-    "derivative_report": Job(exposures.report_derivatives, (exposures.DERIVATIVE_REPORT,), ("exposure_fact",)),
-    "loan_fact": Job(loans.build_loan_fact, (loans.LOAN_FACT,)),
-    "npl_ratios": Job(loans.build_npl_ratios, (loans.NPL_RATIOS,), ("loan_fact",)),
-    "npl_collateral_report": Job(loans.report_npl_collateral, _with_exports(loans.NPL_COLLATERAL_REPORT), ("loan_fact",)),
-    "stress_test_mart": _stress_mart(ST),
-    "stress_test_reports": _stress_reports(ST, "stress_test_mart"),
-    "capital_assessment_mart": _stress_mart(ICAAP),
-    "capital_assessment_reports": _stress_reports(ICAAP, "capital_assessment_mart"),
-    "branch_stress_mart": Job(stress.build_branch_mart, _stress_outputs(BRANCH), ("exposure_fact", "loan_fact")),
-    "branch_stress_reports": _stress_reports(BRANCH, "branch_stress_mart"),
-    "unsecured_book_mart": Job(stress.build_unsecured_mart, (stress.UNSECURED_MART,), ("warehouse_extract", "loan_fact")),
-    "taxi_book_mart": Job(stress.build_taxi_mart, (stress.TAXI_MART,), ("warehouse_extract", "loan_fact")),
-    "unsecured_book_summary": Job(
-        stress.report_unsecured_book, _with_exports(stress.UNSECURED_SUMMARY), ("unsecured_book_mart",)
+def _programme_jobs(name: str, programme: Programme, build: Callable[[Batch], object] | None = None) -> dict[str, Job]:
+    """The job that builds a stress programme's mart, and the one that reports on it."""
+    tables = stress.ProgrammeTables.of(programme)
+    return {
+        f"{name}_mart": _job(
+            build or partial(stress.build_stress_mart, programme=programme),
+            tables.mart,
+            tables.missing_parameters,
+            *([] if programme.reverse else [tables.unstressed]),
+            after="tagged_fact" if programme.reverse else "exposure_fact loan_fact",
+        ),
+        f"{name}_reports": _job(
+            partial(stress.report_programme, programme=programme),
+            *_with_exports(tables.summary, tables.cross_summary, tables.headline_totals),
+            after=f"{name}_mart",
+        ),
+    }
+
+
+_EXPOSURE_JOBS = {
+    SNAPSHOT: Job(exposures.snapshot_inputs, (exposures.RAW_EXPOSURES, *map(raw_table, exposures.UNDATED_INPUTS))),
+    "branch_sheets": _job(exposures.import_branch_sheets, *exposures.BRANCH_TABLES.values()),
+    "duplicate_slices": _job(exposures.list_duplicate_slices, exposures.DUPLICATE_SLICES),
+    "exposure_fact": _job(exposures.build_exposure_fact, exposures.EXPOSURE_FACT),
+    "on_balance_report": _job(exposures.report_on_balance, exposures.ON_BALANCE_REPORT, after="exposure_fact"),
+    "off_balance_report": _job(exposures.report_off_balance, exposures.OFF_BALANCE_REPORT, after="exposure_fact"),
+    "derivative_report": _job(exposures.report_derivatives, exposures.DERIVATIVE_REPORT, after="exposure_fact"),
+}
+
+_LOAN_JOBS = {
+    "loan_fact": _job(loans.build_loan_fact, loans.LOAN_FACT),
+    "npl_ratios": _job(loans.build_npl_ratios, loans.NPL_RATIOS, after="loan_fact"),
+    "npl_collateral_report": _job(
+        loans.report_npl_collateral, *_with_exports(loans.NPL_COLLATERAL_REPORT), after="loan_fact"
+    ),
+}
+
+_STRESS_JOBS = {
+    **_programme_jobs("stress_test", ST),
+    **_programme_jobs("capital_assessment", ICAAP),
+    **_programme_jobs("branch_stress", BRANCH, stress.build_branch_mart),
+    "unsecured_book_mart": _job(stress.build_unsecured_mart, stress.UNSECURED_MART, after="loan_fact"),
+    "unsecured_book_summary": _job(
+        stress.report_unsecured_book, *_with_exports(stress.UNSECURED_SUMMARY), after="unsecured_book_mart"
     ),
-    "taxi_book_summary": Job(stress.report_taxi_book, _with_exports(stress.TAXI_SUMMARY), ("taxi_book_mart",)),
-    "tagged_fact": Job(stress.build_tagged_fact, (stress.TAGGED_FACT,), ("exposure_fact",)),
-    "tagged_fact_review": Job(
+    "taxi_book_mart": _job(stress.build_taxi_mart, stress.TAXI_MART, after="loan_fact"),
+    "taxi_book_summary": _job(stress.report_taxi_book, *_with_exports(stress.TAXI_SUMMARY), after="taxi_book_mart"),
+    "tagged_fact": _job(stress.build_tagged_fact, stress.TAGGED_FACT, after="exposure_fact"),
+    "tagged_fact_review": _job(
         stress.review_tagged_fact,
-        (stress.MISSING_ACCOUNTS, stress.CONCENTRATION_CONTROLS, exported(stress.TAGGED_FACT)),
-        ("tagged_fact",),
+        stress.MISSING_ACCOUNTS,
+        stress.CONCENTRATION_CONTROLS,
+        exported(stress.TAGGED_FACT),
+        after="tagged_fact",
+    ),
+    **_programme_jobs("reverse_stress", RST),
+    **_programme_jobs("rp_stress", RP),
+    "securities_stress_extract": _job(
+        stress.export_securities, *_with_exports(stress.SECURITIES_EXTRACT), after="tagged_fact"
     ),
-    "reverse_stress_mart": _stress_mart(RST),
-    "reverse_stress_reports": _stress_reports(RST, "reverse_stress_mart"),
-    "rp_stress_mart": _stress_mart(RP),
-    "rp_stress_reports": _stress_reports(RP, "rp_stress_mart"),
-    "securities_stress_extract": Job(stress.export_securities, _with_exports(stress.SECURITIES_EXTRACT), ("tagged_fact",)),
-    "bank_downgrade_report": Job(
+    "bank_downgrade_report": _job(
         counterparties.report_bank_downgrades,
-        (*_with_exports(counterparties.DOWNGRADE_REPORT), counterparties.COUNTERPARTY_BASE, counterparties.DOWNGRADE_MART),
-        ("warehouse_extract",),
+        *_with_exports(counterparties.DOWNGRADE_REPORT),
+        counterparties.COUNTERPARTY_BASE,
+        counterparties.DOWNGRADE_MART,
     ),
-    "cva_disclosure": Job(disclosure.build_cva_disclosure, (disclosure.CVA_DISCLOSURE, disclosure.CVA_ACCOUNTS)),
-    "cva_reconciliation": Job(disclosure.reconcile_cva, (disclosure.CVA_RECONCILIATION,), ("cva_disclosure",)),
-    "spread_risk_fact": Job(disclosure.build_spread_risk_fact, (disclosure.SPREAD_RISK_FACT,), ("exposure_fact", "loan_fact")),
-    "spread_risk_by_sector": Job(disclosure.report_by_sector, _with_exports(disclosure.BY_SECTOR), ("spread_risk_fact",)),
-    "spread_risk_by_weight_and_currency": Job(
+}
+
+_DISCLOSURE_JOBS = {
+    "cva_disclosure": _job(disclosure.build_cva_disclosure, disclosure.CVA_DISCLOSURE, disclosure.CVA_ACCOUNTS),
+    "cva_reconciliation": _job(disclosure.reconcile_cva, disclosure.CVA_RECONCILIATION, after="cva_disclosure"),
+    # The loan fact freezes the loans that card maturities come from.
+    "spread_risk_fact": _job(
+        disclosure.build_spread_risk_fact, disclosure.SPREAD_RISK_FACT, after="exposure_fact loan_fact"
+    ),
+    "spread_risk_by_sector": _job(
+        disclosure.report_by_sector, *_with_exports(disclosure.BY_SECTOR), after="spread_risk_fact"
+    ),
+    "spread_risk_by_weight_and_currency": _job(
         disclosure.report_by_weight_and_currency,
-        _with_exports(disclosure.BY_WEIGHT_AND_CURRENCY, disclosure.NONCREDIT_ASSETS),
-        ("spread_risk_fact",),
+        *_with_exports(disclosure.BY_WEIGHT_AND_CURRENCY, disclosure.NONCREDIT_ASSETS),
+        after="spread_risk_fact",
     ),
-    "long_maturity_extract": Job(
-        disclosure.export_long_maturities, _with_exports(disclosure.LONG_MATURITIES), ("spread_risk_fact",)
+    "long_maturity_extract": _job(
+        disclosure.export_long_maturities, *_with_exports(disclosure.LONG_MATURITIES), after="spread_risk_fact"
     ),
-    "debt_securities_extract": Job(
+    "debt_securities_extract": _job(
         disclosure.export_debt_securities,
-        (*_with_exports(disclosure.DEBT_SECURITIES), disclosure.DEBT_SECURITY_TOTALS),
-        ("spread_risk_fact",),
+        *_with_exports(disclosure.DEBT_SECURITIES),
+        disclosure.DEBT_SECURITY_TOTALS,
+        after="spread_risk_fact",
     ),
-    "debt_securities_gaps": Job(
-        disclosure.list_missed_debt_securities, (disclosure.MISSED_DEBT_SECURITIES,), ("spread_risk_fact",)
+    "debt_securities_gaps": _job(
+        disclosure.list_missed_debt_securities, disclosure.MISSED_DEBT_SECURITIES, after="spread_risk_fact"
     ),
 }
 
+JOBS = _EXPOSURE_JOBS | _LOAN_JOBS | _STRESS_JOBS | _DISCLOSURE_JOBS
+
 # What every month end has to produce. The other jobs are run on request.
 MONTH_END = (
     "exposure_fact",

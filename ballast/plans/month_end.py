@@ -33,7 +33,7 @@ def in_stages(names: Iterable[str], jobs: Mapping[str, Job] = JOBS) -> list[list
 def is_finished(batch: Batch, name: str, jobs: Mapping[str, Job] = JOBS) -> bool:
     """Whether the job's outputs are all stored, and were written after those of the jobs it needs."""
     written = [batch.store.stored_at(table, batch.month) for table in jobs[name].outputs]
-    sources = [batch.store.stored_at(jobs[need].outputs[0], batch.month) for need in jobs[name].needs]
+    sources = [batch.store.stored_at(table, batch.month) for need in jobs[name].needs for table in jobs[need].outputs]
     return None not in written + sources and min(written) >= max(sources, default=0)
 
 

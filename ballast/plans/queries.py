@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ballast.batch import DEFAULT_MONTH, Batch
-from ballast.functions.expressions import pick
+from ballast.functions.expressions import recode
 from ballast.operators.reshape import union_tagged
 from ballast.plans.catalogue import JOBS, MONTH_END
 from ballast.plans.month_end import run_month
@@ -22,7 +22,6 @@ def month_end_run(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONT
     sittings = [run_month(batch, ["exposure_fact", "loan_fact"]), run_month(batch)]
     attempts = {name: attempt for attempt, ran in enumerate(sittings, 1) for name in ran}
     counts = {
-        name: batch.store.read(JOBS[name].outputs[0], month).selectExpr(f"{attempts[name]} AS attempt", "count(*) AS row_count")
-        for name in MONTH_END
+        name: batch.store.read(JOBS[name].outputs[0], month).selectExpr("count(*) AS row_count") for name in MONTH_END
     }
-    return pick(union_tagged(counts, "job"), "job attempt row_count")
+    return union_tagged(counts, "job").selectExpr("job", f"{recode('job', attempts)} AS attempt", "row_count")

@@ -21,7 +21,9 @@ def roll_rates(panel: DataFrame) -> DataFrame:
     """How often accounts move between numbers of cycles due from one calendar month to the next."""
     states = derive(panel.where("cycles_due IS NOT NULL"), to_state=f"least(greatest(cycles_due, 0), {WORST_STATE})")
     by_month = "OVER (PARTITION BY application_id ORDER BY month_on_book)"
-    moves = derive(states, from_state=f"IF(lag(month_on_book) {by_month} = month_on_book - 1, lag(to_state) {by_month}, NULL)")
+    moves = derive(
+        states, from_state=f"IF(lag(month_on_book) {by_month} = month_on_book - 1, lag(to_state) {by_month}, NULL)"
+    )
     counts = frequency(moves.where("from_state IS NOT NULL"), ["from_state"], ["to_state"])
     return counts.selectExpr("from_state", "to_state", "rows AS moves", "share_within AS rate")
 
@@ -81,15 +83,16 @@ def characteristic_analysis(
         ["predictor"],
         "value, code",
         "chunk",
-        {"rows": "IF(value IS NULL, 0, goods + bads)"},
+        {"rows": "IF(value IS NULL, 0, goods + bads)", "goods": "goods", "bads": "bads"},
     )
     quantile = f"string(1 + {bins} * (running_rows - goods - bads) DIV total_rows)"
-    binned = summarize(derive(counted, bin=f"IF(value IS NULL, code, {quantile})"), ["predictor", "bin"], ["goods", "bads"])
     # Half a row is added to each count, so that an empty side has a finite weight.
-    shares = derive(
-        binned,
-        good_share="try_divide(goods + 0.5D, sum(goods) OVER (PARTITION BY predictor))",
-        bad_share="try_divide(bads + 0.5D, sum(bads) OVER (PARTITION BY predictor))",
+    shares = summarize(
+        derive(counted, bin=f"IF(value IS NULL, code, {quantile})"),
+        ["predictor", "bin"],
+        ["goods", "bads"],
+        good_share="try_divide(sum(goods) + 0.5D, max(total_goods))",
+        bad_share="try_divide(sum(bads) + 0.5D, max(total_bads))",
     )
     weighed = derive(derive(shares, woe="ln(good_share / bad_share)"), information="(good_share - bad_share) * woe")
     return pick(weighed, "predictor bin goods bads woe information")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from ballast.execution import split_generated_code
 from ballast.functions.cells import text, whole_number, yes_no
 from ballast.functions.expressions import derive, first_match, map_values, recode, sum_present
 from ballast.functions.months import years_apart
@@ -100,7 +101,9 @@ def harmonize(applications: DataFrame, side_lists: DataFrame) -> DataFrame:
     listed = derive(side_list(side_lists, "REASONS"), _reasons=text("code"))
     old_reasons = concat_group(listed, ["application_id", "source"], "_reasons")
     decided = derive(
-        lookup(recode_profile(applications), old_reasons, {"application_id": "application_id", "recommendation": "source"}),
+        lookup(
+            recode_profile(applications), old_reasons, {"application_id": "application_id", "recommendation": "source"}
+        ),
         result=f"IF(origin = 'OLD', {map_values('decision', OLD_DECISIONS, otherwise='decision')}, decision)",
         reasons=f"IF(origin = 'OLD', _reasons, {text('decline_codes')})",
     ).drop("_reasons")
@@ -125,4 +128,4 @@ def flag_policy_exclusions(harmonized: DataFrame) -> DataFrame:
 
 def application_factors(applications: DataFrame, side_lists: DataFrame) -> DataFrame:
     """Everything that is known about each application on the day it was decided."""
-    return flag_policy_exclusions(debt_to_income(harmonize(applications, side_lists)))
+    return flag_policy_exclusions(debt_to_income(split_generated_code(harmonize(applications, side_lists))))

@@ -49,7 +49,8 @@ def read_stores(spark: SparkSession, root: str, months: HistoryRange = HistoryRa
 def select_history(performance: DataFrame, months: HistoryRange = HistoryRange()) -> DataFrame:
     """The same history as ``read_stores`` gives, from one table that holds the records of all stores."""
     in_range = " OR ".join(
-        f"kind = {literal(kind)} AND {in_months('month_end', first, months.last)}" for kind, first in months.first.items()
+        f"kind = {literal(kind)} AND {in_months('month_end', first, months.last)}"
+        for kind, first in months.first.items()
     )
     dated = derive(performance.where(f"({in_range}) AND {one_of('store', STORES)}"), report_month=month_of("month_end"))
     preference = recode("store", {store: rank for rank, store in enumerate(STORES)})
@@ -63,5 +64,9 @@ def monthly_totals(history: DataFrame) -> DataFrame:
     """Records, accounts and balance per kind and month. Copies of a record count once."""
     records = history.select("kind", "report_month", "store", "record_id", "account_no", "balance").distinct()
     return summarize(
-        records, ["kind", "report_month", "store"], ["balance"], row_count="count(*)", accounts="count(DISTINCT account_no)"
+        records,
+        ["kind", "report_month", "store"],
+        ["balance"],
+        row_count="count(*)",
+        accounts="count(DISTINCT account_no)",
     )

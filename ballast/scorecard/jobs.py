@@ -20,6 +20,7 @@ APPLICATION_FACTORS = "fact/application_factors"
 PANEL = "fact/performance_panel"
 SAMPLE_PANEL = "fact/sample_panel"
 REPEATED_MONTHS = "exception/repeated_performance_months"
+TRAJECTORIES = "mart/performance_trajectories"
 WIDE_TABLES = {measure: f"mart/performance_wide/measure={measure}" for measure in panel.WIDE_MEASURES}
 PREDICTOR_TABLE = "mart/scorecard_predictors"
 PREDICTOR_NAMES = "mart/scorecard_predictor_names"
@@ -42,7 +43,7 @@ MAX_MONTHS_ON_BOOK = 1_200
 def load_history(batch: Batch, months: history.HistoryRange = history.HistoryRange()) -> DataFrame:
     """File the delivered performance records in their stores, and read the range back from there."""
     root = f"{batch.store.root}/{PERFORMANCE_STORES}"
-    history.lay_out_stores(batch.inputs["performance"], root)
+    history.lay_out_stores(batch["performance"], root)
     return history.read_stores(batch.spark, root, months)
 
 
@@ -50,32 +51,39 @@ def build_panel(batch: Batch) -> DataFrame:
     """Store the panel of all delivered records, and the records of repeated months as an exception table."""
     stored, _ = concurrently(
         batch.spark,
-        lambda: batch.write(PANEL, panel.performance_panel(batch.inputs["performance"])),
-        lambda: batch.write(REPEATED_MONTHS, panel.repeated_months(batch.inputs["performance"])),
+        lambda: batch.write(PANEL, panel.performance_panel(batch["performance"])),
+        lambda: batch.write(REPEATED_MONTHS, panel.repeated_months(batch["performance"])),
     )
     return stored
 
 
-def build_wide_tables(batch: Batch, stored_panel: DataFrame) -> dict[str, DataFrame]:
-    """Store one table per measure, with a column for every month on book that occurs."""
-    occurring = collect_settings(stored_panel.select("month_on_book").distinct(), "The list of months", MAX_MONTHS_ON_BOOK)
-    months = sorted({1, *(row.month_on_book for row in occurring)})
+def build_wide_tables(batch: Batch, monthly_panel: DataFrame) -> DataFrame:
+    """Store one table per measure, with a column for every month on book that occurs.
 
-    def write(measure: str) -> DataFrame:
-        return batch.write(WIDE_TABLES[measure], panel.widen(stored_panel, [measure], months))
+    The panel is grouped only once, into stored trajectories, which are returned.
+    """
+    gathered = batch.write(TRAJECTORIES, panel.trajectories(monthly_panel))
+    occurring = gathered.selectExpr("explode(steps) AS month").distinct()
+    months = sorted(row.month for row in collect_settings(occurring, "The list of months on book", MAX_MONTHS_ON_BOOK))
 
-    return dict(zip(WIDE_TABLES, concurrently(batch.spark, *(partial(write, measure) for measure in WIDE_TABLES))))
+    def write(measure: str) -> None:
+        batch.write(WIDE_TABLES[measure], panel.widen(gathered, [measure], months))
+
+    concurrently(batch.spark, *(partial(write, measure) for measure in WIDE_TABLES))
+    return gathered
 
 
 def application_factors(batch: Batch) -> DataFrame:
     """Every application in one coding, with its debt figures and policy exclusion."""
-    return applications.application_factors(batch.inputs["applications"], batch.inputs["side_lists"])
+    return applications.application_factors(batch["applications"], batch["side_lists"])
 
 
 def build_predictors(batch: Batch, design: SampleDesign = SampleDesign()) -> DataFrame:
     """Store the sampled forms' predictors under numbered names, and the table that explains the names."""
     features = sample.scorecard_features(sample.in_window(application_factors(batch), design))
-    numbered = features.selectExpr("form_id", *(f"{name} AS {number}" for name, number in sample.NUMBERED_NAMES.items()))
+    numbered = features.selectExpr(
+        "form_id", *(f"{name} AS {number}" for name, number in sample.NUMBERED_NAMES.items())
+    )
     names = [{"numbered": number, "predictor": name} for name, number in sample.NUMBERED_NAMES.items()]
     stored, _ = concurrently(
         batch.spark,
@@ -86,7 +94,7 @@ def build_predictors(batch: Batch, design: SampleDesign = SampleDesign()) -> Dat
 
 
 def _sample_panel(batch: Batch, design: SampleDesign) -> DataFrame:
-    return panel.performance_panel(history.select_history(batch.inputs["performance"], design.history))
+    return panel.performance_panel(history.select_history(batch["performance"], design.history))
 
 
 def _label(factors: DataFrame, sample_panel: DataFrame, design: SampleDesign) -> DataFrame:
@@ -94,7 +102,7 @@ def _label(factors: DataFrame, sample_panel: DataFrame, design: SampleDesign) ->
 
 
 def build_sample(batch: Batch, design: SampleDesign = SampleDesign()) -> DataFrame:
-    """Store the factors, the panel, the labelled and the accepted sample and its bad rate; return the accepted sample."""
+    """Store the factors, the panel and the labelled sample, then the accepted sample (returned) and its bad rate."""
     factors, sample_panel = concurrently(
         batch.spark,
         lambda: batch.write(APPLICATION_FACTORS, application_factors(batch)),

@@ -99,7 +99,9 @@ def _numeric_terms(profile: Row, predictors: Sequence[str]) -> list[Term]:
 
 
 def _code_terms(training: DataFrame, rows: int) -> list[Term]:
-    codes = unpivot_groups(training, [], ({"predictor": literal(name), "code": name} for name in CATEGORICAL_PREDICTORS))
+    codes = unpivot_groups(
+        training, [], ({"predictor": literal(name), "code": name} for name in CATEGORICAL_PREDICTORS)
+    )
     shares = summarize(codes.where("code IS NOT NULL"), ["predictor", "code"], share=f"count(*) / {rows}")
     common = sorted(shares.where(f"share >= {MIN_CODE_SHARE} AND share < 1").collect())
     return [Term(name, code, False, share, math.sqrt(share * (1 - share))) for name, code, share in common]
@@ -157,7 +159,9 @@ def discrimination(scored: DataFrame, by: Sequence[str]) -> DataFrame:
         points,
         **{f"{side}_share": f"try_divide({side}, sum({side}) OVER ({group}))" for side in ("goods", "bads")},
     )
-    curve = derive(curve, **{f"{side}_below": f"sum({side}_share) OVER ({group} ORDER BY step)" for side in ("goods", "bads")})
+    curve = derive(
+        curve, **{f"{side}_below": f"sum({side}_share) OVER ({group} ORDER BY step)" for side in ("goods", "bads")}
+    )
     figures = summarize(
         curve,
         by,

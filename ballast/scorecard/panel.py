@@ -10,7 +10,7 @@ from ballast.functions.expressions import contains_any, derive, first_match, hol
 from ballast.functions.months import month_of, months_apart
 from ballast.operators.joins import lookup, match_full
 from ballast.operators.ranking import first_row_per_key
-from ballast.operators.reshape import pivot_sequence
+from ballast.operators.reshape import gather_sequence, pivot_sequence
 from ballast.operators.totals import summarize
 
 LATE = "(days_delinquent >= 60 OR cycles_due >= 4)"
@@ -59,7 +59,9 @@ def performance_panel(performance: DataFrame) -> DataFrame:
     From here on an application has one row per calendar month at most, however many records it came with,
     so windows and lists per application stay small.
     """
-    monthly = first_row_per_key(mark_records(performance), _PANEL_KEY, "exclusion NULLS FIRST, status NULLS FIRST, record_id")
+    monthly = first_row_per_key(
+        mark_records(performance), _PANEL_KEY, "exclusion NULLS FIRST, status NULLS FIRST, record_id"
+    )
     started = derive(monthly, first_month="min(report_month) OVER (PARTITION BY application_id)")
     return derive(started, month_on_book=f"{months_apart('report_month', 'first_month')} + 1")
 
@@ -67,13 +69,19 @@ def performance_panel(performance: DataFrame) -> DataFrame:
 def repeated_months(performance: DataFrame) -> DataFrame:
     """All records of the application months that have more than one, with their number as ``copies``."""
     records = mark_records(performance)
-    return lookup(records, summarize(records, _PANEL_KEY, copies="count(*)").where("copies > 1"), _PANEL_KEY, how="inner")
+    return lookup(
+        records, summarize(records, _PANEL_KEY, copies="count(*)").where("copies > 1"), _PANEL_KEY, how="inner"
+    )
+
+
+def trajectories(panel: DataFrame) -> DataFrame:
+    """One row per application, with each measure as an array over its months on book."""
+    return gather_sequence(panel, "application_id", "month_on_book", WIDE_MEASURES)
 
 
-def widen(panel: DataFrame, measures: Iterable[str], months: Sequence[int]) -> DataFrame:
-    """One row per application, with its ``last_month`` and a column for each measure and month on book."""
-    columns = {name: WIDE_MEASURES[name] for name in measures}
-    return pivot_sequence(panel, "application_id", "month_on_book", columns, months, last_month="max(month_on_book)")
+def widen(gathered: DataFrame, measures: Iterable[str], months: Sequence[int]) -> DataFrame:
+    """Trajectories with their ``last_month`` and a column for each of ``measures`` and ``months`` on book."""
+    return pivot_sequence(gathered, ["application_id", "array_max(steps) AS last_month"], measures, months)
 
 
 def outcomes(panel: DataFrame) -> DataFrame:

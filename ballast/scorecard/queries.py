@@ -28,7 +28,8 @@ def harmonize_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     return pick(
         applications.harmonize(inputs["applications"], inputs["side_lists"]),
-        "form_id result reasons age residence employment marital education supplementary vip blacklist fraud public_count",
+        """form_id result reasons age residence employment marital education
+        supplementary vip blacklist fraud public_count""",
     )
 
 
@@ -39,14 +40,16 @@ def debt_to_income(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def application_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The policy, if any, that keeps each application out of scorecard samples."""
-    return jobs.application_factors(Batch.scratch(spark, data_dir)).selectExpr("form_id", "policy_exclusion AS exclusion")
+    factors = jobs.application_factors(Batch.scratch(spark, data_dir))
+    return factors.selectExpr("form_id", "policy_exclusion AS exclusion")
 
 
 def performance_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """One marked row per application and month."""
     return pick(
         jobs.build_panel(Batch.scratch(spark, data_dir)),
-        "application_id report_month record_id month_on_book bad indeterminate exclusion cycles_due days_delinquent balance",
+        """application_id report_month record_id month_on_book bad indeterminate exclusion
+        cycles_due days_delinquent balance""",
     )
 
 
@@ -59,9 +62,8 @@ def repeated_performance_months(spark: SparkSession, data_dir: str) -> DataFrame
 def performance_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each application's days delinquent and balance over the performance months, side by side."""
     batch = Batch.scratch(spark, data_dir)
-    stored = batch.write(jobs.PANEL, panel.performance_panel(batch.inputs["performance"]))
-    jobs.build_wide_tables(batch, stored)
-    return panel.widen(stored, ["days", "balance"], range(1, sample.SampleDesign.performance_months + 1))
+    gathered = jobs.build_wide_tables(batch, panel.performance_panel(batch["performance"]))
+    return panel.widen(gathered, ["days", "balance"], range(1, sample.SampleDesign.performance_months + 1))
 
 
 def performance_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +114,8 @@ def vintage_bad_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def characteristic_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight of evidence and information value of the predictors on the accepted sample."""
-    return analysis.characteristic_analysis(sample.accepted_sample(jobs.labelled_sample(Batch.scratch(spark, data_dir))))
+    labelled = jobs.labelled_sample(Batch.scratch(spark, data_dir))
+    return analysis.characteristic_analysis(sample.accepted_sample(labelled))
 
 
 def scorecard_fit(spark: SparkSession, data_dir: str) -> DataFrame:

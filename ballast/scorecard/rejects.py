@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ballast.functions.expressions import derive, literal, pick
+from ballast.functions.expressions import derive, literal
 from ballast.operators.reshape import union_tagged, unpivot_groups
 from ballast.operators.totals import summarize
 from ballast.scorecard.model import Scorecard
@@ -23,7 +23,9 @@ SCORE_RANGE = (300, 900)
 BAND_POINTS = 10
 
 
-def through_the_door(labelled: DataFrame, accepted_model: Scorecard, odds_factor: float = REJECT_ODDS_FACTOR) -> DataFrame:
+def through_the_door(
+    labelled: DataFrame, accepted_model: Scorecard, odds_factor: float = REJECT_ODDS_FACTOR
+) -> DataFrame:
     """Accepted and ``declined`` applicants, with a ``bad_chance`` that is observed or inferred.
 
     Applicants declined on policy are left out: no score would have changed their result.
@@ -71,7 +73,4 @@ def cut_off_table(scored: DataFrame) -> DataFrame:
         swap_out=f"sum(applicants - declined) OVER () - sum(applicants - declined) {above}",
     )
     chosen = "min(IF(expected_bad_rate <= current_bad_rate, cut_off, NULL)) OVER ()"
-    return pick(
-        derive(policies, recommended=f"cut_off <=> {chosen}"),
-        "cut_off applicants declined expected_bads approval_rate expected_bad_rate current_bad_rate swap_in swap_out recommended",
-    )
+    return derive(policies, recommended=f"cut_off <=> {chosen}").drop("booked_bads")

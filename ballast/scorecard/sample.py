@@ -7,6 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from ballast.execution import split_generated_code
 from ballast.functions.expressions import derive, first_match, holds, literal, one_of, sum_present
 from ballast.operators.joins import lookup
 from ballast.operators.totals import frequency, summarize
@@ -71,7 +72,9 @@ def label_sample(factors: DataFrame, outcomes: DataFrame, design: SampleDesign =
         "exclusion IS NOT NULL AS _history_excluded",
     )
     labelled = derive(
-        lookup(in_window(factors, design), history, "application_id"), bad=holds("bad"), indeterminate=holds("indeterminate")
+        lookup(in_window(factors, design), history, "application_id"),
+        bad=holds("bad"),
+        indeterminate=holds("indeterminate"),
     )
     reasons = (
         ("policy_exclusion IS NOT NULL", POLICY),
@@ -89,10 +92,12 @@ def _family(code: str) -> str:
 
 def scorecard_features(factors: DataFrame) -> DataFrame:
     """Add two ratios that inflation does not move, and cut the finest codes down to their families."""
-    external_debt = sum_present("instalments", "revolving_used", "revolving_past_due", "outstanding", "past_due", "-other_income")
+    external_debt = sum_present(
+        "instalments", "revolving_used", "revolving_past_due", "outstanding", "past_due", "-other_income"
+    )
     net_income = sum_present("greatest(declared_income, proven_income)", "-housing")
     ratios = derive(
-        factors,
+        split_generated_code(factors),
         debt_ratio=f"try_divide({external_debt}, {net_income})",
         limit_ratio="try_divide(revolving_limit, greatest(new_limit, requested))",
     )

@@ -2,7 +2,8 @@ WITH histories AS (
     SELECT application_id,
         min(month_on_book) FILTER (bad) AS first_bad,
         min(month_on_book) FILTER (indeterminate) AS first_indeterminate,
-        (list(month_on_book ORDER BY month_on_book) FILTER (days_delinquent >= 60 OR cycles_due >= 4))[2] AS second_late,
+        (list(month_on_book ORDER BY month_on_book) FILTER (days_delinquent >= 60 OR cycles_due >= 4))[2]
+            AS second_late,
         max(month_on_book) AS last_month, max(exclusion) AS exclusion, max(opened) AS opened, max(closed) AS closed
     FROM ({{panel_rows($rows)}}) GROUP BY 1
 )

@@ -17,7 +17,8 @@ WITH marked AS (
         END AS exclusion
     FROM $rows WHERE application_id IS NOT NULL
 )
-SELECT *, (1 + date_diff('month', min(report_month) OVER (PARTITION BY application_id), report_month))::INT AS month_on_book
+SELECT *,
+    (1 + date_diff('month', min(report_month) OVER (PARTITION BY application_id), report_month))::INT AS month_on_book
 FROM marked
 QUALIFY row_number() OVER (
     PARTITION BY application_id, report_month ORDER BY exclusion NULLS FIRST, status NULLS FIRST, record_id

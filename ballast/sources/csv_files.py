@@ -7,6 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ballast.execution import materialize
+from ballast.functions.expressions import derive, literal
+from ballast.operators.joins import lookup
+from ballast.operators.totals import summarize
+
+# The columns of a classic worksheet, A to IV.
+SHEET_WIDTH = 256
+
 # Quotes are doubled and padding is kept, so that any name survives a round trip.
 DIALECT = {
     "header": "true",
@@ -23,7 +31,36 @@ def export_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode:
     df.write.mode(mode).options(**DIALECT).partitionBy(*partition_by).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | str, **options: str) -> DataFrame:
     """Read headed CSV files by column position. Short lines are padded with nulls and extra cells ignored."""
     # With a null marker that no cell holds, an empty cell is still null but a quoted one stays empty text.
-    return spark.read.schema(schema).options(**DIALECT, multiLine="true", nullValue="\0").csv(path)
+    return spark.read.schema(schema).options(**(DIALECT | options), multiLine="true", nullValue="\0").csv(path)
+
+
+def read_sheet_lines(spark: SparkSession, path: str, feed: str | None = None, width: int = SHEET_WIDTH) -> DataFrame:
+    """Spreadsheets saved as CSV, titles and headers included, in the layout of the table ``sheet_rows``.
+
+    Each file belongs to ``feed``, or else to the feed that its folder is named after. ``row_id`` runs on from file
+    to file in order of their paths. A line without even a comma is not counted.
+    """
+    cells = [f"cell_{position}" for position in range(width)]
+    read = read_csv(
+        spark, path, ", ".join(f"{cell} string" for cell in cells), header="false", recursiveFileLookup="true"
+    )
+    # A file is read by one task in order, so its lines get consecutive ids. Writing them out fixes those ids.
+    placed = read.selectExpr(
+        "_metadata.file_path AS file", "monotonically_increasing_id() AS place", f"array({', '.join(cells)}) AS cells"
+    )
+    lines = materialize(placed, "sheets")
+    by_file = derive(
+        summarize(lines, ["file"], start="min(place)", length="count(*)"),
+        file_id="bigint(row_number() OVER (ORDER BY file))",
+        lines_before="sum(length) OVER (ORDER BY file) - length",
+    )
+    return lookup(lines, by_file, "file").selectExpr(
+        "lines_before + place - start + 1 AS row_id",
+        "file_id",
+        f"coalesce({literal(feed)}, split_part(file, '/', -2)) AS feed",
+        "int(place - start + 1) AS line_no",
+        "cells",
+    )

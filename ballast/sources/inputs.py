@@ -1,17 +1,16 @@
-"""The input tables: one Parquet file or folder each, named ``<table>.parquet``."""
+"""The input tables: a file or folder each, named ``<table>.parquet`` or, for those kept by hand, ``<table>.csv``."""
 
 from __future__ import annotations
 
 import logging
 from datetime import date
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ballast.functions.expressions import literal, literal_table
 from ballast.functions.months import in_months
 from ballast.sources import files, schemas
-from ballast.sources.master_scale import MasterScale
+from ballast.sources.csv_files import read_csv, read_sheet_lines
 
 log = logging.getLogger(__name__)
 
@@ -29,35 +28,36 @@ def side_list(side_lists: DataFrame, name: str) -> DataFrame:
 class Inputs:
     """Reads the tables under ``root`` with their declared schemas.
 
-    To read from a catalogue or a database instead, override ``has`` and ``table``.
+    To read from a catalogue or a database instead, override ``has`` and ``__getitem__``.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
 
-    def _path(self, name: str) -> str:
-        return f"{self.root}/{name}.parquet"
+    def _delivered_as(self, name: str) -> str | None:
+        paths = (f"{self.root}/{name}.{suffix}" for suffix in ("parquet", "csv"))
+        return next((path for path in paths if files.exists(self.spark, path)), None)
 
     def has(self, name: str) -> bool:
         """Whether the table was delivered."""
-        return files.exists(self.spark, self._path(name))
+        return self._delivered_as(name) is not None
 
-    def table(self, name: str) -> DataFrame:
+    def __getitem__(self, name: str) -> DataFrame:
         """A whole table. An optional one that was not delivered is empty."""
-        if name in schemas.OPTIONAL_TABLES and not self.has(name):
+        schema, path = schemas.TABLES[name], self._delivered_as(name)
+        if path is None:
+            if name not in schemas.OPTIONAL_TABLES:
+                raise FileNotFoundError(f"{self.root} holds neither {name}.parquet nor {name}.csv")
             log.warning("%s was not delivered; it adds no rows", name)
-            return literal_table(self.spark, [], schemas.TABLES[name])
-        return self.spark.read.schema(schemas.TABLES[name]).parquet(self._path(name))
-
-    def __getitem__(self, name: str) -> DataFrame:
-        return self.table(name)
+            return literal_table(self.spark, [], schema)
+        if path.endswith(".parquet"):
+            return self.spark.read.schema(schema).parquet(path)
+        if name == "sheet_rows":
+            return read_sheet_lines(self.spark, path)
+        # A mistyped date or a shifted column would quietly switch a rule or a parameter off.
+        return read_csv(self.spark, path, schema, mode="FAILFAST", enforceSchema="false")
 
     def slices(self, month: date) -> DataFrame:
         """The warehouse's exposure slices of one month."""
         return month_snapshot(self["exposures"], month)
-
-    @cached_property
-    def scale(self) -> MasterScale:
-        """The rating scale, fetched once."""
-        return MasterScale.read(self["master_scale"])

@@ -51,7 +51,7 @@ class Store:
 
     def has(self, table: str, month: date) -> bool:
         """Whether the month was written to the end."""
-        return self.stored_at(table, month) is not None
+        return files.exists(self.spark, f"{self.path(table, month)}/{MARKER}")
 
     def months(self, table: str) -> list[date]:
         """The stored months of a table, oldest first."""

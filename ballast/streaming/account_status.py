@@ -9,17 +9,21 @@ from ballast.operators.ranking import first_row_per_key
 from ballast.sources import schemas
 from ballast.streaming.versions import Versions
 
+INPUT_SCHEMA = schemas.PERFORMANCE
+
 
 def merge_records(accounts: DataFrame, records: DataFrame) -> DataFrame:
     """Insert new accounts and update known ones.
 
     The newest record wins wherever it comes from, so late, repeated and replayed records do no harm.
     """
-    return first_row_per_key(accounts.unionByName(records), ["account_no"], "month_end DESC, loaded_at DESC, record_id DESC")
+    return first_row_per_key(
+        accounts.unionByName(records), ["account_no"], "month_end DESC, loaded_at DESC, record_id DESC"
+    )
 
 
 def _table(spark: SparkSession, folder: str) -> Versions:
-    return Versions(spark, f"{folder}/accounts", schemas.PERFORMANCE)
+    return Versions(spark, f"{folder}/accounts", INPUT_SCHEMA)
 
 
 def track_account_status(performance: DataFrame, folder: str) -> DataStreamWriter:

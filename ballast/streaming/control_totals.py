@@ -11,7 +11,13 @@ from ballast.functions.months import month_of
 from ballast.operators.totals import summarize
 from ballast.streaming.versions import Versions
 
-_SCHEMA = "report_month date, entity string, portfolio string, row_count bigint, late_rows bigint, amount double, rwa double"
+# The columns of an exposure slice that the stream reads.
+INPUT_SCHEMA = """
+    as_of timestamp_ntz, loaded_at timestamp_ntz, entity string, portfolio string, amount double, rwa double
+"""
+_SCHEMA = """
+    report_month date, entity string, portfolio string, row_count bigint, late_rows bigint, amount double, rwa double
+"""
 
 
 def control_totals(exposures: DataFrame) -> DataFrame:

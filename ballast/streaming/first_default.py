@@ -12,6 +12,11 @@ from ballast.operators.totals import summarize
 from ballast.scorecard.panel import BAD, LATE
 from ballast.streaming.versions import Versions
 
+# The columns of a performance record that the stream reads.
+INPUT_SCHEMA = """
+    application_id string, month_end date, loaded_at timestamp_ntz,
+    block_code string, cycles_due int, days_delinquent int, balance double
+"""
 _MILESTONES = ("first_month", "first_bad", "second_late")
 _SCHEMA = "application_id string, first_month date, first_bad date, second_late date"
 
@@ -57,4 +62,6 @@ def track_first_defaults(performance: DataFrame, folder: str) -> DataStreamWrite
 def current_defaults(spark: SparkSession, folder: str) -> DataFrame:
     """Each application's milestones as last published."""
     log = change_log(spark, folder)
-    return highest_per_key(log.read(log.numbers()), ["application_id"], "version", **{name: name for name in _MILESTONES})
+    return highest_per_key(
+        log.read(log.numbers()), ["application_id"], "version", **{name: name for name in _MILESTONES}
+    )

@@ -6,34 +6,40 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from ballast.functions.expressions import pick
 from ballast.session import scratch_folder
-from ballast.sources import schemas
 from ballast.sources.inputs import Inputs
 from ballast.streaming import account_status, control_totals, first_default
 from ballast.streaming.landing import read_landing, replay
 
 
-def _replay(spark: SparkSession, data_dir: str, table: str, track: Callable[[DataFrame, str], DataStreamWriter]) -> str:
+def _replay(table: DataFrame, schema: str, track: Callable[[DataFrame, str], DataStreamWriter]) -> str:
+    spark = table.sparkSession
     folder = scratch_folder(spark, "stream")
     landing = f"{folder}/landing"
-    replay(Inputs(spark, data_dir)[table], landing, lambda: track(read_landing(spark, landing, schemas.TABLES[table]), folder))
+    replay(table.to(StructType.fromDDL(schema)), landing, lambda: track(read_landing(spark, landing, schema), folder))
     return folder
 
 
 def stream_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly control totals once every exposure slice has arrived."""
-    return control_totals.current_totals(spark, _replay(spark, data_dir, "exposures", control_totals.track_control_totals))
+    slices = Inputs(spark, data_dir)["exposures"]
+    folder = _replay(slices, control_totals.INPUT_SCHEMA, control_totals.track_control_totals)
+    return control_totals.current_totals(spark, folder)
 
 
 def stream_account_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's latest state once every performance record has arrived."""
-    folder = _replay(spark, data_dir, "performance", account_status.track_account_status)
+    records = Inputs(spark, data_dir)["performance"]
+    folder = _replay(records, account_status.INPUT_SCHEMA, account_status.track_account_status)
     columns = "account_no record_id application_id month_end block_code cycles_due days_delinquent balance"
     return pick(account_status.current_accounts(spark, folder), columns)
 
 
 def stream_first_default(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default milestones of every troubled application once every performance record has arrived."""
-    return first_default.current_defaults(spark, _replay(spark, data_dir, "performance", first_default.track_first_defaults))
+    records = Inputs(spark, data_dir)["performance"]
+    folder = _replay(records, first_default.INPUT_SCHEMA, first_default.track_first_defaults)
+    return first_default.current_defaults(spark, folder)

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballast.execution import split_generated_code
-from ballast.functions.expressions import derive, literal, literal_table, one_of
+from ballast.functions.expressions import derive, literal_table, one_of
 from ballast.sources.master_scale import MasterScale
 from ballast.stress import methods
-from ballast.stress.parameters import BASE, SCENARIOS, parameters_in_force
-from ballast.stress.programmes import OTHER_UNITS, Cell, Parameter, Programme, Recipe
+from ballast.stress.parameters import BASE, SCENARIOS, Cell, fetch_values
+from ballast.stress.programmes import OTHER_UNITS, Parameter, Programme, Recipe
 
 _CARD_FIELDS = """
     segment string, card_unit string,
@@ -36,13 +36,9 @@ class RateCard:
 
     @classmethod
     def read(cls, programme: Programme, sheet: DataFrame, day: date) -> RateCard:
-        """Fetch the values. The programme names every line that is read, so the sheet's size does not matter."""
+        """Fetch every value that the programme names."""
         cells = {parameter.cell(scenario) for parameter in programme.parameters() for scenario in SCENARIOS}
-        segments, kinds = sorted({cell[0] for cell in cells}), sorted({cell[1] for cell in cells})
-        wanted = f"programme = {literal(programme.sheet)} AND {one_of('segment', segments)} AND {one_of('kind', kinds)}"
-        lines = parameters_in_force(sheet, day).where(wanted).collect()
-        found = {(line.segment, line.kind, scenario): line[scenario] for line in lines for scenario in SCENARIOS}
-        return cls(programme, {cell: found.get(cell) for cell in cells})
+        return cls(programme, fetch_values(sheet, programme.sheet, day, cells))
 
     @property
     def missing(self) -> list[Cell]:
@@ -76,7 +72,8 @@ def stress(rows: DataFrame, card: RateCard, scale: MasterScale | None = None) ->
     that depend on it null.
     """
     programme = card.programme
-    keyed = derive(rows, card_unit=f"IF({one_of('unit', programme.units())}, unit, '{OTHER_UNITS}')")
+    named_unit = f"IF({one_of('unit', programme.units())}, unit, NULL)"
+    keyed = derive(split_generated_code(rows), card_unit=f"coalesce({named_unit}, '{OTHER_UNITS}')")
     rated = keyed.join(F.broadcast(card.table(rows.sparkSession)), ["segment", "card_unit"])
     terms = derive(rated.selectExpr("* EXCEPT (scenarios)", "inline(scenarios)"), **methods.COMMON_TERMS)
     if "MORTGAGE" in programme.recipes:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import logging
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -17,11 +18,9 @@ from ballast.functions.expressions import literal_table, pick
 from ballast.loans.jobs import loan_fact
 from ballast.stress import methods, programmes, reports, segments, taxi, unsecured
 from ballast.stress.engine import RateCard, stress
-from ballast.stress.parameters import BASE, parameters_in_force
+from ballast.stress.parameters import BASE, Cell, fetch_values
 from ballast.stress.programmes import Programme
 
-log = logging.getLogger(__name__)
-
 TAGGED_FACT = "fact/tagged_exposures"
 MISSING_ACCOUNTS = "exception/concentration_accounts"
 CONCENTRATION_CONTROLS = "report/concentration_controls"
@@ -41,42 +40,28 @@ _MART_COLUMNS = (
 )
 
 
-def mart_table(programme: Programme) -> str:
-    """Where a programme's row-level mart is stored."""
-    return f"mart/stress/programme={programme.name}"
-
-
-def exception_table(programme: Programme) -> str:
-    """Where the exposures that fit none of a programme's segments are stored."""
-    return f"exception/unstressed/programme={programme.name}"
-
-
-def missing_parameter_table(programme: Programme) -> str:
-    """Where the parameters that a programme's sheet lacks are stored."""
-    return f"exception/missing_parameters/programme={programme.name}"
-
+class ProgrammeTables(NamedTuple):
+    """Where a programme's results are stored, apart from those of every other programme."""
 
-def summary_table(programme: Programme) -> str:
-    """Where a programme's summary is stored."""
-    return f"report/stress_summary/programme={programme.name}"
+    mart: str = "mart/stress"
+    unstressed: str = "exception/unstressed"
+    missing_parameters: str = "exception/missing_parameters"
+    summary: str = "report/stress_summary"
+    cross_summary: str = "report/stress_cross_summary"
+    headline_totals: str = "report/stress_totals"
 
-
-def cross_summary_table(programme: Programme) -> str:
-    """Where a programme's cross-tabulation is stored."""
-    return f"report/stress_cross_summary/programme={programme.name}"
+    @classmethod
+    def of(cls, programme: Programme) -> ProgrammeTables:
+        return cls(*(f"{table}/programme={programme.name}" for table in cls()))
 
 
 def rate_card(batch: Batch, programme: Programme) -> RateCard:
-    """The programme's rates for the month, with a warning for any that the sheet lacks."""
-    card = RateCard.read(programme, batch.inputs["stress_parameters"], batch.month)
-    if card.missing:
-        names = ", ".join(f"{segment}.{kind} ({scenario})" for segment, kind, scenario in card.missing)
-        log.warning("Sheet %s lacks %s; measures that need them will be null", programme.sheet, names)
-    return card
+    """The programme's rates for the month."""
+    return RateCard.read(programme, batch["stress_parameters"], batch.month)
 
 
 def _tag_fact(batch: Batch, allocated: bool = False) -> DataFrame:
-    return segments.tag_concentrations(exposure_fact(batch, allocated), batch.inputs["side_lists"])
+    return segments.tag_concentrations(exposure_fact(batch, allocated), batch["side_lists"])
 
 
 def build_tagged_fact(batch: Batch) -> DataFrame:
@@ -86,7 +71,7 @@ def build_tagged_fact(batch: Batch) -> DataFrame:
 
 def check_concentrations(batch: Batch, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Store the listed accounts that ``rows`` lack, and each list's control totals."""
-    matches = segments.match_concentrations(rows, batch.inputs["side_lists"])
+    matches = segments.match_concentrations(rows, batch["side_lists"])
     missing, controls = concurrently(
         batch.spark,
         lambda: batch.write(MISSING_ACCOUNTS, matches.where("NOT matched").drop("matched")),
@@ -106,11 +91,11 @@ def _segmented_fact(batch: Batch, programme: Programme) -> DataFrame:
         rows = segments.segment_reverse(batch.stored_or(TAGGED_FACT, _tag_fact))
     else:
         rows = segments.segment_standard(exposure_fact(batch, allocated=False))
-    return attach_market_value(rows, batch.inputs["collateral"])
+    return attach_market_value(rows, batch["collateral"])
 
 
 def _stress_fact(batch: Batch, programme: Programme) -> DataFrame:
-    return stress(_segmented_fact(batch, programme), rate_card(batch, programme), batch.inputs.scale)
+    return stress(_segmented_fact(batch, programme), rate_card(batch, programme), batch.scale)
 
 
 def build_stress_mart(batch: Batch, programme: Programme, unit: str | None = None) -> DataFrame:
@@ -124,16 +109,17 @@ def build_stress_mart(batch: Batch, programme: Programme, unit: str | None = Non
     if not programme.reverse:
         rows, columns = segments.attach_loans(rows, loan_fact(batch)), (*columns, *segments.LOAN_ATTRIBUTES)
     card = rate_card(batch, programme)
-    stressed = stress(rows, card, batch.inputs.scale)
+    stressed = stress(rows, card, batch.scale)
     gaps = [dict(zip(("segment", "kind", "scenario"), cell)) for cell in card.missing]
     missing = literal_table(batch.spark, gaps, "segment string, kind string, scenario string")
+    tables = ProgrammeTables.of(programme)
     mart, _ = concurrently(
         batch.spark,
-        lambda: batch.write(mart_table(programme), stressed.selectExpr(*columns)),
-        lambda: batch.write(missing_parameter_table(programme), missing),
+        lambda: batch.write(tables.mart, stressed.selectExpr(*columns)),
+        lambda: batch.write(tables.missing_parameters, missing),
     )
     if "EXCEPTION" in programme.recipes:
-        batch.write(exception_table(programme), mart.where(f"segment = 'EXCEPTION' AND scenario = '{BASE}'"))
+        batch.write(tables.unstressed, mart.where(f"segment = 'EXCEPTION' AND scenario = '{BASE}'"))
     return mart
 
 
@@ -144,24 +130,31 @@ def build_branch_mart(batch: Batch) -> DataFrame:
 
 def stress_mart(batch: Batch, programme: Programme) -> DataFrame:
     """A programme's mart for reports: as stored, or else derived from the facts."""
-    return batch.stored_or(mart_table(programme), lambda _: _stress_fact(batch, programme))
+    return batch.stored_or(ProgrammeTables.of(programme).mart, lambda _: _stress_fact(batch, programme))
 
 
 def report_summary(batch: Batch, programme: Programme) -> DataFrame:
     """Store and export a programme's totals by asset class, and by segment for the reverse programmes."""
     by = ["segment", "asset_class"] if programme.reverse else ["asset_class"]
-    return batch.publish(summary_table(programme), reports.summary(stress_mart(batch, programme), by))
+    return batch.publish(ProgrammeTables.of(programme).summary, reports.summary(stress_mart(batch, programme), by))
 
 
 def report_cross_summary(batch: Batch, programme: Programme) -> DataFrame:
     """Store and export asset class against business unit, or against segment for the reverse programmes."""
     report = reports.cross_summary(stress_mart(batch, programme), "segment" if programme.reverse else "unit")
-    return batch.publish(cross_summary_table(programme), report)
+    return batch.publish(ProgrammeTables.of(programme).cross_summary, report)
+
+
+def report_headline_totals(batch: Batch, programme: Programme) -> DataFrame:
+    """Store and export a programme's figures for mortgages, non-performing exposure and derivatives."""
+    report = reports.headline_totals(stress_mart(batch, programme))
+    return batch.publish(ProgrammeTables.of(programme).headline_totals, report)
 
 
 def report_programme(batch: Batch, programme: Programme) -> None:
-    """Store and export both summaries of a programme."""
-    concurrently(batch.spark, lambda: report_summary(batch, programme), lambda: report_cross_summary(batch, programme))
+    """Store and export all reports on a programme."""
+    steps = (report_summary, report_cross_summary, report_headline_totals)
+    concurrently(batch.spark, *(partial(step, batch, programme) for step in steps))
 
 
 def export_securities(batch: Batch) -> DataFrame:
@@ -172,7 +165,7 @@ def export_securities(batch: Batch) -> DataFrame:
 
 
 def _classed_slices(batch: Batch) -> DataFrame:
-    return assign_business_unit(assign_asset_class(reporting_scope(month_slices(batch))), batch.inputs["side_lists"])
+    return assign_business_unit(assign_asset_class(reporting_scope(month_slices(batch))), batch["side_lists"])
 
 
 def banded_unsecured_book(batch: Batch) -> DataFrame:
@@ -181,6 +174,11 @@ def banded_unsecured_book(batch: Batch) -> DataFrame:
     return unsecured.stress_debt_service(book)
 
 
+def unsecured_rates(batch: Batch) -> dict[Cell, float | None]:
+    """The supervisory sheet's rates for the unsecured book."""
+    return fetch_values(batch["stress_parameters"], programmes.ST.sheet, batch.month, unsecured.RATE_CELLS)
+
+
 def migrate_unsecured_book(batch: Batch, seed: int = unsecured.MIGRATION_SEED) -> DataFrame:
     """Store each unsecured slice with its new bucket. Every run starts again from the actual buckets."""
     banded = materialize(banded_unsecured_book(batch), "unsecured")
@@ -190,9 +188,8 @@ def migrate_unsecured_book(batch: Batch, seed: int = unsecured.MIGRATION_SEED) -
 def build_unsecured_mart(batch: Batch, seed: int = unsecured.MIGRATION_SEED) -> DataFrame:
     """Migrate the unsecured book, stress it on the new buckets, and store the mart."""
     banded = materialize(banded_unsecured_book(batch), "unsecured")
-    in_force = parameters_in_force(batch.inputs["stress_parameters"], batch.month)
     migrated = unsecured.migrate_delinquency(banded, seed=seed)
-    return batch.write(UNSECURED_MART, unsecured.stress_unsecured(migrated, in_force, bucket="new_bucket"))
+    return batch.write(UNSECURED_MART, unsecured.stress_unsecured(migrated, unsecured_rates(batch), "new_bucket"))
 
 
 def build_taxi_mart(batch: Batch, seed: int = taxi.DEFAULT_SEED) -> DataFrame:

@@ -62,7 +62,7 @@ def _npl_split(cover: str) -> dict[str, str]:
 
 
 def provide_for_defaults(rows: DataFrame) -> DataFrame:
-    """Divide ``crm_npl`` by its ``cover`` and provide for the uncovered part. Defaulted derivatives get no allowance."""
+    """Divide ``crm_npl`` by its ``cover`` and provide for the uncovered part. Derivatives get no allowance."""
     divided = derive(rows, secured="crm_npl * cover * conversion", clean="crm_npl * (1 - cover) * conversion")
     return derive(
         divided,
@@ -103,7 +103,8 @@ def value_mortgages(rows: DataFrame) -> DataFrame:
     )
     scaled = "try_divide(actual_ltv, property_factor)"
     shocked = derive(
-        actual, shocked_ltv=f"IF(coalesce({scaled}, 0) = 0 AND shocked_value > 0, grown * 100 / shocked_value, {scaled})"
+        actual,
+        shocked_ltv=f"IF(coalesce({scaled}, 0) = 0 AND shocked_value > 0, grown * 100 / shocked_value, {scaled})",
     )
     return derive(shocked, mortgage_cover="IF(shocked_ltv > 0, least(1, 100 / shocked_ltv), 0)")
 
@@ -129,7 +130,9 @@ def rate_banks(rows: DataFrame, scale: MasterScale) -> DataFrame:
     moves = f"method = '{DOWNGRADE.name}' AND {_DIRECT_CLAIM}"
     notched = derive(rows, bank_notch=scale.capped(f"notch + base_notches + IF({moves}, notches, 0)"))
     weight = f"IF(short_term, {scale.value_of('rw_short', 'bank_notch')}, {scale.value_of('rw_long', 'bank_notch')})"
-    return derive(notched, bank_rw=f"IF({moves}, greatest(rw, {weight}), rw)", bank_pd=scale.value_of("pd", "bank_notch"))
+    return derive(
+        notched, bank_rw=f"IF({moves}, greatest(rw, {weight}), rw)", bank_pd=scale.value_of("pd", "bank_notch")
+    )
 
 
 DERIVATIVE_BASE = Method("derivative_base", {**HOLD.formulas, "ead": "amount"})

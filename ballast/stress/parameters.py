@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from ballast.functions.expressions import derive, recode
+from ballast.functions.expressions import derive, literal, one_of, recode
 from ballast.operators.ranking import highest_per_key
 from ballast.operators.rules import effective_at
 
+log = logging.getLogger(__name__)
+
 BASE = "base"
 SCENARIOS = (BASE, "mild", "medium", "severe")
 
 # Spellings that old sheets still use.
 KIND_ALIASES = {"LOAN_GOWTH": "LOAN_GROWTH"}
 
+# A value's place on a programme's sheet: its segment, kind and scenario.
+Cell = tuple[str, str, str]
+
 _PARAMETER_KEY = ["programme", "segment", "kind"]
 
 
@@ -28,3 +35,18 @@ def parameters_in_force(sheet: DataFrame, day: date) -> DataFrame:
 def scenario_parameters(sheet: DataFrame, day: date) -> DataFrame:
     """The parameters in force, with one row per scenario."""
     return parameters_in_force(sheet, day).unpivot(_PARAMETER_KEY, list(SCENARIOS), "scenario", "value")
+
+
+def fetch_values(sheet: DataFrame, programme: str, day: date, cells: Collection[Cell]) -> dict[Cell, float | None]:
+    """The values in force for ``cells``, with a warning for those that the sheet lacks.
+
+    Only lines of the segments and kinds asked for are fetched, so the size of the sheet does not matter.
+    """
+    segments, kinds = sorted({segment for segment, _, _ in cells}), sorted({kind for _, kind, _ in cells})
+    wanted = f"programme = {literal(programme)} AND {one_of('segment', segments)} AND {one_of('kind', kinds)}"
+    lines = parameters_in_force(sheet, day).where(wanted).collect()
+    found = {(line.segment, line.kind, scenario): line[scenario] for line in lines for scenario in SCENARIOS}
+    missing = ["{}.{} ({})".format(*cell) for cell in sorted(cells) if found.get(cell) is None]
+    if missing:
+        log.warning("Sheet %s lacks %s; measures that need them will be null", programme, ", ".join(missing))
+    return {cell: found.get(cell) for cell in cells}

@@ -7,7 +7,7 @@ from dataclasses import dataclass, field, replace
 
 from ballast.stress import methods
 from ballast.stress.methods import Method
-from ballast.stress.parameters import BASE
+from ballast.stress.parameters import BASE, Cell
 
 # Stands for every unit that a segment does not name.
 OTHER_UNITS = "*"
@@ -19,9 +19,6 @@ MAINLAND_UNITS = ("MAINLAND", "REALEST")
 # Units that hold bookkeeping entries or loans already in default, which the reverse programmes do not split.
 EXEMPT_UNITS = ("CONSOL", "HEADOFFICE", "WORKOUT")
 
-# A value's place on the parameter sheet: its segment, kind and scenario.
-Cell = tuple[str, str, str]
-
 
 @dataclass(frozen=True)
 class Parameter:
@@ -190,5 +187,3 @@ BRANCH = standard_programme("BRANCH", "ST", borrowed={})
 # The reverse stress test, and a second parameter set on the same segments.
 RST = reverse_programme("RST", "RST")
 RP = reverse_programme("RP", "RP")
-
-PROGRAMMES = {programme.name: programme for programme in (ST, ICAAP, RST, RP)}

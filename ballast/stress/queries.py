@@ -32,30 +32,31 @@ def _measures(mart: DataFrame) -> DataFrame:
 
 
 def _by_class(batch: Batch, slices: DataFrame) -> DataFrame:
-    return segments.segment_standard(assign_asset_class(assign_business_unit(slices, batch.inputs["side_lists"])))
+    return segments.segment_standard(assign_asset_class(assign_business_unit(slices, batch["side_lists"])))
 
 
 def _by_concentration(batch: Batch) -> DataFrame:
     classed = flag_debt_securities(assign_asset_class(month_slices(batch)))
-    return segments.segment_reverse(segments.tag_concentrations(classed, batch.inputs["side_lists"]))
+    return segments.segment_reverse(segments.tag_concentrations(classed, batch["side_lists"]))
 
 
 def _stressed_mortgages(batch: Batch) -> DataFrame:
-    valued = attach_market_value(_by_class(batch, month_slices(batch)), batch.inputs["collateral"])
+    valued = attach_market_value(_by_class(batch, month_slices(batch)), batch["collateral"])
     return stress(valued, jobs.rate_card(batch, ST.only("MORTGAGE")))
 
 
 def scenario_parameters(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """The value in force for each programme, segment, kind and scenario."""
     batch = Batch.scratch(spark, data_dir, month)
-    return parameters.scenario_parameters(batch.inputs["stress_parameters"], batch.month)
+    return parameters.scenario_parameters(batch["stress_parameters"], batch.month)
 
 
 def segment_standard(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """Each slice's standard segment, loan attributes and side books."""
     batch = Batch.scratch(spark, data_dir, month)
-    segmented = segments.attach_loans(segments.segment_standard(assign_asset_class(month_slices(batch))), loan_fact(batch))
-    return pick(segmented, "row_id segment loan_id loan_class bucket dsr taxi unsecured")
+    segmented = segments.segment_standard(assign_asset_class(month_slices(batch)))
+    with_loans = segments.attach_loans(segmented, loan_fact(batch))
+    return pick(with_loans, "row_id segment loan_id loan_class bucket dsr taxi unsecured")
 
 
 def segment_reverse(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
@@ -74,7 +75,7 @@ def concentration_exceptions(spark: SparkSession, data_dir: str, month: date = D
 def concentration_control_totals(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """How much of each concentration list the month's slices account for."""
     batch = Batch.scratch(spark, data_dir, month)
-    matches = segments.match_concentrations(month_slices(batch), batch.inputs["side_lists"])
+    matches = segments.match_concentrations(month_slices(batch), batch["side_lists"])
     return segments.concentration_controls(matches)
 
 
@@ -88,7 +89,7 @@ def stress_flat_and_cash(spark: SparkSession, data_dir: str, month: date = DEFAU
 def stress_bank(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """Banks and securities firms after each scenario's downgrade."""
     batch = Batch.scratch(spark, data_dir, month)
-    stressed = stress(_by_class(batch, rated_slices(batch)), jobs.rate_card(batch, ST.only("BANK")), batch.inputs.scale)
+    stressed = stress(_by_class(batch, rated_slices(batch)), jobs.rate_card(batch, ST.only("BANK")), batch.scale)
     return pick(derive(stressed, notch="stressed_notch"), "row_id scenario notch stressed_rw crm ead stressed_rwa el")
 
 
@@ -105,8 +106,9 @@ def mortgage_ltv_quantiles(spark: SparkSession, data_dir: str, month: date = DEF
 def stress_derivative(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """Derivatives, which all belong to the treasury, after each scenario's market move."""
     batch = Batch.scratch(spark, data_dir, month)
-    slices = segments.segment_standard(assign_asset_class(derive(month_slices(batch), source="'SYSTEM'", unit="'TREASURY'")))
-    stressed = stress(slices, jobs.rate_card(batch, ST.only("DERIVATIVE")))
+    slices = derive(month_slices(batch), source="'SYSTEM'", unit="'TREASURY'")
+    segmented = segments.segment_standard(assign_asset_class(slices))
+    stressed = stress(segmented, jobs.rate_card(batch, ST.only("DERIVATIVE")))
     return pick(stressed, "row_id scenario crm ead stressed_rwa crm_npl rwa_npl")
 
 
@@ -120,7 +122,7 @@ def stress_by_unit(spark: SparkSession, data_dir: str, month: date = DEFAULT_MON
 def stress_by_segment(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """Property, mainland and other loans under the reverse programme's absolute default rates."""
     batch = Batch.scratch(spark, data_dir, month)
-    slices = assign_business_unit(_by_concentration(batch), batch.inputs["side_lists"])
+    slices = assign_business_unit(_by_concentration(batch), batch["side_lists"])
     stressed = stress(slices, jobs.rate_card(batch, RST.only("PROPERTY", "MAINLAND", "OTHER")))
     return pick(stressed, f"row_id scenario segment {_SPLIT}")
 
@@ -184,7 +186,8 @@ def securities_stress_extract(spark: SparkSession, data_dir: str, month: date =
 
 def stress_debt_service(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """The debt service of unsecured loans after a rise in rates."""
-    return pick(jobs.banded_unsecured_book(Batch.scratch(spark, data_dir, month)), "row_id bucket assumed stressed_dsr band")
+    banded = jobs.banded_unsecured_book(Batch.scratch(spark, data_dir, month))
+    return pick(banded, "row_id bucket assumed stressed_dsr band")
 
 
 def migrate_delinquency(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
@@ -196,8 +199,7 @@ def migrate_delinquency(spark: SparkSession, data_dir: str, month: date = DEFAUL
 def stress_unsecured(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """Unsecured loans under the default rates of their actual buckets."""
     batch = Batch.scratch(spark, data_dir, month)
-    in_force = parameters.parameters_in_force(batch.inputs["stress_parameters"], batch.month)
-    stressed = unsecured.stress_unsecured(jobs.banded_unsecured_book(batch), in_force)
+    stressed = unsecured.stress_unsecured(jobs.banded_unsecured_book(batch), jobs.unsecured_rates(batch))
     return stressed.selectExpr("row_id", "scenario", *unsecured.UNSECURED_MEASURES)
 
 

@@ -22,7 +22,9 @@ QUANTILE_ACCURACY = 2_000
 def summary(mart: DataFrame, by: Sequence[str]) -> DataFrame:
     """Row counts and all actual and stressed measures per reporting level, ``by`` and scenario."""
     keys, measures = [*by, "scenario"], [*ACTUALS, *MEASURES]
-    return summarize(sums_by_level(mart, keys, measures, row_count="count(*)"), ["level", *keys], ["row_count", *measures])
+    return summarize(
+        sums_by_level(mart, keys, measures, row_count="count(*)"), ["level", *keys], ["row_count", *measures]
+    )
 
 
 def cross_summary(mart: DataFrame, across: str = "unit") -> DataFrame:

@@ -87,5 +87,9 @@ def concentration_controls(matches: DataFrame) -> DataFrame:
     """Per list: how many accounts matched, and the number and listed amounts of those that did not."""
     missing = {f"missing_{name}": f"sum(IF(matched, NULL, {name}))" for name in ("on_balance", "off_balance", "total")}
     return summarize(
-        matches, ["list_name"], matched_accounts="count_if(matched)", missing_accounts="count_if(NOT matched)", **missing
+        matches,
+        ["list_name"],
+        matched_accounts="count_if(matched)",
+        missing_accounts="count_if(NOT matched)",
+        **missing,
     )

@@ -1,7 +1,8 @@
 SELECT row_id, scenario, licence.licence_id, amount,
     (
         CASE scenario
-            WHEN 'mild' THEN licence.dsr_mild WHEN 'medium' THEN licence.dsr_medium WHEN 'severe' THEN licence.dsr_severe
+            WHEN 'mild' THEN licence.dsr_mild WHEN 'medium' THEN licence.dsr_medium
+            WHEN 'severe' THEN licence.dsr_severe
         END >= CASE licence.borrower_type WHEN 'INVESTOR' THEN 1.0 WHEN 'OWNER' THEN 0.7 END
     ) IS TRUE AS at_risk,
     at_risk AND md5('45|' || row_id || '|' || scenario) < '4' AS defaulted,

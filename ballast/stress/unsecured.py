@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
 from ballast.codes import CONVERSION
 from ballast.functions.draws import uniform_draw
-from ballast.functions.expressions import bucket_ranges, derive, first_match, literal, one_of, pick, recode
+from ballast.functions.expressions import bucket_ranges, derive, first_match, literal, pick, recode
 from ballast.operators.joins import lookup
 from ballast.operators.ranking import rank_in_group
 from ballast.operators.reshape import unpivot_groups
 from ballast.stress.methods import UNCOVERED_NPL_WEIGHT
-from ballast.stress.parameters import BASE, SCENARIOS
+from ballast.stress.parameters import BASE, SCENARIOS, Cell
 from ballast.stress.segments import SIDE_BOOK_COLUMNS
 
 # What a rise in interest rates does to debt service, the ratios assumed where none is known, and the bands.
@@ -40,8 +41,15 @@ MIGRATION_SEED = 12353546
 # A few strata hold the whole book, so each is ranked in this many ranges of the draw.
 DRAW_CHUNKS = 4096
 
-# The parameter that holds each bucket's default rate. Loans further behind default for certain.
-BUCKET_RATES = {"M0": "NPL_00DPD", "M1": "NPL_30DPD", "M2": "NPL_60DPD", "M3": "NPL_90DPD"}
+# Every stress scenario takes the severe default rate of a bucket. Loans further behind default for certain.
+_DEFAULT_RATES = {
+    "M0": ("UNSECURED", "NPL_00DPD", "severe"),
+    "M1": ("UNSECURED", "NPL_30DPD", "severe"),
+    "M2": ("UNSECURED", "NPL_60DPD", "severe"),
+    "M3": ("UNSECURED", "NPL_90DPD", "severe"),
+}
+_GROWTH = {scenario: ("ALL", "LOAN_GROWTH", scenario) for scenario in SCENARIOS}
+RATE_CELLS = (*_DEFAULT_RATES.values(), *_GROWTH.values())
 
 UNSECURED_MEASURES = ("crm", "crm_npl", "ca", "ead", "stressed_rwa", "rwa_npl")
 
@@ -60,40 +68,41 @@ def stress_debt_service(book: DataFrame, shock: float = DSR_SHOCK) -> DataFrame:
     return derive(shocked, band=bucket_ranges("stressed_dsr", DSR_BANDS, range(1, len(DSR_BANDS) + 2), inclusive=True))
 
 
+def _deal(targets: Mapping[str, float]) -> str:
+    """The first target whose bound the row's rank does not exceed, compared in whole numbers so that it is exact."""
+    shares = {target: Fraction(str(bound)) / 100 for target, bound in targets.items()}
+    return first_match(
+        (f"position * {share.denominator} <= group_size * {share.numerator}", target)
+        for target, share in shares.items()
+    )
+
+
 def migrate_delinquency(banded: DataFrame, quotas: Quotas = MIGRATION_QUOTAS, seed: int = MIGRATION_SEED) -> DataFrame:
     """Add ``new_bucket``: eligible rows are shuffled within band and bucket and dealt out by quota.
 
     The last row of a stratum stands at 100% and so always takes the worst bucket, even if it is alone.
     """
     strata = {f"band = {band} AND bucket = {literal(bucket)}": targets for (band, bucket), targets in quotas.items()}
-    in_play = f"eligible AND ({' OR '.join(strata) or 'false'})"
+    in_play = f"eligible AND ({' OR '.join(strata)})"
     drawn = derive(banded.where(in_play), _draw=uniform_draw(seed, "row_id"))
     ranked = rank_in_group(drawn, ["band", "bucket"], "_draw, row_id", f"int(_draw * {DRAW_CHUNKS})")
-    # Bounds are written as decimals, so that a rank exactly on one is within it.
-    dealt = first_match(
-        (f"{stratum} AND position * 100 <= group_size * {bound}", target)
-        for stratum, targets in strata.items()
-        for target, bound in targets.items()
-    )
-    moved = derive(ranked, new_bucket=dealt).drop("_draw", "position", "group_size")
+    by_stratum = " ".join(f"WHEN {stratum} THEN {_deal(targets)}" for stratum, targets in strata.items())
+    moved = derive(ranked, new_bucket=f"CASE {by_stratum} END").drop("_draw", "position", "group_size")
     return moved.unionByName(derive(banded.where(f"({in_play}) IS NOT TRUE"), new_bucket="bucket"))
 
 
-def stress_unsecured(book: DataFrame, in_force: DataFrame, sheet: str = "ST", bucket: str = "bucket") -> DataFrame:
+def stress_unsecured(book: DataFrame, rates: Mapping[Cell, float | None], bucket: str = "bucket") -> DataFrame:
     """One row per slice and scenario. Defaults are written off in full through ``ca``, the collective allowance.
 
-    Every stress scenario takes the severe default rate of the ``bucket``; only growth differs between them.
-    The base scenario, and loans that are past due already, keep their actual figures.
+    ``rates`` holds the values of ``RATE_CELLS``, and the column ``bucket`` sets a row's default rate. The base
+    scenario, and loans that are past due already, keep their actual figures.
     """
-    wanted = f"segment = 'ALL' AND kind = 'LOAN_GROWTH' OR segment = 'UNSECURED' AND {one_of('kind', BUCKET_RATES.values())}"
-    lines = {line.kind: line.asDict() for line in in_force.where(f"programme = {literal(sheet)} AND ({wanted})").collect()}
-
-    def value(kind: str, scenario: str) -> float | None:
-        return lines.get(kind, {}).get(scenario)
-
-    rates = {name: value(kind, "severe") for name, kind in BUCKET_RATES.items()}
-    rated = derive(book, _rate=recode(bucket, rates, otherwise="1D"), _conversion=CONVERSION)
-    scenarios = ({"scenario": literal(s), "_grown": f"amount * (1 + {literal(value('LOAN_GROWTH', s))})"} for s in SCENARIOS)
+    default_rate = recode(bucket, {name: rates[cell] for name, cell in _DEFAULT_RATES.items()}, otherwise="1D")
+    rated = derive(book, _rate=default_rate, _conversion=CONVERSION)
+    scenarios = (
+        {"scenario": literal(scenario), "_grown": f"amount * (1 + {literal(rates[cell])})"}
+        for scenario, cell in _GROWTH.items()
+    )
     held = f"scenario = '{BASE}' OR portfolio = 'XI'"
     split = derive(
         unpivot_groups(rated, ["*"], scenarios),

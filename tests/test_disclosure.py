@@ -11,7 +11,14 @@ JUNE = date(2014, 6, 30)
 
 
 def test_downgrade_scenarios_of_rated_and_unrated_banks(spark, scale):
-    claim = {"entity": "PARENT", "orig_portfolio": "IV", "customer_id": "bank", "amount": 1000.0, "ccf": 50.0, "rwa": 1.0}
+    claim = {
+        "entity": "PARENT",
+        "orig_portfolio": "IV",
+        "customer_id": "bank",
+        "amount": 1000.0,
+        "ccf": 50.0,
+        "rwa": 1.0,
+    }
     slices = table(
         spark,
         "exposures",
@@ -33,15 +40,24 @@ def test_downgrade_scenarios_of_rated_and_unrated_banks(spark, scale):
 def test_the_later_rated_list_wins_even_with_a_blank(spark):
     details = table(spark, "exposure_details", *({"account_id": a, "rated": "N", "cva_ead": 10.0} for a in "ABCA"))
     entries = ("A", "S1", "Y"), ("B", "S2", None), ("B", "S1", "Y")
-    flags = ({"list_name": "RATED", "account_id": account, "source": source, "code": code} for account, source, code in entries)
+    flags = (
+        {"list_name": "RATED", "account_id": account, "source": source, "code": code}
+        for account, source, code in entries
+    )
     disclosure = cva.cva_disclosure(cva.cva_accounts(details, table(spark, "side_lists", *flags)))
-    assert values(disclosure, "is_total rated accounts ead") == [(False, "N", 1, 10), (False, "Y", 1, 10), (True, None, 2, 20)]
+    assert values(disclosure, "is_total rated accounts ead") == [
+        (False, "N", 1, 10),
+        (False, "Y", 1, 10),
+        (True, None, 2, 20),
+    ]
 
 
 def test_only_system_slices_outside_mortgages_are_collapsed(spark):
     portfolios = ["VI", "VI", "IX", "IX", "B1", "B10", "VI", "VI"]
     slices = ({"portfolio": p, "orig_portfolio": p, "orig_amount": 10.0, "ccf": 20.0} for p in portfolios)
-    fact = derive(table(spark, "exposures", *slices), source="IF(row_id > 6, 'LEDGER', 'SYSTEM')", slot="0", consolidated="true")
+    fact = derive(
+        table(spark, "exposures", *slices), source="IF(row_id > 6, 'LEDGER', 'SYSTEM')", slot="0", consolidated="true"
+    )
     kept = values(spread_risk.pre_mitigation_exposure(fact), "row_id exposure")
     assert kept == [(1, 10), (3, 10), (4, 10), (5, 2), (6, None), (7, 10), (8, 10)]
 

@@ -15,19 +15,30 @@ JUNE = date(2014, 6, 30)
 
 
 def sheet(spark, feed, first_line, *lines):
-    rows = ({"file_id": 1, "feed": feed, "line_no": n, "cells": list(cells)} for n, cells in enumerate(lines, first_line))
+    rows = (
+        {"file_id": 1, "feed": feed, "line_no": n, "cells": list(cells)} for n, cells in enumerate(lines, first_line)
+    )
     return table(spark, "sheet_rows", *rows)
 
 
 def adjusted(spark, slices, *rules):
-    rule_sheet = table(spark, "adjustment_rules", *({"entity": "PARENT", "mode": "U", "effective_to": JUNE} | r for r in rules))
+    rule_sheet = table(
+        spark, "adjustment_rules", *({"entity": "PARENT", "mode": "U", "effective_to": JUNE} | r for r in rules)
+    )
     rows = table(spark, "exposures", *({"entity": "PARENT", "amount": 1000.0} | row for row in slices))
     return apply_update_rules(derive(rows, deleted="false", adjustment="'earlier'"), rule_sheet, JUNE)
 
 
 def test_a_correction_sees_those_before_it_and_the_warehouse_values_are_kept(spark):
     card = {"entity": "PARENT", "source_app": "CARD", "portfolio": "DUMMY", "rw": 100.0, "amount": 200.0}
-    bank = {"portfolio": "IV", "orig_portfolio": "VI", "short_term": True, "rw": 100.0, "orig_rw": 100.0, "amount": 200.0}
+    bank = {
+        "portfolio": "IV",
+        "orig_portfolio": "VI",
+        "short_term": True,
+        "rw": 100.0,
+        "orig_rw": 100.0,
+        "amount": 200.0,
+    }
     slices = [card, card | {"product": "HOMEPLAN"}, bank | {"entity": "PARENT"}, bank | {"entity": "FINANCE"}, bank]
     corrected = corrections.reclassify(table(spark, "exposures", *slices))
     assert values(corrected, "adjustment portfolio orig_rw rw rwa warehouse_portfolio", by="row_id") == [
@@ -57,7 +68,9 @@ def test_sheet_rules_feed_each_other_and_a_deleted_row_can_match_again(spark):
 
 def test_a_long_chain_of_rules_can_be_filtered_on(spark):
     chain = ({"rule_id": str(n), "when_rw": float(n), "set_rw": n + 1.0} for n in range(300))
-    assert values(adjusted(spark, [{"rw": 0.0}], *chain).where("rw > 0 AND NOT deleted"), "rw adjustment") == [(300, "299")]
+    assert values(adjusted(spark, [{"rw": 0.0}], *chain).where("rw > 0 AND NOT deleted"), "rw adjustment") == [
+        (300, "299")
+    ]
 
 
 def test_portfolio_codes(spark):
@@ -114,7 +127,9 @@ def test_ledger_columns_become_rows_in_their_own_unit(spark):
 def test_a_guarantee_replaces_all_slices_of_its_key_once(spark):
     loan = {"account_id": "A", "orig_portfolio": "VI", "orig_rw": 100.0}
     tranches = ["A", "VI", "100", "B1", "50", "20", "800", "VI", None, "100", "200", "VI", None, "100", None]
-    split = split_guaranteed(table(spark, "exposures", loan, loan, {}), sheet(spark, "GUARANTEE", 2, tranches, tranches))
+    split = split_guaranteed(
+        table(spark, "exposures", loan, loan, {}), sheet(spark, "GUARANTEE", 2, tranches, tranches)
+    )
     assert values(split, "row_id tranche rwa deleted") == [
         (1, 0, None, True),
         (1, 1, 80, False),
@@ -154,14 +169,19 @@ def test_collateral_sums_are_floored_by_type(spark):
         {"collateral_type": "PREMISES", "allocated_cmv": 5.0},
         {"collateral_type": "DEPOSIT", "allocated_cmv": -3.0},
     )
-    assert values(collateral.collateral_by_type(pledged), "cmv_all cmv_property cmv_deposit cmv_govt") == [(12, 15, 0, 0)]
+    assert values(collateral.collateral_by_type(pledged), "cmv_all cmv_property cmv_deposit cmv_govt") == [
+        (12, 15, 0, 0)
+    ]
     assert values(collateral.account_coverage(pledged), "cmv uncovered") == [(8, None)]
 
 
 def test_the_second_best_distinct_notch_counts(spark, scale):
     symbols = {"one": ["N4"], "three": ["N7", "N3", "N5"], "tie": ["N3", "N3", "N5"], "expected": ["N2e", "??"]}
     rated = [{"subject_id": bond, "agency": "A", "symbol": s} for bond, given in symbols.items() for s in given]
-    rated += [{"subject_id": "dash", "agency": "B", "symbol": "-"}, {"subject_id": "wide", "agency": "C", "symbol": "WIDE"}]
+    rated += [
+        {"subject_id": "dash", "agency": "B", "symbol": "-"},
+        {"subject_id": "wide", "agency": "C", "symbol": "WIDE"},
+    ]
     selected = ratings.select_rating(table(spark, "ratings", *(row | {"kind": "BOND"} for row in rated)), scale)
     assert dict(values(selected, "subject_id notch")) == {"one": 4, "three": 5, "tie": 5, "expected": 2, "wide": 1}
 
@@ -186,9 +206,12 @@ def test_rating_waterfall_cap_and_proxy(spark, scale):
         {"customer_id": "customer", "portfolio": "IV", "rw": 20.0},
         {"portfolio": "V", "rw": 20.0, "short_term": True},
     )
-    guarantees = table(spark, "collateral", *({"collateral_id": "C", "guarantor_id": g} for g in ("z", "guarantor", None)))
+    guarantees = table(
+        spark, "collateral", *({"collateral_id": "C", "guarantor_id": g} for g in ("z", "guarantor", None))
+    )
     names = table(spark, "side_lists", {"list_name": "BANKNAME", "customer_name": " A BANK", "customer_id": "bank"})
-    assert values(ratings.assign_ratings(slices, guarantees, rated, names, scale), "symbol basis proxy", by="row_id") == [
+    assigned = ratings.assign_ratings(slices, guarantees, rated, names, scale)
+    assert values(assigned, "symbol basis proxy", by="row_id") == [
         ("N5", "BOND", None),
         ("N6", "CUSTOMER", None),
         ("N7", "GUARANTOR", None),
@@ -240,4 +263,7 @@ def test_the_fact_of_another_month_takes_dated_corrections_and_needs_no_manual_f
     stored = jobs.build_exposure_fact(batch)
     assert values(stored, "row_id adjustment asset_class warehouse_portfolio") == [(1, "watch", "PASTDUE", "VI")]
     assert batch.store.months(jobs.EXPOSURE_FACT) == [date(2013, 12, 31)]
-    assert values(jobs.report_on_balance(batch).where("level = 'SOLO'"), "line amount") == [(0, 100), (66, pytest.approx(0.1))]
+    assert values(jobs.report_on_balance(batch).where("level = 'SOLO'"), "line amount") == [
+        (0, 100),
+        (66, pytest.approx(0.1)),
+    ]

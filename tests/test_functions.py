@@ -33,7 +33,12 @@ def test_dates_are_iso_or_spreadsheet_serials(spark):
 
 
 def test_text_flags_and_integers(spark):
-    assert coerce(spark, "text", [" a b ", "  ", "na", "NA"], ["na"]) == {" a b ": "a b", "  ": None, "na": None, "NA": "NA"}
+    assert coerce(spark, "text", [" a b ", "  ", "na", "NA"], ["na"]) == {
+        " a b ": "a b",
+        "  ": None,
+        "na": None,
+        "NA": "NA",
+    }
     assert list(coerce(spark, "flag", ["Y", "1", "N", "0", "y"]).values()) == [True, True, False, False, None]
     assert list(coerce(spark, "integer", ["0012", "12345", "1.0", "-1"]).values()) == [12, None, None, None]
 
@@ -70,7 +75,12 @@ def test_sum_present_is_null_only_without_any_term(spark):
 
 def test_month_range_includes_both_ends_in_any_time_zone(spark, configure):
     configure({"spark.sql.session.timeZone": "Asia/Hong_Kong"})
-    moments = [datetime(2014, 5, 31, 23, 59, 59), datetime(2014, 6, 1), datetime(2014, 6, 30, 23, 59), datetime(2014, 7, 1)]
+    moments = [
+        datetime(2014, 5, 31, 23, 59, 59),
+        datetime(2014, 6, 1),
+        datetime(2014, 6, 30, 23, 59),
+        datetime(2014, 7, 1),
+    ]
     june = months.in_months("x", date(2014, 6, 15), date(2014, 6, 15))
     assert evaluate(spark, "timestamp_ntz", moments, june) == [False, True, True, False]
 

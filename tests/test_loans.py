@@ -20,8 +20,14 @@ def test_a_customer_entry_counts_only_if_it_has_a_class(spark):
         {"account_id": "A", "code": "SM", "unit": "WEST"},
         {"account_id": "A", "code": "DF"},
     )
-    classed = books.classify_wholesale(loans, table(spark, "side_lists", *(e | {"list_name": "WATCH"} for e in entries)))
-    assert values(classed, "loan_class unit_group", by="loan_id") == [("SS", "CORP"), ("SM", "INTL"), (None, "MAINLAND")]
+    classed = books.classify_wholesale(
+        loans, table(spark, "side_lists", *(e | {"list_name": "WATCH"} for e in entries))
+    )
+    assert values(classed, "loan_class unit_group", by="loan_id") == [
+        ("SS", "CORP"),
+        ("SM", "INTL"),
+        (None, "MAINLAND"),
+    ]
 
 
 def test_retail_keys_and_the_last_reason_for_deletion(spark):
@@ -56,12 +62,14 @@ def test_corrections_from_csv_files_are_numbered_in_file_order(spark, tmp_path):
     # The accounts and the broken cells are made up for the test.
     header = "Account,Application,Entered,DSR,Tenor,Grade\n"
     (tmp_path / "a.csv").write_text(header + 'A1,na,41361,"1,250.5",12,B\nNote: keyed by hand,,41361\n')
-    (tmp_path / "b.csv").write_text(header + " A2 ,P2,2014-06-01,#REF!,x,C,extra\nA3,,1900-01-01,5\n,P4,2014-06-01\nA5,,41362\n")
+    (tmp_path / "b.csv").write_text(
+        header + " A2 ,P2,2014-06-01,#REF!,x,C,extra\nA3,,1900-01-01,5\n,P4,2014-06-01\nA5,,41362\n"
+    )
     imported = debt_service.import_corrections_csv(spark, str(tmp_path))
     assert values(imported, "row_id account_no application_id entered dsr tenor grade") == [
-        (1, "A1", None, date(2013, 3, 28), 1250.5, 12, "B"),
-        (3, "A2", "P2", date(2014, 6, 1), None, None, "C"),
-        (6, "A5", None, date(2013, 3, 29), None, None, None),
+        (2, "A1", None, date(2013, 3, 28), 1250.5, 12, "B"),
+        (5, "A2", "P2", date(2014, 6, 1), None, None, "C"),
+        (8, "A5", None, date(2013, 3, 29), None, None, None),
     ]
 
 

@@ -70,20 +70,26 @@ def test_distinct_estimates_hold_far_beyond_the_sketch_and_ignore_repeats(spark)
 
 def test_obligor_counts_are_exact_on_a_small_book(spark, rough_data):
     counts = "count(*) AS n, count(DISTINCT customer_id) AS customers, count(DISTINCT account_id) AS accounts"
-    exact = run_sql(rough_data, f"SELECT {counts} FROM exposures WHERE as_of NOTNULL GROUP BY ROLLUP (last_day(as_of), entity)")
+    exact = run_sql(
+        rough_data, f"SELECT {counts} FROM exposures WHERE as_of NOTNULL GROUP BY ROLLUP (last_day(as_of), entity)"
+    )
     estimated = queries.distinct_obligor_estimates(spark, rough_data)
     assert values(estimated, "row_count customers accounts") == sorted(tuple(row.values()) for row in exact.to_pylist())
 
 
 def test_an_account_with_many_parties_adds_one_link_for_each(spark):
     slices = derive(spark.range(300), account_id="'A'", customer_id="'borrower ' || id")
-    guarantees = derive(spark.range(300), account_id="'A'", guarantor_id="'company ' || id", collateral_type="'COMPANY'")
+    guarantees = derive(
+        spark.range(300), account_id="'A'", guarantor_id="'company ' || id", collateral_type="'COMPANY'"
+    )
     assert concentration.guarantee_links(slices, guarantees).count() == 600
 
 
 def test_guarantors_are_tied_only_through_a_real_borrower(spark):
     borrowers = {"own": "solo", "placeholder": "*", "first": "b", "second": "c"}
-    slices = table(spark, "exposures", *({"account_id": a, "customer_id": c, "amount": 1.0} for a, c in borrowers.items()))
+    slices = table(
+        spark, "exposures", *({"account_id": a, "customer_id": c, "amount": 1.0} for a, c in borrowers.items())
+    )
     guaranteed = [("own", "solo"), ("placeholder", "x"), ("placeholder", "y"), ("first", "a"), ("second", "b")]
     guarantees = ({"account_id": a, "guarantor_id": g, "collateral_type": "COMPANY"} for a, g in guaranteed)
     groups = concentration.guarantee_groups(slices, table(spark, "collateral", *guarantees))

@@ -44,7 +44,12 @@ def jobs(broken):
 
 def test_jobs_follow_what_they_need():
     stages = in_stages(["rp_stress_mart", "npl_ratios"])
-    assert stages == [["warehouse_extract", "loan_fact"], ["exposure_fact", "npl_ratios"], ["tagged_fact"], ["rp_stress_mart"]]
+    assert stages == [
+        ["input_snapshot"],
+        ["exposure_fact", "loan_fact"],
+        ["tagged_fact", "npl_ratios"],
+        ["rp_stress_mart"],
+    ]
 
 
 def test_a_restart_redoes_only_the_unfinished_job(batch, jobs, broken):
@@ -84,19 +89,23 @@ def test_every_job_stores_the_outputs_it_declares(closed_month):
 
 
 @pytest.mark.parametrize(
-    "job", ["on_balance_report", "npl_ratios", "reverse_stress_mart", "spread_risk_by_sector", "debt_securities_extract"]
+    "job",
+    ["on_balance_report", "npl_ratios", "reverse_stress_mart", "spread_risk_by_sector", "debt_securities_extract"],
 )
 def test_jobs_give_the_same_results_from_stored_facts(closed_month, tiny_data, job):
     expected = run_sql(tiny_data, specifications.statement(job))
-    assert_same_rows(closed_month.store.read(JOBS[job].outputs[0], JUNE).select(*expected.column_names).toArrow(), expected)
+    assert_same_rows(
+        closed_month.store.read(JOBS[job].outputs[0], JUNE).select(*expected.column_names).toArrow(), expected
+    )
 
 
 def test_the_stress_mart_carries_loan_attributes_and_lists_its_exceptions(closed_month):
-    mart = closed_month.store.read(stress.mart_table(ST), JUNE)
+    tables = stress.ProgrammeTables.of(ST)
+    mart = closed_month.store.read(tables.mart, JUNE)
     assert not mart.where("loan_class IS NOT NULL AND dsr IS NOT NULL").isEmpty()
-    exceptions = closed_month.store.read(stress.exception_table(ST), JUNE)
+    exceptions = closed_month.store.read(tables.unstressed, JUNE)
     assert 4 * exceptions.count() == mart.where("asset_class IS NULL").count()
-    assert closed_month.store.read(stress.missing_parameter_table(ST), JUNE).isEmpty()
+    assert closed_month.store.read(tables.missing_parameters, JUNE).isEmpty()
 
 
 def test_the_exported_tagged_fact_reads_back_as_stored(spark, closed_month):

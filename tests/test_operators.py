@@ -128,8 +128,8 @@ def test_concat_group_sorts_and_keeps_repeats(spark):
 
 def test_pivot_leaves_gaps_as_gaps(spark):
     long = frame(spark, "key int, step int, x int", [(1, 1, 10), (1, 3, 30), (1, 9, 90)])
-    wide = reshape.pivot_sequence(long, "key", "step", {"x": "x"}, [1, 2, 3], last="max(step)")
-    assert wide.first().asDict() == {"key": 1, "last": 9, "x_1": 10, "x_2": None, "x_3": 30}
+    wide = reshape.pivot_sequence(reshape.gather_sequence(long, "key", "step", {"x": "x"}), ["key"], ["x"], [2, 3, 12])
+    assert wide.first().asDict() == {"key": 1, "x_2": None, "x_3": 30, "x_12": None}
 
 
 def test_union_skips_absent_feeds_and_pads_missing_columns(spark, rows):

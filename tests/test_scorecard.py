@@ -46,8 +46,12 @@ def test_a_decline_needs_a_reason_and_the_first_policy_excludes(spark):
     old = adult | {"origin": "OLD", "decision": "DECLI", "recommendation": "D"}
     new = adult | {"origin": "NEW", "decision": "D"}
     forms = old | {"application_id": "A"}, old, new | {"decline_codes": "00 36"}, new | {"staff_no": " 7", "vip": "Y"}
-    reasons = ({"list_name": "REASONS", "application_id": "A", "source": "D", "code": code} for code in ("13", " 02", ""))
-    factors = applications.application_factors(table(spark, "applications", *forms), table(spark, "side_lists", *reasons))
+    reasons = (
+        {"list_name": "REASONS", "application_id": "A", "source": "D", "code": code} for code in ("13", " 02", "")
+    )
+    factors = applications.application_factors(
+        table(spark, "applications", *forms), table(spark, "side_lists", *reasons)
+    )
     expected = [("D", "02 13", 280), ("C", None, None), ("C", "00 36", 340), ("C", None, 121)]
     assert values(factors, "result reasons policy_exclusion", by="form_id") == expected
 
@@ -61,7 +65,13 @@ def test_outcomes_count_calendar_months_across_a_gap(spark):
 
 
 def test_the_stores_and_the_single_table_give_the_same_history(spark, tmp_path):
-    placed = [("CARD", "ARCHIVE", 1), ("CARD", "LIVE", 1), ("LOAN", "LIVE", 1), ("CARD", "LIVE", 2), ("CARD", "LIVE", 9)]
+    placed = [
+        ("CARD", "ARCHIVE", 1),
+        ("CARD", "LIVE", 1),
+        ("LOAN", "LIVE", 1),
+        ("CARD", "LIVE", 2),
+        ("CARD", "LIVE", 9),
+    ]
     records = ({"kind": k, "store": s, "month_end": date(2012, m, 15)} for k, s, m in [*placed, ("LOAN", "TAPE", 2)])
     performance = table(spark, "performance", *records)
     history.lay_out_stores(performance, str(tmp_path))
@@ -72,9 +82,12 @@ def test_the_stores_and_the_single_table_give_the_same_history(spark, tmp_path):
 
 
 def test_wide_tables_cover_every_measure_and_month(spark, tmp_path):
-    records = ({"application_id": "A", "month_end": date(year, 1, 31), "cycles_due": year - 2005} for year in (2009, 2011))
+    records = (
+        {"application_id": "A", "month_end": date(year, 1, 31), "cycles_due": year - 2005} for year in (2009, 2011)
+    )
     batch = Batch.open(spark, "unused", str(tmp_path), date(2012, 8, 31))
-    wide = jobs.build_wide_tables(batch, panel.performance_panel(table(spark, "performance", *records)))
+    jobs.build_wide_tables(batch, panel.performance_panel(table(spark, "performance", *records)))
+    wide = {measure: batch.store.read(name, batch.month) for measure, name in jobs.WIDE_TABLES.items()}
     assert set(wide) == {"cycles", "days", "balance", "limit", "bad", "indeterminate"}
     assert values(wide["bad"], "last_month bad_1 bad_25") == [(25, False, True)]
 

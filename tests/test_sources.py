@@ -8,11 +8,11 @@ from pyspark.errors import PySparkException
 
 from ballast import execution, session
 from ballast.batch import Batch
-from ballast.sources import sheets, snapshots
+from ballast.sources import schemas, sheets, snapshots
 from ballast.sources.csv_files import read_csv
 from ballast.sources.inputs import Inputs
 from ballast.sources.store import Store, exported
-from tests.support import final_plan, frame, table, values
+from tests.support import arrow_table, final_plan, frame, table, values, write_table
 
 MAY, JUNE = date(2014, 5, 31), date(2014, 6, 30)
 
@@ -42,12 +42,44 @@ def test_a_stopped_write_never_counts_as_stored(spark, store):
 
 
 def test_a_frozen_input_changes_only_when_the_batch_replaces(spark, tmp_path):
-    def freeze(rows, replace=False):
-        return values(Batch.open(spark, "unused", str(tmp_path), JUNE, replace).freeze("raw/t", rows), "id")
-
-    assert freeze(spark.range(1)) == [0]
-    assert freeze(spark.range(2)) == [0]
-    assert freeze(spark.range(2), replace=True) == [0, 1]
+    def deliver(symbol, month=JUNE, replace=False):
+        write_table(tmp_path, "ratings", arrow_table(schemas.RATINGS, [{"symbol": symbol}]))
+        batch = Batch.open(spark, str(tmp_path), str(tmp_path / "store"), month, replace)
+        batch.freeze("ratings")
+        return values(batch["ratings"], "symbol")
+
+    assert deliver("AA") == ["AA"]
+    assert deliver("BB") == ["AA"]
+    assert deliver("BB", month=MAY) == ["BB"]
+    assert deliver("CC", replace=True) == ["CC"]
+
+
+def test_a_hand_kept_table_may_be_csv_but_must_be_well_formed(spark, tmp_path):
+    header = "notch,symbol_a,symbol_b,symbol_c,pd,rw_long,rw_short\n"
+    (tmp_path / "master_scale.csv").write_text(header + "1,AAA,,,0.01,20,20\n")
+    inputs = Inputs(spark, str(tmp_path))
+    assert values(inputs["master_scale"], "notch symbol_b pd") == [(1, None, 0.01)]
+    (tmp_path / "master_scale.csv").write_text(header + "1,AAA,,,1%,20,20\n")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        inputs["master_scale"].collect()
+    with pytest.raises(FileNotFoundError, match="ratings"):
+        inputs["ratings"]
+
+
+def test_spreadsheets_saved_as_csv_become_sheet_lines(spark, tmp_path):
+    saved = {"LOAN/b.csv": "later,file\n", "LOAN/a.csv": 'Title,\n,\n"two\nlines",x\n', "BILL/c.csv": "bill,\n"}
+    for name, text in saved.items():
+        path = tmp_path / "sheet_rows.csv" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(text)
+    lines = Inputs(spark, str(tmp_path))["sheet_rows"].selectExpr("*", "cells[0] AS first")
+    assert values(lines, "row_id file_id feed line_no first") == [
+        (1, 1, "BILL", 1, "bill"),
+        (2, 2, "LOAN", 1, "Title"),
+        (3, 2, "LOAN", 2, None),
+        (4, 2, "LOAN", 3, "two\nlines"),
+        (5, 3, "LOAN", 1, "later"),
+    ]
 
 
 def test_names_survive_an_export_that_replaces_the_old_one(spark, store):
@@ -89,8 +121,12 @@ def test_each_file_is_read_by_its_own_header(spark):
 def test_the_first_folder_with_a_month_wins_and_other_months_are_not_opened(spark, tmp_path):
     april = date(2014, 4, 30)
     records = [(1, "old", april), (2, "old", MAY), (3, "new", MAY), (4, "new", JUNE)]
-    snapshots.write_snapshots(frame(spark, "id int, store string, report_month date", records), str(tmp_path), ["store"], "id")
-    stacked = snapshots.read_month_range(spark, str(tmp_path), ["store=old", "store=new"], MAY, JUNE, "id int, store string")
+    snapshots.write_snapshots(
+        frame(spark, "id int, store string, report_month date", records), str(tmp_path), ["store"], "id"
+    )
+    stacked = snapshots.read_month_range(
+        spark, str(tmp_path), ["store=old", "store=new"], MAY, JUNE, "id int, store string"
+    )
     assert values(stacked, "id store report_month") == [(2, "old", MAY), (4, "new", JUNE)]
     assert len(stacked.inputFiles()) == 2
 

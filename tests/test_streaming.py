@@ -46,7 +46,9 @@ def test_a_batch_that_is_replayed_after_a_crash_counts_once(spark, tmp_path, del
 def test_a_late_record_never_replaces_a_newer_state(spark, tmp_path, deliver):
     track = account_status.track_account_status
     deliver(track, "performance", record(3, balance=3.0), record(1, account_no="2", balance=1.0))
-    deliver(track, "performance", record(1, balance=1.0), record(3, account_no="2"), record(1, account_no="3", balance=7.0))
+    deliver(
+        track, "performance", record(1, balance=1.0), record(3, account_no="2"), record(1, account_no="3", balance=7.0)
+    )
     accounts = account_status.current_accounts(spark, str(tmp_path))
     expected = [("1", 3), ("2", None), ("3", 7)]
     assert values(accounts, "account_no balance") == expected
@@ -61,7 +63,9 @@ def test_delayed_records_correct_milestones_and_only_changes_are_published(spark
     deliver(track, "performance", record(3, cycles_due=4), record(1), unchanged, record(1, application_id="good"))
     assert values(first_default.change_log(spark, folder).latest(), "application_id") == ["A"]
     may = date(2010, 5, 31)
-    milestones = values(first_default.current_defaults(spark, folder), "application_id first_month first_bad second_late")
+    milestones = values(
+        first_default.current_defaults(spark, folder), "application_id first_month first_bad second_late"
+    )
     assert milestones == [("A", date(2010, 1, 31), may, may), ("B", may, may, None)]
 
 

@@ -12,7 +12,7 @@ from ballast import specifications
 from ballast.functions.expressions import derive
 from ballast.stress import queries, taxi, unsecured
 from ballast.stress.engine import RateCard, stress
-from ballast.stress.parameters import parameters_in_force, scenario_parameters
+from ballast.stress.parameters import fetch_values, scenario_parameters
 from ballast.stress.programmes import BRANCH, RST, ST
 from tests.support import arrow_table, run_sql, table, values
 
@@ -50,15 +50,30 @@ def figures(row, names):
 
 def test_the_last_effective_line_wins_under_either_spelling(spark):
     line = {"programme": "ST", "segment": "All", "kind": "LOAN_GOWTH", "effective_to": JUNE, "base": 1.0, "mild": 1.0}
-    lines = line, line | {"segment": "ALL", "kind": "LOAN_GROWTH", "base": 2.0, "mild": None}, line | {"effective_to": None}
-    resolved = scenario_parameters(table(spark, "stress_parameters", *lines), JUNE).where("scenario IN ('base', 'mild')")
+    lines = line, line | {
+        "segment": "ALL",
+        "kind": "LOAN_GROWTH",
+        "base": 2.0,
+        "mild": None,
+    }, line | {"effective_to": None}
+    resolved = scenario_parameters(
+        table(spark, "stress_parameters", *lines), JUNE
+    ).where("scenario IN ('base', 'mild')")
     assert values(resolved, "kind scenario value") == [("LOAN_GROWTH", "base", 2), ("LOAN_GROWTH", "mild", None)]
 
 
 def test_loans_split_by_their_units_rates(spark):
-    rates = {"ALL.LOAN_GROWTH": 0.1, "INTL.NPL": 0.04, "INTL.NPLBASE": (0.01, None), "INTL.NPLCOV": 0.5, "INTL.LGD": 0.5}
+    rates = {
+        "ALL.LOAN_GROWTH": 0.1,
+        "INTL.NPL": 0.04,
+        "INTL.NPLBASE": (0.01, None),
+        "INTL.NPLCOV": 0.5,
+        "INTL.LGD": 0.5,
+    }
     loan = {"amount": 1000.0, "rw": 100.0, "rwa": 1000.0, "unit": "BRANCH"}
-    borrowed, flat = stressed(spark, ST, "LOANS", rates | PROPERTY_SHOCK, loan, loan | {"unit": "HEADOFFICE", "rw": 0.0})
+    borrowed, flat = stressed(
+        spark, ST, "LOANS", rates | PROPERTY_SHOCK, loan, loan | {"unit": "HEADOFFICE", "rw": 0.0}
+    )
     assert figures(borrowed["mild"], "crm crm_npl ia rwa_npl ead_npl") == approx([1045, 55, 19.25, 45.375, 35.75])
     assert figures(borrowed["base"], "crm ead stressed_rwa crm_npl") == approx([1100, 1100, 1100, None])
     assert figures(flat["severe"], "crm ead stressed_rwa ia") == [1000, None, 1000, None]
@@ -77,7 +92,13 @@ def test_mortgage_cover_follows_the_stressed_loan_to_value(spark):
     rates = {"ALL.LOAN_GROWTH": 0.0, "MORTGAGE.NPL": 0.05, "MORTGAGE.NPLBASE": 0.0, "MORTGAGE.LGD": 0.5}
     loan = {"amount": 800.0, "rw": 35.0}
     valued, implied, unknown = stressed(
-        spark, ST, "MORTGAGE", rates | PROPERTY_SHOCK, loan | {"cmv": 1000.0}, loan | {"cmv": 0.0, "orig_ltv": 40.0}, loan
+        spark,
+        ST,
+        "MORTGAGE",
+        rates | PROPERTY_SHOCK,
+        loan | {"cmv": 1000.0},
+        loan | {"cmv": 0.0, "orig_ltv": 40.0},
+        loan,
     )
     assert figures(valued["mild"], "secured stressed_rwa ia rwa_npl ead_npl") == approx([30, 266, 5, 37.5, 35])
     assert (implied["base"].ltv, implied["mild"].clean) == approx((40, 0))
@@ -114,8 +135,9 @@ def test_downgrades_add_up_stop_at_the_worst_notch_and_never_lower_a_weight(spar
 def test_unsecured_defaults_are_written_off_in_full(spark):
     book = derive(spark.range(2), bucket="IF(id = 0, 'M0', NULL)", portfolio="'VIIIa'")
     book = derive(book, amount="1000D", rw="75D", rwa="750D", ccf="double(NULL)")
-    in_force = parameters_in_force(sheet(spark, "ST", {"ALL.LOAN_GROWTH": 0.0, "UNSECURED.NPL_00DPD": 0.1}), JUNE)
-    mild = unsecured.stress_unsecured(book, in_force).where("scenario = 'mild'")
+    lines = sheet(spark, "ST", {"ALL.LOAN_GROWTH": 0.0, "UNSECURED.NPL_00DPD": 0.1})
+    rates = fetch_values(lines, "ST", JUNE, unsecured.RATE_CELLS)
+    mild = unsecured.stress_unsecured(book, rates).where("scenario = 'mild'")
     current, unknown = values(mild, "crm ca stressed_rwa rwa_npl ead", by="id")
     assert current == approx((900, 100, 675, 0, 900)) and unknown == (0, 1000, 0, 0, 0)
 
@@ -156,7 +178,9 @@ def test_a_quarter_of_the_taxi_loans_at_risk_default(spark):
 
 def test_loan_to_value_quantiles_are_within_their_rank_error(spark, rough_data):
     mortgages = f"({specifications.statement('stress_mortgage')}) JOIN exposures USING (row_id)"
-    exact = run_sql(rough_data, f"SELECT entity, scenario, list(ltv) AS ltv FROM {mortgages} WHERE ltv NOTNULL GROUP BY ALL")
+    exact = run_sql(
+        rough_data, f"SELECT entity, scenario, list(ltv) AS ltv FROM {mortgages} WHERE ltv NOTNULL GROUP BY ALL"
+    )
     groups = {(row["entity"], row["scenario"]): np.array(row["ltv"]) for row in exact.to_pylist()}
     estimates = queries.mortgage_ltv_quantiles(spark, rough_data).collect()
     assert len(estimates) == 4 * len(groups) > 0
