@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
@@ -15,6 +16,7 @@ from ballast.functions.months import month_end, previous_month
 from ballast.loans.jobs import import_dsr_corrections
 from ballast.plans.catalogue import JOBS, MONTH_END
 from ballast.plans.month_end import in_stages, run_month
+from ballast.queries import all_queries
 from ballast.scorecard import jobs as scorecard
 from ballast.scorecard.sample import SampleDesign
 from ballast.session import build_session
@@ -62,6 +64,21 @@ def _rerun(args: argparse.Namespace) -> None:
                 JOBS[name].run(batch)
 
 
+def _list_queries(args: argparse.Namespace) -> None:
+    for name, query in all_queries().items():
+        print(f"{name:36}{inspect.getdoc(query).splitlines()[0]}")
+
+
+def _query(args: argparse.Namespace) -> None:
+    query = all_queries()[args.query]
+    options = {"month": args.month} if "month" in inspect.signature(query).parameters else {}
+    result = query(_session(args), args.inputs, **options)
+    if args.out:
+        result.write.parquet(args.out)
+    else:
+        result.show(args.rows, truncate=40)
+
+
 def _import_dsr(args: argparse.Namespace) -> None:
     import_dsr_corrections(_batch(args), args.csv)
 
@@ -95,12 +112,11 @@ def build_parser() -> argparse.ArgumentParser:
     """The commands and their options."""
     session = argparse.ArgumentParser(add_help=False)
     session.add_argument("--master", help="Spark master; leave out under spark-submit")
-    batch = argparse.ArgumentParser(add_help=False, parents=[session])
-    batch.add_argument("--inputs", required=True, help="folder of the input tables")
+    month = argparse.ArgumentParser(add_help=False, parents=[session])
+    month.add_argument("--inputs", required=True, help="folder of the input tables")
+    month.add_argument("--month", type=_month, default=previous_month(date.today()), help="yyyy-mm; default: the last")
+    batch = argparse.ArgumentParser(add_help=False, parents=[month])
     batch.add_argument("--store", required=True, help="folder that results are kept in")
-    batch.add_argument(
-        "--month", type=_month, default=previous_month(date.today()), help="yyyy-mm; default: last month"
-    )
 
     parser = argparse.ArgumentParser(prog="ballast", description="Credit-risk marts and stress tests on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -117,6 +133,14 @@ def build_parser() -> argparse.ArgumentParser:
     rerun.add_argument("jobs", nargs="+", choices=JOBS, metavar="job")
     rerun.set_defaults(handle=_rerun)
 
+    commands.add_parser("queries", help="list the ready-made queries").set_defaults(handle=_list_queries)
+
+    query = commands.add_parser("query", parents=[month], help="answer one query from the inputs, without a store")
+    query.add_argument("query", choices=all_queries(), metavar="query")
+    query.add_argument("--out", help="a new folder for the whole result as Parquet; default: print some rows")
+    query.add_argument("--rows", type=int, default=40, help="how many rows to print")
+    query.set_defaults(handle=_query)
+
     dsr = commands.add_parser("import-dsr", parents=[batch], help="load debt-service corrections from CSV files")
     dsr.add_argument("csv", help="a headed CSV file, or a folder of them")
     dsr.set_defaults(handle=_import_dsr)

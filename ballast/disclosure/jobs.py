@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from ballast.batch import Batch
 from ballast.disclosure import cva, securities, spread_risk, tables
-from ballast.execution import concurrently, materialize
+from ballast.execution import concurrently, materialize, outgrows_broadcast
 from ballast.exposures.jobs import exposure_fact
 
 log = logging.getLogger(__name__)
@@ -46,14 +46,15 @@ def reconcile_cva(batch: Batch) -> DataFrame:
     return stored
 
 
-def _derive_fact(batch: Batch, allocated: bool = False) -> DataFrame:
+def _derive_fact(batch: Batch, whole: bool = False) -> DataFrame:
     details = batch["exposure_details"]
-    return spread_risk.spread_risk_fact(exposure_fact(batch, allocated), details, batch["loans"], batch.month)
+    narrow = whole and outgrows_broadcast(details)
+    return spread_risk.spread_risk_fact(exposure_fact(batch, whole), details, batch["loans"], batch.month, narrow)
 
 
 def build_spread_risk_fact(batch: Batch) -> DataFrame:
     """Build and store the month's disclosure fact from its exposure fact."""
-    return batch.write(SPREAD_RISK_FACT, _derive_fact(batch, allocated=True))
+    return batch.write(SPREAD_RISK_FACT, _derive_fact(batch, whole=True))
 
 
 def spread_risk_fact(batch: Batch) -> DataFrame:

@@ -7,7 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from ballast.codes import FINANCIAL_PORTFOLIOS, IN_PART_B, OFF_BALANCE_PORTFOLIOS, SOVEREIGN_PORTFOLIOS
-from ballast.execution import split_generated_code
+from ballast.execution import on_narrow_rows, split_generated_code
+from ballast.exposures.fact import FACT_KEY
 from ballast.functions.expressions import derive, first_match, literal, map_values, one_of
 from ballast.operators.joins import lookup
 from ballast.operators.ranking import first_row_per_key, lowest_per_key
@@ -69,7 +70,7 @@ def resolve_maturity(rows: DataFrame, details: DataFrame, loans: DataFrame) -> D
         .transform(lookup, cards, {"deal_ref": "account_no"})
     )
     candidates = {f"{source.lower()}_maturity": source for source in ("ACCOUNT", "FACILITY", "BRANCH", "CARD")}
-    latest = derive(split_generated_code(dated), maturity=f"greatest({', '.join(candidates)})")
+    latest = derive(dated, maturity=f"greatest({', '.join(candidates)})")
     return derive(latest, maturity_source=first_match((f"{day} = maturity", name) for day, name in candidates.items()))
 
 
@@ -104,11 +105,20 @@ def residual_maturity(dated: DataFrame, day: date) -> DataFrame:
     return derive(derive(dated, rule=first_match(rules, otherwise="'ON_DEMAND'")), years=years)
 
 
-def spread_risk_fact(fact: DataFrame, details: DataFrame, loans: DataFrame, day: date) -> DataFrame:
-    """The exposure fact before mitigation, with maturity, sector and quality."""
-    return (
-        fact.transform(pre_mitigation_exposure)
-        .transform(resolve_maturity, details, loans)
-        .transform(sector_and_quality)
-        .transform(residual_maturity, day)
-    )
+def spread_risk_fact(
+    fact: DataFrame, details: DataFrame, loans: DataFrame, day: date, narrow: bool = False
+) -> DataFrame:
+    """The exposure fact before mitigation, with maturity, sector and quality.
+
+    Where the dates are too many to broadcast, ``narrow`` sends only the columns they need through the shuffles.
+    """
+
+    def unslice_and_date(rows: DataFrame) -> DataFrame:
+        return resolve_maturity(pre_mitigation_exposure(rows), details, loans)
+
+    if narrow:
+        reads = "consolidated account_id facility_id deal_ref orig_portfolio portfolio orig_amount ccf".split()
+        dated = on_narrow_rows(fact.where("consolidated"), unslice_and_date, FACT_KEY, reads, updates=["maturity"])
+    else:
+        dated = unslice_and_date(fact)
+    return residual_maturity(sector_and_quality(split_generated_code(dated)), day)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -15,6 +15,8 @@ from ballast.session import scratch_folder
 ROW_GROUP_BYTES = 128 * 2**20
 # Below this, one task is done sooner than a shuffle.
 TRIVIAL_BYTES = 2 * 2**20
+# Lookups keep a few columns of their table, so they pass Spark's broadcast limit when it is about this large.
+BROADCAST_SOURCE_BYTES = 64 * 2**20
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
@@ -36,17 +38,41 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     return [future.result() for future in futures]
 
 
+def _scan_bytes(scan: DataFrame) -> int:
+    return int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
     """Spread a scan by a unique ``key`` if it has too few row groups to occupy the cores. A large one is left alone."""
-    size = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if TRIVIAL_BYTES < size < cores * ROW_GROUP_BYTES / 2 else scan
+    return scan.repartition(cores, key) if TRIVIAL_BYTES < _scan_bytes(scan) < cores * ROW_GROUP_BYTES / 2 else scan
+
+
+def outgrows_broadcast(scan: DataFrame) -> bool:
+    """Whether a table is so large that the lookups drawn from it will be joined by shuffling."""
+    return _scan_bytes(scan) > BROADCAST_SOURCE_BYTES
+
+
+def on_narrow_rows(
+    rows: DataFrame,
+    step: Callable[[DataFrame], DataFrame],
+    key: Sequence[str],
+    reads: Sequence[str],
+    updates: Sequence[str] = (),
+) -> DataFrame:
+    """The same rows as ``step(rows)``, but shuffling the wide rows once however many joins the step has.
+
+    The step sees only the unique, non-null ``key`` and the columns that it ``reads`` or ``updates``. It may add
+    columns and drop rows.
+    """
+    results = step(rows.selectExpr(*key, *reads, *updates)).drop(*reads)
+    return rows.drop(*updates).join(results, list(key))
 
 
 def split_generated_code(df: DataFrame) -> DataFrame:
     """Have the steps after this one compiled into a Java method of their own.
 
     Spark fuses a stage into one method, and the JVM only interprets a method above 8,000 bytes, which a chain of
-    steps over a wide table soon exceeds. A one-row generator starts a new method and more than halves the time.
+    steps over a wide table soon exceeds. An empty one-row generator starts a new method, and halves the time.
     """
-    return df.selectExpr("*", "explode(array(0)) AS _split").drop("_split")
+    return df.selectExpr("*", "inline(array(struct()))")

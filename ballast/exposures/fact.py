@@ -7,6 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from ballast.execution import on_narrow_rows, split_generated_code
 from ballast.exposures import feeds, rule_sheet, scope
 from ballast.exposures.classification import assign_asset_class, assign_business_unit, flag_debt_securities
 from ballast.exposures.corrections import STANDING_CORRECTIONS, reclassify
@@ -18,7 +19,7 @@ from ballast.operators.rules import Correction
 from ballast.operators.totals import summarize
 from ballast.sources.master_scale import MasterScale
 
-FACT_KEY = ("source", "row_id", "slot")
+FACT_KEY = ("row_id", "source", "slot")
 
 # What a feed's rows get for a column that the feed lacks. Other missing columns are null.
 _DEFAULTS = {
@@ -34,6 +35,11 @@ _DEFAULTS = {
 
 _SOLO_BOOK = "source = 'SYSTEM' AND entity = 'PARENT' OR source IN ('RULE', 'BRANCH') OR level = 'COMBINED'"
 
+_LOOKUP_COLUMNS = """
+    entity source_app account_id facility_id collateral_id collateral_rec collateral_rank customer_id customer_name
+    currency country orig_portfolio portfolio orig_amount rw short_term source_unit counterparty_type team deleted
+""".split()
+
 
 def _with_defaults(feed: DataFrame) -> DataFrame:
     return feed.selectExpr(
@@ -73,13 +79,28 @@ def allocate_original_exposure(rows: DataFrame) -> DataFrame:
     )
 
 
-def classify(
-    united: DataFrame, collateral: DataFrame, ratings: DataFrame, side_lists: DataFrame, scale: MasterScale
+def exposure_fact(
+    united: DataFrame,
+    collateral: DataFrame,
+    ratings: DataFrame,
+    side_lists: DataFrame,
+    scale: MasterScale,
+    *,
+    allocate: bool = True,
+    narrow: bool = False,
 ) -> DataFrame:
-    """Give the united rows their rating, business unit and asset class."""
-    return (
-        united.transform(assign_ratings, collateral, ratings, side_lists, scale)
-        .transform(assign_business_unit, side_lists)
-        .transform(assign_asset_class)
-        .transform(flag_debt_securities)
-    )
+    """Give the united rows their business unit, rating, asset class and share of the original exposure.
+
+    That takes eight lookups. Where they are too large to broadcast, ``narrow`` sends only the columns they need
+    through the shuffles. A caller without use for the shares saves a pass by turning ``allocate`` off.
+    """
+
+    def look_up(rows: DataFrame) -> DataFrame:
+        placed = assign_business_unit(allocate_original_exposure(rows) if allocate else rows, side_lists)
+        return assign_ratings(split_generated_code(placed), collateral, ratings, side_lists, scale)
+
+    if narrow:
+        rated = on_narrow_rows(united, look_up, FACT_KEY, _LOOKUP_COLUMNS, updates=["issuing_bank_id"])
+    else:
+        rated = look_up(united)
+    return flag_debt_securities(assign_asset_class(split_generated_code(rated)))

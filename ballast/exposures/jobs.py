@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from ballast.batch import Batch, raw_table
-from ballast.execution import concurrently, use_all_cores
+from ballast.execution import concurrently, outgrows_broadcast, use_all_cores
 from ballast.exposures import controls, fact, feeds, ratings, slices
 from ballast.exposures.corrections import STANDING_CORRECTIONS
 from ballast.functions.expressions import literal
@@ -73,24 +73,26 @@ def _united_rows(batch: Batch, warehouse: DataFrame) -> DataFrame:
     return fact.unite_sources(warehouse, batch["sheet_rows"], batch["adjustment_rules"], batch.month, corrections)
 
 
-def _derive_fact(batch: Batch, allocated: bool = True) -> DataFrame:
-    rows = _united_rows(batch, use_all_cores(month_slices(batch), "row_id"))
-    if allocated:
-        rows = fact.allocate_original_exposure(rows)
-    return fact.classify(rows, batch["collateral"], batch["ratings"], batch["side_lists"], batch.scale)
+def _derive_fact(batch: Batch, whole: bool) -> DataFrame:
+    united = _united_rows(batch, use_all_cores(month_slices(batch), "row_id"))
+    collateral = batch["collateral"]
+    narrow = whole and outgrows_broadcast(collateral)
+    return fact.exposure_fact(
+        united, collateral, batch["ratings"], batch["side_lists"], batch.scale, allocate=whole, narrow=narrow
+    )
 
 
 def build_exposure_fact(batch: Batch) -> DataFrame:
     """Build and store the month's exposure fact."""
-    return batch.write(EXPOSURE_FACT, _derive_fact(batch))
+    return batch.write(EXPOSURE_FACT, _derive_fact(batch, whole=True))
 
 
-def exposure_fact(batch: Batch, allocated: bool = True) -> DataFrame:
+def exposure_fact(batch: Batch, whole: bool = False) -> DataFrame:
     """The month's exposure fact for later jobs: as stored, or else derived from the inputs.
 
-    A job that has no use for the ``allocated`` original exposure spares the derivation its second pass.
+    A derived fact has its shares of the original exposure only for a job that stores it ``whole``.
     """
-    return batch.stored_or(EXPOSURE_FACT, partial(_derive_fact, allocated=allocated))
+    return batch.stored_or(EXPOSURE_FACT, partial(_derive_fact, whole=whole))
 
 
 def controlled_rows(batch: Batch) -> DataFrame:

@@ -72,7 +72,7 @@ def assign_ratings(
 
     ``proxy`` is ``CAP`` where the weight overruled a worse rating, and ``RW`` where it stands in for none.
     """
-    parties = attach_issuing_bank(attach_lead_guarantor(rows, collateral), side_lists)
+    parties = attach_lead_guarantor(attach_issuing_bank(rows, side_lists), collateral)
     rated = find_rating(split_generated_code(parties), select_rating(ratings, scale), ISSUERS)
     financial, cap = one_of("portfolio", FINANCIAL_PORTFOLIOS), LONG_TERM_PROXIES[CAPPED_WEIGHT]
     capped = f"{financial} AND short_term IS NOT TRUE AND rw = {CAPPED_WEIGHT} AND notch > {cap}"

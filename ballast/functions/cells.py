@@ -65,7 +65,9 @@ READERS: Mapping[str, Callable[[str], str]] = {
 
 
 def coerce_columns(df: DataFrame, kinds: Mapping[str, str], null_values: Iterable[str] = ()) -> DataFrame:
-    """Clean and type text columns in place; ``kinds`` gives each column a key of ``READERS``."""
+    """Clean and type text columns, which move to the end. ``kinds`` gives each column a key of ``READERS``."""
     null_values = tuple(null_values)
-    cleaned = derive(df, **{name: text(name, null_values) for name in kinds})
+    fields = ", ".join(f"'{name}', {text(name, null_values)}" for name in kinds)
+    # Generated columns are cleaned once; plain ones would be cleaned again wherever a later step names them.
+    cleaned = df.selectExpr(f"* EXCEPT ({', '.join(kinds)})", f"inline(array(named_struct({fields})))")
     return derive(cleaned, **{name: READERS[kind](name) for name, kind in kinds.items()})

@@ -34,7 +34,7 @@ SECURITIES_EXTRACT = "report/securities_stress"
 # A mart has four rows per exposure, so it carries only what reports cut by; the key leads back to the fact.
 _MART_COLUMNS = (
     *FACT_KEY,
-    *"scenario segment entity account_id portfolio asset_class unit consolidated solo amount rw rwa".split(),
+    *"scenario segment entity account_id portfolio asset_class unit consolidated solo amount rw rwa actual_ead".split(),
     *methods.MEASURES,
     *methods.ATTRIBUTES,
 )
@@ -60,13 +60,13 @@ def rate_card(batch: Batch, programme: Programme) -> RateCard:
     return RateCard.read(programme, batch["stress_parameters"], batch.month)
 
 
-def _tag_fact(batch: Batch, allocated: bool = False) -> DataFrame:
-    return segments.tag_concentrations(exposure_fact(batch, allocated), batch["side_lists"])
+def _tag_fact(batch: Batch, whole: bool = False) -> DataFrame:
+    return segments.tag_concentrations(exposure_fact(batch, whole), batch["side_lists"])
 
 
 def build_tagged_fact(batch: Batch) -> DataFrame:
     """Store the exposure fact with its concentration tags, which both reverse programmes start from."""
-    return batch.write(TAGGED_FACT, _tag_fact(batch, allocated=True))
+    return batch.write(TAGGED_FACT, _tag_fact(batch, whole=True))
 
 
 def check_concentrations(batch: Batch, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -90,7 +90,7 @@ def _segmented_fact(batch: Batch, programme: Programme) -> DataFrame:
     if programme.reverse:
         rows = segments.segment_reverse(batch.stored_or(TAGGED_FACT, _tag_fact))
     else:
-        rows = segments.segment_standard(exposure_fact(batch, allocated=False))
+        rows = segments.segment_standard(exposure_fact(batch))
     return attach_market_value(rows, batch["collateral"])
 
 

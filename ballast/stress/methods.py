@@ -32,9 +32,10 @@ RESULTS = dict.fromkeys(("crm", "ead", "stressed_rwa", "crm_npl", "cover", "el")
 # Non-performing exposure weighs 100% where it is covered, and this much where it is not.
 UNCOVERED_NPL_WEIGHT = 1.5
 
-# Terms that several methods share.
+# Terms that several methods share. A derivative's amount is a credit equivalent already.
 COMMON_TERMS = {
     "conversion": CONVERSION,
+    "actual_ead": f"IF(segment = 'DERIVATIVE', amount, amount * {CONVERSION})",
     "grown": "amount * (1 + growth)",
     "default_rate": "npl + base_npl",
     "property_factor": "(1 + price_change) * (1 - haircut)",

@@ -14,7 +14,6 @@ from ballast.batch import DEFAULT_MONTH, Batch
 from ballast.execution import concurrently
 from ballast.exposures.classification import assign_asset_class, assign_business_unit, flag_debt_securities
 from ballast.exposures.collateral import attach_market_value
-from ballast.exposures.fact import FACT_KEY
 from ballast.exposures.jobs import build_exposure_fact, month_slices, rated_slices
 from ballast.functions.expressions import derive, pick
 from ballast.loans.jobs import build_loan_fact, loan_fact
@@ -28,7 +27,7 @@ _SPLIT = "crm ead stressed_rwa crm_npl secured clean ia ead_npl rwa_npl"
 
 
 def _measures(mart: DataFrame) -> DataFrame:
-    return mart.selectExpr(*FACT_KEY, "scenario", "segment", *MEASURES)
+    return mart.selectExpr("source", "row_id", "slot", "scenario", "segment", *MEASURES)
 
 
 def _by_class(batch: Batch, slices: DataFrame) -> DataFrame:
@@ -166,7 +165,7 @@ def rp_stress_mart(spark: SparkSession, data_dir: str, month: date = DEFAULT_MON
 
 def stress_summary(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """The supervisory stress test by asset class and business unit, with margins."""
-    return jobs.report_cross_summary(Batch.scratch(spark, data_dir, month), ST).drop("el")
+    return jobs.report_cross_summary(Batch.scratch(spark, data_dir, month), ST).drop("actual_ead", "el")
 
 
 def reverse_stress_summary(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:

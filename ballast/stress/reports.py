@@ -13,6 +13,7 @@ from ballast.operators.totals import subtotals, summarize
 from ballast.stress.methods import MEASURES
 
 ACTUALS = ("amount", "rwa")
+_MART_MEASURES = (*ACTUALS, "actual_ead", *MEASURES)
 
 LTV_PERCENTS = (50, 75, 90, 99)
 # A quantile's rank is off by at most one part in this many.
@@ -21,18 +22,16 @@ QUANTILE_ACCURACY = 2_000
 
 def summary(mart: DataFrame, by: Sequence[str]) -> DataFrame:
     """Row counts and all actual and stressed measures per reporting level, ``by`` and scenario."""
-    keys, measures = [*by, "scenario"], [*ACTUALS, *MEASURES]
-    return summarize(
-        sums_by_level(mart, keys, measures, row_count="count(*)"), ["level", *keys], ["row_count", *measures]
-    )
+    keys = [*by, "scenario"]
+    cells = sums_by_level(mart, keys, _MART_MEASURES, row_count="count(*)")
+    return summarize(cells, ["level", *keys], ["row_count", *_MART_MEASURES])
 
 
 def cross_summary(mart: DataFrame, across: str = "unit") -> DataFrame:
     """Asset class against ``across`` with both margins and the total, per reporting level and scenario."""
-    measures = [*ACTUALS, *MEASURES]
-    cells = sums_by_level(mart, ["scenario", "asset_class", across], measures)
+    cells = sums_by_level(mart, ["scenario", "asset_class", across], _MART_MEASURES)
     grains = {"CELL": ["asset_class", across], "CLASS": ["asset_class"], across.upper(): [across], "TOTAL": []}
-    return subtotals(cells, ["level", "scenario"], grains, measures)
+    return subtotals(cells, ["level", "scenario"], grains, _MART_MEASURES)
 
 
 def headline_totals(mart: DataFrame) -> DataFrame:
