@@ -11,7 +11,7 @@ from ballast.execution import on_narrow_rows, split_generated_code
 from ballast.exposures.fact import FACT_KEY
 from ballast.functions.expressions import derive, first_match, literal, map_values, one_of
 from ballast.operators.joins import lookup
-from ballast.operators.ranking import first_row_per_key, lowest_per_key
+from ballast.operators.ranking import first_row_per_key, hash_led, lowest_per_key
 
 INVESTMENT_GRADE = ("AAA", "AA+", "AA", "AA-", "A+", "A", "A-", "BBB+", "BBB", "BBB-")
 CENTRAL_BANK_SUBTYPES = ("31", "32", "33")
@@ -45,10 +45,12 @@ def pre_mitigation_exposure(fact: DataFrame) -> DataFrame:
         side=first_match([(f"NOT {IN_PART_B}", "ON"), (off_balance, "OFF")], otherwise="'DERIVATIVE'"),
         origin=first_match([("source <> 'SYSTEM'", "MANUAL"), ("orig_portfolio = 'IX'", "MORTGAGE")], "'SYSTEM'"),
     )
-    keyed = derive(sided, _own_row="IF(origin = 'SYSTEM', NULL, row_id)")
-    kept = first_row_per_key(keyed, ["_own_row", "account_id", "orig_portfolio", "side", "source", "slot"], "row_id")
+    own_row = "IF(origin = 'SYSTEM', NULL, row_id)"
+    kept = first_row_per_key(
+        sided, hash_led(["account_id", "orig_portfolio", "side", own_row, "source", "slot"]), "row_id"
+    )
     exposure = "CASE side WHEN 'ON' THEN orig_amount WHEN 'OFF' THEN orig_amount * ccf / 100 END"
-    return derive(kept, exposure=exposure).drop("_own_row")
+    return derive(kept, exposure=exposure)
 
 
 def resolve_maturity(rows: DataFrame, details: DataFrame, loans: DataFrame) -> DataFrame:

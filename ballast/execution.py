@@ -45,7 +45,8 @@ def _scan_bytes(scan: DataFrame) -> int:
 def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
     """Spread a scan by a unique ``key`` if it has too few row groups to occupy the cores. A large one is left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if TRIVIAL_BYTES < _scan_bytes(scan) < cores * ROW_GROUP_BYTES / 2 else scan
+    too_few = TRIVIAL_BYTES < _scan_bytes(scan) < cores * ROW_GROUP_BYTES / 2 and len(scan.inputFiles()) < cores / 2
+    return scan.repartition(cores, key) if too_few else scan
 
 
 def outgrows_broadcast(scan: DataFrame) -> bool:

@@ -35,7 +35,7 @@ def extract_month(batch: Batch, loaded_before: datetime | None = None) -> bool:
     rows = batch.inputs.slices(batch.month)
     if loaded_before:
         rows = rows.where(f"loaded_at < {literal(loaded_before)}")
-    return batch.store.write_once(RAW_EXPOSURES, batch.month, rows, batch.replace)
+    return batch.store.write_once(RAW_EXPOSURES, batch.month, use_all_cores(rows, "row_id"), batch.replace)
 
 
 def snapshot_inputs(batch: Batch) -> None:

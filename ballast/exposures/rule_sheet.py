@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Row
 
+from ballast.execution import materialize
 from ballast.functions.expressions import derive, first_match, literal, literal_records
-from ballast.operators.joins import collect_settings
 from ballast.operators.rules import effective_at
 
-# Every slice is tested against every rule in force.
-MAX_RULES = 2_000
+# This many rules travel with the plan. A longer sheet takes further passes over the slices.
+RULES_PER_PASS = 500
 
 _RULE_FIELDS = """
     rule_id string, entity string, mode string,
@@ -19,11 +20,11 @@ _RULE_FIELDS = """
     set_portfolio string, set_rw double
 """
 
-# The rules are folded over a row as data, which takes one step of the plan however long the sheet grows.
+# The rules are folded over a row as data, so that a pass is one step of the plan.
 _FOLD = """
 aggregate(
     IF(_touched, {rules}, array()),
-    named_struct('_portfolio', portfolio, '_rw', rw, '_rwa', rwa, '_deleted', false, '_rule_id', string(NULL)),
+    named_struct('_portfolio', portfolio, '_rw', rw, '_rwa', rwa, '_deleted', false, '_rule_id', _last_rule),
     (now, rule) -> CASE
         WHEN (
             rule.entity = entity
@@ -63,27 +64,32 @@ def _matches(rule: Row) -> str:
     return " AND ".join([f"entity = {literal(rule.entity)}", *tests])
 
 
+def _apply_pass(slices: DataFrame, lines: Sequence[Row]) -> DataFrame:
+    # Most rows meet no rule as they stand, and then none can ever apply; this test spares them the fold.
+    screened = derive(slices, _touched=first_match(((_matches(line), True) for line in lines), otherwise="false"))
+    fold = _FOLD.format(rules=literal_records([line.asDict() for line in lines], _RULE_FIELDS))
+    # Unpacking through a generator keeps later filters from evaluating the fold again for each field.
+    folded = screened.selectExpr("* EXCEPT (_touched)", f"inline(array({fold}))")
+    updated = derive(
+        folded, portfolio="_portfolio", rw="_rw", rwa="_rwa", deleted="deleted OR _deleted", _last_rule="_rule_id"
+    )
+    return updated.drop("_portfolio", "_rw", "_rwa", "_deleted", "_rule_id")
+
+
 def apply_update_rules(slices: DataFrame, rules: DataFrame, day: date) -> DataFrame:
     """Run the update and delete rules in force on ``day`` in sheet order, each seeing earlier results.
 
     ``slices`` must have ``deleted`` and ``adjustment``; the last matching rule's id replaces the latter.
     A deleted row stays, and later rules can still match it.
     """
-    in_force = effective_at(rules, day).where("mode IN ('U', 'D')").drop("effective_from", "effective_to")
-    lines = sorted(collect_settings(in_force, "The rule sheet", MAX_RULES), key=lambda line: line.line_no)
-    # Most rows meet no rule as they stand, and then none can ever apply; this test spares them the fold.
-    screened = derive(slices, _touched=first_match(((_matches(line), True) for line in lines), otherwise="false"))
-    fold = _FOLD.format(rules=literal_records([line.asDict() for line in lines], _RULE_FIELDS))
-    # Unpacking through a generator keeps later filters from evaluating the fold again for each field.
-    folded = screened.selectExpr("* EXCEPT (_touched)", f"inline(array({fold}))")
-    return derive(
-        folded,
-        portfolio="_portfolio",
-        rw="_rw",
-        rwa="_rwa",
-        deleted="deleted OR _deleted",
-        adjustment="coalesce(_rule_id, adjustment)",
-    ).drop("_portfolio", "_rw", "_rwa", "_deleted", "_rule_id")
+    pending = effective_at(rules, day).where("mode IN ('U', 'D')").drop("effective_from", "effective_to")
+    rows = derive(slices, _last_rule="string(NULL)")
+    while True:
+        lines = pending.orderBy("line_no").take(RULES_PER_PASS)
+        rows = _apply_pass(rows, lines)
+        if len(lines) < RULES_PER_PASS:
+            return derive(rows, adjustment="coalesce(_last_rule, adjustment)").drop("_last_rule")
+        rows, pending = materialize(rows, "rules"), pending.where(f"line_no > {lines[-1].line_no}")
 
 
 def inserted_rows(rules: DataFrame, day: date) -> DataFrame:

@@ -40,6 +40,11 @@ def first_row_per_key(df: DataFrame, keys: Sequence[str], order: str) -> DataFra
     return numbered.where("_place = 1").drop("_place")
 
 
+def hash_led(keys: Sequence[str]) -> list[str]:
+    """The same groups as ``keys``, but quicker to sort where ids share their leading characters."""
+    return [f"xxhash64({', '.join(keys)})", *keys]
+
+
 def position_chunk(position: str, chunk_rows: int = CHUNK_ROWS) -> str:
     """Chunks for rows ordered by a load position or line number."""
     return f"{position} DIV {chunk_rows}"
@@ -81,8 +86,7 @@ def running_totals(
         **{f"_{name}": f"coalesce(sum(_{name}) OVER {_earlier_chunks(keys)}, 0)" for name in weights},
     )
     joined = lookup(chunked, offsets, chunk_key, null_safe=chunk_key, how="inner")
-    # Totals are constant in a group; naming them here lets a later filter on them run before the sort.
-    window = _chunk_so_far([*keys, *(f"total_{name}" for name in weights)], order)
+    window = _chunk_so_far(keys, order)
     running = {f"running_{name}": f"_{name} + sum({w}) OVER {window}" for name, w in weights.items()}
     return derive(joined, **running).drop("_chunk", *(f"_{name}" for name in weights))
 
@@ -94,8 +98,14 @@ def rank_in_group(df: DataFrame, keys: Sequence[str], order: str, chunk: str) ->
 
 
 def duplicate_rows(df: DataFrame, keys: Sequence[str], position: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Every row whose key repeats, with the number of ``copies`` and its ``copy_no`` by load ``position``."""
-    ranked = rank_in_group(df, keys, position, position_chunk(position, chunk_rows))
+    """Every row whose key repeats, with the number of ``copies`` and its ``copy_no`` by load ``position``.
+
+    Counting hashes first sets the unique rows aside cheaply; only the others are ranked, on their full key.
+    """
+    hashed = derive(df, _hash=f"xxhash64({', '.join(keys)})")
+    repeated = hashed.groupBy("_hash").count().where("count > 1")
+    suspects = materialize(lookup(hashed, repeated, "_hash", how="left_semi").drop("_hash"), "duplicates")
+    ranked = rank_in_group(suspects, keys, position, position_chunk(position, chunk_rows))
     return ranked.where("group_size > 1").withColumnsRenamed({"group_size": "copies", "position": "copy_no"})
 
 

@@ -35,12 +35,12 @@ def _with_exports(*tables: str) -> tuple[str, ...]:
     return (*tables, *map(exported, tables))
 
 
-def _programme_jobs(name: str, programme: Programme, build: Callable[[Batch], object] | None = None) -> dict[str, Job]:
+def _programme_jobs(name: str, programme: Programme) -> dict[str, Job]:
     """The job that builds a stress programme's mart, and the one that reports on it."""
     tables = stress.ProgrammeTables.of(programme)
     return {
         f"{name}_mart": _job(
-            build or partial(stress.build_stress_mart, programme=programme),
+            partial(stress.build_stress_mart, programme=programme),
             tables.mart,
             tables.missing_parameters,
             *([] if programme.reverse else [tables.unstressed]),
@@ -75,7 +75,7 @@ _LOAN_JOBS = {
 _STRESS_JOBS = {
     **_programme_jobs("stress_test", ST),
     **_programme_jobs("capital_assessment", ICAAP),
-    **_programme_jobs("branch_stress", BRANCH, stress.build_branch_mart),
+    **_programme_jobs("branch_stress", BRANCH),
     "unsecured_book_mart": _job(stress.build_unsecured_mart, stress.UNSECURED_MART, after="loan_fact"),
     "unsecured_book_summary": _job(
         stress.report_unsecured_book, *_with_exports(stress.UNSECURED_SUMMARY), after="unsecured_book_mart"

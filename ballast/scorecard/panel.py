@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from ballast.functions.expressions import contains_any, derive, first_match, holds
 from ballast.functions.months import month_of, months_apart
 from ballast.operators.joins import lookup, match_full
-from ballast.operators.ranking import first_row_per_key
+from ballast.operators.ranking import first_row_per_key, hash_led
 from ballast.operators.reshape import gather_sequence, pivot_sequence
 from ballast.operators.totals import summarize
 
@@ -59,9 +59,8 @@ def performance_panel(performance: DataFrame) -> DataFrame:
     From here on an application has one row per calendar month at most, however many records it came with,
     so windows and lists per application stay small.
     """
-    monthly = first_row_per_key(
-        mark_records(performance), _PANEL_KEY, "exclusion NULLS FIRST, status NULLS FIRST, record_id"
-    )
+    preference = "exclusion NULLS FIRST, status NULLS FIRST, record_id"
+    monthly = first_row_per_key(mark_records(performance), hash_led(_PANEL_KEY), preference)
     started = derive(monthly, first_month="min(report_month) OVER (PARTITION BY application_id)")
     return derive(started, month_on_book=f"{months_apart('report_month', 'first_month')} + 1")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from ballast.operators.ranking import first_row_per_key
+from ballast.operators.ranking import first_row_per_key, hash_led
 from ballast.sources import schemas
 from ballast.streaming.versions import Versions
 
@@ -17,9 +17,8 @@ def merge_records(accounts: DataFrame, records: DataFrame) -> DataFrame:
 
     The newest record wins wherever it comes from, so late, repeated and replayed records do no harm.
     """
-    return first_row_per_key(
-        accounts.unionByName(records), ["account_no"], "month_end DESC, loaded_at DESC, record_id DESC"
-    )
+    newest_first = "month_end DESC, loaded_at DESC, record_id DESC"
+    return first_row_per_key(accounts.unionByName(records), hash_led(["account_no"]), newest_first)
 
 
 def _table(spark: SparkSession, folder: str) -> Versions:

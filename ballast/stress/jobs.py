@@ -91,6 +91,8 @@ def _segmented_fact(batch: Batch, programme: Programme) -> DataFrame:
         rows = segments.segment_reverse(batch.stored_or(TAGGED_FACT, _tag_fact))
     else:
         rows = segments.segment_standard(exposure_fact(batch))
+    if programme.unit:
+        rows = rows.where(rows["unit"] == programme.unit)
     return attach_market_value(rows, batch["collateral"])
 
 
@@ -98,14 +100,12 @@ def _stress_fact(batch: Batch, programme: Programme) -> DataFrame:
     return stress(_segmented_fact(batch, programme), rate_card(batch, programme), batch.scale)
 
 
-def build_stress_mart(batch: Batch, programme: Programme, unit: str | None = None) -> DataFrame:
-    """Stress the month's exposures, or one unit's, and store the programme's mart.
+def build_stress_mart(batch: Batch, programme: Programme) -> DataFrame:
+    """Stress the month's exposures and store the programme's mart.
 
     The parameters that the sheet lacks, and the exposures that fit no segment, are stored beside it.
     """
     rows, columns = _segmented_fact(batch, programme), _MART_COLUMNS
-    if unit:
-        rows = rows.where(rows["unit"] == unit)
     if not programme.reverse:
         rows, columns = segments.attach_loans(rows, loan_fact(batch)), (*columns, *segments.LOAN_ATTRIBUTES)
     card = rate_card(batch, programme)
@@ -123,11 +123,6 @@ def build_stress_mart(batch: Batch, programme: Programme, unit: str | None = Non
     return mart
 
 
-def build_branch_mart(batch: Batch) -> DataFrame:
-    """Stress the overseas branch alone, on its own loss parameters, into a mart of its own."""
-    return build_stress_mart(batch, programmes.BRANCH, unit="BRANCH")
-
-
 def stress_mart(batch: Batch, programme: Programme) -> DataFrame:
     """A programme's mart for reports: as stored, or else derived from the facts."""
     return batch.stored_or(ProgrammeTables.of(programme).mart, lambda _: _stress_fact(batch, programme))

@@ -43,12 +43,16 @@ class Recipe:
 
 @dataclass(frozen=True)
 class Programme:
-    """A parameter sheet and, by segment and unit, the recipes to apply with it."""
+    """A parameter sheet and, by segment and unit, the recipes to apply with it.
+
+    ``reverse`` programmes segment by concentration. One with a ``unit`` covers that business unit alone.
+    """
 
     name: str
     sheet: str
     reverse: bool
     recipes: Mapping[str, Mapping[str, Recipe]]
+    unit: str | None = None
 
     def recipe(self, segment: str, unit: str) -> Recipe:
         by_unit = self.recipes[segment]
@@ -147,7 +151,7 @@ def standard_programme(name: str, sheet: str, borrowed: Mapping[str, str]) -> Pr
         },
         "EXCEPTION": {OTHER_UNITS: Recipe(methods.UNSTRESSED, methods.UNSTRESSED)},
     }
-    return Programme(name, sheet, False, recipes)
+    return Programme(name, sheet, reverse=False, recipes=recipes)
 
 
 def reverse_programme(name: str, sheet: str) -> Programme:
@@ -175,14 +179,14 @@ def reverse_programme(name: str, sheet: str) -> Programme:
         },
         **{segment: loans(segment) for segment in ("PROPERTY", "MAINLAND", "OTHER")},
     }
-    return Programme(name, sheet, True, recipes)
+    return Programme(name, sheet, reverse=True, recipes=recipes)
 
 
 # The supervisory test, the internal capital assessment, and the supervisory test as the branch's own
 # regulator wants it.
 ST = standard_programme("ST", "ST", borrowed={"BRANCH": "INTL"})
 ICAAP = standard_programme("ICAAP", "ICAAP", borrowed={"BRANCH": "INTL"})
-BRANCH = standard_programme("BRANCH", "ST", borrowed={})
+BRANCH = replace(standard_programme("BRANCH", "ST", borrowed={}), unit="BRANCH")
 
 # The reverse stress test, and a second parameter set on the same segments.
 RST = reverse_programme("RST", "RST")

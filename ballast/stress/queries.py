@@ -21,7 +21,7 @@ from ballast.operators.totals import summarize
 from ballast.stress import jobs, parameters, reports, segments, unsecured
 from ballast.stress.engine import stress
 from ballast.stress.methods import MEASURES
-from ballast.stress.programmes import ICAAP, RP, RST, ST
+from ballast.stress.programmes import BRANCH, ICAAP, RP, RST, ST
 
 _SPLIT = "crm ead stressed_rwa crm_npl secured clean ia ead_npl rwa_npl"
 
@@ -143,7 +143,7 @@ def capital_assessment_mart(spark: SparkSession, data_dir: str, month: date = DE
 
 def branch_stress_mart(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """The overseas branch under its own loss parameters."""
-    return _measures(jobs.build_branch_mart(Batch.scratch(spark, data_dir, month)))
+    return _measures(jobs.build_stress_mart(Batch.scratch(spark, data_dir, month), BRANCH))
 
 
 def reverse_stress_mart(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:

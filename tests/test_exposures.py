@@ -5,7 +5,7 @@ import pytest
 from ballast.batch import Batch
 from ballast.exposures import classification, collateral, controls, corrections, fact, feeds, jobs, ratings
 from ballast.exposures.restatements import restate_off_balance, split_guaranteed
-from ballast.exposures.rule_sheet import apply_update_rules
+from ballast.exposures.rule_sheet import RULES_PER_PASS, apply_update_rules
 from ballast.exposures.scope import GroupNames, reporting_scope
 from ballast.functions.expressions import derive
 from ballast.sources import schemas
@@ -66,11 +66,11 @@ def test_sheet_rules_feed_each_other_and_a_deleted_row_can_match_again(spark):
     ]
 
 
-def test_a_long_chain_of_rules_can_be_filtered_on(spark):
-    chain = ({"rule_id": str(n), "when_rw": float(n), "set_rw": n + 1.0} for n in range(300))
-    assert values(adjusted(spark, [{"rw": 0.0}], *chain).where("rw > 0 AND NOT deleted"), "rw adjustment") == [
-        (300, "299")
-    ]
+def test_a_chain_of_rules_carries_on_from_pass_to_pass(spark):
+    length = RULES_PER_PASS + 20
+    chain = ({"rule_id": str(n), "when_rw": n - 1.0, "set_rw": float(n)} for n in range(1, length + 1))
+    result = adjusted(spark, [{"rw": 0.0}], *chain).where("rw > 0 AND NOT deleted")
+    assert values(result, "rw adjustment") == [(length, str(length))]
 
 
 def test_portfolio_codes(spark):

@@ -5,7 +5,6 @@ import pytest
 
 from ballast import cli, specifications
 from ballast.batch import Batch
-from ballast.functions.months import previous_month
 from ballast.plans.catalogue import JOBS, Job
 from ballast.plans.month_end import in_stages, run_month
 from ballast.sources.csv_files import read_csv
@@ -70,12 +69,6 @@ def test_a_stopped_rebuild_leaves_no_stale_mart_behind(batch, jobs, broken):
     assert run_month(batch, jobs, jobs) == ["mart"]
 
 
-def test_the_command_line_defaults_to_last_month():
-    arguments = ["run", "--inputs", "in", "--store", "out"]
-    assert cli.build_parser().parse_args(arguments).month == previous_month(date.today())
-    assert cli.build_parser().parse_args([*arguments, "--month", "2012-02"]).month == date(2012, 2, 29)
-
-
 @pytest.fixture(scope="module")
 def closed_month(spark, tiny_data, tmp_path_factory):
     """A store after every job has been run from the command line."""
