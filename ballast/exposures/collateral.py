@@ -47,9 +47,14 @@ def collateral_by_type(collateral: DataFrame) -> DataFrame:
     return sums.selectExpr("account_id", *columns)
 
 
+def market_values(collateral: DataFrame) -> DataFrame:
+    """Per account, ``cmv``: the market value of all its collateral."""
+    return account_coverage(collateral).select("account_id", "cmv")
+
+
 def attach_market_value(rows: DataFrame, collateral: DataFrame) -> DataFrame:
-    """Add ``cmv``, the market value of all collateral of the row's account."""
-    return lookup(rows, account_coverage(collateral).select("account_id", "cmv"), "account_id")
+    """Add the ``cmv`` of the row's account."""
+    return lookup(rows, market_values(collateral), "account_id")
 
 
 def attach_guarantors(slices: DataFrame, collateral: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ from ballast.execution import materialize
 from ballast.functions.expressions import derive, named
 from ballast.operators.joins import lookup
 
-CHUNK_ROWS = 65_536
+# Line numbers are 32-bit, so a file has at most half a million such chunks.
+CHUNK_ROWS = 4_096
 
 
 def lowest_per_key(df: DataFrame, keys: Sequence[str], order: str, /, **values: str) -> DataFrame:
@@ -46,11 +47,11 @@ def hash_led(keys: Sequence[str]) -> list[str]:
 
 
 def position_chunk(position: str, chunk_rows: int = CHUNK_ROWS) -> str:
-    """Chunks for rows ordered by a load position or line number."""
+    """Chunks for rows ordered by a line number."""
     return f"{position} DIV {chunk_rows}"
 
 
-def with_range_chunks(df: DataFrame, *order: Column) -> DataFrame:
+def with_range_chunks(df: DataFrame, *order: Column | str) -> DataFrame:
     """Add ``chunk``, evenly sized and ascending with ``order``, where the order has no natural chunks.
 
     Range boundaries are sampled, so the result is written once to keep them fixed for every later read.
@@ -97,16 +98,16 @@ def rank_in_group(df: DataFrame, keys: Sequence[str], order: str, chunk: str) ->
     return ranked.withColumnsRenamed({"running_rows": "position", "total_rows": "group_size"})
 
 
-def duplicate_rows(df: DataFrame, keys: Sequence[str], position: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Every row whose key repeats, with the number of ``copies`` and its ``copy_no`` by load ``position``.
+def duplicate_rows(df: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
+    """Every row whose key repeats, with the number of ``copies`` and its ``copy_no`` by the unique ``position``.
 
     Counting hashes first sets the unique rows aside cheaply; only the others are ranked, on their full key.
     """
     hashed = derive(df, _hash=f"xxhash64({', '.join(keys)})")
-    repeated = hashed.groupBy("_hash").count().where("count > 1")
-    suspects = materialize(lookup(hashed, repeated, "_hash", how="left_semi").drop("_hash"), "duplicates")
-    ranked = rank_in_group(suspects, keys, position, position_chunk(position, chunk_rows))
-    return ranked.where("group_size > 1").withColumnsRenamed({"group_size": "copies", "position": "copy_no"})
+    suspects = lookup(hashed, hashed.groupBy("_hash").count().where("count > 1"), "_hash", how="left_semi")
+    ranked = rank_in_group(with_range_chunks(suspects, "_hash", position), ["_hash", *keys], position, "chunk")
+    copies = ranked.where("group_size > 1").drop("_hash", "chunk")
+    return copies.withColumnsRenamed({"group_size": "copies", "position": "copy_no"})
 
 
 def fill_down(df: DataFrame, columns: Sequence[str], keys: Sequence[str], order: str, chunk: str) -> DataFrame:

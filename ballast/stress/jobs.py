@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from ballast.batch import Batch
 from ballast.execution import concurrently, materialize
 from ballast.exposures.classification import assign_asset_class, assign_business_unit
-from ballast.exposures.collateral import attach_market_value
+from ballast.exposures.collateral import attach_market_value, market_values
 from ballast.exposures.fact import FACT_KEY
 from ballast.exposures.jobs import exposure_fact, month_slices
 from ballast.exposures.scope import reporting_scope
@@ -91,23 +91,25 @@ def _segmented_fact(batch: Batch, programme: Programme) -> DataFrame:
         rows = segments.segment_reverse(batch.stored_or(TAGGED_FACT, _tag_fact))
     else:
         rows = segments.segment_standard(exposure_fact(batch))
-    if programme.unit:
-        rows = rows.where(rows["unit"] == programme.unit)
-    return attach_market_value(rows, batch["collateral"])
+    return rows.where(rows["unit"] == programme.unit) if programme.unit else rows
 
 
 def _stress_fact(batch: Batch, programme: Programme) -> DataFrame:
-    return stress(_segmented_fact(batch, programme), rate_card(batch, programme), batch.scale)
+    rows = attach_market_value(_segmented_fact(batch, programme), batch["collateral"])
+    return stress(rows, rate_card(batch, programme), batch.scale)
 
 
 def build_stress_mart(batch: Batch, programme: Programme) -> DataFrame:
-    """Stress the month's exposures and store the programme's mart.
+    """Stress the month's exposures and store the programme's mart. A standard one carries the loan attributes.
 
     The parameters that the sheet lacks, and the exposures that fit no segment, are stored beside it.
     """
-    rows, columns = _segmented_fact(batch, programme), _MART_COLUMNS
-    if not programme.reverse:
-        rows, columns = segments.attach_loans(rows, loan_fact(batch)), (*columns, *segments.LOAN_ATTRIBUTES)
+    rows = _segmented_fact(batch, programme)
+    if programme.reverse:
+        rows, columns = attach_market_value(rows, batch["collateral"]), _MART_COLUMNS
+    else:
+        rows = segments.attach_loans(rows, loan_fact(batch), also=market_values(batch["collateral"]))
+        columns = (*_MART_COLUMNS, *segments.LOAN_ATTRIBUTES)
     card = rate_card(batch, programme)
     stressed = stress(rows, card, batch.scale)
     gaps = [dict(zip(("segment", "kind", "scenario"), cell)) for cell in card.missing]

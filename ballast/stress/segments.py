@@ -46,10 +46,15 @@ def segment_standard(rows: DataFrame) -> DataFrame:
     return derive(rows, segment=map_values("asset_class", STANDARD_SEGMENTS, otherwise="'EXCEPTION'"))
 
 
-def attach_loans(rows: DataFrame, loan_fact: DataFrame) -> DataFrame:
-    """Add the attributes of the account's loan, live or not, and mark the ``taxi`` and ``unsecured`` books."""
-    with_loans = lookup(rows, loan_fact.selectExpr("account_id", *LOAN_ATTRIBUTES), "account_id")
-    return derive(with_loans, taxi=holds("taxi"), unsecured=holds("unsecured"))
+def attach_loans(rows: DataFrame, loan_fact: DataFrame, also: DataFrame | None = None) -> DataFrame:
+    """Add the attributes of the account's loan, live or not, and mark the ``taxi`` and ``unsecured`` books.
+
+    ``also`` is another table with one row per account, which is added in the same shuffle of ``rows``.
+    """
+    accounts = loan_fact.selectExpr("account_id", *LOAN_ATTRIBUTES)
+    if also is not None:
+        accounts = accounts.join(also, "account_id", "full")
+    return derive(lookup(rows, accounts, "account_id"), taxi=holds("taxi"), unsecured=holds("unsecured"))
 
 
 def _listed_accounts(side_lists: DataFrame) -> DataFrame:

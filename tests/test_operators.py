@@ -98,9 +98,10 @@ def test_range_chunks_split_a_run_of_equal_values(spark, configure):
     assert max(Counter(chunk for *_, chunk in ranked).values()) < 150
 
 
-def test_all_copies_are_listed_and_numbered(spark):
+def test_all_copies_are_listed_and_numbered_across_chunks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     entries = frame(spark, "id int, key string", [(9, "a"), (1, "a"), (5, "a"), (2, "b"), (3, None), (8, None)])
-    copies = ranking.duplicate_rows(entries, ["key"], "id", chunk_rows=4)
+    copies = ranking.duplicate_rows(entries, ["key"], "id")
     assert values(copies, "id copies copy_no") == [(1, 3, 1), (3, 2, 1), (5, 3, 2), (8, 2, 2), (9, 3, 3)]
 
 
