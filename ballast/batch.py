@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ballast.execution import concurrently
 from ballast.functions.months import month_end
+from ballast.operators.rules import Correction, apply_in_order, read_corrections
 from ballast.session import scratch_folder
 from ballast.sources import schemas
+from ballast.sources.csv_files import in_reading_order
 from ballast.sources.inputs import Inputs
 from ballast.sources.master_scale import MasterScale
 from ballast.sources.store import Store
@@ -60,11 +62,26 @@ class Batch:
         return self.inputs.spark
 
     def __getitem__(self, name: str) -> DataFrame:
+        """An input table of this month, after the dated corrections that target it."""
+        table = self.uncorrected(name)
+        if name in self.corrections:
+            return apply_in_order(table, self.corrections[name], "_reason").drop("_reason")
+        return table
+
+    def uncorrected(self, name: str) -> DataFrame:
         """An input table as it was frozen for this month, or as it is now if it never was."""
         if self.store.has(raw_table(name), self.month):
             return self.store.read(raw_table(name), self.month, schemas.TABLES[name])
         return self.inputs[name]
 
+    @cached_property
+    def corrections(self) -> dict[str, list[Correction]]:
+        """The dated corrections in force, by the input table that they target."""
+        found = read_corrections(self.inputs["corrections"], self.month) if self.inputs.has("corrections") else {}
+        if unknown := found.keys() - schemas.TABLES.keys():
+            raise ValueError(f"Corrections target unknown tables: {', '.join(sorted(map(str, unknown)))}")
+        return found
+
     @cached_property
     def scale(self) -> MasterScale:
         """The month's rating scale, fetched once."""
@@ -89,7 +106,7 @@ class Batch:
     def publish(self, table: str, df: DataFrame) -> DataFrame:
         """Store this month of ``table``, export the stored rows as CSV, and return them."""
         stored = self.write(table, df)
-        self.export(table, stored)
+        self.export(table, in_reading_order(stored))
         return stored
 
     def stored_or(self, table: str, build: Callable[[Batch], DataFrame]) -> DataFrame:

@@ -15,7 +15,7 @@ from ballast.batch import Batch
 from ballast.functions.months import month_end, previous_month
 from ballast.loans.jobs import import_dsr_corrections
 from ballast.plans.catalogue import JOBS, MONTH_END
-from ballast.plans.month_end import in_stages, run_month
+from ballast.plans.month_end import run_month, with_prerequisites
 from ballast.queries import all_queries
 from ballast.scorecard import jobs as scorecard
 from ballast.scorecard.sample import SampleDesign
@@ -58,10 +58,9 @@ def _run(args: argparse.Namespace) -> None:
 
 def _rerun(args: argparse.Namespace) -> None:
     batch = _batch(args)
-    for stage in in_stages(args.jobs):
-        for name in stage:
-            if name in args.jobs:
-                JOBS[name].run(batch)
+    for name in with_prerequisites(args.jobs):
+        if name in args.jobs:
+            JOBS[name].run(batch)
 
 
 def _list_queries(args: argparse.Namespace) -> None:

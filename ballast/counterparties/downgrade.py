@@ -31,7 +31,7 @@ FLOOR_NOTCH = 11
 LOSS_GIVEN_DEFAULT = 0.45
 SCENARIOS = ("current", "shift", "floor")
 
-# This test takes unconditionally cancellable commitments (B9d) in full.
+# Unlike the capital return, this test takes portfolio B9d in full.
 CONVERTED_PORTFOLIOS = tuple(code for code in OFF_BALANCE_PORTFOLIOS if code != "B9d")
 
 _SECTIONS = {"GROUP": "true", "RATING": "true", "REVIEW": "under_review"}

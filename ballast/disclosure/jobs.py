@@ -10,6 +10,7 @@ from ballast.batch import Batch
 from ballast.disclosure import cva, securities, spread_risk, tables
 from ballast.execution import concurrently, materialize, outgrows_broadcast
 from ballast.exposures.jobs import exposure_fact
+from ballast.sources.csv_files import in_reading_order
 
 log = logging.getLogger(__name__)
 
@@ -64,7 +65,7 @@ def spread_risk_fact(batch: Batch) -> DataFrame:
 
 def _file_table(batch: Batch, name: str, table: DataFrame) -> DataFrame:
     stored = batch.write(name, table)
-    batch.export(name, tables.as_grid(stored))
+    batch.export(name, in_reading_order(tables.as_grid(stored)))
     return stored
 
 

@@ -14,7 +14,7 @@ from ballast.operators.reshape import route
 from ballast.operators.totals import summarize
 from ballast.sources.inputs import side_list
 
-# Ledger accounts that hold only one leg of a repo; the other legs are found by the deal's reference.
+# Ledger accounts that hold only one leg of a repo; the other legs share its deal number.
 DEAL_LEDGERS = {"gl103_deal": "GL103", "gl105_deal": "GL105"}
 
 SELECTIONS = {

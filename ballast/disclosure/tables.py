@@ -17,7 +17,7 @@ MATURITY_BOUNDS = (1, 5, 10, 20)
 BANDS = range(1, len(MATURITY_BOUNDS) + 2)
 WEIGHT_BOUNDS = (0, 12, 20, 50, 75, 100, 425, 1250)
 
-# Equities, funds, premises, other assets, and notes, coin and gold.
+# Assets that nobody owes: equity, fixed and other assets, and among the cash items, cash itself and gold.
 NONCREDIT_PORTFOLIOS = ("X19b", "X19c", "X19d", "X19e", "20e")
 _NONCREDIT = f"{one_of('orig_portfolio', NONCREDIT_PORTFOLIOS)} OR orig_portfolio = 'VIII' AND orig_rw IN (0, 100)"
 

@@ -27,7 +27,7 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions at the same time and return their results in order.
+    """Run independent steps of a job at the same time and return their results in order.
 
     All steps end before the first failure is raised, so no write is left running behind the caller.
     """

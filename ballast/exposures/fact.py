@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from ballast.execution import on_narrow_rows, split_generated_code
+from ballast.execution import concurrently, on_narrow_rows, split_generated_code
 from ballast.exposures import feeds, rule_sheet, scope
 from ballast.exposures.classification import assign_asset_class, assign_business_unit, flag_debt_securities
 from ballast.exposures.corrections import STANDING_CORRECTIONS, reclassify
@@ -55,14 +55,20 @@ def unite_sources(
     corrections: Iterable[Correction] = STANDING_CORRECTIONS,
 ) -> DataFrame:
     """The month's adjusted slices and manual rows, each tagged with its ``source`` and reporting levels."""
+
+    def adjusted_slices() -> DataFrame:
+        return rule_sheet.apply_update_rules(scope.flag_exclusions(reclassify(slices, corrections)), rules, month)
+
     sources = {
-        "SYSTEM": rule_sheet.apply_update_rules(scope.flag_exclusions(reclassify(slices, corrections)), rules, month),
-        "RULE": rule_sheet.inserted_rows(rules, month),
-        "BRANCH": feeds.branch_exposures(feeds.import_branch_sheets(sheet_rows)),
-        "LEDGER": feeds.ledger_exposures(sheet_rows),
-        "DERIVATIVE": derive(feeds.derivative_exposures(sheet_rows), rw="double(NULL)"),
+        "SYSTEM": adjusted_slices,
+        "RULE": lambda: rule_sheet.inserted_rows(rules, month),
+        "BRANCH": lambda: feeds.branch_exposures(feeds.import_branch_sheets(sheet_rows)),
+        "LEDGER": lambda: feeds.ledger_exposures(sheet_rows),
+        "DERIVATIVE": lambda: derive(feeds.derivative_exposures(sheet_rows), rw="double(NULL)"),
     }
-    united = union_tagged({name: _with_defaults(feed) for name, feed in sources.items()}, "source")
+    # The feeds are planned while the rule sheet is fetched.
+    planned = concurrently(slices.sparkSession, *sources.values())
+    united = union_tagged(dict(zip(sources, map(_with_defaults, planned))), "source")
     return scope.with_levels(united, _SOLO_BOOK)
 
 

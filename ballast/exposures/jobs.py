@@ -12,7 +12,6 @@ from ballast.execution import concurrently, outgrows_broadcast, use_all_cores
 from ballast.exposures import controls, fact, feeds, ratings, slices
 from ballast.exposures.corrections import STANDING_CORRECTIONS
 from ballast.functions.expressions import literal
-from ballast.operators.rules import read_corrections
 from ballast.sources.inputs import month_snapshot
 
 # The inputs that describe the day they were delivered. The loan fact freezes its own two.
@@ -67,14 +66,17 @@ def list_duplicate_slices(batch: Batch) -> DataFrame:
     return batch.write(DUPLICATE_SLICES, slices.duplicate_slices(batch.inputs["exposures"]))
 
 
-def _united_rows(batch: Batch, warehouse: DataFrame) -> DataFrame:
-    dated = read_corrections(batch["corrections"], batch.month) if batch.inputs.has("corrections") else []
-    corrections = [*STANDING_CORRECTIONS, *dated]
+def _united_rows(batch: Batch, spread: bool = False) -> DataFrame:
+    # In the fact, dated corrections follow the standing ones and are stamped like them.
+    corrections = [*STANDING_CORRECTIONS, *batch.corrections.get("exposures", ())]
+    warehouse = month_snapshot(batch.uncorrected("exposures"), batch.month)
+    if spread:
+        warehouse = use_all_cores(warehouse, "row_id")
     return fact.unite_sources(warehouse, batch["sheet_rows"], batch["adjustment_rules"], batch.month, corrections)
 
 
 def _derive_fact(batch: Batch, whole: bool) -> DataFrame:
-    united = _united_rows(batch, use_all_cores(month_slices(batch), "row_id"))
+    united = _united_rows(batch, spread=True)
     collateral = batch["collateral"]
     narrow = whole and outgrows_broadcast(collateral)
     return fact.exposure_fact(
@@ -97,7 +99,7 @@ def exposure_fact(batch: Batch, whole: bool = False) -> DataFrame:
 
 def controlled_rows(batch: Batch) -> DataFrame:
     """The rows that control totals are taken over. They need no ratings, so none are derived for them."""
-    return batch.stored_or(EXPOSURE_FACT, lambda _: _united_rows(batch, month_slices(batch)))
+    return batch.stored_or(EXPOSURE_FACT, _united_rows)
 
 
 def report_on_balance(batch: Batch) -> DataFrame:

@@ -14,8 +14,8 @@ from ballast.operators.totals import summarize
 # Reporting level to the flag that admits a row to it.
 LEVELS = {"CONSOLIDATED": "consolidated", "SOLO": "solo"}
 
-# The mainland subsidiary reports these on the derivative sheet, so its warehouse slices would count twice.
-SHEET_REPORTED_PORTFOLIOS = ("B10", "B11", "B12", "B13", "B14", "B15", "B16", "B17")
+# The mainland subsidiary's derivative slices are left out of the return, apart from securities financing (B18).
+UNREPORTED_DERIVATIVES = ("B10", "B11", "B12", "B13", "B14", "B15", "B16", "B17")
 
 
 @dataclass(frozen=True)
@@ -31,7 +31,7 @@ def flag_exclusions(slices: DataFrame, names: GroupNames = GroupNames()) -> Data
     """Flag slices that are ``deleted``, between the bank's own offices, or between members of the group."""
     return derive(
         slices,
-        deleted=holds(f"entity = 'MAINLAND' AND {one_of('portfolio', SHEET_REPORTED_PORTFOLIOS)}"),
+        deleted=holds(f"entity = 'MAINLAND' AND {one_of('portfolio', UNREPORTED_DERIVATIVES)}"),
         elim_combined=holds(
             f"entity = 'PARENT' AND portfolio = 'VI' AND {contains_any('customer_name', names.parent)}"
         ),

@@ -15,7 +15,7 @@ from ballast.operators.totals import subtotals, summarize
 from ballast.sources.inputs import side_list
 
 PASS_CLASS = "PA"
-# Substandard, doubtful and loss.
+# The loan classes that count as non-performing.
 CLASSIFIED = ("SS", "LS", "DF", "LL")
 
 # The organisation charts that ratios are reported under, as changes to the current unit groups.

@@ -1,6 +1,6 @@
-"""Joins from a large, possibly skewed table to reference data.
+"""Joins from a large, possibly skewed table to lookup tables.
 
-Reference data grows with the book, so nothing here forces a broadcast: Spark broadcasts a side it has
+Lookup tables grow with the book, so nothing here forces a broadcast: Spark broadcasts a side it has
 measured to be small, and otherwise shuffles and splits the partitions of hot keys.
 """
 

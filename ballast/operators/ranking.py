@@ -15,7 +15,7 @@ from ballast.execution import materialize
 from ballast.functions.expressions import derive, named
 from ballast.operators.joins import lookup
 
-# Line numbers are 32-bit, so a file has at most half a million such chunks.
+# Small enough for chunks to spread evenly over tasks, large enough to leave few summary rows.
 CHUNK_ROWS = 4_096
 
 
@@ -47,16 +47,17 @@ def hash_led(keys: Sequence[str]) -> list[str]:
 
 
 def position_chunk(position: str, chunk_rows: int = CHUNK_ROWS) -> str:
-    """Chunks for rows ordered by a line number."""
+    """Chunks for rows ordered by a consecutive number."""
     return f"{position} DIV {chunk_rows}"
 
 
 def with_range_chunks(df: DataFrame, *order: Column | str) -> DataFrame:
-    """Add ``chunk``, evenly sized and ascending with ``order``, where the order has no natural chunks.
+    """Add ``chunk``, ascending with ``order``, where the order has no natural chunks. It must tell all rows apart.
 
     Range boundaries are sampled, so the result is written once to keep them fixed for every later read.
     """
-    return materialize(df.repartitionByRange(*order).withColumn("chunk", F.spark_partition_id()), "ranges")
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    return materialize(derive(ordered, chunk=position_chunk("monotonically_increasing_id()")), "ranges")
 
 
 def _window(keys: Sequence[str], rest: str = "") -> str:

@@ -29,20 +29,25 @@ class Correction:
     values: Mapping[str, str]
 
 
-def read_corrections(sheet: DataFrame, day: date) -> list[Correction]:
-    """The corrections of a dated sheet that are in force on ``day``, by ``line_no``.
+def read_corrections(sheet: DataFrame, day: date) -> dict[str, list[Correction]]:
+    """The corrections of a dated sheet that are in force on ``day``, by target table and in sheet order.
 
     Their text is run as Spark SQL, so the sheet must be as trusted as the code.
     """
     lines = collect_settings(effective_at(sheet, day), "The correction sheet", MAX_CORRECTIONS)
-    lines.sort(key=lambda line: line.line_no)
-    return [Correction(line.reason, line.condition, line.assignments or {}) for line in lines]
+    by_target: dict[str, list[Correction]] = {}
+    for line in sorted(lines, key=lambda line: line.line_no):
+        by_target.setdefault(line.target, []).append(Correction(line.reason, line.condition, line.assignments or {}))
+    return by_target
 
 
 def apply_in_order(df: DataFrame, corrections: Iterable[Correction], stamp: str) -> DataFrame:
     """Apply corrections so that each sees the results of those before it; ``stamp`` names the last that matched."""
     marks = []
+    columns = set(df.columns)
     for correction in corrections:
+        if unknown := correction.values.keys() - columns:
+            raise ValueError(f"Correction {correction.reason} assigns to unknown columns: {', '.join(sorted(unknown))}")
         mark = f"_matched_{len(marks)}"
         marks.append((mark, correction.reason))
         # A generated column is computed once; a plain one would be copied into every later step and filter.

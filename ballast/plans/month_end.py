@@ -17,17 +17,12 @@ from ballast.plans.catalogue import JOBS, MONTH_END, Job
 log = logging.getLogger(__name__)
 
 
-def in_stages(names: Iterable[str], jobs: Mapping[str, Job] = JOBS) -> list[list[str]]:
-    """The named jobs and all that they need, grouped so that each stage depends only on earlier ones."""
-    depths: dict[str, int] = {}
-
-    def depth(name: str) -> int:
-        if name not in depths:
-            depths[name] = 1 + max(map(depth, jobs[name].needs), default=-1)
-        return depths[name]
-
-    deepest = max(map(depth, names), default=-1)
-    return [[name for name in depths if depths[name] == level] for level in range(deepest + 1)]
+def with_prerequisites(names: Iterable[str], jobs: Mapping[str, Job] = JOBS) -> list[str]:
+    """The named jobs and all that they need, each after its needs."""
+    ordered: dict[str, None] = {}
+    for name in names:
+        ordered |= dict.fromkeys([*with_prerequisites(jobs[name].needs, jobs), name])
+    return list(ordered)
 
 
 def is_finished(batch: Batch, name: str, jobs: Mapping[str, Job] = JOBS) -> bool:
@@ -40,13 +35,19 @@ def is_finished(batch: Batch, name: str, jobs: Mapping[str, Job] = JOBS) -> bool
 def run_month(batch: Batch, names: Iterable[str] = MONTH_END, jobs: Mapping[str, Job] = JOBS) -> list[str]:
     """Run the named jobs and those they need, skipping finished ones unless the batch replaces the month.
 
-    Returns the jobs that ran. Those of one stage run side by side.
+    Jobs that do not depend on each other run side by side. Returns the jobs that ran.
     """
-    ran = []
-    for stage in in_stages(names, jobs):
-        due = [name for name in stage if batch.replace or not is_finished(batch, name, jobs)]
-        for name in stage:
-            log.info("%s %s for %s", "Running" if name in due else "Skipping finished", name, batch.month)
-        concurrently(batch.spark, *(partial(jobs[name].run, batch) for name in due))
-        ran += due
-    return ran
+    due = []
+    for name in with_prerequisites(names, jobs):
+        if batch.replace or set(jobs[name].needs) & set(due) or not is_finished(batch, name, jobs):
+            due.append(name)
+        else:
+            log.info("%s is finished for %s; skipped", name, batch.month)
+
+    waiting = list(due)
+    while waiting:
+        ready = [name for name in waiting if not set(jobs[name].needs) & set(waiting)]
+        log.info("Running %s for %s", ", ".join(ready), batch.month)
+        concurrently(batch.spark, *(partial(jobs[name].run, batch) for name in ready))
+        waiting = [name for name in waiting if name not in ready]
+    return due

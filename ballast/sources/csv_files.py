@@ -26,6 +26,11 @@ DIALECT = {
 }
 
 
+def in_reading_order(report: DataFrame) -> DataFrame:
+    """Sort each file of a report by its labels, which come before its figures, without a shuffle."""
+    return report.sortWithinPartitions(*(name for name, kind in report.dtypes if kind != "double"))
+
+
 def export_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists") -> None:
     """Write a folder of CSV files, each with the header."""
     df.write.mode(mode).options(**DIALECT).partitionBy(*partition_by).csv(path)

@@ -97,9 +97,9 @@ ADJUSTMENT_RULES = """
     set_portfolio string, set_rw double, amount double
 """
 
-# Dated corrections in Spark SQL, for what the fixed columns of the adjustment rules cannot say.
+# Dated corrections of the input table named in target, in Spark SQL, for what the adjustment rules cannot say.
 CORRECTIONS = """
-    line_no bigint, reason string, effective_from date, effective_to date,
+    line_no bigint, target string, reason string, effective_from date, effective_to date,
     condition string, assignments map<string, string>
 """
 

@@ -16,7 +16,7 @@ OTHER_UNITS = "*"
 RATED_UNITS = ("CORP", "REALEST", "MAINLAND", "INTL", "BRANCH", "RETAIL", "SMALLBIZ", "TREASURY")
 # Units whose collateral is mainland property.
 MAINLAND_UNITS = ("MAINLAND", "REALEST")
-# Units that hold bookkeeping entries or loans already in default, which the reverse programmes do not split.
+# Units outside the lending business, whose exposures the reverse programmes grow but do not split.
 EXEMPT_UNITS = ("CONSOL", "HEADOFFICE", "WORKOUT")
 
 

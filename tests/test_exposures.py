@@ -255,7 +255,7 @@ def test_the_fact_of_another_month_takes_dated_corrections_and_needs_no_manual_f
     watch = {"reason": "watch", "effective_to": JUNE, "condition": "amount > 50", "assignments": {"portfolio": "'XI'"}}
     delivered = {
         "exposures": [loan | {"as_of": datetime(2013, 12, 31)}, loan | {"as_of": datetime(2014, 6, 30)}],
-        "corrections": [watch],
+        "corrections": [watch | {"target": "exposures"}],
     }
     for name in ("exposures", "corrections", "collateral", "ratings", "side_lists", "master_scale"):
         write_table(tmp_path, name, arrow_table(schemas.TABLES[name], numbered(name, delivered.get(name, []))))

@@ -6,7 +6,7 @@ import pytest
 from ballast import cli, specifications
 from ballast.batch import Batch
 from ballast.plans.catalogue import JOBS, Job
-from ballast.plans.month_end import in_stages, run_month
+from ballast.plans.month_end import run_month, with_prerequisites
 from ballast.sources.csv_files import read_csv
 from ballast.sources.store import exported
 from ballast.stress import jobs as stress
@@ -42,13 +42,8 @@ def jobs(broken):
 
 
 def test_jobs_follow_what_they_need():
-    stages = in_stages(["rp_stress_mart", "npl_ratios"])
-    assert stages == [
-        ["input_snapshot"],
-        ["exposure_fact", "loan_fact"],
-        ["tagged_fact", "npl_ratios"],
-        ["rp_stress_mart"],
-    ]
+    order = with_prerequisites(["rp_stress_mart", "npl_ratios"])
+    assert order == ["input_snapshot", "exposure_fact", "tagged_fact", "rp_stress_mart", "loan_fact", "npl_ratios"]
 
 
 def test_a_restart_redoes_only_the_unfinished_job(batch, jobs, broken):

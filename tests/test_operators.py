@@ -142,8 +142,8 @@ def test_dated_corrections_apply_in_sheet_order(spark, rows):
     day, later = date(2014, 6, 30), date(2014, 7, 1)
 
     def line(line_no, reason, condition, assignments, start=None, end=day):
-        dates = {"effective_from": start, "effective_to": end}
-        return {"line_no": line_no, "reason": reason, "condition": condition, "assignments": assignments} | dates
+        scope = {"target": "rows", "effective_from": start, "effective_to": end}
+        return {"line_no": line_no, "reason": reason, "condition": condition, "assignments": assignments} | scope
 
     sheet = table(
         spark,
@@ -153,7 +153,7 @@ def test_dated_corrections_apply_in_sheet_order(spark, rows):
         line(3, "future", "true", {"value": "'no'"}, start=later, end=later),
         line(4, "no end", "true", {"value": "'no'"}, end=None),
     )
-    corrected = rules.apply_in_order(rows, rules.read_corrections(sheet, day), "reason")
+    corrected = rules.apply_in_order(rows, rules.read_corrections(sheet, day)["rows"], "reason")
     expected = [("old", "a!", "follows"), ("b", "old", None), (None, "old", None)]
     assert values(corrected, "key value reason", by="id") == expected
 

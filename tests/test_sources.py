@@ -54,6 +54,33 @@ def test_a_frozen_input_changes_only_when_the_batch_replaces(spark, tmp_path):
     assert deliver("CC", replace=True) == ["CC"]
 
 
+@pytest.fixture
+def corrected_batch(spark, tmp_path):
+    """A batch with one listed account and one dated correction."""
+
+    def open_batch(target, assignments):
+        line = {"line_no": 1, "target": target, "effective_to": JUNE, "condition": "list_name = 'INDUSTRY'"}
+        entries = [{"list_name": name, "account_id": "123"} for name in ("INDUSTRY", "MAINLAND")]
+        write_table(tmp_path, "corrections", arrow_table(schemas.CORRECTIONS, [line | {"assignments": assignments}]))
+        write_table(tmp_path, "side_lists", arrow_table(schemas.SIDE_LISTS, entries))
+        return Batch.open(spark, str(tmp_path), str(tmp_path / "store"), JUNE)
+
+    return open_batch
+
+
+def test_a_correction_remaps_keys_but_leaves_the_snapshot_as_delivered(corrected_batch):
+    batch = corrected_batch("side_lists", {"account_id": "'07' || account_id"})
+    batch.freeze("side_lists")
+    assert values(batch["side_lists"], "account_id") == ["07123", "123"]
+    assert values(batch.uncorrected("side_lists"), "account_id") == ["123", "123"]
+
+
+@pytest.mark.parametrize(("target", "column"), [("side_list", "account_id"), ("side_lists", "acount_id")])
+def test_a_misspelt_correction_is_refused(corrected_batch, target, column):
+    with pytest.raises(ValueError, match="unknown"):
+        corrected_batch(target, {column: "NULL"})["side_lists"]
+
+
 def test_a_hand_kept_table_may_be_csv_but_must_be_well_formed(spark, tmp_path):
     header = "notch,symbol_a,symbol_b,symbol_c,pd,rw_long,rw_short\n"
     (tmp_path / "master_scale.csv").write_text(header + "1,AAA,,,0.01,20,20\n")
