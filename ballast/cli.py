@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import date
 
@@ -19,7 +19,7 @@ from ballast.plans.month_end import run_month, with_prerequisites
 from ballast.queries import all_queries
 from ballast.scorecard import jobs as scorecard
 from ballast.scorecard.sample import SampleDesign
-from ballast.session import build_session
+from ballast.session import STREAM_SETTINGS, build_session
 from ballast.streaming import account_status, control_totals, first_default
 from ballast.streaming.landing import catch_up, read_landing
 
@@ -39,8 +39,8 @@ def _month(text: str) -> date:
         raise argparse.ArgumentTypeError(f"{text!r} is not a month such as 2014-06") from None
 
 
-def _session(args: argparse.Namespace) -> SparkSession:
-    return SparkSession.getActiveSession() or build_session(args.master)
+def _session(args: argparse.Namespace, settings: Mapping[str, str] | None = None) -> SparkSession:
+    return SparkSession.getActiveSession() or build_session(args.master, settings)
 
 
 def _batch(args: argparse.Namespace) -> Batch:
@@ -100,7 +100,7 @@ def _scorecard(args: argparse.Namespace) -> None:
 
 def _stream(args: argparse.Namespace) -> None:
     track, schema = STREAMS[args.stream]
-    stream = track(read_landing(_session(args), args.landing, schema, args.max_bytes), args.folder)
+    stream = track(read_landing(_session(args, STREAM_SETTINGS), args.landing, schema, args.max_bytes), args.folder)
     if args.every:
         stream.trigger(processingTime=args.every).start().awaitTermination()
     else:

@@ -45,6 +45,7 @@ def pre_mitigation_exposure(fact: DataFrame) -> DataFrame:
         side=first_match([(f"NOT {IN_PART_B}", "ON"), (off_balance, "OFF")], otherwise="'DERIVATIVE'"),
         origin=first_match([("source <> 'SYSTEM'", "MANUAL"), ("orig_portfolio = 'IX'", "MORTGAGE")], "'SYSTEM'"),
     )
+    # A row that has to stay forms a group of its own.
     own_row = "IF(origin = 'SYSTEM', NULL, row_id)"
     kept = first_row_per_key(
         sided, hash_led(["account_id", "orig_portfolio", "side", own_row, "source", "slot"]), "row_id"

@@ -23,8 +23,12 @@ from ballast.scorecard.sample import CATEGORICAL_PREDICTORS, NUMERIC_PREDICTORS,
 
 # Amounts and ratios have long tails and enter on a logarithmic scale.
 LOGARITHMIC = ("proven_income", *RATIO_PREDICTORS)
-# Numbers are clipped at this many standard deviations from their mean.
+# Numbers are clipped at this many standard deviations from their median.
 CLIP = 3
+# The standard deviations between the 5th and the 95th percentile of a normal distribution.
+NORMAL_RANGE = 3.29
+# Ages, months, scores and logarithms beyond this say nothing about a predictor's usual range.
+GRID_LIMIT = 10_000
 # A code gets a term of its own only with this share of the sample, which bounds the size of the model.
 MIN_CODE_SHARE = 0.05
 # The z-score that a predictor's effect needs to enter the model.
@@ -56,11 +60,13 @@ class Term:
         """The term's input. It is never null: a missing number counts as average and an unseen code as absent."""
         if self.predictor is None:
             return "1D"
-        standardised = f"- {literal(self.centre)}) / {literal(self.spread)}"
         if self.code is not None:
-            return f"(IF({self.predictor} = {literal(self.code)}, 1, 0) {standardised}"
-        z = f"coalesce(({_scaled(self.predictor, self.logarithmic)} {standardised}, 0)"
-        return f"greatest(least({z}, {CLIP}), -{CLIP})"
+            return self._standardised(f"IF({self.predictor} = {literal(self.code)}, 1, 0)")
+        deviations = self._standardised(_scaled(self.predictor, self.logarithmic))
+        return f"greatest(least(coalesce({deviations}, 0), {CLIP}), -{CLIP})"
+
+    def _standardised(self, value: str) -> str:
+        return f"({value} - {literal(self.centre)}) / {literal(self.spread)}"
 
 
 @dataclass(frozen=True)
@@ -84,17 +90,22 @@ class Scorecard:
         return derive(applications, pd=f"1 / (1 + exp(-({log_odds})))")
 
 
-def _stable(value: float) -> float:
-    """Drop the digits that depend on the order of summation."""
-    return float(f"{value:.9g}")
+def _quantiles(predictor: str) -> str:
+    """The 5th, 50th and 95th percentile in hundredths.
+
+    They are exact, and so the same for any partitioning, on a grid that bounds the number of distinct values.
+    """
+    value = _scaled(predictor, predictor in LOGARITHMIC)
+    return f"percentile(IF(abs({value}) <= {GRID_LIMIT}, floor({value} * 100), NULL), array(0.05, 0.5, 0.95))"
 
 
 def _numeric_terms(profile: Row, predictors: Sequence[str]) -> list[Term]:
-    moments = {name: profile[name] for name in predictors}
+    """Terms that are centred and scaled by quantiles, which sentinel values such as an age of 999 do not move."""
+    quantiles = {name: profile[name] for name in predictors if profile[name]}
     return [
-        Term(name, None, name in LOGARITHMIC, _stable(mean), _stable(deviation))
-        for name, (mean, deviation) in moments.items()
-        if deviation and deviation > 1e-9 * abs(mean)
+        Term(name, None, name in LOGARITHMIC, centre=median / 100, spread=(high - low) / 100 / NORMAL_RANGE)
+        for name, (low, median, high) in quantiles.items()
+        if high > low
     ]
 
 
@@ -110,14 +121,13 @@ def _code_terms(training: DataFrame, rows: int) -> list[Term]:
 def fit_scorecard(training: DataFrame, weight: str = "1D") -> Scorecard:
     """Learn ``bad`` from the predictors. Without both outcomes, the model is the bad rate alone, or 0."""
     numeric = (*NUMERIC_PREDICTORS, *RATIO_PREDICTORS)
-    values = {name: _scaled(name, name in LOGARITHMIC) for name in numeric}
     profile = summarize(
         training,
         [],
         rows="count(*)",
         mass=f"coalesce(sum({weight}), 0)",
         bad_mass=f"coalesce(sum(IF(bad, {weight}, 0)), 0)",
-        **{name: f"array(avg({value}), stddev_pop({value}))" for name, value in values.items()},
+        **{name: _quantiles(name) for name in numeric},
     ).first()
     if profile.bad_mass in (0, profile.mass):
         return Scorecard((Term(coefficient=math.inf if profile.bad_mass else -math.inf),))
@@ -135,7 +145,7 @@ def fit_scorecard(training: DataFrame, weight: str = "1D") -> Scorecard:
         F.expr("double(bad) AS label"),
         F.expr(f"{weight} AS weight"),
     )
-    penalty = _stable(ENTRY_Z * math.sqrt(rate * (1 - rate) / profile.mass))
+    penalty = ENTRY_Z * math.sqrt(rate * (1 - rate) / profile.mass)
     lasso = LogisticRegression(regParam=penalty, elasticNetParam=1.0, standardization=False, weightCol="weight")
     fitted = lasso.fit(examples)
     weighted = (
@@ -155,12 +165,15 @@ def discrimination(scored: DataFrame, by: Sequence[str]) -> DataFrame:
         derive(scored, step="round(pd, 4)"), [*by, "step"], ["pd"], goods="count_if(NOT bad)", bads="count_if(bad)"
     )
     group = f"PARTITION BY {', '.join(by)}"
-    curve = derive(
+    shares = derive(
         points,
-        **{f"{side}_share": f"try_divide({side}, sum({side}) OVER ({group}))" for side in ("goods", "bads")},
+        goods_share=f"try_divide(goods, sum(goods) OVER ({group}))",
+        bads_share=f"try_divide(bads, sum(bads) OVER ({group}))",
     )
     curve = derive(
-        curve, **{f"{side}_below": f"sum({side}_share) OVER ({group} ORDER BY step)" for side in ("goods", "bads")}
+        shares,
+        goods_below=f"sum(goods_share) OVER ({group} ORDER BY step)",
+        bads_below=f"sum(bads_share) OVER ({group} ORDER BY step)",
     )
     figures = summarize(
         curve,

@@ -1,4 +1,6 @@
+import re
 from datetime import date, datetime
+from itertools import product
 
 import pytest
 
@@ -25,6 +27,17 @@ def test_accounting_numbers(spark):
     assert coerce(spark, "number", [*good, *bad]) == good | dict.fromkeys(bad)
 
 
+def test_every_short_cell_is_read_as_a_plain_parser_would(spark):
+    def parse(cell):
+        bare = cell.strip(" ").replace(",", "")
+        sign, digits = (-1, bare[1:-1]) if bare[:1] + bare[-1:] == "()" else (1, bare)
+        valid = re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", digits) and not (sign < 0 and digits.startswith("-"))
+        return sign * float(digits) if valid else None
+
+    texts = ["".join(characters) for length in range(5) for characters in product("07,.-() ", repeat=length)]
+    assert coerce(spark, "number", texts) == {text: parse(text) for text in texts}
+
+
 def test_dates_are_iso_or_spreadsheet_serials(spark):
     good = {"32874": date(1990, 1, 1), "41361": date(2013, 3, 28), "0": date(1899, 12, 30)}
     good["2012-02-29"] = date(2012, 2, 29)

@@ -168,3 +168,14 @@ def test_components_of_a_chain_a_hub_and_a_cycle(spark):
     found = graph.connected_components(frame(spark, "a string, b string", links), "a", "b", block_edges=3)
     expected = dict.fromkeys(chain, "c00") | dict.fromkeys([*spokes, "hub"], "h00") | dict.fromkeys("xyé", "x")
     assert values(found, "node component") == sorted(expected.items())
+
+
+def test_components_of_a_random_graph_agree_with_merging_sets(spark):
+    draw = random.Random(11)
+    links = [tuple(draw.sample(range(600), 2)) for _ in range(400)]
+    members = {}
+    for left, right in links:
+        merged = members.get(left, {left}) | members.get(right, {right})
+        members |= dict.fromkeys(merged, merged)
+    found = graph.connected_components(frame(spark, "a int, b int", links), "a", "b", block_edges=100)
+    assert values(found, "node component") == sorted((node, min(group)) for node, group in members.items())

@@ -113,6 +113,14 @@ def test_the_scorecard_finds_the_real_predictors_and_scores_anything(spark, appl
     assert all(0 < pd < 1 for pd in values(saved.score(strange), "pd"))
 
 
+def test_sentinel_values_and_partitioning_do_not_upset_the_fit(applicants):
+    dirty = derive(applicants, bureau_score="IF(id % 100 = 0, 999999999, bureau_score)")
+    scores = model.fit_scorecard(dirty).score(applicants).orderBy("id").toPandas()
+    assert area_under_curve(scores.pd, scores.bad) > area_under_curve(scores.chance, scores.bad) - 0.02
+    reshuffled = model.fit_scorecard(dirty.repartition(3)).score(applicants)
+    assert values(reshuffled, "pd", by="id") == approx(list(scores.pd), abs=1e-9)
+
+
 @pytest.mark.parametrize(("training", "pd"), [("bad", 1), ("NOT bad", 0), ("false", 0)])
 def test_without_both_outcomes_the_score_is_the_bad_rate(applicants, training, pd):
     assert values(model.fit_scorecard(applicants.where(training)).score(applicants.limit(1)), "pd") == [pd]
