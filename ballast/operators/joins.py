@@ -15,6 +15,9 @@ from ballast.functions.expressions import derive, literal
 
 Keys = str | Sequence[str] | Mapping[str, str]
 
+# The columns that number the rows of the large tables.
+LOAD_POSITIONS = ("row_id", "loan_id", "form_id")
+
 
 def _key_pairs(on: Keys) -> dict[str, str]:
     if isinstance(on, Mapping):
@@ -22,6 +25,12 @@ def _key_pairs(on: Keys) -> dict[str, str]:
     return {name: name for name in ([on] if isinstance(on, str) else on)}
 
 
+def _spread_hash(rows: DataFrame, key: str) -> str:
+    """A hash of ``key`` that scatters null keys by the rows' load position, if they have one."""
+    position = next((name for name in LOAD_POSITIONS if name in rows.columns), None)
+    return f"IF({key} IS NULL, xxhash64({position}), xxhash64({key}))" if position else f"xxhash64({key})"
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: Keys, *, null_safe: Collection[str] = (), how: str = "left"
 ) -> DataFrame:
@@ -32,13 +41,15 @@ def lookup(
 
     The join leads with a hash of the first key. Spark splits a hot partition only when both sides come
     straight from a shuffle, and a table that was just grouped by the bare key would not be shuffled again.
-    The hash also gives the sort a selective prefix where ids share their leading characters.
+    The hash also gives the sort a selective prefix where ids share their leading characters, and spreads
+    the rows without a key, often most of them, over all tasks.
     """
     pairs = _key_pairs(on)
     first = next(iter(pairs))
     if rows.schema[first].dataType != table.schema[pairs[first]].dataType:
         raise TypeError(f"{first} and {pairs[first]} must have the same type")
-    tests = [f"xxhash64({first}) = xxhash64(_key_{first})"]
+    lead = f"xxhash64({first})" if first in null_safe or how == "inner" else _spread_hash(rows, first)
+    tests = [f"{lead} = xxhash64(_key_{first})"]
     tests += [f"{name} {'<=>' if name in null_safe else '='} _key_{name}" for name in pairs]
     keyed = table.withColumnsRenamed({theirs: f"_key_{ours}" for ours, theirs in pairs.items()})
     return rows.join(keyed, F.expr(" AND ".join(tests)), how).drop(*(f"_key_{name}" for name in pairs))

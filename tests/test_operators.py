@@ -64,6 +64,15 @@ def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, con
     assert "skew=true" in final_plan(joins.lookup(facts, sizes, "key").selectExpr("max(payload)", "sum(size)"))
 
 
+def test_rows_without_a_key_are_spread_without_adaptive_execution(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    facts = spark.range(4000).selectExpr("id AS row_id", "IF(id < 10, 'a', NULL) AS key")
+    joined = joins.lookup(facts, frame(spark, "key string, name string", [("a", "A"), (None, "none")]), "key")
+    placed = values(derive(joined, task="spark_partition_id()"), "task name")
+    assert Counter(name for _, name in placed) == {"A": 10, None: 3990}
+    assert max(Counter(task for task, _ in placed).values()) < 1200
+
+
 def test_first_rows_are_chosen_before_the_shuffle(spark):
     first = ranking.first_row_per_key(derive(spark.range(0, 99, 1, 3), key="id % 2"), ["key"], "id DESC")
     assert values(first, "id") == [97, 98]
