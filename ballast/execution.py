@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -38,6 +40,14 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     return [future.result() for future in futures]
 
 
+def expose_library(spark: SparkSession) -> None:
+    """Let Python tasks import this package from the folder that it was loaded from, in case it is not installed."""
+    environment, folder = spark.sparkContext.environment, str(Path(__file__).resolve().parents[1])
+    known = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    if folder not in known:
+        environment["PYTHONPATH"] = os.pathsep.join([*known, folder])
+
+
 def _scan_bytes(scan: DataFrame) -> int:
     return int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from ballast.execution import materialize
+from ballast.execution import expose_library, materialize
 from ballast.operators.joins import lookup
 from ballast.operators.reshape import unpivot_groups
 from ballast.operators.totals import summarize
@@ -66,6 +66,14 @@ def _is_settled(edges: DataFrame) -> bool:
     return summarize(ends, ["id"], unsettled="bool_or(child) AND count(*) > 1").where("unsettled").isEmpty()
 
 
+def unite(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """Join the sets of each ``left`` and ``right`` position. ``root`` holds the lowest position of each one's set."""
+    while not np.array_equal(root[left], root[right]):
+        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        while not np.array_equal(root, root[root]):
+            root[:] = root[root]
+
+
 def _merge_within_tasks(edges: DataFrame, block_edges: int) -> DataFrame:
     """Replace each block of edges by stars that connect the same nodes."""
 
@@ -73,10 +81,7 @@ def _merge_within_tasks(edges: DataFrame, block_edges: int) -> DataFrame:
         ids = pc.unique(pa.chunked_array(block["node"].chunks + block["parent"].chunks)).sort()
         high, low = (pc.index_in(block[end], ids).to_numpy() for end in ("node", "parent"))
         root = np.arange(len(ids))
-        while not np.array_equal(root[high], root[low]):
-            np.minimum.at(root, np.maximum(root[high], root[low]), np.minimum(root[high], root[low]))
-            while not np.array_equal(root, root[root]):
-                root = root[root]
+        unite(root, high, low)
         children = np.flatnonzero(root != np.arange(len(ids)))
         return pa.record_batch({"node": ids.take(children), "parent": ids.take(root[children])})
 
@@ -92,4 +97,5 @@ def _merge_within_tasks(edges: DataFrame, block_edges: int) -> DataFrame:
         if block:
             yield stars(pa.Table.from_batches(block))
 
+    expose_library(edges.sparkSession)
     return edges.mapInArrow(merge, edges.schema.toNullable())
