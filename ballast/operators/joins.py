@@ -46,7 +46,7 @@ def lookup(
     """
     pairs = _key_pairs(on)
     first = next(iter(pairs))
-    if rows.schema[first].dataType != table.schema[pairs[first]].dataType:
+    if rows.schema[first].dataType.simpleString() != table.schema[pairs[first]].dataType.simpleString():
         raise TypeError(f"{first} and {pairs[first]} must have the same type")
     lead = f"xxhash64({first})" if first in null_safe or how == "inner" else _spread_hash(rows, first)
     tests = [f"{lead} = xxhash64(_key_{first})"]
