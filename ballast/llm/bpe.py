@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+import sys
 from collections.abc import Iterator, Mapping, Sequence
 from functools import cache
 from pathlib import Path
@@ -23,6 +24,7 @@ from ballast.llm.tables import column, map_blocks, schema_after, text_or_empty
 # How byte-level vocabularies cut a text into the pieces that no merge crosses.
 PIECE = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
 CHARACTER_CLASSES = {"L": r"\p{L}", "N": r"\p{N}", "S": r"\s"}
+SURROGATES = 0xD800
 # In vocabulary files these bytes stand for themselves, and the others take the characters from U+0100 on.
 VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 # Each distinct piece of a block is merged once, so larger blocks merge less.
@@ -32,11 +34,11 @@ ENCODE_BLOCK = 2**22
 @cache
 def _piece_pattern() -> re.Pattern[str]:
     """Each Unicode release adds letters, so the classes are read from the library whose files are being followed."""
-    planes = ["".join(map(chr, codes)) for codes in (range(0xD800), range(0xE000, 0x110000))]
+    pages = ["".join(map(chr, range(at, at + 0x800))) for at in range(0, sys.maxunicode, 0x800) if at != SURROGATES]
 
     def members(character_class: str) -> str:
         finder = Split(Regex(f"{character_class}+"), "removed", invert=True)
-        runs = (run for plane in planes for run, _ in finder.pre_tokenize_str(plane))
+        runs = (run for page in pages for run, _ in finder.pre_tokenize_str(page))
         return "".join(f"{re.escape(run[0])}-{re.escape(run[-1])}" for run in runs)
 
     return re.compile(PIECE.format(**{name: members(pattern) for name, pattern in CHARACTER_CLASSES.items()}))
@@ -70,7 +72,7 @@ class ByteLevelBpe:
         unsupported = [
             model.get("type") != "BPE" or splitter.get("type") != "ByteLevel",
             file.get("normalizer") or splitter.get("add_prefix_space") or not splitter.get("use_regex", True),
-            *(model.get(key) for key in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")),
+            *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")),
             *(token.get(key) for token in added for key in ("single_word", "lstrip", "rstrip")),
         ]
         if any(unsupported):
@@ -150,7 +152,7 @@ def encode(
     text_column: str = "text",
     round_trip: bool = False,
 ) -> DataFrame:
-    """One row per input row: ``doc_id``, the ``ids`` of its whole text and, with ``round_trip``, their ``decoded`` text.
+    """One row per input row: ``doc_id``, the ``ids`` of its text and, with ``round_trip``, their ``decoded`` text.
 
     A null or empty text has no ids, and bytes that are not UTF-8 are read as U+FFFD. An added token, such as the
     end-of-text mark, gets its own id wherever a text spells it out. Null and repeated ids are carried along, and
