@@ -22,12 +22,12 @@ from typing import NamedTuple
 
 import numpy as np
 
-from ballast.llm.arrays import GOLDEN, boundaries, owners, ranges, scramble
+from ballast.llm.arrays import GOLDEN, boundaries, owners, scramble
 from ballast.llm.words import SPLIT_AT_WHITESPACE, Words
 
 
 class Bags(NamedTuple):
-    """Multisets that lie end to end: the distinct ``elements`` of each, their whole ``weights``, and how many it has."""
+    """Multisets that lie end to end: their distinct ``elements``, whole ``weights``, and how many each has."""
 
     elements: np.ndarray
     weights: np.ndarray

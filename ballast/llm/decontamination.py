@@ -98,7 +98,7 @@ def drop_contaminated(
     return lookup(keyed, hit, key, how="left_anti").drop(key)
 
 
-def _find_passages(texts: DataFrame, benchmark: DataFrame, matching: Matching) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _find_passages(texts: DataFrame, benchmark: DataFrame, matching: Matching) -> tuple[DataFrame, ...]:
     """Every row's word count, the occurrences of passages, and the items of each passage."""
     items = materialize(_passages(utf8_texts(benchmark, "item_id", "text"), matching), "passages")
     shingles = items.drop("item_id").distinct().selectExpr("*", "posexplode(shingles) AS (offset, key)")
@@ -148,12 +148,13 @@ def _corpus_counts(texts: DataFrame, widths: Sequence[int], wanted: Sieve) -> Da
 
 
 def _probe(texts: DataFrame, widths: Sequence[int], prefixes: Sieve, matching: Matching) -> DataFrame:
-    """A row without a key per document, and a row per likely prefix shingle with the words that a passage could span."""
+    """A row without a key per document, and a row per likely prefix shingle with the words around it."""
 
     def probe(block: pa.RecordBatch) -> Iterator[dict]:
         words = Words(block["text"].to_pylist(), SPLIT_AT_PUNCTUATION)
         blank = dict.fromkeys(("key", "position", "context_start"), pa.nulls(len(block), pa.int64()))
-        yield {"doc_id": block["doc_id"], "n_words": words.counts, **blank, "context": pa.nulls(len(block), pa.binary())}
+        blank["context"] = pa.nulls(len(block), pa.binary())
+        yield {"doc_id": block["doc_id"], "n_words": words.counts, **blank}
         for width in widths:
             hashes, counts = words.shingles(width)
             keys, edges = hashes.view(np.int64), boundaries(counts)
@@ -177,11 +178,12 @@ def _probe(texts: DataFrame, widths: Sequence[int], prefixes: Sieve, matching: M
 
 
 def _verified(candidates: DataFrame) -> DataFrame:
-    """Keep the candidates whose window fits into the document and holds enough shingles, comparing words, not hashes."""
+    """Keep the candidates whose window fits into the document and holds enough shingles, word for word."""
     aligned = derive(candidates, start="position - offset", stop="position - offset + length")
     fitting = aligned.where("n_words >= length AND start >= context_start AND stop <= n_words")
     found = "slice(split(string(context), ' '), int(start - context_start + 1), int(length))"
-    compared = fitting.selectExpr("*", f"inline(array(struct({found} AS found, split(string(passage), ' ') AS sought)))")
+    sought = "split(string(passage), ' ')"
+    compared = fitting.selectExpr("*", f"inline(array(struct({found} AS found, {sought} AS sought)))")
     in_place = "at -> slice(found, at, int(width)) = slice(sought, at, int(width))"
     enough = f"size(filter(sequence(1, int(length - width + 1)), {in_place})) >= needed"
     return compared.where(enough).select("doc_id", "passage", "start", "stop")
@@ -193,4 +195,4 @@ def _merged_spans(hits: DataFrame) -> DataFrame:
     opened = derive(distinct, opens=f"int(start > coalesce(max(stop) OVER ({in_order} 1 PRECEDING), -1))")
     numbered = derive(opened, span=f"sum(opens) OVER ({in_order} CURRENT ROW)")
     spans = summarize(numbered, ["doc_id", "span"], start="min(start)", stop="max(stop)")
-    return summarize(spans, ["doc_id"], n_hit="sum(stop - start)", spans="array_sort(collect_list(struct(start, stop)))")
+    return summarize(spans, ["doc_id"], n_hit="sum(stop - start)", spans="sort_array(collect_list((start, stop)))")

@@ -58,8 +58,8 @@ def embedding_classes(
     """One row per input row: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
     Rows are linked if their cosine, in double precision, reaches the threshold and their labels, if any, are equal.
-    ``n_links`` counts the other rows linked directly, ``component_id`` is the lowest id that links lead to, and ``kept``
-    tells whether that is the row's own.
+    ``n_links`` counts the other rows linked directly, ``component_id`` is the lowest id that links lead to, and
+    ``kept`` tells whether that is the row's own.
 
     A row links with nothing if its label is null, or its vector is null, empty, zero or has a null or non-finite
     component. Vectors of different lengths never link, and equal ones always do. Repeated rows count as separate
@@ -94,7 +94,7 @@ def embedding_classes(
 
 
 def _comparable(embeddings: DataFrame, id_column: str, vector_column: str, label_column: str | None) -> DataFrame:
-    """Each row with its ``space`` (label and length), a ``fingerprint`` of space and vector, and whether it can link."""
+    """Each row with its ``space`` (label and length), a ``fingerprint`` of that and the vector, and ``usable``."""
     label = column(label_column) if label_column else F.lit(0)
     vector = column(vector_column).cast("array<double>")
     # NaN sorts above every number, so it shows as the largest component.

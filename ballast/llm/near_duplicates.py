@@ -87,7 +87,7 @@ class Banding:
 def near_duplicate_classes(
     documents: DataFrame, banding: Banding = Banding(), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """One row per input row: ``doc_id``, ``class_id`` (the lowest id of its class) and whether it is that one, ``kept``.
+    """One row per input row: ``doc_id``, ``class_id`` (the lowest id of its class) and ``kept``, if it has that id.
 
     Words lie between ASCII white space, with A-Z lowered. A text of fewer words than a shingle is one shingle, so it
     matches only the same words; null, empty and blank texts form one class. A row's class follows from its text, so

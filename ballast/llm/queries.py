@@ -97,7 +97,10 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str, shards: int = SHARDS) -> DataFrame:
     """Each document's shard and slot, and the shard that it would be in if there were one more."""
     measured = _documents(spark, data_dir).selectExpr(
-        "doc_id", "coalesce(octet_length(text), 0) + 1L AS size", "crc32(coalesce(text, '')) AS text_crc32", "'key' AS law"
+        "doc_id",
+        "coalesce(octet_length(text), 0) + 1L AS size",
+        "crc32(coalesce(text, '')) AS text_crc32",
+        "'key' AS law",
     )
     grown = rendezvous_shard(F.col("doc_id"), shards + 1)
     return assign_shards(measured, "doc_id", shards).withColumn("grown_shard", grown)

@@ -23,7 +23,9 @@ from ballast.operators.ranking import fill_down, with_range_chunks
 # The headers that a 304 may refresh. Those that describe the stored bytes or one connection are not among them.
 REFRESHABLE = ("age", "cache-control", "content-location", "date", "etag", "expires", "last-modified", "vary")
 
-IS_FULL_RESPONSE = "lower(warc_type) = 'response' AND status IN (200, 203) AND truncated IS NULL AND payload IS NOT NULL"
+IS_FULL_RESPONSE = """
+    lower(warc_type) = 'response' AND status IN (200, 203) AND truncated IS NULL AND payload IS NOT NULL
+"""
 IS_NOT_MODIFIED = """
     lower(warc_type) = 'revisit' AND contains(profile, 'server-not-modified')
     OR lower(warc_type) IN ('revisit', 'response') AND status = 304
@@ -61,7 +63,8 @@ def resolve_revisits(records: DataFrame, refreshable: Collection[str] = REFRESHA
         "headers AS stored_headers",
         "payload",
     )
-    revisits = captures.where("NOT is_full").drop("status", "payload").join(_latest_earlier(captures), "capture", "left")
+    revisits = captures.where("NOT is_full").drop("status", "payload")
+    revisits = revisits.join(_latest_earlier(captures), "capture", "left")
     # A revisit without an original looks for itself, which finds nothing and keeps such rows spread out.
     paired = lookup(revisits.withColumn("original", F.coalesce("original", "capture")), originals, "original")
     accepted = F.col("outcome").isin("etag", "last_modified", "unvalidated")

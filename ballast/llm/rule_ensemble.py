@@ -108,7 +108,7 @@ def _best_split(features: Features, residuals: np.ndarray, min_leaf: int) -> tup
 
 
 def _boosted_paths(features: Features, labels: np.ndarray, prior: float, search: RuleSearch) -> Iterator[Rule]:
-    """The path to every node of gradient-boosted trees. Each tree sees some of the rows, each split half the features."""
+    """The path to every node of gradient-boosted trees. A tree sees some of the rows, a split half the features."""
     random, log_odds = np.random.default_rng(search.seed), np.full(len(labels), prior)
     for _ in range(search.trees):
         chance, drawn = _logistic(log_odds), random.random(len(labels)) < 0.7

@@ -45,7 +45,9 @@ def rendezvous_shard(key: Column, shards: Shards, seed: int = 0) -> Column:
     return F.array_min(F.transform(F.expr(literal_records(records, "shard int, weight double")), draw))["shard"]
 
 
-def assign_shards(records: DataFrame, key: str, shards: Shards, order_by: str | None = None, seed: int = 0) -> DataFrame:
+def assign_shards(
+    records: DataFrame, key: str, shards: Shards, order_by: str | None = None, seed: int = 0
+) -> DataFrame:
     """Add each row's ``shard`` and its ``slot`` there, gapless from 0, replacing any columns of those names.
 
     Slots follow a hash of ``order_by``, by default the key, so a shard reads in shuffled order. Name a unique column

@@ -24,8 +24,8 @@ ODD_TEXTS = [
 
 # Names that the operators use for results or working columns, and names that need quoting.
 CLASHING_COLUMNS = """
-    Score key node row fingerprint count n_words class_id shard slot host rule _order _range _before _url _ratio _address
-    _fingerprint _id _document _quality _score_statistics capture original is_full a.b
+    Score key node row fingerprint count n_words class_id shard slot host rule _order _range _before _url _ratio
+    _address _fingerprint _id _document _quality _score_statistics capture original is_full a.b
 """.split()
 
 
@@ -53,7 +53,8 @@ def prose(count: int, seed: int) -> str:
 def junk(count: int, seed: int) -> str:
     """Deliberately corrupted prose: shouted, strewn with symbols, or a single word repeated."""
     plain = prose(count, seed).split()
-    return " ".join([[f"{word.upper()}!!" for word in plain], [f"{word}###" for word in plain], plain[:1] * count][seed % 3])
+    kinds = [f"{word.upper()}!!" for word in plain], [f"{word}###" for word in plain], plain[:1] * count
+    return " ".join(kinds[seed % 3])
 
 
 def components(size: int, links: list[tuple[int, int]]) -> list[int]:

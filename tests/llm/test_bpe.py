@@ -1,4 +1,5 @@
 import hashlib
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,8 @@ def library_ids(library, texts):
 
 
 def merged_by_scanning(symbols, merges):
-    while found := [(rank, at) for rank, m in enumerate(merges) for at in range(len(symbols)) if symbols[at : at + 2] == m[:2]]:
+    ranks = {merge[:2]: rank for rank, merge in enumerate(merges)}
+    while found := [(ranks[pair], at) for at, pair in enumerate(pairwise(symbols)) if pair in ranks]:
         rank, at = min(found)
         symbols = (*symbols[:at], merges[rank][2], *symbols[at + 2 :])
     return symbols
@@ -92,5 +94,6 @@ def test_the_query_gives_the_librarys_digests(spark, tiny_data, library):
         return hashlib.sha256(text.encode()).hexdigest()
 
     texts = values(read_table(spark, tiny_data, "documents"), "text", by="doc_id")
-    expected = [(len(ids), digest(",".join(map(str, ids))), digest(t)) for t, ids in zip(texts, library_ids(library, texts))]
+    encoded = zip(texts, library_ids(library, texts))
+    expected = [(len(ids), digest(",".join(map(str, ids))), digest(text)) for text, ids in encoded]
     assert values(byte_pair_digests(spark, tiny_data), "n_tokens ids_sha256 decoded_sha256", by="doc_id") == expected

@@ -45,7 +45,8 @@ def test_links_and_components_match_all_pairs_on_fine_grids_and_tiny_tiles(spark
 
 def test_odd_vectors_link_with_nothing_and_extreme_or_repeated_ones_still_link(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
-    alone = [(vector, 1) for vector in 2 * unusable] + 2 * [([1.0, 1.0], None)] + [([1.0, 1.0, 0.0], 1), ([1.0, 1.0], 2)]
+    alone = [(vector, 1) for vector in 2 * unusable] + 2 * [([1.0, 1.0], None)]
+    alone += [([1.0, 1.0, 0.0], 1), ([1.0, 1.0], 2)]
     linked = [(50, [1e300, 1e300], 1), (51, [1e-300, 1e-300], 1), (52, [1.0, 1.1], 1), (52, [1.0, 1.1], 1)]
     rows = frame(spark, SCHEMA, [(n, *row) for n, row in enumerate(alone)] + linked + [(None, [2.0, 2.0], 1)])
     found = values(embedding_classes(with_clashing_columns(rows), label_column="label"), "vec_id n_links component_id")

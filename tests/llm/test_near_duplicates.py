@@ -78,7 +78,8 @@ def test_exactly_one_whole_row_of_each_class_stays(spark):
     rows = [(5, text), (3, text + " more"), (3, text + " more"), (None, text), (3, other), (None, "alone"), (9, None)]
     kept = drop_near_duplicates(with_clashing_columns(frame(spark, "doc_id long, text string", rows)))
     assert kept.columns == ["doc_id", "text", *CLASHING_COLUMNS]
-    assert Counter(values(kept, "doc_id text")) == Counter([(3, text + " more"), (3, other), (None, "alone"), (9, None)])
+    expected = [(3, text + " more"), (3, other), (None, "alone"), (9, None)]
+    assert Counter(values(kept, "doc_id text")) == Counter(expected)
 
 
 def test_an_empty_table_has_no_classes(spark):

@@ -29,7 +29,7 @@ def test_rules_find_a_conjunction_and_compile_to_spark(spark):
     truth = (points[:, 0] > 0.3) & (points[:, 1] <= 0.6)
     model = RuleEnsemble.fit(dict(zip("xyz", points[:600].T)), truth[:600].astype(float))
     assert len(model.weights) < 15 and " and " in str(model)
-    held_out = frame(spark, "n int, x double, y double, z double", [(n, *p) for n, p in enumerate(points[600:].tolist())])
+    held_out = frame(spark, "n int, x double, y double, z double", zip(range(300), *points[600:].T))
     scores = values(held_out.withColumn("p", model.probability(F.struct(*"xyz"))), "p", by="n")
     assert np.mean((np.array(scores) > 0.5) == truth[600:]) > 0.97
 

@@ -32,7 +32,8 @@ def parsed(spark, *records):
 def test_canonical_urls(spark):
     cases = {
         "<HTTP://Site.TEST.:80>": "http://site.test/",
-        "https://site.test:80/a/./b/../%7euser/%2f%zz?b=2&utm_source=x&a=1#top": "https://site.test:80/a/~user/%2F%zz?a=1&b=2",
+        "https://site.test:80/a/./b/../%7euser/%2f%zz": "https://site.test:80/a/~user/%2F%zz",
+        "https://site.test/?b=2&utm_source=x&a=1#top": "https://site.test/?a=1&b=2",
         "https://Me@[::1]:443/../a/b/..?": "https://Me@[::1]/a/",
         "http://site.test/.well-known//A": "http://site.test/.well-known//A",
         "http:///path": None,
@@ -92,7 +93,7 @@ def test_one_url_with_most_captures_is_resolved_across_tasks(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     full = [3, 4, *random.Random(0).sample(range(300, 400), 5)]
     records = (record(hour, "http://hot.test/", hour, status=200 if hour in full else 304) for hour in range(400))
-    resolved = resolve_revisits(parsed(spark, *records)).selectExpr("int(record_id) AS at", "int(original_id) AS source")
+    resolved = resolve_revisits(parsed(spark, *records)).selectExpr("int(record_id) at", "int(original_id) source")
     expected = [(at, max((hour for hour in full if hour < at), default=None)) for at in range(400) if at not in full]
     assert values(resolved, "at source") == expected
 

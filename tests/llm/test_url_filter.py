@@ -20,7 +20,8 @@ BAD = [f"http://win-{word}-now.test/?ref={n}é" for n, word in enumerate(words(1
 def log_likelihood(url, examples, order, min_share):
     """Interpolated Witten-Bell, one byte at a time, with the mass of rare grams passed to the shorter context."""
     marked, *texts = (b"\xfe" + text.encode() + b"\xff" for text in [url, *examples])
-    grams = Counter(t[end - n : end] for t in texts for end in range(2, len(t) + 1) for n in range(1, min(order, end) + 1))
+    histories = [text[:end] for text in texts for end in range(2, len(text) + 1)]
+    grams = Counter(history[-n:] for history in histories for n in range(1, min(order, len(history)) + 1))
     least, total = min_share * sum(len(text) - 1 for text in texts), 0.0
     for end in range(2, len(marked) + 1):
         chance = 1 / 256
@@ -46,7 +47,8 @@ def model(examples):
 
 
 def test_ratios_match_the_smoothing_recursion(spark, examples, model):
-    counted = examples.where(f"pmod(xxhash64(X'FE' || binary(url) || X'FF'), {CALIBRATION_FOLDS}) > 0").distinct().collect()
+    fold = f"pmod(xxhash64(X'FE' || binary(url) || X'FF'), {CALIBRATION_FOLDS})"
+    counted = examples.where(f"{fold} > 0").distinct().collect()
     good, bad = ([row.url for row in counted if row.bad is label] for label in (False, True))
     urls = [GOOD[0], GOOD[-1], BAD[-1], "", "ftp://日本"]
     scored = model.score(frame(spark, "n int, url string", enumerate(urls)))
