@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from ballast.codes import IN_PART_B
 from ballast.execution import split_generated_code
 from ballast.functions.cells import coerce_columns, text
-from ballast.functions.expressions import derive, first_match, holds, literal, recode, sum_present
+from ballast.functions.expressions import derive, first_match, holds, literal, one_of, recode, sum_present
 from ballast.operators.ranking import CHUNK_ROWS, fill_down, position_chunk
 from ballast.operators.reshape import unpivot_groups
-from ballast.sources.sheets import below_header, cell, promote_header
+from ballast.operators.totals import summarize
+from ballast.sources.sheets import TITLES, below_header, cell, promote_header
 
 # The branch's feeds (loans, money market, trade bills, nostro accounts) and the line of each one's header.
 BRANCH_HEADER_LINES = {"LOAN": 4, "MM": 12, "BILL": 5, "NOSTRO": 5}
@@ -88,17 +89,34 @@ def branch_exposures(deals: DataFrame, default_loan_ccf: float = 1.0) -> DataFra
     )
 
 
+def _amount_columns() -> str:
+    """The position and reporting level of each amount column that a ledger's header names."""
+    level = first_match((f"startswith(lower(trim(title)), '{start}')", name) for start, name in LEDGER_LEVELS.items())
+    return f"""filter(
+        transform(cells, (title, index) -> named_struct('slot', index + 1, 'level', {level})),
+        found -> found.slot >= {LEDGER_FIRST_AMOUNT} AND found.level IS NOT NULL
+    )"""
+
+
+def unusable_sheets(sheet_rows: DataFrame) -> DataFrame:
+    """The branch and ledger files that can give no exposure, because their header is not on the line it belongs on."""
+    header_lines = BRANCH_HEADER_LINES | {"LEDGER": LEDGER_HEADER_LINE}
+    is_header = f"IF(feed = 'LEDGER', size({_amount_columns()}) > 0, array_contains({TITLES}, 'currency'))"
+    sheets = summarize(
+        sheet_rows.where(one_of("feed", header_lines)),
+        ["feed", "file_id"],
+        lines="count(*)",
+        headers=f"count_if(line_no = {recode('feed', header_lines)} AND {is_header})",
+    )
+    return sheets.where("headers = 0").drop("headers")
+
+
 def ledger_exposures(sheet_rows: DataFrame) -> DataFrame:
     """One manual exposure per ledger item and office or company column that holds a number.
 
     ``slot`` is the column's position. The finance subsidiary's column is in units, the others in thousands.
     """
-    level = first_match((f"startswith(lower(trim(title)), '{start}')", name) for start, name in LEDGER_LEVELS.items())
-    amount_columns = f"""filter(
-        transform(cells, (title, index) -> named_struct('slot', index + 1, 'level', {level})),
-        found -> found.slot >= {LEDGER_FIRST_AMOUNT} AND found.level IS NOT NULL
-    )"""
-    lines = below_header(sheet_rows, {"LEDGER": LEDGER_HEADER_LINE}, amount_columns=amount_columns)
+    lines = below_header(sheet_rows, {"LEDGER": LEDGER_HEADER_LINE}, amount_columns=_amount_columns())
     items = coerce_columns(
         derive(lines, item=cell(1), nature=cell(2), code=cell(3), rw=cell(4)),
         {"item": "text", "nature": "text", "code": "text", "rw": "number"},

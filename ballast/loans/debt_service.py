@@ -8,6 +8,7 @@ from ballast.functions.cells import unsigned_number
 from ballast.functions.expressions import derive
 from ballast.operators.joins import lookup
 from ballast.operators.ranking import highest_per_key, lowest_per_key
+from ballast.operators.reshape import union_tagged
 from ballast.sources.csv_files import read_sheet_lines
 from ballast.sources.sheets import fixed_layout
 
@@ -32,7 +33,13 @@ def import_corrections(sheet_rows: DataFrame) -> DataFrame:
 
 def import_corrections_csv(spark: SparkSession, path: str) -> DataFrame:
     """As ``import_corrections``, from headed CSV files."""
-    return import_corrections(read_sheet_lines(spark, path, "DSR", width=len(CORRECTION_COLUMNS)))
+    return import_corrections(read_sheet_lines(spark, path, "DSR"))
+
+
+def unite_corrections(from_sheets: DataFrame, imported: DataFrame) -> DataFrame:
+    """Both sets of corrections. Among an account's entries of one day, the imported ones count as the later."""
+    united = union_tagged({False: from_sheets, True: imported}, "imported")
+    return derive(united, row_id="struct(imported, row_id)").drop("imported")
 
 
 def attach_debt_service(retail: DataFrame, corrections: DataFrame, applications: DataFrame) -> DataFrame:

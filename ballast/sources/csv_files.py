@@ -12,8 +12,10 @@ from ballast.functions.expressions import derive, literal
 from ballast.operators.joins import lookup
 from ballast.operators.totals import summarize
 
-# The columns of a classic worksheet, A to IV.
-SHEET_WIDTH = 256
+# A cell may open with a quoted part, which can hold commas, line breaks and doubled quotes.
+_QUOTED = '"(?:[^"]++|"")*+"'
+_CELL = rf"(?:{_QUOTED})?+[^,\r\n]*+"
+_LINE = rf"(?!\z)\uFEFF?({_CELL}(?:,{_CELL})*+)(?:\r\n|\r|\n|\z)"
 
 # Quotes are doubled and padding is kept, so that any name survives a round trip.
 DIALECT = {
@@ -31,9 +33,9 @@ def in_reading_order(report: DataFrame) -> DataFrame:
     return report.sortWithinPartitions(*(name for name, kind in report.dtypes if kind != "double"))
 
 
-def export_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists") -> None:
-    """Write a folder of CSV files, each with the header."""
-    df.write.mode(mode).options(**DIALECT).partitionBy(*partition_by).csv(path)
+def export_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write a new folder of CSV files, each with the header."""
+    df.write.options(**DIALECT).partitionBy(*partition_by).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str, **options: str) -> DataFrame:
@@ -42,30 +44,32 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str, **options
     return spark.read.schema(schema).options(**(DIALECT | options), multiLine="true", nullValue="\0").csv(path)
 
 
-def read_sheet_lines(spark: SparkSession, path: str, feed: str | None = None, width: int = SHEET_WIDTH) -> DataFrame:
+def read_sheet_lines(spark: SparkSession, path: str, feed: str | None = None) -> DataFrame:
     """Spreadsheets saved as CSV, titles and headers included, in the layout of the table ``sheet_rows``.
 
     Each file belongs to ``feed``, or else to the feed that its folder is named after. ``row_id`` runs on from file
-    to file in order of their paths. A line without even a comma is not counted.
+    to file in order of their paths. A line keeps all its cells however many there are, and empty lines count, since
+    headers are found by line number. Spark's CSV reader can do neither.
     """
-    cells = [f"cell_{position}" for position in range(width)]
-    read = read_csv(
-        spark, path, ", ".join(f"{cell} string" for cell in cells), header="false", recursiveFileLookup="true"
+    saved = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    numbered = saved.selectExpr(
+        "_metadata.file_path AS file", f"posexplode(regexp_extract_all(value, {literal(_LINE)})) AS (place, line)"
     )
-    # A file is read by one task in order, so its lines get consecutive ids. Writing them out fixes those ids.
-    placed = read.selectExpr(
-        "_metadata.file_path AS file", "monotonically_increasing_id() AS place", f"array({', '.join(cells)}) AS cells"
-    )
-    lines = materialize(placed, "sheets")
+    unquoted = r"""replace(regexp_replace(cell, r'^"((?:[^"]++|"")*+)"', '$1'), '""', '"')"""
+    cells = f"""transform(
+        regexp_extract_all(line || ',', {literal(f"({_CELL}),")}),
+        cell -> IF(startswith(cell, '"'), {unquoted}, nullif(cell, ''))
+    )"""
+    lines = materialize(numbered.selectExpr("file", "place + 1 AS line_no", f"{cells} AS cells"), "sheets")
     by_file = derive(
-        summarize(lines, ["file"], start="min(place)", length="count(*)"),
+        summarize(lines, ["file"], length="count(*)"),
         file_id="bigint(row_number() OVER (ORDER BY file))",
         lines_before="sum(length) OVER (ORDER BY file) - length",
     )
     return lookup(lines, by_file, "file").selectExpr(
-        "lines_before + place - start + 1 AS row_id",
+        "lines_before + line_no AS row_id",
         "file_id",
         f"coalesce({literal(feed)}, split_part(file, '/', -2)) AS feed",
-        "int(place - start + 1) AS line_no",
+        "line_no",
         "cells",
     )

@@ -1,4 +1,4 @@
-"""Questions about folders, on any file system that Spark can read."""
+"""Folders on any file system that Spark can read."""
 
 from __future__ import annotations
 
@@ -32,6 +32,19 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(target) or ()]
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files under ``path``."""
+    system, target = _resolve(spark, path)
+    return system.getContentSummary(target).getLength()
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder a new path, at which nothing may exist yet."""
+    (system, source), (_, target) = _resolve(spark, path), _resolve(spark, new_path)
+    if system.exists(target) or not (system.mkdirs(target.getParent()) and system.rename(source, target)):
+        raise OSError(f"Could not move {path} to {new_path}")
+
+
 def make_temporary(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a folder with a new, unique name in ``parent``. That folder is removed when the application ends."""
     path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"

@@ -12,6 +12,9 @@ from ballast.functions.expressions import literal, one_of, recode
 from ballast.operators.joins import lookup
 from ballast.operators.ranking import lowest_per_key
 
+# The cells of a header line, reduced to their letters.
+TITLES = "transform(cells, title -> regexp_replace(lower(title), '[^a-z]', ''))"
+
 
 def cell(position: int | str) -> str:
     """The cell at a position counted from 1; null if the line is too short or the position is 0."""
@@ -45,9 +48,8 @@ def promote_header(sheet_rows: DataFrame, header_lines: Mapping[str, int], kinds
     A header cell names the column of ``kinds`` with the same letters, whatever its case and punctuation.
     The leftmost such cell wins, and a column that no cell names is null.
     """
-    titles = "transform(cells, title -> regexp_replace(lower(title), '[^a-z]', ''))"
     wanted = ", ".join(literal(re.sub("[^a-z]", "", name.lower())) for name in kinds)
-    positions = f"transform(array({wanted}), name -> int(array_position({titles}, name)))"
+    positions = f"transform(array({wanted}), name -> int(array_position({TITLES}, name)))"
     lines = below_header(sheet_rows, header_lines, positions=positions)
     cells = [f"{cell(f'positions[{index}]')} AS {name}" for index, name in enumerate(kinds)]
     return coerce_columns(lines.selectExpr("row_id", "feed", *cells), kinds)

@@ -2,18 +2,24 @@
 
 Each month is its own Spark write, so replacing one never touches another, and it counts as stored only
 once Spark has committed it with a ``_SUCCESS`` marker.
+
+The store never deletes. A replacement is written beside the month and takes its place only when it is complete. The
+old month moves to ``<table>/_replaced``, which readers of the table skip, and stays until a retention policy clears it.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from datetime import date
+import uuid
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ballast.functions.months import month_end
+from ballast.operators.reshape import union_tagged
 from ballast.sources import files
 from ballast.sources.csv_files import export_csv
 
@@ -45,23 +51,49 @@ class Store:
         """The folder of one month of a table."""
         return f"{self.root}/{table}/report_month={month_end(month)}"
 
+    def _replaced(self, table: str, month: date) -> str:
+        return self.path(f"{table}/_replaced", month)
+
+    def _committed(self, table: str, month: date) -> str | None:
+        """The folder to read: the month's own or, if a replace was stopped between its two moves, the old one."""
+        path = self.path(table, month)
+        if files.exists(self.spark, f"{path}/{MARKER}"):
+            return path
+        if not files.matching(self.spark, self.path(f"{table}/_incoming", month), f"*/{MARKER}"):
+            return None
+        markers = files.matching(self.spark, self._replaced(table, month), f"*/{MARKER}")
+        return max(markers).removesuffix(f"/{MARKER}") if markers else None
+
+    def _put(self, table: str, month: date, save: Callable[[str], None]) -> str:
+        """Have ``save`` write a new folder, make that the month, and return its path."""
+        path = self.path(table, month)
+        if not files.exists(self.spark, path):
+            save(path)
+            return path
+        incoming = f"{self.path(f'{table}/_incoming', month)}/{uuid.uuid4().hex}"
+        save(incoming)
+        files.move(self.spark, path, f"{self._replaced(table, month)}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
+        files.move(self.spark, incoming, path)
+        return path
+
     def stored_at(self, table: str, month: date) -> int | None:
         """When the month was committed, in epoch milliseconds; None if it is absent or unfinished."""
-        return files.modified_at(self.spark, f"{self.path(table, month)}/{MARKER}")
+        path = self._committed(table, month)
+        return path and files.modified_at(self.spark, f"{path}/{MARKER}")
 
     def has(self, table: str, month: date) -> bool:
         """Whether the month was written to the end."""
-        return files.exists(self.spark, f"{self.path(table, month)}/{MARKER}")
+        return self._committed(table, month) is not None
 
     def months(self, table: str) -> list[date]:
         """The stored months of a table, oldest first."""
-        markers = files.matching(self.spark, f"{self.root}/{table}", f"report_month=*/{MARKER}")
-        return sorted(map(month_of_folder, markers))
+        folders = files.matching(self.spark, f"{self.root}/{table}", "{report_month=*,_incoming/report_month=*}")
+        return sorted(month for month in set(map(month_of_folder, folders)) if self.has(table, month))
 
     def write(self, table: str, month: date, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store ``df`` as the month, in place of whatever was there, and return it as stored."""
-        path = self.path(table, month)
-        df.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None, compression=COMPRESSION)
+        save = partial(df.write.parquet, partitionBy=list(partition_by) or None, compression=COMPRESSION)
+        path = self._put(table, month, save)
         self._written[path] = df.schema
         log.info("Wrote %s for %s", table, month)
         return self.spark.read.schema(df.schema).parquet(path)
@@ -76,21 +108,20 @@ class Store:
 
     def read(self, table: str, month: date, schema: StructType | str | None = None) -> DataFrame:
         """One stored month."""
-        if not self.has(table, month):
+        path = self._committed(table, month)
+        if path is None:
             raise FileNotFoundError(f"{table} is not stored for {month_end(month)} under {self.root}")
-        path = self.path(table, month)
         schema = schema or self._written.get(path)
         return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(path)
 
     def read_history(self, table: str, schema: str) -> DataFrame:
         """All stored months of a table, each row tagged with its ``report_month``."""
-        folders = [self.path(table, month) for month in self.months(table)]
-        if not folders:
+        months = {month: self.read(table, month, schema) for month in self.months(table)}
+        if not months:
             raise FileNotFoundError(f"{table} has no stored month under {self.root}")
-        reader = self.spark.read.schema(f"{schema}, report_month date")
-        return reader.option("basePath", f"{self.root}/{table}").parquet(*folders)
+        return union_tagged(months, "report_month")
 
     def export(self, table: str, month: date, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Replace the month's CSV files for a table."""
-        export_csv(df, self.path(exported(table), month), partition_by, mode="overwrite")
+        self._put(exported(table), month, partial(export_csv, df, partition_by=partition_by))
         log.info("Exported %s for %s", table, month)
