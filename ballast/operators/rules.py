@@ -5,14 +5,15 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
+from ballast.execution import materialize
 from ballast.functions.expressions import derive, last_match, literal
-from ballast.operators.joins import collect_settings
 
-# Every correction adds a step to the query plan.
-MAX_CORRECTIONS = 100
+# Every correction adds a step to the query plan, so the rows are written out after this many.
+CORRECTIONS_PER_PASS = 25
 
 
 def effective_at(df: DataFrame, day: date) -> DataFrame:
@@ -34,15 +35,23 @@ def read_corrections(sheet: DataFrame, day: date) -> dict[str, list[Correction]]
 
     Their text is run as Spark SQL, so the sheet must be as trusted as the code.
     """
-    lines = collect_settings(effective_at(sheet, day), "The correction sheet", MAX_CORRECTIONS)
     by_target: dict[str, list[Correction]] = {}
-    for line in sorted(lines, key=lambda line: line.line_no):
-        by_target.setdefault(line.target, []).append(Correction(line.reason, line.condition, line.assignments or {}))
+    for line in effective_at(sheet, day).orderBy("line_no").toLocalIterator():
+        correction = Correction(line.reason or f"line {line.line_no}", line.condition, line.assignments or {})
+        by_target.setdefault(line.target, []).append(correction)
     return by_target
 
 
 def apply_in_order(df: DataFrame, corrections: Iterable[Correction], stamp: str) -> DataFrame:
     """Apply corrections so that each sees the results of those before it; ``stamp`` names the last that matched."""
+    first, *later = [*batched(corrections, CORRECTIONS_PER_PASS)] or [()]
+    df = _apply_pass(df, first, stamp, earlier="string(NULL)")
+    for page in later:
+        df = _apply_pass(materialize(df, "corrections"), page, stamp, earlier=stamp)
+    return df
+
+
+def _apply_pass(df: DataFrame, corrections: Iterable[Correction], stamp: str, earlier: str) -> DataFrame:
     marks = []
     columns = set(df.columns)
     for correction in corrections:
@@ -53,4 +62,4 @@ def apply_in_order(df: DataFrame, corrections: Iterable[Correction], stamp: str)
         # A generated column is computed once; a plain one would be copied into every later step and filter.
         df = df.selectExpr("*", f"explode(array({correction.condition})) AS {mark}")
         df = derive(df, **{name: f"IF({mark}, {value}, {name})" for name, value in correction.values.items()})
-    return derive(df, **{stamp: last_match(marks, otherwise="string(NULL)")}).drop(*(mark for mark, _ in marks))
+    return derive(df, **{stamp: last_match(marks, otherwise=earlier)}).drop(*(mark for mark, _ in marks))
