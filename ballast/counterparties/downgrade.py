@@ -44,7 +44,7 @@ def bank_counterparties(slices: DataFrame, ratings: DataFrame, side_lists: DataF
     """
     categorised = derive(slices.where("entity = 'PARENT'"), category=first_match(_CATEGORIES))
     financial = categorised.where("category IS NOT NULL")
-    rated = find_rating(financial, select_rating(ratings, scale), {"CUSTOMER": "customer_id"})
+    rated = find_rating(financial, select_rating(ratings, scale))
     flagged = derive(
         flag_listed(rated, side_list(side_lists, "GROUP"), "customer_id", "eliminated"),
         placeholder="customer_id IS NULL OR customer_id = '*' OR startswith(customer_id, 'INT')",

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 
 from ballast.batch import Batch
 from ballast.disclosure import cva, securities, spread_risk, tables
-from ballast.execution import concurrently, materialize, outgrows_broadcast
-from ballast.exposures.jobs import exposure_fact
+from ballast.execution import concurrently, materialize
+from ballast.exposures.jobs import EXPOSURE_FACT, build_exposure_fact, exposure_fact
 from ballast.sources.csv_files import in_reading_order
 
 log = logging.getLogger(__name__)
@@ -48,13 +48,12 @@ def reconcile_cva(batch: Batch) -> DataFrame:
 
 
 def _derive_fact(batch: Batch, whole: bool = False) -> DataFrame:
-    details = batch["exposure_details"]
-    narrow = whole and outgrows_broadcast(details)
-    return spread_risk.spread_risk_fact(exposure_fact(batch, whole), details, batch["loans"], batch.month, narrow)
+    fact = batch.stored_or(EXPOSURE_FACT, build_exposure_fact) if whole else exposure_fact(batch)
+    return spread_risk.spread_risk_fact(fact, batch["exposure_details"], batch["loans"], batch.month, whole)
 
 
 def build_spread_risk_fact(batch: Batch) -> DataFrame:
-    """Build and store the month's disclosure fact from its exposure fact."""
+    """Build and store the month's disclosure fact from its exposure fact, which is stored first if need be."""
     return batch.write(SPREAD_RISK_FACT, _derive_fact(batch, whole=True))
 
 

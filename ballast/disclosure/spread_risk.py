@@ -109,17 +109,17 @@ def residual_maturity(dated: DataFrame, day: date) -> DataFrame:
 
 
 def spread_risk_fact(
-    fact: DataFrame, details: DataFrame, loans: DataFrame, day: date, narrow: bool = False
+    fact: DataFrame, details: DataFrame, loans: DataFrame, day: date, whole: bool = False
 ) -> DataFrame:
     """The exposure fact before mitigation, with maturity, sector and quality.
 
-    Where the dates are too many to broadcast, ``narrow`` sends only the columns they need through the shuffles.
+    Where the ``whole`` width of a stored fact is wanted, only the columns that the dates need go through the shuffles.
     """
 
     def unslice_and_date(rows: DataFrame) -> DataFrame:
         return resolve_maturity(pre_mitigation_exposure(rows), details, loans)
 
-    if narrow:
+    if whole:
         reads = "consolidated account_id facility_id deal_ref orig_portfolio portfolio orig_amount ccf".split()
         dated = on_narrow_rows(fact.where("consolidated"), unslice_and_date, FACT_KEY, reads, updates=["maturity"])
     else:

@@ -17,8 +17,6 @@ from ballast.session import scratch_folder
 ROW_GROUP_BYTES = 128 * 2**20
 # Below this, one task is done sooner than a shuffle.
 TRIVIAL_BYTES = 2 * 2**20
-# Lookups keep a few columns of their table, so they pass Spark's broadcast limit when it is about this large.
-BROADCAST_SOURCE_BYTES = 64 * 2**20
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
@@ -59,11 +57,6 @@ def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(cores, key) if too_few else scan
 
 
-def outgrows_broadcast(scan: DataFrame) -> bool:
-    """Whether a table is so large that the lookups drawn from it will be joined by shuffling."""
-    return _scan_bytes(scan) > BROADCAST_SOURCE_BYTES
-
-
 def on_narrow_rows(
     rows: DataFrame,
     step: Callable[[DataFrame], DataFrame],
@@ -74,10 +67,10 @@ def on_narrow_rows(
     """The same rows as ``step(rows)``, but shuffling the wide rows once however many joins the step has.
 
     The step sees only the unique, non-null ``key`` and the columns that it ``reads`` or ``updates``. It may add
-    columns and drop rows.
+    columns, which follow those of ``rows``, and drop rows. ``rows`` is read twice, so it should be a stored table.
     """
     results = step(rows.selectExpr(*key, *reads, *updates)).drop(*reads)
-    return rows.drop(*updates).join(results, list(key))
+    return rows.drop(*updates).join(results, list(key)).selectExpr(*dict.fromkeys([*rows.columns, *results.columns]))
 
 
 def split_generated_code(df: DataFrame) -> DataFrame:

@@ -64,19 +64,22 @@ def attach_guarantors(slices: DataFrame, collateral: DataFrame) -> DataFrame:
     return lookup(slices, guarantors, CHARGE_KEY, null_safe=CHARGE_KEY[1:])
 
 
-def attach_lead_guarantor(rows: DataFrame, collateral: DataFrame) -> DataFrame:
-    """Add the one ``guarantor_id`` that counts for rating, the lowest, without multiplying rows."""
+def attach_lead_guarantor(rows: DataFrame, collateral: DataFrame, about: DataFrame) -> DataFrame:
+    """Add the one ``guarantor_id`` that counts for rating, the lowest, and what ``about`` has on that subject."""
     leads = summarize(collateral.where("guarantor_id IS NOT NULL"), CHARGE_KEY, guarantor_id="min(guarantor_id)")
-    return lookup(rows, leads, CHARGE_KEY, null_safe=CHARGE_KEY[1:])
+    return lookup(rows, lookup(leads, about, {"guarantor_id": "subject_id"}), CHARGE_KEY, null_safe=CHARGE_KEY[1:])
 
 
-def attach_issuing_bank(rows: DataFrame, side_lists: DataFrame) -> DataFrame:
+def attach_issuing_bank(rows: DataFrame, side_lists: DataFrame, about: DataFrame | None = None) -> DataFrame:
     """Find ``issuing_bank_id`` by name for the mainland subsidiary, whose system holds no bank ids.
 
-    An id that a row already has is kept.
+    An id that a row already has is kept. What ``about`` has on the bank's ``subject_id`` is added in the same join.
     """
-    names = derive(side_list(side_lists, "BANKNAME"), _bank_name="trim(customer_name)")
-    banks = lowest_per_key(names, ["_bank_name"], "entry_id", _bank_id="customer_id")
-    found = lookup(derive(rows, _bank_name="IF(entity = 'MAINLAND', trim(customer_name), NULL)"), banks, "_bank_name")
+    names = derive(side_list(side_lists, "BANKNAME"), _known_as="'name ' || trim(customer_name)")
+    banks = lowest_per_key(names, ["_known_as"], "entry_id", subject_id="customer_id")
+    if about is not None:
+        banks = lookup(banks, about, "subject_id").unionByName(derive(about, _known_as="'id ' || subject_id"))
     own = "issuing_bank_id" if "issuing_bank_id" in rows.columns else "NULL"
-    return derive(found, issuing_bank_id=f"coalesce({own}, _bank_id)").drop("_bank_name", "_bank_id")
+    known_as = f"coalesce('id ' || {own}, IF(entity = 'MAINLAND', 'name ' || trim(customer_name), NULL))"
+    found = lookup(derive(rows, _known_as=known_as), banks.withColumnRenamed("subject_id", "_bank_id"), "_known_as")
+    return derive(found, issuing_bank_id=f"coalesce({own}, _bank_id)").drop("_known_as", "_bank_id")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from ballast.codes import DERIVATIVE_PORTFOLIOS, IN_PART_B, OFF_BALANCE_PORTFOLIOS
 from ballast.exposures.scope import sums_by_level, with_levels
 from ballast.functions.expressions import derive, first_match, one_of
+from ballast.operators.reshape import unpivot_groups
 from ballast.operators.totals import subtotals, summarize
 
 # Part A of the return: from each starting line, one line per portfolio and risk weight.
@@ -54,6 +55,19 @@ RETURN_UNIT = 1000
 
 _RETURN_MEASURES = ("orig_amount", "amount", "rwa")
 
+# A fact row's portfolio, amount and risk-weighted amount at each point of its way.
+_DELIVERED = ("warehouse_portfolio", "warehouse_amount", "warehouse_rwa")
+_RECLASSIFIED = ("reclassified_portfolio", "amount", "reclassified_rwa")
+_FINAL = ("portfolio", "amount", "rwa")
+# Each step of the bridge, the rows that take it, and the values that they leave and enter with.
+_BRIDGE_STEPS = (
+    ("'WAREHOUSE'", "source = 'SYSTEM'", None, _DELIVERED),
+    ("'RECLASSIFIED'", "reclassified", _DELIVERED, _RECLASSIFIED),
+    ("'ADJUSTED'", "adjusted", _RECLASSIFIED, _FINAL),
+    ("source", "source <> 'SYSTEM'", None, _FINAL),
+    ("IF(deleted, 'DELETED', 'ELIMINATED')", "NOT consolidated", _FINAL, None),
+)
+
 
 def return_lines() -> dict[int, str]:
     """Each line of the return and the condition that puts an exposure on it."""
@@ -105,3 +119,29 @@ def derivative_report(fact: DataFrame) -> DataFrame:
     grains = {"DETAIL": detail, "TENOR": ["portfolio", "tenor"], "DERIVATIVES": []}
     derivatives_only = dict.fromkeys(grains, one_of("portfolio", DERIVATIVE_PORTFOLIOS))
     return subtotals(cells, ["level"], grains | {"BOOK": []}, ["amount", "rwa"], only=derivatives_only)
+
+
+def adjustment_bridge(fact: DataFrame) -> DataFrame:
+    """What each step from the warehouse to the consolidated return moves into and out of every portfolio.
+
+    A portfolio's entries less its exits are its consolidated rows, amount and risk-weighted amount. Rows that went
+    the same way are summed first, so the fact is read once and never multiplied.
+    """
+    ways = summarize(
+        fact,
+        ["source", "reclassified", "adjusted", "deleted", "consolidated", _DELIVERED[0], _RECLASSIFIED[0], _FINAL[0]],
+        [*_DELIVERED[1:], *_RECLASSIFIED[1:], *_FINAL[1:]],
+        rows="count(*)",
+    )
+    moves = (
+        {"step": step, "taken": taken, "side": f"'{side}'", **dict(zip(_FINAL, values))}
+        for step, taken, *sides in _BRIDGE_STEPS
+        for side, values in zip(("out", "in"), sides)
+        if values
+    )
+    totals = {
+        f"{measure}_{side}": f"coalesce(sum(IF(side = '{side}', {measure}, NULL)), 0)"
+        for measure in ("rows", "amount", "rwa")
+        for side in ("in", "out")
+    }
+    return summarize(unpivot_groups(ways, ["rows"], moves).where("taken"), ["step", "portfolio"], **totals)

@@ -6,10 +6,11 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
+from ballast.functions.expressions import derive
 from ballast.operators.rules import Correction, apply_in_order
 
 # Each of these is also kept as the warehouse sent it, under ``warehouse_<name>``.
-ADJUSTABLE_COLUMNS = ("orig_portfolio", "portfolio", "short_term", "orig_rw", "rw", "rwa")
+ADJUSTABLE_COLUMNS = ("orig_portfolio", "portfolio", "short_term", "orig_rw", "rw", "amount", "rwa")
 
 
 def _portfolios(code: str) -> dict[str, str]:
@@ -62,6 +63,14 @@ STANDING_CORRECTIONS = (
 
 
 def reclassify(slices: DataFrame, corrections: Iterable[Correction] = STANDING_CORRECTIONS) -> DataFrame:
-    """Correct the slices in order. ``adjustment`` names the last correction that matched."""
+    """Correct the slices in order. ``adjustment`` names the last correction that matched.
+
+    Whether any did, and the portfolio and risk-weighted amount that they left, are kept apart from later adjustments.
+    """
     kept = slices.selectExpr("*", *(f"{name} AS warehouse_{name}" for name in ADJUSTABLE_COLUMNS))
-    return apply_in_order(kept, corrections, "adjustment")
+    return derive(
+        apply_in_order(kept, corrections, "adjustment"),
+        reclassified="adjustment IS NOT NULL",
+        reclassified_portfolio="portfolio",
+        reclassified_rwa="rwa",
+    )

@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from ballast.execution import concurrently, on_narrow_rows, split_generated_code
+from ballast.execution import concurrently, materialize, on_narrow_rows, split_generated_code
 from ballast.exposures import feeds, rule_sheet, scope
 from ballast.exposures.classification import assign_asset_class, assign_business_unit, flag_debt_securities
 from ballast.exposures.corrections import STANDING_CORRECTIONS, reclassify
@@ -92,21 +92,22 @@ def exposure_fact(
     side_lists: DataFrame,
     scale: MasterScale,
     *,
-    allocate: bool = True,
-    narrow: bool = False,
+    whole: bool = True,
 ) -> DataFrame:
     """Give the united rows their business unit, rating, asset class and share of the original exposure.
 
-    That takes eight lookups. Where they are too large to broadcast, ``narrow`` sends only the columns they need
-    through the shuffles. A caller without use for the shares saves a pass by turning ``allocate`` off.
+    The ``whole`` fact is wide, so the united rows are written once, only their keys go through the six lookups, and
+    the wide rows are shuffled a single time. A report reads a few columns and no shares. For it, the rows go straight
+    through the lookups, and Spark leaves the other columns behind.
     """
 
     def look_up(rows: DataFrame) -> DataFrame:
-        placed = assign_business_unit(allocate_original_exposure(rows) if allocate else rows, side_lists)
+        placed = assign_business_unit(allocate_original_exposure(rows) if whole else rows, side_lists)
         return assign_ratings(split_generated_code(placed), collateral, ratings, side_lists, scale)
 
-    if narrow:
-        rated = on_narrow_rows(united, look_up, FACT_KEY, _LOOKUP_COLUMNS, updates=["issuing_bank_id"])
+    if whole:
+        stored = materialize(united, "united")
+        rated = on_narrow_rows(stored, look_up, FACT_KEY, _LOOKUP_COLUMNS, updates=["issuing_bank_id"])
     else:
         rated = look_up(united)
     return flag_debt_securities(assign_asset_class(split_generated_code(rated)))

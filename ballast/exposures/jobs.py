@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from ballast.batch import Batch, raw_table
-from ballast.execution import concurrently, outgrows_broadcast, use_all_cores
+from ballast.execution import concurrently, use_all_cores
 from ballast.exposures import controls, fact, feeds, ratings, slices
 from ballast.exposures.corrections import STANDING_CORRECTIONS
 from ballast.functions.expressions import literal
 from ballast.sources.inputs import month_snapshot
 
+log = logging.getLogger(__name__)
+
 # The inputs that describe the day they were delivered. The loan fact freezes its own two.
 UNDATED_INPUTS = ("exposure_details", "collateral", "ratings", "side_lists", "sheet_rows", "master_scale")
 
 RAW_EXPOSURES = raw_table("exposures")
 EXPOSURE_FACT = "fact/exposures"
 DUPLICATE_SLICES = "exception/duplicate_slices"
+UNUSABLE_SHEETS = "exception/unusable_sheets"
+ADJUSTMENT_BRIDGE = "report/adjustment_bridge"
 ON_BALANCE_REPORT = "report/on_balance"
 OFF_BALANCE_REPORT = "report/off_balance"
 DERIVATIVE_REPORT = "report/derivatives"
@@ -38,8 +43,13 @@ def extract_month(batch: Batch, loaded_before: datetime | None = None) -> bool:
 
 
 def snapshot_inputs(batch: Batch) -> None:
-    """Extract the month and freeze the undated inputs, so that every job and rerun of it sees the same data."""
+    """Extract the month and freeze the undated inputs, so that every job and rerun of it sees the same data.
+
+    Spreadsheets whose header is out of place would silently add nothing, so they are listed as exceptions.
+    """
     concurrently(batch.spark, partial(extract_month, batch), partial(batch.freeze, *UNDATED_INPUTS))
+    if unusable := batch.write(UNUSABLE_SHEETS, feeds.unusable_sheets(batch["sheet_rows"])).count():
+        log.warning("%d spreadsheets have no usable header; see %s", unusable, UNUSABLE_SHEETS)
 
 
 def month_slices(batch: Batch) -> DataFrame:
@@ -47,10 +57,10 @@ def month_slices(batch: Batch) -> DataFrame:
     return month_snapshot(batch["exposures"], batch.month)
 
 
-def rated_slices(batch: Batch) -> DataFrame:
-    """The month's unadjusted slices with their ratings."""
+def rated_slices(batch: Batch, chosen: DataFrame | None = None) -> DataFrame:
+    """The month's unadjusted slices, or some ``chosen`` ones, with their ratings."""
     return ratings.assign_ratings(
-        month_slices(batch), batch["collateral"], batch["ratings"], batch["side_lists"], batch.scale
+        chosen or month_slices(batch), batch["collateral"], batch["ratings"], batch["side_lists"], batch.scale
     )
 
 
@@ -61,9 +71,9 @@ def import_branch_sheets(batch: Batch) -> list[DataFrame]:
     return concurrently(batch.spark, *writes)
 
 
-def list_duplicate_slices(batch: Batch) -> DataFrame:
-    """Store the slices that the warehouse holds more than once, in any month, as an exception table."""
-    return batch.write(DUPLICATE_SLICES, slices.duplicate_slices(batch.inputs["exposures"]))
+def list_duplicate_slices(batch: Batch, exposures: DataFrame | None = None) -> DataFrame:
+    """Store the slices that occur more than once in the month's snapshot, or else in ``exposures``, as exceptions."""
+    return batch.write(DUPLICATE_SLICES, slices.duplicate_slices(exposures or month_slices(batch)))
 
 
 def _united_rows(batch: Batch, spread: bool = False) -> DataFrame:
@@ -77,11 +87,8 @@ def _united_rows(batch: Batch, spread: bool = False) -> DataFrame:
 
 def _derive_fact(batch: Batch, whole: bool) -> DataFrame:
     united = _united_rows(batch, spread=True)
-    collateral = batch["collateral"]
-    narrow = whole and outgrows_broadcast(collateral)
-    return fact.exposure_fact(
-        united, collateral, batch["ratings"], batch["side_lists"], batch.scale, allocate=whole, narrow=narrow
-    )
+    lookups = batch["collateral"], batch["ratings"], batch["side_lists"], batch.scale
+    return fact.exposure_fact(united, *lookups, whole=whole)
 
 
 def build_exposure_fact(batch: Batch) -> DataFrame:
@@ -115,3 +122,8 @@ def report_off_balance(batch: Batch) -> DataFrame:
 def report_derivatives(batch: Batch) -> DataFrame:
     """Store the derivative control totals."""
     return batch.write(DERIVATIVE_REPORT, controls.derivative_report(controlled_rows(batch)))
+
+
+def report_adjustment_bridge(batch: Batch) -> DataFrame:
+    """Store the bridge from the warehouse's month to the consolidated return."""
+    return batch.write(ADJUSTMENT_BRIDGE, controls.adjustment_bridge(controlled_rows(batch)))

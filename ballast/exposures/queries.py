@@ -29,8 +29,6 @@ from ballast.functions.months import previous_month
 from ballast.operators.reshape import union_tagged
 from ballast.operators.totals import summarize
 from ballast.sources import schemas
-from ballast.sources.inputs import Inputs
-from ballast.sources.master_scale import MasterScale
 
 
 def warehouse_month_extract(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
@@ -61,29 +59,33 @@ def exposure_fact(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONT
     )
 
 
-def branch_sheet_import(spark: SparkSession, data_dir: str) -> DataFrame:
+def branch_sheet_import(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """The deals on the branch's spreadsheets, typed by each file's own header."""
-    return reduce(DataFrame.unionByName, jobs.import_branch_sheets(Batch.scratch(spark, data_dir)))
+    return reduce(DataFrame.unionByName, jobs.import_branch_sheets(Batch.scratch(spark, data_dir, month)))
 
 
-def normalize_branch_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_branch_feeds(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """The branch's deals as exposure rows."""
-    return feeds.branch_exposures(feeds.import_branch_sheets(Inputs(spark, data_dir)["sheet_rows"]))
+    batch = Batch.scratch(spark, data_dir, month)
+    return feeds.branch_exposures(feeds.import_branch_sheets(batch["sheet_rows"]))
 
 
-def derivative_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
+def derivative_adjustments(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """The derivative sheets as exposure rows."""
-    return feeds.derivative_exposures(Inputs(spark, data_dir)["sheet_rows"])
+    batch = Batch.scratch(spark, data_dir, month)
+    return feeds.derivative_exposures(batch["sheet_rows"])
 
 
-def ledger_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_adjustments(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """The ledger sheets as exposure rows."""
-    return feeds.ledger_exposures(Inputs(spark, data_dir)["sheet_rows"]).drop("ledger_item", "ledger_nature")
+    batch = Batch.scratch(spark, data_dir, month)
+    return feeds.ledger_exposures(batch["sheet_rows"]).drop("ledger_item", "ledger_nature")
 
 
-def reclassify_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
+def reclassify_exposures(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """Every warehouse slice after the standing corrections."""
-    corrected = corrections.reclassify(Inputs(spark, data_dir)["exposures"])
+    batch = Batch.scratch(spark, data_dir, month)
+    corrected = corrections.reclassify(batch["exposures"])
     return pick(corrected, "row_id orig_portfolio portfolio short_term orig_rw rw rwa adjustment")
 
 
@@ -103,53 +105,56 @@ def apply_adjustment_rules(spark: SparkSession, data_dir: str, month: date = DEF
 
 def split_guaranteed(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """The month's slices with guaranteed loans split into tranches."""
-    inputs = Inputs(spark, data_dir)
-    split = restatements.split_guaranteed(inputs.slices(month), inputs["sheet_rows"])
+    batch = Batch.scratch(spark, data_dir, month)
+    split = restatements.split_guaranteed(jobs.month_slices(batch), batch["sheet_rows"])
     return pick(split, "row_id tranche account_id portfolio ccf rw amount rwa deleted")
 
 
 def restate_off_balance(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """The month's slices with restated off-balance figures merged in."""
-    inputs = Inputs(spark, data_dir)
-    restated = restatements.restate_off_balance(inputs.slices(month), inputs["sheet_rows"])
+    batch = Batch.scratch(spark, data_dir, month)
+    restated = restatements.restate_off_balance(jobs.month_slices(batch), batch["sheet_rows"])
     return pick(restated, "row_id restated account_id portfolio rw amount rwa deleted")
 
 
-def account_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_coverage(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """Position, collateral value and uncovered amount per account."""
-    return collateral.account_coverage(Inputs(spark, data_dir)["collateral"])
+    batch = Batch.scratch(spark, data_dir, month)
+    return collateral.account_coverage(batch["collateral"])
 
 
-def collateral_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def collateral_by_type(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """Each account's collateral value, overall and by type."""
-    return collateral.collateral_by_type(Inputs(spark, data_dir)["collateral"])
+    batch = Batch.scratch(spark, data_dir, month)
+    return collateral.collateral_by_type(batch["collateral"])
 
 
 def attach_attributes(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """The ledger attributes of each of the month's slices."""
-    inputs = Inputs(spark, data_dir)
-    attached = slices.attach_attributes(inputs.slices(month), inputs["exposure_details"])
+    batch = Batch.scratch(spark, data_dir, month)
+    attached = slices.attach_attributes(jobs.month_slices(batch), batch["exposure_details"])
     return pick(attached, "row_id matched ledger_account cost_centre elimination_level")
 
 
 def attach_guarantors(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """The guarantors and the issuing bank of each of the month's slices."""
-    inputs = Inputs(spark, data_dir)
-    with_bank = collateral.attach_issuing_bank(inputs.slices(month), inputs["side_lists"])
-    attached = collateral.attach_guarantors(with_bank, inputs["collateral"])
+    batch = Batch.scratch(spark, data_dir, month)
+    with_bank = collateral.attach_issuing_bank(jobs.month_slices(batch), batch["side_lists"])
+    attached = collateral.attach_guarantors(with_bank, batch["collateral"])
     return pick(attached, "row_id guarantor_id guarantor_name issuing_bank_id")
 
 
-def reporting_scope(spark: SparkSession, data_dir: str) -> DataFrame:
+def reporting_scope(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """Every warehouse slice's exclusion flags and reporting levels."""
-    scoped = scope.reporting_scope(Inputs(spark, data_dir)["exposures"])
+    batch = Batch.scratch(spark, data_dir, month)
+    scoped = scope.reporting_scope(batch["exposures"])
     return pick(scoped, "row_id deleted elim_combined elim_consolidated consolidated solo")
 
 
-def select_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+def select_rating(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """The rating that counts for each bond and issuer."""
-    inputs = Inputs(spark, data_dir)
-    return ratings.select_rating(inputs["ratings"], MasterScale.read(inputs["master_scale"]))
+    batch = Batch.scratch(spark, data_dir, month)
+    return ratings.select_rating(batch["ratings"], batch.scale)
 
 
 def assign_ratings(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
@@ -162,26 +167,28 @@ def proxy_notch_calibration(spark: SparkSession, data_dir: str, month: date = DE
     return ratings.calibrate_proxies(jobs.rated_slices(Batch.scratch(spark, data_dir, month)))
 
 
-def assign_asset_class(spark: SparkSession, data_dir: str) -> DataFrame:
+def assign_asset_class(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """Every warehouse slice's regulatory asset class."""
-    return pick(classification.assign_asset_class(Inputs(spark, data_dir)["exposures"]), "row_id known asset_class")
+    batch = Batch.scratch(spark, data_dir, month)
+    return pick(classification.assign_asset_class(batch["exposures"]), "row_id known asset_class")
 
 
-def assign_business_unit(spark: SparkSession, data_dir: str) -> DataFrame:
+def assign_business_unit(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """Every warehouse slice's business unit."""
-    inputs = Inputs(spark, data_dir)
-    return pick(classification.assign_business_unit(inputs["exposures"], inputs["side_lists"]), "row_id unit")
+    batch = Batch.scratch(spark, data_dir, month)
+    return pick(classification.assign_business_unit(batch["exposures"], batch["side_lists"]), "row_id unit")
 
 
 def allocate_original_exposure(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """Each slice's share of its account's exposure before mitigation."""
-    flagged = scope.flag_exclusions(Inputs(spark, data_dir).slices(month))
+    flagged = scope.flag_exclusions(jobs.month_slices(Batch.scratch(spark, data_dir, month)))
     return pick(fact.allocate_original_exposure(flagged), "row_id slices allocated")
 
 
-def duplicate_slices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The slices whose key repeats within a month."""
-    listed = jobs.list_duplicate_slices(Batch.scratch(spark, data_dir))
+def duplicate_slices(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
+    """The slices whose key repeats within a month, over all months that the warehouse holds."""
+    batch = Batch.scratch(spark, data_dir, month)
+    listed = jobs.list_duplicate_slices(batch, batch["exposures"])
     return pick(listed, "row_id report_month account_id copies copy_no")
 
 
@@ -203,3 +210,8 @@ def off_balance_report(spark: SparkSession, data_dir: str, month: date = DEFAULT
 def derivative_report(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """Derivative control totals."""
     return jobs.report_derivatives(Batch.scratch(spark, data_dir, month))
+
+
+def adjustment_bridge(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
+    """What corrections, manual sources, deletions and eliminations move into and out of each portfolio."""
+    return jobs.report_adjustment_bridge(Batch.scratch(spark, data_dir, month))

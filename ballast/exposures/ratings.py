@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -14,9 +14,6 @@ from ballast.operators.joins import lookup
 from ballast.operators.totals import summarize
 from ballast.sources.master_scale import MasterScale
 
-# Whose issuer rating stands in for an unrated bond, in order of precedence.
-ISSUERS = {"CUSTOMER": "customer_id", "GUARANTOR": "guarantor_id", "BANK": "issuing_bank_id"}
-
 # The notch that a risk weight implies for an unrated bank or securities firm.
 LONG_TERM_PROXIES = {20: 4, 50: 8, 100: 12}
 SHORT_TERM_PROXIES = {20: 8, 50: 12}
@@ -45,19 +42,26 @@ def select_rating(ratings: DataFrame, scale: MasterScale) -> DataFrame:
     ).drop("best_first")
 
 
-def find_rating(rows: DataFrame, selected: DataFrame, issuers: Mapping[str, str]) -> DataFrame:
-    """Add the first ``notch`` found, for the account as a bond and then for each of ``issuers``, and its ``basis``.
+def issuer_notches(selected: DataFrame, name: str) -> DataFrame:
+    """One row per issuer's ``subject_id``, with its notches by currency group in the struct ``name``."""
+    groups = ", ".join(f"max(IF(currency_group = '{group}', notch, NULL)) AS {group}" for group in ("LOC", "FGN"))
+    return summarize(selected.where("kind = 'ISSUER'"), ["subject_id"], **{name: f"struct({groups})"})
+
+
+def find_rating(rows: DataFrame, selected: DataFrame, backers: Sequence[str] = ()) -> DataFrame:
+    """Add the first ``notch`` found and its ``basis``: the account's as a bond, the customer's, or a backer's.
 
-    An issuer's local-currency rating applies where the currency is that of the exposure's country.
+    For each of ``backers``, in order of precedence, ``rows`` holds the ``issuer_notches`` in ``_<backer>``. An issuer's
+    local-currency rating applies where the currency is that of the exposure's country.
     """
-    bonds = selected.where("kind = 'BOND'").selectExpr("subject_id", "notch AS _BOND")
-    issued = selected.where("kind = 'ISSUER'")
+    # Grouped by the join key alone, so that Spark drops the join for a caller who reads no rating.
+    bonds = summarize(selected.where("kind = 'BOND'"), ["subject_id"], _BOND="max(notch)")
     found = lookup(rows, bonds, {"account_id": "subject_id"})
+    found = lookup(found, issuer_notches(selected, "_CUSTOMER"), {"customer_id": "subject_id"})
     found = derive(found, currency_group="IF(left(currency, 2) <=> country, 'LOC', 'FGN')")
-    for basis, issuer in issuers.items():
-        notches = issued.selectExpr("subject_id", "currency_group", f"notch AS _{basis}")
-        found = lookup(found, notches, {issuer: "subject_id", "currency_group": "currency_group"})
-    candidates = {f"_{basis}": basis for basis in ("BOND", *issuers)}
+    issuers = {f"_{basis}": basis for basis in ("CUSTOMER", *backers)}
+    found = derive(found, **{both: f"IF(currency_group = 'LOC', {both}.LOC, {both}.FGN)" for both in issuers})
+    candidates = {"_BOND": "BOND"} | issuers
     return derive(
         found,
         notch=f"coalesce({', '.join(candidates)})",
@@ -71,9 +75,12 @@ def assign_ratings(
     """Rate each row, then bring claims on banks and securities firms into line with their risk weight.
 
     ``proxy`` is ``CAP`` where the weight overruled a worse rating, and ``RW`` where it stands in for none.
+    Guarantors and issuing banks are rated before they meet the rows, which are therefore shuffled four times at most.
     """
-    parties = attach_lead_guarantor(attach_issuing_bank(rows, side_lists), collateral)
-    rated = find_rating(split_generated_code(parties), select_rating(ratings, scale), ISSUERS)
+    selected = select_rating(ratings, scale)
+    with_banks = attach_issuing_bank(rows, side_lists, about=issuer_notches(selected, "_BANK"))
+    backed = attach_lead_guarantor(with_banks, collateral, about=issuer_notches(selected, "_GUARANTOR"))
+    rated = find_rating(split_generated_code(backed), selected, backers=("GUARANTOR", "BANK"))
     financial, cap = one_of("portfolio", FINANCIAL_PORTFOLIOS), LONG_TERM_PROXIES[CAPPED_WEIGHT]
     capped = f"{financial} AND short_term IS NOT TRUE AND rw = {CAPPED_WEIGHT} AND notch > {cap}"
     unrated = f"{financial} AND notch IS NULL"

@@ -69,21 +69,27 @@ def _apply_pass(slices: DataFrame, lines: Sequence[Row]) -> DataFrame:
     screened = derive(slices, _touched=first_match(((_matches(line), True) for line in lines), otherwise="false"))
     fold = _FOLD.format(rules=literal_records([line.asDict() for line in lines], _RULE_FIELDS))
     # Unpacking through a generator keeps later filters from evaluating the fold again for each field.
-    folded = screened.selectExpr("* EXCEPT (_touched)", f"inline(array({fold}))")
+    folded = screened.selectExpr("*", f"inline(array({fold}))")
     updated = derive(
-        folded, portfolio="_portfolio", rw="_rw", rwa="_rwa", deleted="deleted OR _deleted", _last_rule="_rule_id"
+        folded,
+        portfolio="_portfolio",
+        rw="_rw",
+        rwa="_rwa",
+        deleted="deleted OR _deleted",
+        adjusted="adjusted OR _touched",
+        _last_rule="_rule_id",
     )
-    return updated.drop("_portfolio", "_rw", "_rwa", "_deleted", "_rule_id")
+    return updated.drop("_touched", "_portfolio", "_rw", "_rwa", "_deleted", "_rule_id")
 
 
 def apply_update_rules(slices: DataFrame, rules: DataFrame, day: date) -> DataFrame:
     """Run the update and delete rules in force on ``day`` in sheet order, each seeing earlier results.
 
     ``slices`` must have ``deleted`` and ``adjustment``; the last matching rule's id replaces the latter.
-    A deleted row stays, and later rules can still match it.
+    ``adjusted`` tells whether any rule matched. A deleted row stays, and later rules can still match it.
     """
     pending = effective_at(rules, day).where("mode IN ('U', 'D')").drop("effective_from", "effective_to")
-    rows = derive(slices, _last_rule="string(NULL)")
+    rows = derive(slices, adjusted="false", _last_rule="string(NULL)")
     while True:
         lines = pending.orderBy("line_no").take(RULES_PER_PASS)
         rows = _apply_pass(rows, lines)
