@@ -85,7 +85,8 @@ def stress(rows: DataFrame, card: RateCard, scale: MasterScale | None = None) ->
 
     results = {name: f"CAST({_by_method(programme, name)} AS {kind})" for name, kind in methods.RESULTS.items()}
     stressed = methods.provide_for_defaults(derive(split_generated_code(terms), **results))
-    return stressed.selectExpr(*rows.columns, "scenario", "actual_ead", *methods.MEASURES, *methods.ATTRIBUTES)
+    figures = ("actual_ead", *methods.MEASURES, *methods.NPL_RWA_PARTS, *methods.ATTRIBUTES)
+    return stressed.selectExpr(*rows.columns, "scenario", *figures)
 
 
 def _by_method(programme: Programme, result: str) -> str:

@@ -29,6 +29,7 @@ UNSECURED_MART = "mart/unsecured"
 TAXI_MART = "mart/taxi"
 UNSECURED_SUMMARY = "report/unsecured_summary"
 TAXI_SUMMARY = "report/taxi_summary"
+ALLOWANCE_SHORTFALL = "report/allowance_shortfall"
 SECURITIES_EXTRACT = "report/securities_stress"
 
 # A mart has four rows per exposure, so it carries only what reports cut by; the key leads back to the fact.
@@ -36,6 +37,7 @@ _MART_COLUMNS = (
     *FACT_KEY,
     *"scenario segment entity account_id portfolio asset_class unit consolidated solo amount rw rwa actual_ead".split(),
     *methods.MEASURES,
+    *methods.NPL_RWA_PARTS,
     *methods.ATTRIBUTES,
 )
 
@@ -49,6 +51,7 @@ class ProgrammeTables(NamedTuple):
     summary: str = "report/stress_summary"
     cross_summary: str = "report/stress_cross_summary"
     headline_totals: str = "report/stress_totals"
+    npl_rwa_grid: str = "report/npl_rwa_grid"
 
     @classmethod
     def of(cls, programme: Programme) -> ProgrammeTables:
@@ -61,11 +64,12 @@ def rate_card(batch: Batch, programme: Programme) -> RateCard:
 
 
 def _tag_fact(batch: Batch, whole: bool = False) -> DataFrame:
-    return segments.tag_concentrations(exposure_fact(batch, whole), batch["side_lists"])
+    values = market_values(batch["collateral"])
+    return segments.tag_concentrations(exposure_fact(batch, whole), batch["side_lists"], also=values)
 
 
 def build_tagged_fact(batch: Batch) -> DataFrame:
-    """Store the exposure fact with its concentration tags, which both reverse programmes start from."""
+    """Store the exposure fact with its concentration tags and collateral values, for the reverse programmes."""
     return batch.write(TAGGED_FACT, _tag_fact(batch, whole=True))
 
 
@@ -86,17 +90,22 @@ def review_tagged_fact(batch: Batch) -> None:
     concurrently(batch.spark, lambda: batch.export(TAGGED_FACT, tagged), lambda: check_concentrations(batch, tagged))
 
 
-def _segmented_fact(batch: Batch, programme: Programme) -> DataFrame:
+def _segmented_fact(batch: Batch, programme: Programme, with_loans: bool = False) -> DataFrame:
+    """The programme's exposures with their ``segment`` and ``cmv``, after one lookup by account at most."""
     if programme.reverse:
-        rows = segments.segment_reverse(batch.stored_or(TAGGED_FACT, _tag_fact))
-    else:
-        rows = segments.segment_standard(exposure_fact(batch))
+        return _in_scope(segments.segment_reverse(batch.stored_or(TAGGED_FACT, _tag_fact)), programme)
+    rows = _in_scope(segments.segment_standard(exposure_fact(batch)), programme)
+    if with_loans:
+        return segments.attach_loans(rows, loan_fact(batch), also=market_values(batch["collateral"]))
+    return attach_market_value(rows, batch["collateral"])
+
+
+def _in_scope(rows: DataFrame, programme: Programme) -> DataFrame:
     return rows.where(rows["unit"] == programme.unit) if programme.unit else rows
 
 
 def _stress_fact(batch: Batch, programme: Programme) -> DataFrame:
-    rows = attach_market_value(_segmented_fact(batch, programme), batch["collateral"])
-    return stress(rows, rate_card(batch, programme), batch.scale)
+    return stress(_segmented_fact(batch, programme), rate_card(batch, programme), batch.scale)
 
 
 def build_stress_mart(batch: Batch, programme: Programme) -> DataFrame:
@@ -104,12 +113,8 @@ def build_stress_mart(batch: Batch, programme: Programme) -> DataFrame:
 
     The parameters that the sheet lacks, and the exposures that fit no segment, are stored beside it.
     """
-    rows = _segmented_fact(batch, programme)
-    if programme.reverse:
-        rows, columns = attach_market_value(rows, batch["collateral"]), _MART_COLUMNS
-    else:
-        rows = segments.attach_loans(rows, loan_fact(batch), also=market_values(batch["collateral"]))
-        columns = (*_MART_COLUMNS, *segments.LOAN_ATTRIBUTES)
+    rows = _segmented_fact(batch, programme, with_loans=True)
+    columns = _MART_COLUMNS if programme.reverse else (*_MART_COLUMNS, *segments.LOAN_ATTRIBUTES)
     card = rate_card(batch, programme)
     stressed = stress(rows, card, batch.scale)
     gaps = [dict(zip(("segment", "kind", "scenario"), cell)) for cell in card.missing]
@@ -148,9 +153,15 @@ def report_headline_totals(batch: Batch, programme: Programme) -> DataFrame:
     return batch.publish(ProgrammeTables.of(programme).headline_totals, report)
 
 
+def report_npl_rwa_grid(batch: Batch, programme: Programme) -> DataFrame:
+    """Store and export the secured and clean parts of a programme's non-performing risk-weighted amount."""
+    grid = reports.npl_rwa_grid(stress_mart(batch, programme))
+    return batch.publish(ProgrammeTables.of(programme).npl_rwa_grid, grid)
+
+
 def report_programme(batch: Batch, programme: Programme) -> None:
     """Store and export all reports on a programme."""
-    steps = (report_summary, report_cross_summary, report_headline_totals)
+    steps = (report_summary, report_cross_summary, report_headline_totals, report_npl_rwa_grid)
     concurrently(batch.spark, *(partial(step, batch, programme) for step in steps))
 
 
@@ -161,14 +172,14 @@ def export_securities(batch: Batch) -> DataFrame:
     return batch.publish(SECURITIES_EXTRACT, pick(extract, columns))
 
 
-def _classed_slices(batch: Batch) -> DataFrame:
+def classed_slices(batch: Batch) -> DataFrame:
+    """The warehouse's slices as they came, with the scope, asset class and unit that the side books need."""
     return assign_business_unit(assign_asset_class(reporting_scope(month_slices(batch))), batch["side_lists"])
 
 
-def banded_unsecured_book(batch: Batch) -> DataFrame:
-    """The month's unsecured personal loans with their stressed debt service."""
-    book = unsecured.unsecured_book(_classed_slices(batch), loan_fact(batch))
-    return unsecured.stress_debt_service(book)
+def banded_unsecured_book(batch: Batch, rows: DataFrame | None = None) -> DataFrame:
+    """The unsecured personal loans of the month's fact, or else of ``rows``, with their stressed debt service."""
+    return unsecured.stress_debt_service(unsecured.unsecured_book(rows or exposure_fact(batch), loan_fact(batch)))
 
 
 def unsecured_rates(batch: Batch) -> dict[Cell, float | None]:
@@ -176,22 +187,28 @@ def unsecured_rates(batch: Batch) -> dict[Cell, float | None]:
     return fetch_values(batch["stress_parameters"], programmes.ST.sheet, batch.month, unsecured.RATE_CELLS)
 
 
-def migrate_unsecured_book(batch: Batch, seed: int = unsecured.MIGRATION_SEED) -> DataFrame:
-    """Store each unsecured slice with its new bucket. Every run starts again from the actual buckets."""
-    banded = materialize(banded_unsecured_book(batch), "unsecured")
-    return batch.write(MIGRATED_BOOK, unsecured.migrate_delinquency(banded, seed=seed))
+def _migrated(batch: Batch, rows: DataFrame | None, seed: int) -> DataFrame:
+    return unsecured.migrate_delinquency(materialize(banded_unsecured_book(batch, rows), "unsecured"), seed=seed)
 
 
-def build_unsecured_mart(batch: Batch, seed: int = unsecured.MIGRATION_SEED) -> DataFrame:
-    """Migrate the unsecured book, stress it on the new buckets, and store the mart."""
-    banded = materialize(banded_unsecured_book(batch), "unsecured")
-    migrated = unsecured.migrate_delinquency(banded, seed=seed)
-    return batch.write(UNSECURED_MART, unsecured.stress_unsecured(migrated, unsecured_rates(batch), "new_bucket"))
+def migrate_unsecured_book(
+    batch: Batch, rows: DataFrame | None = None, seed: int = unsecured.MIGRATION_SEED
+) -> DataFrame:
+    """Store each unsecured exposure with its new bucket. Every run starts again from the actual buckets."""
+    return batch.write(MIGRATED_BOOK, _migrated(batch, rows, seed))
 
 
-def build_taxi_mart(batch: Batch, seed: int = taxi.DEFAULT_SEED) -> DataFrame:
-    """Stress the taxi-licence loans and store the mart."""
-    book = taxi.taxi_book(_classed_slices(batch), loan_fact(batch))
+def build_unsecured_mart(
+    batch: Batch, rows: DataFrame | None = None, seed: int = unsecured.MIGRATION_SEED
+) -> DataFrame:
+    """Migrate the unsecured book of the fact, or else of ``rows``, stress it on the new buckets, and store the mart."""
+    stressed = unsecured.stress_unsecured(_migrated(batch, rows, seed), unsecured_rates(batch), "new_bucket")
+    return batch.write(UNSECURED_MART, stressed)
+
+
+def build_taxi_mart(batch: Batch, rows: DataFrame | None = None, seed: int = taxi.DEFAULT_SEED) -> DataFrame:
+    """Stress the taxi-licence loans of the fact, or else of ``rows``, and store the mart."""
+    book = taxi.taxi_book(rows or exposure_fact(batch), loan_fact(batch))
     return batch.write(TAXI_MART, taxi.stress_taxi(book, seed=seed))
 
 
@@ -205,3 +222,9 @@ def report_taxi_book(batch: Batch) -> DataFrame:
     """Store and export the totals of the stored taxi mart's consolidated loans."""
     consolidated = batch.store.read(TAXI_MART, batch.month).where("consolidated")
     return batch.publish(TAXI_SUMMARY, reports.side_book_summary(consolidated, taxi.TAXI_MEASURES))
+
+
+def report_allowance_shortfall(batch: Batch) -> DataFrame:
+    """Store and export the extra provisions that the stored supervisory and unsecured marts call for."""
+    marts = (batch.store.read(table, batch.month) for table in (ProgrammeTables.of(programmes.ST).mart, UNSECURED_MART))
+    return batch.publish(ALLOWANCE_SHORTFALL, reports.allowance_shortfall(*marts))

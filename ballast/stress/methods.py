@@ -24,6 +24,8 @@ from ballast.functions.expressions import derive, one_of, sum_present
 from ballast.sources.master_scale import MasterScale
 
 MEASURES = ("crm", "ead", "stressed_rwa", "crm_npl", "secured", "clean", "ia", "ead_npl", "rwa_npl", "el")
+# The covered and the uncovered part of ``rwa_npl``. Derivatives have neither.
+NPL_RWA_PARTS = ("rwa_npl_secured", "rwa_npl_clean")
 # Stressed attributes, which cannot be summed.
 ATTRIBUTES = {"ltv": "DOUBLE", "stressed_notch": "INT", "stressed_rw": "DOUBLE"}
 # What a method may define. The other measures follow from the defaulted amount and its cover.
@@ -65,15 +67,14 @@ def _npl_split(cover: str) -> dict[str, str]:
 def provide_for_defaults(rows: DataFrame) -> DataFrame:
     """Divide ``crm_npl`` by its ``cover`` and provide for the uncovered part. Derivatives get no allowance."""
     divided = derive(rows, secured="crm_npl * cover * conversion", clean="crm_npl * (1 - cover) * conversion")
+    uncovered_rwa = f"{UNCOVERED_NPL_WEIGHT} * (clean - clean * lgd)"
     return derive(
         divided,
         ia="clean * lgd",
         ead_npl="secured + clean - clean * lgd",
-        rwa_npl=f"""IF(
-            segment = 'DERIVATIVE',
-            {UNCOVERED_NPL_WEIGHT} * crm_npl,
-            secured + {UNCOVERED_NPL_WEIGHT} * (clean - clean * lgd)
-        )""",
+        rwa_npl=f"IF(segment = 'DERIVATIVE', {UNCOVERED_NPL_WEIGHT} * crm_npl, secured + {uncovered_rwa})",
+        rwa_npl_secured="secured",
+        rwa_npl_clean=uncovered_rwa,
     )
 
 

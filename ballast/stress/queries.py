@@ -1,7 +1,7 @@
 """Ready-made stress queries over a folder of input tables. Those that write use a scratch store.
 
-The marts stress the full exposure fact. The single-segment queries stress the warehouse's slices as they
-came, which shows a method's effect apart from that of the manual adjustments.
+The programmes and ``side_book_run`` stress the full exposure fact. The queries of a single segment or book stress the
+warehouse's slices as they came, which shows a method's effect apart from that of the manual adjustments.
 """
 
 from __future__ import annotations
@@ -15,8 +15,9 @@ from ballast.execution import concurrently
 from ballast.exposures.classification import assign_asset_class, assign_business_unit, flag_debt_securities
 from ballast.exposures.collateral import attach_market_value
 from ballast.exposures.jobs import build_exposure_fact, month_slices, rated_slices
-from ballast.functions.expressions import derive, pick
+from ballast.functions.expressions import derive, one_of, pick
 from ballast.loans.jobs import build_loan_fact, loan_fact
+from ballast.operators.reshape import union_tagged
 from ballast.operators.totals import summarize
 from ballast.stress import jobs, parameters, reports, segments, unsecured
 from ballast.stress.engine import stress
@@ -30,8 +31,17 @@ def _measures(mart: DataFrame) -> DataFrame:
     return mart.selectExpr("source", "row_id", "slot", "scenario", "segment", *MEASURES)
 
 
-def _by_class(batch: Batch, slices: DataFrame) -> DataFrame:
-    return segments.segment_standard(assign_asset_class(assign_business_unit(slices, batch["side_lists"])))
+def _with_stored_facts(spark: SparkSession, data_dir: str, month: date) -> Batch:
+    batch = Batch.scratch(spark, data_dir, month)
+    concurrently(spark, lambda: build_exposure_fact(batch), lambda: build_loan_fact(batch))
+    return batch
+
+
+def _slices_of(batch: Batch, *chosen: str) -> DataFrame:
+    """The slices of some standard segments, with their unit. The others are dropped before any join."""
+    classes = (asset_class for segment in chosen for asset_class in segments.STANDARD_SEGMENTS[segment])
+    kept = assign_asset_class(month_slices(batch)).where(one_of("asset_class", classes))
+    return assign_business_unit(segments.segment_standard(kept), batch["side_lists"])
 
 
 def _by_concentration(batch: Batch) -> DataFrame:
@@ -40,7 +50,7 @@ def _by_concentration(batch: Batch) -> DataFrame:
 
 
 def _stressed_mortgages(batch: Batch) -> DataFrame:
-    valued = attach_market_value(_by_class(batch, month_slices(batch)), batch["collateral"])
+    valued = attach_market_value(_slices_of(batch, "MORTGAGE"), batch["collateral"])
     return stress(valued, jobs.rate_card(batch, ST.only("MORTGAGE")))
 
 
@@ -82,13 +92,14 @@ def stress_flat_and_cash(spark: SparkSession, data_dir: str, month: date = DEFAU
     """Sovereign and past-due slices held flat, and cash grown with the book."""
     batch = Batch.scratch(spark, data_dir, month)
     card = jobs.rate_card(batch, ST.only("SOVEREIGN", "PASTDUE", "CASH"))
-    return pick(stress(_by_class(batch, month_slices(batch)), card), "row_id scenario crm ead stressed_rwa")
+    return pick(stress(_slices_of(batch, *card.programme.recipes), card), "row_id scenario crm ead stressed_rwa")
 
 
 def stress_bank(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """Banks and securities firms after each scenario's downgrade."""
     batch = Batch.scratch(spark, data_dir, month)
-    stressed = stress(_by_class(batch, rated_slices(batch)), jobs.rate_card(batch, ST.only("BANK")), batch.scale)
+    rated = rated_slices(batch, _slices_of(batch, "BANK"))
+    stressed = stress(rated, jobs.rate_card(batch, ST.only("BANK")), batch.scale)
     return pick(derive(stressed, notch="stressed_notch"), "row_id scenario notch stressed_rw crm ead stressed_rwa el")
 
 
@@ -114,23 +125,22 @@ def stress_derivative(spark: SparkSession, data_dir: str, month: date = DEFAULT_
 def stress_by_unit(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """Corporate and retail loans under each business unit's default rates."""
     batch = Batch.scratch(spark, data_dir, month)
-    stressed = stress(_by_class(batch, month_slices(batch)), jobs.rate_card(batch, ST.only("LOANS")))
+    stressed = stress(_slices_of(batch, "LOANS"), jobs.rate_card(batch, ST.only("LOANS")))
     return pick(stressed, f"row_id scenario unit {_SPLIT}")
 
 
 def stress_by_segment(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """Property, mainland and other loans under the reverse programme's absolute default rates."""
     batch = Batch.scratch(spark, data_dir, month)
-    slices = assign_business_unit(_by_concentration(batch), batch["side_lists"])
-    stressed = stress(slices, jobs.rate_card(batch, RST.only("PROPERTY", "MAINLAND", "OTHER")))
+    programme = RST.only("PROPERTY", "MAINLAND", "OTHER")
+    slices = _by_concentration(batch).where(one_of("segment", programme.recipes))
+    stressed = stress(assign_business_unit(slices, batch["side_lists"]), jobs.rate_card(batch, programme))
     return pick(stressed, f"row_id scenario segment {_SPLIT}")
 
 
 def stress_test_mart(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """The supervisory stress test: every fact row under four scenarios."""
-    batch = Batch.scratch(spark, data_dir, month)
-    concurrently(spark, lambda: build_exposure_fact(batch), lambda: build_loan_fact(batch))
-    return _measures(jobs.build_stress_mart(batch, ST))
+    return _measures(jobs.build_stress_mart(_with_stored_facts(spark, data_dir, month), ST))
 
 
 def capital_assessment_mart(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
@@ -185,44 +195,72 @@ def securities_stress_extract(spark: SparkSession, data_dir: str, month: date =
 
 def stress_debt_service(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """The debt service of unsecured loans after a rise in rates."""
-    banded = jobs.banded_unsecured_book(Batch.scratch(spark, data_dir, month))
+    batch = Batch.scratch(spark, data_dir, month)
+    banded = jobs.banded_unsecured_book(batch, jobs.classed_slices(batch))
     return pick(banded, "row_id bucket assumed stressed_dsr band")
 
 
 def migrate_delinquency(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """How many unsecured slices move between which delinquency buckets."""
-    migrated = jobs.migrate_unsecured_book(Batch.scratch(spark, data_dir, month))
+    batch = Batch.scratch(spark, data_dir, month)
+    migrated = jobs.migrate_unsecured_book(batch, jobs.classed_slices(batch))
     return summarize(migrated, ["band", "bucket", "new_bucket"], row_count="count(*)")
 
 
 def stress_unsecured(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """Unsecured loans under the default rates of their actual buckets."""
     batch = Batch.scratch(spark, data_dir, month)
-    stressed = unsecured.stress_unsecured(jobs.banded_unsecured_book(batch), jobs.unsecured_rates(batch))
+    banded = jobs.banded_unsecured_book(batch, jobs.classed_slices(batch))
+    stressed = unsecured.stress_unsecured(banded, jobs.unsecured_rates(batch))
     return stressed.selectExpr("row_id", "scenario", *unsecured.UNSECURED_MEASURES)
 
 
 def unsecured_book_mart(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """Unsecured loans under the default rates of the buckets that they migrate to."""
-    mart = jobs.build_unsecured_mart(Batch.scratch(spark, data_dir, month))
+    batch = Batch.scratch(spark, data_dir, month)
+    mart = jobs.build_unsecured_mart(batch, jobs.classed_slices(batch))
     return mart.selectExpr("row_id", "scenario", "band", "bucket", "new_bucket", *unsecured.UNSECURED_MEASURES)
 
 
 def taxi_book_mart(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """Taxi-licence loans with a seeded share of the borrowers at risk in default."""
-    mart = jobs.build_taxi_mart(Batch.scratch(spark, data_dir, month))
+    batch = Batch.scratch(spark, data_dir, month)
+    mart = jobs.build_taxi_mart(batch, jobs.classed_slices(batch))
     return pick(mart, "row_id scenario licence_id amount at_risk defaulted ia crm stressed_rw stressed_rwa")
 
 
 def unsecured_book_summary(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """The stressed unsecured book by asset class and business unit."""
     batch = Batch.scratch(spark, data_dir, month)
-    jobs.build_unsecured_mart(batch)
+    jobs.build_unsecured_mart(batch, jobs.classed_slices(batch))
     return jobs.report_unsecured_book(batch)
 
 
 def taxi_book_summary(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """The stressed taxi book by asset class and business unit."""
     batch = Batch.scratch(spark, data_dir, month)
-    jobs.build_taxi_mart(batch)
+    jobs.build_taxi_mart(batch, jobs.classed_slices(batch))
     return jobs.report_taxi_book(batch)
+
+
+def side_book_run(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
+    """The unsecured and taxi books of the adjusted fact under four scenarios, with their loan attributes."""
+    batch = _with_stored_facts(spark, data_dir, month)
+    marts = concurrently(spark, lambda: jobs.build_unsecured_mart(batch), lambda: jobs.build_taxi_mart(batch))
+    return pick(
+        union_tagged(dict(zip(("UNSECURED", "TAXI"), marts)), "book"),
+        """source row_id slot scenario book amount rwa product days_past_due bucket allowance unit_group exclusion
+        loan_deleted eligible band new_bucket at_risk defaulted crm crm_npl ca ia ead stressed_rwa rwa_npl""",
+    )
+
+
+def allowance_shortfall(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
+    """The extra provision that mortgages and unsecured loans need in each supervisory scenario."""
+    batch = _with_stored_facts(spark, data_dir, month)
+    concurrently(spark, lambda: jobs.build_stress_mart(batch, ST), lambda: jobs.build_unsecured_mart(batch))
+    return jobs.report_allowance_shortfall(batch)
+
+
+def npl_rwa_grid(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
+    """The capital assessment's secured and clean non-performing risk-weighted amounts by asset class and unit."""
+    return jobs.report_npl_rwa_grid(Batch.scratch(spark, data_dir, month), ICAAP)

@@ -7,14 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from ballast.exposures.scope import sums_by_level
-from ballast.functions.expressions import derive, sum_present
-from ballast.operators.reshape import unpivot_groups
+from ballast.functions.expressions import derive, literal, one_of, sum_present
+from ballast.operators.reshape import union_tagged, unpivot_groups
 from ballast.operators.totals import subtotals, summarize
-from ballast.stress.methods import MEASURES
+from ballast.stress.methods import MEASURES, NPL_RWA_PARTS
+from ballast.stress.parameters import BASE
+from ballast.stress.programmes import RATED_UNITS
 
 ACTUALS = ("amount", "rwa")
 _MART_MEASURES = (*ACTUALS, "actual_ead", *MEASURES)
 
+# Reports show the units that have rates of their own, and fold all others, stray codes included, into one.
+OTHER_UNIT = "OTHER"
+_REPORTING_UNIT = f"IF({one_of('unit', RATED_UNITS)}, unit, '{OTHER_UNIT}')"
+
 LTV_PERCENTS = (50, 75, 90, 99)
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 2_000
@@ -57,6 +63,46 @@ def side_book_summary(in_scope: DataFrame, measures: Sequence[str]) -> DataFrame
     return summarize(in_scope, ["asset_class", "unit", "scenario"], [*ACTUALS, *measures], row_count="count(*)")
 
 
+def allowance_shortfall(mart: DataFrame, unsecured_mart: DataFrame) -> DataFrame:
+    """The stressed allowances of solo mortgages and eligible unsecured loans, less the allowance held today.
+
+    A loan's allowance stands on each of its rows. ``slice_allowance`` sums it as it stands, and ``actual_allowance``
+    shares it out so that each loan counts once. Rows are summed per loan first, so a large account stays small.
+    """
+    shared = ("scenario", "loan_id", "asset_class", f"{_REPORTING_UNIT} AS unit", "allowance")
+    books = {
+        "MORTGAGE": mart.where("solo AND segment = 'MORTGAGE'").selectExpr(*shared, "ia"),
+        "UNSECURED": unsecured_mart.where("eligible").selectExpr(*shared, "ca", "ca_unmigrated"),
+    }
+    stressed = ("ia", "ca", "ca_unmigrated")
+    by_loan = summarize(
+        union_tagged(books, "book").where(f"scenario <> '{BASE}'"),
+        ["book", "scenario", "loan_id", "asset_class", "unit"],
+        stressed,
+        row_count="count(*)",
+        slice_allowance="sum(allowance)",
+    )
+    loan_rows = "sum(row_count) OVER (PARTITION BY loan_id, book, scenario)"
+    totals = subtotals(
+        derive(by_loan, actual_allowance=f"slice_allowance / {loan_rows}"),
+        ["book", "scenario"],
+        {False: ["asset_class", "unit"], True: []},
+        ["row_count", "slice_allowance", "actual_allowance", *stressed],
+        label="is_total",
+    )
+    return derive(totals, shortfall="coalesce(ia, 0) + coalesce(ca, 0) - coalesce(actual_allowance, 0)")
+
+
+def npl_rwa_grid(mart: DataFrame) -> DataFrame:
+    """Consolidated performing and non-performing risk-weighted amounts, and the latter's parts, by class and unit."""
+    measures = ("stressed_rwa", "rwa_npl", *NPL_RWA_PARTS)
+    keys = ["scenario", "asset_class", "unit"]
+    cells = summarize(derive(mart.where("consolidated"), unit=_REPORTING_UNIT), keys, measures)
+    figures = unpivot_groups(cells, keys, ({"measure": literal(name), "figure": name} for name in measures))
+    by_unit = {unit.lower(): f"sum(IF(unit = '{unit}', figure, NULL))" for unit in (*RATED_UNITS, OTHER_UNIT)}
+    return summarize(figures, ["scenario", "measure", "asset_class"], **by_unit, total="sum(figure)")
+
+
 def securities_extract(mart: DataFrame, scenario: str = "mild") -> DataFrame:
     """Consolidated available-for-sale securities and repos with one scenario's figures."""
     rows = mart.where(f"consolidated AND (startswith(product, 'AFS') OR product = 'REPO') AND scenario = '{scenario}'")

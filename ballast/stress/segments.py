@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ballast.functions.expressions import derive, first_match, holds, map_values, one_of, sum_present
+from ballast.exposures.fact import FACT_KEY
+from ballast.functions.expressions import derive, first_match, holds, map_values, named, one_of, sum_present
 from ballast.operators.joins import lookup
 from ballast.operators.ranking import lowest_per_key
 from ballast.operators.totals import summarize
@@ -20,10 +21,18 @@ STANDARD_SEGMENTS = {
     "DERIVATIVE": ("DERIVATIVE",),
 }
 
-LOAN_ATTRIBUTES = ("loan_id", "loan_class", "bucket", "dsr", "allowance", "taxi", "unsecured")
+# What the marts carry of an exposure's loan, and its name in the loan fact where that differs.
+LOAN_ATTRIBUTES = {
+    **{name: name for name in "loan_id loan_class bucket days_past_due dsr allowance unit_group exclusion".split()},
+    "loan_product": "product",
+    "loan_deleted": "deleted",
+    "taxi": "taxi",
+    "unsecured": "unsecured",
+}
 
-# What the side books keep of a slice.
-SIDE_BOOK_COLUMNS = "row_id account_id portfolio asset_class unit consolidated amount ccf rw rwa"
+# What the side books keep of an exposure, beside its key, and of its loan.
+_SIDE_BOOK_COLUMNS = "account_id portfolio asset_class unit consolidated amount ccf rw rwa".split()
+_SIDE_BOOK_LOAN_COLUMNS = "account_id loan_id product days_past_due bucket allowance unit_group exclusion".split()
 
 CONCENTRATION_LISTS = ("MAINLAND", "INDUSTRY")
 # Industry codes of property development and property investment.
@@ -51,24 +60,41 @@ def attach_loans(rows: DataFrame, loan_fact: DataFrame, also: DataFrame | None =
 
     ``also`` is another table with one row per account, which is added in the same shuffle of ``rows``.
     """
-    accounts = loan_fact.selectExpr("account_id", *LOAN_ATTRIBUTES)
+    accounts = loan_fact.select("account_id", *named(**LOAN_ATTRIBUTES))
     if also is not None:
         accounts = accounts.join(also, "account_id", "full")
     return derive(lookup(rows, accounts, "account_id"), taxi=holds("taxi"), unsecured=holds("unsecured"))
 
 
+def row_key(rows: DataFrame) -> list[str]:
+    """The columns that tell rows apart: the fact's key, of which warehouse slices have only ``row_id``."""
+    return [name for name in FACT_KEY if name in rows.columns]
+
+
+def side_book(rows: DataFrame, loans: DataFrame, *also: str) -> DataFrame:
+    """The exposures of some ``loans`` of the loan fact; ``eligible`` ones are consolidated and under no exclusion."""
+    attributes = loans.selectExpr(*_SIDE_BOOK_LOAN_COLUMNS, "deleted AS loan_deleted", *also)
+    book = lookup(rows.selectExpr(*row_key(rows), *_SIDE_BOOK_COLUMNS), attributes, "account_id", how="inner")
+    return derive(book, eligible="consolidated AND exclusion IS NULL")
+
+
 def _listed_accounts(side_lists: DataFrame) -> DataFrame:
     return side_lists.where(f"{one_of('list_name', CONCENTRATION_LISTS)} AND account_id IS NOT NULL")
 
 
-def tag_concentrations(rows: DataFrame, side_lists: DataFrame) -> DataFrame:
-    """Add the account's ``mainland_code`` and ``industry_code``, and whether the industry is ``property``."""
+def tag_concentrations(rows: DataFrame, side_lists: DataFrame, also: DataFrame | None = None) -> DataFrame:
+    """Add the account's ``mainland_code`` and ``industry_code``, and whether the industry is ``property``.
+
+    ``also`` is another table with one row per account, which is added in the same shuffle of ``rows``.
+    """
     codes = {
         f"{name.lower()}_code": f"min_by(code, IF(list_name = '{name}', {_ENTRY_ORDER}, NULL))"
         for name in CONCENTRATION_LISTS
     }
-    tagged = lookup(rows, summarize(_listed_accounts(side_lists), ["account_id"], **codes), "account_id")
-    return derive(tagged, property=holds(one_of("industry_code", PROPERTY_CODES)))
+    accounts = summarize(_listed_accounts(side_lists), ["account_id"], **codes)
+    if also is not None:
+        accounts = accounts.join(also, "account_id", "full")
+    return derive(lookup(rows, accounts, "account_id"), property=holds(one_of("industry_code", PROPERTY_CODES)))
 
 
 def segment_reverse(tagged: DataFrame) -> DataFrame:

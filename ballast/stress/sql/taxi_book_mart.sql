@@ -1,14 +1,6 @@
-SELECT row_id, scenario, licence.licence_id, amount,
-    (
-        CASE scenario
-            WHEN 'mild' THEN licence.dsr_mild WHEN 'medium' THEN licence.dsr_medium
-            WHEN 'severe' THEN licence.dsr_severe
-        END >= CASE licence.borrower_type WHEN 'INVESTOR' THEN 1.0 WHEN 'OWNER' THEN 0.7 END
-    ) IS TRUE AS at_risk,
-    at_risk AND md5('45|' || row_id || '|' || scenario) < '4' AS defaulted,
-    CASE WHEN defaulted THEN if(scenario = 'severe', licence.unsecured_50, licence.unsecured_20) END AS ia,
-    CASE WHEN defaulted THEN amount - ia ELSE amount END AS crm,
-    CASE WHEN defaulted THEN 150 ELSE rw END AS stressed_rw,
-    CASE WHEN defaulted THEN 1.5 * crm ELSE rwa END AS stressed_rwa
-FROM ({{segment_standard}}) JOIN exposures USING (row_id) JOIN loans USING (loan_id) CROSS JOIN ({{scenario_names}})
-WHERE taxi
+WITH taxis AS (
+    SELECT row_id, amount, rw, rwa, licence
+    FROM ({{segment_standard}}) JOIN exposures USING (row_id) JOIN loans USING (loan_id)
+    WHERE taxi
+)
+FROM ({{taxi_defaults(taxis)}})

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from ballast.functions.draws import uniform_draw
-from ballast.functions.expressions import derive, holds, literal, pick, recode
-from ballast.operators.joins import lookup
+from ballast.functions.expressions import derive, holds, literal, recode
 from ballast.operators.reshape import unpivot_groups
 from ballast.stress.methods import UNCOVERED_NPL_WEIGHT
-from ballast.stress.segments import SIDE_BOOK_COLUMNS
+from ballast.stress.segments import row_key, side_book
 
 # The debt-service ratio, as a fraction, from which each type of borrower is at risk.
 DSR_THRESHOLDS = {"INVESTOR": 1.0, "OWNER": 0.7}
@@ -27,10 +26,9 @@ _SCENARIOS = (
 )
 
 
-def taxi_book(slices: DataFrame, loan_fact: DataFrame) -> DataFrame:
-    """The slices of taxi loans, each with its loan's ``licence``."""
-    loans = pick(loan_fact.where("taxi"), "account_id licence")
-    return lookup(pick(slices, SIDE_BOOK_COLUMNS), loans, "account_id", how="inner")
+def taxi_book(rows: DataFrame, loan_fact: DataFrame) -> DataFrame:
+    """The exposures of taxi loans, each with its loan's attributes and ``licence``."""
+    return side_book(rows, loan_fact.where("taxi"), "licence")
 
 
 def stress_taxi(book: DataFrame, share: float = DEFAULT_SHARE, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -43,7 +41,8 @@ def stress_taxi(book: DataFrame, share: float = DEFAULT_SHARE, seed: int = DEFAU
         licence_id="licence.licence_id",
         at_risk=holds(f"_dsr >= {recode('licence.borrower_type', DSR_THRESHOLDS)}"),
     )
-    drawn = derive(exposed, defaulted=f"at_risk AND {uniform_draw(seed, 'row_id', 'scenario')} < {literal(share)}")
+    draw = uniform_draw(seed, *row_key(book), "scenario")
+    drawn = derive(exposed, defaulted=f"at_risk AND {draw} < {literal(share)}")
     return derive(
         drawn,
         ia="IF(defaulted, _uncovered, NULL)",

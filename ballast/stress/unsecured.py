@@ -9,13 +9,12 @@ from pyspark.sql import DataFrame
 
 from ballast.codes import CONVERSION
 from ballast.functions.draws import uniform_draw
-from ballast.functions.expressions import bucket_ranges, derive, first_match, literal, pick, recode
-from ballast.operators.joins import lookup
+from ballast.functions.expressions import bucket_ranges, derive, first_match, literal, recode
 from ballast.operators.ranking import rank_in_group
 from ballast.operators.reshape import unpivot_groups
 from ballast.stress.methods import UNCOVERED_NPL_WEIGHT
 from ballast.stress.parameters import BASE, SCENARIOS, Cell
-from ballast.stress.segments import SIDE_BOOK_COLUMNS
+from ballast.stress.segments import row_key, side_book
 
 # What a rise in interest rates does to debt service, the ratios assumed where none is known, and the bands.
 DSR_SHOCK = 1.3703
@@ -54,11 +53,9 @@ RATE_CELLS = (*_DEFAULT_RATES.values(), *_GROWTH.values())
 UNSECURED_MEASURES = ("crm", "crm_npl", "ca", "ead", "stressed_rwa", "rwa_npl")
 
 
-def unsecured_book(slices: DataFrame, loan_fact: DataFrame) -> DataFrame:
-    """The slices of unsecured personal loans; ``eligible`` ones are consolidated and under no exclusion."""
-    loans = pick(loan_fact.where("unsecured"), "account_id product bucket dsr exclusion")
-    book = lookup(pick(slices, SIDE_BOOK_COLUMNS), loans, "account_id", how="inner")
-    return derive(book, eligible="consolidated AND exclusion IS NULL")
+def unsecured_book(rows: DataFrame, loan_fact: DataFrame) -> DataFrame:
+    """The exposures of unsecured personal loans, each with its loan's attributes and ``dsr``."""
+    return side_book(rows, loan_fact.where("unsecured"), "dsr")
 
 
 def stress_debt_service(book: DataFrame, shock: float = DSR_SHOCK) -> DataFrame:
@@ -84,8 +81,9 @@ def migrate_delinquency(banded: DataFrame, quotas: Quotas = MIGRATION_QUOTAS, se
     """
     strata = {f"band = {band} AND bucket = {literal(bucket)}": targets for (band, bucket), targets in quotas.items()}
     in_play = f"eligible AND ({' OR '.join(strata)})"
-    drawn = derive(banded.where(in_play), _draw=uniform_draw(seed, "row_id"))
-    ranked = rank_in_group(drawn, ["band", "bucket"], "_draw, row_id", f"int(_draw * {DRAW_CHUNKS})")
+    key = row_key(banded)
+    drawn = derive(banded.where(in_play), _draw=uniform_draw(seed, *key))
+    ranked = rank_in_group(drawn, ["band", "bucket"], ", ".join(["_draw", *key]), f"int(_draw * {DRAW_CHUNKS})")
     by_stratum = " ".join(f"WHEN {stratum} THEN {_deal(targets)}" for stratum, targets in strata.items())
     moved = derive(ranked, new_bucket=f"CASE {by_stratum} END").drop("_draw", "position", "group_size")
     return moved.unionByName(derive(banded.where(f"({in_play}) IS NOT TRUE"), new_bucket="bucket"))
@@ -95,10 +93,11 @@ def stress_unsecured(book: DataFrame, rates: Mapping[Cell, float | None], bucket
     """One row per slice and scenario. Defaults are written off in full through ``ca``, the collective allowance.
 
     ``rates`` holds the values of ``RATE_CELLS``, and the column ``bucket`` sets a row's default rate. The base
-    scenario, and loans that are past due already, keep their actual figures.
+    scenario, and loans that are past due already, keep their actual figures. ``ca_unmigrated`` is the allowance at
+    the rate of the row's actual bucket.
     """
-    default_rate = recode(bucket, {name: rates[cell] for name, cell in _DEFAULT_RATES.items()}, otherwise="1D")
-    rated = derive(book, _rate=default_rate, _conversion=CONVERSION)
+    default_rates = {name: rates[cell] for name, cell in _DEFAULT_RATES.items()}
+    rated = derive(book, _rate=recode(bucket, default_rates, otherwise="1D"), _conversion=CONVERSION)
     scenarios = (
         {"scenario": literal(scenario), "_grown": f"amount * (1 + {literal(rates[cell])})"}
         for scenario, cell in _GROWTH.items()
@@ -114,4 +113,5 @@ def stress_unsecured(book: DataFrame, rates: Mapping[Cell, float | None], bucket
         ead=f"IF({held}, amount, crm + crm_npl - ca) * _conversion",
         stressed_rwa=f"IF({held}, rwa, crm * _conversion * rw / 100)",
         rwa_npl=f"(crm_npl - ca) * {UNCOVERED_NPL_WEIGHT} * _conversion",
+        ca_unmigrated=f"IF({held}, NULL, _grown * {recode('bucket', default_rates, otherwise='1D')} * _conversion)",
     ).drop("_rate", "_conversion", "_grown")

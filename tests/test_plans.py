@@ -1,20 +1,43 @@
 """The plans of the heaviest jobs, as they will be when no lookup is small enough to broadcast."""
 
 import re
+from itertools import takewhile
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.types import StructType
 
-from ballast import execution
 from ballast.batch import Batch
 from ballast.disclosure import jobs as disclosure
 from ballast.exposures import jobs as exposures
+from ballast.functions.expressions import derive
+from ballast.sources import schemas
+from ballast.sources.inputs import Inputs
+from ballast.sources.store import exported
 from ballast.specifications import statement
 from ballast.stress import jobs as stress
-from ballast.stress.programmes import ST
-from tests.support import assert_same_rows, run_sql
+from ballast.stress import queries as stress_queries
+from ballast.stress import reports
+from ballast.stress.programmes import RST, ST
+from tests.support import assert_same_rows, final_plan, run_sql, write_table
 
 WITHOUT_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
+# What each stored fact adds to the columns before it. Readers of the CSV export rely on this order.
+FACT_COLUMNS = """
+    warehouse_orig_portfolio warehouse_portfolio warehouse_short_term warehouse_orig_rw warehouse_rw warehouse_amount
+    warehouse_rwa adjustment reclassified reclassified_portfolio reclassified_rwa deleted elim_combined
+    elim_consolidated adjusted slot source issuing_bank_id maturity level ledger_item ledger_nature notional solo_book
+    consolidated solo slices allocated real_estate unit guarantor_id currency_group notch basis proxy symbol
+    known asset_class debt_security
+""".split()
+DISCLOSURE_COLUMNS = """
+    side origin exposure branch_maturity account_maturity facility_maturity card_maturity maturity_source
+    sector quality rule years
+""".split()
+TAG_COLUMNS = ["mainland_code", "industry_code", "cmv", "property"]
+
 
 def planned(df):
     return df._jdf.queryExecution().executedPlan().toString()
@@ -34,15 +57,81 @@ def test_generated_methods_are_small_enough_to_be_compiled(spark, tiny_data, con
     assert max(stages.apply(n)._3().maxMethodCodeSize() for n in range(stages.size())) <= 8000
 
 
+def path_to_exposures(node):
+    """The operators from the top of a physical plan down to its scan of the warehouse's slices."""
+    if node.nodeName().startswith("Scan parquet"):
+        return [node] if "as_of" in node.toString() else None
+    below = (path_to_exposures(node.children().apply(n)) for n in range(node.children().size()))
+    return next(([node, *path] for path in below if path), None)
+
+
+def fact_side(df):
+    return [node.simpleString(999) for node in path_to_exposures(df._jdf.queryExecution().executedPlan())]
+
+
+def test_the_rating_waterfall_shuffles_the_exposures_four_times(spark, tiny_data, configure):
+    configure(WITHOUT_BROADCAST | {"spark.sql.adaptive.enabled": "false"})
+    steps = fact_side(exposures.rated_slices(Batch.scratch(spark, tiny_data)))
+    assert sum(step.startswith("Exchange") for step in steps) == 4
+
+
+@pytest.mark.parametrize("query", [stress_queries.stress_bank, stress_queries.stress_mortgage])
+def test_other_segments_are_dropped_before_any_join(spark, tiny_data, configure, query):
+    configure(WITHOUT_BROADCAST | {"spark.sql.adaptive.enabled": "false"})
+    below_joins = takewhile(lambda step: "Join" not in step, reversed(fact_side(query(spark, tiny_data))))
+    assert any(step.startswith("Filter") and "CASE WHEN" in step for step in below_joins)
+
+
+def test_the_reverse_programmes_split_a_hot_account_without_being_forced(spark, data_root, tmp_path, configure):
+    for name in ("collateral", "ratings", "side_lists", "master_scale", "stress_parameters"):
+        write_table(tmp_path, name, pq.read_table(data_root / "sf0.01" / f"{name}.parquet"))
+    slices = Inputs(spark, str(data_root / "sf0.01"))["exposures"]
+    hot = {name: f"IF(row_id % 2 = 0, 'REPO', {name})" for name in ("account_id", "product")}
+    derive(slices, **hot).repartition(8).write.parquet(str(tmp_path / "exposures.parquet"))
+    configure(
+        WITHOUT_BROADCAST
+        | {
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.shuffle.partitions": "8",
+        }
+    )
+    mart = stress.stress_mart(Batch.scratch(spark, str(tmp_path)), RST)
+    extract = reports.securities_extract(mart)
+    for report in (reports.cross_summary(mart, "segment"), extract.select("stressed_rwa"), extract.select("crm")):
+        by_account = re.findall(r"SortMergeJoin\S* \[if \(isnull\(account_id", final_plan(report))
+        assert by_account and all("skew=true" in join for join in by_account)
+
+
 @pytest.fixture
-def large_batch(spark, tiny_data, configure, monkeypatch):
+def large_batch(spark, tiny_data, configure):
     configure(WITHOUT_BROADCAST)
-    monkeypatch.setattr(execution, "BROADCAST_SOURCE_BYTES", 0)
     return Batch.scratch(spark, tiny_data)
 
 
-def test_the_facts_are_the_same_by_way_of_narrow_rows(large_batch, tiny_data):
-    builds = {"exposure_fact": exposures.build_exposure_fact, "spread_risk_fact": disclosure.build_spread_risk_fact}
-    for name, build in builds.items():
+def test_stored_facts_scan_the_warehouse_once_and_keep_their_layout(large_batch, tiny_data, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_plan(writer, *args, **options):
+        plans.append(planned(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_plan)
+    facts = {
+        "exposure_fact": exposures.build_exposure_fact(large_batch),
+        "spread_risk_fact": disclosure.build_spread_risk_fact(large_batch),
+    }
+    assert len(re.findall(r"FileScan.*IsNotNull\(as_of\)", "\n".join(plans))) == 1
+    for name, fact in facts.items():
         expected = run_sql(tiny_data, statement(name))
-        assert_same_rows(build(large_batch).select(*expected.column_names).toArrow(), expected)
+        assert_same_rows(fact.select(*expected.column_names).toArrow(), expected)
+
+    stress.build_tagged_fact(large_batch)
+    stress.review_tagged_fact(large_batch)
+    export = large_batch.store.path(exported(stress.TAGGED_FACT), large_batch.month)
+    assert facts["exposure_fact"].columns == StructType.fromDDL(schemas.EXPOSURES).names + FACT_COLUMNS
+    assert facts["spread_risk_fact"].columns == facts["exposure_fact"].columns + DISCLOSURE_COLUMNS
+    assert large_batch.spark.read.csv(export, header=True).columns == facts["exposure_fact"].columns + TAG_COLUMNS
