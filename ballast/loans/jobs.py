@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from ballast.batch import Batch
 from ballast.loans import debt_service, fact
 
+DSR_SHEETS = "raw/dsr_sheets"
 DSR_CORRECTIONS = "raw/dsr_corrections"
 LOAN_FACT = "fact/loans"
 NPL_RATIOS = "mart/npl_ratios"
@@ -17,14 +18,20 @@ def _sheet_corrections(batch: Batch) -> DataFrame:
     return debt_service.import_corrections(batch["sheet_rows"])
 
 
-def import_dsr_corrections(batch: Batch, csv_path: str | None = None) -> DataFrame:
-    """Store the month's debt-service corrections, from the sheet lines or else from CSV files at ``csv_path``."""
-    rows = debt_service.import_corrections_csv(batch.spark, csv_path) if csv_path else _sheet_corrections(batch)
-    return batch.write(DSR_CORRECTIONS, rows)
+def import_dsr_sheets(batch: Batch) -> DataFrame:
+    """Store the debt-service corrections on the month's sheets as a typed table."""
+    return batch.write(DSR_SHEETS, _sheet_corrections(batch))
+
+
+def import_dsr_corrections(batch: Batch, csv_path: str) -> DataFrame:
+    """Store further corrections from CSV files. They add to those on the sheets, and replace an earlier import."""
+    return batch.write(DSR_CORRECTIONS, debt_service.import_corrections_csv(batch.spark, csv_path))
 
 
 def _derive_fact(batch: Batch) -> DataFrame:
-    corrections = batch.stored_or(DSR_CORRECTIONS, _sheet_corrections)
+    corrections = _sheet_corrections(batch)
+    if batch.store.has(DSR_CORRECTIONS, batch.month):
+        corrections = debt_service.unite_corrections(corrections, batch.store.read(DSR_CORRECTIONS, batch.month))
     return fact.loan_fact(batch["loans"], corrections, batch["applications"], batch["side_lists"], batch["collateral"])
 
 

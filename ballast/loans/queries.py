@@ -9,33 +9,33 @@ from pyspark.sql import DataFrame, SparkSession
 from ballast.batch import DEFAULT_MONTH, Batch
 from ballast.functions.expressions import pick
 from ballast.loans import books, debt_service, jobs
-from ballast.sources.inputs import Inputs
 
 
-def dsr_sheet_import(spark: SparkSession, data_dir: str) -> DataFrame:
+def dsr_sheet_import(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """The hand-keyed debt-service corrections, typed."""
-    return jobs.import_dsr_corrections(Batch.scratch(spark, data_dir))
+    return jobs.import_dsr_sheets(Batch.scratch(spark, data_dir, month))
 
 
-def classify_wholesale_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_wholesale_loans(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """Each wholesale loan's class and business unit."""
-    inputs = Inputs(spark, data_dir)
-    classed = books.classify_wholesale(inputs["loans"], inputs["side_lists"])
+    batch = Batch.scratch(spark, data_dir, month)
+    classed = books.classify_wholesale(batch["loans"], batch["side_lists"])
     return pick(classed, "loan_id account_id loan_class unit unit_group")
 
 
-def classify_retail_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_retail_loans(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """Each retail loan's account key, product group and flags."""
-    classed = books.classify_retail(Inputs(spark, data_dir)["loans"])
+    batch = Batch.scratch(spark, data_dir, month)
+    classed = books.classify_retail(batch["loans"])
     return pick(classed, "loan_id account_id deleted unit_group unsecured exclusion")
 
 
-def attach_debt_service(spark: SparkSession, data_dir: str) -> DataFrame:
+def attach_debt_service(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """Each retail loan's debt-service ratio, tenor and grade."""
-    inputs = Inputs(spark, data_dir)
-    retail = inputs["loans"].where("book = 'RETAIL'")
-    corrections = debt_service.import_corrections(inputs["sheet_rows"])
-    attached = debt_service.attach_debt_service(retail, corrections, inputs["applications"])
+    batch = Batch.scratch(spark, data_dir, month)
+    retail = batch["loans"].where("book = 'RETAIL'")
+    corrections = debt_service.import_corrections(batch["sheet_rows"])
+    attached = debt_service.attach_debt_service(retail, corrections, batch["applications"])
     return pick(attached, "loan_id application_id dsr tenor grade")
 
 

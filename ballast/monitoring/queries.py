@@ -7,36 +7,38 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ballast.batch import DEFAULT_MONTH
+from ballast.batch import DEFAULT_MONTH, Batch
+from ballast.exposures.jobs import month_slices
 from ballast.exposures.scope import reporting_scope
 from ballast.functions.months import previous_month
 from ballast.monitoring import breakeven, concentration, movement
-from ballast.sources.inputs import Inputs
 
 
 def month_on_month_movement(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """Each account in two consecutive snapshots, in columns named after the months."""
     prior, current = (calendar.Month(day.month).name.lower() for day in (previous_month(month), month))
-    return movement.month_on_month(Inputs(spark, data_dir)["exposures"], month, (prior, current))
+    batch = Batch.scratch(spark, data_dir, month)
+    return movement.month_on_month(batch["exposures"], month, (prior, current))
 
 
-def distinct_obligor_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_obligor_estimates(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """About how many customers and accounts stand behind each month's exposures."""
-    return movement.distinct_obligors(Inputs(spark, data_dir)["exposures"])
+    batch = Batch.scratch(spark, data_dir, month)
+    return movement.distinct_obligors(batch["exposures"])
 
 
 def group_concentration_ranking(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """All borrower groups ranked by consolidated exposure."""
-    return concentration.rank_obligors(reporting_scope(Inputs(spark, data_dir).slices(month)))
+    return concentration.rank_obligors(reporting_scope(month_slices(Batch.scratch(spark, data_dir, month))))
 
 
 def guarantee_groups(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """The groups of customers that company guarantees connect."""
-    inputs = Inputs(spark, data_dir)
-    return concentration.guarantee_groups(inputs.slices(month), inputs["collateral"])
+    batch = Batch.scratch(spark, data_dir, month)
+    return concentration.guarantee_groups(month_slices(batch), batch["collateral"])
 
 
 def mortgage_breakeven_shock(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """The falls in property prices that would leave given shares of each entity's mortgages uncovered."""
-    inputs = Inputs(spark, data_dir)
-    return breakeven.breakeven_shock(inputs.slices(month), inputs["collateral"])
+    batch = Batch.scratch(spark, data_dir, month)
+    return breakeven.breakeven_shock(month_slices(batch), batch["collateral"])

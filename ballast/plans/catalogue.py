@@ -20,11 +20,15 @@ SNAPSHOT = "input_snapshot"
 
 @dataclass(frozen=True)
 class Job:
-    """A unit of work for one month. The first of its ``outputs`` is its main result."""
+    """A unit of work for one month. The first of its ``outputs`` is its main result.
+
+    ``watches`` names tables that no job writes and that may be absent, but make this job due when they change.
+    """
 
     run: Callable[[Batch], object]
     outputs: tuple[str, ...]
     needs: tuple[str, ...] = ()
+    watches: tuple[str, ...] = ()
 
 
 def _job(run: Callable[[Batch], object], *outputs: str, after: str = SNAPSHOT) -> Job:
@@ -48,24 +52,28 @@ def _programme_jobs(name: str, programme: Programme) -> dict[str, Job]:
         ),
         f"{name}_reports": _job(
             partial(stress.report_programme, programme=programme),
-            *_with_exports(tables.summary, tables.cross_summary, tables.headline_totals),
+            *_with_exports(tables.summary, tables.cross_summary, tables.headline_totals, tables.npl_rwa_grid),
             after=f"{name}_mart",
         ),
     }
 
 
 _EXPOSURE_JOBS = {
-    SNAPSHOT: Job(exposures.snapshot_inputs, (exposures.RAW_EXPOSURES, *map(raw_table, exposures.UNDATED_INPUTS))),
+    SNAPSHOT: Job(
+        exposures.snapshot_inputs,
+        (exposures.RAW_EXPOSURES, *map(raw_table, exposures.UNDATED_INPUTS), exposures.UNUSABLE_SHEETS),
+    ),
     "branch_sheets": _job(exposures.import_branch_sheets, *exposures.BRANCH_TABLES.values()),
     "duplicate_slices": _job(exposures.list_duplicate_slices, exposures.DUPLICATE_SLICES),
     "exposure_fact": _job(exposures.build_exposure_fact, exposures.EXPOSURE_FACT),
     "on_balance_report": _job(exposures.report_on_balance, exposures.ON_BALANCE_REPORT, after="exposure_fact"),
     "off_balance_report": _job(exposures.report_off_balance, exposures.OFF_BALANCE_REPORT, after="exposure_fact"),
     "derivative_report": _job(exposures.report_derivatives, exposures.DERIVATIVE_REPORT, after="exposure_fact"),
+    "adjustment_bridge": _job(exposures.report_adjustment_bridge, exposures.ADJUSTMENT_BRIDGE, after="exposure_fact"),
 }
 
 _LOAN_JOBS = {
-    "loan_fact": _job(loans.build_loan_fact, loans.LOAN_FACT),
+    "loan_fact": Job(loans.build_loan_fact, (loans.LOAN_FACT,), (SNAPSHOT,), watches=(loans.DSR_CORRECTIONS,)),
     "npl_ratios": _job(loans.build_npl_ratios, loans.NPL_RATIOS, after="loan_fact"),
     "npl_collateral_report": _job(
         loans.report_npl_collateral, *_with_exports(loans.NPL_COLLATERAL_REPORT), after="loan_fact"
@@ -76,12 +84,17 @@ _STRESS_JOBS = {
     **_programme_jobs("stress_test", ST),
     **_programme_jobs("capital_assessment", ICAAP),
     **_programme_jobs("branch_stress", BRANCH),
-    "unsecured_book_mart": _job(stress.build_unsecured_mart, stress.UNSECURED_MART, after="loan_fact"),
+    "unsecured_book_mart": _job(stress.build_unsecured_mart, stress.UNSECURED_MART, after="exposure_fact loan_fact"),
     "unsecured_book_summary": _job(
         stress.report_unsecured_book, *_with_exports(stress.UNSECURED_SUMMARY), after="unsecured_book_mart"
     ),
-    "taxi_book_mart": _job(stress.build_taxi_mart, stress.TAXI_MART, after="loan_fact"),
+    "taxi_book_mart": _job(stress.build_taxi_mart, stress.TAXI_MART, after="exposure_fact loan_fact"),
     "taxi_book_summary": _job(stress.report_taxi_book, *_with_exports(stress.TAXI_SUMMARY), after="taxi_book_mart"),
+    "allowance_shortfall": _job(
+        stress.report_allowance_shortfall,
+        *_with_exports(stress.ALLOWANCE_SHORTFALL),
+        after="stress_test_mart unsecured_book_mart",
+    ),
     "tagged_fact": _job(stress.build_tagged_fact, stress.TAGGED_FACT, after="exposure_fact"),
     "tagged_fact_review": _job(
         stress.review_tagged_fact,

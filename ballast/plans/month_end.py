@@ -26,10 +26,11 @@ def with_prerequisites(names: Iterable[str], jobs: Mapping[str, Job] = JOBS) ->
 
 
 def is_finished(batch: Batch, name: str, jobs: Mapping[str, Job] = JOBS) -> bool:
-    """Whether the job's outputs are all stored, and were written after those of the jobs it needs."""
+    """Whether the job's outputs are all stored, and were written after all that it builds on."""
     written = [batch.store.stored_at(table, batch.month) for table in jobs[name].outputs]
     sources = [batch.store.stored_at(table, batch.month) for need in jobs[name].needs for table in jobs[need].outputs]
-    return None not in written + sources and min(written) >= max(sources, default=0)
+    watched = [batch.store.stored_at(table, batch.month) or 0 for table in jobs[name].watches]
+    return None not in written + sources and min(written) >= max(sources + watched, default=0)
 
 
 def run_month(batch: Batch, names: Iterable[str] = MONTH_END, jobs: Mapping[str, Job] = JOBS) -> list[str]:

@@ -100,3 +100,11 @@ def test_the_exported_tagged_fact_reads_back_as_stored(spark, closed_month):
     stored = closed_month.store.read(stress.TAGGED_FACT, JUNE)
     export = read_csv(spark, closed_month.store.path(exported(stress.TAGGED_FACT), JUNE), stored.schema)
     assert_same_rows(export.toArrow(), stored.toArrow())
+
+
+@pytest.mark.parametrize(("flag", "side_mart"), [("unsecured", stress.UNSECURED_MART), ("taxi", stress.TAXI_MART)])
+def test_the_side_books_reconcile_with_the_stress_mart(closed_month, flag, side_mart):
+    actuals = "source row_id slot scenario amount rwa days_past_due allowance unit_group exclusion loan_deleted".split()
+    marked = closed_month.store.read(stress.ProgrammeTables.of(ST).mart, JUNE).where(flag).select(*actuals).toArrow()
+    assert marked.num_rows
+    assert_same_rows(closed_month.store.read(side_mart, JUNE).select(*actuals).toArrow(), marked)

@@ -8,7 +8,9 @@ from pyspark.errors import PySparkException
 
 from ballast import execution, session
 from ballast.batch import Batch
-from ballast.sources import schemas, sheets, snapshots
+from ballast.exposures import feeds
+from ballast.loans.queries import classify_retail_loans
+from ballast.sources import files, schemas, sheets, snapshots
 from ballast.sources.csv_files import read_csv
 from ballast.sources.inputs import Inputs
 from ballast.sources.store import Store, exported
@@ -41,6 +43,30 @@ def test_a_stopped_write_never_counts_as_stored(spark, store):
     assert store.write_once("raw/t", JUNE, spark.range(1))
 
 
+def test_a_failed_replace_leaves_the_old_month_readable(spark, store):
+    store.write("raw/t", JUNE, spark.range(1))
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        store.write("raw/t", JUNE, spark.range(1).selectExpr("IF(id = 0, raise_error('stopped'), id) AS id"))
+    assert values(store.read("raw/t", JUNE), "id") == [0]
+
+
+def test_a_replace_that_stops_between_its_moves_loses_nothing(spark, store, monkeypatch):
+    move = files.move
+
+    def stop_before_moving_in(session, path, new_path):
+        if "_incoming" in path:
+            raise OSError("stopped")
+        move(session, path, new_path)
+
+    store.write("raw/t", JUNE, spark.range(1))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(files, "move", stop_before_moving_in)
+        store.write("raw/t", JUNE, spark.range(1, 2))
+    assert values(store.read_history("raw/t", "id bigint"), "report_month id") == [(JUNE, 0)]
+    store.write("raw/t", JUNE, spark.range(2, 3))
+    assert values(spark.read.parquet(f"{store.root}/raw/t"), "id") == [2]
+
+
 def test_a_frozen_input_changes_only_when_the_batch_replaces(spark, tmp_path):
     def deliver(symbol, month=JUNE, replace=False):
         write_table(tmp_path, "ratings", arrow_table(schemas.RATINGS, [{"symbol": symbol}]))
@@ -75,6 +101,17 @@ def test_a_correction_remaps_keys_but_leaves_the_snapshot_as_delivered(corrected
     assert values(batch.uncorrected("side_lists"), "account_id") == ["123", "123"]
 
 
+def test_any_number_of_corrections_reaches_the_ready_made_queries_in_order(spark, tmp_path):
+    scope = {"target": "loans", "effective_to": JUNE}
+    chain = (
+        scope | {"line_no": n, "condition": f"account_no = '{n}'", "assignments": {"account_no": f"'{n + 1}'"}}
+        for n in reversed(range(150))
+    )
+    write_table(tmp_path, "corrections", arrow_table(schemas.CORRECTIONS, chain))
+    write_table(tmp_path, "loans", arrow_table(schemas.LOANS, [{"loan_id": 1, "book": "RETAIL", "account_no": "0"}]))
+    assert values(classify_retail_loans(spark, str(tmp_path)), "account_id") == ["150"]
+
+
 @pytest.mark.parametrize(("target", "column"), [("side_list", "account_id"), ("side_lists", "acount_id")])
 def test_a_misspelt_correction_is_refused(corrected_batch, target, column):
     with pytest.raises(ValueError, match="unknown"):
@@ -109,6 +146,26 @@ def test_spreadsheets_saved_as_csv_become_sheet_lines(spark, tmp_path):
     ]
 
 
+def test_wide_ledgers_and_blank_lines_load_in_full_and_headless_files_are_listed(spark, tmp_path):
+    def ledger(preamble, offices):
+        header = ",".join(["Item", "Nature", "Code", "RW", *(f"Office {n}" for n in range(offices))])
+        return preamble + header + "\r\n" + 2 * f'"Cash, ""petty""","",VI_100,100{offices * ",1"}\r\n'
+
+    folder = tmp_path / "sheet_rows.csv" / "LEDGER"
+    folder.mkdir(parents=True)
+    saved = [ledger("\ufeffTitle\n,\n,\n,\n", 300), ledger('5" binder\n\n\r\n\n', 3), ledger("Title\n", 3), ""]
+    for number, text in enumerate(saved):
+        (folder / f"{number}.csv").write_bytes(text.encode())
+    lines = Inputs(spark, str(tmp_path))["sheet_rows"]
+    assert feeds.ledger_exposures(lines).count() == 2 * 300 + 2 * 3
+    assert values(lines.where("row_id = 1 OR file_id = 2 AND line_no IN (2, 7)"), "cells", by="row_id") == [
+        ["Title"],
+        [None],
+        ['Cash, "petty"', "", "VI_100", "100", "1", "1", "1"],
+    ]
+    assert values(feeds.unusable_sheets(lines), "feed file_id lines") == [("LEDGER", 3, 4)]
+
+
 def test_names_survive_an_export_that_replaces_the_old_one(spark, store):
     # Customer names made up for the test.
     names = ['SMITH, "JONES" & CO', "two\nlines", "dos\r\nlines", " padded ", "銀行 Ünïon", "back\\slash\\", "", None]
