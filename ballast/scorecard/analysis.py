@@ -1,4 +1,4 @@
-"""Analyses that choose the scorecard's windows and predictors: roll rates, vintages and weight of evidence."""
+"""Analyses that shape and watch over a scorecard: roll rates, vintages, weight of evidence and population stability."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ballast.execution import materialize
 from ballast.functions.expressions import derive, literal, pick
 from ballast.operators.ranking import running_totals, with_range_chunks
 from ballast.operators.reshape import unpivot_groups
@@ -60,6 +61,16 @@ def vintage_bad_rates(panel: DataFrame) -> DataFrame:
     return derive(counts, bad_rate="bads / applications").drop("events")
 
 
+def _observations(forms: DataFrame, keep: str, categorical: Sequence[str], numeric: Sequence[str]) -> DataFrame:
+    """One row per form and ``predictor``, with its ``code`` or its ``value``."""
+    return unpivot_groups(
+        forms,
+        [keep],
+        [{"predictor": literal(name), "code": name, "value": "double(NULL)"} for name in categorical]
+        + [{"predictor": literal(name), "code": "string(NULL)", "value": f"double({name})"} for name in numeric],
+    )
+
+
 def characteristic_analysis(
     sample: DataFrame,
     categorical: Sequence[str] = CATEGORICAL_PREDICTORS,
@@ -71,12 +82,7 @@ def characteristic_analysis(
     A code is its own bin. Numbers fall into exact quantile bins that never part equal values, and nulls into a
     bin of their own.
     """
-    observations = unpivot_groups(
-        sample,
-        ["bad"],
-        [{"predictor": literal(name), "code": name, "value": "double(NULL)"} for name in categorical]
-        + [{"predictor": literal(name), "code": "string(NULL)", "value": f"double({name})"} for name in numeric],
-    )
+    observations = _observations(sample, "bad", categorical, numeric)
     values = summarize(observations, ["predictor", "code", "value"], goods="count_if(NOT bad)", bads="count_if(bad)")
     counted = running_totals(
         with_range_chunks(values, F.col("predictor"), F.col("value"), F.col("code")),
@@ -96,3 +102,39 @@ def characteristic_analysis(
     )
     weighed = derive(derive(shares, woe="ln(good_share / bad_share)"), information="(good_share - bad_share) * woe")
     return pick(weighed, "predictor bin goods bads woe information")
+
+
+def population_stability(
+    forms: DataFrame,
+    categorical: Sequence[str] = CATEGORICAL_PREDICTORS,
+    numeric: Sequence[str] = NUMERIC_PREDICTORS,
+    bins: int = NUMERIC_BINS,
+) -> DataFrame:
+    """The population stability index (``psi``) of each ``quarter`` and predictor, bin by bin.
+
+    Forms with a null quarter are the baseline, and its exact quantiles bin the numbers of all quarters. As a rule of
+    thumb, an index above 0.25 calls for a refit.
+    """
+    observations = _observations(forms, "quarter", categorical, numeric)
+    values = summarize(observations, ["predictor", "code", "value", "quarter"], forms="count(*)")
+    # Among equal values the baseline comes last, so every row is preceded by just the smaller baseline values.
+    weighed = derive(values, baseline="IF(quarter IS NULL AND value IS NOT NULL, forms, 0)")
+    order = ("value", "baseline", "code", "quarter")
+    chunked = with_range_chunks(weighed, "predictor", *order)
+    counted = running_totals(chunked, ["predictor"], ", ".join(order), "chunk", {"rows": "baseline"})
+    quantile = f"string(least(1 + {bins} * (running_rows - baseline) DIV greatest(total_rows, 1), {bins}))"
+    binned = derive(counted, bin=f"IF(value IS NULL, code, {quantile})")
+    cells = materialize(summarize(binned, ["quarter", "predictor", "bin"], ["forms"]), "stability")
+
+    recent = cells.where("quarter IS NOT NULL").withColumnRenamed("forms", "actual")
+    baseline = cells.where("quarter IS NULL").selectExpr("predictor", "bin", "forms AS expected")
+    in_each_quarter = baseline.join(recent.select("quarter", "predictor").distinct(), "predictor")
+    counts = summarize(
+        recent.unionByName(in_each_quarter, allowMissingColumns=True),
+        ["quarter", "predictor", "bin"],
+        **{name: f"coalesce(sum({name}), 0)" for name in ("expected", "actual")},
+    )
+    over_bins = "OVER (PARTITION BY quarter, predictor)"
+    was, now = (f"try_divide({name} + 0.5D, sum({name}) {over_bins})" for name in ("expected", "actual"))
+    drifts = derive(counts, contribution=f"({now} - {was}) * ln({now} / {was})")
+    return derive(drifts, psi=f"sum(contribution) {over_bins}")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 from functools import partial
 
@@ -10,34 +11,39 @@ from pyspark.sql import DataFrame
 from ballast.batch import Batch
 from ballast.execution import concurrently, materialize
 from ballast.functions.expressions import derive, literal, literal_table, pick
-from ballast.operators.joins import collect_settings
-from ballast.scorecard import applications, history, model, panel, rejects, sample
+from ballast.operators.reshape import pivot_sequence
+from ballast.scorecard import analysis, applications, episodes, history, model, panel, rejects, sample
 from ballast.scorecard.model import Scorecard
 from ballast.scorecard.sample import SampleDesign
 
+log = logging.getLogger(__name__)
+
 PERFORMANCE_STORES = "raw/performance"
 APPLICATION_FACTORS = "fact/application_factors"
 PANEL = "fact/performance_panel"
 SAMPLE_PANEL = "fact/sample_panel"
 REPEATED_MONTHS = "exception/repeated_performance_months"
+DEFAULT_HISTORY = "fact/default_episodes"
 TRAJECTORIES = "mart/performance_trajectories"
 WIDE_TABLES = {measure: f"mart/performance_wide/measure={measure}" for measure in panel.WIDE_MEASURES}
 PREDICTOR_TABLE = "mart/scorecard_predictors"
 PREDICTOR_NAMES = "mart/scorecard_predictor_names"
 LABELLED_SAMPLE = "mart/labelled_sample"
+SAMPLE_DESIGN = "mart/sample_design"
 ACCEPTED_SAMPLE = "mart/accepted_sample"
 BAD_RATE = "report/sample_bad_rate"
 SCORECARD = "model/scorecard"
 SCORES = "mart/scorecard_scores"
 DISCRIMINATION = "report/scorecard_discrimination"
 ALL_APPLICANT_SCORECARD = "model/all_applicant_scorecard"
+STABILITY = "report/population_stability"
 CUT_OFFS = "report/scorecard_cut_offs"
 
 # Applications from this day on validate the scorecard instead of training it.
 HOLDOUT_FROM = date(2010, 9, 1)
 
-# A century of month ends.
-MAX_MONTHS_ON_BOOK = 1_200
+# The most months that a row of a wide table holds: thirty years.
+BLOCK_MONTHS = 360
 
 
 def load_history(batch: Batch, months: history.HistoryRange = history.HistoryRange()) -> DataFrame:
@@ -57,22 +63,30 @@ def build_panel(batch: Batch) -> DataFrame:
     return stored
 
 
-def build_wide_tables(batch: Batch, monthly_panel: DataFrame) -> DataFrame:
+def build_wide_tables(batch: Batch, monthly_panel: DataFrame, block_months: int = BLOCK_MONTHS) -> DataFrame:
     """Store one table per measure, with a column for every month on book that occurs.
 
+    A history beyond ``block_months`` goes on in further rows, whose columns count on from their ``months_before``.
     The panel is grouped only once, into stored trajectories, which are returned.
     """
     gathered = batch.write(TRAJECTORIES, panel.trajectories(monthly_panel))
-    occurring = gathered.selectExpr("explode(steps) AS month").distinct()
-    months = sorted(row.month for row in collect_settings(occurring, "The list of months on book", MAX_MONTHS_ON_BOOK))
+    blocks = panel.in_blocks(gathered, block_months)
+    months = sorted(month for (month,) in blocks.selectExpr("explode(steps)").distinct().collect())
 
     def write(measure: str) -> None:
-        batch.write(WIDE_TABLES[measure], panel.widen(gathered, [measure], months))
+        wide = pivot_sequence(blocks, ["application_id", "last_month", "months_before"], [measure], months)
+        batch.write(WIDE_TABLES[measure], wide)
 
     concurrently(batch.spark, *(partial(write, measure) for measure in WIDE_TABLES))
     return gathered
 
 
+def build_default_history(batch: Batch) -> DataFrame:
+    """Store every spell of default in the panel, for exposure and loss modelling."""
+    monthly = batch.stored_or(PANEL, lambda _: panel.performance_panel(batch["performance"]))
+    return batch.write(DEFAULT_HISTORY, episodes.default_episodes(monthly))
+
+
 def application_factors(batch: Batch) -> DataFrame:
     """Every application in one coding, with its debt figures and policy exclusion."""
     return applications.application_factors(batch["applications"], batch["side_lists"])
@@ -109,19 +123,35 @@ def build_sample(batch: Batch, design: SampleDesign = SampleDesign()) -> DataFra
         lambda: batch.write(SAMPLE_PANEL, _sample_panel(batch, design)),
     )
     accepted = sample.accepted_sample(batch.write(LABELLED_SAMPLE, _label(factors, sample_panel, design)))
-    stored, _ = concurrently(
+    stored, *_ = concurrently(
         batch.spark,
         lambda: batch.write(ACCEPTED_SAMPLE, accepted),
+        lambda: batch.write(SAMPLE_DESIGN, literal_table(batch.spark, [{"design": repr(design)}], "design string")),
         lambda: batch.write(BAD_RATE, sample.bad_rate(accepted)),
     )
     return stored
 
 
+def _stored_design(batch: Batch) -> str | None:
+    """The design of the stored sample. It is written after the sample, so an older one is left from a stopped run."""
+    sampled, described = (batch.store.stored_at(table, batch.month) for table in (LABELLED_SAMPLE, SAMPLE_DESIGN))
+    if sampled is None or described is None or described < sampled:
+        return None
+    return batch.store.read(SAMPLE_DESIGN, batch.month).first().design
+
+
 def labelled_sample(batch: Batch, design: SampleDesign = SampleDesign()) -> DataFrame:
-    """The labelled sample for later jobs: as stored, or else derived from the inputs by ``design``."""
-    return batch.stored_or(
-        LABELLED_SAMPLE, lambda _: _label(application_factors(batch), _sample_panel(batch, design), design)
-    )
+    """The labelled sample for later jobs: the stored one if it has this ``design``, or else a derived one."""
+    if _stored_design(batch) == repr(design):
+        return batch.store.read(LABELLED_SAMPLE, batch.month)
+    log.info("No sample of this design is stored for %s; deriving it from the inputs", batch.month)
+    return _label(application_factors(batch), _sample_panel(batch, design), design)
+
+
+def report_stability(batch: Batch, design: SampleDesign = SampleDesign()) -> DataFrame:
+    """Store how far each quarter's applicants since the sample window have drifted from those within it."""
+    forms = sample.scorecard_features(sample.with_later_quarters(application_factors(batch), design))
+    return batch.write(STABILITY, analysis.population_stability(forms))
 
 
 def _save(batch: Batch, table: str, scorecard: Scorecard) -> Scorecard:

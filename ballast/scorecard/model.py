@@ -27,8 +27,8 @@ LOGARITHMIC = ("proven_income", *RATIO_PREDICTORS)
 CLIP = 3
 # The standard deviations between the 5th and the 95th percentile of a normal distribution.
 NORMAL_RANGE = 3.29
-# Ages, months, scores and logarithms beyond this say nothing about a predictor's usual range.
-GRID_LIMIT = 10_000
+# Quantiles are taken over values rounded to this many significant digits, whatever their magnitude.
+GRID_DIGITS = 4
 # A code gets a term of its own only with this share of the sample, which bounds the size of the model.
 MIN_CODE_SHARE = 0.05
 # The z-score that a predictor's effect needs to enter the model.
@@ -91,19 +91,20 @@ class Scorecard:
 
 
 def _quantiles(predictor: str) -> str:
-    """The 5th, 50th and 95th percentile in hundredths.
+    """The 5th, 50th and 95th percentile.
 
     They are exact, and so the same for any partitioning, on a grid that bounds the number of distinct values.
     """
     value = _scaled(predictor, predictor in LOGARITHMIC)
-    return f"percentile(IF(abs({value}) <= {GRID_LIMIT}, floor({value} * 100), NULL), array(0.05, 0.5, 0.95))"
+    step = f"power(10, floor(log10(greatest(abs({value}), 1e-300))) - {GRID_DIGITS - 1})"
+    return f"percentile(rint({value} / {step}) * {step}, array(0.05, 0.5, 0.95))"
 
 
 def _numeric_terms(profile: Row, predictors: Sequence[str]) -> list[Term]:
     """Terms that are centred and scaled by quantiles, which sentinel values such as an age of 999 do not move."""
     quantiles = {name: profile[name] for name in predictors if profile[name]}
     return [
-        Term(name, None, name in LOGARITHMIC, centre=median / 100, spread=(high - low) / 100 / NORMAL_RANGE)
+        Term(name, None, name in LOGARITHMIC, centre=median, spread=(high - low) / NORMAL_RANGE)
         for name, (low, median, high) in quantiles.items()
         if high > low
     ]

@@ -83,6 +83,20 @@ def widen(gathered: DataFrame, measures: Iterable[str], months: Sequence[int]) -
     return pivot_sequence(gathered, ["application_id", "array_max(steps) AS last_month"], measures, months)
 
 
+def in_blocks(gathered: DataFrame, months: int) -> DataFrame:
+    """Cut trajectories into blocks of so many ``months``: a row for each block that an application has a month in.
+
+    A block's ``steps`` and arrays start again from 1, after the ``months_before`` it.
+    """
+    starts = f"array_distinct(transform(steps, step -> step - 1 - (step - 1) % {months}))"
+    blocks = gathered.selectExpr("*", "array_max(steps) AS last_month", f"explode({starts}) AS months_before")
+    return derive(
+        blocks,
+        steps=f"filter(transform(steps, step -> step - months_before), step -> step > 0 AND step <= {months})",
+        **{measure: f"slice({measure}, months_before + 1, {months})" for measure in WIDE_MEASURES},
+    )
+
+
 def outcomes(panel: DataFrame) -> DataFrame:
     """Per application: when it first went bad or indeterminate, when it was late a second time, and how it ended."""
     return summarize(

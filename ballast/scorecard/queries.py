@@ -2,127 +2,143 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ballast.batch import Batch
+from ballast.batch import DEFAULT_MONTH, Batch
 from ballast.functions.expressions import pick
 from ballast.scorecard import analysis, applications, history, jobs, panel, sample
-from ballast.sources.inputs import Inputs
 
 _FEATURES = """stated_age education marital residence employment occupation job_code campaign bureau_score
     proven_income dti debt_ratio limit_ratio"""
 
 
-def _labelled_on_all_records(inputs: Inputs) -> DataFrame:
-    factors = applications.application_factors(inputs["applications"], inputs["side_lists"])
-    return sample.label_sample(factors, panel.outcomes(panel.performance_panel(inputs["performance"])))
+def _labelled_on_all_records(batch: Batch) -> DataFrame:
+    factors = applications.application_factors(batch["applications"], batch["side_lists"])
+    return sample.label_sample(factors, panel.outcomes(panel.performance_panel(batch["performance"])))
 
 
-def performance_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def performance_history_load(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """Monthly totals of the performance history, each month from the first store that holds it."""
-    return history.monthly_totals(jobs.load_history(Batch.scratch(spark, data_dir)))
+    return history.monthly_totals(jobs.load_history(Batch.scratch(spark, data_dir, month)))
 
 
-def harmonize_applications(spark: SparkSession, data_dir: str) -> DataFrame:
+def harmonize_applications(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """The applications of both systems in one coding."""
-    inputs = Inputs(spark, data_dir)
+    batch = Batch.scratch(spark, data_dir, month)
     return pick(
-        applications.harmonize(inputs["applications"], inputs["side_lists"]),
+        applications.harmonize(batch["applications"], batch["side_lists"]),
         """form_id result reasons age residence employment marital education
         supplementary vip blacklist fraud public_count""",
     )
 
 
-def debt_to_income(spark: SparkSession, data_dir: str) -> DataFrame:
+def debt_to_income(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """Each applicant's monthly debt and its ratio to income."""
-    return pick(applications.debt_to_income(Inputs(spark, data_dir)["applications"]), "form_id payment debt dti")
+    batch = Batch.scratch(spark, data_dir, month)
+    return pick(applications.debt_to_income(batch["applications"]), "form_id payment debt dti")
 
 
-def application_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
+def application_exclusions(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """The policy, if any, that keeps each application out of scorecard samples."""
-    factors = jobs.application_factors(Batch.scratch(spark, data_dir))
+    factors = jobs.application_factors(Batch.scratch(spark, data_dir, month))
     return factors.selectExpr("form_id", "policy_exclusion AS exclusion")
 
 
-def performance_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def performance_panel(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """One marked row per application and month."""
     return pick(
-        jobs.build_panel(Batch.scratch(spark, data_dir)),
+        jobs.build_panel(Batch.scratch(spark, data_dir, month)),
         """application_id report_month record_id month_on_book bad indeterminate exclusion
         cycles_due days_delinquent balance""",
     )
 
 
-def repeated_performance_months(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_performance_months(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """The records among which the panel had to choose, because their application has several in one month."""
-    repeated = panel.repeated_months(Inputs(spark, data_dir)["performance"])
+    batch = Batch.scratch(spark, data_dir, month)
+    repeated = panel.repeated_months(batch["performance"])
     return pick(repeated, "application_id report_month record_id account_no store copies")
 
 
-def performance_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+def performance_wide(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """Each application's days delinquent and balance over the performance months, side by side."""
-    batch = Batch.scratch(spark, data_dir)
+    batch = Batch.scratch(spark, data_dir, month)
     gathered = jobs.build_wide_tables(batch, panel.performance_panel(batch["performance"]))
     return panel.widen(gathered, ["days", "balance"], range(1, sample.SampleDesign.performance_months + 1))
 
 
-def performance_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def performance_outcomes(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """Each form's performance in brief, and the histories without a form."""
-    inputs = Inputs(spark, data_dir)
+    batch = Batch.scratch(spark, data_dir, month)
     return pick(
-        panel.match_outcomes(inputs["applications"], panel.performance_panel(inputs["performance"])),
+        panel.match_outcomes(batch["applications"], panel.performance_panel(batch["performance"])),
         "form_id application_id presence first_bad first_indeterminate second_late last_month exclusion opened closed",
     )
 
 
-def label_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_sample(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """The sampled forms with their outcome and any exclusion."""
-    labelled = _labelled_on_all_records(Inputs(spark, data_dir))
+    labelled = _labelled_on_all_records(Batch.scratch(spark, data_dir, month))
     return pick(labelled, "form_id application_id received result bad indeterminate exclusion")
 
 
-def sample_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_frequencies(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """The sampled forms counted by exclusion and outcome."""
-    return sample.sample_frequencies(_labelled_on_all_records(Inputs(spark, data_dir)))
+    return sample.sample_frequencies(_labelled_on_all_records(Batch.scratch(spark, data_dir, month)))
 
 
-def scorecard_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def scorecard_features(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """The predictors of the sampled forms."""
-    numbered = jobs.build_predictors(Batch.scratch(spark, data_dir))
+    numbered = jobs.build_predictors(Batch.scratch(spark, data_dir, month))
     return numbered.selectExpr("form_id", *(f"{sample.NUMBERED_NAMES[name]} AS {name}" for name in _FEATURES.split()))
 
 
-def scorecard_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def scorecard_sample(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """The accepted personal loans with their outcome and predictors."""
-    return pick(jobs.build_sample(Batch.scratch(spark, data_dir)), f"form_id application_id received bad {_FEATURES}")
+    accepted = jobs.build_sample(Batch.scratch(spark, data_dir, month))
+    return pick(accepted, f"form_id application_id received bad {_FEATURES}")
 
 
-def sample_bad_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_bad_rate(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """The size and bad rate of the accepted sample."""
-    return sample.bad_rate(sample.accepted_sample(jobs.labelled_sample(Batch.scratch(spark, data_dir))))
+    return sample.bad_rate(sample.accepted_sample(jobs.labelled_sample(Batch.scratch(spark, data_dir, month))))
 
 
-def delinquency_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def delinquency_roll_rates(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """How accounts roll between delinquency states from month to month."""
-    return analysis.roll_rates(panel.performance_panel(Inputs(spark, data_dir)["performance"]))
+    batch = Batch.scratch(spark, data_dir, month)
+    return analysis.roll_rates(panel.performance_panel(batch["performance"]))
 
 
-def vintage_bad_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def vintage_bad_rates(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """Cumulative bad rates by booking quarter and month on book."""
-    return analysis.vintage_bad_rates(panel.performance_panel(Inputs(spark, data_dir)["performance"]))
+    batch = Batch.scratch(spark, data_dir, month)
+    return analysis.vintage_bad_rates(panel.performance_panel(batch["performance"]))
 
 
-def characteristic_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+def characteristic_analysis(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """Weight of evidence and information value of the predictors on the accepted sample."""
-    labelled = jobs.labelled_sample(Batch.scratch(spark, data_dir))
+    labelled = jobs.labelled_sample(Batch.scratch(spark, data_dir, month))
     return analysis.characteristic_analysis(sample.accepted_sample(labelled))
 
 
-def scorecard_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def scorecard_fit(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """Each accepted form's chance of going bad, by a scorecard that has not seen the last year."""
-    return jobs.fit_scorecard(Batch.scratch(spark, data_dir))
+    return jobs.fit_scorecard(Batch.scratch(spark, data_dir, month))
 
 
-def reject_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+def reject_inference(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """Approval and bad rates at each cut-off of a scorecard that is refitted with the declined applicants."""
-    return jobs.infer_rejects(Batch.scratch(spark, data_dir))
+    return jobs.infer_rejects(Batch.scratch(spark, data_dir, month))
+
+
+def default_episodes(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
+    """Each spell of default with its cure, its balance at default and the realised conversion factor."""
+    return jobs.build_default_history(Batch.scratch(spark, data_dir, month))
+
+
+def population_stability(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
+    """How far each later quarter's applicants have drifted from the scorecard's sample window."""
+    return jobs.report_stability(Batch.scratch(spark, data_dir, month))

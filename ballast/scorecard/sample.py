@@ -55,12 +55,19 @@ class SampleDesign:
     history: HistoryRange = field(default_factory=HistoryRange)
 
 
+def _since_window_opened(applications: DataFrame, design: SampleDesign) -> DataFrame:
+    return applications.where(f"product = {literal(design.product)} AND received > {literal(design.received_after)}")
+
+
 def in_window(applications: DataFrame, design: SampleDesign) -> DataFrame:
     """The applications that the design samples."""
-    return applications.where(
-        f"product = {literal(design.product)}"
-        f" AND received > {literal(design.received_after)} AND received < {literal(design.received_before)}"
-    )
+    return _since_window_opened(applications, design).where(f"received < {literal(design.received_before)}")
+
+
+def with_later_quarters(applications: DataFrame, design: SampleDesign) -> DataFrame:
+    """The sampled applications, whose ``quarter`` is null, and all later ones of the product with their quarter."""
+    quarter = f"IF(received < {literal(design.received_before)}, NULL, trunc(received, 'quarter'))"
+    return derive(_since_window_opened(applications, design), quarter=quarter)
 
 
 def label_sample(factors: DataFrame, outcomes: DataFrame, design: SampleDesign = SampleDesign()) -> DataFrame:

@@ -92,6 +92,24 @@ def test_wide_tables_cover_every_measure_and_month(spark, tmp_path):
     assert values(wide["bad"], "last_month bad_1 bad_25") == [(25, False, True)]
 
 
+def test_a_history_of_any_length_goes_on_in_further_rows(spark, tmp_path):
+    records = (
+        {"application_id": "A", "month_end": date(1900 + n // 12, 1 + n % 12, 28), "cycles_due": n + 1}
+        for n in range(1_210)
+    )
+    batch = Batch.open(spark, "unused", str(tmp_path), date(2012, 8, 31))
+    jobs.build_wide_tables(batch, panel.performance_panel(table(spark, "performance", *records)), block_months=24)
+    wide = batch.store.read(jobs.WIDE_TABLES["cycles"], batch.month)
+    rows = values(wide, "months_before last_month cycles_1 cycles_24")
+    assert len(rows) == 51 and rows[1] == (24, 1_210, 25, 48) and rows[-1] == (1_200, 1_210, 1_201, None)
+
+
+def test_a_predictor_of_any_magnitude_enters_the_scorecard(applicants):
+    fitted = model.fit_scorecard(derive(applicants, bureau_score="(bureau_score + 100) * 1000"))
+    (term,) = (term for term in fitted.terms if term.predictor == "bureau_score")
+    assert term.centre > 100_000 and term.coefficient < -0.15
+
+
 def test_equal_values_share_a_quantile_bin(spark):
     ages = [30] * 6 + [40, 50, 60, 70, None]
     forms = frame(spark, "bad boolean, age int", [(age == 70, age) for age in ages])
