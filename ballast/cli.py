@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
@@ -19,11 +19,11 @@ from ballast.plans.month_end import run_month, with_prerequisites
 from ballast.queries import all_queries
 from ballast.scorecard import jobs as scorecard
 from ballast.scorecard.sample import SampleDesign
-from ballast.session import STREAM_SETTINGS, build_session
+from ballast.session import build_session
 from ballast.streaming import account_status, control_totals, first_default
 from ballast.streaming.landing import catch_up, read_landing
 
-SCORECARD_STEPS = ("history", "panel", "predictors", "sample", "fit", "rejects")
+SCORECARD_STEPS = ("history", "panel", "defaults", "predictors", "sample", "fit", "rejects", "stability")
 
 STREAMS = {
     "control_totals": (control_totals.track_control_totals, control_totals.INPUT_SCHEMA),
@@ -39,8 +39,8 @@ def _month(text: str) -> date:
         raise argparse.ArgumentTypeError(f"{text!r} is not a month such as 2014-06") from None
 
 
-def _session(args: argparse.Namespace, settings: Mapping[str, str] | None = None) -> SparkSession:
-    return SparkSession.getActiveSession() or build_session(args.master, settings)
+def _session(args: argparse.Namespace) -> SparkSession:
+    return SparkSession.getActiveSession() or build_session(args.master)
 
 
 def _batch(args: argparse.Namespace) -> Batch:
@@ -89,10 +89,12 @@ def _scorecard(args: argparse.Namespace) -> None:
     steps = {
         "history": lambda: scorecard.load_history(batch, history),
         "panel": lambda: scorecard.build_wide_tables(batch, scorecard.build_panel(batch)),
+        "defaults": lambda: scorecard.build_default_history(batch),
         "predictors": lambda: scorecard.build_predictors(batch, design),
         "sample": lambda: scorecard.build_sample(batch, design),
         "fit": lambda: scorecard.fit_scorecard(batch, design, args.holdout_from),
         "rejects": lambda: scorecard.infer_rejects(batch, design),
+        "stability": lambda: scorecard.report_stability(batch, design),
     }
     for step in args.steps:
         steps[step]()
@@ -100,7 +102,7 @@ def _scorecard(args: argparse.Namespace) -> None:
 
 def _stream(args: argparse.Namespace) -> None:
     track, schema = STREAMS[args.stream]
-    stream = track(read_landing(_session(args, STREAM_SETTINGS), args.landing, schema, args.max_bytes), args.folder)
+    stream = track(read_landing(_session(args), args.landing, schema, args.max_bytes), args.folder)
     if args.every:
         stream.trigger(processingTime=args.every).start().awaitTermination()
     else:
@@ -140,7 +142,7 @@ def build_parser() -> argparse.ArgumentParser:
     query.add_argument("--rows", type=int, default=40, help="how many rows to print")
     query.set_defaults(handle=_query)
 
-    dsr = commands.add_parser("import-dsr", parents=[batch], help="load debt-service corrections from CSV files")
+    dsr = commands.add_parser("import-dsr", parents=[batch], help="add debt-service corrections from CSV files")
     dsr.add_argument("csv", help="a headed CSV file, or a folder of them")
     dsr.set_defaults(handle=_import_dsr)
 

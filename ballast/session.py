@@ -37,6 +37,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def keep_state_off_heap(spark: SparkSession) -> None:
+    """Give the streams that start from now on the ``STREAM_SETTINGS`` that the session has not set otherwise."""
+    for name, value in STREAM_SETTINGS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach: ``spark.checkpoint.dir``.
 

@@ -7,35 +7,29 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ballast.operators.ranking import first_row_per_key, hash_led
 from ballast.sources import schemas
-from ballast.streaming.versions import Versions
+from ballast.streaming.versions import MergedTable
 
 INPUT_SCHEMA = schemas.PERFORMANCE
 
 
-def merge_records(accounts: DataFrame, records: DataFrame) -> DataFrame:
-    """Insert new accounts and update known ones.
+def newest_records(records: DataFrame) -> DataFrame:
+    """Each account's newest record. It wins wherever it comes from, so late and repeated records do no harm."""
+    return first_row_per_key(records, hash_led(["account_no"]), "month_end DESC, loaded_at DESC, record_id DESC")
 
-    The newest record wins wherever it comes from, so late, repeated and replayed records do no harm.
-    """
-    newest_first = "month_end DESC, loaded_at DESC, record_id DESC"
-    return first_row_per_key(accounts.unionByName(records), hash_led(["account_no"]), newest_first)
 
-
-def _table(spark: SparkSession, folder: str) -> Versions:
-    return Versions(spark, f"{folder}/accounts", INPUT_SCHEMA)
+def account_table(spark: SparkSession, folder: str) -> MergedTable:
+    """Where the stream under ``folder`` keeps the accounts."""
+    return MergedTable(spark, f"{folder}/accounts", INPUT_SCHEMA, newest_records)
 
 
 def track_account_status(performance: DataFrame, folder: str) -> DataStreamWriter:
-    """A stream that merges each micro-batch into the account table under ``folder``.
-
-    A month's records touch nearly every account, so each merge writes the table anew rather than patching it.
-    """
-    table = _table(performance.sparkSession, folder)
+    """A stream that inserts and updates accounts under ``folder``, writing only each micro-batch's newest records."""
+    table = account_table(performance.sparkSession, folder)
     return performance.writeStream.option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(
-        lambda records, _: table.append(merge_records(table.latest(), records))
+        lambda records, batch_id: table.update(newest_records(records), batch_id)
     )
 
 
 def current_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    """The account table as last merged."""
-    return _table(spark, folder).latest()
+    """One row per account, as of the last micro-batch."""
+    return account_table(spark, folder).read()

@@ -45,7 +45,7 @@ def track_control_totals(exposures: DataFrame, folder: str) -> DataStreamWriter:
         control_totals(exposures)
         .writeStream.outputMode("complete")
         .option("checkpointLocation", f"{folder}/checkpoint")
-        .foreachBatch(lambda totals, _: published.append(totals))
+        .foreachBatch(published.publish)
     )
 
 

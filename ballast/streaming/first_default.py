@@ -10,7 +10,8 @@ from ballast.functions.months import month_of
 from ballast.operators.ranking import highest_per_key
 from ballast.operators.totals import summarize
 from ballast.scorecard.panel import BAD, LATE
-from ballast.streaming.versions import Versions
+from ballast.session import keep_state_off_heap
+from ballast.streaming.versions import MergedTable
 
 # The columns of a performance record that the stream reads.
 INPUT_SCHEMA = """
@@ -21,47 +22,50 @@ _MILESTONES = ("first_month", "first_bad", "second_late")
 _SCHEMA = "application_id string, first_month date, first_bad date, second_late date"
 
 
-def default_milestones(performance: DataFrame) -> DataFrame:
-    """The milestones of each application that was ever late or bad, over a table or a stream.
+def changed_milestones(performance: DataFrame) -> DataFrame:
+    """The milestones of each application that was ever late or bad: all over a table, the changed ones over a stream.
 
-    An application's state is two dates and its set of late months. None depends on order or repeats, so a delayed
-    record simply corrects the answer.
+    An application's state is its first month, its first bad month and its late months, each with the time of the
+    micro-batch that brought it. None depends on order or repeats, so a delayed record simply corrects the answer, and
+    the answer has changed if a month that it rests on came with this batch. Spark replays a batch at its old time.
     """
-    seen = summarize(
-        derive(performance.where("application_id IS NOT NULL"), month=month_of("month_end")),
+    month = f"struct({month_of('month_end')} AS month, current_timestamp() AS seen)"
+    state = summarize(
+        derive(performance.where("application_id IS NOT NULL"), month=month),
         ["application_id"],
-        first_month="min(month)",
-        first_bad=f"min(IF({BAD}, month, NULL))",
-        late_months=f"sort_array(collect_set(IF({LATE}, month, NULL)))",
+        first="min(month)",
+        bad=f"min(IF({BAD}, month, NULL))",
+        late_months=f"collect_set(IF({LATE}, month, NULL))",
+    )
+    troubled = derive(state.where("bad IS NOT NULL OR size(late_months) > 0"), late="array_min(late_months)")
+    found = derive(troubled, again="array_min(filter(late_months, other -> other.month > late.month))")
+    # A lone late month is news only if it is what makes the application troubled.
+    arrivals = "first.seen, bad.seen, again.seen, IF(again IS NULL AND bad IS NOT NULL, NULL, late.seen)"
+    return found.where(f"current_timestamp() IN ({arrivals})").selectExpr(
+        "application_id", "first.month AS first_month", "bad.month AS first_bad", "again.month AS second_late"
     )
-    troubled = seen.where("first_bad IS NOT NULL OR size(late_months) > 0")
-    return derive(troubled, second_late="get(late_months, 1)").drop("late_months")
 
 
-def change_log(spark: SparkSession, folder: str) -> Versions:
-    """What the stream has published: per micro-batch, the applications whose milestones changed."""
-    return Versions(spark, f"{folder}/changes", _SCHEMA)
+def milestone_table(spark: SparkSession, folder: str) -> MergedTable:
+    """What the stream under ``folder`` has published. Each delta holds the applications that its batch changed."""
 
+    def latest(rows: DataFrame) -> DataFrame:
+        return highest_per_key(rows, ["application_id"], "version", **{name: name for name in _MILESTONES})
 
-def track_first_defaults(performance: DataFrame, folder: str) -> DataStreamWriter:
-    """A stream that publishes the changed applications under ``folder`` after each micro-batch."""
-    log = change_log(performance.sparkSession, folder)
+    return MergedTable(spark, f"{folder}/milestones", _SCHEMA, latest)
 
-    def publish(touched: DataFrame, _: int) -> None:
-        # Milestones only ever move earlier, so an answer that was published before is no change.
-        log.append(touched.subtract(log.read(log.numbers()).drop("version")))
 
+def track_first_defaults(performance: DataFrame, folder: str) -> DataStreamWriter:
+    """A stream that publishes the changed applications under ``folder`` after each micro-batch."""
+    keep_state_off_heap(performance.sparkSession)
     return (
-        default_milestones(performance)
+        changed_milestones(performance)
         .writeStream.outputMode("update")
         .option("checkpointLocation", f"{folder}/checkpoint")
-        .foreachBatch(publish)
+        .foreachBatch(milestone_table(performance.sparkSession, folder).update)
     )
 
 
 def current_defaults(spark: SparkSession, folder: str) -> DataFrame:
     """Each application's milestones as last published."""
-    log = change_log(spark, folder)
-    return highest_per_key(
-        log.read(log.numbers()), ["application_id"], "version", **{name: name for name in _MILESTONES}
-    )
+    return milestone_table(spark, folder).read()

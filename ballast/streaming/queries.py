@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from ballast.batch import DEFAULT_MONTH, Batch
 from ballast.functions.expressions import pick
 from ballast.session import scratch_folder
-from ballast.sources.inputs import Inputs
 from ballast.streaming import account_status, control_totals, first_default
 from ballast.streaming.landing import read_landing, replay
 
@@ -23,23 +24,26 @@ def _replay(table: DataFrame, schema: str, track: Callable[[DataFrame, str], Dat
     return folder
 
 
-def stream_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_control_totals(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """The monthly control totals once every exposure slice has arrived."""
-    slices = Inputs(spark, data_dir)["exposures"]
+    batch = Batch.scratch(spark, data_dir, month)
+    slices = batch["exposures"]
     folder = _replay(slices, control_totals.INPUT_SCHEMA, control_totals.track_control_totals)
     return control_totals.current_totals(spark, folder)
 
 
-def stream_account_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_account_status_upsert(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """Every account's latest state once every performance record has arrived."""
-    records = Inputs(spark, data_dir)["performance"]
+    batch = Batch.scratch(spark, data_dir, month)
+    records = batch["performance"]
     folder = _replay(records, account_status.INPUT_SCHEMA, account_status.track_account_status)
     columns = "account_no record_id application_id month_end block_code cycles_due days_delinquent balance"
     return pick(account_status.current_accounts(spark, folder), columns)
 
 
-def stream_first_default(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_first_default(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """The default milestones of every troubled application once every performance record has arrived."""
-    records = Inputs(spark, data_dir)["performance"]
+    batch = Batch.scratch(spark, data_dir, month)
+    records = batch["performance"]
     folder = _replay(records, first_default.INPUT_SCHEMA, first_default.track_first_defaults)
     return first_default.current_defaults(spark, folder)

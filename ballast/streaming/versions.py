@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ballast.functions.expressions import literal_table
 from ballast.sources import files
 from ballast.sources.store import COMPRESSION, MARKER
 
+# A snapshot is not worth taking for fewer deltas than the first, and readers never open more than the second.
+MIN_DELTAS, MAX_DELTAS = 4, 256
+
 
 class Versions:
     """Folders ``<root>/version=<n>``, of which readers see only those that Spark has committed.
@@ -20,9 +26,13 @@ class Versions:
         self.root = root
         self.schema = schema
 
-    def _path(self, version: int) -> str:
+    def path(self, version: int) -> str:
         return f"{self.root}/version={version}"
 
+    def size(self, versions: list[int]) -> int:
+        """The bytes of some versions."""
+        return sum(files.size(self.spark, self.path(version)) for version in versions)
+
     def numbers(self) -> list[int]:
         """The committed versions, oldest first."""
         markers = files.matching(self.spark, self.root, f"version=*/{MARKER}")
@@ -33,13 +43,57 @@ class Versions:
         schema = f"{self.schema}, version bigint"
         if not versions:
             return literal_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).option("basePath", self.root).parquet(*map(self._path, versions))
+        return self.spark.read.schema(schema).option("basePath", self.root).parquet(*map(self.path, versions))
 
     def latest(self) -> DataFrame:
         """The newest version; empty before the first."""
         return self.read(self.numbers()[-1:]).drop("version")
 
-    def append(self, df: DataFrame) -> None:
-        """Publish ``df`` as the next version, over any attempt at it that was stopped."""
-        version = max(self.numbers(), default=-1) + 1
-        df.write.parquet(self._path(version), mode="overwrite", compression=COMPRESSION)
+    def publish(self, df: DataFrame, version: int) -> None:
+        """Write ``version``, setting aside any attempt at it that was stopped. One that is committed stays as it is."""
+        if files.exists(self.spark, f"{self.path(version)}/{MARKER}"):
+            # A replayed batch must still run, so that the stream's state catches up.
+            df.write.format("noop").mode("append").save()
+            return
+        if files.exists(self.spark, self.path(version)):
+            files.move(self.spark, self.path(version), f"{self.root}/_stopped/{uuid.uuid4().hex}")
+        df.write.parquet(self.path(version), compression=COMPRESSION)
+
+
+class MergedTable:
+    """A keyed table that is kept as a snapshot and the deltas since, and merged when it is read.
+
+    A micro-batch writes only its own rows. A new snapshot is taken once the deltas weigh as much as the old one, so the
+    total written stays in proportion to what arrived. ``merge`` reduces rows with a ``version`` to one per key.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, merge: Callable[[DataFrame], DataFrame]) -> None:
+        self.snapshots = Versions(spark, f"{root}/snapshots", schema)
+        self.deltas = Versions(spark, f"{root}/deltas", schema)
+        self.merge = merge
+
+    def _live(self) -> tuple[list[int], list[int]]:
+        snapshot = self.snapshots.numbers()[-1:]
+        return snapshot, [number for number in self.deltas.numbers() if number > max(snapshot, default=-1)]
+
+    def read(self) -> DataFrame:
+        """The table as of the last committed delta."""
+        snapshot, deltas = self._live()
+        return self.merge(self.snapshots.read(snapshot).unionByName(self.deltas.read(deltas))).drop("version")
+
+    def update(self, changes: DataFrame, batch_id: int) -> None:
+        """Add a micro-batch's rows. A replayed batch changes nothing."""
+        self.deltas.publish(changes, batch_id)
+        snapshot, deltas = self._live()
+        if len(deltas) < MIN_DELTAS:
+            return
+        if len(deltas) >= MAX_DELTAS or self.deltas.size(deltas) >= self.snapshots.size(snapshot):
+            self.snapshots.publish(self.read(), deltas[-1])
+
+    def superseded(self, keep: int = 2) -> list[str]:
+        """The folders that a retention policy may clear if the newest ``keep`` snapshots are to stay readable."""
+        numbers = self.snapshots.numbers()
+        if not 0 < keep <= len(numbers):
+            return []
+        old_deltas = (number for number in self.deltas.numbers() if number <= numbers[-keep])
+        return [*map(self.snapshots.path, numbers[:-keep]), *map(self.deltas.path, old_deltas)]

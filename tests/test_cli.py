@@ -1,11 +1,16 @@
+from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
 
 from ballast import cli
+from ballast.batch import Batch
+from ballast.exposures.jobs import DUPLICATE_SLICES
 from ballast.functions.months import previous_month
 from ballast.loans.jobs import DSR_CORRECTIONS, LOAN_FACT
 from ballast.scorecard import jobs as scorecard
+from ballast.scorecard.history import HistoryRange
+from ballast.scorecard.sample import SampleDesign
 from ballast.sources.store import Store
 from ballast.streaming.control_totals import current_totals
 from tests.support import run_sql, table, values
@@ -36,16 +41,25 @@ def test_a_query_takes_the_month_and_writes_its_whole_result(spark, tiny_data, t
     assert values(spark.read.parquet(out), "row_id") == in_may["row_id"].to_pylist()
 
 
-def test_imported_corrections_reach_the_loan_fact_on_a_rerun(spark, tiny_data, tmp_path):
+def test_imported_corrections_make_the_loan_fact_due_and_add_to_those_on_the_sheets(spark, tiny_data, tmp_path):
     retail = "SELECT max(account_no) AS account_no FROM loans WHERE book = 'RETAIL' AND source_app = 'LOAN'"
     (account,) = run_sql(tiny_data, retail)["account_no"].to_pylist()
     (tmp_path / "dsr.csv").write_text(f"Account,Application,Entered,DSR\n{account},,2014-06-01,12.25\n")
     where = ["--inputs", tiny_data, "--store", str(tmp_path), "--month", "2014-06"]
-    cli.main(["import-dsr", str(tmp_path / "dsr.csv"), *where])
-    cli.main(["rerun", "loan_fact", *where])
     store, june = Store(spark, str(tmp_path)), date(2014, 6, 30)
+    cli.main(["run", "loan_fact", *where])
+    before = dict(values(store.read(LOAN_FACT, june), "account_id dsr"))
+    cli.main(["import-dsr", str(tmp_path / "dsr.csv"), *where])
+    cli.main(["run", "loan_fact", *where])
     assert store.read(DSR_CORRECTIONS, june).count() == 1
-    assert values(store.read(LOAN_FACT, june).where(f"account_id = '{account}'"), "dsr") == [12.25]
+    assert dict(values(store.read(LOAN_FACT, june), "account_id dsr")) == before | {account: 12.25}
+
+
+def test_the_duplicates_job_can_be_rerun_and_lists_only_its_own_month(spark, data_root, tmp_path):
+    where = ["--inputs", str(data_root / "sf0.01"), "--store", str(tmp_path), "--month", "2014-05"]
+    cli.main(["rerun", "duplicate_slices", *where])
+    may = date(2014, 5, 31)
+    assert set(values(Store(spark, str(tmp_path)).read(DUPLICATE_SLICES, may), "report_month")) == {may}
 
 
 def test_the_scorecard_sample_follows_its_options(spark, tiny_data, tmp_path):
@@ -60,6 +74,11 @@ def test_the_scorecard_sample_follows_its_options(spark, tiny_data, tmp_path):
     explained = values(store.read(scorecard.PREDICTOR_NAMES, last), "numbered")
     assert store.read(scorecard.PREDICTOR_TABLE, last).columns == ["form_id", *explained]
 
+    batch = Batch.open(spark, tiny_data, str(tmp_path), last)
+    stored = SampleDesign(received_after=date(2007, 1, 1), history=HistoryRange(last=last))
+    assert all(scorecard.LABELLED_SAMPLE in name for name in scorecard.labelled_sample(batch, stored).inputFiles())
+    assert set(values(scorecard.labelled_sample(batch, replace(stored, product="TL")), "product")) == {"TL"}
+
 
 def test_a_stream_catches_up_in_bounded_micro_batches(spark, tmp_path):
     landing, folder = str(tmp_path / "landing"), str(tmp_path / "live")

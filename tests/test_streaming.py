@@ -6,7 +6,7 @@ from pyspark.errors import StreamingQueryException
 from ballast.sources import schemas
 from ballast.streaming import account_status, control_totals, first_default
 from ballast.streaming.landing import catch_up, deliveries, read_landing
-from ballast.streaming.versions import Versions
+from ballast.streaming.versions import MIN_DELTAS, Versions
 from tests.support import table, values
 
 
@@ -29,15 +29,15 @@ def record(month, **fields):
 
 def test_a_batch_that_is_replayed_after_a_crash_counts_once(spark, tmp_path, deliver, monkeypatch):
     on_time = {"entity": "E", "as_of": datetime(2014, 6, 30), "loaded_at": datetime(2014, 7, 2, 23), "amount": 1.0}
-    track, publish = control_totals.track_control_totals, Versions.append
+    track, publish = control_totals.track_control_totals, Versions.publish
 
-    def publish_then_crash(versions, totals):
-        publish(versions, totals)
+    def publish_then_crash(versions, totals, batch_id):
+        publish(versions, totals, batch_id)
         raise OSError("lost before the checkpoint")
 
     deliver(track, "exposures", on_time)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Versions, "append", publish_then_crash)
+        patch.setattr(Versions, "publish", publish_then_crash)
         deliver(track, "exposures", on_time | {"loaded_at": datetime(2014, 7, 3)})
     deliver(track, "exposures")
     assert values(control_totals.current_totals(spark, str(tmp_path)), "row_count late_rows amount") == [(2, 1, 2)]
@@ -52,7 +52,7 @@ def test_a_late_record_never_replaces_a_newer_state(spark, tmp_path, deliver):
     accounts = account_status.current_accounts(spark, str(tmp_path))
     expected = [("1", 3), ("2", None), ("3", 7)]
     assert values(accounts, "account_no balance") == expected
-    assert values(account_status.merge_records(accounts, accounts), "account_no balance") == expected
+    assert values(account_status.newest_records(accounts.union(accounts)), "account_no balance") == expected
 
 
 def test_delayed_records_correct_milestones_and_only_changes_are_published(spark, tmp_path, deliver):
@@ -61,7 +61,7 @@ def test_delayed_records_correct_milestones_and_only_changes_are_published(spark
     deliver(track, "performance", record(5, days_delinquent=90), record(5, cycles_due=4), unchanged)
     assert values(first_default.current_defaults(spark, folder), "second_late") == [None, None]
     deliver(track, "performance", record(3, cycles_due=4), record(1), unchanged, record(1, application_id="good"))
-    assert values(first_default.change_log(spark, folder).latest(), "application_id") == ["A"]
+    assert values(first_default.milestone_table(spark, folder).deltas.latest(), "application_id") == ["A"]
     may = date(2010, 5, 31)
     milestones = values(
         first_default.current_defaults(spark, folder), "application_id first_month first_bad second_late"
@@ -69,6 +69,51 @@ def test_delayed_records_correct_milestones_and_only_changes_are_published(spark
     assert milestones == [("A", date(2010, 1, 31), may, may), ("B", may, may, None)]
 
 
+@pytest.mark.parametrize(
+    ("track", "open_table"),
+    [
+        (account_status.track_account_status, account_status.account_table),
+        (first_default.track_first_defaults, first_default.milestone_table),
+    ],
+)
+def test_a_small_batch_reads_no_history_and_its_replay_changes_nothing(
+    spark, tmp_path, deliver, monkeypatch, track, open_table
+):
+    def bad(month, key):
+        return record(month, application_id=key, account_no=key, days_delinquent=90)
+
+    def crash_after(step):
+        def crash(*arguments):
+            step(*arguments)
+            raise OSError("lost before the checkpoint")
+
+        return crash
+
+    deliver(track, "performance", *(bad(3, key) for key in "ABC"))
+    with monkeypatch.context() as unreadable:
+        unreadable.delattr(Versions, "read")
+        for step, records in ((lambda *_: None, [bad(5, "A")]), (Versions.publish, [])):
+            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+                patch.setattr(Versions, "publish", crash_after(step))
+                deliver(track, "performance", *records)
+        deliver(track, "performance")
+    published = open_table(spark, str(tmp_path))
+    assert (published.deltas.numbers(), published.snapshots.numbers()) == ([0, 1], [])
+    assert values(published.deltas.latest(), "application_id") == ["A"]
+    assert values(published.read(), "application_id") == ["A", "B", "C"]
+
+
+def test_deltas_are_compacted_and_what_they_supersede_is_listed(spark, tmp_path):
+    accounts = account_status.account_table(spark, str(tmp_path))
+    for batch_id in range(MIN_DELTAS + 1):
+        update = record(1, account_no=str(batch_id % 2), record_id=batch_id)
+        accounts.update(table(spark, "performance", update), batch_id)
+    assert accounts.snapshots.numbers() == [MIN_DELTAS - 1]
+    assert values(accounts.read(), "record_id") == [MIN_DELTAS - 1, MIN_DELTAS]
+    assert accounts.superseded(keep=1) == [accounts.deltas.path(number) for number in range(MIN_DELTAS)]
+    assert accounts.superseded(keep=2) == []
+
+
 def test_deliveries_hold_every_row_once_in_order_of_arrival(spark):
     rows = table(spark, "performance", *({"loaded_at": datetime(2010, 1, 10 - n)} for n in range(9)), {})
     assert [values(part, "record_id") for part in deliveries(rows)] == [[7, 8, 9], [4, 5, 6], [1, 2, 3, 10]]
