@@ -65,9 +65,17 @@ def configure(spark):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_data(data_root) -> str:
+    """Sample tables with nulls, repeated rows and repeated keys."""
+    return str(data_root / "odd")
+
+
 @pytest.fixture(scope="session")
 def tiny_data(data_root) -> str:
     return str(data_root / "sf0.001")
