@@ -49,7 +49,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table. What each keeps is written to shared storage and read by the next."""
+    """Apply all stages to the ``documents`` table. Each result is written to shared storage for the next to read."""
     docs = use_all_cores(read_table(spark, sf_dir, "documents"), "doc_id")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
