@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from ballast.llm.tables import let
 
+# Variety is measured within stretches of this many words, so that it does not fall as a text grows.
+STRETCH_WORDS = 50
+
 
 def _count(text: Column, character_class: str) -> Column:
     """Deleting a class is much cheaper than listing its matches."""
@@ -16,11 +19,17 @@ def _count(text: Column, character_class: str) -> Column:
 def _tally(text: Column) -> Column:
     def of_parts(parts: Column) -> Column:
         words, lines = parts["words"], parts["lines"]
+        stretches = F.sequence(F.lit(1), F.size(words) + 1, F.lit(STRETCH_WORDS))
+        varied = F.aggregate(
+            stretches, F.lit(0), lambda count, at: count + F.size(F.array_distinct(F.slice(words, at, STRETCH_WORDS)))
+        )
         return F.struct(
             F.length(text).alias("characters"),
             F.length(F.array_join(words, "")).alias("visible"),
             F.size(words).alias("words"),
             F.size(F.array_distinct(words)).alias("distinct_words"),
+            varied.alias("varied_words"),
+            F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))).alias("doubled_words"),
             F.size(lines).alias("lines"),
             F.size(F.array_distinct(lines)).alias("distinct_lines"),
             _count(text, r"\p{Lu}").alias("capitals"),
@@ -46,8 +55,9 @@ def text_statistics(text: Column) -> Column:
             "word_length": per("visible", "words"),
             "line_words": per("words", "lines"),
             "visible_share": per("visible", "characters"),
-            "distinct_word_share": per("distinct_words", "words"),
-            # The plain share falls as a text grows; this exponent of Heaps' law hardly does.
+            "word_variety": per("varied_words", "words"),
+            "doubled_word_share": per("doubled_words", "words"),
+            # The exponent of Heaps' law, which shows repetition over any distance.
             "vocabulary_growth": F.log(tally["distinct_words"] + 1) / F.log(tally["words"] + 2),
             "distinct_line_share": per("distinct_lines", "lines"),
             "capital_share": per("capitals", "visible"),

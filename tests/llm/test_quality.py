@@ -37,10 +37,16 @@ def test_rules_find_a_conjunction_and_compile_to_spark(spark):
 def test_statistics_of_a_worked_example(spark):
     text = F.lit("Go go, go!\n#1 go\n\n#1 go")
     measured = spark.range(1).select(text_statistics(text).alias("s")).first().s
-    assert (measured.words, measured.word_length, measured.distinct_word_share) == (7, 16 / 7, 5 / 7)
+    assert (measured.words, measured.word_length, measured.word_variety) == (7, 16 / 7, 5 / 7)
     assert (measured.distinct_line_share, measured.capital_share, measured.symbols_per_word) == (2 / 3, 1 / 16, 2 / 7)
 
 
+def test_variety_and_doubling_do_not_depend_on_the_length(spark):
+    texts = documents(spark, ["a a b c d " * 10, "a a b c d " * 1_000])
+    measured = texts.select(text_statistics(F.col("text")).alias("s")).select("s.*")
+    assert values(measured, "word_variety doubled_word_share") == 2 * [(4 / 50, 1 / 5)]
+
+
 def test_odd_rows_neither_disturb_the_fit_nor_go_unscored(spark):
     docs = with_clashing_columns(documents(spark, [(prose if n % 2 else junk)(30 + n, n) for n in range(60)]))
     marks = [(n, n % 2) for n in range(60)]
@@ -48,10 +54,11 @@ def test_odd_rows_neither_disturb_the_fit_nor_go_unscored(spark):
     odd_marks = frame(spark, LABELS, marks[::-1] + marks[:9] + [(None, 1), (3, None), (4, 7), (999, 0)])
     assert fit_quality(docs.repartition(3), with_clashing_columns(odd_marks), training_rows=50) == model
 
-    texts = [prose(60, 99), junk(60, 99), junk(200_000, 98), *ODD_TEXTS]
+    texts = [prose(60, 99), prose(2_000, 97), junk(60, 99), junk(200_000, 98), *ODD_TEXTS]
     scored = score_quality(with_clashing_columns(documents(spark, texts)), model)
-    good, bad, long_bad, null, empty, *others = values(scored, "score", by="doc_id")
-    assert good > 0.9 and max(bad, long_bad) < 0.1 and null == empty and all(0 < score < 1 for score in others)
+    good, long_good, bad, long_bad, null, empty, *others = values(scored, "score", by="doc_id")
+    assert min(good, long_good) > 0.9 and max(bad, long_bad) < 0.1
+    assert null == empty and all(0 < score < 1 for score in others)
     plan = final_plan(scored.where("score > 0.3"))
     assert "Python" not in plan and "Exchange" not in plan and plan.count("array_join") == 1
 
