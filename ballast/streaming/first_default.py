@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from ballast.functions.expressions import derive
-from ballast.functions.months import month_of
 from ballast.operators.ranking import highest_per_key
 from ballast.operators.totals import summarize
 from ballast.scorecard.panel import BAD, LATE
@@ -21,29 +20,46 @@ INPUT_SCHEMA = """
 _MILESTONES = ("first_month", "first_bad", "second_late")
 _SCHEMA = "application_id string, first_month date, first_bad date, second_late date"
 
+# A sighting is one number: a month, counted from the year 0, above the time of a micro-batch in milliseconds.
+_MONTH_BITS, _TIME_BITS = 17, 44
+_NOW = "unix_millis(current_timestamp())"
+
+
+def _month(sighting: str) -> str:
+    return f"shiftright({sighting}, {_TIME_BITS})"
+
 
 def changed_milestones(performance: DataFrame) -> DataFrame:
     """The milestones of each application that was ever late or bad: all over a table, the changed ones over a stream.
 
-    An application's state is its first month, its first bad month and its late months, each with the time of the
-    micro-batch that brought it. None depends on order or repeats, so a delayed record simply corrects the answer, and
-    the answer has changed if a month that it rests on came with this batch. Spark replays a batch at its old time.
+    An application's state is a fixed number of earliest sightings. None depends on order or repeats, so a delayed
+    record simply corrects the answer, and the answer has changed if a month that it rests on was first seen in this
+    micro-batch. Spark replays a batch at its old time.
     """
-    month = f"struct({month_of('month_end')} AS month, current_timestamp() AS seen)"
+    sighted = derive(
+        performance.where("application_id IS NOT NULL"),
+        sighting=f"shiftleft(12L * year(month_end) + month(month_end) - 1, {_TIME_BITS}) + {_NOW}",
+    )
+    # Two months differ in some bit, so the earliest for each value of each bit include the two earliest of all.
+    earliest_late = (
+        f"min(IF({LATE} AND getbit(sighting, {_TIME_BITS + bit}) = {value}, sighting, NULL))"
+        for bit in range(_MONTH_BITS)
+        for value in (0, 1)
+    )
     state = summarize(
-        derive(performance.where("application_id IS NOT NULL"), month=month),
+        sighted,
         ["application_id"],
-        first="min(month)",
-        bad=f"min(IF({BAD}, month, NULL))",
-        late_months=f"collect_set(IF({LATE}, month, NULL))",
+        first_month="min(sighting)",
+        first_bad=f"min(IF({BAD}, sighting, NULL))",
+        late=f"array({', '.join(earliest_late)})",
     )
-    troubled = derive(state.where("bad IS NOT NULL OR size(late_months) > 0"), late="array_min(late_months)")
-    found = derive(troubled, again="array_min(filter(late_months, other -> other.month > late.month))")
+    troubled = derive(state, first_late="array_min(late)").where("coalesce(first_bad, first_late) IS NOT NULL")
+    found = derive(troubled, second_late=f"array_min(filter(late, s -> {_month('s')} > {_month('first_late')}))")
     # A lone late month is news only if it is what makes the application troubled.
-    arrivals = "first.seen, bad.seen, again.seen, IF(again IS NULL AND bad IS NOT NULL, NULL, late.seen)"
-    return found.where(f"current_timestamp() IN ({arrivals})").selectExpr(
-        "application_id", "first.month AS first_month", "bad.month AS first_bad", "again.month AS second_late"
-    )
+    grounds = (*_MILESTONES, "IF(second_late IS NULL AND first_bad IS NOT NULL, NULL, first_late)")
+    changed = found.where(" OR ".join(f"{sighting} % {2**_TIME_BITS} = {_NOW}" for sighting in grounds))
+    month_ends = (f"add_months(DATE '0000-01-31', int({_month(name)})) AS {name}" for name in _MILESTONES)
+    return changed.selectExpr("application_id", *month_ends)
 
 
 def milestone_table(spark: SparkSession, folder: str) -> MergedTable:
