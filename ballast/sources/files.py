@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -45,6 +46,12 @@ def move(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"Could not move {path} to {new_path}")
 
 
+def set_aside(spark: SparkSession, path: str, attic: str) -> None:
+    """Move whatever is at ``path`` into the folder ``attic``, under the time of the move."""
+    if exists(spark, path):
+        move(spark, path, f"{attic}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
+
+
 def make_temporary(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a folder with a new, unique name in ``parent``. That folder is removed when the application ends."""
     path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from datetime import date
 
@@ -16,12 +17,18 @@ from ballast.sources.store import COMPRESSION, month_of_folder
 def write_snapshots(df: DataFrame, root: str, folders: Sequence[str], spread_by: str) -> None:
     """Write ``df`` partitioned by ``folders`` and ``report_month``, replacing only the snapshots that it holds.
 
-    Tasks take ranges of snapshots, so a small month is one file and a large one is split by ``spread_by``.
+    Tasks take ranges of snapshots, so a small month is one file and a large one is split by ``spread_by``. As in the
+    store, a snapshot that is replaced moves to ``_replaced`` once the new ones are complete.
     """
-    layout = [*folders, "report_month"]
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    writer = df.repartitionByRange(tasks, *layout, spread_by).write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(root, mode="overwrite", partitionBy=layout, compression=COMPRESSION)
+    spark, layout = df.sparkSession, [*folders, "report_month"]
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    incoming = f"_incoming/{uuid.uuid4().hex}"
+    target = f"{root}/{incoming}" if files.exists(spark, root) else root
+    df.repartitionByRange(tasks, *layout, spread_by).write.parquet(target, partitionBy=layout, compression=COMPRESSION)
+    for written in files.matching(spark, f"{root}/{incoming}", "/".join(f"{name}=*" for name in layout)):
+        snapshot = written.partition(f"{incoming}/")[2]
+        files.set_aside(spark, f"{root}/{snapshot}", f"{root}/_replaced/{snapshot}")
+        files.move(spark, written, f"{root}/{snapshot}")
 
 
 def read_month_range(

@@ -12,7 +12,7 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,7 +72,7 @@ class Store:
             return path
         incoming = f"{self.path(f'{table}/_incoming', month)}/{uuid.uuid4().hex}"
         save(incoming)
-        files.move(self.spark, path, f"{self._replaced(table, month)}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
+        files.set_aside(self.spark, path, self._replaced(table, month))
         files.move(self.spark, incoming, path)
         return path
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,8 +54,7 @@ class Versions:
             # A replayed batch must still run, so that the stream's state catches up.
             df.write.format("noop").mode("append").save()
             return
-        if files.exists(self.spark, self.path(version)):
-            files.move(self.spark, self.path(version), f"{self.root}/_stopped/{uuid.uuid4().hex}")
+        files.set_aside(self.spark, self.path(version), f"{self.root}/_stopped")
         df.write.parquet(self.path(version), compression=COMPRESSION)
 
 

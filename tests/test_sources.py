@@ -215,6 +215,13 @@ def test_the_first_folder_with_a_month_wins_and_other_months_are_not_opened(spar
     assert len(stacked.inputFiles()) == 2
 
 
+def test_a_later_delivery_replaces_only_the_snapshots_that_it_holds(spark, tmp_path):
+    root, schema = str(tmp_path / "stores"), "id int, store string, report_month date"
+    for delivery in ([(1, "live", MAY), (2, "live", JUNE)], [(3, "live", JUNE)]):
+        snapshots.write_snapshots(frame(spark, schema, delivery), root, ["store"], "id")
+    assert values(spark.read.parquet(root), "id report_month") == [(1, MAY), (3, JUNE)]
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     shared = session.shared_folder(spark).removeprefix("file:")
     written = execution.materialize(spark.range(3), "test")
