@@ -27,14 +27,14 @@ from pyspark.sql import functions as F
 
 from ballast.execution import materialize
 from ballast.functions.expressions import derive
-from ballast.llm.arrays import GOLDEN, boundaries, ranges, scramble
+from ballast.llm.arrays import GOLDEN, boundaries, owners, ranges, scramble
 from ballast.llm.bag_minhash import Bags, signatures
 from ballast.llm.sieve import Sieve
 from ballast.llm.tables import (
     column,
     fingerprint,
     map_blocks,
-    map_groups,
+    map_small_groups,
     schema_after,
     spare_name,
     stored_with_numbers,
@@ -203,52 +203,51 @@ def _links(meetings: DataFrame, suspects: DataFrame, banding: Banding) -> DataFr
     tiles = into_tiles(meetings, ["bucket", "band"], banding.tile_bytes, carry=["component"])
     sketched = tiles.join(suspects.drop("text"), "node")
     screen = partial(_Screen, banding=banding, least_agreement=banding.least_agreement())
-    paired = map_groups(sketched, "tile", lambda tile: _with_partners(screen(tile)), sketched.schema)
-    return map_groups(
-        paired.join(suspects.drop("sketch"), "node"),
-        "tile",
-        lambda tile: _verified_links(screen(tile), banding),
-        "node long, other long",
-    )
+    paired = map_small_groups(sketched, "tile", lambda *rows: _with_partners(screen(*rows)), sketched.schema, "sketch")
+    filled, schema = paired.join(suspects.drop("sketch"), "node"), "node long, other long"
+    return map_small_groups(filled, "tile", lambda *rows: _verified_links(screen(*rows), banding), schema, "text")
 
 
 class _Screen:
-    """The pairs of a tile that are worth verifying, as the partners of one row after another.
+    """The pairs of some tiles that are worth verifying, as the partners of one row after another.
 
-    They are in different components, agree on enough slots, and first share a band in this tile's band or later.
+    They are in different components, agree on enough slots, and share no band before that of their tile.
     """
 
-    def __init__(self, tile: pa.Table, banding: Banding, least_agreement: int) -> None:
-        self.tile, self.least_agreement = tile, least_agreement
-        self.slots = np.frombuffer(b"".join(tile["sketch"].to_pylist()), SLOT).reshape(len(tile), -1)
-        self.bands = self.slots.reshape(len(tile), -1, banding.rows) @ np.cumprod(np.full(banding.rows, GOLDEN))
-        self.band = tile["tile"][0]["band"].as_py()
-        _, first, component = np.unique(tile["component"].to_numpy(), return_index=True, return_inverse=True)
-        self.root = first[component]
+    def __init__(self, rows: pa.Table, edges: np.ndarray, banding: Banding, least_agreement: int) -> None:
+        self.rows, self.least_agreement = rows, least_agreement
+        self.slots = np.frombuffer(b"".join(rows["sketch"].to_pylist()), SLOT).reshape(len(rows), -1)
+        self.bands = self.slots.reshape(len(rows), -1, banding.rows) @ np.cumprod(np.full(banding.rows, GOLDEN))
+        self.edges, self.tile = edges, owners(np.diff(edges))
+        _, component = np.unique(rows["component"].to_numpy(), return_inverse=True)
+        _, first, group = np.unique(self.tile * len(rows) + component, return_index=True, return_inverse=True)
+        self.root = first[group]
 
     def __iter__(self) -> Iterator[tuple[int, np.ndarray]]:
-        on_left, on_right = (self.tile[side].to_numpy() for side in ("on_left", "on_right"))
-        right = np.flatnonzero(on_right)
-        for row in np.flatnonzero(on_left):
-            others = right[right > row] if on_right[row] else right
+        on_right = self.rows["on_right"].to_numpy()
+        left, right = np.flatnonzero(self.rows["on_left"].to_numpy()), np.flatnonzero(on_right)
+        starts = np.searchsorted(right, np.where(on_right[left], left + 1, self.edges[self.tile[left]]))
+        stops = np.searchsorted(right, self.edges[self.tile[left] + 1])
+        bands = pc.struct_field(self.rows["tile"], "band").to_numpy()[left]
+        for row, start, stop, band in zip(left, starts, stops, bands):
+            others = right[start:stop]
             others = others[self.root[others] != self.root[row]]
-            if self.band:
-                others = others[(self.bands[others, : self.band] != self.bands[row, : self.band]).all(axis=1)]
+            others = others[(self.bands[others, :band] != self.bands[row, :band]).all(axis=1)]
             others = others[(self.slots[others] == self.slots[row]).sum(axis=1, dtype=np.int16) >= self.least_agreement]
             if len(others):
                 yield row, others
 
 
 def _with_partners(screen: _Screen) -> dict:
-    needed = np.zeros(len(screen.tile), bool)
+    needed = np.zeros(len(screen.rows), bool)
     for row, others in screen:
         needed[row] = needed[others] = True
-    return dict(zip(screen.tile.column_names, screen.tile.filter(needed).columns))
+    return dict(zip(screen.rows.column_names, screen.rows.filter(needed).columns))
 
 
 def _verified_links(screen: _Screen, banding: Banding) -> dict:
     """Merge components by the exact overlap of their shingle bags. The screen skips pairs that have since merged."""
-    bags = Bags.of_shingles(screen.tile["text"].to_pylist(), banding.shingle)
+    bags = Bags.of_shingles(screen.rows["text"].to_pylist(), banding.shingle)
     distinct, element = np.unique(bags.elements, return_inverse=True)
     edges, totals, before = boundaries(bags.lengths), bags.totals, screen.root.copy()
     own_weights = np.zeros(len(distinct), bags.weights.dtype)
@@ -261,5 +260,5 @@ def _verified_links(screen: _Screen, banding: Banding) -> dict:
         similar = others[shared / (totals[row] + totals[others] - shared) >= banding.threshold]
         unite(screen.root, np.full(len(similar), row), similar)
     merged = np.unique(before[before != screen.root])
-    nodes = screen.tile["node"].to_numpy()
+    nodes = screen.rows["node"].to_numpy()
     return {"node": nodes[merged], "other": nodes[screen.root[merged]]}

@@ -79,6 +79,15 @@ def schema_after(df: DataFrame, kept: str, added: str) -> StructType:
     return StructType([*df.select(*kept.split()).schema, *StructType.fromDDL(added)]).toNullable()
 
 
+def _blocks(batches: Iterator[pa.RecordBatch], content: str, block_size: int) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        measure = pc.list_value_length if pa.types.is_list(batch[content].type) else pc.binary_length
+        weights = measure(batch[content]).fill_null(0).to_numpy().astype(np.int64) + ROW_WEIGHT
+        cuts = np.flatnonzero(np.diff((np.cumsum(weights) - weights) // block_size)) + 1
+        for start, stop in pairwise([0, *cuts, len(batch)]):
+            yield batch.slice(start, stop - start)
+
+
 def map_blocks(
     df: DataFrame,
     step: Callable[[pa.RecordBatch], Iterable[dict]],
@@ -92,12 +101,8 @@ def map_blocks(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            measure = pc.list_value_length if pa.types.is_list(batch[content].type) else pc.binary_length
-            weights = measure(batch[content]).fill_null(0).to_numpy().astype(np.int64) + ROW_WEIGHT
-            cuts = np.flatnonzero(np.diff((np.cumsum(weights) - weights) // block_size)) + 1
-            for start, stop in pairwise([0, *cuts, len(batch)]):
-                yield from map(pa.record_batch, step(batch.slice(start, stop - start)))
+        for block in _blocks(batches, content, block_size):
+            yield from map(pa.record_batch, step(block))
 
     expose_library(df.sparkSession)
     return df.mapInArrow(run, schema)
@@ -107,3 +112,28 @@ def map_groups(df: DataFrame, key: str, step: Callable[[pa.Table], dict], schema
     """Run ``step`` over the rows of each ``key``. The caller must have bounded the size of those groups."""
     expose_library(df.sparkSession)
     return df.groupBy(key).applyInArrow(lambda rows: pa.table(step(rows)), schema)
+
+
+def map_small_groups(
+    df: DataFrame, key: str, step: Callable[[pa.Table, np.ndarray], dict], schema: StructType | str, content: str
+) -> DataFrame:
+    """As ``map_groups``, for groups that are mostly too small to be worth a call each. ``key`` is a struct of numbers.
+
+    The step gets about a block of whole groups, and the boundaries between them.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_group = []
+        for block in _blocks(batches, content, BLOCK_SIZE):
+            rows = pa.Table.from_batches([*open_group, block])
+            changes = np.any([np.diff(field.to_numpy()) for field in rows[key].flatten()], axis=0)
+            starts = np.flatnonzero(np.append(True, changes))
+            if starts[-1]:
+                yield from pa.table(step(rows.slice(0, starts[-1]), starts)).to_batches()
+            open_group = rows.slice(starts[-1]).to_batches()
+        if open_group:
+            rows = pa.Table.from_batches(open_group)
+            yield from pa.table(step(rows, np.array([0, len(rows)]))).to_batches()
+
+    expose_library(df.sparkSession)
+    return df.repartition(key).sortWithinPartitions(key).mapInArrow(run, schema)
