@@ -156,7 +156,7 @@ def encode(
 
     A null or empty text has no ids, and bytes that are not UTF-8 are read as U+FFFD. An added token, such as the
     end-of-text mark, gets its own id wherever a text spells it out. Null and repeated ids are carried along, and
-    other columns are ignored.
+    other columns are ignored. A text of any length is encoded whole, and an empty table gives no rows.
     """
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
     texts = documents.select(

@@ -5,7 +5,7 @@ the last two, and so on. A node holds a Krichevsky-Trofimov estimate of its bit,
 children by how well each explains the training texts, so all depths mix without any tuning.
 
 The model is a table that counts every run of ``depth`` + 1 bytes. Subtrees below the last two bytes are independent
-and are weighed by separate tasks. Only the two levels above them, 65,792 nodes at most, pass through the driver.
+and are weighed by separate tasks. Only the two levels above them, 65,792 nodes at most, are fetched and broadcast.
 
 A run is a number with its predicted byte on top and older bytes below. A node is its decision (a one followed by the
 bits already coded) on top of its context, so that dropping the lowest byte gives its parent.
@@ -95,7 +95,9 @@ class ContextTree:
         """One row per input row: ``doc_id``, ``n_bytes``, ``bits``, ``bits_per_byte`` and ``log10_probability``.
 
         The end of the text is coded too and counts as a byte, so null and empty texts have a finite score. The model
-        stays fixed while it scores. Null and repeated ids are carried along, and other columns are ignored.
+        stays fixed while it scores, however long the text. Null and repeated ids are carried along, other columns are
+        ignored, and an empty table gives no rows.
+
         ``common`` bounds the runs whose code lengths are broadcast and does not change the result.
         """
         sums = sum_per_text(

@@ -66,7 +66,7 @@ def find_contamination(
 
     A null text has no words. Items that share an id are listed once, and one with a null id marks words without being
     listed. Null and repeated document ids are carried along, each row with its own result. Other columns are ignored.
-    With an empty benchmark nothing is hit.
+    Texts of any length are searched to their end. With an empty benchmark nothing is hit.
     """
     lengths, hits, items = _find_passages(identified_texts(documents, id_column, text_column), benchmark, matching)
     listed = summarize(

@@ -22,7 +22,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ballast.execution import materialize
@@ -44,7 +44,7 @@ from ballast.llm.tables import (
 from ballast.llm.tiles import into_tiles
 from ballast.operators.graph import connected_components, unite
 from ballast.operators.joins import lookup
-from ballast.operators.ranking import first_row_per_key, highest_per_key
+from ballast.operators.ranking import highest_per_key
 from ballast.operators.totals import summarize
 
 # A sketch keeps two bytes of each slot of a signature.
@@ -89,9 +89,10 @@ def near_duplicate_classes(
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``class_id`` (the lowest id of its class) and ``kept``, if it has that id.
 
-    Words lie between ASCII white space, with A-Z lowered. A text of fewer words than a shingle is one shingle, so it
-    matches only the same words; null, empty and blank texts form one class. A row's class follows from its text, so
-    repeated rows get the same result. A null id never names a class that has other ids. Other columns are ignored.
+    Words lie between ASCII white space, with A-Z lowered, and all of a text counts however long it is. A text of fewer
+    words than a shingle is one shingle, so it matches only the same words; null, empty and blank texts form one class.
+    A row's class follows from its text, so repeated rows get the same result. A null id never names a class that has
+    other ids. Other columns are ignored, and an empty table gives no rows.
     """
     texts = _fingerprinted(documents, id_column, text_column)
     classed = lookup(texts.drop("text"), _classes(texts, banding).select("fingerprint", "class_id"), "fingerprint")
@@ -102,12 +103,14 @@ def drop_near_duplicates(
     documents: DataFrame, banding: Banding = Banding(), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """Exactly one row, with all its columns, of each of the ``near_duplicate_classes``: one with the lowest id."""
-    key, order = spare_name(documents, "_fingerprint"), spare_name(documents, "_id")
+    key, place = spare_name(documents, "_fingerprint"), spare_name(documents, "_place")
     classes = _classes(_fingerprinted(documents, id_column, text_column), banding)
     followers = classes.where("NOT leads").select(F.col("fingerprint").alias(key))
-    keyed = documents.withColumns({key: fingerprint(text_or_empty(text_column)), order: column(id_column)})
-    distinct = first_row_per_key(keyed, [key], f"{order} NULLS LAST")
-    return distinct.join(followers, key, "left_anti").drop(key, order)
+    keyed = documents.withColumn(key, fingerprint(text_or_empty(text_column)))
+    # Spark also applies this limit before the shuffle, so each task sends just one of its copies of a text.
+    among_copies = F.row_number().over(Window.partitionBy(key).orderBy(column(id_column).asc_nulls_last()))
+    distinct = keyed.withColumn(place, among_copies).where(F.col(place) == 1)
+    return distinct.join(followers, key, "left_anti").drop(key, place)
 
 
 def _fingerprinted(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:

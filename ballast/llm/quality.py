@@ -41,7 +41,8 @@ def fit_quality(
 def score_quality(documents: DataFrame, model: RuleEnsemble, text_column: str = "text", to: str = "score") -> DataFrame:
     """Add the chance, from 0 to 1, that each whole text is good, replacing any column named ``to``. No shuffle.
 
-    A null text scores as the empty one, whose statistics are all zero. Equal texts score the same.
+    A null text scores as the empty one, whose statistics are all zero. Equal texts score the same, and an empty
+    table stays empty.
     """
     statistics = spare_name(documents, f"_{to}_statistics")
     measured = computed_once(documents, statistics, text_statistics(text_or_empty(text_column)))

@@ -31,9 +31,8 @@ def text_or_empty(name: str) -> Column:
 
 
 def spare_name(df: DataFrame, name: str) -> str:
-    """A name for a working column that none of the caller's columns has."""
-    taken = {existing.lower() for existing in df.columns}
-    while name in taken:
+    """A name for a working column that none of the caller's columns has, with or without a prefix."""
+    while any(existing.lower().endswith(name.lower()) for existing in df.columns):
         name += "_"
     return name
 

@@ -130,7 +130,7 @@ def count_tokens(
     """One row per input row: ``doc_id`` and the ``n_tokens`` of its whole text, without a shuffle.
 
     A null or empty text has no tokens, and bytes that are not UTF-8 are read as U+FFFD. Null and repeated ids are
-    carried along, and other columns are ignored.
+    carried along, other columns are ignored, and an empty table gives no rows.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
     texts = utf8_texts(documents, id_column, text_column)

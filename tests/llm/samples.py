@@ -25,7 +25,7 @@ ODD_TEXTS = [
 # Names that the operators use for results or working columns, and names that need quoting.
 CLASHING_COLUMNS = """
     Score key node row fingerprint count n_words class_id shard slot host rule _order _range _before _url _ratio
-    _address _fingerprint _id _document _quality _score_statistics capture original is_full a.b
+    _address _fingerprint _place _key__url_ _document _quality _score_statistics capture original is_full a.b
 """.split()
 
 
