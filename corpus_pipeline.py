@@ -1,6 +1,8 @@
 """From raw documents to training tokens: keep the good ones, one of each, free of benchmark text, and encode them.
 
-Each stage takes the session, the documents that the stage before it kept, and the folder of the corpus tables.
+Each stage takes the session, the documents that the stage before it kept, and the folder of the corpus tables. Every
+stage reads whole texts, takes a null text as empty, and turns an empty table into an empty one. All but the last
+return the documents' own columns, whatever they are called.
 """
 
 from __future__ import annotations
@@ -18,19 +20,22 @@ from ballast.llm.tables import spare_name
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a rule ensemble, fitted to the labelled ones, rejects."""
+    """Drop the documents that a rule ensemble, fitted to the labelled ones, rejects. Without labels all stay."""
     score = spare_name(docs, "_quality")
     scored = score_quality(docs, fit_quality(docs, training_labels(spark, sf_dir)), to=score)
     return scored.where(F.col(score) >= MIN_QUALITY).drop(score)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep the document with the lowest id."""
+    """Of each group of exact and near copies, keep one row with the lowest id. Null ids come last."""
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that repeat ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop the documents that repeat ten consecutive words of a benchmark item, or all of a shorter one.
+
+    Rows that share an id are each judged by their own text.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
