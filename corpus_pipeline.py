@@ -7,6 +7,9 @@ return the documents' own columns, whatever they are called.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,7 @@ from ballast.llm.near_duplicates import drop_near_duplicates
 from ballast.llm.quality import fit_quality, score_quality
 from ballast.llm.queries import BYTE_PAIR_FILE, MIN_QUALITY, read_table, tokenizer_file, training_labels, with_digests
 from ballast.llm.tables import spare_name
+from ballast.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +63,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line or spark-submit, and write its tokens as Parquet."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder of documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("out", help="a new folder for the encoded documents")
+    parser.add_argument("--master", help="Spark master; leave out under spark-submit")
+    args = parser.parse_args(argv)
+    run(SparkSession.getActiveSession() or build_session(args.master), args.tables).write.parquet(args.out)
+
+
+if __name__ == "__main__":
+    main()
