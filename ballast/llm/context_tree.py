@@ -28,7 +28,7 @@ from ballast.execution import materialize
 from ballast.functions.expressions import derive
 from ballast.llm.arrays import eight_byte_windows
 from ballast.llm.frequencies import COMMON_KEYS, common_keys, count_keys, sum_per_text
-from ballast.llm.tables import map_groups, utf8_texts
+from ballast.llm.tables import map_groups, utf8, utf8_texts
 from ballast.operators.joins import lookup
 from ballast.operators.totals import summarize
 
@@ -78,7 +78,7 @@ class ContextTree:
         """
         if not TRUNK_LEVELS <= depth <= 5:
             raise ValueError(f"depth must be between {TRUNK_LEVELS} and 5")
-        texts = utf8_texts(documents, text_column, text_column)
+        texts = documents.select(utf8(text_column))
         counts = materialize(count_keys(texts, lambda block: _runs(block, depth, fold_case)[0], "long"), "byte-runs")
         schema = "node long, zeros double, ones double, log_children double"
         reports = map_groups(_by_subtree(counts, depth), "subtrees", partial(_report_to_trunk, depth=depth), schema)

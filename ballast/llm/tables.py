@@ -30,6 +30,11 @@ def text_or_empty(name: str) -> Column:
     return F.coalesce(column(name).cast("string"), F.lit(""))
 
 
+def utf8(name: str) -> Column:
+    """A text column as ``text``: UTF-8 bytes that are never null."""
+    return text_or_empty(name).cast("binary").alias("text")
+
+
 def spare_name(df: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has, with or without a prefix."""
     while any(existing.lower().endswith(name.lower()) for existing in df.columns):
@@ -53,8 +58,8 @@ def fingerprint(value: Column) -> Column:
 
 
 def utf8_texts(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Only ``doc_id``, and ``text`` as UTF-8 bytes that are never null."""
-    return documents.select(column(id_column).alias("doc_id"), text_or_empty(text_column).cast("binary").alias("text"))
+    """Only ``doc_id``, and ``text`` as ``utf8``."""
+    return documents.select(column(id_column).alias("doc_id"), utf8(text_column))
 
 
 def row_identity(id_column: str, text_column: str) -> Column:
@@ -64,8 +69,7 @@ def row_identity(id_column: str, text_column: str) -> Column:
 
 def identified_texts(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """As ``utf8_texts``, with the ``row_identity`` as ``doc_id``."""
-    text = text_or_empty(text_column).cast("binary")
-    return documents.select(row_identity(id_column, text_column).alias("doc_id"), text.alias("text"))
+    return documents.select(row_identity(id_column, text_column).alias("doc_id"), utf8(text_column))
 
 
 def stored_with_numbers(df: DataFrame, name: str, purpose: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from ballast.execution import materialize
 from ballast.functions.expressions import derive
 from ballast.llm.frequencies import COMMON_KEYS, common_keys, count_keys, sum_per_text
-from ballast.llm.tables import utf8_texts
+from ballast.llm.tables import utf8, utf8_texts
 from ballast.operators.joins import lookup
 
 # No UTF-8 text holds this byte, so no word can be taken for the end of a text.
@@ -38,7 +38,7 @@ class WordBaseline:
     @classmethod
     def fit(cls, documents: DataFrame, text_column: str = "text") -> WordBaseline:
         """Count the tokens of all rows. A null text is empty, and repeated rows each count."""
-        texts = utf8_texts(documents, text_column, text_column)
+        texts = documents.select(utf8(text_column))
         counts = materialize(count_keys(texts, lambda block: _tokens(block)[0], "binary"), "word-counts")
         return cls(counts, *counts.selectExpr("coalesce(sum(occurrences), 0)", "count(*)").first())
 

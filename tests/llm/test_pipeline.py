@@ -30,5 +30,6 @@ def test_every_stage_takes_effect_and_clean_documents_come_through(spark, tmp_pa
     assert list(zip(encoded["doc_id"].to_pylist(), texts.to_pylist())) == good
 
 
-def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
-    assert corpus_pipeline.run(spark, deliver(tmp_path, [], [], [])).isEmpty()
+def test_an_empty_corpus_gives_an_empty_table_from_the_command_line(spark, tmp_path):
+    corpus_pipeline.main([deliver(tmp_path, [], [], []), str(tmp_path / "tokens")])
+    assert spark.read.parquet(str(tmp_path / "tokens")).isEmpty()
