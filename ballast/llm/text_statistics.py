@@ -18,29 +18,38 @@ def _count(text: Column, character_class: str) -> Column:
 
 def _tally(text: Column) -> Column:
     def of_parts(parts: Column) -> Column:
-        words, lines = parts["words"], parts["lines"]
+        words, lines, marks = parts["words"], parts["lines"], parts["marks"]
         stretches = F.sequence(F.lit(1), F.size(words) + 1, F.lit(STRETCH_WORDS))
         varied = F.aggregate(
             stretches, F.lit(0), lambda count, at: count + F.size(F.array_distinct(F.slice(words, at, STRETCH_WORDS)))
         )
         return F.struct(
-            F.length(text).alias("characters"),
-            F.length(F.array_join(words, "")).alias("visible"),
+            parts["characters"].alias("characters"),
+            (parts["characters"] - parts["spaces"]).alias("visible"),
             F.size(words).alias("words"),
             F.size(F.array_distinct(words)).alias("distinct_words"),
             varied.alias("varied_words"),
             F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))).alias("doubled_words"),
             F.size(lines).alias("lines"),
             F.size(F.array_distinct(lines)).alias("distinct_lines"),
-            _count(text, r"\p{Lu}").alias("capitals"),
-            _count(text, "[0-9]").alias("digits"),
-            _count(text, "[.,;:。、，]").alias("pauses"),
-            _count(text, "[!?]").alias("exclamations"),
-            _count(text, r"[#$%&*+/<=>@\[\\\]^_`{|}~]").alias("symbols"),
+            _count(marks, r"\p{Lu}").alias("capitals"),
+            _count(marks, "[0-9]").alias("digits"),
+            _count(marks, "[.,;:。、，]").alias("pauses"),
+            _count(marks, "[!?]").alias("exclamations"),
+            _count(marks, r"[#$%&*+/<=>@\[\\\]^_`{|}~]").alias("symbols"),
+        )
+
+    def parts_of(fields: Column) -> Column:
+        return F.struct(
+            F.length(text).alias("characters"),
+            (F.size(fields) - 1).alias("spaces"),
+            F.array_remove(fields, "").alias("words"),
+            F.array_remove(F.split(text, "\n"), "").alias("lines"),
+            # Small letters and spaces are most of a text, so the other classes are counted in what they leave.
+            F.regexp_replace(text, r"[a-z ]+", "").alias("marks"),
         )
 
-    words, lines = (F.array_remove(F.split(text, gap), "") for gap in (r"\s", "\n"))
-    return let(F.struct(words.alias("words"), lines.alias("lines")), of_parts)
+    return let(let(F.split(text, r"\s"), parts_of), of_parts)
 
 
 def text_statistics(text: Column) -> Column:

@@ -60,7 +60,7 @@ def test_odd_rows_neither_disturb_the_fit_nor_go_unscored(spark):
     assert min(good, long_good) > 0.9 and max(bad, long_bad) < 0.1
     assert null == empty and all(0 < score < 1 for score in others)
     plan = final_plan(scored.where("score > 0.3"))
-    assert "Python" not in plan and "Exchange" not in plan and plan.count("array_join") == 1
+    assert "Python" not in plan and "Exchange" not in plan and plan.count("aggregate(") == 1
 
 
 def test_without_labels_or_documents_every_text_is_as_likely_good_as_bad(spark):
