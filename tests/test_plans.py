@@ -86,7 +86,7 @@ def test_the_reverse_programmes_split_a_hot_account_without_being_forced(spark,
     for name in ("collateral", "ratings", "side_lists", "master_scale", "stress_parameters"):
         write_table(tmp_path, name, pq.read_table(data_root / "sf0.01" / f"{name}.parquet"))
     slices = Inputs(spark, str(data_root / "sf0.01"))["exposures"]
-    hot = {name: f"IF(row_id % 2 = 0, 'REPO', {name})" for name in ("account_id", "product")}
+    hot = {"account_id": "IF(row_id % 2 = 0, 'hot', account_id)", "product": "'REPO'"}
     derive(slices, **hot).repartition(8).write.parquet(str(tmp_path / "exposures.parquet"))
     configure(
         WITHOUT_BROADCAST

@@ -62,6 +62,7 @@ def test_delayed_records_correct_milestones_and_only_changes_are_published(spark
     assert values(first_default.current_defaults(spark, folder), "second_late") == [None, None]
     deliver(track, "performance", record(3, cycles_due=4), record(1), unchanged, record(1, application_id="good"))
     assert values(first_default.milestone_table(spark, folder).deltas.latest(), "application_id") == ["A"]
+    assert list(tmp_path.glob("checkpoint/state/**/*.changelog")), "The state should be kept in RocksDB"
     may = date(2010, 5, 31)
     milestones = values(
         first_default.current_defaults(spark, folder), "application_id first_month first_bad second_late"

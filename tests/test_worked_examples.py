@@ -13,6 +13,7 @@ from ballast.exposures.collateral import attach_guarantors
 from ballast.exposures.fact import unite_sources
 from ballast.exposures.scope import reporting_scope
 from ballast.functions.expressions import derive
+from ballast.loans.fact import npl_collateral_report
 from ballast.monitoring.concentration import rank_obligors
 from ballast.monitoring.movement import month_on_month
 from ballast.scorecard import analysis, sample
@@ -134,6 +135,22 @@ def test_the_bridge_follows_a_card_through_a_correction_a_nameless_rule_and_its_
     ]
 
 
+def test_collateral_of_classified_loans_by_overlapping_population(spark):
+    schema = "customer_id string, retail boolean, unit string, classified boolean, live boolean, principal double"
+    loans = [("own", False, "CORP", True, True, 1), ("x", False, "CORP", True, True, 2)]
+    loans += [("y", True, "FINANCE", True, True, 4), ("y", True, "MAINLAND", True, True, 8)]
+    loans += [("y", True, None, True, True, 16), ("y", True, None, False, True, 32), ("y", True, None, True, False, 64)]
+    fact = derive(frame(spark, schema, loans), unit_group="unit", allocated_all="principal / 2", allocated_deposit="1D")
+    report = npl_collateral_report(fact, rows(spark, "side_lists", "list_name customer_id", ("GROUP", "own")))
+    assert values(report.where("classified AND is_total"), "population principal allocated_all allocated_deposit") == [
+        ("RETAIL", 28, 14, 3),
+        ("RETAIL_HOME", 20, 10, 2),
+        ("RETAIL_PARENT", 16, 8, 1),
+        ("WHOLESALE", 3, 1.5, 2),
+        ("WHOLESALE_EXTERNAL", 2, 1, 1),
+    ]
+
+
 def test_reverse_segments(spark):
     cases = {
         ("IX", "PARENT", True, "MORTGAGE", None, False): "MORTGAGE",
