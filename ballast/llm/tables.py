@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,6 +18,8 @@ from ballast.execution import expose_library, materialize
 BLOCK_SIZE = 2**20
 # What a row weighs beside its content, which bounds the rows of a block too.
 ROW_WEIGHT = 256
+# A batch on its way to Python is held several times outside the heap, so Spark's default is too large for texts.
+BATCH_SETTING, BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 
 
 def column(name: str) -> Column:
@@ -82,6 +84,12 @@ def schema_after(df: DataFrame, kept: str, added: str) -> StructType:
     return StructType([*df.select(*kept.split()).schema, *StructType.fromDDL(added)]).toNullable()
 
 
+def _prepare_python_tasks(spark: SparkSession) -> None:
+    """Make the library importable, and limit the size of batches unless the session has a limit of its own."""
+    expose_library(spark)
+    spark.conf.set(BATCH_SETTING, spark.conf.get(BATCH_SETTING, BATCH_SIZE))
+
+
 def _blocks(batches: Iterator[pa.RecordBatch], content: str, block_size: int) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
         measure = pc.list_value_length if pa.types.is_list(batch[content].type) else pc.binary_length
@@ -107,13 +115,13 @@ def map_blocks(
         for block in _blocks(batches, content, block_size):
             yield from map(pa.record_batch, step(block))
 
-    expose_library(df.sparkSession)
+    _prepare_python_tasks(df.sparkSession)
     return df.mapInArrow(run, schema)
 
 
 def map_groups(df: DataFrame, key: str, step: Callable[[pa.Table], dict], schema: StructType | str) -> DataFrame:
     """Run ``step`` over the rows of each ``key``. The caller must have bounded the size of those groups."""
-    expose_library(df.sparkSession)
+    _prepare_python_tasks(df.sparkSession)
     return df.groupBy(key).applyInArrow(lambda rows: pa.table(step(rows)), schema)
 
 
@@ -138,5 +146,5 @@ def map_small_groups(
             rows = pa.Table.from_batches(open_group)
             yield from pa.table(step(rows, np.array([0, len(rows)]))).to_batches()
 
-    expose_library(df.sparkSession)
+    _prepare_python_tasks(df.sparkSession)
     return df.repartition(key).sortWithinPartitions(key).mapInArrow(run, schema)
