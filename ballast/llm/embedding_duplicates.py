@@ -26,9 +26,6 @@ from ballast.operators.graph import connected_components, unite
 from ballast.operators.joins import lookup
 from ballast.operators.totals import summarize
 
-# How many vectors of a tile are compared at a time.
-STRIP_ROWS = 128
-
 
 @dataclass(frozen=True)
 class PigeonholeJoin:
@@ -96,7 +93,9 @@ def embedding_classes(
 def _comparable(embeddings: DataFrame, id_column: str, vector_column: str, label_column: str | None) -> DataFrame:
     """Each row with its ``space`` (label and length), a ``fingerprint`` of that and the vector, and ``usable``."""
     label = column(label_column) if label_column else F.lit(0)
-    vector = column(vector_column).cast("array<double>")
+    # Single precision halves every shuffle and widens without loss inside the tasks.
+    is_single = dict(embeddings.dtypes).get(vector_column) == "array<float>"
+    vector = column(vector_column).cast("array<float>" if is_single else "array<double>")
     # NaN sorts above every number, so it shows as the largest component.
     largest = F.greatest(F.array_max(vector), -F.array_min(vector))
     complete = F.size(F.array_compact(vector)) == F.size(vector)
@@ -112,7 +111,7 @@ def _comparable(embeddings: DataFrame, id_column: str, vector_column: str, label
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
     """Equally long vectors, each scaled by a power of two so that its squares neither overflow nor vanish."""
-    values = vectors.flatten().to_numpy().reshape(len(vectors), -1)
+    values = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
     return np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
 
 
@@ -141,30 +140,14 @@ def _placed(nodes: DataFrame, join: PigeonholeJoin) -> DataFrame:
 
 
 def _join_tile(tile: pa.Table, join: PigeonholeJoin) -> dict:
-    """Per linked node: how many rows it links to by pairs that this block is the first to find, and its root."""
-    vectors, number = _matrix(tile["vector"].combine_chunks()), tile["tile"][0]["block"].as_py()
-    geometry = subspaces(vectors.shape[1], join.block_width, join.threshold)
-    points, norms, copies = geometry.rotate(vectors), np.linalg.norm(vectors, axis=1), tile["copies"].to_numpy()
+    """Per linked node: how many rows it links to by the candidates that this tile is to verify, and its root."""
+    vectors, copies = _matrix(tile["vector"].combine_chunks()), tile["copies"].to_numpy()
+    geometry, norms = subspaces(vectors.shape[1], join.block_width, join.threshold), np.linalg.norm(vectors, axis=1)
+    block, sides = tile["tile"][0]["block"].as_py(), (tile[side].to_numpy() for side in ("on_left", "on_right"))
     links, root = np.zeros(len(tile), np.int64), np.arange(len(tile))
-
-    # Sweep along the block's last axis, which the grid cuts least.
-    axis, radius = points[:, geometry.blocks[number].stop - 1], np.sqrt(geometry.budgets[number]) + 1
-    order = np.argsort(axis)
-    left, right = (order[tile[side].to_numpy()[order]] for side in ("on_left", "on_right"))
-    right_points, right_axis, one_sided = points[right], axis[right], len(left) == len(right) == len(tile)
-    for first in range(0, len(left), STRIP_ROWS):
-        strip = left[first : first + STRIP_ROWS]
-        start = first if one_sided else np.searchsorted(right_axis, axis[strip[0]] - radius)
-        stop = np.searchsorted(right_axis, axis[strip[-1]] + radius)
-        near = geometry.within_budget(number, points[strip], right_points[start:stop])
-        if one_sided:
-            near[:, : len(strip)] = np.triu(near[:, : len(strip)], 1)
-        rows, columns = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
-        near, ours, theirs = near[np.ix_(rows, columns)], strip[rows], right[start + columns]
-        for earlier in range(number):
-            near &= ~geometry.within_budget(earlier, points[ours], points[theirs])
-        near &= vectors[ours] @ vectors[theirs].T / np.outer(norms[ours], norms[theirs]) >= join.threshold
-        row, other = np.nonzero(near)
+    for ours, theirs, is_candidate in geometry.candidates(block, geometry.rotate(vectors), *sides):
+        cosines = vectors[ours] @ vectors[theirs].T / np.outer(norms[ours], norms[theirs])
+        row, other = np.nonzero(is_candidate & (cosines >= join.threshold))
         np.add.at(links, ours[row], copies[theirs[other]])
         np.add.at(links, theirs[other], copies[ours[row]])
         unite(root, ours[row], theirs[other])

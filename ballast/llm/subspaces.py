@@ -12,6 +12,10 @@ import numpy as np
 # Unit vectors and the rotation are rounded to whole multiples of 1 / LATTICE. All sums and products of those are exact
 # in double precision, so any two tasks agree on which blocks of a pair are within budget.
 LATTICE = 2**24
+# Stands for a block's number where all blocks have the same cells.
+EVERY_BLOCK = -1
+# How many points are compared with their neighbours at a time.
+STRIP_ROWS = 128
 
 
 class Subspaces:
@@ -40,8 +44,12 @@ class Subspaces:
         """Per block: the rows of ``points``, the grid cells that they must visit, and whether they are guests there.
 
         The grid halves the block's axes in turn, at quantiles. A point is at home in one cell and a guest in every
-        higher cell within the budget, so each pair within the budget meets in exactly one cell of the block.
+        higher cell within the budget, so each pair within the budget meets in exactly one cell of the block. Without
+        halvings all blocks share their single cell.
         """
+        if not halvings:
+            yield EVERY_BLOCK, np.arange(len(points)), np.zeros(len(points), np.int64), np.zeros(len(points), bool)
+            return
         for number, (block, budget) in enumerate(zip(self.blocks, self.budgets)):
             axes = points[:, block].T
             row, spent = np.arange(len(points)), np.zeros(len(points))
@@ -64,6 +72,34 @@ class Subspaces:
         closeness -= (right**2).sum(axis=1)
         return closeness >= (left**2).sum(axis=1, keepdims=True) - math.floor(self.budgets[number])
 
+    def candidates(
+        self, number: int, points: np.ndarray, on_left: np.ndarray, on_right: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Range-join two sides of ``points``, which are equal or disjoint, by a sweep along a block's last axis.
+
+        Yields some left rows, some right rows, and which of their pairs are within this budget and no earlier one.
+        """
+        if number == EVERY_BLOCK:
+            for each in range(len(self.blocks)):
+                yield from self.candidates(each, points, on_left, on_right)
+            return
+        axis, radius = points[:, self.blocks[number].stop - 1], math.sqrt(self.budgets[number]) + 1
+        order, same_side = np.argsort(axis), np.array_equal(on_left, on_right)
+        left, right = order[on_left[order]], order[on_right[order]]
+        right_points, right_axis = points[right], axis[right]
+        for first in range(0, len(left), STRIP_ROWS):
+            strip = left[first : first + STRIP_ROWS]
+            start = first if same_side else np.searchsorted(right_axis, axis[strip[0]] - radius)
+            stop = np.searchsorted(right_axis, axis[strip[-1]] + radius)
+            near = self.within_budget(number, points[strip], right_points[start:stop])
+            if same_side:
+                near[:, : len(strip)] = np.triu(near[:, : len(strip)], 1)
+            rows, columns = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
+            near, ours, theirs = near[np.ix_(rows, columns)], strip[rows], right[start + columns]
+            for earlier in range(number):
+                near &= ~self.within_budget(earlier, points[ours], points[theirs])
+            yield ours, theirs, near
+
 
 @lru_cache(maxsize=8)
 def subspaces(dimensions: int, width: int, threshold: float) -> Subspaces:
