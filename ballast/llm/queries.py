@@ -103,7 +103,7 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = SHARDS) ->
         "'key' AS law",
     )
     grown = rendezvous_shard(F.col("doc_id"), shards + 1)
-    return assign_shards(measured, "doc_id", shards).withColumn("grown_shard", grown)
+    return assign_shards(measured, "doc_id", shards, order_by="doc_id").withColumn("grown_shard", grown)
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

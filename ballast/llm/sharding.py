@@ -50,15 +50,17 @@ def assign_shards(
 ) -> DataFrame:
     """Add each row's ``shard`` and its ``slot`` there, gapless from 0, replacing any columns of those names.
 
-    Slots follow a hash of ``order_by``, by default the key, so a shard reads in shuffled order. Name a unique column
-    if keys repeat heavily: rows that tie share a task and take neighbouring slots in no set order. An empty table
-    stays empty.
+    Slots follow a hash of the whole row, however long, so a shard reads in shuffled order. Rows that are equal in
+    every column take neighbouring slots. Null and empty keys are keys like any other, and an empty table stays empty.
 
-    No task numbers a whole shard. Each numbers ranges of that hash, starting from the count of all earlier ranges.
+    No task numbers a whole shard, nor all rows of a frequent key. Each numbers ranges of that hash, starting from the
+    count of all earlier ranges. Name a unique column as ``order_by`` to hash just that, so that counting reads less.
     """
     order, part, before = (spare_name(records, name) for name in ("_order", "_range", "_before"))
     ranges_per_shard = max(1, SLOT_RANGES // len(_weights(shards)))
-    shuffled = F.xxhash64(column(order_by or key).cast("string"), F.lit(seed))
+    others = [column(name) for name in records.columns if name.lower() not in ("shard", "slot")]
+    hashed = [column(order_by)] if order_by else others
+    shuffled = F.xxhash64(*(value.cast("string") for value in hashed), F.lit(seed))
     placed = records.withColumns(
         {
             "shard": rendezvous_shard(column(key), shards, seed),
@@ -71,7 +73,6 @@ def assign_shards(
     offsets = sizes.select("shard", part, (F.sum("count").over(so_far) - F.col("count")).alias(before))
     place = F.row_number().over(Window.partitionBy("shard", part).orderBy(order))
     numbered = placed.join(F.broadcast(offsets), ["shard", part], "left").withColumn("slot", F.col(before) + place - 1)
-    others = [column(name) for name in records.columns if name.lower() not in ("shard", "slot")]
     return numbered.select(*others, "shard", "slot")
 
 

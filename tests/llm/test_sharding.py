@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -35,6 +37,17 @@ def test_slots_are_gapless_with_null_and_repeated_keys_and_files_follow_them(spa
     assert set(shards[0]["_order"].to_pylist() + shards[0]["count"].to_pylist()) == {"mine"}
 
 
+def test_a_key_with_a_third_of_the_rows_stays_in_one_shard_but_is_numbered_by_all_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    records = spark.range(3_000).selectExpr("IF(id % 3 = 0, 'hot', string(id)) AS name", "map('visit', id) AS details")
+    assigned = assign_shards(records, "name", 4).withColumn("task", F.spark_partition_id()).collect()
+    hot = [row for row in assigned if row.name == "hot"]
+    (shard,) = {row.shard for row in hot}
+    slots = sorted(row.slot for row in assigned if row.shard == shard)
+    assert slots == list(range(len(slots)))
+    assert max(Counter(row.task for row in hot).values()) < len(hot) / 3
+
+
 def test_the_layout_depends_on_neither_the_partitioning_nor_the_type_of_the_key(spark):
     narrow = spark.range(300).selectExpr("int(id) AS id").repartition(7)
     assert values(assign_shards(narrow, "id", 4), "id shard slot") == values(
