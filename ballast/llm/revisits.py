@@ -48,6 +48,10 @@ def resolve_revisits(records: DataFrame, refreshable: Collection[str] = REFRESHA
     Partial, truncated and error responses are never originals. Of responses with the same date, the highest record id
     wins. A repeated revisit gives repeated rows and a repeated response does not. Other columns are ignored, and an
     empty table gives no rows.
+
+    A record with a null type is passed over, and so is a response with a null URL, date, status or payload. A revisit
+    needs only one of its status and its profile. Null headers are no headers, and null record ids are carried along.
+    An empty payload is restored as empty, and a long one whole.
     """
     relevant = records.where(f"{IS_FULL_RESPONSE} OR {IS_NOT_MODIFIED}").select(
         *"record_id target_uri warc_date status headers payload".split(),

@@ -49,6 +49,9 @@ class WordBaseline:
 
         A token that was counted c times has the probability (c + 1) / (tokens + distinct tokens + 1). ``common``
         bounds the words that are broadcast and does not change the result.
+
+        A null, empty or blank text has just its end, and a long one is read whole. Null and repeated ids are carried
+        along, other columns are ignored, and an empty table gives no rows.
         """
 
         def valued(counts: DataFrame) -> DataFrame:

@@ -1,10 +1,22 @@
+from collections import Counter
+from hashlib import sha256
+
 import pyarrow as pa
+import pytest
 
 import corpus_pipeline
 from ballast.llm.bpe import ByteLevelBpe
 from ballast.llm.queries import BYTE_PAIR_FILE, tokenizer_file
-from tests.llm.samples import junk, prose
-from tests.support import arrow_table, write_table
+from tests.llm.samples import junk, prose, with_clashing_columns
+from tests.support import arrow_table, frame, values, write_table
+
+ITEM = prose(18, 301)
+GOOD = [(n, prose(100 + n, n)) for n in range(30)]
+BAD = [(n, junk(n, n)) for n in range(100, 130)]
+BLANK = [(n, None if n % 2 else "") for n in range(140, 150)]
+NAMELESS = (None, prose(110, 200))
+LONG_LEAK = (300, f"{prose(18_000, 300)} {ITEM}")
+ODD_ROWS = [*GOOD, *BAD, *BLANK, GOOD[0], NAMELESS, LONG_LEAK]
 
 
 def deliver(folder, documents, labels, items):
@@ -18,6 +30,34 @@ def deliver(folder, documents, labels, items):
     return str(folder)
 
 
+@pytest.fixture
+def on_odd_rows(spark, tmp_path):
+    """The odd rows with clashing columns, and a function that gives what one stage makes of them."""
+    labels = [(n, 1) for n, _ in GOOD] + [(n, 0) for n, _ in BAD + BLANK] + [(None, 1), (0, None), (300, 1)]
+    folder = deliver(tmp_path, [], labels, [(1, ITEM), (1, ITEM), (None, None)])
+    docs = with_clashing_columns(frame(spark, "doc_id long, text string", ODD_ROWS))
+    return docs, lambda name: dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+
+
+@pytest.mark.parametrize(
+    ("stage", "dropped"),
+    [("quality", BAD + BLANK), ("near_dedup", [GOOD[0], *BLANK[1:]]), ("decontamination", [LONG_LEAK])],
+)
+def test_each_filter_drops_only_its_own_share_of_odd_rows_and_keeps_all_columns(on_odd_rows, stage, dropped):
+    docs, apply = on_odd_rows
+    kept = apply(stage)
+    rows = kept.collect()
+    assert kept.dtypes == docs.dtypes
+    assert Counter(row[:2] for row in rows) == Counter(ODD_ROWS) - Counter(dropped)
+    assert {value for row in rows for value in row[2:]} == {"mine"}
+
+
+def test_the_last_stage_encodes_every_odd_row_without_loss(on_odd_rows):
+    _, apply = on_odd_rows
+    expected = Counter((n, sha256((text or "").encode()).hexdigest()) for n, text in ODD_ROWS)
+    assert Counter(values(apply("bpe"), "doc_id decoded_sha256")) == expected
+
+
 def test_every_stage_takes_effect_and_clean_documents_come_through(spark, tmp_path):
     good = [(n, prose(100 + n, n)) for n in range(40)]
     bad = [(n, junk(n, n)) for n in range(100, 140)] + [(n, None if n % 2 else "") for n in range(140, 150)]

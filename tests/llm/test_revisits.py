@@ -1,6 +1,7 @@
 """The crawl records here are made up for the tests."""
 
 import random
+from collections import Counter
 from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
@@ -89,6 +90,44 @@ def test_outcomes_and_merged_headers(spark):
     assert merged == [dated, "Content-Length: 3", "Age: 1", 'etag: "2"', "vary: c"]
 
 
+def test_a_null_in_any_column_of_a_response_or_its_revisit_has_a_set_outcome(spark):
+    def capture(url, hour, status):
+        return {
+            "record_id": f"{url}#{hour}",
+            "warc_type": "revisit" if status == 304 else "response",
+            "target_uri": url,
+            "profile": "server-not-modified" if status == 304 else None,
+            "truncated": None,
+            "warc_date": datetime(2024, 1, 1, hour),
+            "status": status,
+            "headers": [{"name": "ETag", "value": "1"}, {"name": None, "value": None}, None],
+            "payload": b"",
+        }
+
+    # The outcome where the response lacks the column, and where the revisit does. None stands for no row.
+    outcomes = {
+        "record_id": ("etag", "etag"),
+        "warc_type": ("no_original", None),
+        "target_uri": ("no_original", "no_original"),
+        "profile": ("etag", "etag"),
+        "warc_date": ("no_original", "no_original"),
+        "status": ("no_original", "etag"),
+        "headers": ("validator_mismatch", "unvalidated"),
+        "payload": ("no_original", "etag"),
+    }
+    rows, expected = [], []
+    for name, by_side in outcomes.items():
+        for side, outcome in enumerate(by_side):
+            url = f"http://site.test/{name}/{side}"
+            pair = [capture(url, 1, 200), capture(url, 2, 304)]
+            pair[side][name] = None
+            rows += [tuple(one.values()) for one in pair]
+            if outcome:
+                expected.append((pair[1]["record_id"], outcome, b"" if outcome in ("etag", "unvalidated") else None))
+    resolved = resolve_revisits(frame(spark, parsed(spark).schema.toNullable().toDDL(), rows))
+    assert Counter(values(resolved, "record_id outcome payload")) == Counter(expected)
+
+
 def test_one_url_with_most_captures_is_resolved_across_tasks(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     full = [3, 4, *random.Random(0).sample(range(300, 400), 5)]
