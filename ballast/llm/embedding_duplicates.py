@@ -32,16 +32,19 @@ class PigeonholeJoin:
     """The least cosine of a link, and sizes that change the cost of the join but not its result.
 
     Blocks have about ``block_width`` coordinates, an average cell at most ``cell_rows`` vectors, and each side of a
-    tile about ``tile_values`` coordinates in all.
+    tile about ``tile_values`` coordinates in all. A grid sends each vector once per block and nearby cell, which fewer
+    than ``least_cells`` prune too little to repay. Such a label is a single cell, whose tiles serve all blocks.
     """
 
     threshold: float = 0.93
     block_width: int = 8
     cell_rows: int = 8_192
     tile_values: int = 2**20
+    least_cells: int = 32
 
     def __post_init__(self) -> None:
-        if not -1 <= self.threshold <= 1 or min(self.block_width, self.cell_rows, self.tile_values) < 1:
+        sizes = self.block_width, self.cell_rows, self.tile_values, self.least_cells
+        if not -1 <= self.threshold <= 1 or min(sizes) < 1:
             raise ValueError("The threshold must be a cosine, and all sizes be positive")
 
 
@@ -133,7 +136,8 @@ def _placed(nodes: DataFrame, join: PigeonholeJoin) -> DataFrame:
                     "guest": guest,
                 }
 
-    grids = summarize(nodes, ["space"], halvings=f"greatest(ceil(log2(count(*) / {join.cell_rows})), 0)")
+    needed = f"ceil(log2(count(*) / {join.cell_rows}))"
+    grids = summarize(nodes, ["space"], halvings=f"IF(pow(2, {needed}) < {join.least_cells}, 0, {needed})")
     gridded = lookup(nodes.select("space", "node", "vector"), grids, "space")
     schema = "space binary, block long, cell long, node long, load long, guest boolean"
     return map_blocks(gridded, place, schema, content="vector", block_size=2**18)

@@ -32,15 +32,16 @@ def test_every_close_pair_is_within_some_budget_and_meets_in_one_cell_of_that_bl
     assert candidates[cosines(vectors) >= 0.93].all()
 
 
-@pytest.mark.parametrize("cell_rows", [30, 100])
-def test_links_and_components_match_all_pairs_on_any_grid_and_in_tiny_tiles(spark, cell_rows):
+@pytest.mark.parametrize(("cell_rows", "least_cells"), [(30, 1), (100, 1), (30, 32)])
+def test_links_and_components_match_all_pairs_on_any_grid_and_in_tiny_tiles(spark, cell_rows, least_cells):
     vectors = clusters(400, 20, 0.33, 1).astype(np.float32).astype(float)
     vectors = np.concatenate([vectors, vectors[:5], vectors[:2]])
     labels = np.arange(len(vectors)) % 5 // 4
     linked = (cosines(vectors) >= 0.93) & (labels[:, None] == labels) & ~np.eye(len(vectors), dtype=bool)
     lowest = components(len(vectors), np.argwhere(np.triu(linked)).tolist())
     rows = frame(spark, SCHEMA.replace("double", "float"), zip(range(len(vectors)), vectors.tolist(), labels.tolist()))
-    found = embedding_classes(rows, PigeonholeJoin(cell_rows=cell_rows, tile_values=1_000), label_column="label")
+    join = PigeonholeJoin(cell_rows=cell_rows, tile_values=1_000, least_cells=least_cells)
+    found = embedding_classes(rows, join, label_column="label")
     expected = [(n, linked[n].sum(), lowest[n], lowest[n] == n) for n in range(len(vectors))]
     assert values(found, "vec_id n_links component_id kept") == expected
 
