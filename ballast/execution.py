@@ -19,10 +19,10 @@ ROW_GROUP_BYTES = 128 * 2**20
 TRIVIAL_BYTES = 2 * 2**20
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
+def materialize(df: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Compute ``df`` once into shared storage, cutting its lineage in a way that survives lost executors."""
     path = f"{scratch_folder(df.sparkSession, purpose)}/rows"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -15,7 +15,7 @@ from ballast.functions.expressions import derive, literal
 
 Keys = str | Sequence[str] | Mapping[str, str]
 
-# The columns that number the rows of the large tables.
+# The columns that number the rows of the large tables. A column of such a name counts only if it is a bigint.
 LOAD_POSITIONS = ("row_id", "loan_id", "form_id")
 
 
@@ -27,7 +27,7 @@ def _key_pairs(on: Keys) -> dict[str, str]:
 
 def _spread_hash(rows: DataFrame, key: str) -> str:
     """A hash of ``key`` that scatters null keys by the rows' load position, if they have one."""
-    position = next((name for name in LOAD_POSITIONS if name in rows.columns), None)
+    position = next((name for name in LOAD_POSITIONS if (name, "bigint") in rows.dtypes), None)
     return f"IF({key} IS NULL, xxhash64({position}), xxhash64({key}))" if position else f"xxhash64({key})"
 
 

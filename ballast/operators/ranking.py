@@ -50,13 +50,13 @@ def position_chunk(position: str, chunk_rows: int = CHUNK_ROWS) -> str:
     return f"{position} DIV {chunk_rows}"
 
 
-def with_range_chunks(df: DataFrame, *order: Column | str) -> DataFrame:
+def with_range_chunks(df: DataFrame, *order: Column | str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Add ``chunk``, ascending with ``order``, where the order has no natural chunks. It must tell all rows apart.
 
     Range boundaries are sampled, so the result is written once to keep them fixed for every later read.
     """
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(derive(ordered, chunk=position_chunk("monotonically_increasing_id()")), "ranges")
+    return materialize(derive(ordered, chunk=position_chunk("monotonically_increasing_id()", chunk_rows)), "ranges")
 
 
 def _window(keys: Sequence[str], rest: str = "") -> str:
