@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -45,3 +46,15 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
 def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     """A flat array as an Arrow column of lists."""
     return pa.ListArray.from_arrays(pa.array(boundaries(lengths), pa.int32()), values)
+
+
+def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts end to end, and the boundaries between them."""
+    joined = pc.binary_join(as_lists(texts.cast(pa.binary()), [len(texts)]), b"")[0].as_buffer()
+    return np.frombuffer(joined, np.uint8), boundaries(pc.binary_length(texts).to_numpy())
+
+
+def cut_bytes(data: np.ndarray, cuts: np.ndarray) -> pa.BinaryArray:
+    """The bytes between each of the ``cuts`` and the next as an Arrow column, without a copy."""
+    buffers = [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
-from ballast.llm.arrays import as_lists, boundaries
+from ballast.llm.arrays import as_lists, bytes_of
 from ballast.llm.merge_tree import VACANT, MergeTable
 from ballast.llm.tables import column, map_blocks, schema_after, text_or_empty
 
@@ -62,10 +62,11 @@ class ByteLevelBpe:
         self.piece_pattern = _piece_pattern()
 
     @classmethod
-    def from_file(cls, path: str | Path) -> ByteLevelBpe:
+    def from_file(cls, path: str | Path, special_tokens: bool = True) -> ByteLevelBpe:
         """Read a JSON file of the tokenizers library, ignoring truncation, padding and post-processing.
 
-        Only the machine that calls this needs the file. Settings that would change the ids are refused.
+        Only the machine that calls this needs the file. Settings that would change the ids are refused. Without
+        ``special_tokens``, the strings of special tokens are encoded as plain text.
         """
         file = json.loads(Path(path).read_text(encoding="utf-8"))
         model, splitter, added = file["model"], file.get("pre_tokenizer") or {}, file.get("added_tokens", [])
@@ -86,7 +87,7 @@ class ByteLevelBpe:
         return cls(
             {raw(token): number for token, number in model["vocab"].items()},
             [(raw(left), raw(right)) for left, right in pairs],
-            {token["content"]: token["id"] for token in added},
+            {token["content"]: token["id"] for token in added if special_tokens or not token.get("special")},
         )
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -112,7 +113,7 @@ class ByteLevelBpe:
         return [piece for part in parts for piece in ([part] if part in self.added else cut(part))]
 
     def _merge(self, pieces: pa.Array) -> pa.ListArray:
-        data, edges = _bytes_of(pieces)
+        data, edges = bytes_of(pieces)
         symbols = self.byte_ids[data]
         self.merges.merge(symbols, np.diff(edges))
         for place in pc.indices_nonzero(pc.is_in(pieces, pa.array(self.added.keys(), pa.string()))).to_pylist():
@@ -122,15 +123,9 @@ class ByteLevelBpe:
         return as_lists(symbols[filled], np.diff(np.searchsorted(filled, edges)))
 
 
-def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all texts end to end, and the boundaries between them."""
-    joined = pc.binary_join(as_lists(texts.cast(pa.binary()), [len(texts)]), b"")[0].as_buffer()
-    return np.frombuffer(joined, np.uint8), boundaries(pc.binary_length(texts).to_numpy())
-
-
 def _words(texts: pa.Array) -> pa.ListArray:
     """Cut the texts before each space that has a visible ASCII neighbour. A new piece always starts there."""
-    data, edges = _bytes_of(texts)
+    data, edges = bytes_of(texts)
     visible = (data > 0x20) & (data < 0x7F)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-2] = (data[1:-1] == 0x20) & (visible[:-2] | visible[2:])

@@ -8,16 +8,20 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballast.execution import use_all_cores
+from ballast.execution import materialize, use_all_cores
 from ballast.llm.bpe import ByteLevelBpe, encode
 from ballast.llm.context_tree import ContextTree
 from ballast.llm.decontamination import find_contamination
 from ballast.llm.embedding_duplicates import embedding_classes
 from ballast.llm.near_duplicates import near_duplicate_classes
+from ballast.llm.nearest_neighbours import PermutationIndex
+from ballast.llm.prefix_trie import PrefixTrie
 from ballast.llm.quality import fit_quality, score_quality
 from ballast.llm.sharding import assign_shards, rendezvous_shard
 from ballast.llm.tables import identified_texts
+from ballast.llm.token_alignment import TokenizerPair, align_tokens, describe_groups
 from ballast.llm.token_counts import UnigramVocabulary, count_tokens
+from ballast.llm.token_links import count_links, link_support
 from ballast.llm.url_filter import UrlRule, filter_urls
 from ballast.llm.word_baseline import WordBaseline
 from ballast.operators.joins import lookup
@@ -31,6 +35,7 @@ URL_RULES = (
 )
 MIN_QUALITY = 0.3
 SHARDS = 16
+QUERY_EVERY = 20
 BYTE_PAIR_FILE = "byte_bpe_50k.json"
 SCORED_PIECES_FILE = "piece_bpe_32k.model"
 
@@ -150,3 +155,25 @@ def with_digests(encoded: DataFrame) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of texts whose five-word shingles have a weighted Jaccard similarity of at least 0.8."""
     return near_duplicate_classes(_documents(spark, data_dir))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every vector whose id is divisible by 20, the 20 others with the largest inner products that are found."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return PermutationIndex.build(embeddings).search(embeddings.where(F.col("vec_id") % QUERY_EVERY == 0))
+
+
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct opening of the conversations, with its members, its subtree and the code points that it saves."""
+    return PrefixTrie.of(read_table(spark, data_dir, "conversations")).with_end_digests()
+
+
+def token_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's tokens in two vocabularies line up, and how usual those pairings are in the corpus."""
+    files = (tokenizer_file(name, tokenizer_dir) for name in (BYTE_PAIR_FILE, SCORED_PIECES_FILE))
+    aligned = align_tokens(_documents(spark, data_dir), TokenizerPair.from_files(*files))
+    numbered = aligned.selectExpr("struct(doc_id, monotonically_increasing_id() AS row) AS doc_id", "alignment")
+    stored = materialize(numbered, "alignments", compression="zstd")
+    support = link_support(stored, materialize(count_links(stored), "link-counts"))
+    described = describe_groups(stored).join(support, "doc_id")
+    return described.select("doc_id.doc_id", *"n_a n_b n_groups n_links n_best count_sum groups_sha256".split())

@@ -99,6 +99,14 @@ def _blocks(batches: Iterator[pa.RecordBatch], content: str, block_size: int) ->
             yield batch.slice(start, stop - start)
 
 
+def map_batches(
+    df: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], Iterable[dict]], schema: StructType | str
+) -> DataFrame:
+    """Stream each partition through ``step``, which yields dictionaries of columns in the order of ``schema``."""
+    _prepare_python_tasks(df.sparkSession)
+    return df.mapInArrow(lambda batches: map(pa.record_batch, step(batches)), schema)
+
+
 def map_blocks(
     df: DataFrame,
     step: Callable[[pa.RecordBatch], Iterable[dict]],

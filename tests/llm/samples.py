@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import random
+from collections import defaultdict
+from collections.abc import Iterable
+from hashlib import sha256
 
 import duckdb
 import pyarrow as pa
@@ -26,8 +29,11 @@ ODD_TEXTS = [
 CLASHING_COLUMNS = """
     Score key node row fingerprint count n_words class_id shard slot host rule _order _range _before _url _ratio
     _address _fingerprint _place _key__url_ _document _quality _score_statistics capture original is_full a.b
+    vector permutation tile rank depth step path chunk alignment
 """.split()
 
+TRIE_COLUMNS = "conv_id depth parent_conv_id n_convs n_children n_leaves saved_tokens ends_sha256"
+
 
 def documents(spark: SparkSession, texts: list[str | None]) -> DataFrame:
     """Texts with their position as ``doc_id``."""
@@ -66,6 +72,31 @@ def components(size: int, links: list[tuple[int, int]]) -> list[int]:
     return lowest
 
 
+def in_turn_order(rows: Iterable[tuple]) -> dict[int, list[tuple[str, str]]]:
+    """The role and text of each conversation's turns, from rows of id, turn, role and text."""
+    numbered = defaultdict(list)
+    for conv_id, turn, role, text in rows:
+        numbered[conv_id].append((turn is not None, turn or 0, role or "", text or ""))
+    return {conv_id: [turn[2:] for turn in sorted(turns)] for conv_id, turns in numbered.items()}
+
+
+def trie_by_all_prefixes(conversations: dict[int, list[tuple[str, str]]]) -> list[tuple]:
+    """The ``TRIE_COLUMNS`` of every prefix of every conversation."""
+    members, children, nodes = defaultdict(list), defaultdict(list), []
+    for conv_id, turns in sorted(conversations.items()):
+        for depth in range(len(turns) + 1):
+            members[tuple(turns[:depth])].append(conv_id)
+    for prefix in sorted(members, key=len, reverse=True):
+        ids, below = members[prefix], children[prefix]
+        leaves = sum(leaves for leaves, _ in below) or 1
+        saved = sum(saved for _, saved in below) + ((len(ids) - 1) * len(prefix[-1][1]) if prefix else 0)
+        ended = ",".join(str(conv_id) for conv_id in ids if len(conversations[conv_id]) == len(prefix))
+        parent, digest = members[prefix[:-1]][0] if prefix else None, sha256(ended.encode()).hexdigest()
+        nodes.append((ids[0], len(prefix), parent, len(ids), len(below), leaves, saved, digest))
+        children[prefix[:-1]].append((leaves, saved))
+    return sorted(nodes)
+
+
 def corpus_sql(folder: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the corpus tables in a folder."""
     with duckdb.connect(config={"temp_directory": ""}) as connection:
