@@ -1,9 +1,9 @@
 """Near duplicates among embeddings, by an exact pigeonhole join over subspaces.
 
-Two close vectors are close in at least one block of their rotated coordinates. Each block is range-joined through a
-grid that grows finer with the size of the label's group, and every candidate is verified by its cosine. A pair counts
-only in the first block that finds it, so the union needs no deduplication, and a task returns link counts and a
-spanning forest, never pairs. Equal vectors are joined once, and a crowded cell is cut into tiles.
+Two close vectors are close in at least one block of their rotated coordinates. A label's distinct vectors are dealt
+into slices of bounded size, and each pair of slices is a tile, to which a vector is sent once for all blocks. The tile
+range-joins every block, unites the candidates and verifies each by its cosine. It returns link counts and a spanning
+forest, never pairs.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
@@ -20,31 +21,33 @@ from pyspark.sql import functions as F
 from ballast.execution import materialize
 from ballast.functions.expressions import derive
 from ballast.llm.subspaces import subspaces
-from ballast.llm.tables import column, fingerprint, map_blocks, map_groups, stored_with_numbers
+from ballast.llm.tables import column, fingerprint, map_groups, stored_with_numbers
 from ballast.llm.tiles import into_tiles
+from ballast.llm.vectors import float_vector, is_usable, scaled_matrix
 from ballast.operators.graph import connected_components, unite
 from ballast.operators.joins import lookup
 from ballast.operators.totals import summarize
 
+# A tile is worked through in panes of so many vectors a side, and their candidates are verified for so many at a time.
+PANE_ROWS, VERIFY_ROWS = 4_096, 32
+# What the shortest vector weighs in a slice, which bounds its rows too.
+LEAST_LOAD = 64
+
 
 @dataclass(frozen=True)
 class PigeonholeJoin:
     """The least cosine of a link, and sizes that change the cost of the join but not its result.
 
-    Blocks have about ``block_width`` coordinates, an average cell at most ``cell_rows`` vectors, and each side of a
-    tile about ``tile_values`` coordinates in all. A grid sends each vector once per block and nearby cell, which fewer
-    than ``least_cells`` prune too little to repay. Such a label is a single cell, whose tiles serve all blocks.
+    Blocks have about ``block_width`` coordinates, and a slice about ``tile_values`` coordinates in all. A vector is
+    shuffled once for each slice of its label.
     """
 
     threshold: float = 0.93
     block_width: int = 8
-    cell_rows: int = 8_192
-    tile_values: int = 2**20
-    least_cells: int = 32
+    tile_values: int = 2**23
 
     def __post_init__(self) -> None:
-        sizes = self.block_width, self.cell_rows, self.tile_values, self.least_cells
-        if not -1 <= self.threshold <= 1 or min(sizes) < 1:
+        if not -1 <= self.threshold <= 1 or min(self.block_width, self.tile_values) < 1:
             raise ValueError("The threshold must be a cosine, and all sizes be positive")
 
 
@@ -63,7 +66,8 @@ def embedding_classes(
 
     A row links with nothing if its label is null, or its vector is null, empty, zero or has a null or non-finite
     component. Vectors of different lengths never link, and equal ones always do. Repeated rows count as separate
-    rows. A null id never names a component that has other ids. Other columns are ignored.
+    rows. A null id never names a component that has other ids. Other columns are ignored, and an empty table gives no
+    rows.
     """
     rows = _comparable(embeddings, id_column, vector_column, label_column)
     distinct = summarize(
@@ -74,9 +78,9 @@ def embedding_classes(
         copies="count(*)",
     )
     nodes = stored_with_numbers(distinct, "node", "vectors")
-    tiles = into_tiles(materialize(_placed(nodes, join), "cells"), ["space", "block", "cell"], join.tile_values)
-    filled = tiles.join(nodes.select("node", "copies", "vector"), "node")
-    joined = map_groups(filled, "tile", partial(_join_tile, join=join), "node long, links long, root long")
+    members = derive(nodes, load=f"greatest(size(vector), {LEAST_LOAD})", guest="false")
+    tiles = into_tiles(members, ["space"], join.tile_values, carry=["copies", "vector"])
+    joined = map_groups(tiles, "tile", partial(_join_tile, join=join), "node long, links long, root long")
     found = materialize(joined, "vector-links")
 
     grouped = derive(
@@ -96,64 +100,47 @@ def embedding_classes(
 def _comparable(embeddings: DataFrame, id_column: str, vector_column: str, label_column: str | None) -> DataFrame:
     """Each row with its ``space`` (label and length), a ``fingerprint`` of that and the vector, and ``usable``."""
     label = column(label_column) if label_column else F.lit(0)
-    # Single precision halves every shuffle and widens without loss inside the tasks.
-    is_single = dict(embeddings.dtypes).get(vector_column) == "array<float>"
-    vector = column(vector_column).cast("array<float>" if is_single else "array<double>")
-    # NaN sorts above every number, so it shows as the largest component.
-    largest = F.greatest(F.array_max(vector), -F.array_min(vector))
-    complete = F.size(F.array_compact(vector)) == F.size(vector)
+    vector = float_vector(embeddings, vector_column)
     space = fingerprint(F.to_json(F.struct(label.alias("label"), F.size(vector).alias("length"))))
     return embeddings.select(
         column(id_column).alias("vec_id"),
         vector.alias("vector"),
         space.alias("space"),
         F.struct(F.xxhash64(space, vector).alias("high"), F.xxhash64(vector, space).alias("low")).alias("fingerprint"),
-        (label.isNotNull() & complete & (largest > 0) & (largest < float("inf"))).alias("usable"),
+        (label.isNotNull() & is_usable(vector)).alias("usable"),
     )
 
 
-def _matrix(vectors: pa.ListArray) -> np.ndarray:
-    """Equally long vectors, each scaled by a power of two so that its squares neither overflow nor vanish."""
-    values = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
-    return np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
-
-
-def _placed(nodes: DataFrame, join: PigeonholeJoin) -> DataFrame:
-    """The cells that each node is at home in or visits."""
-
-    def place(rows: pa.RecordBatch) -> Iterator[dict]:
-        shapes = np.stack([rows["vector"].value_lengths(), rows["halvings"]], axis=1)
-        for dimensions, halvings in np.unique(shapes, axis=0).tolist():
-            alike = rows.filter((shapes == (dimensions, halvings)).all(axis=1))
-            geometry = subspaces(dimensions, join.block_width, join.threshold)
-            for block, row, cell, guest in geometry.cells(geometry.rotate(_matrix(alike["vector"])), halvings):
-                yield {
-                    "space": alike["space"].take(row),
-                    "block": np.full(len(row), block),
-                    "cell": cell,
-                    "node": alike["node"].take(row),
-                    "load": np.full(len(row), max(dimensions, 32)),
-                    "guest": guest,
-                }
-
-    needed = f"ceil(log2(count(*) / {join.cell_rows}))"
-    grids = summarize(nodes, ["space"], halvings=f"IF(pow(2, {needed}) < {join.least_cells}, 0, {needed})")
-    gridded = lookup(nodes.select("space", "node", "vector"), grids, "space")
-    schema = "space binary, block long, cell long, node long, load long, guest boolean"
-    return map_blocks(gridded, place, schema, content="vector", block_size=2**18)
-
-
 def _join_tile(tile: pa.Table, join: PigeonholeJoin) -> dict:
-    """Per linked node: how many rows it links to by the candidates that this tile is to verify, and its root."""
-    vectors, copies = _matrix(tile["vector"].combine_chunks()), tile["copies"].to_numpy()
-    geometry, norms = subspaces(vectors.shape[1], join.block_width, join.threshold), np.linalg.norm(vectors, axis=1)
-    block, sides = tile["tile"][0]["block"].as_py(), (tile[side].to_numpy() for side in ("on_left", "on_right"))
+    """Per linked node: how many rows it links to in this tile, and its root."""
+    vectors, copies = tile["vector"].combine_chunks(), tile["copies"].to_numpy()
+    sides = [np.flatnonzero(tile[side].to_numpy()) for side in ("on_left", "on_right")]
+    left, right = (np.split(rows, range(PANE_ROWS, len(rows), PANE_ROWS)) if len(rows) else [] for rows in sides)
     links, root = np.zeros(len(tile), np.int64), np.arange(len(tile))
-    for ours, theirs, is_candidate in geometry.candidates(block, geometry.rotate(vectors), *sides):
-        cosines = vectors[ours] @ vectors[theirs].T / np.outer(norms[ours], norms[theirs])
-        row, other = np.nonzero(is_candidate & (cosines >= join.threshold))
-        np.add.at(links, ours[row], copies[theirs[other]])
-        np.add.at(links, theirs[other], copies[ours[row]])
-        unite(root, ours[row], theirs[other])
+    for ours, theirs in combinations_with_replacement(left, 2) if np.array_equal(*sides) else product(left, right):
+        pane = np.concatenate([ours, theirs])
+        pane_root = np.arange(len(pane))
+        for row, other in _links(vectors.take(ours), vectors.take(theirs), ours is theirs, join):
+            np.add.at(links, ours[row], copies[theirs[other]])
+            np.add.at(links, theirs[other], copies[ours[row]])
+            unite(pane_root, row, len(ours) + other)
+        unite(root, pane, pane[pane_root])
     nodes, linked = tile["node"].to_numpy(), np.flatnonzero(links)
     return {"node": nodes[linked], "links": links[linked], "root": nodes[root[linked]]}
+
+
+def _links(
+    left: pa.ListArray, right: pa.ListArray, same_side: bool, join: PigeonholeJoin
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The positions of the left and right vectors that link, each pair once."""
+    ours, theirs = scaled_matrix(left)[0], scaled_matrix(right)[0]
+    our_norms, their_norms = np.linalg.norm(ours, axis=1), np.linalg.norm(theirs, axis=1)
+    geometry = subspaces(ours.shape[1], join.block_width, join.threshold)
+    candidates = geometry.candidates(geometry.rotate(ours), geometry.rotate(theirs))
+    for first in range(0, len(ours), VERIFY_ROWS):
+        rows = slice(first, first + VERIFY_ROWS)
+        wanted = np.triu(candidates[rows], first + 1) if same_side else candidates[rows]
+        columns = np.flatnonzero(wanted.any(axis=0))
+        cosines = ours[rows] @ theirs[columns].T / np.outer(our_norms[rows], their_norms[columns])
+        row, other = np.nonzero(wanted[:, columns] & (cosines >= join.threshold))
+        yield first + row, columns[other]

@@ -1,19 +1,15 @@
-"""The geometry of the pigeonhole join: rotated blocks of a vector, their distance budgets and their grids."""
+"""The geometry of the pigeonhole join: rotated blocks of a vector, their distance budgets and their range joins."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
 from functools import lru_cache
-from statistics import NormalDist
 
 import numpy as np
 
-# Unit vectors and the rotation are rounded to whole multiples of 1 / LATTICE. All sums and products of those are exact
-# in double precision, so any two tasks agree on which blocks of a pair are within budget.
-LATTICE = 2**24
-# Stands for a block's number where all blocks have the same cells.
-EVERY_BLOCK = -1
+# The range joins work in single precision, which moves a squared distance by less than this for each coordinate.
+ROUNDING = 2e-6
 # How many points are compared with their neighbours at a time.
 STRIP_ROWS = 128
 
@@ -27,81 +23,38 @@ class Subspaces:
     """
 
     def __init__(self, dimensions: int, width: int, threshold: float) -> None:
-        rotation, _ = np.linalg.qr(np.random.default_rng(dimensions).standard_normal((dimensions, dimensions)))
-        self.rotation = np.rint(rotation * LATTICE)
-        self.blocks = [slice(b[0], b[-1] + 1) for b in np.array_split(range(dimensions), math.ceil(dimensions / width))]
-        # Rounding the vectors, the rotation and the result moves a distance by less than the second term.
-        distance = math.sqrt(max(2 - 2 * threshold, 0) + 1e-12) * LATTICE + 4 * dimensions
-        self.budgets = [distance**2 * (block.stop - block.start) / dimensions for block in self.blocks]
-        self.spread = NormalDist(0, LATTICE / math.sqrt(dimensions))
+        self.rotation, _ = np.linalg.qr(np.random.default_rng(dimensions).standard_normal((dimensions, dimensions)))
+        self.blocks = np.array_split(np.arange(dimensions), math.ceil(dimensions / width))
+        self.budgets = [len(block) * ((2 - 2 * threshold) / dimensions + ROUNDING) for block in self.blocks]
 
     def rotate(self, vectors: np.ndarray) -> np.ndarray:
-        """The lattice points of the rotated directions of ``vectors``."""
-        directions = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-        return np.rint(np.rint(directions * LATTICE) @ self.rotation / LATTICE)
-
-    def cells(self, points: np.ndarray, halvings: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """Per block: the rows of ``points``, the grid cells that they must visit, and whether they are guests there.
-
-        The grid halves the block's axes in turn, at quantiles. A point is at home in one cell and a guest in every
-        higher cell within the budget, so each pair within the budget meets in exactly one cell of the block. Without
-        halvings all blocks share their single cell.
-        """
-        if not halvings:
-            yield EVERY_BLOCK, np.arange(len(points)), np.zeros(len(points), np.int64), np.zeros(len(points), bool)
-            return
-        for number, (block, budget) in enumerate(zip(self.blocks, self.budgets)):
-            axes = points[:, block].T
-            row, spent = np.arange(len(points)), np.zeros(len(points))
-            home, cell = np.zeros((2, len(points)), np.int64)
-            for place, axis in enumerate(axes[:halvings]):
-                parts = 2 ** len(range(place, halvings, len(axes)))
-                walls = np.rint([-np.inf, *(self.spread.inv_cdf(k / parts) for k in range(1, parts)), np.inf])
-                gaps = np.maximum(np.maximum(walls[:-1] - axis[:, None], axis[:, None] - walls[1:]), 0)
-                home = home * parts + np.searchsorted(walls[1:], axis)
-                reached = spent[:, None] + gaps[row] ** 2
-                visit, part = np.nonzero(reached <= budget)
-                row, cell, spent = row[visit], cell[visit] * parts + part, reached[visit, part]
-            needed = cell >= home[row]
-            yield number, row[needed], cell[needed], (cell > home[row])[needed]
-
-    def within_budget(self, number: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """For every left and right point, whether they are close enough in block ``number``."""
-        left, right = left[:, self.blocks[number]], right[:, self.blocks[number]]
-        closeness = 2 * left @ right.T
-        closeness -= (right**2).sum(axis=1)
-        return closeness >= (left**2).sum(axis=1, keepdims=True) - math.floor(self.budgets[number])
-
-    def candidates(
-        self, number: int, points: np.ndarray, on_left: np.ndarray, on_right: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Range-join two sides of ``points``, which are equal or disjoint, by a sweep along a block's last axis.
-
-        Yields some left rows, some right rows, and which of their pairs are within this budget and no earlier one.
-        """
-        if number == EVERY_BLOCK:
-            for each in range(len(self.blocks)):
-                yield from self.candidates(each, points, on_left, on_right)
-            return
-        axis, radius = points[:, self.blocks[number].stop - 1], math.sqrt(self.budgets[number]) + 1
-        order, same_side = np.argsort(axis), np.array_equal(on_left, on_right)
-        left, right = order[on_left[order]], order[on_right[order]]
-        right_points, right_axis = points[right], axis[right]
-        for first in range(0, len(left), STRIP_ROWS):
-            strip = left[first : first + STRIP_ROWS]
-            start = first if same_side else np.searchsorted(right_axis, axis[strip[0]] - radius)
-            stop = np.searchsorted(right_axis, axis[strip[-1]] + radius)
-            near = self.within_budget(number, points[strip], right_points[start:stop])
-            if same_side:
-                near[:, : len(strip)] = np.triu(near[:, : len(strip)], 1)
-            rows, columns = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
-            near, ours, theirs = near[np.ix_(rows, columns)], strip[rows], right[start + columns]
-            for earlier in range(number):
-                near &= ~self.within_budget(earlier, points[ours], points[theirs])
-            yield ours, theirs, near
+        """The rotated directions of ``vectors``."""
+        return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True) @ self.rotation).astype(np.float32)
+
+    def candidates(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """For every left and right point, whether they are within the budget of any block."""
+        found = np.zeros((len(left), len(right)), bool)
+        for block, budget in zip(self.blocks, self.budgets):
+            for ours, theirs in range_join(left[:, block], right[:, block], budget):
+                found[ours, theirs] = True
+        return found
+
+
+def range_join(left: np.ndarray, right: np.ndarray, budget: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows of the pairs whose squared distance is within ``budget``, by a sweep along the first axis."""
+    left_order, right_order, radius = np.argsort(left[:, 0]), np.argsort(right[:, 0]), math.sqrt(budget)
+    left, right = left[left_order], right[right_order]
+    # The product of these two is what remains of the budget after a pair's squared distance.
+    ours = np.column_stack([2 * left, budget - (left**2).sum(axis=1), np.ones_like(left[:, 0])])
+    theirs = np.vstack([right.T, np.ones_like(right[:, 0]), -(right**2).sum(axis=1)])
+    for first in range(0, len(left), STRIP_ROWS):
+        strip = slice(first, first + STRIP_ROWS)
+        start, stop = np.searchsorted(theirs[0], [left[first, 0] - radius, left[strip][-1, 0] + radius])
+        row, other = np.divmod(np.flatnonzero(ours[strip] @ theirs[:, start:stop] >= 0), max(stop - start, 1))
+        yield left_order[first + row], right_order[start + other]
 
 
 @lru_cache(maxsize=8)
 def subspaces(dimensions: int, width: int, threshold: float) -> Subspaces:
-    """The same geometry in every task, worked out once per process."""
+    """The geometry for vectors of one length, worked out once per process."""
     return Subspaces(dimensions, width, threshold)

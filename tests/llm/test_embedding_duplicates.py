@@ -2,7 +2,9 @@ import numpy as np
 import pytest
 
 from ballast.llm.embedding_duplicates import PigeonholeJoin, embedding_classes
+from ballast.llm.queries import embedding_duplicates
 from ballast.llm.subspaces import Subspaces
+from ballast.llm.tiles import into_tiles
 from tests.llm.samples import components, with_clashing_columns
 from tests.support import frame, values
 
@@ -20,30 +22,55 @@ def clusters(count, dimensions, noise, seed):
     return (centres + noise * random.standard_normal((count, dimensions))) * random.uniform(0.1, 9, (count, 1))
 
 
-def test_every_close_pair_is_within_some_budget_and_meets_in_one_cell_of_that_block():
+def all_pairs(vectors, labels):
+    linked = (cosines(vectors) >= 0.93) & (labels[:, None] == labels) & ~np.eye(len(vectors), dtype=bool)
+    lowest = components(len(vectors), np.argwhere(np.triu(linked)).tolist())
+    return [(n, linked[n].sum(), lowest[n], lowest[n] == n) for n in range(len(vectors))]
+
+
+def single_precision(spark, vectors, labels):
+    return frame(spark, SCHEMA.replace("double", "float"), zip(range(len(vectors)), vectors.tolist(), labels.tolist()))
+
+
+def test_the_candidates_are_the_pairs_within_some_budget_and_hold_every_close_pair():
     vectors, geometry = clusters(300, 21, 0.27, 0), Subspaces(21, 4, 0.93)
-    points, candidates = geometry.rotate(vectors), False
-    for block, row, cell, guest in geometry.cells(points, halvings=6):
-        home, visit = np.zeros((2, len(points), 64), int)
-        home[row[~guest], cell[~guest]] = visit[row[guest], cell[guest]] = 1
-        near = geometry.within_budget(block, points, points)
-        assert np.all((home @ home.T + home @ visit.T + visit @ home.T)[near] == 1)
-        candidates |= near
+    points = geometry.rotate(vectors)
+    candidates, squares = geometry.candidates(points, points), (points[:, None] - points).astype(float) ** 2
+    excess = np.min([squares[..., block].sum(2) - budget for block, budget in zip(geometry.blocks, geometry.budgets)], 0)
+    assert candidates[excess < -1e-6].all() and not candidates[excess > 1e-6].any()
     assert candidates[cosines(vectors) >= 0.93].all()
 
 
-@pytest.mark.parametrize(("cell_rows", "least_cells"), [(30, 1), (100, 1), (30, 32)])
-def test_links_and_components_match_all_pairs_on_any_grid_and_in_tiny_tiles(spark, cell_rows, least_cells):
+@pytest.mark.parametrize("tile_values", [900, 9_000, 2**23])
+def test_links_and_components_match_all_pairs_in_tiles_of_any_size(spark, tile_values):
     vectors = clusters(400, 20, 0.33, 1).astype(np.float32).astype(float)
     vectors = np.concatenate([vectors, vectors[:5], vectors[:2]])
     labels = np.arange(len(vectors)) % 5 // 4
-    linked = (cosines(vectors) >= 0.93) & (labels[:, None] == labels) & ~np.eye(len(vectors), dtype=bool)
-    lowest = components(len(vectors), np.argwhere(np.triu(linked)).tolist())
-    rows = frame(spark, SCHEMA.replace("double", "float"), zip(range(len(vectors)), vectors.tolist(), labels.tolist()))
-    join = PigeonholeJoin(cell_rows=cell_rows, tile_values=1_000, least_cells=least_cells)
-    found = embedding_classes(rows, join, label_column="label")
-    expected = [(n, linked[n].sum(), lowest[n], lowest[n] == n) for n in range(len(vectors))]
-    assert values(found, "vec_id n_links component_id kept") == expected
+    join = PigeonholeJoin(tile_values=tile_values)
+    found = embedding_classes(single_precision(spark, vectors, labels), join, label_column="label")
+    assert values(found, "vec_id n_links component_id kept") == all_pairs(vectors, labels)
+
+
+def test_links_are_found_across_the_panes_of_a_large_tile(spark):
+    random = np.random.default_rng(5)
+    vectors = np.tile(random.standard_normal((2_200, 32)), (2, 1)) + random.normal(0, 0.3, (4_400, 32))
+    vectors, labels = vectors.astype(np.float32).astype(float), np.zeros(len(vectors), int)
+    found = embedding_classes(single_precision(spark, vectors, labels))
+    assert values(found, "vec_id n_links component_id kept") == all_pairs(vectors, labels)
+
+
+@pytest.mark.parametrize("dimensions", [64, 768])
+def test_the_query_links_planted_pairs_only_within_their_label(spark, tmp_path, dimensions):
+    vectors, labels = clusters(200, dimensions, 0.28, 2).astype(np.float32).astype(float), np.arange(200) % 3
+    single_precision(spark, vectors, labels).write.parquet(str(tmp_path / "embeddings.parquet"))
+    found = values(embedding_duplicates(spark, str(tmp_path)), "vec_id n_links component_id kept")
+    assert found == all_pairs(vectors, labels) != all_pairs(vectors, 0 * labels)
+
+
+@pytest.mark.parametrize(("size", "copies"), [(131_072, 1), (131_073, 2), (1_000_000, 8)])
+def test_one_more_vector_adds_at_most_one_copy_of_each_to_the_shuffle(spark, size, copies):
+    members = spark.range(size).selectExpr("0 AS space", "id AS node", "64 AS load", "false AS guest")
+    assert into_tiles(members, ["space"], PigeonholeJoin().tile_values).count() == size * copies
 
 
 def test_odd_vectors_link_with_nothing_and_extreme_or_repeated_ones_still_link(spark):
