@@ -4,8 +4,9 @@ A byte is coded as eight binary decisions. Each of the 255 possible decisions ha
 the last two, and so on. A node holds a Krichevsky-Trofimov estimate of its bit, and weighs that estimate against its
 children by how well each explains the training texts, so all depths mix without any tuning.
 
-The model is a table that counts every run of ``depth`` + 1 bytes. Subtrees below the last two bytes are independent
-and are weighed by separate tasks. Only the two levels above them, 65,792 nodes at most, are fetched and broadcast.
+The model is a table that counts every run of ``depth`` + 1 bytes, which is far smaller than the weights that follow
+from it. Subtrees below the last two bytes are independent and are weighed by separate tasks, and a heavy one is split
+again by a third byte. Only the nodes above those pieces, about a million at most, are fetched and broadcast.
 
 A run is a number with its predicted byte on top and older bytes below. A node is its decision (a one followed by the
 bits already coded) on top of its context, so that dropping the lowest byte gives its parent.
@@ -14,7 +15,7 @@ bits already coded) on top of its context, so that dropping the lowest byte give
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -23,9 +24,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ballast.execution import materialize
-from ballast.functions.expressions import derive
+from ballast.functions.expressions import derive, one_of
 from ballast.llm.arrays import eight_byte_windows
 from ballast.llm.frequencies import COMMON_KEYS, common_keys, count_keys, sum_per_text
 from ballast.llm.tables import map_groups, utf8, utf8_texts
@@ -36,8 +38,10 @@ from ballast.operators.totals import summarize
 EDGE = b"\xff"
 # The levels of depth 0 and 1 are shared by all subtrees.
 TRUNK_LEVELS = 2
-# Subtrees are dealt into this many groups, about 32 of the 65,536 possible ones to each.
-SUBTREE_GROUPS = 2_048
+# A subtree is heavy if it holds one in this many of all runs, so at most this many are.
+HEAVY_SUBTREES = 4_096
+# Subtrees and pieces are dealt into groups of about this many runs.
+GROUP_RUNS = 2_048
 
 
 class Evidence(NamedTuple):
@@ -57,37 +61,91 @@ class Level(NamedTuple):
     parent: np.ndarray
 
 
+class Trunk(NamedTuple):
+    """The ``levels`` of depth 1 and 0, and that of the ``forks``: the ascending top nodes of the heavy subtrees."""
+
+    forks: np.ndarray
+    fork_level: Level
+    levels: list[Level]
+
+    @classmethod
+    def weighed(cls, reports: Evidence, heavy: Sequence[int]) -> Trunk:
+        """From the evidence for the forks and for the nodes of depth 1."""
+        shallow = np.arange(256**TRUNK_LEVELS)
+        forks = (np.arange(1, 256)[:, None] * len(shallow) + np.array(sorted(heavy), np.int64)).reshape(-1)
+
+        def gathered(nodes: np.ndarray, *sources: Evidence) -> Evidence:
+            node, *sums = map(np.concatenate, zip(*sources))
+            wanted = np.isin(node, nodes)
+            place = np.searchsorted(nodes, node[wanted])
+            return Evidence(nodes, *(np.bincount(place, values[wanted], len(nodes)) for values in sums))
+
+        (fork_level,), from_forks = _climb(gathered(forks, reports), 1)
+        levels, _ = _climb(gathered(shallow, reports, from_forks), TRUNK_LEVELS)
+        return cls(forks, fork_level._replace(parent=forks >> 8), levels)
+
+
+@dataclass(frozen=True)
+class Grouping:
+    """How runs are dealt out to tasks: by their last two bytes, or by three if those two start a ``heavy`` subtree."""
+
+    depth: int
+    heavy: tuple[int, ...]
+    light_groups: int
+    heavy_groups: int
+
+    @classmethod
+    def suiting(cls, counts: DataFrame, depth: int, most_heavy: int) -> Grouping:
+        """The grouping for these runs, from the sizes of their at most 65,536 subtrees."""
+        sizes = dict(counts.groupBy(F.expr(_last_bytes(TRUNK_LEVELS, depth))).count().collect())
+        runs, tasks = sum(sizes.values()), int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        heavy = {start: size for start, size in sizes.items() if size * most_heavy >= runs and depth > TRUNK_LEVELS}
+        shares = runs - sum(heavy.values()), sum(heavy.values())
+        return cls(depth, tuple(heavy), *(max(share // GROUP_RUNS, tasks) for share in shares))
+
+    def deal(self, runs: DataFrame) -> DataFrame:
+        """Add the group of each ``key`` as ``subtrees``, which is negative for the pieces of heavy subtrees."""
+        two, three = (_last_bytes(count, self.depth) for count in (TRUNK_LEVELS, TRUNK_LEVELS + 1))
+        light, piece = f"pmod(xxhash64({two}), {self.light_groups})", f"pmod(xxhash64({three}), {self.heavy_groups})"
+        return derive(runs, subtrees=f"IF({one_of(two, self.heavy)}, -1 - {piece}, {light})")
+
+
 @dataclass(frozen=True)
 class ContextTree:
     """A fitted model. With ``fold_case``, it reads A-Z as a-z."""
 
     counts: DataFrame
     training_bytes: int
-    trunk: Broadcast[list[Level]]
+    trunk: Broadcast[Trunk]
+    grouping: Grouping
     depth: int
     fold_case: bool
 
     @classmethod
     def fit(
-        cls, documents: DataFrame, text_column: str = "text", depth: int = 4, fold_case: bool = False
+        cls,
+        documents: DataFrame,
+        text_column: str = "text",
+        depth: int = 4,
+        fold_case: bool = False,
+        most_heavy: int = HEAVY_SUBTREES,
     ) -> ContextTree:
         """Learn from every byte of all rows. A null text is empty, and repeated rows each count.
 
-        Without rows, every byte costs eight bits. A subtree has at most 256 ** (depth - 1) runs however large the
-        corpus is, and that limits the ``depth`` that tasks can hold.
+        Without rows, every byte costs eight bits. No task gets a subtree with one in ``most_heavy`` of all runs, only
+        pieces of at most 256 ** (depth - 2) runs; this does not change the result.
         """
         if not TRUNK_LEVELS <= depth <= 5:
             raise ValueError(f"depth must be between {TRUNK_LEVELS} and 5")
         texts = documents.select(utf8(text_column))
         counts = materialize(count_keys(texts, lambda block: _runs(block, depth, fold_case)[0], "long"), "byte-runs")
         schema = "node long, zeros double, ones double, log_children double"
-        reports = map_groups(_by_subtree(counts, depth), "subtrees", partial(_report_to_trunk, depth=depth), schema)
-        summed = summarize(reports, ["node"], **{name: f"sum({name})" for name in Evidence._fields[1:]}).toArrow()
-        every_node = np.arange(256**TRUNK_LEVELS)
-        node, *sums = (values.to_numpy() for values in summed.columns)
-        evidence = Evidence(every_node, *(np.bincount(node, values, len(every_node)) for values in sums))
-        trunk = documents.sparkSession.sparkContext.broadcast(_climb(evidence, TRUNK_LEVELS)[0])
-        return cls(counts, int(evidence.zeros.sum() + evidence.ones.sum()) // 8, trunk, depth, fold_case)
+        grouping = Grouping.suiting(counts, depth, most_heavy)
+        reports = map_groups(grouping.deal(counts), "subtrees", partial(_report_to_trunk, depth=depth), schema)
+        summed = summarize(reports, ["node"], Evidence._fields[1:]).toArrow()
+        evidence = Evidence(*(values.to_numpy() for values in summed.columns))
+        trunk = documents.sparkSession.sparkContext.broadcast(Trunk.weighed(evidence, grouping.heavy))
+        return cls(counts, int(evidence.zeros.sum() + evidence.ones.sum()) // 8, trunk, grouping, depth, fold_case)
 
     def score(
         self, documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", common: int = COMMON_KEYS
@@ -117,7 +175,7 @@ class ContextTree:
     def _code_lengths(self, runs: DataFrame) -> DataFrame:
         """The ``bits`` that the last byte of each distinct ``key`` costs, whether or not it was seen in training."""
         wanted = runs.selectExpr("key", "0L AS occurrences")
-        grouped = _by_subtree(self.counts.unionByName(wanted), self.depth)
+        grouped = self.grouping.deal(self.counts.unionByName(wanted))
         step = partial(_code_wanted, depth=self.depth, trunk=self.trunk)
         return map_groups(grouped, "subtrees", step, "key long, bits double")
 
@@ -133,9 +191,8 @@ def _runs(texts: pa.Array, depth: int, fold_case: bool) -> tuple[pa.Array, np.nd
     return pa.array(runs), np.array([len(window) for window in windows])
 
 
-def _by_subtree(runs: DataFrame, depth: int) -> DataFrame:
-    last_bytes = f"shiftright(key, {8 * (depth - TRUNK_LEVELS)}) & {256**TRUNK_LEVELS - 1}"
-    return derive(runs, subtrees=f"pmod(xxhash64({last_bytes}), {SUBTREE_GROUPS})")
+def _last_bytes(count: int, depth: int) -> str:
+    return f"(shiftright(key, {8 * (depth - count)}) & {256**count - 1})"
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -173,16 +230,21 @@ def _mix(levels: list[Level], place: np.ndarray, chance: np.ndarray) -> tuple[np
     return place, chance
 
 
+def _is_heavy(runs: pa.Table) -> bool:
+    return runs["subtrees"][0].as_py() < 0
+
+
 def _decisions(runs: pa.Table, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray, list[Level], Evidence]]:
     """For each of the eight bits: its value and leaf in every run, the subtrees' levels, and the trunk's evidence."""
     keys, occurrences = runs["key"].to_numpy(), runs["occurrences"].to_numpy()
     marked_byte, context = keys >> 8 * depth | 256, keys & 256**depth - 1
+    own_levels = depth + 1 - TRUNK_LEVELS - _is_heavy(runs)
     for remaining in range(8):
         bit = marked_byte >> remaining & 1
         leaves, leaf = np.unique(marked_byte >> remaining + 1 << 8 * depth | context, return_inverse=True)
         zeros, ones = np.bincount(leaf, occurrences * (1 - bit)), np.bincount(leaf, occurrences * bit)
         # A leaf has no children to be weighed against, so its own estimate stands in for them.
-        yield bit, leaf, *_climb(Evidence(leaves, zeros, ones, _log_estimate(zeros, ones)), depth + 1 - TRUNK_LEVELS)
+        yield bit, leaf, *_climb(Evidence(leaves, zeros, ones, _log_estimate(zeros, ones)), own_levels)
 
 
 def _report_to_trunk(runs: pa.Table, depth: int) -> dict:
@@ -190,12 +252,15 @@ def _report_to_trunk(runs: pa.Table, depth: int) -> dict:
     return Evidence(*map(np.concatenate, zip(*reports)))._asdict()
 
 
-def _code_wanted(runs: pa.Table, depth: int, trunk: Broadcast[list[Level]]) -> dict:
+def _code_wanted(runs: pa.Table, depth: int, trunk: Broadcast[Trunk]) -> dict:
     """Code the runs that come without occurrences. They add empty nodes, which change no weight."""
     wanted = np.flatnonzero(runs["occurrences"].to_numpy() == 0)
     bits = np.zeros(len(wanted))
     for bit, leaf, levels, evidence in _decisions(runs, depth) if len(wanted) else ():
         place, chance = _mix(levels, leaf[wanted], levels[0].estimate[leaf[wanted]])
-        _, chance = _mix(trunk.value, evidence.node[place], chance)
+        node = evidence.node[place]
+        if _is_heavy(runs):
+            node, chance = _mix([trunk.value.fork_level], np.searchsorted(trunk.value.forks, node), chance)
+        _, chance = _mix(trunk.value.levels, node, chance)
         bits -= np.log2(np.where(bit[wanted], chance, 1 - chance))
     return {"key": runs["key"].take(wanted), "bits": bits}

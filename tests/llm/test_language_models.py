@@ -43,10 +43,11 @@ def code_length(text, training, depth):
     return bits
 
 
-@pytest.mark.parametrize(("depth", "common"), [(2, 1), (4, 60)])
-def test_code_lengths_match_the_textbook_recursion(spark, depth, common):
+@pytest.mark.parametrize(("depth", "common", "most_heavy"), [(2, 1, 4_096), (4, 60, 4_096), (3, 60, 15)])
+def test_code_lengths_match_the_textbook_recursion_whichever_subtrees_are_split(spark, depth, common, most_heavy):
     texts = [*TRAINING, *ODD_TEXTS, "abba " * 3_000]
-    tree = ContextTree.fit(with_clashing_columns(documents(spark, TRAINING)), depth=depth)
+    tree = ContextTree.fit(with_clashing_columns(documents(spark, TRAINING)), depth=depth, most_heavy=most_heavy)
+    assert bool(tree.grouping.heavy) == (depth > 2)
     docs = documents(spark, texts)
     scored = values(tree.score(with_clashing_columns(docs.union(docs)), common=common), "doc_id n_bytes bits")
     expected = [(n, len((text or "").encode()) + 1, code_length(text, TRAINING, depth)) for n, text in enumerate(texts)]
