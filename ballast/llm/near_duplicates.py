@@ -6,7 +6,8 @@ pairs, because a link inside a known group adds nothing:
 
 1. Equal texts become one node.
 2. Every member of a bucket is compared with the bucket's most central member. That joins almost all near copies.
-3. In buckets that still hold several groups, all pairs across groups are compared, in tiles of bounded size.
+3. In buckets that still hold several groups, all pairs across groups are compared, in tiles of bounded size. Texts that
+   each have too many shingles of their own, like the pages of one template, cannot link and are not paired either.
 
 A comparison looks at the signatures first, and only texts that still have a partner then are sent to be verified.
 """
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ballast.execution import materialize
-from ballast.functions.expressions import derive
+from ballast.functions.expressions import derive, literal
 from ballast.llm.arrays import GOLDEN, boundaries, owners, ranges, scramble
 from ballast.llm.bag_minhash import Bags, signatures
 from ballast.llm.sieve import Sieve
@@ -43,7 +44,7 @@ from ballast.llm.tables import (
 )
 from ballast.llm.tiles import into_tiles
 from ballast.operators.graph import connected_components, unite
-from ballast.operators.joins import lookup
+from ballast.operators.joins import flag_listed, lookup
 from ballast.operators.ranking import highest_per_key
 from ballast.operators.totals import summarize
 
@@ -53,6 +54,8 @@ SLOT = np.dtype("<u2")
 TEXT_LOAD = 4_096
 # The chance that a pair right at the threshold agrees on too few slots to be verified.
 SCREEN_RISK = 1e-6
+# Counting the shingles of a bucket pays once it has more than this many texts outside its largest group.
+CROWD = 32
 
 
 @dataclass(frozen=True)
@@ -102,15 +105,20 @@ def near_duplicate_classes(
 def drop_near_duplicates(
     documents: DataFrame, banding: Banding = Banding(), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Exactly one row, with all its columns, of each of the ``near_duplicate_classes``: one with the lowest id."""
+    """Exactly one row, with all its columns, of each of the ``near_duplicate_classes``: one with the lowest id.
+
+    The losing texts are found on narrow rows. Only those and the exact copies are shuffled; all others just pass.
+    """
     key, place = spare_name(documents, "_fingerprint"), spare_name(documents, "_place")
     classes = _classes(_fingerprinted(documents, id_column, text_column), banding)
-    followers = classes.where("NOT leads").select(F.col("fingerprint").alias(key))
+    contested = materialize(classes.where("copies > 1 OR NOT leads").select("fingerprint", "leads"), "contested")
+    is_contested = Sieve(contested, F.xxhash64("fingerprint")).may_hold(F.xxhash64(key))
+    followers = contested.where("NOT leads").select(F.col("fingerprint").alias(key))
     keyed = documents.withColumn(key, fingerprint(text_or_empty(text_column)))
     # Spark also applies this limit before the shuffle, so each task sends just one of its copies of a text.
     among_copies = F.row_number().over(Window.partitionBy(key).orderBy(column(id_column).asc_nulls_last()))
-    distinct = keyed.withColumn(place, among_copies).where(F.col(place) == 1)
-    return distinct.join(followers, key, "left_anti").drop(key, place)
+    distinct = keyed.where(is_contested).withColumn(place, among_copies).where(F.col(place) == 1)
+    return keyed.where(~is_contested).drop(key).union(distinct.join(followers, key, "left_anti").drop(key, place))
 
 
 def _fingerprinted(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -118,19 +126,20 @@ def _fingerprinted(documents: DataFrame, id_column: str, text_column: str) -> Da
 
 
 def _classes(texts: DataFrame, banding: Banding) -> DataFrame:
-    """Per distinct ``fingerprint``: its ``class_id``, and whether it is the one text that ``leads`` the class."""
+    """Per distinct ``fingerprint``: its ``copies``, its ``class_id``, and whether it is the text that ``leads``."""
     nodes = stored_with_numbers(_sketch_distinct(texts, banding), "node", "sketches")
     members = materialize(_shared_buckets(nodes, banding), "buckets")
     suspects = materialize(_with_texts(nodes.join(members, "node", "left_semi"), texts), "suspects")
 
     spokes = materialize(_links(_around_centres(members), suspects, banding), "links")
-    rest = _links(_across_groups(members, connected_components(spokes, "node", "other")), suspects, banding)
+    mixed = materialize(_across_groups(members, connected_components(spokes, "node", "other")), "mixed")
+    rest = _links(_apart_from_loners(mixed, suspects, banding), suspects, banding)
     components = connected_components(spokes.unionByName(rest), "node", "other")
 
     grouped = derive(nodes.drop("sketch").join(components, "node", "left"), component="coalesce(component, node)")
     leaders = summarize(grouped, ["component"], leader="min(struct(doc_id IS NULL, doc_id, fingerprint))")
     return lookup(grouped, leaders, "component").selectExpr(
-        "fingerprint", "leader.doc_id AS class_id", "fingerprint = leader.fingerprint AS leads"
+        "fingerprint", "copies", "leader.doc_id AS class_id", "fingerprint = leader.fingerprint AS leads"
     )
 
 
@@ -148,7 +157,9 @@ def _sketch_distinct(texts: DataFrame, banding: Banding) -> DataFrame:
 
     schema = schema_after(texts, "doc_id fingerprint", "load long, sketch binary")
     sketched = map_blocks(texts, sketch, schema, block_size=2**19)
-    return summarize(sketched, ["fingerprint"], doc_id="min(doc_id)", load="first(load)", sketch="first(sketch)")
+    return summarize(
+        sketched, ["fingerprint"], doc_id="min(doc_id)", copies="count(*)", load="first(load)", sketch="first(sketch)"
+    )
 
 
 def _shared_buckets(nodes: DataFrame, banding: Banding) -> DataFrame:
@@ -194,10 +205,42 @@ def _across_groups(members: DataFrame, components: DataFrame) -> DataFrame:
     grouped = derive(members.join(components, "node", "left"), component="coalesce(component, node)")
     present = summarize(grouped, ["bucket", "band", "component"], present="count(*)", size="first(size)")
     largest = highest_per_key(
-        present.where("present < size"), ["bucket", "band"], "struct(present, component)", largest="component"
+        present.where("present < size"),
+        ["bucket", "band"],
+        "struct(present, component)",
+        largest="component",
+        crowded=f"size - present > {CROWD}",
     )
     mixed = lookup(grouped, largest, ["bucket", "band"], how="inner")
-    return mixed.selectExpr("bucket", "band", "node", "load", "component", "component = largest AS guest")
+    return mixed.selectExpr("bucket", "band", "node", "load", "component", "crowded", "component = largest AS guest")
+
+
+def _apart_from_loners(mixed: DataFrame, suspects: DataFrame, banding: Banding) -> DataFrame:
+    """Make a crowded bucket's loners its guests instead, if they outnumber its largest group."""
+    crowds = mixed.where("crowded")
+    loners = _loners(crowds.select("node", "component").distinct().join(suspects.drop("sketch"), "node"), banding)
+    marked = materialize(flag_listed(crowds, loners, "node", "loner"), "crowds")
+    choices = summarize(marked, ["bucket", "band"], by_loners="count_if(loner) > count_if(guest)")
+    chosen = derive(lookup(marked, choices, ["bucket", "band"]), guest="IF(by_loners, loner, guest)")
+    return mixed.where("NOT crowded").unionByName(chosen.select(*mixed.columns))
+
+
+def _loners(texts: DataFrame, banding: Banding) -> DataFrame:
+    """The nodes that would miss the threshold even against a text with all they share and as much again of its own.
+
+    A text's own shingles are those that no other component of ``texts`` has. Of two linked texts from different
+    components, the one with fewer of those passes this test, so no two loners can link.
+    """
+
+    def shingles(block: pa.RecordBatch) -> Iterator[dict]:
+        bags = Bags.of_shingles(block["text"].to_pylist(), banding.shingle)
+        holders = {name: block[name].take(owners(bags.lengths)) for name in ("node", "component")}
+        yield holders | {"shingle": bags.elements.view(np.int64), "weight": bags.weights}
+
+    held = map_blocks(texts, shingles, "node long, component long, shingle long, weight long")
+    common = summarize(held, ["shingle"], is_shared="min(component) < max(component)").where("is_shared")
+    weights = summarize(lookup(held, common, "shingle"), ["node"], ["weight"], shared="sum(IF(is_shared, weight, 0))")
+    return weights.where(f"shared / (2 * weight - shared) < {literal(banding.threshold)}")
 
 
 def _links(meetings: DataFrame, suspects: DataFrame, banding: Banding) -> DataFrame:

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from ballast.execution import expose_library
 from ballast.operators.totals import summarize
 
 # 32 MB, whatever the number of keys. Beyond some 30 million keys the filter only lets more rows through.
@@ -23,6 +26,7 @@ class Sieve:
         words = np.zeros(min(MAX_WORDS, 4 << len(used).bit_length()), np.int64)
         np.bitwise_or.at(words, used["word"].to_numpy() % len(words), used["bits"].to_numpy())
         self._words = df.sparkSession.sparkContext.broadcast(words)
+        expose_library(df.sparkSession)
 
     def passes(self, keys: np.ndarray) -> np.ndarray:
         """The positions of the signed 64-bit ``keys`` that may be in the set."""
@@ -32,3 +36,13 @@ class Sieve:
         for shift in BIT_SHIFTS:
             positions = positions[found[positions] >> (keys[positions] >> shift & 63) & 1 == 1]
         return positions
+
+    def may_hold(self, keys: Column) -> Column:
+        """As ``passes``, for a column without nulls. Only the keys leave the JVM, not the rest of their rows."""
+
+        def test(batch: pa.Array) -> pa.Array:
+            passing = np.zeros(len(batch), bool)
+            passing[self.passes(batch.to_numpy())] = True
+            return pa.array(passing)
+
+        return F.arrow_udf(test, "boolean")(keys)

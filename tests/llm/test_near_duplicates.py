@@ -5,10 +5,12 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from ballast.llm import near_duplicates, queries
 from ballast.llm.bag_minhash import Bags, signatures
 from ballast.llm.near_duplicates import Banding, drop_near_duplicates, near_duplicate_classes
+from ballast.llm.tiles import into_tiles
 from tests.llm.samples import CLASHING_COLUMNS, ODD_TEXTS, components, documents, with_clashing_columns, words
-from tests.support import frame, values
+from tests.support import final_plan, frame, values
 
 
 def bags_of(*weights):
@@ -80,7 +82,29 @@ def test_exactly_one_whole_row_of_each_class_stays(spark):
     assert kept.columns == ["doc_id", "text", *CLASHING_COLUMNS]
     expected = [(3, text + " more"), (3, other), (None, "alone"), (9, None)]
     assert Counter(values(kept, "doc_id text")) == Counter(expected)
+    uncontested, contested = final_plan(kept).split("ArrowEvalPython")[:2]
+    assert "Exchange" not in uncontested and "Exchange" in contested
 
 
 def test_an_empty_table_has_no_classes(spark):
     assert near_duplicate_classes(documents(spark, [])).isEmpty()
+
+
+def test_the_pages_of_a_template_are_not_paired_with_each_other_and_lose_no_link(spark, tmp_path, monkeypatch):
+    template = words(300, 1)
+    pages = [template + words(55, 1_000 + n) for n in range(200)]
+    pages += [edited(pages[0], 2, 7), template + words(30, 2), template + words(40, 3), template[:250]]
+    texts, meetings = [" ".join(page) for page in pages], []
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+
+    def watch(members, *rest, **options):
+        meetings.append(members)
+        return into_tiles(members, *rest, **options)
+
+    monkeypatch.setattr(near_duplicates, "into_tiles", watch)
+    found = values(queries.near_duplicates(spark, str(tmp_path)), "class_id", by="doc_id")
+    assert found == classes_by_all_pairs(texts) and found[200:] == [0, 201, 201, 203]
+    for members in meetings:
+        hosts = members.where("NOT guest").groupBy("bucket", "band").count()
+        assert max(values(hosts, "count")) <= near_duplicates.CROWD
+    assert max(values(meetings[-1].groupBy("bucket", "band").count(), "count")) > 100
