@@ -27,18 +27,21 @@ def header(headers: Column, name: str) -> Column:
 
 
 def _split_head(message: Column) -> Column:
-    """A message as the ``head`` before its first empty line, with folded lines joined, and the ``body`` after it."""
-    as_text = F.decode(F.concat(message, F.lit(b"\r\n\r\n")), "ISO-8859-1")
+    """A message as the ``head`` before its first empty line, with folded lines joined, and the ``body`` after it.
+
+    Lines may end in a bare line feed, as some servers send them. A head that never ends has a null body.
+    """
 
     def at(gap: Column) -> Column:
-        head = F.regexp_replace(F.substr(message, F.lit(1), gap - 1).cast("string"), r"\r\n[ \t]+", " ")
-        return F.struct(head.alias("head"), F.substr(message, gap + 4).alias("body"))
+        head = F.substr(message, F.lit(1), F.coalesce(gap - 1, F.length(message))).cast("string")
+        body = F.substr(message, gap + F.when(F.substr(message, gap + 1, F.lit(1)) == F.lit(b"\r"), 3).otherwise(2))
+        return F.struct(F.regexp_replace(head, r"\r?\n[ \t]+", " ").alias("head"), body.alias("body"))
 
-    return let(F.instr(as_text, "\r\n\r\n"), at)
+    return let(F.nullifzero(F.regexp_instr(F.decode(message, "ISO-8859-1"), F.lit(r"\n\r?\n"))), at)
 
 
 def parse_records(raw: DataFrame, record_column: str = "record") -> DataFrame:
-    """Turn one uncompressed WARC record per row into the columns that ``resolve_revisits`` reads.
+    """Turn one WARC record per row, as from ``read_archives``, into the columns that ``resolve_revisits`` reads.
 
     They are ``record_id``, ``warc_type``, ``target_uri``, ``profile``, ``truncated`` and ``warc_date``, and of the HTTP
     response inside, ``status``, ``headers`` (name and value, in order) and the ``payload`` as it was sent. Whatever a
@@ -47,7 +50,7 @@ def parse_records(raw: DataFrame, record_column: str = "record") -> DataFrame:
     warc = computed_once(raw, "_warc", _split_head(column(record_column).cast("binary"))).select("_warc.*")
 
     def field(name: str) -> Column:
-        return F.nullif(F.trim(F.regexp_extract("head", rf"(?i)\n{name}:[ \t]*([^\r]*)", 1)), F.lit(""))
+        return F.nullif(F.trim(F.regexp_extract("head", rf"(?i)\n{name}:[ \t]*([^\r\n]*)", 1)), F.lit(""))
 
     fields = warc.select(
         *(field(name).alias(alias) for alias, name in WARC_FIELDS.items()),
@@ -56,14 +59,14 @@ def parse_records(raw: DataFrame, record_column: str = "record") -> DataFrame:
         "body",
     )
     http = computed_once(fields, "http", _split_head(F.substr("body", F.lit(1), "declared")))
-    lines = F.regexp_extract_all("http.head", F.lit(r"\n([^\r:]+:[^\r]*)"))
+    lines = F.regexp_extract_all("http.head", F.lit(r"\n([^\r\n:]+:[^\r\n]*)"))
     is_response = F.col("http.head").startswith("HTTP/")
 
     def entry(line: Column) -> Column:
         name, value = (F.btrim(F.split(line, ":", 2)[part], F.lit(" \t")) for part in (0, 1))
         return F.struct(name.alias("name"), value.alias("value"))
 
-    cut_short = F.when(F.length("body") < F.col("declared"), "unspecified")
+    cut_short = F.when(F.zeroifnull(F.length("body")) < F.col("declared"), "unspecified")
     return http.withColumn("truncated", F.coalesce("truncated", cut_short)).select(
         *WARC_FIELDS,
         "warc_date",

@@ -1,19 +1,21 @@
 """The crawl records here are made up for the tests."""
 
+import gzip
 import random
 from collections import Counter
 from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
+from ballast.llm.archives import read_archives, split_archives
 from ballast.llm.revisits import resolve_revisits
 from ballast.llm.warc import canonical_url, parse_records
 from tests.llm.samples import with_clashing_columns
 from tests.support import frame, values
 
 
-def record(name, url, hour, *headers, status=304, body=b"", fields=()):
-    block = "\r\n".join([f"HTTP/1.1 {status} X", *headers, "", ""]).encode() + body
+def record(name, url, hour, *headers, status=304, body=b"", fields=(), newline="\r\n"):
+    block = newline.join([f"HTTP/1.1 {status} X", *headers, "", ""]).encode() + body
     head = [
         "WARC/1.1",
         f"WARC-Type: {'revisit' if status == 304 else 'response'}",
@@ -139,3 +141,68 @@ def test_one_url_with_most_captures_is_resolved_across_tasks(spark, configure):
 
 def test_an_empty_archive_has_no_revisits(spark):
     assert resolve_revisits(parsed(spark)).isEmpty()
+
+
+def test_heads_may_end_in_bare_line_feeds_and_one_that_never_ends_has_no_payload(spark):
+    bare = record("a", "u", 0, 'ETag: "1"', "X: y", " z", status=200, body=b"hello\r\n\r\n\n\n", newline="\n")
+    endless = record("b", "u", 0, 'ETag: "1"', status=200, body=b"hello").replace(b"\r\n\r\nhello", b"\r\nhello\r\n")
+    assert values(parsed(spark, bare, endless), "record_id headers payload") == [
+        ("a", [("ETag", '"1"'), ("X", "y z")], b"hello\r\n\r\n\n\n"),
+        ("b", [("ETag", '"1"')], None),
+    ]
+
+
+def test_damage_to_an_archive_is_reported_and_costs_only_the_records_that_it_touches(spark):
+    first, last = record("first", "u", 0), record("last", "u", 1, status=200, body=random.Random(0).randbytes(3_000_000))
+    nested = record("nested", "u", 0, status=200, body=b"\r\n\r\n" + first)
+    files = {
+        "a": nested + b"stray\nlines\n" + first.replace(b"Content-Length", b"Size") + last[:-9],
+        "b": gzip.compress(first) + gzip.compress(nested)[:-8] + bytes(8) + gzip.compress(last, 1),
+        "c": gzip.compress(first) + gzip.compress(last, 1)[:-999],
+        "d": None,
+        "e": b"",
+    }
+    split = split_archives(with_clashing_columns(frame(spark, "name string, content binary", files.items())), "name")
+    assert values(split, "file problem record", by="file place") == [
+        ("a", None, nested[:-4]),
+        ("a", "not_warc", None),
+        ("a", "no_length", None),
+        ("a", "cut_short", last[:-9]),
+        ("b", None, first[:-4]),
+        ("b", "corrupt_gzip", None),
+        ("b", None, last[:-4]),
+        ("c", None, first[:-4]),
+        ("c", "corrupt_gzip", None),
+    ]
+
+
+def test_random_histories_in_plain_and_gzipped_files_resolve_as_by_a_plain_search(spark, tmp_path):
+    draw, visits, records = random.Random(9), [], []
+    for n in range(600):
+        choices = {"ETag": ['"1"', '"2"', 'W/"1"'], "Last-Modified": ["Mon", "Tue"], "Age": ["1", "2"], "Server": ["s", "t"]}
+        headers = {name: draw.choice(some) for name, some in choices.items() if draw.random() < 0.6}
+        name, url, hour, status = f"{n:03}", f"http://site.test/{n % 40}", draw.randrange(9), draw.choice([200, 304, 404])
+        visits.append((hour, name, url, status, headers))
+        lines, body = map(": ".join, headers.items()), name.encode() * (status != 304)
+        records.append(record(name, url, hour, *lines, status=status, body=body, newline=draw.choice(["\n", "\r\n"])))
+    (tmp_path / "plain.warc").write_bytes(b"".join(records[::3]))
+    (tmp_path / "by_record.warc.gz").write_bytes(b"".join(map(gzip.compress, records[1::3])))
+    (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(b"".join(records[2::3])))
+
+    def resolve(hour, name, url, _, fresh):
+        earlier = [visit for visit in visits if visit[0] < hour and visit[2:4] == (url, 200)]
+        if not earlier:
+            return name, "no_original", None, None
+        _, original, _, _, stored = max(earlier)
+        if "ETag" in fresh and "ETag" in stored:
+            outcome = fresh["ETag"] in (stored["ETag"], "W/" + stored["ETag"]) and "etag"
+        elif "Last-Modified" in fresh:
+            outcome = fresh["Last-Modified"] == stored.get("Last-Modified") and "last_modified"
+        else:
+            outcome = "ETag" not in fresh and "unvalidated"
+        refreshed = {key: value for key, value in fresh.items() if key != "Server"}
+        return (name, outcome, stored | refreshed, original.encode()) if outcome else (name, "validator_mismatch", None, None)
+
+    resolved = resolve_revisits(parse_records(read_archives(spark, str(tmp_path))))
+    found = values(resolved.withColumn("headers", F.map_from_entries("headers")), "record_id outcome headers payload", "record_id")
+    assert found == [resolve(*visit) for visit in visits if visit[3] == 304] and len({row[1] for row in found}) == 5
