@@ -29,7 +29,7 @@ ODD_TEXTS = [
 CLASHING_COLUMNS = """
     Score key node row fingerprint count n_words class_id shard slot host rule _order _range _before _url _ratio
     _address _fingerprint _place _key__url_ _document _quality _score_statistics capture original is_full a.b
-    vector permutation tile rank depth step path chunk alignment
+    vector permutation tile rank depth step path chunk alignment row_id
 """.split()
 
 TRIE_COLUMNS = "conv_id depth parent_conv_id n_convs n_children n_leaves saved_tokens ends_sha256"
@@ -41,7 +41,7 @@ def documents(spark: SparkSession, texts: list[str | None]) -> DataFrame:
 
 
 def with_clashing_columns(df: DataFrame) -> DataFrame:
-    return df.withColumns(dict.fromkeys(CLASHING_COLUMNS, F.lit("mine")))
+    return df.withColumns(dict.fromkeys(CLASHING_COLUMNS, F.lit("mine")) | {"row_id": F.expr("map('not', 'hashable')")})
 
 
 def words(count: int, seed: int, vocabulary: int = 100_000) -> list[str]:

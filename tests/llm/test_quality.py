@@ -1,9 +1,12 @@
+import math
+import zlib
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from ballast.llm.quality import fit_quality, score_quality
-from ballast.llm.queries import quality_scores, read_table
+from ballast.llm.queries import quality_scores, read_table, training_labels
 from ballast.llm.rule_ensemble import RuleEnsemble, lasso_logistic
 from ballast.llm.text_statistics import text_statistics
 from tests.llm.samples import ODD_TEXTS, documents, junk, prose, with_clashing_columns
@@ -74,3 +77,13 @@ def test_the_query_is_accurate_on_held_out_labels(spark, data_root):
     judged = quality_scores(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id")
     recalls = judged.groupBy("quality").agg(F.expr("avg(int(predicted = quality)) AS recall"))
     assert min(values(recalls, "recall")) >= 0.9
+
+
+def test_the_query_matches_its_rules_evaluated_row_by_row(spark, tiny_data):
+    docs = read_table(spark, tiny_data, "documents")
+    model, expected = fit_quality(docs, training_labels(spark, tiny_data)), []
+    for doc_id, own in values(docs.withColumn("statistics", text_statistics(F.col("text"))), "doc_id statistics"):
+        met = (rule for rule in model.weights if all((own[name] > bound) == above for name, above, bound in rule))
+        score = 1 / (1 + math.exp(-model.intercept - sum(model.weights[rule] for rule in met)))
+        expected.append((doc_id, zlib.crc32(b"%d" % doc_id) % 5 == 0, pytest.approx(score), int(score >= 0.3)))
+    assert model.weights and values(quality_scores(spark, tiny_data), "doc_id held_out score predicted") == expected

@@ -1,12 +1,14 @@
+import zlib
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from ballast.llm.queries import document_shards
 from ballast.llm.sharding import assign_shards, planned_moves, rendezvous_shard, write_shards
-from tests.llm.samples import with_clashing_columns
+from tests.llm.samples import ODD_TEXTS, documents, with_clashing_columns
 from tests.support import final_plan, frame, values
 
 KEYS = 40_000
@@ -66,3 +68,14 @@ def test_the_query_stays_in_the_jvm_and_grows_only_into_the_new_shard(spark, tin
     sharded = document_shards(spark, tiny_data)
     assert not any(step in final_plan(sharded) for step in ("Python", "Arrow", "SinglePartition"))
     assert values(sharded.where("grown_shard <> shard").select("grown_shard").distinct(), "grown_shard") == [16]
+
+
+def test_the_query_matches_a_plain_draw_for_every_shard(spark, tmp_path):
+    def winner(doc_id, shards):
+        key_hash = xxh64_intdigest(b"%d" % doc_id, xxh64_intdigest(bytes(4), 42))
+        return max(range(shards), key=lambda shard: xxh64_intdigest(shard.to_bytes(4, "little"), key_hash))
+
+    documents(spark, 40 * ODD_TEXTS).write.parquet(str(tmp_path / "documents.parquet"))
+    encoded = enumerate((text or "").encode() for text in 40 * ODD_TEXTS)
+    expected = [(n, len(text) + 1, zlib.crc32(text), "key", winner(n, 16), winner(n, 17)) for n, text in encoded]
+    assert values(document_shards(spark, str(tmp_path)), "doc_id size text_crc32 law shard grown_shard") == expected
