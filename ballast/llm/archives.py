@@ -30,7 +30,7 @@ def split_archives(files: DataFrame, name_column: str = "path", content_column:
     """One row per record, for ``parse_records``: its ``file``, its ``place`` there from 1, ``record`` and ``problem``.
 
     Records are cut by their declared length, so a payload may hold anything, other records included. A file is held
-    as it is stored and inflated piece by piece. Damage costs only the records that it touches, and the problem names it:
+    as it is stored and inflated piece by piece. Damage costs only the records that it touches. The problems are:
 
     - ``not_warc``: bytes before the next record that belong to none; ``no_length``: a record that declares none.
     - ``cut_short``: the file ends inside the record, which is returned as far as it goes.

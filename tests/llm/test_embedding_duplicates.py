@@ -36,7 +36,7 @@ def test_the_candidates_are_the_pairs_within_some_budget_and_hold_every_close_pa
     vectors, geometry = clusters(300, 21, 0.27, 0), Subspaces(21, 4, 0.93)
     points = geometry.rotate(vectors)
     candidates, squares = geometry.candidates(points, points), (points[:, None] - points).astype(float) ** 2
-    excess = np.min([squares[..., block].sum(2) - budget for block, budget in zip(geometry.blocks, geometry.budgets)], 0)
+    excess = (np.stack([squares[..., block].sum(axis=2) for block in geometry.blocks], 2) - geometry.budgets).min(2)
     assert candidates[excess < -1e-6].all() and not candidates[excess > 1e-6].any()
     assert candidates[cosines(vectors) >= 0.93].all()
 

@@ -26,7 +26,8 @@ def random_chats(count, seed):
 
 def test_a_worked_example(spark):
     rows = [(1, 0, "user", "Hello"), (1, 1, "bot", "Hi"), (2, 0, "user", "Hello"), (3, 0, "user", "Hello")]
-    trie = PrefixTrie.of(frame(spark, SCHEMA, [*rows, (3, 1, "bot", "Hi"), (3, 2, "user", "Bye"), (4, 0, "bot", "Hello")]))
+    rows += [(3, 1, "bot", "Hi"), (3, 2, "user", "Bye"), (4, 0, "bot", "Hello")]
+    trie = PrefixTrie.of(frame(spark, SCHEMA, rows))
     assert values(trie.nodes, "depth conv_id parent_conv_id n_convs n_children n_leaves saved_tokens") == [
         (0, 1, None, 4, 2, 2, 12),
         (1, 1, 1, 3, 1, 1, 12),

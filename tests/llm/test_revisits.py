@@ -153,7 +153,7 @@ def test_heads_may_end_in_bare_line_feeds_and_one_that_never_ends_has_no_payload
 
 
 def test_damage_to_an_archive_is_reported_and_costs_only_the_records_that_it_touches(spark):
-    first, last = record("first", "u", 0), record("last", "u", 1, status=200, body=random.Random(0).randbytes(3_000_000))
+    first, last = record("first", "u", 0), record("last", "u", 1, status=200, body=random.Random(0).randbytes(2**22))
     nested = record("nested", "u", 0, status=200, body=b"\r\n\r\n" + first)
     files = {
         "a": nested + b"stray\nlines\n" + first.replace(b"Content-Length", b"Size") + last[:-9],
@@ -178,10 +178,11 @@ def test_damage_to_an_archive_is_reported_and_costs_only_the_records_that_it_tou
 
 def test_random_histories_in_plain_and_gzipped_files_resolve_as_by_a_plain_search(spark, tmp_path):
     draw, visits, records = random.Random(9), [], []
+    choices = {"ETag": ['"1"', '"2"', 'W/"1"'], "Last-Modified": ["Mon", "Tue"], "Age": "12", "Server": "st"}
     for n in range(600):
-        choices = {"ETag": ['"1"', '"2"', 'W/"1"'], "Last-Modified": ["Mon", "Tue"], "Age": ["1", "2"], "Server": ["s", "t"]}
         headers = {name: draw.choice(some) for name, some in choices.items() if draw.random() < 0.6}
-        name, url, hour, status = f"{n:03}", f"http://site.test/{n % 40}", draw.randrange(9), draw.choice([200, 304, 404])
+        name, url = f"{n:03}", f"http://site.test/{n % 40}"
+        hour, status = draw.randrange(9), draw.choice([200, 304, 404])
         visits.append((hour, name, url, status, headers))
         lines, body = map(": ".join, headers.items()), name.encode() * (status != 304)
         records.append(record(name, url, hour, *lines, status=status, body=body, newline=draw.choice(["\n", "\r\n"])))
@@ -200,9 +201,11 @@ def test_random_histories_in_plain_and_gzipped_files_resolve_as_by_a_plain_searc
             outcome = fresh["Last-Modified"] == stored.get("Last-Modified") and "last_modified"
         else:
             outcome = "ETag" not in fresh and "unvalidated"
-        refreshed = {key: value for key, value in fresh.items() if key != "Server"}
-        return (name, outcome, stored | refreshed, original.encode()) if outcome else (name, "validator_mismatch", None, None)
+        if not outcome:
+            return name, "validator_mismatch", None, None
+        return name, outcome, stored | {key: fresh[key] for key in fresh.keys() - {"Server"}}, original.encode()
 
     resolved = resolve_revisits(parse_records(read_archives(spark, str(tmp_path))))
-    found = values(resolved.withColumn("headers", F.map_from_entries("headers")), "record_id outcome headers payload", "record_id")
+    by_name = resolved.withColumn("headers", F.map_from_entries("headers"))
+    found = values(by_name, "record_id outcome headers payload", by="record_id")
     assert found == [resolve(*visit) for visit in visits if visit[3] == 304] and len({row[1] for row in found}) == 5
