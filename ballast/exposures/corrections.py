@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from ballast.functions.expressions import derive
-from ballast.operators.rules import Correction, apply_in_order
+from ballast.operators.rules import Correction, Hook, apply_with_hooks
 
 # Each of these is also kept as the warehouse sent it, under ``warehouse_<name>``.
 ADJUSTABLE_COLUMNS = ("orig_portfolio", "portfolio", "short_term", "orig_rw", "rw", "amount", "rwa")
@@ -61,15 +61,25 @@ STANDING_CORRECTIONS = (
     ),
 )
 
+# The places between the standing corrections at which dated rules and corrections can run.
+HOOKS = {
+    "after_overseas": Hook(after="3"),
+    "short_term_banks": Hook(after="8", within="orig_portfolio = 'IV'"),
+}
+
+
+def keep_warehouse_values(slices: DataFrame) -> DataFrame:
+    """Copy each adjustable column to ``warehouse_<name>``."""
+    return slices.selectExpr("*", *(f"{name} AS warehouse_{name}" for name in ADJUSTABLE_COLUMNS))
+
 
 def reclassify(slices: DataFrame, corrections: Iterable[Correction] = STANDING_CORRECTIONS) -> DataFrame:
     """Correct the slices in order. ``adjustment`` names the last correction that matched.
 
     Whether any did, and the portfolio and risk-weighted amount that they left, are kept apart from later adjustments.
     """
-    kept = slices.selectExpr("*", *(f"{name} AS warehouse_{name}" for name in ADJUSTABLE_COLUMNS))
     return derive(
-        apply_in_order(kept, corrections, "adjustment"),
+        apply_with_hooks(keep_warehouse_values(slices), corrections, HOOKS, "adjustment"),
         reclassified="adjustment IS NOT NULL",
         reclassified_portfolio="portfolio",
         reclassified_rwa="rwa",

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, Row
 
 from ballast.execution import materialize
 from ballast.functions.expressions import derive, first_match, literal, literal_records
+from ballast.operators.intervals import in_force
 from ballast.operators.rules import effective_at
 
 # This many rules travel with the plan. A longer sheet takes further passes over the slices.
 RULES_PER_PASS = 500
 
 _RULE_FIELDS = """
-    rule_id string, entity string, mode string,
+    line_no bigint, rule_id string, entity string, mode string, first_day int, last_day int,
     when_app string, when_portfolio string, when_currency string, when_rw double,
     set_portfolio string, set_rw double
 """
@@ -28,13 +29,14 @@ aggregate(
     (now, rule) -> CASE
         WHEN (
             rule.entity = entity
+            AND {in_force}
             AND (rule.when_app IS NULL OR rule.when_app = source_app)
             AND (rule.when_portfolio IS NULL OR rule.when_portfolio = now._portfolio)
             AND (rule.when_currency IS NULL OR rule.when_currency = currency)
             AND (rule.when_rw IS NULL OR rule.when_rw = now._rw)
         ) IS NOT TRUE THEN now
         WHEN rule.mode = 'D' THEN named_struct(
-            '_portfolio', now._portfolio, '_rw', now._rw, '_rwa', now._rwa, '_deleted', true, '_rule_id', rule.rule_id
+            '_portfolio', now._portfolio, '_rw', now._rw, '_rwa', now._rwa, '_deleted', true, '_rule_id', {stamp}
         )
         ELSE named_struct(
             '_portfolio', coalesce(rule.set_portfolio, now._portfolio),
@@ -46,14 +48,14 @@ aggregate(
                 ELSE amount * rule.set_rw / 100
             END,
             '_deleted', now._deleted,
-            '_rule_id', rule.rule_id
+            '_rule_id', {stamp}
         )
     END
 )
 """
 
 
-def _matches(rule: Row) -> str:
+def _matches(rule: Row, day: str) -> str:
     wanted = {
         "source_app": rule.when_app,
         "portfolio": rule.when_portfolio,
@@ -61,13 +63,16 @@ def _matches(rule: Row) -> str:
         "rw": rule.when_rw,
     }
     tests = [f"{column} = {literal(value)}" for column, value in wanted.items() if value is not None]
-    return " AND ".join([f"entity = {literal(rule.entity)}", *tests])
+    period = in_force(day, literal(rule.first_day), literal(rule.last_day))
+    return " AND ".join([f"entity = {literal(rule.entity)}", period, *tests])
 
 
-def _apply_pass(slices: DataFrame, lines: Sequence[Row]) -> DataFrame:
+def _apply_pass(slices: DataFrame, lines: Sequence[Row], day: str, stamp: str, gate: str) -> DataFrame:
     # Most rows meet no rule as they stand, and then none can ever apply; this test spares them the fold.
-    screened = derive(slices, _touched=first_match(((_matches(line), True) for line in lines), otherwise="false"))
-    fold = _FOLD.format(rules=literal_records([line.asDict() for line in lines], _RULE_FIELDS))
+    meets_any = first_match(((_matches(line, day), True) for line in lines), otherwise="false")
+    screened = derive(slices, _touched=f"{gate} AND {meets_any}")
+    rules = literal_records([line.asDict() for line in lines], _RULE_FIELDS)
+    fold = _FOLD.format(rules=rules, in_force=in_force(day, "rule.first_day", "rule.last_day"), stamp=stamp)
     # Unpacking through a generator keeps later filters from evaluating the fold again for each field.
     folded = screened.selectExpr("*", f"inline(array({fold}))")
     updated = derive(
@@ -82,20 +87,37 @@ def _apply_pass(slices: DataFrame, lines: Sequence[Row]) -> DataFrame:
     return updated.drop("_touched", "_portfolio", "_rw", "_rwa", "_deleted", "_rule_id")
 
 
+def _apply_sheet(rows: DataFrame, rules: DataFrame, day: str, stamp: str, gate: str = "true") -> DataFrame:
+    """Run the rules in force on the SQL ``day``. A matching rule sets ``_last_rule`` to the SQL ``stamp``."""
+    numbered = derive(rules, first_day="unix_date(effective_from)", last_day="unix_date(effective_to)")
+    pending = numbered.where("mode IN ('U', 'D')").drop("effective_from", "effective_to")
+    while True:
+        lines = pending.orderBy("line_no").take(RULES_PER_PASS)
+        rows = _apply_pass(rows, lines, f"unix_date({day})", stamp, gate)
+        if len(lines) < RULES_PER_PASS:
+            return rows
+        rows, pending = materialize(rows, "rules"), pending.where(f"line_no > {lines[-1].line_no}")
+
+
 def apply_update_rules(slices: DataFrame, rules: DataFrame, day: date) -> DataFrame:
     """Run the update and delete rules in force on ``day`` in sheet order, each seeing earlier results.
 
     ``slices`` must have ``deleted`` and ``adjustment``; the last matching rule's id replaces the latter.
     ``adjusted`` tells whether any rule matched. A deleted row stays, and later rules can still match it.
     """
-    pending = effective_at(rules, day).where("mode IN ('U', 'D')").drop("effective_from", "effective_to")
     rows = derive(slices, adjusted="false", _last_rule="string(NULL)")
-    while True:
-        lines = pending.orderBy("line_no").take(RULES_PER_PASS)
-        rows = _apply_pass(rows, lines)
-        if len(lines) < RULES_PER_PASS:
-            return derive(rows, adjustment="coalesce(_last_rule, adjustment)").drop("_last_rule")
-        rows, pending = materialize(rows, "rules"), pending.where(f"line_no > {lines[-1].line_no}")
+    rows = _apply_sheet(rows, effective_at(rules, day), literal(day), stamp="rule.rule_id")
+    return derive(rows, adjustment="coalesce(_last_rule, adjustment)").drop("_last_rule")
+
+
+def apply_rules_by_month(slices: DataFrame, rules: DataFrame, gate: str = "true") -> DataFrame:
+    """As ``apply_update_rules``, on the slices that meet the SQL ``gate`` and by each one's own ``report_month``.
+
+    ``slices`` must have ``deleted`` and ``trail``, to which each matching rule adds ``R`` and its line number.
+    """
+    rows = derive(slices, adjusted="false", _last_rule="trail")
+    stamp = "concat_ws(' ', now._rule_id, 'R' || rule.line_no)"
+    return derive(_apply_sheet(rows, rules, "report_month", stamp, gate), trail="_last_rule").select(*slices.columns)
 
 
 def inserted_rows(rules: DataFrame, day: date) -> DataFrame:

@@ -1,33 +1,70 @@
-"""Dated settings, and corrections that apply one after another."""
+"""Dated settings, and corrections that apply one after another.
+
+Corrections behave as if each ran on its own, in order. Those that do not read what the others write are put into one
+wave, which is a single step of the query plan, so the plan grows with the longest chain of dependent corrections and
+not with their number.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+import re
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import date
-from itertools import batched
+from functools import partial
+from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from ballast.execution import materialize
 from ballast.functions.expressions import derive, last_match, literal
+from ballast.operators.intervals import in_force
+
+# Every wave adds a step to the query plan and every correction a column, so the rows are written out after this many.
+WAVES_PER_PASS, CORRECTIONS_PER_PASS = 25, 500
 
-# Every correction adds a step to the query plan, so the rows are written out after this many.
-CORRECTIONS_PER_PASS = 25
+# What else runs at a hook. It gets the rows, and as ``gate`` the SQL condition of those that it may change.
+HookStep = Callable[..., DataFrame]
 
 
 def effective_at(df: DataFrame, day: date) -> DataFrame:
     """The rows in force on ``day``. Both ends count; no start means always, no end means never."""
-    return df.where(f"coalesce(effective_from <= {literal(day)}, true) AND effective_to >= {literal(day)}")
+    return df.where(in_force(literal(day)))
 
 
 @dataclass(frozen=True)
 class Correction:
-    """Where the SQL ``condition`` holds, assign SQL ``values`` to columns and record the ``reason``."""
+    """Where the SQL ``condition`` holds, assign SQL ``values`` to columns and record the ``reason``.
+
+    One that names a ``hook`` runs there instead of at its own place in the list.
+    """
 
     reason: str
     condition: str
     values: Mapping[str, str]
+    hook: str | None = None
+
+    def reads(self, columns: Collection[str]) -> set[str]:
+        """Those of ``columns`` that it may depend on: all that its text names, or all if it holds a ``(*)``."""
+        text = " ".join([self.condition, *self.values.values()])
+        if re.search(r"[(,.]\s*\*", text):
+            return set(columns)
+        return {name for name in columns if re.search(rf"(?i)(?<!\w){re.escape(name)}(?!\w)", text)}
+
+
+@dataclass(frozen=True)
+class Hook:
+    """A place right ``after`` the correction with that reason.
+
+    With ``within``, it is reached only by the rows that the correction matched and that met this SQL condition then.
+    """
+
+    after: str
+    within: str | None = None
+
+
+def _correction(line: Row) -> Correction:
+    return Correction(line.reason or f"line {line.line_no}", line.condition, line.assignments or {}, line.hook)
 
 
 def read_corrections(sheet: DataFrame, day: date) -> dict[str, list[Correction]]:
@@ -37,29 +74,132 @@ def read_corrections(sheet: DataFrame, day: date) -> dict[str, list[Correction]]
     """
     by_target: dict[str, list[Correction]] = {}
     for line in effective_at(sheet, day).orderBy("line_no").toLocalIterator():
-        correction = Correction(line.reason or f"line {line.line_no}", line.condition, line.assignments or {})
-        by_target.setdefault(line.target, []).append(correction)
+        by_target.setdefault(line.target, []).append(_correction(line))
     return by_target
 
 
+def read_corrections_by_row(sheet: DataFrame, target: str, day: str) -> list[Correction]:
+    """All corrections of ``target`` in sheet order, each limited to the rows on whose own ``day`` it is in force."""
+    found = []
+    for line in sheet.where(f"target = {literal(target)}").orderBy("line_no").toLocalIterator():
+        period = in_force(day, literal(line.effective_from), literal(line.effective_to))
+        found.append(replace(_correction(line), condition=f"{period} AND ({line.condition})"))
+    return found
+
+
+@dataclass
+class Pass:
+    """Consecutive ``corrections``, and their numbers grouped into ``waves`` that each see only the waves before."""
+
+    corrections: list[Correction] = field(default_factory=list)
+    waves: list[list[int]] = field(default_factory=list)
+    _last_written: dict[str, int] = field(default_factory=dict)
+    _last_used: dict[str, int] = field(default_factory=dict)
+
+    def add(self, correction: Correction, reads: set[str]) -> bool:
+        """Put a correction in the earliest wave that keeps its meaning, unless the pass would grow too large.
+
+        It must follow those that write what it reads, and not precede those that read or write what it writes.
+        """
+        after_writers = (self._last_written.get(name, -1) + 1 for name in reads)
+        wave = max([0, *after_writers, *(self._last_used.get(name, 0) for name in correction.values)])
+        if wave == WAVES_PER_PASS or len(self.corrections) == CORRECTIONS_PER_PASS:
+            return False
+        if wave == len(self.waves):
+            self.waves.append([])
+        self.waves[wave].append(len(self.corrections))
+        self.corrections.append(correction)
+        self._last_written |= dict.fromkeys(correction.values, wave)
+        self._last_used |= {name: max(self._last_used.get(name, 0), wave) for name in reads.union(correction.values)}
+        return True
+
+
+def in_passes(corrections: Iterable[Correction], columns: Collection[str]) -> list[Pass]:
+    """Arrange corrections of a table with these ``columns`` in as few waves and passes as their order allows."""
+    passes = [Pass()]
+    for correction in corrections:
+        if unknown := correction.values.keys() - columns:
+            raise ValueError(f"Correction {correction.reason} assigns to unknown columns: {', '.join(sorted(unknown))}")
+        while not passes[-1].add(correction, correction.reads(columns)):
+            passes.append(Pass())
+    return passes
+
+
 def apply_in_order(df: DataFrame, corrections: Iterable[Correction], stamp: str) -> DataFrame:
-    """Apply corrections so that each sees the results of those before it; ``stamp`` names the last that matched."""
-    first, *later = [*batched(corrections, CORRECTIONS_PER_PASS)] or [()]
-    df = _apply_pass(df, first, stamp, earlier="string(NULL)")
-    for page in later:
-        df = _apply_pass(materialize(df, "corrections"), page, stamp, earlier=stamp)
+    """Apply corrections as listed, each seeing the results of those before it; ``stamp`` names the last match."""
+    return _apply(df, corrections, stamp, "string(NULL)", trail=False)
+
+
+def apply_with_hooks(
+    df: DataFrame,
+    corrections: Iterable[Correction],
+    hooks: Mapping[str, Hook],
+    stamp: str,
+    steps: Mapping[str, HookStep] | None = None,
+    trail: bool = False,
+) -> DataFrame:
+    """As ``apply_in_order``, but at each of ``hooks`` run the corrections that name it and then its one of ``steps``.
+
+    With ``trail``, the ``stamp`` lists the reasons of all matching corrections in running order, joined by spaces.
+    """
+    corrections, steps = list(corrections), steps or {}
+    wanted = {correction.hook for correction in corrections if correction.hook} | steps.keys()
+    anchors = {correction.reason for correction in corrections if not correction.hook}
+    used = {name: hook for name, hook in hooks.items() if name in wanted and hook.after in anchors}
+    if unknown := wanted - used.keys():
+        raise ValueError(f"Rules name unknown hooks: {', '.join(sorted(unknown))}")
+    gates = {name: f"_gate_{number}" for number, (name, hook) in enumerate(used.items()) if hook.within}
+
+    df, earlier = derive(df, **dict.fromkeys(gates.values(), "false")), "string(NULL)"
+    for is_step, run in groupby(_running_order(corrections, used, gates, steps), callable):
+        if is_step:
+            for step in run:
+                df = step(df)
+        else:
+            df, earlier = _apply(df, run, stamp, earlier, trail), stamp
+    return df.drop(*gates.values())
+
+
+def _running_order(
+    corrections: Sequence[Correction],
+    hooks: Mapping[str, Hook],
+    gates: Mapping[str, str],
+    steps: Mapping[str, HookStep],
+) -> Iterator[Correction | Callable[[DataFrame], DataFrame]]:
+    """Corrections and steps as they run. A correction opens the ``gates`` of its hooks for the rows that it matches."""
+    ahead = dict(hooks)
+    for correction in (each for each in corrections if not each.hook):
+        here = {name: ahead.pop(name) for name in hooks if name in ahead and hooks[name].after == correction.reason}
+        opened = {gates[name]: hook.within for name, hook in here.items() if hook.within}
+        yield replace(correction, values={**correction.values, **opened})
+        for name in here:
+            gate = gates.get(name, "true")
+            hooked = (each for each in corrections if each.hook == name)
+            yield from (replace(each, condition=f"{gate} AND ({each.condition})") for each in hooked)
+            if name in steps:
+                yield partial(steps[name], gate=gate)
+
+
+def _apply(df: DataFrame, corrections: Iterable[Correction], stamp: str, earlier: str, trail: bool) -> DataFrame:
+    for number, one_pass in enumerate(in_passes(corrections, df.columns)):
+        if number:
+            df, earlier = materialize(df, "corrections"), stamp
+        for wave in one_pass.waves:
+            df = _apply_wave(df, {f"_matched_{place}": one_pass.corrections[place] for place in wave})
+        marks = [(f"_matched_{place}", correction.reason) for place, correction in enumerate(one_pass.corrections)]
+        reasons = "".join(f", IF({mark}, {literal(reason)}, NULL)" for mark, reason in marks)
+        stamped = f"nullif(concat_ws(' ', {earlier}{reasons}), '')" if trail else last_match(marks, otherwise=earlier)
+        df = derive(df, **{stamp: stamped}).drop(*(mark for mark, _ in marks))
     return df
 
 
-def _apply_pass(df: DataFrame, corrections: Iterable[Correction], stamp: str, earlier: str) -> DataFrame:
-    marks = []
-    columns = set(df.columns)
-    for correction in corrections:
-        if unknown := correction.values.keys() - columns:
-            raise ValueError(f"Correction {correction.reason} assigns to unknown columns: {', '.join(sorted(unknown))}")
-        mark = f"_matched_{len(marks)}"
-        marks.append((mark, correction.reason))
-        # A generated column is computed once; a plain one would be copied into every later step and filter.
-        df = df.selectExpr("*", f"explode(array({correction.condition})) AS {mark}")
-        df = derive(df, **{name: f"IF({mark}, {value}, {name})" for name, value in correction.values.items()})
-    return derive(df, **{stamp: last_match(marks, otherwise=earlier)}).drop(*(mark for mark, _ in marks))
+def _apply_wave(df: DataFrame, by_mark: Mapping[str, Correction]) -> DataFrame:
+    """Test all conditions on the same row, then assign. Where several corrections assign a column, the last wins."""
+    tests = ", ".join(f"'{mark}', {correction.condition}" for mark, correction in by_mark.items())
+    branches: dict[str, str] = {}
+    for mark, correction in by_mark.items():
+        for name, value in correction.values.items():
+            branches[name] = f"WHEN {mark} THEN {value} {branches.get(name, '')}"
+    # A generated column is computed once; a plain one would be copied into every later step and filter.
+    tested = df.selectExpr("*", f"inline(array(named_struct({tests})))")
+    return derive(tested, **{name: f"CASE {cases} ELSE {name} END" for name, cases in branches.items()})

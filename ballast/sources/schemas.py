@@ -98,11 +98,15 @@ ADJUSTMENT_RULES = """
 """
 
 # Dated corrections of the input table named in target, in Spark SQL, for what the adjustment rules cannot say.
+# One of the exposures may name a hook between the standing corrections to run at.
 CORRECTIONS = """
     line_no bigint, target string, reason string, effective_from date, effective_to date,
-    condition string, assignments map<string, string>
+    condition string, assignments map<string, string>, hook string
 """
 
+# Renumberings of accounts. A new key may be renumbered in turn, and of a key's lines the first counts.
+KEY_REMAPS = "line_no bigint, old_key string, new_key string"
+
 TABLES = {
     "exposures": EXPOSURES,
     "exposure_details": EXPOSURE_DETAILS,
@@ -117,7 +121,8 @@ TABLES = {
     "stress_parameters": STRESS_PARAMETERS,
     "adjustment_rules": ADJUSTMENT_RULES,
     "corrections": CORRECTIONS,
+    "key_remaps": KEY_REMAPS,
 }
 
 # Manual feeds, which a month may simply not have.
-OPTIONAL_TABLES = frozenset({"sheet_rows", "adjustment_rules", "corrections"})
+OPTIONAL_TABLES = frozenset({"sheet_rows", "adjustment_rules", "corrections", "key_remaps"})
