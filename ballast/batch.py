@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ballast.execution import concurrently
 from ballast.functions.months import month_end
+from ballast.operators.remaps import remap_keys, resolve_remaps
 from ballast.operators.rules import Correction, apply_in_order, read_corrections
 from ballast.session import scratch_folder
 from ballast.sources import schemas
+from ballast.sources.buckets import BucketLayout
 from ballast.sources.csv_files import in_reading_order
 from ballast.sources.inputs import Inputs
 from ballast.sources.master_scale import MasterScale
@@ -25,6 +27,9 @@ log = logging.getLogger(__name__)
 # The month that the ready-made queries report on unless they are given another.
 DEFAULT_MONTH = date(2014, 6, 30)
 
+# The entries of the side lists that are keyed by hand and go stale when accounts are renumbered.
+IS_RENUMBERED = "list_name <=> 'INDUSTRY'"
+
 
 def raw_table(name: str) -> str:
     """Where the monthly snapshots of an input table are stored."""
@@ -36,13 +41,15 @@ class Batch:
     """One reporting month of work.
 
     ``month`` may be any day of the month and is kept as its last day. ``replace`` retakes the raw
-    snapshots, which are otherwise frozen once stored.
+    snapshots, which are otherwise frozen once stored. With ``buckets``, the exposure and loan facts are stored in that
+    many buckets by account, which costs each one shuffle and spares every later job its own.
     """
 
     inputs: Inputs
     store: Store
     month: date
     replace: bool = False
+    buckets: int | None = None
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "month", month_end(self.month))
@@ -62,7 +69,15 @@ class Batch:
         return self.inputs.spark
 
     def __getitem__(self, name: str) -> DataFrame:
-        """An input table of this month, after the dated corrections that target it."""
+        """An input table of this month, after the dated corrections that target it and any renumbering of accounts."""
+        table = self.corrected(name)
+        if name == "side_lists" and self.remaps is not None:
+            renumbered = remap_keys(table.where(IS_RENUMBERED), "account_id", self.remaps)
+            return table.where(f"NOT {IS_RENUMBERED}").union(renumbered.select(*table.columns))
+        return table
+
+    def corrected(self, name: str) -> DataFrame:
+        """An input table of this month, after only the dated corrections that target it."""
         table = self.uncorrected(name)
         if name in self.corrections:
             return apply_in_order(table, self.corrections[name], "_reason").drop("_reason")
@@ -82,6 +97,11 @@ class Batch:
             raise ValueError(f"Corrections target unknown tables: {', '.join(sorted(map(str, unknown)))}")
         return found
 
+    @cached_property
+    def remaps(self) -> DataFrame | None:
+        """The delivered renumberings of accounts with their chains resolved; None if there are none."""
+        return resolve_remaps(self["key_remaps"], order="line_no") if self.inputs.has("key_remaps") else None
+
     @cached_property
     def scale(self) -> MasterScale:
         """The month's rating scale, fetched once."""
@@ -91,6 +111,17 @@ class Batch:
         """Replace this month of ``table`` and return it as stored."""
         return self.store.write(table, self.month, df, partition_by)
 
+    def write_fact(self, table: str, df: DataFrame, position: str, accounts: DataFrame | None = None) -> DataFrame:
+        """As ``write``, in buckets by account if the batch has any. ``position`` is a column that numbers the rows.
+
+        Where accounts repeat, ``accounts`` is a table that is cheap to read and has about the same ones.
+        """
+        if not self.buckets:
+            return self.write(table, df)
+        by_account = "account_id", self.buckets
+        layout = BucketLayout(*by_account) if accounts is None else BucketLayout.suiting(accounts, *by_account)
+        return self.store.write_in_buckets(table, self.month, df, layout, position)
+
     def freeze(self, *names: str) -> None:
         """Snapshot undated input tables for this month, so that a later rerun sees them as they are now."""
 

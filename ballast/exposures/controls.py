@@ -1,4 +1,7 @@
-"""Control totals that lay the exposure fact out like the capital adequacy return, for reconciliation."""
+"""Control totals that lay the exposure fact out like the capital adequacy return, for reconciliation.
+
+The return's totals are summed exactly, so a rerun gives the same digits however the fact is split.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +12,7 @@ from pyspark.sql import DataFrame
 from ballast.codes import DERIVATIVE_PORTFOLIOS, IN_PART_B, OFF_BALANCE_PORTFOLIOS
 from ballast.exposures.scope import sums_by_level, with_levels
 from ballast.functions.expressions import derive, first_match, one_of
+from ballast.operators.exact_totals import repeatable_sums
 from ballast.operators.reshape import unpivot_groups
 from ballast.operators.totals import subtotals, summarize
 
@@ -53,7 +57,8 @@ TOTAL_LINE = 0
 UNMAPPED_LINE = 99
 RETURN_UNIT = 1000
 
-_RETURN_MEASURES = ("orig_amount", "amount", "rwa")
+_RETURN_SUMS = repeatable_sums(["orig_amount", "amount", "rwa"])
+_APPLIED_SUMS = repeatable_sums(["amount", "rwa"])
 
 # A fact row's portfolio, amount and risk-weighted amount at each point of its way.
 _DELIVERED = ("warehouse_portfolio", "warehouse_amount", "warehouse_rwa")
@@ -81,13 +86,13 @@ def return_lines() -> dict[int, str]:
 
 def on_balance_report(fact: DataFrame) -> DataFrame:
     """On-balance amounts in thousands by level and return line; line 0 holds each level's total in units."""
-    cells = sums_by_level(fact.where(f"NOT {IN_PART_B}"), ["portfolio", "rw", "short_term"], _RETURN_MEASURES)
+    cells = sums_by_level(fact.where(f"NOT {IN_PART_B}"), ["portfolio", "rw", "short_term"], [], **_RETURN_SUMS)
     line = first_match(((test, line) for line, test in return_lines().items()), otherwise=str(UNMAPPED_LINE))
     grains = {False: ["line", "portfolio", "rw"], True: []}
     return derive(
-        subtotals(derive(cells, line=line), ["level"], grains, _RETURN_MEASURES, label="is_total"),
+        subtotals(derive(cells, line=line), ["level"], grains, [], label="is_total", **_RETURN_SUMS),
         line=f"IF(is_total, {TOTAL_LINE}, line)",
-        **{name: f"IF(is_total, {name}, {name} / {RETURN_UNIT})" for name in _RETURN_MEASURES},
+        **{name: f"IF(is_total, {name}, {name} / {RETURN_UNIT})" for name in _RETURN_SUMS},
     ).drop("is_total")
 
 
@@ -98,7 +103,7 @@ def return_line_breakdown(fact: DataFrame, lines: Iterable[int] = (1, 49)) -> Da
     return summarize(
         on_lines,
         ["line", "source", "adjustment", "deleted", "elim_combined", "elim_consolidated"],
-        **{name: f"sum({name}) / {RETURN_UNIT}" for name in _RETURN_MEASURES},
+        **{name: f"{total} / {RETURN_UNIT}" for name, total in _RETURN_SUMS.items()},
     )
 
 
@@ -106,19 +111,19 @@ def off_balance_report(fact: DataFrame) -> DataFrame:
     """Off-balance totals by level. The ``DETAIL`` grain also shows what deletion alone kept out of a level."""
     off_balance = fact.where(one_of("portfolio", OFF_BALANCE_PORTFOLIOS))
     as_if_live = with_levels(derive(off_balance, was_deleted="deleted", deleted="false"), "solo_book")
-    cells = sums_by_level(derive(as_if_live, deleted="was_deleted"), ["portfolio", "ccf", "deleted"], ["amount", "rwa"])
     grains = {"DETAIL": ["portfolio", "ccf", "deleted"], "PORTFOLIO": ["portfolio"], "TOTAL": []}
+    cells = sums_by_level(derive(as_if_live, deleted="was_deleted"), grains["DETAIL"], [], **_APPLIED_SUMS)
     live_only = dict.fromkeys(["PORTFOLIO", "TOTAL"], "NOT deleted")
-    return subtotals(cells, ["level"], grains, ["amount", "rwa"], only=live_only)
+    return subtotals(cells, ["level"], grains, [], only=live_only, **_APPLIED_SUMS)
 
 
 def derivative_report(fact: DataFrame) -> DataFrame:
     """Derivative totals by level, portfolio and tenor, beside the total of the whole ``BOOK``."""
     detail = ["portfolio", "tenor", "source", "adjustment"]
-    cells = sums_by_level(derive(fact, tenor="IF(portfolio = 'B18', NULL, tenor)"), detail, ["amount", "rwa"])
+    cells = sums_by_level(derive(fact, tenor="IF(portfolio = 'B18', NULL, tenor)"), detail, [], **_APPLIED_SUMS)
     grains = {"DETAIL": detail, "TENOR": ["portfolio", "tenor"], "DERIVATIVES": []}
     derivatives_only = dict.fromkeys(grains, one_of("portfolio", DERIVATIVE_PORTFOLIOS))
-    return subtotals(cells, ["level"], grains | {"BOOK": []}, ["amount", "rwa"], only=derivatives_only)
+    return subtotals(cells, ["level"], grains | {"BOOK": []}, [], only=derivatives_only, **_APPLIED_SUMS)
 
 
 def adjustment_bridge(fact: DataFrame) -> DataFrame:

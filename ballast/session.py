@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the next operator one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Trust that a bucket's single file is sorted, instead of sorting it again before a join.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # Plans are described again after every stage; the short form is enough without the web page.

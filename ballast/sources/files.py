@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from contextlib import closing
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
@@ -39,6 +40,20 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(target).getLength()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file."""
+    system, target = _resolve(spark, path)
+    with closing(system.create(target, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    system, target = _resolve(spark, path)
+    with closing(system.open(target)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def move(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a folder a new path, at which nothing may exist yet."""
     (system, source), (_, target) = _resolve(spark, path), _resolve(spark, new_path)

@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from ballast.functions.months import month_end
 from ballast.operators.reshape import union_tagged
 from ballast.sources import files
+from ballast.sources.buckets import BucketedTable, BucketLayout, write_bucketed
 from ballast.sources.csv_files import export_csv
 
 log = logging.getLogger(__name__)
@@ -70,10 +71,27 @@ class Store:
         if not files.exists(self.spark, path):
             save(path)
             return path
-        incoming = f"{self.path(f'{table}/_incoming', month)}/{uuid.uuid4().hex}"
+        incoming = self.staging_folder(table, month)
         save(incoming)
+        return self.promote(table, month, incoming)
+
+    def staging_folder(self, table: str, month: date) -> str:
+        """A new path beside the month, which no reader sees until it is promoted."""
+        return f"{self.path(f'{table}/_incoming', month)}/{uuid.uuid4().hex}"
+
+    def promote(self, table: str, month: date, staged: str) -> str:
+        """Make a complete staging folder the month, set the old month aside, and return the month's path."""
+        path = self.path(table, month)
+        self._written.pop(path, None)
         files.set_aside(self.spark, path, self._replaced(table, month))
-        files.move(self.spark, incoming, path)
+        files.move(self.spark, staged, path)
+        return path
+
+    def folder(self, table: str, month: date) -> str:
+        """The folder to read a stored month from."""
+        path = self._committed(table, month)
+        if path is None:
+            raise FileNotFoundError(f"{table} is not stored for {month_end(month)} under {self.root}")
         return path
 
     def stored_at(self, table: str, month: date) -> int | None:
@@ -98,6 +116,21 @@ class Store:
         log.info("Wrote %s for %s", table, month)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def write_in_buckets(
+        self, table: str, month: date, df: DataFrame, layout: BucketLayout, spread_by: str
+    ) -> DataFrame:
+        """As ``write``, in sorted buckets. Rows that stay out of those are dealt out by the column ``spread_by``."""
+        staged = self.staging_folder(table, month)
+        write_bucketed(df, staged, layout, spread_by, COMPRESSION)
+        path = self.promote(table, month, staged)
+        log.info("Wrote %s for %s in %d buckets", table, month, layout.buckets)
+        return BucketedTable(self.spark, path).rows
+
+    def bucketed(self, table: str, month: date) -> BucketedTable | None:
+        """The month with its buckets; None if it is not stored, or stored without them."""
+        path = self._committed(table, month)
+        return BucketedTable.at(self.spark, path) if path else None
+
     def write_once(self, table: str, month: date, df: DataFrame, replace: bool = False) -> bool:
         """Store the month unless it is stored already and not to be replaced. Tells whether it wrote."""
         if not replace and self.has(table, month):
@@ -108,9 +141,9 @@ class Store:
 
     def read(self, table: str, month: date, schema: StructType | str | None = None) -> DataFrame:
         """One stored month."""
-        path = self._committed(table, month)
-        if path is None:
-            raise FileNotFoundError(f"{table} is not stored for {month_end(month)} under {self.root}")
+        path = self.folder(table, month)
+        if bucketed := BucketedTable.at(self.spark, path):
+            return bucketed.rows
         schema = schema or self._written.get(path)
         return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(path)
 
