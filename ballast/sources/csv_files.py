@@ -44,6 +44,24 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str, **options
     return spark.read.schema(schema).options(**(DIALECT | options), multiLine="true", nullValue="\0").csv(path)
 
 
+def split_cells(line: str) -> str:
+    """All cells of a line of CSV text. An empty cell is null, unless it is quoted."""
+    unquoted = r"""replace(regexp_replace(cell, r'^"((?:[^"]++|"")*+)"', '$1'), '""', '"')"""
+    return f"""transform(
+        regexp_extract_all({line} || ',', {literal(f"({_CELL}),")}),
+        cell -> IF(startswith(cell, '"'), {unquoted}, nullif(cell, ''))
+    )"""
+
+
+def read_ragged_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file``, ``line_no`` and ``cells`` of every line under ``path``, empty ones too. A file is read whole."""
+    saved = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    numbered = saved.selectExpr(
+        "_metadata.file_path AS file", f"posexplode(regexp_extract_all(value, {literal(_LINE)})) AS (place, line)"
+    )
+    return materialize(numbered.selectExpr("file", "place + 1 AS line_no", f"{split_cells('line')} AS cells"), "sheets")
+
+
 def read_sheet_lines(spark: SparkSession, path: str, feed: str | None = None) -> DataFrame:
     """Spreadsheets saved as CSV, titles and headers included, in the layout of the table ``sheet_rows``.
 
@@ -51,16 +69,7 @@ def read_sheet_lines(spark: SparkSession, path: str, feed: str | None = None) ->
     to file in order of their paths. A line keeps all its cells however many there are, and empty lines count, since
     headers are found by line number. Spark's CSV reader can do neither.
     """
-    saved = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    numbered = saved.selectExpr(
-        "_metadata.file_path AS file", f"posexplode(regexp_extract_all(value, {literal(_LINE)})) AS (place, line)"
-    )
-    unquoted = r"""replace(regexp_replace(cell, r'^"((?:[^"]++|"")*+)"', '$1'), '""', '"')"""
-    cells = f"""transform(
-        regexp_extract_all(line || ',', {literal(f"({_CELL}),")}),
-        cell -> IF(startswith(cell, '"'), {unquoted}, nullif(cell, ''))
-    )"""
-    lines = materialize(numbered.selectExpr("file", "place + 1 AS line_no", f"{cells} AS cells"), "sheets")
+    lines = read_ragged_csv(spark, path)
     by_file = derive(
         summarize(lines, ["file"], length="count(*)"),
         file_id="bigint(row_number() OVER (ORDER BY file))",
