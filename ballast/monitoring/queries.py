@@ -11,7 +11,7 @@ from ballast.batch import DEFAULT_MONTH, Batch
 from ballast.exposures.jobs import month_slices
 from ballast.exposures.scope import reporting_scope
 from ballast.functions.months import previous_month
-from ballast.monitoring import breakeven, concentration, movement
+from ballast.monitoring import breakeven, census, concentration, movement
 
 
 def month_on_month_movement(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
@@ -42,3 +42,10 @@ def mortgage_breakeven_shock(spark: SparkSession, data_dir: str, month: date = D
     """The falls in property prices that would leave given shares of each entity's mortgages uncovered."""
     batch = Batch.scratch(spark, data_dir, month)
     return breakeven.breakeven_shock(month_slices(batch), batch["collateral"])
+
+
+def counterparty_census(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
+    """Exactly how many external customers and accounts there are by month, entity and asset class, with all margins."""
+    batch = Batch.scratch(spark, data_dir, month)
+    census.record_months(batch.store, batch["exposures"])
+    return census.census(batch.store)
