@@ -12,7 +12,7 @@ from ballast.batch import Batch
 from ballast.execution import concurrently, materialize
 from ballast.functions.expressions import derive, literal, literal_table, pick
 from ballast.operators.reshape import pivot_sequence
-from ballast.scorecard import analysis, applications, episodes, history, model, panel, rejects, sample
+from ballast.scorecard import analysis, applications, behaviour, episodes, history, model, panel, rejects, sample
 from ballast.scorecard.model import Scorecard
 from ballast.scorecard.sample import SampleDesign
 
@@ -24,6 +24,7 @@ PANEL = "fact/performance_panel"
 SAMPLE_PANEL = "fact/sample_panel"
 REPEATED_MONTHS = "exception/repeated_performance_months"
 DEFAULT_HISTORY = "fact/default_episodes"
+MODELLING_TABLE = "mart/pd_modelling"
 TRAJECTORIES = "mart/performance_trajectories"
 WIDE_TABLES = {measure: f"mart/performance_wide/measure={measure}" for measure in panel.WIDE_MEASURES}
 PREDICTOR_TABLE = "mart/scorecard_predictors"
@@ -81,10 +82,18 @@ def build_wide_tables(batch: Batch, monthly_panel: DataFrame, block_months: int
     return gathered
 
 
+def _whole_panel(batch: Batch) -> DataFrame:
+    return batch.stored_or(PANEL, lambda _: panel.performance_panel(batch["performance"]))
+
+
 def build_default_history(batch: Batch) -> DataFrame:
     """Store every spell of default in the panel, for exposure and loss modelling."""
-    monthly = batch.stored_or(PANEL, lambda _: panel.performance_panel(batch["performance"]))
-    return batch.write(DEFAULT_HISTORY, episodes.default_episodes(monthly))
+    return batch.write(DEFAULT_HISTORY, episodes.default_episodes(_whole_panel(batch)))
+
+
+def build_modelling_table(batch: Batch) -> DataFrame:
+    """Store every performing month with its behaviour and outcome, for default-probability modelling."""
+    return batch.write(MODELLING_TABLE, behaviour.modelling_table(_whole_panel(batch)))
 
 
 def application_factors(batch: Batch) -> DataFrame:

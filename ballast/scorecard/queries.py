@@ -142,3 +142,8 @@ def default_episodes(spark: SparkSession, data_dir: str, month: date = DEFAULT_M
 def population_stability(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """How far each later quarter's applicants have drifted from the scorecard's sample window."""
     return jobs.report_stability(Batch.scratch(spark, data_dir, month))
+
+
+def pd_modelling_table(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
+    """Every performing month of the booked accounts, with its past year's behaviour and its next year's outcome."""
+    return jobs.build_modelling_table(Batch.scratch(spark, data_dir, month))
