@@ -12,6 +12,8 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from ballast.batch import Batch
+from ballast.exposures import intake, publication
+from ballast.exposures.jobs import LISTING_COLUMNS, LISTING_ORDER, export_listing
 from ballast.functions.months import month_end, previous_month
 from ballast.loans.jobs import import_dsr_corrections
 from ballast.plans.catalogue import JOBS, MONTH_END
@@ -20,10 +22,12 @@ from ballast.queries import all_queries
 from ballast.scorecard import jobs as scorecard
 from ballast.scorecard.sample import SampleDesign
 from ballast.session import build_session
+from ballast.sources import schemas
+from ballast.sources.csv_files import read_sheet_lines
 from ballast.streaming import account_status, control_totals, first_default
 from ballast.streaming.landing import catch_up, read_landing
 
-SCORECARD_STEPS = ("history", "panel", "defaults", "predictors", "sample", "fit", "rejects", "stability")
+SCORECARD_STEPS = ("history", "panel", "defaults", "behaviour", "predictors", "sample", "fit", "rejects", "stability")
 
 STREAMS = {
     "control_totals": (control_totals.track_control_totals, control_totals.INPUT_SCHEMA),
@@ -44,7 +48,7 @@ def _session(args: argparse.Namespace) -> SparkSession:
 
 
 def _batch(args: argparse.Namespace) -> Batch:
-    return Batch.open(_session(args), args.inputs, args.store, args.month)
+    return replace(Batch.open(_session(args), args.inputs, args.store, args.month), buckets=args.buckets)
 
 
 def _list_jobs(args: argparse.Namespace) -> None:
@@ -82,6 +86,33 @@ def _import_dsr(args: argparse.Namespace) -> None:
     import_dsr_corrections(_batch(args), args.csv)
 
 
+def _intake(args: argparse.Namespace) -> None:
+    batch = _batch(args)
+    if args.table == "sheet_rows":
+        intake.take_in_sheets(batch, read_sheet_lines(batch.spark, args.csv))
+    else:
+        intake.take_in_table(batch, args.table, args.csv)
+    counts, _, _ = intake.intake_tables(args.table)
+    batch.store.read(counts, batch.month).orderBy("rejected", ascending=False).show(truncate=False)
+
+
+def _publish(args: argparse.Namespace) -> None:
+    batch = _batch(args)
+    totals = batch.spark.read.parquet(args.totals) if args.totals else None
+    months = None if args.all_months else [batch.month]
+    outcomes = publication.publish_months(batch.store, batch.inputs["exposures"], args.delivery, totals, months)
+    refused = [month for month, published in outcomes.items() if not published]
+    for month in refused:
+        differences = publication.published_exposures(batch.store).refusals(month)
+        differences.where(f"delivery = {args.delivery}").show(truncate=False)
+    if refused:
+        raise SystemExit(f"Refused: {', '.join(f'{month:%Y-%m}' for month in refused)}")
+
+
+def _listing(args: argparse.Namespace) -> None:
+    export_listing(_batch(args), args.by, args.offset, args.limit, args.columns)
+
+
 def _scorecard(args: argparse.Namespace) -> None:
     batch = _batch(args)
     history = replace(SampleDesign().history, last=batch.month)
@@ -90,6 +121,7 @@ def _scorecard(args: argparse.Namespace) -> None:
         "history": lambda: scorecard.load_history(batch, history),
         "panel": lambda: scorecard.build_wide_tables(batch, scorecard.build_panel(batch)),
         "defaults": lambda: scorecard.build_default_history(batch),
+        "behaviour": lambda: scorecard.build_modelling_table(batch),
         "predictors": lambda: scorecard.build_predictors(batch, design),
         "sample": lambda: scorecard.build_sample(batch, design),
         "fit": lambda: scorecard.fit_scorecard(batch, design, args.holdout_from),
@@ -118,6 +150,7 @@ def build_parser() -> argparse.ArgumentParser:
     month.add_argument("--month", type=_month, default=previous_month(date.today()), help="yyyy-mm; default: the last")
     batch = argparse.ArgumentParser(add_help=False, parents=[month])
     batch.add_argument("--store", required=True, help="folder that results are kept in")
+    batch.add_argument("--buckets", type=int, help="store new facts in this many buckets by account")
 
     parser = argparse.ArgumentParser(prog="ballast", description="Credit-risk marts and stress tests on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -146,6 +179,24 @@ def build_parser() -> argparse.ArgumentParser:
     dsr.add_argument("csv", help="a headed CSV file, or a folder of them")
     dsr.set_defaults(handle=_import_dsr)
 
+    feeds = commands.add_parser("intake", parents=[batch], help="judge every line of CSV files; set bad ones aside")
+    feeds.add_argument("csv", help="a folder with a subfolder of sheets per feed, or the headed files of --table")
+    feeds.add_argument("--table", choices=schemas.TABLES, default="sheet_rows", metavar="table")
+    feeds.set_defaults(handle=_intake)
+
+    publish = commands.add_parser("publish", parents=[batch], help="publish exposures that meet their control totals")
+    publish.add_argument("--delivery", type=int, required=True, help="the number of this delivery")
+    publish.add_argument("--totals", help="the sender's totals as Parquet; default: those of the stored month")
+    publish.add_argument("--all-months", action="store_true", help="offer every month, not only --month")
+    publish.set_defaults(handle=_publish)
+
+    listing = commands.add_parser("listing", parents=[batch], help="export the consolidated fact, sorted and numbered")
+    listing.add_argument("--columns", nargs="+", default=LISTING_COLUMNS, help="the fact's columns to list")
+    listing.add_argument("--by", nargs="+", default=LISTING_ORDER, help="sort keys among those, such as 'rw DESC'")
+    listing.add_argument("--offset", type=int, default=0, help="how many rows to skip")
+    listing.add_argument("--limit", type=int, help="how many rows to take; default: all")
+    listing.set_defaults(handle=_listing)
+
     card = commands.add_parser("scorecard", parents=[batch], help="develop a scorecard on history up to --month")
     card.add_argument("steps", nargs="+", choices=SCORECARD_STEPS)
     card.add_argument("--product", default=SampleDesign.product)

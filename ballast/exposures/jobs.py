@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from ballast.batch import Batch, raw_table
-from ballast.execution import concurrently, use_all_cores
-from ballast.exposures import controls, fact, feeds, ratings, slices
+from ballast.execution import concurrently, materialize, use_all_cores
+from ballast.exposures import controls, fact, feeds, history, ratings, slices
 from ballast.exposures.corrections import STANDING_CORRECTIONS
 from ballast.functions.expressions import literal
+from ballast.operators.listing import in_file_order, sort_rows
+from ballast.operators.rules import read_corrections_by_row
 from ballast.sources.inputs import month_snapshot
 
 log = logging.getLogger(__name__)
@@ -28,8 +31,14 @@ ADJUSTMENT_BRIDGE = "report/adjustment_bridge"
 ON_BALANCE_REPORT = "report/on_balance"
 OFF_BALANCE_REPORT = "report/off_balance"
 DERIVATIVE_REPORT = "report/derivatives"
+ADJUSTED_HISTORY = "fact/adjusted_history"
+RULE_USAGE = "report/rule_usage"
+LISTING = "report/exposure_listing"
 BRANCH_TABLES = {feed: f"raw/branch_{feed.lower()}" for feed in feeds.BRANCH_HEADER_LINES}
 
+LISTING_COLUMNS = ("portfolio", "rw", "customer_name", "account_id", "amount", "rwa")
+LISTING_ORDER = ("portfolio", "rw DESC", "customer_name", "round(amount, 2) DESC")
+
 
 def extract_month(batch: Batch, loaded_before: datetime | None = None) -> bool:
     """Snapshot the month's warehouse slices, optionally only those that had arrived by a cut-off.
@@ -77,7 +86,7 @@ def list_duplicate_slices(batch: Batch, exposures: DataFrame | None = None) -> D
 
 
 def _united_rows(batch: Batch, spread: bool = False) -> DataFrame:
-    # In the fact, dated corrections follow the standing ones and are stamped like them.
+    # In the fact, dated corrections run at their hook or after the standing ones, and are stamped like them.
     corrections = [*STANDING_CORRECTIONS, *batch.corrections.get("exposures", ())]
     warehouse = month_snapshot(batch.uncorrected("exposures"), batch.month)
     if spread:
@@ -93,7 +102,8 @@ def _derive_fact(batch: Batch, whole: bool) -> DataFrame:
 
 def build_exposure_fact(batch: Batch) -> DataFrame:
     """Build and store the month's exposure fact."""
-    return batch.write(EXPOSURE_FACT, _derive_fact(batch, whole=True))
+    warehouse = month_snapshot(batch.uncorrected("exposures"), batch.month)
+    return batch.write_fact(EXPOSURE_FACT, _derive_fact(batch, whole=True), "row_id", accounts=warehouse)
 
 
 def exposure_fact(batch: Batch, whole: bool = False) -> DataFrame:
@@ -127,3 +137,42 @@ def report_derivatives(batch: Batch) -> DataFrame:
 def report_adjustment_bridge(batch: Batch) -> DataFrame:
     """Store the bridge from the warehouse's month to the consolidated return."""
     return batch.write(ADJUSTMENT_BRIDGE, controls.adjustment_bridge(controlled_rows(batch)))
+
+
+def build_adjusted_history(batch: Batch, rule_hooks: Mapping[str, str] = history.RULE_HOOKS) -> DataFrame:
+    """Store all the warehouse's months in folders by ``slice_month``, adjusted by the rules and corrections of each."""
+    corrections = list(STANDING_CORRECTIONS)
+    if batch.inputs.has("corrections"):
+        corrections += read_corrections_by_row(batch.inputs["corrections"], "exposures", "report_month")
+    warehouse = use_all_cores(batch.inputs["exposures"], "row_id")
+    adjusted = history.adjust_history(warehouse, batch["adjustment_rules"], rule_hooks, corrections)
+    stored = batch.write(ADJUSTED_HISTORY, adjusted.withColumnRenamed("report_month", "slice_month"), ["slice_month"])
+    return stored.withColumnRenamed("slice_month", "report_month")
+
+
+def report_rule_usage(batch: Batch) -> DataFrame:
+    """Store and export how many slices of the adjusted history each rule matched, month by month."""
+    stored = batch.stored_or(ADJUSTED_HISTORY, build_adjusted_history)
+    adjusted = stored.withColumnRenamed("slice_month", "report_month")
+    return batch.publish(RULE_USAGE, history.rule_usage(adjusted, batch["adjustment_rules"]))
+
+
+def export_listing(
+    batch: Batch,
+    by: Sequence[str] = LISTING_ORDER,
+    offset: int = 0,
+    limit: int | None = None,
+    columns: Sequence[str] = LISTING_COLUMNS,
+) -> DataFrame:
+    """Export the consolidated fact, or a range of it, as CSV files that hold its rows by ``position``.
+
+    ``by`` gives sort keys over the listed ``columns``, as for ``sort_rows``. The fact's key settles ties.
+    """
+    key = ("source", "row_id", "slot")
+    columns = [name for name in columns if name not in key]
+    rows = exposure_fact(batch).where("consolidated").select(*key, *columns)
+    if not batch.store.has(EXPOSURE_FACT, batch.month):
+        rows = materialize(rows, "listed")
+    listing = sort_rows(rows, [*by, *key], offset, limit).select(*key, "position", *columns)
+    batch.export(LISTING, in_file_order(listing))
+    return listing

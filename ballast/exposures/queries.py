@@ -17,7 +17,9 @@ from ballast.exposures import (
     corrections,
     fact,
     feeds,
+    intake,
     jobs,
+    publication,
     ratings,
     restatements,
     rule_sheet,
@@ -215,3 +217,36 @@ def derivative_report(spark: SparkSession, data_dir: str, month: date = DEFAULT_
 def adjustment_bridge(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """What corrections, manual sources, deletions and eliminations move into and out of each portfolio."""
     return jobs.report_adjustment_bridge(Batch.scratch(spark, data_dir, month))
+
+
+def exposure_control_totals(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
+    """Exact control totals of every month that the warehouse holds, by entity and portfolio."""
+    return publication.monthly_totals(Batch.scratch(spark, data_dir, month)["exposures"])
+
+
+def sheet_line_verdicts(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
+    """Every spreadsheet line as a heading, as accepted, or with the reason why it is rejected."""
+    return pick(intake.take_in_sheets(Batch.scratch(spark, data_dir, month)), "row_id file_id line_no feed verdict")
+
+
+def adjust_exposure_history(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
+    """Every warehouse slice after the corrections and the rules of its own month, with the trail that they left."""
+    return pick(
+        jobs.build_adjusted_history(Batch.scratch(spark, data_dir, month)),
+        "row_id report_month orig_portfolio portfolio short_term orig_rw rw rwa deleted trail",
+    )
+
+
+def adjustment_rule_usage(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
+    """How many slices each dated rule matched in every month that it was in force."""
+    return jobs.report_rule_usage(Batch.scratch(spark, data_dir, month))
+
+
+def exposure_listing(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
+    """The consolidated exposure fact, numbered by portfolio, falling risk weight, customer and falling amount."""
+    return jobs.export_listing(Batch.scratch(spark, data_dir, month))
+
+
+def largest_exposures_page(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
+    """The second page of 250 in the ranking of all consolidated exposures by their risk-weighted amount."""
+    return jobs.export_listing(Batch.scratch(spark, data_dir, month), ["round(rwa) DESC"], offset=250, limit=250)

@@ -1,17 +1,26 @@
-"""Jobs that build the loan fact and report on non-performing loans."""
+"""Jobs that build the loan fact, reconcile and renumber it, and report on non-performing loans."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ballast.batch import Batch
+from ballast.batch import IS_RENUMBERED, Batch
+from ballast.execution import concurrently
+from ballast.exposures.jobs import EXPOSURE_FACT, controlled_rows
 from ballast.loans import debt_service, fact
+from ballast.loans.reconciliation import reconcile
+from ballast.operators.remaps import remap_keys, resolve_remaps
 
 DSR_SHEETS = "raw/dsr_sheets"
 DSR_CORRECTIONS = "raw/dsr_corrections"
 LOAN_FACT = "fact/loans"
 NPL_RATIOS = "mart/npl_ratios"
 NPL_COLLATERAL_REPORT = "report/npl_collateral"
+RECONCILIATION = "mart/loan_reconciliation"
+BREAKS = "exception/loan_breaks"
+RENUMBERED_LOANS = "mart/renumbered_loans"
+RENUMBERED_ENTRIES = "mart/renumbered_industry_list"
+ENDLESS_REMAPS = "exception/endless_remaps"
 
 
 def _sheet_corrections(batch: Batch) -> DataFrame:
@@ -38,7 +47,7 @@ def _derive_fact(batch: Batch) -> DataFrame:
 def build_loan_fact(batch: Batch) -> DataFrame:
     """Freeze the loans and applications, which carry no date, then build and store the month's loan fact."""
     batch.freeze("loans", "applications")
-    return batch.write(LOAN_FACT, _derive_fact(batch))
+    return batch.write_fact(LOAN_FACT, _derive_fact(batch), "loan_id")
 
 
 def loan_fact(batch: Batch) -> DataFrame:
@@ -46,6 +55,12 @@ def loan_fact(batch: Batch) -> DataFrame:
     return batch.stored_or(LOAN_FACT, _derive_fact)
 
 
+def loans_by_account(batch: Batch) -> DataFrame:
+    """The loan fact for a join by account: from its buckets if it has any, which lack only a null account."""
+    bucketed = batch.store.bucketed(LOAN_FACT, batch.month)
+    return bucketed.buckets if bucketed else loan_fact(batch)
+
+
 def build_npl_ratios(batch: Batch) -> DataFrame:
     """Store the month's non-performing loan ratios, partitioned by unit mapping."""
     return batch.write(NPL_RATIOS, fact.npl_ratios(loan_fact(batch)), partition_by=["mapping"])
@@ -54,3 +69,29 @@ def build_npl_ratios(batch: Batch) -> DataFrame:
 def report_npl_collateral(batch: Batch) -> DataFrame:
     """Store and export the collateral held against classified and other loans."""
     return batch.publish(NPL_COLLATERAL_REPORT, fact.npl_collateral_report(loan_fact(batch), batch["side_lists"]))
+
+
+def reconcile_books(batch: Batch) -> DataFrame:
+    """Store every account's reconciliation of the two facts, and those that do not agree as exceptions."""
+    exposures, loans = batch.store.bucketed(EXPOSURE_FACT, batch.month), loans_by_account(batch)
+    accounts = exposures.by_key(loans, reconcile) if exposures else reconcile(controlled_rows(batch), loans)
+    stored = batch.write(RECONCILIATION, accounts)
+    batch.write(BREAKS, stored.where("status <> 'AGREED'"))
+    return stored
+
+
+def renumber_accounts(batch: Batch, remaps: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Store the loans and the industry list with each new account key beside the old, and return both.
+
+    ``remaps`` is laid out like the table ``key_remaps``, which is the default. Keys whose chain never ends stay as they
+    are, and are stored as exceptions.
+    """
+    resolved = resolve_remaps(batch["key_remaps"] if remaps is None else remaps, order="line_no")
+    listed = batch.corrected("side_lists").where(IS_RENUMBERED)
+    loans, entries, _ = concurrently(
+        batch.spark,
+        lambda: batch.write(RENUMBERED_LOANS, remap_keys(batch["loans"], "account_no", resolved)),
+        lambda: batch.write(RENUMBERED_ENTRIES, remap_keys(listed, "account_id", resolved)),
+        lambda: batch.write(ENDLESS_REMAPS, resolved.where("status = 'CYCLE'").select("old_key")),
+    )
+    return loans, entries

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ballast.batch import DEFAULT_MONTH, Batch
+from ballast.execution import concurrently
+from ballast.exposures.jobs import build_exposure_fact
 from ballast.functions.expressions import pick
 from ballast.loans import books, debt_service, jobs
 
@@ -56,3 +59,10 @@ def npl_ratios(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH)
 def npl_collateral_report(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """Principal and collateral of classified and other loans."""
     return jobs.report_npl_collateral(Batch.scratch(spark, data_dir, month))
+
+
+def loan_book_reconciliation(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
+    """Each account's loan beside its exposures, from both facts stored in buckets, and whether they agree."""
+    batch = replace(Batch.scratch(spark, data_dir, month), buckets=int(spark.conf.get("spark.sql.shuffle.partitions")))
+    concurrently(spark, lambda: build_exposure_fact(batch), lambda: jobs.build_loan_fact(batch))
+    return jobs.reconcile_books(batch)

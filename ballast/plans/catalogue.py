@@ -10,7 +10,9 @@ from ballast.batch import Batch, raw_table
 from ballast.counterparties import jobs as counterparties
 from ballast.disclosure import jobs as disclosure
 from ballast.exposures import jobs as exposures
+from ballast.exposures.intake import intake_tables, take_in_sheets
 from ballast.loans import jobs as loans
+from ballast.monitoring import census
 from ballast.sources.store import exported
 from ballast.stress import jobs as stress
 from ballast.stress.programmes import BRANCH, ICAAP, RP, RST, ST, Programme
@@ -63,6 +65,7 @@ _EXPOSURE_JOBS = {
         exposures.snapshot_inputs,
         (exposures.RAW_EXPOSURES, *map(raw_table, exposures.UNDATED_INPUTS), exposures.UNUSABLE_SHEETS),
     ),
+    "sheet_intake": _job(take_in_sheets, *intake_tables()),
     "branch_sheets": _job(exposures.import_branch_sheets, *exposures.BRANCH_TABLES.values()),
     "duplicate_slices": _job(exposures.list_duplicate_slices, exposures.DUPLICATE_SLICES),
     "exposure_fact": _job(exposures.build_exposure_fact, exposures.EXPOSURE_FACT),
@@ -70,6 +73,12 @@ _EXPOSURE_JOBS = {
     "off_balance_report": _job(exposures.report_off_balance, exposures.OFF_BALANCE_REPORT, after="exposure_fact"),
     "derivative_report": _job(exposures.report_derivatives, exposures.DERIVATIVE_REPORT, after="exposure_fact"),
     "adjustment_bridge": _job(exposures.report_adjustment_bridge, exposures.ADJUSTMENT_BRIDGE, after="exposure_fact"),
+    "exposure_listing": _job(exposures.export_listing, exported(exposures.LISTING), after="exposure_fact"),
+    "adjusted_history": _job(exposures.build_adjusted_history, exposures.ADJUSTED_HISTORY),
+    "adjustment_rule_usage": _job(
+        exposures.report_rule_usage, *_with_exports(exposures.RULE_USAGE), after="adjusted_history"
+    ),
+    "census": _job(census.report_census, *_with_exports(census.CENSUS), census.CENSUS_BITMAPS),
 }
 
 _LOAN_JOBS = {
@@ -78,6 +87,12 @@ _LOAN_JOBS = {
     "npl_collateral_report": _job(
         loans.report_npl_collateral, *_with_exports(loans.NPL_COLLATERAL_REPORT), after="loan_fact"
     ),
+    "loan_book_reconciliation": _job(
+        loans.reconcile_books, loans.RECONCILIATION, loans.BREAKS, after="exposure_fact loan_fact"
+    ),
+    "renumbered_accounts": _job(
+        loans.renumber_accounts, loans.RENUMBERED_LOANS, loans.RENUMBERED_ENTRIES, loans.ENDLESS_REMAPS
+    ),
 }
 
 _STRESS_JOBS = {

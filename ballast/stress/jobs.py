@@ -12,10 +12,10 @@ from ballast.execution import concurrently, materialize
 from ballast.exposures.classification import assign_asset_class, assign_business_unit
 from ballast.exposures.collateral import attach_market_value, market_values
 from ballast.exposures.fact import FACT_KEY
-from ballast.exposures.jobs import exposure_fact, month_slices
+from ballast.exposures.jobs import EXPOSURE_FACT, exposure_fact, month_slices
 from ballast.exposures.scope import reporting_scope
 from ballast.functions.expressions import literal_table, pick
-from ballast.loans.jobs import loan_fact
+from ballast.loans.jobs import loan_fact, loans_by_account
 from ballast.stress import methods, programmes, reports, segments, taxi, unsecured
 from ballast.stress.engine import RateCard, stress
 from ballast.stress.parameters import BASE, Cell, fetch_values
@@ -94,10 +94,12 @@ def _segmented_fact(batch: Batch, programme: Programme, with_loans: bool = False
     """The programme's exposures with their ``segment`` and ``cmv``, after one lookup by account at most."""
     if programme.reverse:
         return _in_scope(segments.segment_reverse(batch.stored_or(TAGGED_FACT, _tag_fact)), programme)
-    rows = _in_scope(segments.segment_standard(exposure_fact(batch)), programme)
     if with_loans:
-        return segments.attach_loans(rows, loan_fact(batch), also=market_values(batch["collateral"]))
-    return attach_market_value(rows, batch["collateral"])
+        fact = batch.store.bucketed(EXPOSURE_FACT, batch.month) or exposure_fact(batch)
+        rows = segments.attach_loans(fact, loans_by_account(batch), also=market_values(batch["collateral"]))
+    else:
+        rows = attach_market_value(exposure_fact(batch), batch["collateral"])
+    return _in_scope(segments.segment_standard(rows), programme)
 
 
 def _in_scope(rows: DataFrame, programme: Programme) -> DataFrame:

@@ -9,6 +9,7 @@ from ballast.functions.expressions import derive, first_match, holds, map_values
 from ballast.operators.joins import lookup
 from ballast.operators.ranking import lowest_per_key
 from ballast.operators.totals import summarize
+from ballast.sources.buckets import BucketedTable
 
 # The asset classes of each segment of the standard programmes.
 STANDARD_SEGMENTS = {
@@ -55,15 +56,17 @@ def segment_standard(rows: DataFrame) -> DataFrame:
     return derive(rows, segment=map_values("asset_class", STANDARD_SEGMENTS, otherwise="'EXCEPTION'"))
 
 
-def attach_loans(rows: DataFrame, loan_fact: DataFrame, also: DataFrame | None = None) -> DataFrame:
+def attach_loans(rows: DataFrame | BucketedTable, loan_fact: DataFrame, also: DataFrame | None = None) -> DataFrame:
     """Add the attributes of the account's loan, live or not, and mark the ``taxi`` and ``unsecured`` books.
 
-    ``also`` is another table with one row per account, which is added in the same shuffle of ``rows``.
+    ``also`` is another table with one row per account, which is added in the same shuffle of ``rows``. Rows that are
+    stored in buckets by account need no shuffle at all.
     """
     accounts = loan_fact.select("account_id", *named(**LOAN_ATTRIBUTES))
     if also is not None:
         accounts = accounts.join(also, "account_id", "full")
-    return derive(lookup(rows, accounts, "account_id"), taxi=holds("taxi"), unsecured=holds("unsecured"))
+    joined = rows.enrich(accounts) if isinstance(rows, BucketedTable) else lookup(rows, accounts, "account_id")
+    return derive(joined, taxi=holds("taxi"), unsecured=holds("unsecured"))
 
 
 def row_key(rows: DataFrame) -> list[str]:
