@@ -45,8 +45,8 @@ def filter_urls(
     none fits, ``rule`` is null and the URL is blocked if its probability exceeds ``block_above``. Without a ``model``,
     one is fitted to the pages that the rules decide.
 
-    A URL that is null or lacks ``://`` has an empty host and path. Repeated rows get the same verdict, and an empty
-    table stays empty.
+    A URL that is null or lacks ``://`` has an empty host and path. A very long URL is scored whole, repeated rows get
+    the same verdict, and an empty table stays empty.
     """
     if any(rule.verdict not in ("allow", "block") for rule in rules):
         raise ValueError("A rule's verdict is 'allow' or 'block'")
