@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from ballast.functions.expressions import derive, literal_table
+from ballast.operators.exact_totals import repeatable_sum
 from ballast.operators.joins import flag_listed, overlay
 from ballast.operators.ranking import lowest_per_key
 from ballast.operators.reshape import union_tagged
@@ -56,7 +57,7 @@ def cva_reconciliation(accounts: DataFrame, details: DataFrame, side_lists: Data
         union_tagged(parts, "part"),
         [],
         counterparties="count_if(part = 'counterparty')",
-        computed="sum(cva_ead)",
-        reported="sum(on_balance)",
+        computed=repeatable_sum("cva_ead"),
+        reported=repeatable_sum("on_balance"),
     )
     return derive(totals, difference=f"round((reported - computed) * {STEPS_PER_UNIT}) / {STEPS_PER_UNIT}")

@@ -1,6 +1,6 @@
 """Control totals that lay the exposure fact out like the capital adequacy return, for reconciliation.
 
-The return's totals are summed exactly, so a rerun gives the same digits however the fact is split.
+All amounts are summed exactly, so a rerun gives the same digits however the fact is split.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from ballast.codes import DERIVATIVE_PORTFOLIOS, IN_PART_B, OFF_BALANCE_PORTFOLIOS
 from ballast.exposures.scope import sums_by_level, with_levels
 from ballast.functions.expressions import derive, first_match, one_of
-from ballast.operators.exact_totals import repeatable_sums
+from ballast.operators.exact_totals import repeatable_sum, repeatable_sums
 from ballast.operators.reshape import unpivot_groups
 from ballast.operators.totals import subtotals, summarize
 
@@ -135,8 +135,8 @@ def adjustment_bridge(fact: DataFrame) -> DataFrame:
     ways = summarize(
         fact,
         ["source", "reclassified", "adjusted", "deleted", "consolidated", _DELIVERED[0], _RECLASSIFIED[0], _FINAL[0]],
-        [*_DELIVERED[1:], *_RECLASSIFIED[1:], *_FINAL[1:]],
         rows="count(*)",
+        **repeatable_sums([*_DELIVERED[1:], *_RECLASSIFIED[1:], *_FINAL[1:]]),
     )
     moves = (
         {"step": step, "taken": taken, "side": f"'{side}'", **dict(zip(_FINAL, values))}
@@ -145,8 +145,8 @@ def adjustment_bridge(fact: DataFrame) -> DataFrame:
         if values
     )
     totals = {
-        f"{measure}_{side}": f"coalesce(sum(IF(side = '{side}', {measure}, NULL)), 0)"
-        for measure in ("rows", "amount", "rwa")
+        f"{measure}_{side}": total(f"IF(side = '{side}', coalesce({measure}, 0), 0)")
+        for measure, total in (("rows", "sum({})".format), ("amount", repeatable_sum), ("rwa", repeatable_sum))
         for side in ("in", "out")
     }
     return summarize(unpivot_groups(ways, ["rows"], moves).where("taken"), ["step", "portfolio"], **totals)

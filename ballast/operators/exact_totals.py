@@ -51,17 +51,19 @@ def _total(fixed: str, decimals: int) -> str:
     return f"coalesce({total}, IF(count({fixed}) = 0, NULL, raise_error('An exact total overflowed')))"
 
 
-def repeatable_sums(measures: Iterable[str]) -> dict[str, str]:
-    """Aggregates for ``summarize`` that sum each of ``measures`` exactly, and round the result to a double once.
+def repeatable_sum(value: str) -> str:
+    """An aggregate that sums doubles exactly, and rounds the result to a double once.
 
     Invalid values are added as doubles, so NaN and infinity show in the result as they do in a plain sum.
     """
-    sums = {}
-    for name in measures:
-        valid = f"double({_total(fixed_point(name, FINE_DECIMALS), FINE_DECIMALS)})"
-        invalid = f"sum(IF({is_invalid(name)}, {name}, NULL))"
-        sums[name] = f"coalesce({valid} + {invalid}, {valid}, {invalid})"
-    return sums
+    valid = f"double({_total(fixed_point(value, FINE_DECIMALS), FINE_DECIMALS)})"
+    invalid = f"sum(IF({is_invalid(value)}, {value}, NULL))"
+    return f"coalesce({valid} + {invalid}, {valid}, {invalid})"
+
+
+def repeatable_sums(measures: Iterable[str]) -> dict[str, str]:
+    """The ``repeatable_sum`` of each of ``measures`` under its own name, for ``summarize``."""
+    return {name: repeatable_sum(name) for name in measures}
 
 
 @dataclass(frozen=True)

@@ -46,6 +46,13 @@ def test_invalid_values_are_counted_by_control_totals_and_show_in_repeatable_sum
     assert list(map(repr, sums)) == ["5.0", "0.3", "None", "nan", "1e+20", "-inf"]
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_a_sum_that_outgrows_its_digits_fails_instead_of_turning_null(spark, configure, ansi):
+    configure({"spark.sql.ansi.enabled": ansi})
+    with pytest.raises(Exception, match="exact total overflowed"):
+        summarize(derive(spark.range(1_100_000), amount="9.9e19"), [], **repeatable_sums(["amount"])).collect()
+
+
 def test_the_returns_totals_are_bit_identical_however_the_fact_is_split_and_match_fractions(spark):
     draw = random.Random(1)
     amounts = [round(draw.uniform(-1, 3) * 10 ** draw.randrange(12), 2) for _ in range(3_000)]
