@@ -100,7 +100,9 @@ class Batch:
     @cached_property
     def remaps(self) -> DataFrame | None:
         """The delivered renumberings of accounts with their chains resolved; None if there are none."""
-        return resolve_remaps(self["key_remaps"], order="line_no") if self.inputs.has("key_remaps") else None
+        if self.inputs.has("key_remaps") or self.store.has(raw_table("key_remaps"), self.month):
+            return resolve_remaps(self["key_remaps"], order="line_no")
+        return None
 
     @cached_property
     def scale(self) -> MasterScale:

@@ -16,6 +16,7 @@ from ballast.exposures.corrections import STANDING_CORRECTIONS
 from ballast.functions.expressions import literal
 from ballast.operators.listing import in_file_order, sort_rows
 from ballast.operators.rules import read_corrections_by_row
+from ballast.sources.buckets import BucketedTable
 from ballast.sources.inputs import month_snapshot
 
 log = logging.getLogger(__name__)
@@ -56,7 +57,8 @@ def snapshot_inputs(batch: Batch) -> None:
 
     Spreadsheets whose header is out of place would silently add nothing, so they are listed as exceptions.
     """
-    concurrently(batch.spark, partial(extract_month, batch), partial(batch.freeze, *UNDATED_INPUTS))
+    undated = *UNDATED_INPUTS, *filter(batch.inputs.has, ["key_remaps"])
+    concurrently(batch.spark, partial(extract_month, batch), partial(batch.freeze, *undated))
     if unusable := batch.write(UNUSABLE_SHEETS, feeds.unusable_sheets(batch["sheet_rows"])).count():
         log.warning("%d spreadsheets have no usable header; see %s", unusable, UNUSABLE_SHEETS)
 
@@ -114,6 +116,11 @@ def exposure_fact(batch: Batch, whole: bool = False) -> DataFrame:
     return batch.stored_or(EXPOSURE_FACT, partial(_derive_fact, whole=whole))
 
 
+def exposures_by_account(batch: Batch, whole: bool = False) -> DataFrame | BucketedTable:
+    """As ``exposure_fact``, for a join by account: with its buckets if it is stored in any."""
+    return batch.store.bucketed(EXPOSURE_FACT, batch.month) or exposure_fact(batch, whole)
+
+
 def controlled_rows(batch: Batch) -> DataFrame:
     """The rows that control totals are taken over. They need no ratings, so none are derived for them."""
     return batch.stored_or(EXPOSURE_FACT, _united_rows)

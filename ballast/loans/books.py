@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from ballast.functions.expressions import derive, first_match, holds, last_match, map_values, one_of
 from ballast.operators.joins import lookup
 from ballast.operators.ranking import lowest_per_key
+from ballast.operators.remaps import remap_keys
 from ballast.sources.inputs import side_list
 
 WHOLESALE_UNIT_GROUPS = {
@@ -43,6 +44,16 @@ _UNSECURED_EXCLUSIONS = (
 )
 
 
+def _account_id() -> str:
+    prefixes = " ".join(f"WHEN '{system}' THEN {prefix}" for system, prefix in ACCOUNT_PREFIXES.items())
+    return f"CASE IF(book = 'RETAIL', source_app, NULL) {prefixes} ELSE '' END || account_no"
+
+
+def with_current_accounts(loans: DataFrame, remaps: DataFrame) -> DataFrame:
+    """Carry ``account_no`` through resolved ``remaps``, and build the warehouse's ``account_id`` from the new one."""
+    return derive(remap_keys(loans, "account_no", remaps), account_id=_account_id()).select(*loans.columns)
+
+
 def classify_wholesale(loans: DataFrame, side_lists: DataFrame) -> DataFrame:
     """Wholesale loans with the class and unit that the watchlist gives them.
 
@@ -70,11 +81,10 @@ def classify_retail(loans: DataFrame) -> DataFrame:
     ``deleted`` gives the reason why a row is no loan. ``unsecured`` marks personal loans without collateral,
     and ``exclusion`` those of them that the stress test leaves alone.
     """
-    prefixes = " ".join(f"WHEN '{system}' THEN {prefix}" for system, prefix in ACCOUNT_PREFIXES.items())
     by_product = map_values("product", RETAIL_PRODUCT_GROUPS, otherwise="'OTHER'")
     return derive(
         loans.where("book = 'RETAIL'"),
-        account_id=f"CASE source_app {prefixes} ELSE '' END || account_no",
+        account_id=_account_id(),
         deleted=last_match(_OUTSIDE_THE_BOOK),
         unit_group=f"IF({one_of('unit', SMALL_BUSINESS_UNITS)}, 'SMALLBIZ', {by_product})",
         unsecured=holds(_UNSECURED),

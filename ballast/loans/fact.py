@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from ballast.exposures.collateral import collateral_by_type
 from ballast.functions.expressions import derive, holds, is_blank, literal, one_of, recode
-from ballast.loans.books import classify_retail, classify_wholesale
+from ballast.loans.books import classify_retail, classify_wholesale, with_current_accounts
 from ballast.loans.debt_service import attach_debt_service
 from ballast.operators.joins import flag_listed
 from ballast.operators.ranking import first_row_per_key
@@ -38,11 +38,22 @@ COLLATERAL_POPULATIONS = {
 
 
 def loan_fact(
-    loans: DataFrame, corrections: DataFrame, applications: DataFrame, side_lists: DataFrame, collateral: DataFrame
+    loans: DataFrame,
+    corrections: DataFrame,
+    applications: DataFrame,
+    side_lists: DataFrame,
+    collateral: DataFrame,
+    remaps: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per account, with its class, debt service and collateral. Retail beats wholesale, then load order."""
+    """One row per account, with its class, debt service and collateral. Retail beats wholesale, then load order.
+
+    Resolved ``remaps`` renumber the accounts after the watchlist and the debt service, which go by the books' own
+    numbers, and before the collateral, which goes by the warehouse's.
+    """
     retail = attach_debt_service(classify_retail(loans), corrections, applications)
     books = union_tagged({True: retail, False: classify_wholesale(loans, side_lists)}, "retail")
+    if remaps is not None:
+        books = with_current_accounts(books, remaps)
     accounts = derive(
         first_row_per_key(books, ["account_id"], "retail DESC, loan_id"),
         loan_class=f"IF({is_blank('loan_class')}, '{PASS_CLASS}', loan_class)",

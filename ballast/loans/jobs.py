@@ -41,7 +41,8 @@ def _derive_fact(batch: Batch) -> DataFrame:
     corrections = _sheet_corrections(batch)
     if batch.store.has(DSR_CORRECTIONS, batch.month):
         corrections = debt_service.unite_corrections(corrections, batch.store.read(DSR_CORRECTIONS, batch.month))
-    return fact.loan_fact(batch["loans"], corrections, batch["applications"], batch["side_lists"], batch["collateral"])
+    lookups = batch["applications"], batch["side_lists"], batch["collateral"]
+    return fact.loan_fact(batch["loans"], corrections, *lookups, batch.remaps)
 
 
 def build_loan_fact(batch: Batch) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ballast.functions.expressions import derive, literal, one_of
+from ballast.operators.joins import lookup
 from ballast.sources import files
 
 LAYOUT_FILE = "_buckets.json"
@@ -116,7 +117,8 @@ class BucketedTable:
         Neither is the table if it has the same buckets. Only its rows for the crowded keys are broadcast.
         """
         key, crowded = self.layout.key, F.broadcast(table.where(self.layout.is_crowded))
-        return self.buckets.join(table, key, "left").unionByName(self.overflow.join(crowded, key, "left"))
+        joined = self.buckets.join(table, key, "left").unionByName(self.overflow.join(crowded, key, "left"))
+        return joined.select(*dict.fromkeys([*self.buckets.columns, *table.columns]))
 
     def by_key(self, table: DataFrame, step: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
         """The same as ``step(rows, table)`` for a step that treats each key on its own and ignores null keys.
@@ -125,3 +127,10 @@ class BucketedTable:
         """
         crowded = step(self.overflow.where(self.layout.is_crowded), table.where(self.layout.is_crowded))
         return step(self.buckets, table.where(self.layout.in_bucket)).unionByName(crowded)
+
+
+def enrich(rows: DataFrame | BucketedTable, table: DataFrame, key: str) -> DataFrame:
+    """Add the columns of a ``table`` with one row per ``key``, through the buckets of ``rows`` if it has them."""
+    if isinstance(rows, DataFrame):
+        return lookup(rows, table, key)
+    return rows.enrich(table) if rows.layout.key == key else lookup(rows.rows, table, key)

@@ -12,7 +12,7 @@ from ballast.execution import concurrently, materialize
 from ballast.exposures.classification import assign_asset_class, assign_business_unit
 from ballast.exposures.collateral import attach_market_value, market_values
 from ballast.exposures.fact import FACT_KEY
-from ballast.exposures.jobs import EXPOSURE_FACT, exposure_fact, month_slices
+from ballast.exposures.jobs import exposure_fact, exposures_by_account, month_slices
 from ballast.exposures.scope import reporting_scope
 from ballast.functions.expressions import literal_table, pick
 from ballast.loans.jobs import loan_fact, loans_by_account
@@ -65,7 +65,7 @@ def rate_card(batch: Batch, programme: Programme) -> RateCard:
 
 def _tag_fact(batch: Batch, whole: bool = False) -> DataFrame:
     values = market_values(batch["collateral"])
-    return segments.tag_concentrations(exposure_fact(batch, whole), batch["side_lists"], also=values)
+    return segments.tag_concentrations(exposures_by_account(batch, whole), batch["side_lists"], also=values)
 
 
 def build_tagged_fact(batch: Batch) -> DataFrame:
@@ -95,8 +95,8 @@ def _segmented_fact(batch: Batch, programme: Programme, with_loans: bool = False
     if programme.reverse:
         return _in_scope(segments.segment_reverse(batch.stored_or(TAGGED_FACT, _tag_fact)), programme)
     if with_loans:
-        fact = batch.store.bucketed(EXPOSURE_FACT, batch.month) or exposure_fact(batch)
-        rows = segments.attach_loans(fact, loans_by_account(batch), also=market_values(batch["collateral"]))
+        values = market_values(batch["collateral"])
+        rows = segments.attach_loans(exposures_by_account(batch), loans_by_account(batch), also=values)
     else:
         rows = attach_market_value(exposure_fact(batch), batch["collateral"])
     return _in_scope(segments.segment_standard(rows), programme)

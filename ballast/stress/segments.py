@@ -9,7 +9,7 @@ from ballast.functions.expressions import derive, first_match, holds, map_values
 from ballast.operators.joins import lookup
 from ballast.operators.ranking import lowest_per_key
 from ballast.operators.totals import summarize
-from ballast.sources.buckets import BucketedTable
+from ballast.sources.buckets import BucketedTable, enrich
 
 # The asset classes of each segment of the standard programmes.
 STANDARD_SEGMENTS = {
@@ -65,8 +65,7 @@ def attach_loans(rows: DataFrame | BucketedTable, loan_fact: DataFrame, also: Da
     accounts = loan_fact.select("account_id", *named(**LOAN_ATTRIBUTES))
     if also is not None:
         accounts = accounts.join(also, "account_id", "full")
-    joined = rows.enrich(accounts) if isinstance(rows, BucketedTable) else lookup(rows, accounts, "account_id")
-    return derive(joined, taxi=holds("taxi"), unsecured=holds("unsecured"))
+    return derive(enrich(rows, accounts, "account_id"), taxi=holds("taxi"), unsecured=holds("unsecured"))
 
 
 def row_key(rows: DataFrame) -> list[str]:
@@ -85,7 +84,9 @@ def _listed_accounts(side_lists: DataFrame) -> DataFrame:
     return side_lists.where(f"{one_of('list_name', CONCENTRATION_LISTS)} AND account_id IS NOT NULL")
 
 
-def tag_concentrations(rows: DataFrame, side_lists: DataFrame, also: DataFrame | None = None) -> DataFrame:
+def tag_concentrations(
+    rows: DataFrame | BucketedTable, side_lists: DataFrame, also: DataFrame | None = None
+) -> DataFrame:
     """Add the account's ``mainland_code`` and ``industry_code``, and whether the industry is ``property``.
 
     ``also`` is another table with one row per account, which is added in the same shuffle of ``rows``.
@@ -97,7 +98,7 @@ def tag_concentrations(rows: DataFrame, side_lists: DataFrame, also: DataFrame |
     accounts = summarize(_listed_accounts(side_lists), ["account_id"], **codes)
     if also is not None:
         accounts = accounts.join(also, "account_id", "full")
-    return derive(lookup(rows, accounts, "account_id"), property=holds(one_of("industry_code", PROPERTY_CODES)))
+    return derive(enrich(rows, accounts, "account_id"), property=holds(one_of("industry_code", PROPERTY_CODES)))
 
 
 def segment_reverse(tagged: DataFrame) -> DataFrame:

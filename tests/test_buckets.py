@@ -16,7 +16,7 @@ from ballast.sources.buckets import BucketLayout
 from ballast.sources.store import Store
 from ballast.specifications import statement
 from ballast.stress.jobs import build_stress_mart
-from ballast.stress.programmes import ST
+from ballast.stress.programmes import RST, ST
 from ballast.stress.segments import attach_loans
 from tests.support import assert_same_rows, final_plan, frame, run_sql, values
 
@@ -71,9 +71,10 @@ def test_the_stored_facts_join_without_a_shuffle_and_give_the_same_rows(spark, t
     joined = attach_loans(exposures, loans_by_account(batch))
     shuffled = attach_loans(plain, batch.store.read(LOAN_FACT, JUNE))
     assert shuffles(joined) == shuffles(exposures.by_key(loans_by_account(batch), reconcile)) == 0
-    assert_same_rows(joined.select(*shuffled.columns).toArrow(), shuffled.toArrow())
-    expected = run_sql(tiny_data, statement("stress_test_mart"))
-    assert_same_rows(build_stress_mart(batch, ST).select(*expected.column_names).toArrow(), expected)
+    assert_same_rows(joined.toArrow(), shuffled.toArrow())
+    for programme, mart in ((ST, "stress_test_mart"), (RST, "reverse_stress_mart")):
+        expected = run_sql(tiny_data, statement(mart))
+        assert_same_rows(build_stress_mart(batch, programme).select(*expected.column_names).toArrow(), expected)
 
 
 def test_each_finding_of_the_reconciliation(spark):

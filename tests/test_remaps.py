@@ -59,16 +59,19 @@ def test_without_remaps_every_key_is_kept(spark):
     assert values(kept, "key remap_hops remap_status") == [("a", 0, "KEPT")]
 
 
-def test_delivered_remaps_renumber_the_industry_list_and_the_job_reports_endless_ones(spark, tmp_path):
+def test_delivered_remaps_reach_the_loan_fact_and_the_industry_list_and_endless_ones_are_reported(spark, tmp_path):
     tables = {
         "key_remaps": [{"old_key": old, "new_key": new} for old, new in ("ab", "bc", "xy", "yx")],
         "side_lists": [{"list_name": name, "account_id": "a"} for name in ("INDUSTRY", "WATCH")],
-        "loans": [{"book": "RETAIL", "account_no": key} for key in "bx"],
+        "loans": [{"book": "RETAIL", "source_app": "CARD", "account_no": key} for key in "bx"],
+        "collateral": [{"entity": "PARENT", "account_id": "4400c", "allocated_cmv": 9.0}],
+        "applications": [],
     }
     for name, records in tables.items():
         write_table(tmp_path, name, arrow_table(schemas.TABLES[name], numbered(name, records)))
     batch = Batch.open(spark, str(tmp_path), str(tmp_path / "store"), date(2014, 6, 30))
     assert values(batch["side_lists"], "list_name account_id") == [("INDUSTRY", "c"), ("WATCH", "a")]
+    assert values(jobs.loan_fact(batch), "account_id allocated_all") == [("4400c", 9), ("4400x", None)]
     loans, entries = jobs.renumber_accounts(batch)
     assert values(loans, "old_account_no account_no remap_status") == [("b", "c", "REMAPPED"), ("x", "x", "CYCLE")]
     assert values(entries, "old_account_id account_id remap_hops") == [("a", "c", 2)]

@@ -8,7 +8,7 @@ from pytest import approx
 from ballast.batch import Batch
 from ballast.functions.draws import uniform_draw
 from ballast.functions.expressions import derive
-from ballast.scorecard import analysis, applications, history, jobs, model, panel, queries, rejects, sample
+from ballast.scorecard import analysis, applications, behaviour, history, jobs, model, panel, queries, rejects, sample
 from tests.support import frame, table, values
 
 
@@ -188,3 +188,21 @@ def test_cut_offs_trade_approvals_against_bad_rate(spark, rough_data):
     assert all(looser.approval_rate > tighter.approval_rate for looser, tighter in pairwise(bands))
     acceptable = [band.cut_off for band in bands if band.expected_bad_rate <= band.current_bad_rate]
     assert [band.cut_off for band in bands if band.recommended] == acceptable[:1]
+
+
+def test_behaviour_looks_back_and_outcomes_look_ahead_twelve_calendar_months(spark):
+    def state(application, year, month, cycles, balance):
+        when = {"application_id": application, "month_end": date(year, month, 28)}
+        return when | {"cycles_due": cycles, "balance": balance}
+
+    states = [state("a", 2009, 1, 1, 10.0), state("a", 2009, 2, 0, 20.0), state("a", 2010, 1, None, 60.0)]
+    states += [state("a", 2010, 2, 5, None), state("a", 2010, 3, 6, 99.0), state("a", 2010, 4, 0, 3.0)]
+    monthly = panel.performance_panel(table(spark, "performance", *states, state("b", 2009, 1, None, None)))
+    columns = "months_seen late_months worst_cycles mean_balance months_to_default default_balance outcome"
+    assert values(behaviour.modelling_table(monthly), columns, by="application_id report_month") == [
+        (1, 1, 1, 10, None, None, "GOOD"),
+        (2, 1, 1, 15, 12, None, "BAD"),
+        (2, 0, 0, 40, 1, None, "BAD"),
+        (4, 2, 6, 54, None, None, "CENSORED"),
+        (1, 0, None, None, None, None, "CENSORED"),
+    ]
