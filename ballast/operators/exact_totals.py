@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation
 
@@ -114,14 +115,21 @@ class Controls:
     def sealed(self, df: DataFrame, figures: dict[str, str]) -> tuple[DataFrame, Observation]:
         """The same rows, and a seal of their totals that Spark works out while the rows pass by.
 
-        An observation cannot group. So each group gets two weights from hashes of its keys, and the seal is the
-        weighted sums of all ``figures``, which are equal for rows and for their totals. A difference in one group
-        always changes the seal, and differences in several cancel out with a chance of 2 ** -60. A sum that overflows
-        is null.
+        An observation cannot group. So each of ``figures`` gets a weight per group, from a hash of its keys, and the
+        weighted sum of them all is the same for rows as for their totals. The seal is two such sums. A single
+        difference always changes it, and several cancel out with a chance of 2 ** -60. A sum that overflows is null.
         """
-        group = "".join(f", {key}, {key} IS NULL" for key in self.keys)
-        weights = {f"_weight_{seed}": f"int(pmod(xxhash64({seed}{group}), {2**30}) + 1)" for seed in range(2)}
-        shares = {f"_share_{name}": _widest(f"coalesce({share}, 0)") for name, share in figures.items()}
-        sums = {share + weight: f"try_sum(try_multiply({share}, {weight}))" for share in shares for weight in weights}
-        seal = Observation()
-        return derive(df, **weights, **shares).observe(seal, *named(**sums)).drop(*weights, *shares), seal
+        group = f"xxhash64(0{''.join(f', {key}, {key} IS NULL' for key in self.keys)})"
+        shares = {
+            name: _widest(f"coalesce({share}, 0)") if name in self.measures else f"coalesce(bigint({share}), 0)"
+            for name, share in figures.items()
+        }
+
+        def weighted(seed: int) -> str:
+            weights = (f"pmod(xxhash64({group}, {seed}, {place}), {2**30}) + 1" for place in range(len(shares)))
+            terms = (f"try_multiply(decimal({weight}), {share})" for weight, share in zip(weights, shares.values()))
+            return reduce("try_add({}, {})".format, terms)
+
+        seal, parts = Observation(), {f"_seal_{seed}": weighted(seed) for seed in range(2)}
+        sums = named(**{name: f"IF(count({name}) = count(*), try_sum({name}), NULL)" for name in parts})
+        return derive(df, **parts).observe(seal, *sums).drop(*parts), seal
