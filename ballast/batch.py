@@ -77,11 +77,9 @@ class Batch:
         return table
 
     def corrected(self, name: str) -> DataFrame:
-        """An input table of this month, after only the dated corrections that target it."""
-        table = self.uncorrected(name)
-        if name in self.corrections:
-            return apply_in_order(table, self.corrections[name], "_reason").drop("_reason")
-        return table
+        """An input table of this month, after only the dated corrections that target it and need no hook."""
+        table, due = self.uncorrected(name), [each for each in self.corrections.get(name, ()) if not each.hook]
+        return apply_in_order(table, due, "_reason").drop("_reason") if due else table
 
     def uncorrected(self, name: str) -> DataFrame:
         """An input table as it was frozen for this month, or as it is now if it never was."""
@@ -95,6 +93,8 @@ class Batch:
         found = read_corrections(self.inputs["corrections"], self.month) if self.inputs.has("corrections") else {}
         if unknown := found.keys() - schemas.TABLES.keys():
             raise ValueError(f"Corrections target unknown tables: {', '.join(sorted(map(str, unknown)))}")
+        if any(each.hook for name in found.keys() - {"exposures"} for each in found[name]):
+            raise ValueError("Only corrections of the exposures can name a hook")
         return found
 
     @cached_property

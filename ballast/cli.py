@@ -29,6 +29,9 @@ from ballast.streaming.landing import catch_up, read_landing
 
 SCORECARD_STEPS = ("history", "panel", "defaults", "behaviour", "predictors", "sample", "fit", "rejects", "stability")
 
+# Spreadsheet lines, and the tables without nested columns.
+CSV_TABLES = ("sheet_rows", *(name for name, columns in schemas.TABLES.items() if "<" not in columns))
+
 STREAMS = {
     "control_totals": (control_totals.track_control_totals, control_totals.INPUT_SCHEMA),
     "account_status": (account_status.track_account_status, account_status.INPUT_SCHEMA),
@@ -89,9 +92,11 @@ def _import_dsr(args: argparse.Namespace) -> None:
 def _intake(args: argparse.Namespace) -> None:
     batch = _batch(args)
     if args.table == "sheet_rows":
-        intake.take_in_sheets(batch, read_sheet_lines(batch.spark, args.csv))
+        judged = intake.take_in_sheets(batch, read_sheet_lines(batch.spark, args.csv))
     else:
-        intake.take_in_table(batch, args.table, args.csv)
+        judged = intake.take_in_table(batch, args.table, args.csv)
+    if args.adopt:
+        intake.adopt(batch, args.table, judged)
     counts, _, _ = intake.intake_tables(args.table)
     batch.store.read(counts, batch.month).orderBy("rejected", ascending=False).show(truncate=False)
 
@@ -181,7 +186,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     feeds = commands.add_parser("intake", parents=[batch], help="judge every line of CSV files; set bad ones aside")
     feeds.add_argument("csv", help="a folder with a subfolder of sheets per feed, or the headed files of --table")
-    feeds.add_argument("--table", choices=schemas.TABLES, default="sheet_rows", metavar="table")
+    feeds.add_argument("--table", choices=CSV_TABLES, default="sheet_rows", metavar="table")
+    feeds.add_argument("--adopt", action="store_true", help="have the month's jobs read the lines not rejected")
     feeds.set_defaults(handle=_intake)
 
     publish = commands.add_parser("publish", parents=[batch], help="publish exposures that meet their control totals")

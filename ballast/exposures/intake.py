@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from ballast.batch import Batch
+from ballast.batch import Batch, raw_table
 from ballast.execution import concurrently, materialize
 from ballast.exposures.feeds import BRANCH_HEADER_LINES, DERIVATIVE_BLOCKS, DERIVATIVE_FIRST_LINE, LEDGER_HEADER_LINE
 from ballast.sources import schemas
@@ -57,3 +58,13 @@ def take_in_table(batch: Batch, name: str, path: str) -> DataFrame:
     judged = read_feed(batch.spark, path, schemas.TABLES[name], required=schemas.TABLES[name].split()[:1])
     _store(batch, name, judged, ["file"])
     return judged
+
+
+def adopt(batch: Batch, name: str, judged: DataFrame) -> None:
+    """Make the ``judged`` lines that were not rejected the month's snapshot of the input table ``name``.
+
+    Derivative sheets stay whole, since any of their lines may carry the label of the section below it.
+    """
+    exempt = "feed = 'DERIVATIVE'" if name == "sheet_rows" else "false"
+    columns = StructType.fromDDL(schemas.TABLES[name]).names
+    batch.write(raw_table(name), judged.where(f"NOT ({IS_REJECTED}) OR {exempt}").select(*columns))

@@ -13,6 +13,7 @@ from ballast.batch import Batch, raw_table
 from ballast.execution import concurrently, materialize, use_all_cores
 from ballast.exposures import controls, fact, feeds, history, ratings, slices
 from ballast.exposures.corrections import STANDING_CORRECTIONS
+from ballast.exposures.publication import PUBLISHED_EXPOSURES
 from ballast.functions.expressions import literal
 from ballast.operators.listing import in_file_order, sort_rows
 from ballast.operators.rules import read_corrections_by_row
@@ -44,9 +45,13 @@ LISTING_ORDER = ("portfolio", "rw DESC", "customer_name", "round(amount, 2) DESC
 def extract_month(batch: Batch, loaded_before: datetime | None = None) -> bool:
     """Snapshot the month's warehouse slices, optionally only those that had arrived by a cut-off.
 
-    A stored month is skipped unless the batch replaces. Tells whether the month was written.
+    A month that was published is taken from there, so a refused delivery never reaches the facts. A stored month is
+    skipped unless the batch replaces. Tells whether the month was written.
     """
-    rows = batch.inputs.slices(batch.month)
+    if batch.store.has(PUBLISHED_EXPOSURES, batch.month):
+        rows = batch.store.read(PUBLISHED_EXPOSURES, batch.month)
+    else:
+        rows = batch.inputs.slices(batch.month)
     if loaded_before:
         rows = rows.where(f"loaded_at < {literal(loaded_before)}")
     return batch.store.write_once(RAW_EXPOSURES, batch.month, use_all_cores(rows, "row_id"), batch.replace)

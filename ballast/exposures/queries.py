@@ -87,7 +87,8 @@ def ledger_adjustments(spark: SparkSession, data_dir: str, month: date = DEFAULT
 def reclassify_exposures(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """Every warehouse slice after the standing corrections."""
     batch = Batch.scratch(spark, data_dir, month)
-    corrected = corrections.reclassify(batch["exposures"])
+    hooked = (each for each in batch.corrections.get("exposures", ()) if each.hook)
+    corrected = corrections.reclassify(batch["exposures"], [*corrections.STANDING_CORRECTIONS, *hooked])
     return pick(corrected, "row_id orig_portfolio portfolio short_term orig_rw rw rwa adjustment")
 
 

@@ -8,7 +8,8 @@ from fractions import Fraction
 import pytest
 
 from ballast import cli
-from ballast.exposures import controls, publication
+from ballast.batch import Batch
+from ballast.exposures import controls, jobs, publication
 from ballast.functions.expressions import derive
 from ballast.operators.exact_totals import Controls, fixed_point, repeatable_sums
 from ballast.operators.totals import summarize
@@ -104,7 +105,7 @@ def test_a_month_is_restated_only_with_new_totals_and_a_refused_first_delivery_s
     assert checked.store.months(checked.table) == [JUNE] and checked.store.read(checked.table, JUNE).count() == 1
 
 
-def test_the_command_line_fails_on_a_refusal_and_shows_its_difference(spark, tmp_path, capsys):
+def test_the_command_line_fails_on_a_refusal_which_never_reaches_the_months_snapshot(spark, tmp_path, capsys):
     def publish(delivery, amount):
         record = {"row_id": 1, "entity": "PARENT", "as_of": datetime(2014, 6, 30), "amount": amount}
         write_table(tmp_path, "exposures", arrow_table(schemas.EXPOSURES, [record]))
@@ -116,3 +117,5 @@ def test_the_command_line_fails_on_a_refusal_and_shows_its_difference(spark, tmp
         publish("8", 10.01)
     assert "0.0100" in capsys.readouterr().out
     assert values(publication.recount_published(Store(spark, str(tmp_path))), "delivery amount") == [(7, 10)]
+    batch = Batch.open(spark, str(tmp_path), str(tmp_path), JUNE)
+    assert jobs.extract_month(batch) and values(jobs.month_slices(batch), "amount") == [10]

@@ -3,7 +3,9 @@
 from datetime import date
 
 from ballast import cli
+from ballast.batch import Batch
 from ballast.exposures.intake import intake_tables
+from ballast.loans.debt_service import import_corrections
 from ballast.sources.intake import read_feed
 from ballast.sources.store import Store
 from tests.support import values
@@ -29,7 +31,7 @@ def test_sheet_lines_are_accepted_or_set_aside_with_their_cells_and_the_counts_a
     for name, text in SHEETS.items():
         (tmp_path / "in" / name).parent.mkdir(parents=True)
         (tmp_path / "in" / name).write_text(text, encoding="utf-8")
-    counts, accepted, rejected = take_in(spark, tmp_path, str(tmp_path / "in"))
+    counts, accepted, rejected = take_in(spark, tmp_path, str(tmp_path / "in"), "--adopt")
     assert values(counts, "feed lines headings accepted rejected") == [
         ("DSR", 7, 1, 1, 5),
         ("LOAN", 6, 4, 1, 1),
@@ -39,6 +41,8 @@ def test_sheet_lines_are_accepted_or_set_aside_with_their_cells_and_the_counts_a
     reasons = "EXTRA_CELLS FOOTNOTE NO_KEY BAD_DATE BAD_DATE NO_KEY NO_HEADER NO_HEADER"
     assert values(rejected, "verdict", by="row_id") == reasons.split()
     assert values(rejected.where("verdict = 'EXTRA_CELLS'"), "line_no cells") == [(3, ["2", None, "41820", "1", "200"])]
+    adopted = Batch.open(spark, "unused", str(tmp_path), JUNE)["sheet_rows"]
+    assert values(import_corrections(adopted), "account_no") == ["1"] and adopted.count() == 7
 
 
 def test_a_typed_feed_keeps_the_cells_that_its_columns_have_no_room_for(spark, tmp_path):

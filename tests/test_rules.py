@@ -9,6 +9,7 @@ from ballast.batch import Batch
 from ballast.exposures import jobs
 from ballast.exposures.corrections import reclassify
 from ballast.exposures.history import adjust_history
+from ballast.exposures.queries import reclassify_exposures
 from ballast.exposures.rule_sheet import apply_update_rules
 from ballast.functions.expressions import derive, pick
 from ballast.operators import rules
@@ -116,6 +117,8 @@ def test_a_dated_correction_runs_at_its_hook_in_the_monthly_fact_and_in_the_hist
     for name, records in tables.items():
         write_table(tmp_path, name, arrow_table(schemas.TABLES[name], numbered(name, records)))
     batch = Batch.scratch(spark, str(tmp_path), JUNE)
+    assert values(batch["exposures"], "portfolio") == [None, None]
+    assert values(reclassify_exposures(spark, str(tmp_path)), "adjustment") == ["5", "5"]
     assert values(jobs.controlled_rows(batch), "portfolio adjustment") == [("VIIIa", "5")]
     assert values(jobs.build_adjusted_history(batch), "report_month trail") == [(MAY, None), (JUNE, "early 5")]
 
