@@ -49,7 +49,8 @@ def test_each_filter_drops_only_its_own_share_of_odd_rows_and_keeps_all_columns(
     rows = kept.collect()
     assert kept.dtypes == docs.dtypes
     assert Counter(row[:2] for row in rows) == Counter(ODD_ROWS) - Counter(dropped)
-    assert {value for row in rows for value in row[2:]} == {"mine"}
+    assert {value for row in rows for value in row[2:-1]} == {"mine"}
+    assert all(row.row_id == {"not": "hashable"} for row in rows)
 
 
 def test_the_last_stage_encodes_every_odd_row_without_loss(on_odd_rows):
