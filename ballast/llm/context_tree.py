@@ -22,6 +22,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ from ballast.execution import materialize
 from ballast.functions.expressions import derive, one_of
 from ballast.llm.arrays import eight_byte_windows
 from ballast.llm.frequencies import COMMON_KEYS, common_keys, count_keys, sum_per_text
-from ballast.llm.tables import map_groups, utf8, utf8_texts
+from ballast.llm.tables import map_small_groups, utf8, utf8_texts
 from ballast.operators.joins import lookup
 from ballast.operators.totals import summarize
 
@@ -40,8 +41,6 @@ EDGE = b"\xff"
 TRUNK_LEVELS = 2
 # A subtree is heavy if it holds one in this many of all runs, so at most this many are.
 HEAVY_SUBTREES = 4_096
-# Subtrees and pieces are dealt into groups of about this many runs.
-GROUP_RUNS = 2_048
 
 
 class Evidence(NamedTuple):
@@ -91,23 +90,26 @@ class Grouping:
 
     depth: int
     heavy: tuple[int, ...]
-    light_groups: int
-    heavy_groups: int
 
     @classmethod
     def suiting(cls, counts: DataFrame, depth: int, most_heavy: int) -> Grouping:
         """The grouping for these runs, from the sizes of their at most 65,536 subtrees."""
         sizes = dict(counts.groupBy(F.expr(_last_bytes(TRUNK_LEVELS, depth))).count().collect())
-        runs, tasks = sum(sizes.values()), int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        heavy = {start: size for start, size in sizes.items() if size * most_heavy >= runs and depth > TRUNK_LEVELS}
-        shares = runs - sum(heavy.values()), sum(heavy.values())
-        return cls(depth, tuple(heavy), *(max(share // GROUP_RUNS, tasks) for share in shares))
+        least = sum(sizes.values()) / most_heavy
+        return cls(depth, tuple(start for start, size in sizes.items() if size >= least and depth > TRUNK_LEVELS))
 
-    def deal(self, runs: DataFrame) -> DataFrame:
-        """Add the group of each ``key`` as ``subtrees``, which is negative for the pieces of heavy subtrees."""
+    def map(self, runs: DataFrame, step: Callable[[pa.Table], dict], schema: str) -> DataFrame:
+        """Run ``step`` over some whole subtrees at a time, or else over some whole pieces of heavy ones."""
         two, three = (_last_bytes(count, self.depth) for count in (TRUNK_LEVELS, TRUNK_LEVELS + 1))
-        light, piece = f"pmod(xxhash64({two}), {self.light_groups})", f"pmod(xxhash64({three}), {self.heavy_groups})"
-        return derive(runs, subtrees=f"IF({one_of(two, self.heavy)}, -1 - {piece}, {light})")
+        is_heavy = one_of(two, self.heavy)
+
+        def by_kind(rows: pa.Table, _: np.ndarray) -> dict:
+            heavy = pc.struct_field(rows["subtree"], "is_heavy")
+            found = pa.concat_tables(pa.table(step(rows.filter(pc.equal(heavy, kind)))) for kind in pc.unique(heavy))
+            return dict(zip(found.column_names, found.columns))
+
+        placed = derive(runs, subtree=f"struct({is_heavy} AS is_heavy, IF({is_heavy}, {three}, {two}) AS context)")
+        return map_small_groups(placed, "subtree", by_kind, schema)
 
 
 @dataclass(frozen=True)
@@ -141,7 +143,7 @@ class ContextTree:
         counts = materialize(count_keys(texts, lambda block: _runs(block, depth, fold_case)[0], "long"), "byte-runs")
         schema = "node long, zeros double, ones double, log_children double"
         grouping = Grouping.suiting(counts, depth, most_heavy)
-        reports = map_groups(grouping.deal(counts), "subtrees", partial(_report_to_trunk, depth=depth), schema)
+        reports = grouping.map(counts, partial(_report_to_trunk, depth=depth), schema)
         summed = summarize(reports, ["node"], Evidence._fields[1:]).toArrow()
         evidence = Evidence(*(values.to_numpy() for values in summed.columns))
         trunk = documents.sparkSession.sparkContext.broadcast(Trunk.weighed(evidence, grouping.heavy))
@@ -175,9 +177,8 @@ class ContextTree:
     def _code_lengths(self, runs: DataFrame) -> DataFrame:
         """The ``bits`` that the last byte of each distinct ``key`` costs, whether or not it was seen in training."""
         wanted = runs.selectExpr("key", "0L AS occurrences")
-        grouped = self.grouping.deal(self.counts.unionByName(wanted))
         step = partial(_code_wanted, depth=self.depth, trunk=self.trunk)
-        return map_groups(grouped, "subtrees", step, "key long, bits double")
+        return self.grouping.map(self.counts.unionByName(wanted), step, "key long, bits double")
 
 
 def _runs(texts: pa.Array, depth: int, fold_case: bool) -> tuple[pa.Array, np.ndarray]:
@@ -231,7 +232,7 @@ def _mix(levels: list[Level], place: np.ndarray, chance: np.ndarray) -> tuple[np
 
 
 def _is_heavy(runs: pa.Table) -> bool:
-    return runs["subtrees"][0].as_py() < 0
+    return runs["subtree"][0]["is_heavy"].as_py()
 
 
 def _decisions(runs: pa.Table, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray, list[Level], Evidence]]:

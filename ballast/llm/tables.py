@@ -90,10 +90,12 @@ def _prepare_python_tasks(spark: SparkSession) -> None:
     spark.conf.set(BATCH_SETTING, spark.conf.get(BATCH_SETTING, BATCH_SIZE))
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], content: str, block_size: int) -> Iterator[pa.RecordBatch]:
+def _blocks(batches: Iterator[pa.RecordBatch], content: str | None, block_size: int) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
-        measure = pc.list_value_length if pa.types.is_list(batch[content].type) else pc.binary_length
-        weights = measure(batch[content]).fill_null(0).to_numpy().astype(np.int64) + ROW_WEIGHT
+        weights = np.full(len(batch), ROW_WEIGHT)
+        if content:
+            measure = pc.list_value_length if pa.types.is_list(batch[content].type) else pc.binary_length
+            weights += measure(batch[content]).fill_null(0).to_numpy()
         cuts = np.flatnonzero(np.diff((np.cumsum(weights) - weights) // block_size)) + 1
         for start, stop in pairwise([0, *cuts, len(batch)]):
             yield batch.slice(start, stop - start)
@@ -134,7 +136,11 @@ def map_groups(df: DataFrame, key: str, step: Callable[[pa.Table], dict], schema
 
 
 def map_small_groups(
-    df: DataFrame, key: str, step: Callable[[pa.Table, np.ndarray], dict], schema: StructType | str, content: str
+    df: DataFrame,
+    key: str,
+    step: Callable[[pa.Table, np.ndarray], dict],
+    schema: StructType | str,
+    content: str | None = None,
 ) -> DataFrame:
     """As ``map_groups``, for groups that are mostly too small to be worth a call each. ``key`` is a struct of numbers.
 
