@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ballast.execution import concurrently
 from ballast.functions.months import month_end
 from ballast.operators.remaps import remap_keys, resolve_remaps
-from ballast.operators.rules import Correction, apply_in_order, read_corrections
+from ballast.operators.rules import Correction, apply_in_order, read_corrections, read_rule_hooks
 from ballast.session import scratch_folder
 from ballast.sources import schemas
 from ballast.sources.buckets import BucketLayout
@@ -76,6 +76,10 @@ class Batch:
             return table.where(f"NOT {IS_RENUMBERED}").union(renumbered.select(*table.columns))
         return table
 
+    def has(self, name: str) -> bool:
+        """Whether an input table is delivered now, or was frozen for this month."""
+        return self.inputs.has(name) or self.store.has(raw_table(name), self.month)
+
     def corrected(self, name: str) -> DataFrame:
         """An input table of this month, after only the dated corrections that target it and need no hook."""
         table, due = self.uncorrected(name), [each for each in self.corrections.get(name, ()) if not each.hook]
@@ -100,9 +104,12 @@ class Batch:
     @cached_property
     def remaps(self) -> DataFrame | None:
         """The delivered renumberings of accounts with their chains resolved; None if there are none."""
-        if self.inputs.has("key_remaps") or self.store.has(raw_table("key_remaps"), self.month):
-            return resolve_remaps(self["key_remaps"], order="line_no")
-        return None
+        return resolve_remaps(self["key_remaps"], order="line_no") if self.has("key_remaps") else None
+
+    @cached_property
+    def rule_hooks(self) -> dict[str, str] | None:
+        """The delivered hook of each adjustment rule that runs between the standing corrections; None without any."""
+        return read_rule_hooks(self["rule_hooks"]) if self.has("rule_hooks") else None
 
     @cached_property
     def scale(self) -> MasterScale:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
 from ballast.functions.expressions import derive
-from ballast.operators.rules import Correction, Hook, apply_with_hooks
+from ballast.operators.rules import Correction, Hook, HookStep, apply_with_hooks
 
 # Each of these is also kept as the warehouse sent it, under ``warehouse_<name>``.
 ADJUSTABLE_COLUMNS = ("orig_portfolio", "portfolio", "short_term", "orig_rw", "rw", "amount", "rwa")
@@ -73,13 +73,17 @@ def keep_warehouse_values(slices: DataFrame) -> DataFrame:
     return slices.selectExpr("*", *(f"{name} AS warehouse_{name}" for name in ADJUSTABLE_COLUMNS))
 
 
-def reclassify(slices: DataFrame, corrections: Iterable[Correction] = STANDING_CORRECTIONS) -> DataFrame:
-    """Correct the slices in order. ``adjustment`` names the last correction that matched.
+def reclassify(
+    slices: DataFrame,
+    corrections: Iterable[Correction] = STANDING_CORRECTIONS,
+    steps: Mapping[str, HookStep] | None = None,
+) -> DataFrame:
+    """Correct the slices in order, running any ``steps`` at their hooks. ``adjustment`` names the last match.
 
     Whether any did, and the portfolio and risk-weighted amount that they left, are kept apart from later adjustments.
     """
     return derive(
-        apply_with_hooks(keep_warehouse_values(slices), corrections, HOOKS, "adjustment"),
+        apply_with_hooks(keep_warehouse_values(slices), corrections, HOOKS, "adjustment", steps),
         reclassified="adjustment IS NOT NULL",
         reclassified_portfolio="portfolio",
         reclassified_rwa="rwa",

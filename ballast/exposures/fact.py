@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -47,20 +48,35 @@ def _with_defaults(feed: DataFrame) -> DataFrame:
     )
 
 
+def adjust_slices(
+    slices: DataFrame, rules: DataFrame, month: date, corrections: Iterable[Correction], rule_hooks: Mapping[str, str]
+) -> DataFrame:
+    """The month's slices after the ``corrections``, the exclusions and the update and delete ``rules``, in that order.
+
+    A rule that ``rule_hooks`` places by its id runs at that hook instead. Later corrections and the exclusions then see
+    what it did, and it counts as a reclassification.
+    """
+
+    def run_rules(rows: DataFrame, hook: str | None, gate: str = "true") -> DataFrame:
+        return rule_sheet.apply_update_rules(rows, rule_sheet.rules_at(rules, rule_hooks, hook), month, gate)
+
+    steps = {hook: partial(run_rules, hook=hook) for hook in rule_hooks.values()}
+    corrected = reclassify(derive(slices, deleted="false"), corrections, steps)
+    flagged = scope.flag_exclusions(corrected.withColumnRenamed("deleted", "deleted_at_hook"))
+    return run_rules(derive(flagged, deleted="deleted OR deleted_at_hook").drop("deleted_at_hook", "adjusted"), None)
+
+
 def unite_sources(
     slices: DataFrame,
     sheet_rows: DataFrame,
     rules: DataFrame,
     month: date,
     corrections: Iterable[Correction] = STANDING_CORRECTIONS,
+    rule_hooks: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """The month's adjusted slices and manual rows, each tagged with its ``source`` and reporting levels."""
-
-    def adjusted_slices() -> DataFrame:
-        return rule_sheet.apply_update_rules(scope.flag_exclusions(reclassify(slices, corrections)), rules, month)
-
     sources = {
-        "SYSTEM": adjusted_slices,
+        "SYSTEM": lambda: adjust_slices(slices, rules, month, corrections, rule_hooks or {}),
         "RULE": lambda: rule_sheet.inserted_rows(rules, month),
         "BRANCH": lambda: feeds.branch_exposures(feeds.import_branch_sheets(sheet_rows)),
         "LEDGER": lambda: feeds.ledger_exposures(sheet_rows),

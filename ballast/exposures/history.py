@@ -8,8 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from ballast.exposures.corrections import HOOKS, STANDING_CORRECTIONS, keep_warehouse_values
-from ballast.exposures.rule_sheet import apply_rules_by_month
-from ballast.functions.expressions import derive, literal, recode
+from ballast.exposures.rule_sheet import apply_rules_by_month, rules_at
+from ballast.functions.expressions import derive
 from ballast.functions.months import month_of
 from ballast.operators.intervals import join_effective
 from ballast.operators.rules import Correction, apply_with_hooks
@@ -31,10 +31,9 @@ def adjust_history(
     order: a correction by its reason, and a rule as ``R`` and its line number. The values that the warehouse sent stay
     under ``warehouse_<name>``. The slices are read once and never shuffled.
     """
-    placed = derive(rules, hook=recode("rule_id", rule_hooks))
 
     def run_rules(rows: DataFrame, hook: str | None, gate: str = "true") -> DataFrame:
-        return apply_rules_by_month(rows, placed.where(f"hook <=> {literal(hook)}").drop("hook"), gate)
+        return apply_rules_by_month(rows, rules_at(rules, rule_hooks, hook), gate)
 
     dated = derive(keep_warehouse_values(slices), report_month=month_of("as_of"), deleted="false")
     steps = {hook: partial(run_rules, hook=hook) for hook in rule_hooks.values()}

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame
 
 from ballast.batch import Batch, raw_table
 from ballast.execution import concurrently, materialize, use_all_cores
-from ballast.exposures import controls, fact, feeds, history, ratings, slices
+from ballast.exposures import controls, fact, feeds, history, ratings, rule_order, slices
 from ballast.exposures.corrections import STANDING_CORRECTIONS
 from ballast.exposures.publication import PUBLISHED_EXPOSURES
 from ballast.functions.expressions import literal
 from ballast.operators.listing import in_file_order, sort_rows
-from ballast.operators.rules import read_corrections_by_row
+from ballast.operators.rules import Correction, read_corrections_by_row
 from ballast.sources.buckets import BucketedTable
 from ballast.sources.inputs import month_snapshot
 
@@ -35,6 +35,7 @@ OFF_BALANCE_REPORT = "report/off_balance"
 DERIVATIVE_REPORT = "report/derivatives"
 ADJUSTED_HISTORY = "fact/adjusted_history"
 RULE_USAGE = "report/rule_usage"
+HOOK_EFFECTS = "report/rule_hook_effects"
 LISTING = "report/exposure_listing"
 BRANCH_TABLES = {feed: f"raw/branch_{feed.lower()}" for feed in feeds.BRANCH_HEADER_LINES}
 
@@ -62,7 +63,7 @@ def snapshot_inputs(batch: Batch) -> None:
 
     Spreadsheets whose header is out of place would silently add nothing, so they are listed as exceptions.
     """
-    undated = *UNDATED_INPUTS, *filter(batch.inputs.has, ["key_remaps"])
+    undated = *UNDATED_INPUTS, *filter(batch.inputs.has, ["key_remaps", "rule_hooks"])
     concurrently(batch.spark, partial(extract_month, batch), partial(batch.freeze, *undated))
     if unusable := batch.write(UNUSABLE_SHEETS, feeds.unusable_sheets(batch["sheet_rows"])).count():
         log.warning("%d spreadsheets have no usable header; see %s", unusable, UNUSABLE_SHEETS)
@@ -92,13 +93,23 @@ def list_duplicate_slices(batch: Batch, exposures: DataFrame | None = None) -> D
     return batch.write(DUPLICATE_SLICES, slices.duplicate_slices(exposures or month_slices(batch)))
 
 
+def _warehouse(batch: Batch) -> DataFrame:
+    return month_snapshot(batch.uncorrected("exposures"), batch.month)
+
+
+def _corrections(batch: Batch) -> list[Correction]:
+    """In the fact, dated corrections run at their hook or after the standing ones, and are stamped like them."""
+    return [*STANDING_CORRECTIONS, *batch.corrections.get("exposures", ())]
+
+
+def _chosen_hooks(batch: Batch, rule_hooks: Mapping[str, str] | None) -> Mapping[str, str]:
+    return next(hooks for hooks in (rule_hooks, batch.rule_hooks, history.RULE_HOOKS) if hooks is not None)
+
+
 def _united_rows(batch: Batch, spread: bool = False) -> DataFrame:
-    # In the fact, dated corrections run at their hook or after the standing ones, and are stamped like them.
-    corrections = [*STANDING_CORRECTIONS, *batch.corrections.get("exposures", ())]
-    warehouse = month_snapshot(batch.uncorrected("exposures"), batch.month)
-    if spread:
-        warehouse = use_all_cores(warehouse, "row_id")
-    return fact.unite_sources(warehouse, batch["sheet_rows"], batch["adjustment_rules"], batch.month, corrections)
+    warehouse = use_all_cores(_warehouse(batch), "row_id") if spread else _warehouse(batch)
+    sheets = batch["sheet_rows"], batch["adjustment_rules"]
+    return fact.unite_sources(warehouse, *sheets, batch.month, _corrections(batch), batch.rule_hooks)
 
 
 def _derive_fact(batch: Batch, whole: bool) -> DataFrame:
@@ -109,8 +120,7 @@ def _derive_fact(batch: Batch, whole: bool) -> DataFrame:
 
 def build_exposure_fact(batch: Batch) -> DataFrame:
     """Build and store the month's exposure fact."""
-    warehouse = month_snapshot(batch.uncorrected("exposures"), batch.month)
-    return batch.write_fact(EXPOSURE_FACT, _derive_fact(batch, whole=True), "row_id", accounts=warehouse)
+    return batch.write_fact(EXPOSURE_FACT, _derive_fact(batch, whole=True), "row_id", accounts=_warehouse(batch))
 
 
 def exposure_fact(batch: Batch, whole: bool = False) -> DataFrame:
@@ -151,8 +161,12 @@ def report_adjustment_bridge(batch: Batch) -> DataFrame:
     return batch.write(ADJUSTMENT_BRIDGE, controls.adjustment_bridge(controlled_rows(batch)))
 
 
-def build_adjusted_history(batch: Batch, rule_hooks: Mapping[str, str] = history.RULE_HOOKS) -> DataFrame:
-    """Store all the warehouse's months in folders by ``slice_month``, adjusted by the rules and corrections of each."""
+def build_adjusted_history(batch: Batch, rule_hooks: Mapping[str, str] | None = None) -> DataFrame:
+    """Store all the warehouse's months in folders by ``slice_month``, adjusted by the rules and corrections of each.
+
+    Rules run at the given ``rule_hooks``, else at the delivered ones, else at ``history.RULE_HOOKS``.
+    """
+    rule_hooks = _chosen_hooks(batch, rule_hooks)
     corrections = list(STANDING_CORRECTIONS)
     if batch.inputs.has("corrections"):
         corrections += read_corrections_by_row(batch.inputs["corrections"], "exposures", "report_month")
@@ -169,6 +183,13 @@ def report_rule_usage(batch: Batch) -> DataFrame:
     return batch.publish(RULE_USAGE, history.rule_usage(adjusted, batch["adjustment_rules"]))
 
 
+def report_hook_effects(batch: Batch, rule_hooks: Mapping[str, str] | None = None) -> DataFrame:
+    """Store and export what running rules at their hooks changes in the month. Hooks are chosen as for the history."""
+    warehouse, hooks = use_all_cores(_warehouse(batch), "row_id"), _chosen_hooks(batch, rule_hooks)
+    effects = rule_order.hook_effects(warehouse, batch["adjustment_rules"], batch.month, hooks, _corrections(batch))
+    return batch.publish(HOOK_EFFECTS, effects)
+
+
 def export_listing(
     batch: Batch,
     by: Sequence[str] = LISTING_ORDER,

@@ -243,6 +243,11 @@ def adjustment_rule_usage(spark: SparkSession, data_dir: str, month: date = DEFA
     return jobs.report_rule_usage(Batch.scratch(spark, data_dir, month))
 
 
+def rule_hook_effects(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
+    """How each portfolio's consolidated totals change if rules run at their hooks instead of last."""
+    return jobs.report_hook_effects(Batch.scratch(spark, data_dir, month))
+
+
 def exposure_listing(spark: SparkSession, data_dir: str, month: date = DEFAULT_MONTH) -> DataFrame:
     """The consolidated exposure fact, numbered by portfolio, falling risk weight, customer and falling amount."""
     return jobs.export_listing(Batch.scratch(spark, data_dir, month))

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Row
 
 from ballast.execution import materialize
-from ballast.functions.expressions import derive, first_match, literal, literal_records
+from ballast.functions.expressions import derive, first_match, literal, literal_records, recode
 from ballast.operators.intervals import in_force
 from ballast.operators.rules import effective_at
 
@@ -99,14 +99,20 @@ def _apply_sheet(rows: DataFrame, rules: DataFrame, day: str, stamp: str, gate:
         rows, pending = materialize(rows, "rules"), pending.where(f"line_no > {lines[-1].line_no}")
 
 
-def apply_update_rules(slices: DataFrame, rules: DataFrame, day: date) -> DataFrame:
+def rules_at(rules: DataFrame, rule_hooks: Mapping[str, str], hook: str | None) -> DataFrame:
+    """The rules that ``rule_hooks`` places at ``hook`` by their id; for None, those that it places nowhere."""
+    return rules.where(f"{recode('rule_id', rule_hooks)} <=> {literal(hook)}")
+
+
+def apply_update_rules(slices: DataFrame, rules: DataFrame, day: date, gate: str = "true") -> DataFrame:
     """Run the update and delete rules in force on ``day`` in sheet order, each seeing earlier results.
 
     ``slices`` must have ``deleted`` and ``adjustment``; the last matching rule's id replaces the latter.
-    ``adjusted`` tells whether any rule matched. A deleted row stays, and later rules can still match it.
+    ``adjusted`` tells whether any rule matched. A deleted row stays, and later rules can still match it. Slices that
+    do not meet the SQL ``gate`` are left alone.
     """
     rows = derive(slices, adjusted="false", _last_rule="string(NULL)")
-    rows = _apply_sheet(rows, effective_at(rules, day), literal(day), stamp="rule.rule_id")
+    rows = _apply_sheet(rows, effective_at(rules, day), literal(day), "rule.rule_id", gate)
     return derive(rows, adjustment="coalesce(_last_rule, adjustment)").drop("_last_rule")
 
 

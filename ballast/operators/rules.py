@@ -19,10 +19,15 @@ from pyspark.sql import DataFrame, Row
 from ballast.execution import materialize
 from ballast.functions.expressions import derive, last_match, literal
 from ballast.operators.intervals import in_force
+from ballast.operators.joins import collect_settings
 
 # Every wave adds a step to the query plan and every correction a column, so the rows are written out after this many.
 WAVES_PER_PASS, CORRECTIONS_PER_PASS = 25, 500
 
+# Corrections and hooks become part of the query plan, so a job refuses more of them than this. Long lists of single
+# keys belong in a table that is joined, as by ``remap_keys`` or ``overlay``.
+MAX_CORRECTIONS, MAX_HOOKED_RULES = 10_000, 1_000
+
 # What else runs at a hook. It gets the rows, and as ``gate`` the SQL condition of those that it may change.
 HookStep = Callable[..., DataFrame]
 
@@ -63,6 +68,10 @@ class Hook:
     within: str | None = None
 
 
+def _lines(sheet: DataFrame) -> list[Row]:
+    return collect_settings(sheet.orderBy("line_no"), "The sheet of corrections", MAX_CORRECTIONS)
+
+
 def _correction(line: Row) -> Correction:
     return Correction(line.reason or f"line {line.line_no}", line.condition, line.assignments or {}, line.hook)
 
@@ -70,10 +79,11 @@ def _correction(line: Row) -> Correction:
 def read_corrections(sheet: DataFrame, day: date) -> dict[str, list[Correction]]:
     """The corrections of a dated sheet that are in force on ``day``, by target table and in sheet order.
 
-    Their text is run as Spark SQL, so the sheet must be as trusted as the code.
+    Their text is run as Spark SQL, so the sheet must be as trusted as the code. More than ``MAX_CORRECTIONS`` in force
+    are an error.
     """
     by_target: dict[str, list[Correction]] = {}
-    for line in effective_at(sheet, day).orderBy("line_no").toLocalIterator():
+    for line in _lines(effective_at(sheet, day)):
         by_target.setdefault(line.target, []).append(_correction(line))
     return by_target
 
@@ -81,12 +91,22 @@ def read_corrections(sheet: DataFrame, day: date) -> dict[str, list[Correction]]
 def read_corrections_by_row(sheet: DataFrame, target: str, day: str) -> list[Correction]:
     """All corrections of ``target`` in sheet order, each limited to the rows on whose own ``day`` it is in force."""
     found = []
-    for line in sheet.where(f"target = {literal(target)}").orderBy("line_no").toLocalIterator():
+    for line in _lines(sheet.where(f"target = {literal(target)}")):
         period = in_force(day, literal(line.effective_from), literal(line.effective_to))
         found.append(replace(_correction(line), condition=f"{period} AND ({line.condition})"))
     return found
 
 
+def read_rule_hooks(placements: DataFrame) -> dict[str, str]:
+    """The ``hook`` of each ``rule_id``. Repeats and incomplete lines are ignored; two hooks for a rule are an error."""
+    lines = placements.select("rule_id", "hook").dropna().distinct().orderBy("rule_id", "hook")
+    hooks: dict[str, str] = {}
+    for rule_id, hook in collect_settings(lines, "The table of rule hooks", MAX_HOOKED_RULES):
+        if hooks.setdefault(rule_id, hook) != hook:
+            raise ValueError(f"Rule {rule_id} is placed at both {hooks[rule_id]} and {hook}")
+    return hooks
+
+
 @dataclass
 class Pass:
     """Consecutive ``corrections``, and their numbers grouped into ``waves`` that each see only the waves before."""

@@ -78,6 +78,7 @@ _EXPOSURE_JOBS = {
     "adjustment_rule_usage": _job(
         exposures.report_rule_usage, *_with_exports(exposures.RULE_USAGE), after="adjusted_history"
     ),
+    "rule_hook_effects": _job(exposures.report_hook_effects, *_with_exports(exposures.HOOK_EFFECTS)),
     "census": _job(census.report_census, *_with_exports(census.CENSUS), census.CENSUS_BITMAPS),
 }
 

@@ -97,6 +97,9 @@ ADJUSTMENT_RULES = """
     set_portfolio string, set_rw double, amount double
 """
 
+# The hooks between the standing corrections at which adjustment rules run. A rule that is not listed runs last.
+RULE_HOOKS = "rule_id string, hook string"
+
 # Dated corrections of the input table named in target, in Spark SQL, for what the adjustment rules cannot say.
 # One of the exposures may name a hook between the standing corrections to run at.
 CORRECTIONS = """
@@ -120,9 +123,10 @@ TABLES = {
     "master_scale": MASTER_SCALE,
     "stress_parameters": STRESS_PARAMETERS,
     "adjustment_rules": ADJUSTMENT_RULES,
+    "rule_hooks": RULE_HOOKS,
     "corrections": CORRECTIONS,
     "key_remaps": KEY_REMAPS,
 }
 
 # Manual feeds, which a month may simply not have.
-OPTIONAL_TABLES = frozenset({"sheet_rows", "adjustment_rules", "corrections", "key_remaps"})
+OPTIONAL_TABLES = frozenset({"sheet_rows", "adjustment_rules", "rule_hooks", "corrections", "key_remaps"})

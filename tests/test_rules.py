@@ -6,8 +6,9 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from ballast.batch import Batch
-from ballast.exposures import jobs
+from ballast.exposures import controls, jobs
 from ballast.exposures.corrections import reclassify
+from ballast.exposures.fact import unite_sources
 from ballast.exposures.history import adjust_history
 from ballast.exposures.queries import reclassify_exposures
 from ballast.exposures.rule_sheet import apply_update_rules
@@ -15,6 +16,7 @@ from ballast.functions.expressions import derive, pick
 from ballast.operators import rules
 from ballast.operators.intervals import join_effective
 from ballast.operators.rules import Correction, Hook, apply_in_order, apply_with_hooks, in_passes
+from ballast.operators.totals import summarize
 from ballast.sources import schemas
 from ballast.sources.inputs import Inputs, month_snapshot
 from tests.support import arrow_table, assert_same_rows, final_plan, frame, numbered, table, values, write_table
@@ -123,6 +125,67 @@ def test_a_dated_correction_runs_at_its_hook_in_the_monthly_fact_and_in_the_hist
     assert values(jobs.build_adjusted_history(batch), "report_month trail") == [(MAY, None), (JUNE, "early 5")]
 
 
+@pytest.fixture
+def hooked_batch(spark, tmp_path):
+    """A card that a rule hands to a later correction, and two bank claims of which one reaches a deleting rule."""
+    june, open_ended = {"entity": "PARENT", "as_of": datetime(2014, 6, 9), "amount": 100.0}, date(9999, 12, 31)
+    bank = june | {"portfolio": "IV", "short_term": True, "rw": 50.0, "rwa": 50.0}
+    rule = {"entity": "PARENT", "effective_to": open_ended}
+    tables = {
+        "exposures": [
+            june | {"source_app": "CARD", "portfolio": "VI", "rw": 100.0, "rwa": 100.0},
+            bank | {"orig_portfolio": "IV"},
+            bank | {"orig_portfolio": "VI"},
+        ],
+        "adjustment_rules": [
+            rule | {"rule_id": "late", "mode": "U", "when_rw": 20.0, "set_rw": 10.0},
+            rule | {"rule_id": "cards", "mode": "U", "when_app": "CARD", "set_portfolio": "DUMMY"},
+            rule | {"rule_id": "banks", "mode": "D", "when_portfolio": "IV"},
+        ],
+        "rule_hooks": [{"rule_id": "cards", "hook": "after_overseas"}, {"rule_id": "banks", "hook": "short_term_banks"}],
+    }
+    for name, records in tables.items():
+        write_table(tmp_path, name, arrow_table(schemas.TABLES[name], numbered(name, records)))
+    return Batch.scratch(spark, str(tmp_path), JUNE)
+
+
+def test_delivered_hooks_give_the_monthly_fact_the_outcomes_of_the_history(hooked_batch):
+    fact, outcome = jobs.controlled_rows(hooked_batch), "row_id portfolio rwa deleted"
+    expected = [(1, "VIIIa", 75, False), (2, "IV", 10, True), (3, "IV", 10, False)]
+    assert values(fact, outcome) == values(jobs.build_adjusted_history(hooked_batch), outcome) == expected
+    assert values(fact, "adjustment adjusted", by="row_id") == [("5", False), ("late", True), ("late", True)]
+    inputs = (hooked_batch[name] for name in ("exposures", "sheet_rows", "adjustment_rules"))
+    assert fact.dtypes == unite_sources(*inputs, JUNE).dtypes
+
+
+def test_the_bridge_still_closes_when_rules_run_at_hooks(hooked_batch):
+    bridge = controls.adjustment_bridge(jobs.controlled_rows(hooked_batch))
+    closing = summarize(bridge, ["portfolio"], rows="sum(rows_in - rows_out)", rwa="sum(rwa_in - rwa_out)")
+    assert values(closing, "portfolio rows rwa") == [("IV", 1, 10), ("VI", 0, 0), ("VIIIa", 1, 75)]
+
+
+def test_the_effects_of_hooks_are_set_against_running_every_rule_last(hooked_batch):
+    effects = values(jobs.report_hook_effects(hooked_batch), "portfolio slices_last slices_hooked rwa_change")
+    assert effects == [("DUMMY", 1, 0, -100), ("IV", 0, 1, 10), ("VIIIa", 0, 1, 75)]
+    with pytest.raises(ValueError, match="unknown hooks: nowhere"):
+        jobs.report_hook_effects(hooked_batch, {"cards": "nowhere"})
+
+
+def test_a_rule_has_one_hook_however_often_it_is_listed(spark):
+    lines = [("a", "first"), ("a", "first"), ("b", None), (None, "first")]
+    assert rules.read_rule_hooks(frame(spark, schemas.RULE_HOOKS, lines)) == {"a": "first"}
+    with pytest.raises(ValueError, match="Rule a is placed at both first and second"):
+        rules.read_rule_hooks(frame(spark, schemas.RULE_HOOKS, [*lines, ("a", "second")]))
+
+
+def test_too_many_corrections_in_force_are_refused_and_expired_ones_do_not_count(spark, monkeypatch):
+    monkeypatch.setattr(rules, "MAX_CORRECTIONS", 2)
+    sheet = table(spark, "corrections", *({"target": "loans", "effective_to": end} for end in (JUNE, MAY, JUNE)))
+    assert [each.reason for each in rules.read_corrections(sheet, JUNE)["loans"]] == ["line 1", "line 3"]
+    with pytest.raises(ValueError, match="The sheet of corrections"):
+        rules.read_corrections(sheet, MAY)
+
+
 @pytest.mark.parametrize("on", [[], ["unit"]])
 def test_the_interval_join_matches_a_nested_loop_without_planning_one(spark, configure, on):
     draw = random.Random(2)
