@@ -124,6 +124,8 @@ def _weigh_grams(counts: DataFrame, min_share: float) -> DataFrame:
 
 def _log_ratios(urls: DataFrame, keys: Sequence[str], weights: DataFrame, order: int) -> DataFrame:
     """Sum the weights of all substrings of each distinct URL. The empty context occurs once per predicted byte."""
+    # Spark would merge partitions by their size before each byte becomes several rows. The sum reuses this shuffle.
+    urls = urls.repartition(int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
     starts = urls.selectExpr(*keys, "url", "length(url) - 1 AS predicted", "explode(sequence(1, length(url))) AS first")
     sized = starts.selectExpr("*", f"explode(sequence(int(first = 1), least({order}, predicted + 2 - first))) AS size")
     weighted = derive(sized, gram="substring(url, first, size)").join(F.broadcast(weights), "gram", "left")
