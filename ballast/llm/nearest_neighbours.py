@@ -11,6 +11,7 @@ thus missed with about the same small chance in a corpus of any size and shape.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -150,6 +151,7 @@ class _Shard:
 
     def __init__(self, entries: pa.Table, pivots: Pivots, miss_risk: float) -> None:
         self.vectors, self.exponents = scaled_matrix(entries["vector"].combine_chunks())
+        self.singles = self.vectors.astype(np.float32)
         self.norms = np.ldexp(np.linalg.norm(self.vectors, axis=1), self.exponents)
         self.files = InvertedFiles(_permutations(entries), pivots)
         self.cosines = plausible_cosines(pivots, self.vectors.shape[1], miss_risk)
@@ -158,17 +160,31 @@ class _Shard:
         """Inner products that are summed in one order for every row, so that equal vectors tie."""
         return np.ldexp((self.vectors[rows] * query).sum(axis=1), self.exponents[rows])
 
-    def nearest(self, query: np.ndarray, permutation: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
-        """The best ``count`` of some ``rows``, best first."""
-        scouts = SCOUTS_PER_NEIGHBOUR * count
-        if len(rows) > scouts:
-            promise = (self.cosines[self.files.footrule(permutation)] * self.norms)[rows] * np.linalg.norm(query)
-            leading = np.argpartition(promise, -scouts)[-scouts:]
-            hopeless = promise < np.sort(self.scores(rows[leading], query))[-count]
-            hopeless[leading] = False
-            rows = rows[~hopeless]
+    def nearest(self, query: np.ndarray, permutation: np.ndarray, count: int) -> np.ndarray:
+        """The best ``count`` rows, best first."""
+        rows = self._finalists(self._candidates(query, permutation, count), query, count)
         return rows[np.argsort(-self.scores(rows, query), kind="stable")[:count]]
 
+    def _candidates(self, query: np.ndarray, permutation: np.ndarray, count: int) -> np.ndarray:
+        """The rows that rank best by footrule distance, and all others that may plausibly reach the bar of those."""
+        scouts = SCOUTS_PER_NEIGHBOUR * count
+        if self.files.size <= scouts:
+            return np.arange(self.files.size)
+        promise = self.cosines.take(self.files.footrule(permutation)) * self.norms * np.linalg.norm(query)
+        last_scout = np.partition(promise, -scouts)[-scouts]
+        bar = np.partition(self.scores(np.flatnonzero(promise >= last_scout), query), -count)[-count]
+        return np.flatnonzero(promise >= min(bar, last_scout))
+
+    def _finalists(self, rows: np.ndarray, query: np.ndarray, count: int) -> np.ndarray:
+        """Those of ``rows`` that may be among the best ``count``, in single precision with a bound on its rounding."""
+        if len(rows) <= count:
+            return rows
+        products = (self.singles.take(rows, axis=0) @ query.astype(np.float32)).astype(np.float64)
+        # All components are scaled to less than 1.
+        rounding, exponents = len(query) * (len(query) + 2) * 2.0**-23, self.exponents[rows]
+        bar = np.partition(np.ldexp(products - rounding, exponents), -count)[-count]
+        return rows[np.ldexp(products + rounding, exponents) >= bar]
+
 
 @np.errstate(over="ignore")
 def _search_tile(tile: pa.Table, pivots: Pivots, search: Search) -> dict:
@@ -176,10 +192,11 @@ def _search_tile(tile: pa.Table, pivots: Pivots, search: Search) -> dict:
     shard, ids = _Shard(entries, pivots, search.miss_risk), entries["vec_id"].combine_chunks()
     entry_ids, own_ids = (pc.index_in(side["vec_id"], ids).fill_null(-1).to_numpy() for side in (entries, queries))
     vectors, exponents = scaled_matrix(queries["vector"].combine_chunks())
-    found, scores = [], []
+    rows_per_id, found, scores = Counter(entry_ids.tolist()), [], []
     for query, exponent, permutation, own in zip(vectors, exponents, _permutations(queries), own_ids):
-        eligible = np.flatnonzero(entry_ids != (own if search.skip_own else -1))
-        found.append(shard.nearest(query, permutation, eligible, search.neighbours))
+        skipped = own if search.skip_own else -1
+        rows = shard.nearest(query, permutation, search.neighbours + rows_per_id[skipped])
+        found.append(rows[entry_ids[rows] != skipped][: search.neighbours])
         scores.append(np.ldexp(shard.scores(found[-1], query), exponent))
     lengths = np.array([len(rows) for rows in found])
     return {

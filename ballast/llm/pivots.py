@@ -15,7 +15,7 @@ import numpy as np
 from ballast.llm.arrays import boundaries
 
 # How many vectors are held against all pivots at a time.
-STRIP_ROWS = 256
+STRIP_ROWS = 32
 # The spread of footrule distances is measured on this many pairs at each of this many angles.
 TRIAL_PAIRS, TRIAL_ANGLES = 256, 41
 
@@ -67,15 +67,17 @@ class InvertedFiles:
         self.lengths = np.bincount(permutations.reshape(-1), minlength=pivots.count)
         rows, places = np.divmod(np.argsort(permutations, axis=None, kind="stable"), pivots.prefix)
         cuts = boundaries(self.lengths)[1:-1]
-        self.rows, self.heights = np.split(rows, cuts), np.split((pivots.prefix - places).astype(np.uint8), cuts)
+        # A search waits mostly for memory, so the files are kept as narrow as they can be.
+        self.rows = np.split(rows.astype(np.min_scalar_type(self.size)), cuts)
+        self.heights = np.split((pivots.prefix - places).astype(np.uint8), cuts)
 
     def footrule(self, permutation: np.ndarray) -> np.ndarray:
         """The distance of every row from one list, reading only the files of that list's pivots."""
-        files = permutation.tolist()
+        files, overlap = permutation.tolist(), np.zeros(self.size, np.uint16)
         ours = np.repeat(np.arange(self.pivots.prefix, 0, -1, dtype=np.uint8), self.lengths[permutation])
         theirs = np.concatenate([self.heights[pivot] for pivot in files])
         rows = np.concatenate([self.rows[pivot] for pivot in files])
-        overlap = np.bincount(rows, np.minimum(ours, theirs), self.size).astype(np.int64)
+        np.add.at(overlap, rows, np.minimum(ours, theirs).astype(overlap.dtype))
         return self.pivots.greatest_distance - 2 * overlap
 
 

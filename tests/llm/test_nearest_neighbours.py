@@ -76,6 +76,20 @@ def test_without_risk_the_search_is_brute_force_with_ties_in_any_tiles_and_measu
     assert index.recall(queries, careless) == share_found(values(index.search(queries, careless), RESULT), exact)
 
 
+def test_products_that_differ_in_their_last_digits_keep_their_order(spark):
+    random = np.random.default_rng(5)
+    vectors = random.standard_normal(64) * (1 + 2e-16 * random.integers(-4, 5, (400, 64)))
+    rows, ids = embeddings(spark, vectors), np.arange(len(vectors))
+    found = PermutationIndex.build(rows).search(rows.where("vec_id < 10"))
+    assert values(found, RESULT) == brute_force(ids, vectors, ids[:10])
+
+
+def test_many_vectors_under_the_querys_own_id_do_not_crowd_out_its_neighbours(spark):
+    own, others = [(0, [100.0 + n, 1.0]) for n in range(150)], [(n, [n / 10, 1.0]) for n in range(1, 900)]
+    found = PermutationIndex.build(frame(spark, SCHEMA, own + others)).search(frame(spark, SCHEMA, own[:1]))
+    assert values(found, "vec_id", by="rank") == list(range(899, 879, -1))
+
+
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     usable = [(10, [1.0, 0.0]), (10, [1.0, 0.0]), (11, [1e300, 1.0]), (12, [-1e-300, 0.0]), (13, [2.0]), (14, [-3.0])]
