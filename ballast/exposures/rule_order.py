@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from ballast.exposures.corrections import STANDING_CORRECTIONS
 from ballast.exposures.fact import adjust_slices
 from ballast.exposures.scope import with_levels
-from ballast.operators.exact_totals import repeatable_sum
+from ballast.functions.expressions import derive
+from ballast.operators.exact_totals import repeatable_sums
 from ballast.operators.reshape import union_tagged
 from ballast.operators.rules import Correction
 from ballast.operators.totals import summarize
@@ -32,15 +33,13 @@ def hook_effects(
 
     def consolidated(hooks: Mapping[str, str]) -> DataFrame:
         adjusted = adjust_slices(slices, rules, month, corrections, hooks)
-        return with_levels(adjusted).where("consolidated").select(*keys, "rwa")
+        return with_levels(adjusted).where("consolidated").selectExpr(*keys, "coalesce(rwa, 0) AS rwa")
 
     both = union_tagged({False: consolidated({}), True: consolidated(rule_hooks)}, "hooked")
-    return summarize(
-        summarize(both, [*keys, "hooked"], slices="count(*)", rwa=repeatable_sum("coalesce(rwa, 0)")),
-        keys,
-        slices_last="sum(IF(hooked, 0, slices))",
-        slices_hooked="sum(IF(hooked, slices, 0))",
-        rwa_last="sum(IF(hooked, 0, rwa))",
-        rwa_hooked="sum(IF(hooked, rwa, 0))",
-        rwa_change="sum(IF(hooked, rwa, -rwa))",
-    )
+    amounts = {
+        "rwa_last": "IF(hooked, 0, rwa)",
+        "rwa_hooked": "IF(hooked, rwa, 0)",
+        "rwa_change": "IF(hooked, rwa, -rwa)",
+    }
+    counts = {"slices_last": "count_if(NOT hooked)", "slices_hooked": "count_if(hooked)"}
+    return summarize(derive(both, **amounts), keys, **counts, **repeatable_sums(amounts))

@@ -10,5 +10,5 @@ WITH at_hooks AS (
 SELECT entity, portfolio, count(*) FILTER (NOT hooked) AS slices_last, count(*) FILTER (hooked) AS slices_hooked,
     coalesce(sum(rwa::DECIMAL(38, 12)) FILTER (NOT hooked), 0)::DOUBLE AS rwa_last,
     coalesce(sum(rwa::DECIMAL(38, 12)) FILTER (hooked), 0)::DOUBLE AS rwa_hooked,
-    rwa_hooked - rwa_last AS rwa_change
+    coalesce(sum(if(hooked, rwa, -rwa)::DECIMAL(38, 12)), 0)::DOUBLE AS rwa_change
 FROM both_orders GROUP BY entity, portfolio

@@ -142,7 +142,10 @@ def hooked_batch(spark, tmp_path):
             rule | {"rule_id": "cards", "mode": "U", "when_app": "CARD", "set_portfolio": "DUMMY"},
             rule | {"rule_id": "banks", "mode": "D", "when_portfolio": "IV"},
         ],
-        "rule_hooks": [{"rule_id": "cards", "hook": "after_overseas"}, {"rule_id": "banks", "hook": "short_term_banks"}],
+        "rule_hooks": [
+            {"rule_id": "cards", "hook": "after_overseas"},
+            {"rule_id": "banks", "hook": "short_term_banks"},
+        ],
     }
     for name, records in tables.items():
         write_table(tmp_path, name, arrow_table(schemas.TABLES[name], numbered(name, records)))
