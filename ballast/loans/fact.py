@@ -8,6 +8,7 @@ from ballast.exposures.collateral import collateral_by_type
 from ballast.functions.expressions import derive, holds, is_blank, literal, one_of, recode
 from ballast.loans.books import classify_retail, classify_wholesale, with_current_accounts
 from ballast.loans.debt_service import attach_debt_service
+from ballast.operators.exact_totals import repeatable_sums
 from ballast.operators.joins import flag_listed
 from ballast.operators.ranking import first_row_per_key
 from ballast.operators.reshape import route, union_tagged, unpivot_groups
@@ -67,10 +68,10 @@ def loan_fact(
 
 
 def npl_ratios(fact: DataFrame) -> DataFrame:
-    """Classified over total live principal for overlapping populations, under each unit mapping."""
-    cells = summarize(
-        fact.where("live"), ["retail", "unit_group"], ["principal"], npl_amount="sum(IF(classified, principal, NULL))"
-    )
+    """Classified over total live principal for overlapping populations, under each unit mapping. Both sums are exact."""
+    sums = repeatable_sums(["npl_amount", "principal"])
+    live = derive(fact.where("live"), npl_amount="IF(classified, principal, NULL)")
+    cells = summarize(live, ["retail", "unit_group"], **sums)
     mapped = unpivot_groups(
         route(cells, "population", RATIO_POPULATIONS),
         ["population", "principal", "npl_amount"],
@@ -82,13 +83,11 @@ def npl_ratios(fact: DataFrame) -> DataFrame:
             for name, moves in UNIT_MAPPINGS.items()
         ),
     )
-    sums = summarize(
-        mapped,
-        ["mapping", "population", "unit_group"],
-        ["principal"],
-        npl_amount="IF(sum(principal) IS NULL, NULL, coalesce(sum(npl_amount), 0))",
+    totals = derive(
+        summarize(mapped, ["mapping", "population", "unit_group"], **sums),
+        npl_amount="IF(principal IS NULL, NULL, coalesce(npl_amount, 0))",
     )
-    return derive(sums, npl_ratio="try_divide(npl_amount, principal)")
+    return derive(totals, npl_ratio="try_divide(npl_amount, principal)")
 
 
 def npl_collateral_report(fact: DataFrame, side_lists: DataFrame) -> DataFrame:

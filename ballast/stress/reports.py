@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from ballast.exposures.scope import sums_by_level
 from ballast.functions.expressions import derive, literal, one_of, sum_present
+from ballast.operators.exact_totals import repeatable_sums
 from ballast.operators.reshape import union_tagged, unpivot_groups
 from ballast.operators.totals import subtotals, summarize
 from ballast.stress.methods import MEASURES, NPL_RWA_PARTS
@@ -41,21 +42,24 @@ def cross_summary(mart: DataFrame, across: str = "unit") -> DataFrame:
 
 
 def headline_totals(mart: DataFrame) -> DataFrame:
-    """The figures that the supervisor asks for by name: mortgages, non-performing exposure and derivatives."""
-
-    def over(segment: str, value: str) -> str:
-        return f"sum(IF(segment = '{segment}', {value}, NULL))"
-
-    return summarize(
-        sums_by_level(mart, ["scenario", "segment"], MEASURES),
-        ["level", "scenario"],
-        mortgage_rwa=over("MORTGAGE", sum_present("stressed_rwa", "rwa_npl")),
-        mortgage_ead=over("MORTGAGE", "ead"),
-        mortgage_ia=over("MORTGAGE", "ia"),
-        secured="sum(secured)",
-        clean="sum(clean)",
-        derivative_amount=over("DERIVATIVE", sum_present("crm", "crm_npl")),
-    )
+    """The figures that the supervisor asks for by name: mortgages, non-performing exposure and derivatives.
+
+    They are filed, so they are summed exactly and repeat to the last digit however the mart is split.
+    """
+
+    def within(segment: str, value: str) -> str:
+        return f"IF(segment = '{segment}', {value}, NULL)"
+
+    figures = {
+        "mortgage_rwa": within("MORTGAGE", sum_present("stressed_rwa", "rwa_npl")),
+        "mortgage_ead": within("MORTGAGE", "ead"),
+        "mortgage_ia": within("MORTGAGE", "ia"),
+        "secured": "secured",
+        "clean": "clean",
+        "derivative_amount": within("DERIVATIVE", sum_present("crm", "crm_npl")),
+    }
+    sums = repeatable_sums(figures)
+    return summarize(sums_by_level(derive(mart, **figures), ["scenario"], [], **sums), ["level", "scenario"], **sums)
 
 
 def side_book_summary(in_scope: DataFrame, measures: Sequence[str]) -> DataFrame:

@@ -11,11 +11,13 @@ from ballast import cli
 from ballast.batch import Batch
 from ballast.exposures import controls, jobs, publication
 from ballast.functions.expressions import derive
+from ballast.loans.fact import npl_ratios
 from ballast.operators.exact_totals import Controls, fixed_point, repeatable_sums
 from ballast.operators.totals import summarize
 from ballast.sources import schemas
 from ballast.sources.deliveries import CheckedTable
 from ballast.sources.store import Store
+from ballast.stress.reports import headline_totals
 from tests.support import arrow_table, frame, values, write_table
 
 JUNE = date(2014, 6, 30)
@@ -65,6 +67,21 @@ def test_the_returns_totals_are_bit_identical_however_the_fact_is_split_and_matc
     assert reports[0][0][:2] == (controls.TOTAL_LINE, float(sum(Fraction(repr(amount)) for amount in amounts)))
 
 
+def test_the_filed_stress_totals_and_loan_ratios_are_bit_identical_too(spark):
+    draw = random.Random(2)
+    amounts = [round(draw.uniform(-1, 3) * 10 ** draw.randrange(12), 2) for _ in range(3_000)]
+    rows = frame(spark, "n int, x double", enumerate(amounts))
+    measures = dict.fromkeys(["stressed_rwa", "ead", "ia", "secured", "clean", "crm", "crm_npl", "rwa_npl"], "x")
+    mart = derive(rows, scenario="'mild'", segment="IF(n % 3 = 0, 'MORTGAGE', 'BANK')", **measures)
+    mart = derive(mart, consolidated="true", solo="false")
+    book = derive(rows, principal="x", classified="n % 3 = 0", live="true", retail="true", unit_group="string(NULL)")
+    whole, third = (float(sum(Fraction(repr(amount)) for amount in some)) for some in (amounts, amounts[::3]))
+    for parts in (1, 3, 7):
+        assert values(headline_totals(mart.repartition(parts)), "mortgage_ead clean") == [(third, whole)]
+        ratios = values(npl_ratios(book.repartition(parts)), "npl_amount principal npl_ratio")
+        assert set(ratios) == {(third, whole, third / whole)}
+
+
 @pytest.fixture
 def checked(spark, tmp_path):
     table = CheckedTable(Store(spark, str(tmp_path)), "published/rows", CONTROLS)
