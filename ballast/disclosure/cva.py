@@ -38,11 +38,11 @@ def _disclosed(accounts: DataFrame) -> DataFrame:
 
 
 def cva_disclosure(accounts: DataFrame) -> DataFrame:
-    """Accounts and exposure outside the group by rated flag, and always their total."""
-    cells = summarize(_disclosed(accounts), ["rated"], accounts="count(*)", ead="sum(cva_ead)")
+    """Accounts and exposure outside the group by rated flag, and always their total. The sums are exact."""
+    cells = summarize(_disclosed(accounts), ["rated"], accounts="count(*)", ead=repeatable_sum("cva_ead"))
     nothing = literal_table(accounts.sparkSession, [{"accounts": 0}], "rated string, accounts bigint, ead double")
-    grains = {False: ["rated"], True: []}
-    return subtotals(cells.unionByName(nothing), [], grains, ["accounts", "ead"], "is_total", {False: "accounts > 0"})
+    grains, sums = {False: ["rated"], True: []}, {"accounts": "sum(accounts)", "ead": repeatable_sum("ead")}
+    return subtotals(cells.unionByName(nothing), [], grains, [], "is_total", {False: "accounts > 0"}, **sums)
 
 
 def cva_reconciliation(accounts: DataFrame, details: DataFrame, side_lists: DataFrame) -> DataFrame:

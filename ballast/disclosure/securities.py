@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from ballast.disclosure.tables import whole_units
 from ballast.exposures.slices import attach_attributes
 from ballast.functions.expressions import derive, one_of, pick
+from ballast.operators.exact_totals import repeatable_sum
 from ballast.operators.joins import flag_listed, lookup, unmatched
 from ballast.operators.reshape import route
 from ballast.operators.totals import summarize
@@ -55,8 +56,8 @@ def select_debt_securities(
 
 
 def selection_totals(selected: DataFrame) -> DataFrame:
-    """Each selection's rows and original amount, to agree with the general ledger."""
-    return summarize(selected, ["selection"], ["orig_amount"], row_count="count(*)")
+    """Each selection's rows and exact original amount, to agree with the general ledger."""
+    return summarize(selected, ["selection"], row_count="count(*)", orig_amount=repeatable_sum("orig_amount"))
 
 
 def missed_debt_securities(rows: DataFrame, selected: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from ballast.exposures.collateral import collateral_by_type
 from ballast.functions.expressions import derive, holds, is_blank, literal, one_of, recode
 from ballast.loans.books import classify_retail, classify_wholesale, with_current_accounts
 from ballast.loans.debt_service import attach_debt_service
-from ballast.operators.exact_totals import repeatable_sums
+from ballast.operators.exact_totals import limb_sums, repeatable_sums
 from ballast.operators.joins import flag_listed
 from ballast.operators.ranking import first_row_per_key
 from ballast.operators.reshape import route, union_tagged, unpivot_groups
@@ -92,8 +92,9 @@ def npl_ratios(fact: DataFrame) -> DataFrame:
 
 def npl_collateral_report(fact: DataFrame, side_lists: DataFrame) -> DataFrame:
     """Principal and collateral of classified and other live loans by unit group, for overlapping populations."""
-    measures = ["principal", "allocated_all", "allocated_deposit"]
+    sums = limb_sums(["principal", "allocated_all", "allocated_deposit"])
     live = flag_listed(fact.where("live"), side_list(side_lists, "GROUP"), "customer_id", "in_group")
-    cells = summarize(live, ["retail", "in_group", "unit", "classified", "unit_group"], measures)
+    cells = summarize(live, ["retail", "in_group", "unit", "classified", "unit_group"], **sums)
     populations = route(cells, "population", COLLATERAL_POPULATIONS)
-    return subtotals(populations, ["population", "classified"], {False: ["unit_group"], True: []}, measures, "is_total")
+    grains = {False: ["unit_group"], True: []}
+    return subtotals(populations, ["population", "classified"], grains, [], "is_total", **sums)

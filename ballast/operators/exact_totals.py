@@ -1,7 +1,8 @@
 """Sums that come out the same to the last digit, in whatever order and on however many tasks the rows are added.
 
-Each double is taken at its shortest decimal form, as a person would read it, rounded once to a fixed number of
-decimals with halves away from zero, and added as a fixed-point number.
+A booked amount is taken at its shortest decimal form, as a person would read it, rounded once to a fixed number of
+decimals with halves away from zero, and added as a fixed-point number. A computed figure has no such form to respect.
+It is cut into a few short integers, its limbs, which are added several times faster than decimals are.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Observation
 
@@ -20,6 +22,11 @@ from ballast.operators.totals import summarize
 CONTROL_DECIMALS, FINE_DECIMALS = 4, 12
 # No amount has more digits before the point. A control total has room for 1e14 rows of the largest one.
 AMOUNT_DIGITS = 20
+# A computed figure keeps this many bits after the point, about twelve decimals, in limbs of this many bits each.
+FRACTION_BITS, LIMB_BITS, LIMBS = 40, 23, 4
+# Limbs do not carry over while they are added, so a group has room for about two million million rows.
+MOST_LIMB_ROWS = 2 ** (64 - LIMB_BITS)
+_OVERFLOW = "raise_error('An exact total overflowed')"
 
 
 def is_invalid(value: str) -> str:
@@ -49,7 +56,12 @@ def _widest(number: str, decimals: int = CONTROL_DECIMALS) -> str:
 
 def _total(fixed: str, decimals: int) -> str:
     total = f"try_sum({_widest(fixed, decimals)})"
-    return f"coalesce({total}, IF(count({fixed}) = 0, NULL, raise_error('An exact total overflowed')))"
+    return f"coalesce({total}, IF(count({fixed}) = 0, NULL, {_OVERFLOW}))"
+
+
+def _with_invalid(valid: str, value: str) -> str:
+    invalid = f"sum(IF({is_invalid(value)}, {value}, NULL))"
+    return f"coalesce({valid} + coalesce({invalid}, 0), {invalid})"
 
 
 def repeatable_sum(value: str) -> str:
@@ -57,9 +69,7 @@ def repeatable_sum(value: str) -> str:
 
     Invalid values are added as doubles, so NaN and infinity show in the result as they do in a plain sum.
     """
-    valid = f"double({_total(fixed_point(value, FINE_DECIMALS), FINE_DECIMALS)})"
-    invalid = f"sum(IF({is_invalid(value)}, {value}, NULL))"
-    return f"coalesce({valid} + {invalid}, {valid}, {invalid})"
+    return _with_invalid(f"double({_total(fixed_point(value, FINE_DECIMALS), FINE_DECIMALS)})", value)
 
 
 def repeatable_sums(measures: Iterable[str]) -> dict[str, str]:
@@ -67,6 +77,30 @@ def repeatable_sums(measures: Iterable[str]) -> dict[str, str]:
     return {name: repeatable_sum(name) for name in measures}
 
 
+def _limbs(value: str) -> list[str]:
+    """A double's signed limbs, highest first: its roundings to ever finer units, each less the one before."""
+    units = (2.0 ** (place * LIMB_BITS - FRACTION_BITS) for place in reversed(range(LIMBS)))
+    roundings = [f"rint({value} * {1 / unit!r}D)" for unit in units]
+    rests = (f"{fine} - {coarse} * {2**LIMB_BITS}" for coarse, fine in pairwise(roundings))
+    return [f"IF({is_invalid(value)}, NULL, bigint({limb}))" for limb in (roundings[0], *rests)]
+
+
+def limb_sum(value: str) -> str:
+    """As ``repeatable_sum``, for computed figures: each is rounded to ``FRACTION_BITS``, with halves to even."""
+    highest, *lower = _limbs(f"({value})")
+    total = _widest(f"try_sum({highest})", 0)
+    for limb in lower:
+        total = f"try_add(try_multiply({total}, {2**LIMB_BITS}), sum({limb}))"
+    failure = f"IF(sum({lower[0]}) IS NULL, NULL, {_OVERFLOW})"
+    checked = f"coalesce(IF(count(*) < {MOST_LIMB_ROWS}, {total}, NULL), {failure})"
+    return _with_invalid(f"double({checked}) / {2**FRACTION_BITS}", value)
+
+
+def limb_sums(measures: Iterable[str]) -> dict[str, str]:
+    """The ``limb_sum`` of each of ``measures`` under its own name, for ``summarize``."""
+    return {name: limb_sum(name) for name in measures}
+
+
 @dataclass(frozen=True)
 class Controls:
     """The control totals of a table: per group of ``keys``, its rows and the exact sums of its ``measures``."""

@@ -1,4 +1,7 @@
-"""Summaries of the stress marts. Each takes all its measures in a single pass."""
+"""Summaries of the stress marts. Each takes all its measures in a single pass.
+
+The summaries, the headline totals and the grid are added in fixed point, so one mart always gives the same digits.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from ballast.exposures.scope import sums_by_level
 from ballast.functions.expressions import derive, literal, one_of, sum_present
-from ballast.operators.exact_totals import repeatable_sums
+from ballast.operators.exact_totals import limb_sum, limb_sums, repeatable_sums
 from ballast.operators.reshape import union_tagged, unpivot_groups
 from ballast.operators.totals import subtotals, summarize
 from ballast.stress.methods import MEASURES, NPL_RWA_PARTS
@@ -16,7 +19,7 @@ from ballast.stress.parameters import BASE
 from ballast.stress.programmes import RATED_UNITS
 
 ACTUALS = ("amount", "rwa")
-_MART_MEASURES = (*ACTUALS, "actual_ead", *MEASURES)
+_MART_SUMS = limb_sums([*ACTUALS, "actual_ead", *MEASURES])
 
 # Reports show the units that have rates of their own, and fold all others, stray codes included, into one.
 OTHER_UNIT = "OTHER"
@@ -30,15 +33,15 @@ QUANTILE_ACCURACY = 2_000
 def summary(mart: DataFrame, by: Sequence[str]) -> DataFrame:
     """Row counts and all actual and stressed measures per reporting level, ``by`` and scenario."""
     keys = [*by, "scenario"]
-    cells = sums_by_level(mart, keys, _MART_MEASURES, row_count="count(*)")
-    return summarize(cells, ["level", *keys], ["row_count", *_MART_MEASURES])
+    cells = sums_by_level(mart, keys, [], row_count="count(*)", **_MART_SUMS)
+    return summarize(cells, ["level", *keys], row_count="sum(row_count)", **_MART_SUMS)
 
 
 def cross_summary(mart: DataFrame, across: str = "unit") -> DataFrame:
     """Asset class against ``across`` with both margins and the total, per reporting level and scenario."""
-    cells = sums_by_level(mart, ["scenario", "asset_class", across], _MART_MEASURES)
+    cells = sums_by_level(mart, ["scenario", "asset_class", across], [], **_MART_SUMS)
     grains = {"CELL": ["asset_class", across], "CLASS": ["asset_class"], across.upper(): [across], "TOTAL": []}
-    return subtotals(cells, ["level", "scenario"], grains, _MART_MEASURES)
+    return subtotals(cells, ["level", "scenario"], grains, [], **_MART_SUMS)
 
 
 def headline_totals(mart: DataFrame) -> DataFrame:
@@ -64,7 +67,8 @@ def headline_totals(mart: DataFrame) -> DataFrame:
 
 def side_book_summary(in_scope: DataFrame, measures: Sequence[str]) -> DataFrame:
     """A side book's row counts and actual and stressed measures by asset class, unit and scenario."""
-    return summarize(in_scope, ["asset_class", "unit", "scenario"], [*ACTUALS, *measures], row_count="count(*)")
+    sums = limb_sums([*ACTUALS, *measures])
+    return summarize(in_scope, ["asset_class", "unit", "scenario"], row_count="count(*)", **sums)
 
 
 def allowance_shortfall(mart: DataFrame, unsecured_mart: DataFrame) -> DataFrame:
@@ -101,10 +105,10 @@ def npl_rwa_grid(mart: DataFrame) -> DataFrame:
     """Consolidated performing and non-performing risk-weighted amounts, and the latter's parts, by class and unit."""
     measures = ("stressed_rwa", "rwa_npl", *NPL_RWA_PARTS)
     keys = ["scenario", "asset_class", "unit"]
-    cells = summarize(derive(mart.where("consolidated"), unit=_REPORTING_UNIT), keys, measures)
+    cells = summarize(derive(mart.where("consolidated"), unit=_REPORTING_UNIT), keys, **limb_sums(measures))
     figures = unpivot_groups(cells, keys, ({"measure": literal(name), "figure": name} for name in measures))
-    by_unit = {unit.lower(): f"sum(IF(unit = '{unit}', figure, NULL))" for unit in (*RATED_UNITS, OTHER_UNIT)}
-    return summarize(figures, ["scenario", "measure", "asset_class"], **by_unit, total="sum(figure)")
+    by_unit = {unit.lower(): f"max(IF(unit = '{unit}', figure, NULL))" for unit in (*RATED_UNITS, OTHER_UNIT)}
+    return summarize(figures, ["scenario", "measure", "asset_class"], **by_unit, total=limb_sum("figure"))
 
 
 def securities_extract(mart: DataFrame, scenario: str = "mild") -> DataFrame:

@@ -12,12 +12,13 @@ from ballast.batch import Batch
 from ballast.exposures import controls, jobs, publication
 from ballast.functions.expressions import derive
 from ballast.loans.fact import npl_ratios
-from ballast.operators.exact_totals import Controls, fixed_point, repeatable_sums
+from ballast.operators.exact_totals import FRACTION_BITS, Controls, fixed_point, limb_sums, repeatable_sums
 from ballast.operators.totals import summarize
 from ballast.sources import schemas
 from ballast.sources.deliveries import CheckedTable
 from ballast.sources.store import Store
-from ballast.stress.reports import headline_totals
+from ballast.stress.methods import MEASURES, NPL_RWA_PARTS
+from ballast.stress.reports import ACTUALS, cross_summary, headline_totals, npl_rwa_grid
 from tests.support import arrow_table, frame, values, write_table
 
 JUNE = date(2014, 6, 30)
@@ -35,7 +36,22 @@ def test_a_double_counts_at_its_shortest_decimal_form_at_any_magnitude(spark):
     assert values(fixed, "x", by="n") == [Decimal(repr(x)).quantize(Decimal("0.0001"), ROUND_HALF_UP) for x in numbers]
 
 
-def test_invalid_values_are_counted_by_control_totals_and_show_in_repeatable_sums(spark):
+def binary_total(numbers):
+    return float(Fraction(sum(round(Fraction(x) * 2**FRACTION_BITS) for x in numbers), 2**FRACTION_BITS))
+
+
+def test_limb_sums_match_fractions_at_any_magnitude_and_when_large_values_cancel(spark):
+    draw = random.Random(3)
+    groups = [[draw.uniform(-1, 1) * 10.0 ** draw.randrange(-14, top) for _ in range(200)] for top in range(-13, 21)]
+    groups += [[9e19, 0.1, -9e19], [2.0**-41, 3 * 2.0**-41], [2.0**28, 2.0**5, -(2.0**-18)] * 3, [5e-324, -0.0]]
+    rows = frame(spark, "n int, x double", ((n, x) for n, group in enumerate(groups) for x in group))
+    for parts in (1, 7):
+        sums = summarize(rows.repartition(parts), ["n"], **limb_sums(["x"]))
+        assert values(sums, "x", by="n") == list(map(binary_total, groups))
+
+
+@pytest.mark.parametrize(("exact_sums", "tenths"), [(repeatable_sums, 0.3), (limb_sums, binary_total([0.1, 0.2]))])
+def test_invalid_values_are_counted_by_control_totals_and_show_in_repeatable_sums(spark, exact_sums, tenths):
     rows = frame(spark, SCHEMA, [*ROWS, ("c", "x", 1e20), ("c", "x", 1.0), ("c", "y", float("-inf"))])
     assert values(CONTROLS.totals(rows), "row_count invalid amount amount_count", by="unit code") == [
         (1, 0, 5, 1),
@@ -45,15 +61,16 @@ def test_invalid_values_are_counted_by_control_totals_and_show_in_repeatable_sum
         (2, 1, 1, 1),
         (1, 1, None, 0),
     ]
-    sums = values(summarize(rows, ["unit", "code"], **repeatable_sums(["amount"])), "amount", by="unit code")
-    assert list(map(repr, sums)) == ["5.0", "0.3", "None", "nan", "1e+20", "-inf"]
+    sums = values(summarize(rows, ["unit", "code"], **exact_sums(["amount"])), "amount", by="unit code")
+    assert list(map(repr, sums)) == ["5.0", repr(tenths), "None", "nan", "1e+20", "-inf"]
 
 
+@pytest.mark.parametrize("exact_sums", [repeatable_sums, limb_sums])
 @pytest.mark.parametrize("ansi", ["true", "false"])
-def test_a_sum_that_outgrows_its_digits_fails_instead_of_turning_null(spark, configure, ansi):
+def test_a_sum_that_outgrows_its_digits_fails_instead_of_turning_null(spark, configure, ansi, exact_sums):
     configure({"spark.sql.ansi.enabled": ansi})
     with pytest.raises(Exception, match="exact total overflowed"):
-        summarize(derive(spark.range(1_100_000), amount="9.9e19"), [], **repeatable_sums(["amount"])).collect()
+        summarize(derive(spark.range(1_100_000), amount="9.9e19"), [], **exact_sums(["amount"])).collect()
 
 
 def test_the_returns_totals_are_bit_identical_however_the_fact_is_split_and_match_fractions(spark):
@@ -82,6 +99,26 @@ def test_the_filed_stress_totals_and_loan_ratios_are_bit_identical_too(spark):
         assert set(ratios) == {(third, whole, third / whole)}
 
 
+def test_the_stress_summaries_are_bit_identical_in_every_cell_and_margin(spark):
+    draw = random.Random(4)
+    figures = [draw.uniform(-1, 3) * 10 ** draw.randrange(12) for _ in range(3_000)]
+    mart = derive(
+        frame(spark, "n int, x double", enumerate(figures)),
+        **dict.fromkeys([*ACTUALS, "actual_ead", *MEASURES, *NPL_RWA_PARTS], "x"),
+        scenario="'mild'",
+        asset_class="string(n % 3)",
+        unit="'OTHER'",
+        consolidated="true",
+        solo="false",
+    )
+    cells = [binary_total(figures[start::3]) for start in range(3)]
+    for parts in (1, 3, 7):
+        summary = cross_summary(mart.repartition(parts)).where("unit IS NULL")
+        assert values(summary, "ead", by="asset_class") == [binary_total(cells), *cells]
+        grid = npl_rwa_grid(mart.repartition(parts)).where("measure = 'rwa_npl'")
+        assert values(grid, "other total", by="asset_class") == list(zip(cells, cells))
+
+
 @pytest.fixture
 def checked(spark, tmp_path):
     table = CheckedTable(Store(spark, str(tmp_path)), "published/rows", CONTROLS)
