@@ -11,11 +11,9 @@ from ballast.execution import materialize
 from ballast.functions.expressions import derive, literal
 from ballast.operators.joins import lookup
 from ballast.operators.totals import summarize
+from ballast.sources.csv_records import QUOTED, read_records
 
-# A cell may open with a quoted part, which can hold commas, line breaks and doubled quotes.
-_QUOTED = '"(?:[^"]++|"")*+"'
-_CELL = rf"(?:{_QUOTED})?+[^,\r\n]*+"
-_LINE = rf"(?!\z)\uFEFF?({_CELL}(?:,{_CELL})*+)(?:\r\n|\r|\n|\z)"
+_CELL = rf"(?:{QUOTED})?+[^,\r\n]*+"
 
 # Quotes are doubled and padding is kept, so that any name survives a round trip.
 DIALECT = {
@@ -46,7 +44,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str, **options
 
 def split_cells(line: str) -> str:
     """All cells of a line of CSV text. An empty cell is null, unless it is quoted."""
-    unquoted = r"""replace(regexp_replace(cell, r'^"((?:[^"]++|"")*+)"', '$1'), '""', '"')"""
+    quoted = literal('^"((?:[^"]++|"")*+)"')
+    unquoted = f"""replace(regexp_extract(cell, {quoted}), '""', '"') || regexp_replace(cell, {quoted}, '')"""
     return f"""transform(
         regexp_extract_all({line} || ',', {literal(f"({_CELL}),")}),
         cell -> IF(startswith(cell, '"'), {unquoted}, nullif(cell, ''))
@@ -54,12 +53,9 @@ def split_cells(line: str) -> str:
 
 
 def read_ragged_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file``, ``line_no`` and ``cells`` of every line under ``path``, empty ones too. A file is read whole."""
-    saved = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    numbered = saved.selectExpr(
-        "_metadata.file_path AS file", f"posexplode(regexp_extract_all(value, {literal(_LINE)})) AS (place, line)"
-    )
-    return materialize(numbered.selectExpr("file", "place + 1 AS line_no", f"{split_cells('line')} AS cells"), "sheets")
+    """The ``file``, ``line_no`` and ``cells`` of every line under ``path``, empty ones too."""
+    lines = read_records(spark, path).selectExpr("file", "int(line_no) AS line_no", f"{split_cells('text')} AS cells")
+    return materialize(lines, "sheets")
 
 
 def read_sheet_lines(spark: SparkSession, path: str, feed: str | None = None) -> DataFrame:

@@ -15,7 +15,8 @@ from ballast.functions.expressions import derive, first_match, literal, recode
 from ballast.operators.joins import lookup
 from ballast.operators.ranking import lowest_per_key
 from ballast.operators.totals import summarize
-from ballast.sources.csv_files import read_csv, split_cells
+from ballast.sources.csv_files import split_cells
+from ballast.sources.csv_records import read_records
 from ballast.sources.sheets import TITLES, cell
 
 IS_ACCEPTED = "verdict = 'ACCEPTED'"
@@ -25,6 +26,9 @@ FOOTNOTE_MARK = "Note:"
 # What spreadsheets export for an empty date cell.
 EMPTY_DATE = "DATE '1900-01-01'"
 
+# Spark's parser keeps the text of a record that has too few or too many cells. No cell holds the null marker.
+_PARSING = {"escape": '"', "nullValue": "\0", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_uneven"}
+
 
 @dataclass(frozen=True)
 class FeedLayout:
@@ -89,21 +93,21 @@ def judge_lines(
 def read_feed(
     spark: SparkSession, path: str, schema: str, required: Sequence[str] = (), null_values: Sequence[str] = ()
 ) -> DataFrame:
-    """Every record of headed CSV files of any size: ``file``, ``cells``, ``verdict`` and the columns of ``schema``.
+    """Every record of headed CSV files of any size: ``file``, ``file_line``, ``cells``, ``verdict`` and ``schema``.
 
     Columns go by position, trimmed; an empty cell, one of ``null_values`` and those that a short record lacks are
     null. The verdict is ``EXTRA_CELLS``, ``NO_KEY`` if a ``required`` cell is null, ``BAD_VALUE`` if a cell is not of
-    its column's type, or else ``ACCEPTED``. Empty lines are not records.
+    its column's type, or else ``ACCEPTED``. Empty lines are numbered, but are not records.
     """
     kinds = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
     as_text = ", ".join(f"{name} string" for name in [*kinds, "_uneven"])
-    records = read_csv(spark, path, as_text, mode="PERMISSIVE", columnNameOfCorruptRecord="_uneven")
-    # Spark tells an uneven record only when it reads all columns, so they are stored before anything selects from them.
-    stored = materialize(records.selectExpr("*", "_metadata.file_path AS file"), "feed")
-    whole = r"btrim(_uneven, '\r\n')"
+    filled = materialize(read_records(spark, path).where("text <> ''"), "records")
+    below_header = lookup(filled, summarize(filled, ["file"], header="min(line_no)"), "file").where("line_no > header")
+    options = ", ".join(f"{literal(name)}, {literal(value)}" for name, value in _PARSING.items())
+    parsed = f"inline(array(from_csv(text, {literal(as_text)}, map({options}))))"
     cleaned = derive(
-        stored,
-        cells=f"IF(_uneven IS NULL, array({', '.join(kinds)}), {split_cells(whole)})",
+        below_header.selectExpr("file", "line_no AS file_line", parsed),
+        cells=f"IF(_uneven IS NULL, array({', '.join(kinds)}), {split_cells('_uneven')})",
         **{name: text(name, null_values) for name in kinds},
     )
     typed = {name: f"try_cast({name} AS {kind})" for name, kind in kinds.items()}
@@ -113,7 +117,7 @@ def read_feed(
         (_any(f"{name} IS NOT NULL AND {value} IS NULL" for name, value in typed.items()), "BAD_VALUE"),
     )
     judged = derive(cleaned, verdict=first_match(reasons, otherwise="'ACCEPTED'"), **typed)
-    return judged.select("file", "cells", "verdict", *kinds)
+    return materialize(judged.select("file", "file_line", "cells", "verdict", *kinds), "feed")
 
 
 def line_counts(judged: DataFrame, file_keys: Sequence[str]) -> DataFrame:

@@ -1,11 +1,15 @@
 """Every line of a delivered file is accounted for. The files here are deliberately corrupted for the tests."""
 
+import csv
+import io
+import random
 from datetime import date
 
 from ballast import cli
 from ballast.batch import Batch
 from ballast.exposures.intake import intake_tables
 from ballast.loans.debt_service import import_corrections
+from ballast.sources.csv_files import read_ragged_csv
 from ballast.sources.intake import read_feed
 from ballast.sources.store import Store
 from tests.support import values
@@ -71,4 +75,29 @@ def test_all_bad_lines_of_a_hand_kept_table_are_listed(spark, tmp_path):
     (tmp_path / "remaps.csv").write_text("line_no,old_key,new_key\n1,a,b\ntwo,c,d\n,e,f\n")
     counts, accepted, rejected = take_in(spark, tmp_path, str(tmp_path / "remaps.csv"), table="key_remaps")
     assert values(counts, "lines accepted rejected") == [(3, 1, 2)] and values(accepted, "line_no") == [1]
-    assert values(rejected, "old_key verdict") == [("c", "BAD_VALUE"), ("e", "NO_KEY")]
+    assert values(rejected, "file_line old_key verdict") == [(3, "c", "BAD_VALUE"), (4, "e", "NO_KEY")]
+
+
+def test_a_typed_feed_numbers_its_lines_past_empty_ones_and_breaks_inside_cells(spark, tmp_path):
+    (tmp_path / "feed.csv").write_bytes(b'\nkey,note\n1,"a\r\nb"\n\nx,""\n')
+    judged = read_feed(spark, str(tmp_path), "key int, note string")
+    assert values(judged, "file_line cells verdict") == [(3, ["1", "a\r\nb"], "ACCEPTED"), (5, ["x", ""], "BAD_VALUE")]
+
+
+def test_files_cut_into_blocks_anywhere_give_the_records_of_a_sequential_reader(spark, tmp_path, configure):
+    draw, pieces = random.Random(0), ['"', '""', ',"', '",', ",", "\n", "\n", "\r\n", "\r", "é", "ab "]
+    texts = ["".join(draw.choices(pieces, k=1_500)) + 'x"\n' for _ in range(3)]
+    texts += ['a,"' + "many blocks\n" * 200 + '",b\nlast', "\n\n", ""]
+    expected = [list(csv.reader(io.StringIO(text, newline=""))) for text in texts]
+    texts += ['\uFEFF"a\nb",c\n1,"never closed\n' + '2,""\n' * 300]
+    expected += [[["a\nb", "c"], ["1", '"never closed'], *[["2", ""]] * 300]]
+    for number, text in enumerate(texts):
+        (tmp_path / str(number)).write_bytes(text.encode())
+    configure({"spark.sql.files.maxPartitionBytes": "257"})
+    assert spark.read.text(str(tmp_path / "0")).selectExpr("spark_partition_id()").distinct().count() > 8
+    found = values(read_ragged_csv(spark, str(tmp_path)), "file line_no cells")
+    assert [(int(file[-1]), line_no, [cell or "" for cell in cells]) for file, line_no, cells in found] == [
+        (number, line_no, cells or [""])
+        for number, records in enumerate(expected)
+        for line_no, cells in enumerate(records, 1)
+    ]
