@@ -1,10 +1,10 @@
 """Approximate search for the largest inner products, through a permutation index.
 
 Every vector is stored with the ordered list of its nearest pivots. A search deals the index into shards and the
-queries into blocks, both of bounded size. A task posts its shard in inverted files, ranks the shard for each query by
-footrule distance, and reranks by the exact inner product.
+queries into blocks, both of bounded size. A task keeps a block while a lane of several shards passes by. It posts each
+shard in inverted files, ranks it for each query by footrule distance, and reranks by the exact inner product.
 
-The number of candidates has no cap. The best-ranked vectors set a bar, and every other vector is reranked if its
+The number of candidates has no cap. The best vectors so far set a bar, and every other vector is reranked if its
 length, at the highest cosine that its footrule distance leaves plausible, would reach that bar. A true neighbour is
 thus missed with about the same small chance in a corpus of any size and shape.
 """
@@ -15,6 +15,8 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +26,9 @@ from pyspark.sql import functions as F
 
 from ballast.execution import materialize
 from ballast.functions.expressions import derive
-from ballast.llm.arrays import as_lists
+from ballast.llm.arrays import as_lists, boundaries, owners, ranges
 from ballast.llm.pivots import InvertedFiles, Pivots, plausible_cosines
-from ballast.llm.tables import column, map_blocks, map_groups, schema_after
+from ballast.llm.tables import column, map_batches, map_blocks, schema_after
 from ballast.llm.vectors import float_vector, is_usable, scaled_matrix
 from ballast.operators.joins import lookup
 from ballast.operators.reshape import union_tagged
@@ -41,17 +43,20 @@ class Search:
     """How many ``neighbours`` to find, and the chance of missing a true one. A ``miss_risk`` of 0 is brute force.
 
     With ``skip_own``, a query does not find the rows that have its id. A shard holds about ``shard_values``
-    coordinates and pivots, and a block of queries ``block_values``.
+    coordinates and pivots, and a block of queries ``block_values``. Shards are dealt into ``lane_shards`` lanes, and
+    into more where a lane would otherwise hold more shards than that.
     """
 
     neighbours: int = 20
     miss_risk: float = 0.03
     skip_own: bool = True
     shard_values: int = 2**22
-    block_values: int = 2**23
+    block_values: int = 2**24
+    lane_shards: int = 16
 
     def __post_init__(self) -> None:
-        if not 0 <= self.miss_risk < 1 or min(self.neighbours, self.shard_values, self.block_values) < 1:
+        sizes = self.neighbours, self.shard_values, self.block_values, self.lane_shards
+        if not 0 <= self.miss_risk < 1 or min(sizes) < 1:
             raise ValueError("The risk must be a chance below 1, and all sizes be positive")
 
 
@@ -89,9 +94,10 @@ class PermutationIndex:
         tiles = _tiles(union_tagged({False: self.entries, True: asked}, "is_query"), self.pivots, search)
         id_type = dict(tiles.dtypes)["vec_id"]
         schema = f"query_id {id_type}, query_hash long, found array<{id_type}>, scores array<double>"
-        per_shard = map_groups(tiles, "tile", partial(_search_tile, pivots=self.pivots, search=search), schema)
+        in_turn = tiles.repartition("tile").sortWithinPartitions("tile", "shard")
+        per_lane = map_batches(in_turn, partial(_search_tiles, pivots=self.pivots, search=search), schema)
         ranked = derive(
-            per_shard.selectExpr("query_id", "query_hash", "inline(arrays_zip(found, scores)) AS (vec_id, score)"),
+            per_lane.selectExpr("query_id", "query_hash", "inline(arrays_zip(found, scores)) AS (vec_id, score)"),
             rank="row_number() OVER (PARTITION BY query_id, query_hash ORDER BY score DESC, vec_id)",
         )
         return ranked.where(f"rank <= {search.neighbours}").select("query_id", "rank", "vec_id", "score")
@@ -123,7 +129,10 @@ def _entries(embeddings: DataFrame, pivots: Pivots, id_column: str, vector_colum
 
 
 def _tiles(rows: DataFrame, pivots: Pivots, search: Search) -> DataFrame:
-    """Each entry once per block of queries, and each query once per shard, so that they meet in exactly one tile."""
+    """Each entry once per block of queries, and each query once per lane, so that they meet in exactly one ``tile``.
+
+    Queries stand under ``shard`` -1, to come first.
+    """
     sized = derive(rows, dimensions="size(vector)", row_hash="xxhash64(vec_id, vector)")
     load = f"(dimensions + {pivots.prefix})"
     parts = summarize(
@@ -132,13 +141,16 @@ def _tiles(rows: DataFrame, pivots: Pivots, search: Search) -> DataFrame:
         shards=f"ceil(count_if(NOT is_query) * {load} / {search.shard_values})",
         blocks=f"ceil(count_if(is_query) * {load} / {search.block_values})",
     )
-    paired = lookup(sized, parts.where("shards > 0 AND blocks > 0"), "dimensions", how="inner").selectExpr(
-        "*", "explode(sequence(0, IF(is_query, shards, blocks) - 1)) AS other"
+    lanes = f"greatest(least(shards, {search.lane_shards}), ceil(shards / {search.lane_shards}))"
+    laid_out = derive(parts.where("shards > 0 AND blocks > 0"), lanes=lanes)
+    paired = lookup(sized, laid_out, "dimensions", how="inner").selectExpr(
+        "*", "explode(sequence(0, IF(is_query, lanes, blocks) - 1)) AS other"
     )
-    shard, block = "IF(is_query, other, pmod(row_hash, shards))", "IF(is_query, pmod(row_hash, blocks), other)"
+    lane, block = "IF(is_query, other, pmod(row_hash, shards) % lanes)", "IF(is_query, pmod(row_hash, blocks), other)"
     return paired.selectExpr(
-        f"struct(dimensions, {shard} AS shard, {block} AS block) AS tile",
-        *"is_query vec_id row_hash vector permutation".split(),
+        f"struct(dimensions, {lane} AS lane, {block} AS block) AS tile",
+        "IF(is_query, -1, pmod(row_hash, shards)) AS shard",
+        *"vec_id row_hash vector permutation".split(),
     )
 
 
@@ -150,6 +162,7 @@ class _Shard:
     """Some entries in order of their ids, ready to be searched."""
 
     def __init__(self, entries: pa.Table, pivots: Pivots, miss_risk: float) -> None:
+        self.ids = entries["vec_id"].combine_chunks()
         self.vectors, self.exponents = scaled_matrix(entries["vector"].combine_chunks())
         self.singles = self.vectors.astype(np.float32)
         self.norms = np.ldexp(np.linalg.norm(self.vectors, axis=1), self.exponents)
@@ -160,19 +173,21 @@ class _Shard:
         """Inner products that are summed in one order for every row, so that equal vectors tie."""
         return np.ldexp((self.vectors[rows] * query).sum(axis=1), self.exponents[rows])
 
-    def nearest(self, query: np.ndarray, permutation: np.ndarray, count: int) -> np.ndarray:
-        """The best ``count`` rows, best first."""
-        rows = self._finalists(self._candidates(query, permutation, count), query, count)
-        return rows[np.argsort(-self.scores(rows, query), kind="stable")[:count]]
+    def nearest(self, query: np.ndarray, permutation: np.ndarray, count: int, bar: float) -> tuple[np.ndarray, ...]:
+        """The best ``count`` rows and their scores, best first. Those that score less than ``bar`` may be missing."""
+        rows = self._finalists(self._candidates(query, permutation, count, bar), query, count)
+        scores = self.scores(rows, query)
+        best = np.argsort(-scores, kind="stable")[:count]
+        return rows[best], scores[best]
 
-    def _candidates(self, query: np.ndarray, permutation: np.ndarray, count: int) -> np.ndarray:
-        """The rows that rank best by footrule distance, and all others that may plausibly reach the bar of those."""
+    def _candidates(self, query: np.ndarray, permutation: np.ndarray, count: int, bar: float) -> np.ndarray:
+        """The rows that rank best by footrule distance, and all others that may plausibly reach their bar and ``bar``."""
         scouts = SCOUTS_PER_NEIGHBOUR * count
         if self.files.size <= scouts:
             return np.arange(self.files.size)
         promise = self.cosines.take(self.files.footrule(permutation)) * self.norms * np.linalg.norm(query)
         last_scout = np.partition(promise, -scouts)[-scouts]
-        bar = np.partition(self.scores(np.flatnonzero(promise >= last_scout), query), -count)[-count]
+        bar = max(bar, np.partition(self.scores(np.flatnonzero(promise >= last_scout), query), -count)[-count])
         return np.flatnonzero(promise >= min(bar, last_scout))
 
     def _finalists(self, rows: np.ndarray, query: np.ndarray, count: int) -> np.ndarray:
@@ -186,22 +201,72 @@ class _Shard:
         return rows[np.ldexp(products + rounding, exponents) >= bar]
 
 
-@np.errstate(over="ignore")
-def _search_tile(tile: pa.Table, pivots: Pivots, search: Search) -> dict:
-    queries, entries = tile.filter(tile["is_query"]), tile.filter(pc.invert(tile["is_query"])).sort_by("vec_id")
-    shard, ids = _Shard(entries, pivots, search.miss_risk), entries["vec_id"].combine_chunks()
-    entry_ids, own_ids = (pc.index_in(side["vec_id"], ids).fill_null(-1).to_numpy() for side in (entries, queries))
-    vectors, exponents = scaled_matrix(queries["vector"].combine_chunks())
-    rows_per_id, found, scores = Counter(entry_ids.tolist()), [], []
-    for query, exponent, permutation, own in zip(vectors, exponents, _permutations(queries), own_ids):
-        skipped = own if search.skip_own else -1
-        rows = shard.nearest(query, permutation, search.neighbours + rows_per_id[skipped])
-        found.append(rows[entry_ids[rows] != skipped][: search.neighbours])
-        scores.append(np.ldexp(shard.scores(found[-1], query), exponent))
-    lengths = np.array([len(rows) for rows in found])
-    return {
-        "query_id": queries["vec_id"],
-        "query_hash": queries["row_hash"],
-        "found": as_lists(ids.take(np.concatenate(found)), lengths),
-        "scores": as_lists(np.concatenate(scores), lengths),
-    }
+class _Block:
+    """Some queries, and the ``leaders`` of each among the shards so far, by query and best first."""
+
+    def __init__(self, queries: pa.Table, search: Search) -> None:
+        self.queries, self.search = queries.select(["vec_id", "row_hash"]), search
+        self.vectors, self.exponents = scaled_matrix(queries["vector"].combine_chunks())
+        self.permutations = _permutations(queries)
+        self.leaders = pa.table({"query": np.empty(0, np.int64), "score": np.empty(0), "vec_id": queries["vec_id"][:0]})
+        self.lengths, self.bars = np.zeros(len(queries), np.int64), np.full(len(queries), -np.inf)
+
+    @np.errstate(over="ignore")
+    def meet(self, entries: pa.Table, pivots: Pivots) -> None:
+        """Search one more shard."""
+        shard = _Shard(entries.sort_by("vec_id"), pivots, self.search.miss_risk)
+        sides = shard.ids, self.queries["vec_id"]
+        entry_ids, own_ids = (pc.index_in(ids, shard.ids).fill_null(-1).to_numpy() for ids in sides)
+        rows_per_id, found = Counter(entry_ids.tolist()), []
+        for query, permutation, own, bar in zip(self.vectors, self.permutations, own_ids, self.bars):
+            skipped = own if self.search.skip_own else -1
+            rows, scores = shard.nearest(query, permutation, self.search.neighbours + rows_per_id[skipped], bar)
+            others = entry_ids[rows] != skipped
+            found.append((rows[others], scores[others]))
+        askers = owners(np.array([len(rows) for rows, _ in found]))
+        rows, scores = map(np.concatenate, zip(*found))
+        self._admit(pa.table({"query": askers, "score": scores, "vec_id": shard.ids.take(rows)}))
+
+    def _admit(self, challengers: pa.Table) -> None:
+        order = [("query", "ascending"), ("score", "descending"), ("vec_id", "ascending")]
+        ranked = pa.concat_tables([self.leaders, challengers]).sort_by(order)
+        counts = np.bincount(ranked["query"].to_numpy(), minlength=len(self.queries))
+        self.lengths = np.minimum(counts, self.search.neighbours)
+        self.leaders = ranked.take(ranges(boundaries(counts)[:-1], self.lengths))
+        full = self.lengths == self.search.neighbours
+        self.bars[full] = self.leaders["score"].to_numpy()[np.cumsum(self.lengths)[full] - 1]
+
+    @np.errstate(over="ignore")
+    def results(self) -> dict:
+        """Each query with its leaders, scored at its original scale."""
+        scores = np.ldexp(self.leaders["score"].to_numpy(), np.repeat(self.exponents, self.lengths))
+        return {
+            "query_id": self.queries["vec_id"].combine_chunks(),
+            "query_hash": self.queries["row_hash"].combine_chunks(),
+            "found": as_lists(self.leaders["vec_id"].combine_chunks(), self.lengths),
+            "scores": as_lists(scores, self.lengths),
+        }
+
+
+def _whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], int, pa.Table]]:
+    """The tile, the number and the rows of one shard after another, from batches in that order."""
+
+    def pieces() -> Iterator[tuple[list[int], pa.RecordBatch]]:
+        for batch in filter(len, batches):
+            keys = np.column_stack([field.to_numpy() for field in (*batch["tile"].flatten(), batch["shard"])])
+            cuts = np.flatnonzero(np.diff(keys, axis=0).any(axis=1)) + 1
+            yield from ((keys[start].tolist(), batch[start:stop]) for start, stop in pairwise([0, *cuts, len(batch)]))
+
+    for (*tile, shard), parts in groupby(pieces(), itemgetter(0)):
+        yield tile, shard, pa.Table.from_batches(rows for _, rows in parts)
+
+
+def _search_tiles(batches: Iterator[pa.RecordBatch], pivots: Pivots, search: Search) -> Iterator[dict]:
+    for _, shards in groupby(_whole_shards(batches), itemgetter(0)):
+        _, first, queries = next(shards)
+        # Hashing may leave a small block without queries.
+        if first < 0:
+            block = _Block(queries, search)
+            for *_, entries in shards:
+                block.meet(entries, pivots)
+            yield block.results()

@@ -2,7 +2,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from ballast.llm.nearest_neighbours import PermutationIndex, Search
+from ballast.llm.nearest_neighbours import PermutationIndex, Search, _tiles
 from ballast.llm.pivots import InvertedFiles, Pivots, plausible_cosines
 from ballast.llm.queries import nearest_neighbours
 from tests.llm.samples import with_clashing_columns
@@ -76,6 +76,33 @@ def test_without_risk_the_search_is_brute_force_with_ties_in_any_tiles_and_measu
     assert index.recall(queries, careless) == share_found(values(index.search(queries, careless), RESULT), exact)
 
 
+def test_lanes_of_many_shards_keep_recall_ties_and_ids_of_any_type(spark):
+    vectors = np.random.default_rng(6).integers(-4, 5, (9_000, 32)).astype(float)
+    rows, ids = embeddings(spark, vectors), np.arange(len(vectors))
+    named = rows.selectExpr("lpad(vec_id, 4, '0') AS vec_id", "embedding")
+    index, queries, exact = PermutationIndex.build(named), named.where("vec_id < 60"), brute_force(ids, vectors, ids[:60])
+
+    def found(**settings):
+        result = index.search(queries, Search(shard_values=160_000, block_values=4_000, lane_shards=3, **settings))
+        return [(int(query), rank, int(row), score) for query, rank, row, score in values(result, RESULT)]
+
+    assert found(miss_risk=0) == exact and share_found(found(), exact) >= 0.95
+
+
+def test_blocks_and_shards_that_hashing_leaves_empty_do_no_harm(spark):
+    vectors = np.random.default_rng(7).standard_normal((9, 4))
+    rows, ids = embeddings(spark, vectors), np.arange(len(vectors))
+    found = PermutationIndex.build(rows, Pivots(16, 4)).search(rows, Search(shard_values=8, block_values=8))
+    assert values(found, RESULT) == brute_force(ids, vectors, ids)
+
+
+@pytest.mark.parametrize(("shards", "copies"), [(3, 3), (16, 16), (17, 16), (256, 16), (257, 17), (3_200, 200)])
+def test_a_query_is_shuffled_once_per_lane_without_a_jump_at_any_size(spark, shards, copies):
+    columns = "id AS vec_id", "id = 0 AS is_query", "array(1D) AS vector", "array(0S) AS permutation"
+    tiles = _tiles(spark.range(shards + 1).selectExpr(*columns), Pivots(1, 1), Search(shard_values=2))
+    assert tuple(tiles.selectExpr("count_if(shard < 0)", "count_if(shard >= 0)").first()) == (copies, shards)
+
+
 def test_products_that_differ_in_their_last_digits_keep_their_order(spark):
     random = np.random.default_rng(5)
     vectors = random.standard_normal(64) * (1 + 2e-16 * random.integers(-4, 5, (400, 64)))
