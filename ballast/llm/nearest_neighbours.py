@@ -186,8 +186,11 @@ class _Shard:
         if self.files.size <= scouts:
             return np.arange(self.files.size)
         promise = self.cosines.take(self.files.footrule(permutation)) * self.norms * np.linalg.norm(query)
-        last_scout = np.partition(promise, -scouts)[-scouts]
-        bar = max(bar, np.partition(self.scores(np.flatnonzero(promise >= last_scout), query), -count)[-count])
+        # Each of as many stripes as there are scouts has a row that reaches this floor, so no scout lies below it.
+        floor = promise[len(promise) % scouts :].reshape(scouts, -1).max(axis=1).min()
+        ahead = np.flatnonzero(promise >= floor)
+        last_scout = np.partition(promise[ahead], -scouts)[-scouts]
+        bar = max(bar, np.partition(self.scores(ahead[promise[ahead] >= last_scout], query), -count)[-count])
         return np.flatnonzero(promise >= min(bar, last_scout))
 
     def _finalists(self, rows: np.ndarray, query: np.ndarray, count: int) -> np.ndarray:

@@ -42,14 +42,21 @@ class Pivots:
         return self.prefix * (self.prefix + 1)
 
     def permutations(self, vectors: np.ndarray) -> np.ndarray:
-        """For each vector, the numbers of the pivots at the smallest angles from it, nearest first."""
+        """For each vector, the numbers of the pivots at the smallest angles from it, nearest first.
+
+        A cosine and its pivot's number are packed into one integer, since those sort much faster than pairs do. With
+        4,096 pivots, cosines are told apart to 4e-6, and ties go to the lower number.
+        """
         directions = _directions(self, max(vectors.shape[1], 2))[: vectors.shape[1]]
-        lists = np.empty((len(vectors), self.prefix), np.int16)
+        stretched = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True) * -(2.0**30)).astype(np.float32)
+        numbers, lists = np.arange(self.count, dtype=np.int32), np.empty((len(vectors), self.prefix), np.int16)
+        number_bits = 2 ** (self.count - 1).bit_length() - 1
         for start in range(0, len(vectors), STRIP_ROWS):
-            remoteness = -vectors[start : start + STRIP_ROWS].astype(np.float32) @ directions
-            nearest = np.argpartition(remoteness, self.prefix - 1)[:, : self.prefix]
-            order = np.argsort(np.take_along_axis(remoteness, nearest, 1), kind="stable")
-            lists[start : start + STRIP_ROWS] = np.take_along_axis(nearest, order, 1)
+            remoteness = (stretched[start : start + STRIP_ROWS] @ directions).astype(np.int32)
+            remoteness &= ~number_bits
+            remoteness |= numbers
+            remoteness.partition(self.prefix - 1)
+            lists[start : start + STRIP_ROWS] = np.sort(remoteness[:, : self.prefix]) & number_bits
         return lists
 
 
@@ -68,15 +75,16 @@ class InvertedFiles:
         rows, places = np.divmod(np.argsort(permutations, axis=None, kind="stable"), pivots.prefix)
         cuts = boundaries(self.lengths)[1:-1]
         # A search waits mostly for memory, so the files are kept as narrow as they can be.
-        self.rows = np.split(rows.astype(np.min_scalar_type(self.size)), cuts)
-        self.heights = np.split((pivots.prefix - places).astype(np.uint8), cuts)
+        self.row_type = np.min_scalar_type(self.size)
+        self.rows = [file.tobytes() for file in np.split(rows.astype(self.row_type), cuts)]
+        self.heights = [file.tobytes() for file in np.split((pivots.prefix - places).astype(np.uint8), cuts)]
 
     def footrule(self, permutation: np.ndarray) -> np.ndarray:
         """The distance of every row from one list, reading only the files of that list's pivots."""
         files, overlap = permutation.tolist(), np.zeros(self.size, np.uint16)
         ours = np.repeat(np.arange(self.pivots.prefix, 0, -1, dtype=np.uint8), self.lengths[permutation])
-        theirs = np.concatenate([self.heights[pivot] for pivot in files])
-        rows = np.concatenate([self.rows[pivot] for pivot in files])
+        theirs = np.frombuffer(b"".join([self.heights[pivot] for pivot in files]), np.uint8)
+        rows = np.frombuffer(b"".join([self.rows[pivot] for pivot in files]), self.row_type)
         np.add.at(overlap, rows, np.minimum(ours, theirs).astype(overlap.dtype))
         return self.pivots.greatest_distance - 2 * overlap
 

@@ -3,7 +3,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ballast.llm.nearest_neighbours import PermutationIndex, Search, _tiles
-from ballast.llm.pivots import InvertedFiles, Pivots, plausible_cosines
+from ballast.llm.pivots import InvertedFiles, Pivots, _directions, plausible_cosines
 from ballast.llm.queries import nearest_neighbours
 from tests.llm.samples import with_clashing_columns
 from tests.support import frame, values
@@ -29,6 +29,14 @@ def share_found(found, exact):
     return len({(row[0], row[2]) for row in found} & {(row[0], row[2]) for row in exact}) / len(exact)
 
 
+@pytest.mark.parametrize("pivots", [Pivots(), Pivots(40, 40), Pivots(1, 1)])
+def test_a_permutation_lists_the_nearest_pivots_in_order(pivots):
+    vectors = np.random.default_rng(8).standard_normal((70, 16)) * 1e6
+    cosines = vectors / np.linalg.norm(vectors, axis=1, keepdims=True) @ _directions(pivots, 16)
+    listed = np.take_along_axis(cosines, pivots.permutations(vectors), 1)
+    np.testing.assert_allclose(listed, -np.sort(-cosines)[:, : pivots.prefix], atol=5e-6)
+
+
 def test_inverted_files_give_the_footrule_distance_of_its_definition():
     pivots = Pivots(count=40, prefix=7)
     lists = pivots.permutations(np.random.default_rng(0).standard_normal((50, 6)))
