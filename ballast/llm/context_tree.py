@@ -8,6 +8,9 @@ The model is a table that counts every run of ``depth`` + 1 bytes, which is far
 from it. Subtrees below the last two bytes are independent and are weighed by separate tasks, and a heavy one is split
 again by a third byte. Only the nodes above those pieces, about a million at most, are fetched and broadcast.
 
+The tree is weighed once. That pass leaves each run with the eight chances that its subtree gives its bits, and the
+trunk then turns those into a code length without a shuffle.
+
 A run is a number with its predicted byte on top and older bytes below. A node is its decision (a one followed by the
 bits already coded) on top of its context, so that dropping the lowest byte gives its parent.
 """
@@ -15,7 +18,7 @@ bits already coded) on top of its context, so that dropping the lowest byte give
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -29,9 +32,9 @@ from pyspark.sql import functions as F
 
 from ballast.execution import materialize
 from ballast.functions.expressions import derive, one_of
-from ballast.llm.arrays import eight_byte_windows
+from ballast.llm.arrays import as_lists, eight_byte_windows
 from ballast.llm.frequencies import COMMON_KEYS, common_keys, count_keys, sum_per_text
-from ballast.llm.tables import map_small_groups, utf8, utf8_texts
+from ballast.llm.tables import map_blocks, map_small_groups, utf8, utf8_texts
 from ballast.operators.joins import lookup
 from ballast.operators.totals import summarize
 
@@ -41,6 +44,11 @@ EDGE = b"\xff"
 TRUNK_LEVELS = 2
 # A subtree is heavy if it holds one in this many of all runs, so at most this many are.
 HEAVY_SUBTREES = 4_096
+# About 32,000 runs go through the trunk at a time.
+CODING_BLOCK = 2**23
+
+# A row is either a run with its chances, or a subtree's evidence for a node of the trunk.
+_WEIGHED = "key long, occurrences long, chances array<double>, node long, zeros double, ones double, log_children double"
 
 
 class Evidence(NamedTuple):
@@ -114,9 +122,9 @@ class Grouping:
 
 @dataclass(frozen=True)
 class ContextTree:
-    """A fitted model. With ``fold_case``, it reads A-Z as a-z."""
+    """A fitted model, whose ``runs`` have a ``key``, ``occurrences`` and ``bits``. ``fold_case`` reads A-Z as a-z."""
 
-    counts: DataFrame
+    runs: DataFrame
     training_bytes: int
     trunk: Broadcast[Trunk]
     grouping: Grouping
@@ -131,23 +139,33 @@ class ContextTree:
         depth: int = 4,
         fold_case: bool = False,
         most_heavy: int = HEAVY_SUBTREES,
+        to_score: DataFrame | None = None,
     ) -> ContextTree:
         """Learn from every byte of all rows. A null text is empty, and repeated rows each count.
 
         Without rows, every byte costs eight bits. No task gets a subtree with one in ``most_heavy`` of all runs, only
         pieces of at most 256 ** (depth - 2) runs; this does not change the result.
+
+        Nothing is learnt from the documents ``to_score``, but their runs are coded in the same pass. Scoring texts
+        with still other runs gives the same results, at the cost of weighing the tree again.
         """
         if not TRUNK_LEVELS <= depth <= 5:
             raise ValueError(f"depth must be between {TRUNK_LEVELS} and 5")
-        texts = documents.select(utf8(text_column))
-        counts = materialize(count_keys(texts, lambda block: _runs(block, depth, fold_case)[0], "long"), "byte-runs")
-        schema = "node long, zeros double, ones double, log_children double"
+
+        def counted(texts: DataFrame) -> DataFrame:
+            return count_keys(texts.select(utf8(text_column)), lambda block: _runs(block, depth, fold_case)[0], "long")
+
+        counts = counted(documents)
+        if to_score is not None:
+            counts = counts.join(counted(to_score).select("key"), "key", "full").fillna(0)
+        counts = materialize(counts, "byte-runs")
         grouping = Grouping.suiting(counts, depth, most_heavy)
-        reports = grouping.map(counts, partial(_report_to_trunk, depth=depth), schema)
-        summed = summarize(reports, ["node"], Evidence._fields[1:]).toArrow()
+        weighed = materialize(grouping.map(counts, partial(_weigh, depth=depth), _WEIGHED), "weighed-runs")
+        summed = summarize(weighed.where("node IS NOT NULL"), ["node"], Evidence._fields[1:]).toArrow()
         evidence = Evidence(*(values.to_numpy() for values in summed.columns))
         trunk = documents.sparkSession.sparkContext.broadcast(Trunk.weighed(evidence, grouping.heavy))
-        return cls(counts, int(evidence.zeros.sum() + evidence.ones.sum()) // 8, trunk, grouping, depth, fold_case)
+        runs = materialize(_coded(weighed.where("key IS NOT NULL"), trunk, grouping), "code-lengths")
+        return cls(runs, int(evidence.zeros.sum() + evidence.ones.sum()) // 8, trunk, grouping, depth, fold_case)
 
     def score(
         self, documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", common: int = COMMON_KEYS
@@ -163,7 +181,7 @@ class ContextTree:
         sums = sum_per_text(
             utf8_texts(documents, id_column, text_column),
             partial(_runs, depth=self.depth, fold_case=self.fold_case),
-            self._code_lengths(common_keys(self.counts, self.training_bytes, common)),
+            common_keys(self.runs.where("occurrences > 0"), self.training_bytes, common).select("key", "bits"),
             lambda rare: lookup(rare, self._code_lengths(rare.select("key").distinct()), "key"),
         )
         return sums.selectExpr(
@@ -174,11 +192,14 @@ class ContextTree:
             "-bits * log10(2) AS log10_probability",
         )
 
-    def _code_lengths(self, runs: DataFrame) -> DataFrame:
-        """The ``bits`` that the last byte of each distinct ``key`` costs, whether or not it was seen in training."""
-        wanted = runs.selectExpr("key", "0L AS occurrences")
-        step = partial(_code_wanted, depth=self.depth, trunk=self.trunk)
-        return self.grouping.map(self.counts.unionByName(wanted), step, "key long, bits double")
+    def _code_lengths(self, wanted: DataFrame) -> DataFrame:
+        """The ``bits`` that the last byte of a run costs, for all known runs and each distinct ``wanted`` key."""
+        runs, unknown = self.runs, materialize(wanted.join(self.runs, "key", "left_anti"), "unknown-runs")
+        if not unknown.isEmpty():
+            counts = runs.where("occurrences > 0").drop("bits").unionByName(derive(unknown, occurrences="0L"))
+            weighed = self.grouping.map(counts, partial(_weigh, depth=self.depth), _WEIGHED)
+            runs = runs.unionByName(_coded(weighed.where("occurrences = 0"), self.trunk, self.grouping))
+        return runs.select("key", "bits")
 
 
 def _runs(texts: pa.Array, depth: int, fold_case: bool) -> tuple[pa.Array, np.ndarray]:
@@ -235,8 +256,8 @@ def _is_heavy(runs: pa.Table) -> bool:
     return runs["subtree"][0]["is_heavy"].as_py()
 
 
-def _decisions(runs: pa.Table, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray, list[Level], Evidence]]:
-    """For each of the eight bits: its value and leaf in every run, the subtrees' levels, and the trunk's evidence."""
+def _decisions(runs: pa.Table, depth: int) -> Iterator[tuple[np.ndarray, list[Level], Evidence]]:
+    """For each of the eight bits, lowest first: its leaf in every run, the subtrees' levels, and the trunk's evidence."""
     keys, occurrences = runs["key"].to_numpy(), runs["occurrences"].to_numpy()
     marked_byte, context = keys >> 8 * depth | 256, keys & 256**depth - 1
     own_levels = depth + 1 - TRUNK_LEVELS - _is_heavy(runs)
@@ -245,23 +266,35 @@ def _decisions(runs: pa.Table, depth: int) -> Iterator[tuple[np.ndarray, np.ndar
         leaves, leaf = np.unique(marked_byte >> remaining + 1 << 8 * depth | context, return_inverse=True)
         zeros, ones = np.bincount(leaf, occurrences * (1 - bit)), np.bincount(leaf, occurrences * bit)
         # A leaf has no children to be weighed against, so its own estimate stands in for them.
-        yield bit, leaf, *_climb(Evidence(leaves, zeros, ones, _log_estimate(zeros, ones)), own_levels)
-
-
-def _report_to_trunk(runs: pa.Table, depth: int) -> dict:
-    reports = [evidence for *_, evidence in _decisions(runs, depth)]
-    return Evidence(*map(np.concatenate, zip(*reports)))._asdict()
-
-
-def _code_wanted(runs: pa.Table, depth: int, trunk: Broadcast[Trunk]) -> dict:
-    """Code the runs that come without occurrences. They add empty nodes, which change no weight."""
-    wanted = np.flatnonzero(runs["occurrences"].to_numpy() == 0)
-    bits = np.zeros(len(wanted))
-    for bit, leaf, levels, evidence in _decisions(runs, depth) if len(wanted) else ():
-        place, chance = _mix(levels, leaf[wanted], levels[0].estimate[leaf[wanted]])
-        node = evidence.node[place]
-        if _is_heavy(runs):
-            node, chance = _mix([trunk.value.fork_level], np.searchsorted(trunk.value.forks, node), chance)
-        _, chance = _mix(trunk.value.levels, node, chance)
-        bits -= np.log2(np.where(bit[wanted], chance, 1 - chance))
-    return {"key": runs["key"].take(wanted), "bits": bits}
+        yield leaf, *_climb(Evidence(leaves, zeros, ones, _log_estimate(zeros, ones)), own_levels)
+
+
+def _weigh(runs: pa.Table, depth: int) -> dict:
+    """Rows as in ``_WEIGHED``. Runs without occurrences add empty nodes, which change no weight."""
+    chances, reports = [], []
+    for leaf, levels, evidence in _decisions(runs, depth):
+        chances.append(_mix(levels, leaf, levels[0].estimate[leaf])[1])
+        reports.append(evidence)
+    per_run = as_lists(np.column_stack(chances).reshape(-1), np.full(len(runs), 8))
+    for_trunk = pa.table(Evidence(*map(np.concatenate, zip(*reports)))._asdict())
+    with_chances = runs.select(["key", "occurrences"]).append_column("chances", per_run)
+    both = pa.concat_tables([with_chances, for_trunk], promote_options="default")
+    return dict(zip(both.column_names, both.columns))
+
+
+def _coded(weighed: DataFrame, trunk: Broadcast[Trunk], grouping: Grouping) -> DataFrame:
+    """Carry the runs' ``chances`` up through the trunk, and add up the ``bits`` that they cost."""
+
+    def code(runs: pa.RecordBatch) -> Iterator[dict]:
+        byte, subtree = np.divmod(runs["key"].to_numpy() >> 8 * (grouping.depth - TRUNK_LEVELS), 256**TRUNK_LEVELS)
+        heavy, bits = np.isin(subtree, grouping.heavy), np.zeros(len(runs))
+        forks, fork_level, levels = trunk.value
+        for remaining, chance in enumerate(runs["chances"].flatten().to_numpy().reshape(-1, 8).T.copy()):
+            top = (byte | 256) >> remaining + 1 << 8 * TRUNK_LEVELS | subtree
+            _, chance[heavy] = _mix([fork_level], np.searchsorted(forks, top[heavy]), chance[heavy])
+            _, chance = _mix(levels, top >> 8, chance)
+            bits -= np.log2(np.where(byte >> remaining & 1, chance, 1 - chance))
+        yield {"key": runs["key"], "occurrences": runs["occurrences"], "bits": bits}
+
+    runs = weighed.select("key", "occurrences", "chances")
+    return map_blocks(runs, code, "key long, occurrences long, bits double", "chances", CODING_BLOCK)

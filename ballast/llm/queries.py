@@ -121,7 +121,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a context tree and a word baseline; every seventh is held out of both."""
     texts = identified_texts(_documents(spark, data_dir), "doc_id", "text")
     held_out = in_fold("doc_id.doc_id", 7, 2)
-    baseline, tree = WordBaseline.fit(texts.where(~held_out)), ContextTree.fit(texts.where(~held_out), fold_case=True)
+    baseline = WordBaseline.fit(texts.where(~held_out))
+    tree = ContextTree.fit(texts.where(~held_out), fold_case=True, to_score=texts.where(held_out))
     by_words = baseline.score(texts).withColumnRenamed("log10_probability", "base_score").dropDuplicates(["doc_id"])
     return lookup(tree.score(texts), by_words, "doc_id").select(
         "doc_id.doc_id",

@@ -4,7 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from ballast.llm.context_tree import ContextTree
+from ballast.llm.context_tree import ContextTree, Grouping
 from ballast.llm.queries import language_model_scores
 from ballast.llm.statements import WORD_BASELINE_SCORES
 from ballast.llm.word_baseline import WordBaseline
@@ -54,6 +54,14 @@ def test_code_lengths_match_the_textbook_recursion_whichever_subtrees_are_split(
     np.testing.assert_allclose(scored, sorted(2 * expected), rtol=1e-8)
 
 
+def test_texts_announced_at_fitting_teach_nothing_and_are_scored_without_weighing_again(spark, monkeypatch):
+    announced = documents(spark, ODD_TEXTS)
+    tree = ContextTree.fit(documents(spark, TRAINING), most_heavy=15, to_score=announced)
+    monkeypatch.setattr(Grouping, "map", None)
+    expected = [code_length(text, TRAINING, 4) for text in ODD_TEXTS]
+    np.testing.assert_allclose(values(tree.score(announced, common=60), "bits", by="doc_id"), expected, rtol=1e-8)
+
+
 def test_an_untrained_tree_spends_eight_bits_a_byte_on_a_text_of_any_length(spark):
     tree = ContextTree.fit(documents(spark, []))
     assert values(tree.score(documents(spark, [None, "é" * 1_500_000])), "bits_per_byte") == pytest.approx([8, 8])
