@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from ballast.exposures.slices import LOADING_DAYS
 from ballast.functions.expressions import derive
 from ballast.functions.months import month_of
+from ballast.operators.exact_totals import repeatable_sums
 from ballast.operators.totals import summarize
 from ballast.streaming.versions import Versions
 
@@ -21,13 +22,16 @@ _SCHEMA = """
 
 
 def control_totals(exposures: DataFrame) -> DataFrame:
-    """Rows, late rows and sums per month, entity and portfolio, over a table or a stream."""
+    """Rows, late rows and sums per month, entity and portfolio, over a table or a stream.
+
+    The sums are exact, so they do not depend on the order of arrival or on where micro-batches were cut.
+    """
     return summarize(
         derive(exposures, report_month=month_of("as_of")),
         ["report_month", "entity", "portfolio"],
-        ["amount", "rwa"],
         row_count="count(*)",
         late_rows=f"count_if(datediff(CAST(loaded_at AS DATE), report_month) > {LOADING_DAYS})",
+        **repeatable_sums(["amount", "rwa"]),
     )
 
 

@@ -27,6 +27,13 @@ def record(month, **fields):
     return {"application_id": "A", "account_no": "1", "month_end": date(2010, month, 31)} | fields
 
 
+def test_running_totals_keep_a_cent_between_large_amounts_across_restarts(spark, tmp_path, deliver):
+    for amounts in ([9e15, 0.01], [-9e15, 0.02]):
+        slices = ({"as_of": datetime(2014, 6, 30), "amount": amount} for amount in amounts)
+        deliver(control_totals.track_control_totals, "exposures", *slices)
+    assert values(control_totals.current_totals(spark, str(tmp_path)), "row_count amount rwa") == [(4, 0.03, None)]
+
+
 def test_a_batch_that_is_replayed_after_a_crash_counts_once(spark, tmp_path, deliver, monkeypatch):
     on_time = {"entity": "E", "as_of": datetime(2014, 6, 30), "loaded_at": datetime(2014, 7, 2, 23), "amount": 1.0}
     track, publish = control_totals.track_control_totals, Versions.publish
