@@ -120,13 +120,16 @@ class Batch:
         """Replace this month of ``table`` and return it as stored."""
         return self.store.write(table, self.month, df, partition_by)
 
-    def write_fact(self, table: str, df: DataFrame, position: str, accounts: DataFrame | None = None) -> DataFrame:
+    def write_fact(
+        self, table: str, df: DataFrame, position: str, accounts: DataFrame | None = None, key: Sequence[str] = ()
+    ) -> DataFrame:
         """As ``write``, in buckets by account if the batch has any. ``position`` is a column that numbers the rows.
 
-        Where accounts repeat, ``accounts`` is a table that is cheap to read and has about the same ones.
+        Where accounts repeat, ``accounts`` is a table that is cheap to read and has about the same ones. Without
+        buckets by account, a fact that is partitioned by its unique ``key`` is stored that way.
         """
         if not self.buckets:
-            return self.write(table, df)
+            return self.store.write_by_row_key(table, self.month, df, key) if key else self.write(table, df)
         by_account = "account_id", self.buckets
         layout = BucketLayout(*by_account) if accounts is None else BucketLayout.suiting(accounts, *by_account)
         return self.store.write_in_buckets(table, self.month, df, layout, position)
@@ -139,9 +142,11 @@ class Batch:
 
         concurrently(self.spark, *(partial(take, name) for name in names))
 
-    def export(self, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def export(
+        self, table: str, df: DataFrame, partition_by: Sequence[str] = (), compression: str | None = None
+    ) -> None:
         """Replace this month's CSV export of ``table``."""
-        self.store.export(table, self.month, df, partition_by)
+        self.store.export(table, self.month, df, partition_by, compression)
 
     def publish(self, table: str, df: DataFrame) -> DataFrame:
         """Store this month of ``table``, export the stored rows as CSV, and return them."""

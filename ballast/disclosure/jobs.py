@@ -49,7 +49,8 @@ def reconcile_cva(batch: Batch) -> DataFrame:
 
 def _derive_fact(batch: Batch, whole: bool = False) -> DataFrame:
     fact = batch.stored_or(EXPOSURE_FACT, build_exposure_fact) if whole else exposure_fact(batch)
-    return spread_risk.spread_risk_fact(fact, batch["exposure_details"], batch["loans"], batch.month, whole)
+    partitioned = batch.store.by_row_key(EXPOSURE_FACT, batch.month) or fact
+    return spread_risk.spread_risk_fact(partitioned, batch["exposure_details"], batch["loans"], batch.month)
 
 
 def build_spread_risk_fact(batch: Batch) -> DataFrame:

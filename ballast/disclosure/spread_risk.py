@@ -10,8 +10,8 @@ from ballast.codes import FINANCIAL_PORTFOLIOS, IN_PART_B, OFF_BALANCE_PORTFOLIO
 from ballast.execution import on_narrow_rows, split_generated_code
 from ballast.exposures.fact import FACT_KEY
 from ballast.functions.expressions import derive, first_match, literal, map_values, one_of
-from ballast.operators.joins import lookup
-from ballast.operators.ranking import first_row_per_key, hash_led, lowest_per_key
+from ballast.operators.joins import PLAIN, Lookups, NarrowLookups
+from ballast.operators.ranking import first_row_per_key, lowest_per_key
 
 INVESTMENT_GRADE = ("AAA", "AA+", "AA", "AA-", "A+", "A", "A-", "BBB+", "BBB", "BBB-")
 CENTRAL_BANK_SUBTYPES = ("31", "32", "33")
@@ -47,14 +47,12 @@ def pre_mitigation_exposure(fact: DataFrame) -> DataFrame:
     )
     # A row that has to stay forms a group of its own.
     own_row = "IF(origin = 'SYSTEM', NULL, row_id)"
-    kept = first_row_per_key(
-        sided, hash_led(["account_id", "orig_portfolio", "side", own_row, "source", "slot"]), "row_id"
-    )
+    kept = first_row_per_key(sided, ["account_id", "orig_portfolio", "side", own_row, "source", "slot"], "row_id")
     exposure = "CASE side WHEN 'ON' THEN orig_amount WHEN 'OFF' THEN orig_amount * ccf / 100 END"
     return derive(kept, exposure=exposure)
 
 
-def resolve_maturity(rows: DataFrame, details: DataFrame, loans: DataFrame) -> DataFrame:
+def resolve_maturity(rows: DataFrame, details: DataFrame, loans: DataFrame, lookups: Lookups = PLAIN) -> DataFrame:
     """Set ``maturity`` to the latest date of the account, facility, branch deal or card, named in ``maturity_source``.
 
     A ``maturity`` that rows already have is the branch's. Ties go to the first in that order.
@@ -68,9 +66,9 @@ def resolve_maturity(rows: DataFrame, details: DataFrame, loans: DataFrame) -> D
     )
     dated = (
         derive(rows, branch_maturity="maturity" if "maturity" in rows.columns else "date(NULL)")
-        .transform(lookup, accounts, ["account_id", "orig_portfolio"])
-        .transform(lookup, facilities, "facility_id")
-        .transform(lookup, cards, {"deal_ref": "account_no"})
+        .transform(lookups.add, accounts, ["account_id", "orig_portfolio"])
+        .transform(lookups.add, facilities, "facility_id")
+        .transform(lookups.add, cards, {"deal_ref": "account_no"})
     )
     candidates = {f"{source.lower()}_maturity": source for source in ("ACCOUNT", "FACILITY", "BRANCH", "CARD")}
     latest = derive(dated, maturity=f"greatest({', '.join(candidates)})")
@@ -108,20 +106,17 @@ def residual_maturity(dated: DataFrame, day: date) -> DataFrame:
     return derive(derive(dated, rule=first_match(rules, otherwise="'ON_DEMAND'")), years=years)
 
 
-def spread_risk_fact(
-    fact: DataFrame, details: DataFrame, loans: DataFrame, day: date, whole: bool = False
-) -> DataFrame:
+def spread_risk_fact(fact: DataFrame, details: DataFrame, loans: DataFrame, day: date) -> DataFrame:
     """The exposure fact before mitigation, with maturity, sector and quality.
 
-    Where the ``whole`` width of a stored fact is wanted, only the columns that the dates need go through the shuffles.
+    Slices and dates are found from a few columns each. The other columns are shuffled once, by the fact's key, or not
+    at all if the fact is partitioned by it already.
     """
+    lookups = NarrowLookups(fact, FACT_KEY)
 
     def unslice_and_date(rows: DataFrame) -> DataFrame:
-        return resolve_maturity(pre_mitigation_exposure(rows), details, loans)
+        return resolve_maturity(pre_mitigation_exposure(rows), details, loans, lookups)
 
-    if whole:
-        reads = "consolidated account_id facility_id deal_ref orig_portfolio portfolio orig_amount ccf".split()
-        dated = on_narrow_rows(fact.where("consolidated"), unslice_and_date, FACT_KEY, reads, updates=["maturity"])
-    else:
-        dated = unslice_and_date(fact)
+    reads = "consolidated account_id orig_portfolio portfolio orig_amount ccf".split()
+    dated = on_narrow_rows(fact.where("consolidated"), unslice_and_date, FACT_KEY, reads, updates=["maturity"])
     return residual_maturity(sector_and_quality(split_generated_code(dated)), day)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -17,6 +18,8 @@ from ballast.session import scratch_folder
 ROW_GROUP_BYTES = 128 * 2**20
 # Below this, one task is done sooner than a shuffle.
 TRIVIAL_BYTES = 2 * 2**20
+# So many rows of a wide fact, about a kilobyte each, are sorted without spilling.
+PARTITION_ROWS = 2**17
 
 
 def materialize(df: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
@@ -57,6 +60,21 @@ def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(cores, key) if too_few else scan
 
 
+def partitions_for(rows: DataFrame) -> int:
+    """The number of partitions, at least one per core, for a table whose ``rows`` are cheap to count."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / PARTITION_ROWS))
+
+
+def on_packed_rows(rows: DataFrame, step: Callable[[DataFrame], DataFrame], uses: Sequence[str]) -> DataFrame:
+    """The same rows as ``step(rows)``, with all but the columns that it ``uses`` in one struct meanwhile.
+
+    A join copies a struct as one block of bytes, which is much quicker than column by column.
+    """
+    others = ", ".join(name for name in rows.columns if name not in uses)
+    results = step(rows.selectExpr(*uses, f"struct({others}) AS _packed")).selectExpr("* EXCEPT (_packed)", "_packed.*")
+    return results.selectExpr(*dict.fromkeys([*rows.columns, *results.columns]))
+
+
 def on_narrow_rows(
     rows: DataFrame,
     step: Callable[[DataFrame], DataFrame],

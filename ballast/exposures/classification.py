@@ -6,9 +6,8 @@ from itertools import chain
 
 from pyspark.sql import DataFrame
 
-from ballast.execution import split_generated_code
 from ballast.functions.expressions import derive, first_match, holds, map_values, one_of, recode
-from ballast.operators.joins import flag_listed
+from ballast.operators.joins import PLAIN, Lookups, flag_listed
 from ballast.sources.inputs import side_list
 
 # The portfolios of the capital adequacy return, by regulatory asset class.
@@ -87,11 +86,11 @@ def assign_asset_class(rows: DataFrame) -> DataFrame:
     return derive(rows, known=_KNOWN_PORTFOLIO, asset_class=map_values("portfolio", ASSET_CLASSES, by_collateral))
 
 
-def assign_business_unit(rows: DataFrame, side_lists: DataFrame) -> DataFrame:
+def assign_business_unit(rows: DataFrame, side_lists: DataFrame, lookups: Lookups = PLAIN) -> DataFrame:
     """Add the ``unit`` that carries each exposure, and whether its facility is a listed ``real_estate`` one."""
     refined = first_match(_UNIT_REFINEMENTS, otherwise="source_unit")
     fallback = first_match(_UNIT_FALLBACKS, otherwise="'CORP'")
-    listed = flag_listed(split_generated_code(rows), side_list(side_lists, "REALEST"), "facility_id", "real_estate")
+    listed = flag_listed(lookups.split(rows), side_list(side_lists, "REALEST"), "facility_id", "real_estate", lookups)
     return derive(listed, unit=first_match(_UNIT_OVERRIDES, f"IF(source_unit IS NULL, {fallback}, {refined})"))
 
 

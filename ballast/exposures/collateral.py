@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from ballast.functions.cells import text
 from ballast.functions.expressions import derive, one_of, sum_present
-from ballast.operators.joins import lookup
+from ballast.operators.joins import PLAIN, Lookups, lookup
 from ballast.operators.ranking import lowest_per_key
 from ballast.operators.totals import conditional_sums, summarize
 from ballast.sources.inputs import side_list
@@ -64,13 +64,17 @@ def attach_guarantors(slices: DataFrame, collateral: DataFrame) -> DataFrame:
     return lookup(slices, guarantors, CHARGE_KEY, null_safe=CHARGE_KEY[1:])
 
 
-def attach_lead_guarantor(rows: DataFrame, collateral: DataFrame, about: DataFrame) -> DataFrame:
+def attach_lead_guarantor(
+    rows: DataFrame, collateral: DataFrame, about: DataFrame, lookups: Lookups = PLAIN
+) -> DataFrame:
     """Add the one ``guarantor_id`` that counts for rating, the lowest, and what ``about`` has on that subject."""
     leads = summarize(collateral.where("guarantor_id IS NOT NULL"), CHARGE_KEY, guarantor_id="min(guarantor_id)")
-    return lookup(rows, lookup(leads, about, {"guarantor_id": "subject_id"}), CHARGE_KEY, null_safe=CHARGE_KEY[1:])
+    return lookups.add(rows, lookup(leads, about, {"guarantor_id": "subject_id"}), CHARGE_KEY, null_safe=CHARGE_KEY[1:])
 
 
-def attach_issuing_bank(rows: DataFrame, side_lists: DataFrame, about: DataFrame | None = None) -> DataFrame:
+def attach_issuing_bank(
+    rows: DataFrame, side_lists: DataFrame, about: DataFrame | None = None, lookups: Lookups = PLAIN
+) -> DataFrame:
     """Find ``issuing_bank_id`` by name for the mainland subsidiary, whose system holds no bank ids.
 
     An id that a row already has is kept. What ``about`` has on the bank's ``subject_id`` is added in the same join.
@@ -81,5 +85,5 @@ def attach_issuing_bank(rows: DataFrame, side_lists: DataFrame, about: DataFrame
         banks = lookup(banks, about, "subject_id").unionByName(derive(about, _known_as="'id ' || subject_id"))
     own = "issuing_bank_id" if "issuing_bank_id" in rows.columns else "NULL"
     known_as = f"coalesce('id ' || {own}, IF(entity = 'MAINLAND', 'name ' || trim(customer_name), NULL))"
-    found = lookup(derive(rows, _known_as=known_as), banks.withColumnRenamed("subject_id", "_bank_id"), "_known_as")
-    return derive(found, issuing_bank_id=f"coalesce({own}, _bank_id)").drop("_known_as", "_bank_id")
+    found = lookups.add(rows, banks.withColumnRenamed("subject_id", "_bank_id"), "_known_as", _known_as=known_as)
+    return derive(found, issuing_bank_id=f"coalesce({own}, _bank_id)").drop("_bank_id")

@@ -8,17 +8,18 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from ballast.execution import concurrently, materialize, on_narrow_rows, split_generated_code
+from ballast.execution import concurrently, materialize, on_packed_rows, split_generated_code
 from ballast.exposures import feeds, rule_sheet, scope
 from ballast.exposures.classification import assign_asset_class, assign_business_unit, flag_debt_securities
 from ballast.exposures.corrections import STANDING_CORRECTIONS, reclassify
 from ballast.exposures.ratings import assign_ratings
 from ballast.functions.expressions import derive
-from ballast.operators.joins import lookup
+from ballast.operators.joins import PLAIN, Lookups, NarrowLookups
 from ballast.operators.reshape import union_tagged
 from ballast.operators.rules import Correction
 from ballast.operators.totals import summarize
 from ballast.sources.master_scale import MasterScale
+from ballast.sources.store import COMPRESSION
 
 FACT_KEY = ("row_id", "source", "slot")
 
@@ -37,8 +38,8 @@ _DEFAULTS = {
 _SOLO_BOOK = "source = 'SYSTEM' AND entity = 'PARENT' OR source IN ('RULE', 'BRANCH') OR level = 'COMBINED'"
 
 _LOOKUP_COLUMNS = """
-    entity source_app account_id facility_id collateral_id collateral_rec collateral_rank customer_id customer_name
-    currency country orig_portfolio portfolio orig_amount rw short_term source_unit counterparty_type team deleted
+    entity source_app account_id currency country orig_portfolio portfolio orig_amount rw short_term source_unit
+    counterparty_type team deleted issuing_bank_id
 """.split()
 
 
@@ -88,14 +89,14 @@ def unite_sources(
     return scope.with_levels(united, _SOLO_BOOK)
 
 
-def allocate_original_exposure(rows: DataFrame) -> DataFrame:
+def allocate_original_exposure(rows: DataFrame, lookups: Lookups = PLAIN) -> DataFrame:
     """Share out ``orig_amount``, which repeats on each of an account's ``slices``, so that ``allocated`` adds up."""
     key = ("account_id", "orig_portfolio", "orig_amount")
     counted = rows.where("NOT deleted AND portfolio IS NOT NULL AND account_id IS NOT NULL")
     # Most accounts have a single slice, which is also the default, so only the others are joined back.
     sliced = summarize(counted, key, slices="count(*)").where("slices > 1")
     return derive(
-        lookup(rows, sliced, key, null_safe=key[1:]),
+        lookups.add(rows, sliced, key, null_safe=key[1:]),
         slices="coalesce(slices, 1)",
         allocated="orig_amount / coalesce(slices, 1)",
     )
@@ -112,18 +113,16 @@ def exposure_fact(
 ) -> DataFrame:
     """Give the united rows their business unit, rating, asset class and share of the original exposure.
 
-    The ``whole`` fact is wide, so the united rows are written once, only their keys go through the six lookups, and
-    the wide rows are shuffled a single time. A report reads a few columns and no shares. For it, the rows go straight
-    through the lookups, and Spark leaves the other columns behind.
+    The united rows are written once. Each of the six lookups reads only its own columns from there, and the rows are
+    shuffled a single time to meet all that was found. A report reads a few columns and no shares, so only the ``whole``
+    fact has those.
     """
+    stored = materialize(united, "united", COMPRESSION)
+    lookups = NarrowLookups(stored, FACT_KEY)
 
     def look_up(rows: DataFrame) -> DataFrame:
-        placed = assign_business_unit(allocate_original_exposure(rows) if whole else rows, side_lists)
-        return assign_ratings(split_generated_code(placed), collateral, ratings, side_lists, scale)
-
-    if whole:
-        stored = materialize(united, "united")
-        rated = on_narrow_rows(stored, look_up, FACT_KEY, _LOOKUP_COLUMNS, updates=["issuing_bank_id"])
-    else:
-        rated = look_up(united)
+        placed = assign_business_unit(allocate_original_exposure(rows, lookups) if whole else rows, side_lists, lookups)
+        return assign_ratings(placed, collateral, ratings, side_lists, scale, lookups)
+
+    rated = on_packed_rows(stored, look_up, [*FACT_KEY, *_LOOKUP_COLUMNS]) if whole else look_up(stored)
     return flag_debt_securities(assign_asset_class(split_generated_code(rated)))

@@ -120,7 +120,8 @@ def _derive_fact(batch: Batch, whole: bool) -> DataFrame:
 
 def build_exposure_fact(batch: Batch) -> DataFrame:
     """Build and store the month's exposure fact."""
-    return batch.write_fact(EXPOSURE_FACT, _derive_fact(batch, whole=True), "row_id", accounts=_warehouse(batch))
+    rows = _derive_fact(batch, whole=True)
+    return batch.write_fact(EXPOSURE_FACT, rows, "row_id", accounts=_warehouse(batch), key=fact.FACT_KEY)
 
 
 def exposure_fact(batch: Batch, whole: bool = False) -> DataFrame:

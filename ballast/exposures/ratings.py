@@ -7,10 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from ballast.codes import FINANCIAL_PORTFOLIOS
-from ballast.execution import split_generated_code
 from ballast.exposures.collateral import attach_issuing_bank, attach_lead_guarantor
 from ballast.functions.expressions import derive, first_match, one_of, recode
-from ballast.operators.joins import lookup
+from ballast.operators.joins import PLAIN, Lookups
 from ballast.operators.totals import summarize
 from ballast.sources.master_scale import MasterScale
 
@@ -48,7 +47,9 @@ def issuer_notches(selected: DataFrame, name: str) -> DataFrame:
     return summarize(selected.where("kind = 'ISSUER'"), ["subject_id"], **{name: f"struct({groups})"})
 
 
-def find_rating(rows: DataFrame, selected: DataFrame, backers: Sequence[str] = ()) -> DataFrame:
+def find_rating(
+    rows: DataFrame, selected: DataFrame, backers: Sequence[str] = (), lookups: Lookups = PLAIN
+) -> DataFrame:
     """Add the first ``notch`` found and its ``basis``: the account's as a bond, the customer's, or a backer's.
 
     For each of ``backers``, in order of precedence, ``rows`` holds the ``issuer_notches`` in ``_<backer>``. An issuer's
@@ -56,8 +57,8 @@ def find_rating(rows: DataFrame, selected: DataFrame, backers: Sequence[str] = (
     """
     # Grouped by the join key alone, so that Spark drops the join for a caller who reads no rating.
     bonds = summarize(selected.where("kind = 'BOND'"), ["subject_id"], _BOND="max(notch)")
-    found = lookup(rows, bonds, {"account_id": "subject_id"})
-    found = lookup(found, issuer_notches(selected, "_CUSTOMER"), {"customer_id": "subject_id"})
+    found = lookups.add(rows, bonds, {"account_id": "subject_id"})
+    found = lookups.add(found, issuer_notches(selected, "_CUSTOMER"), {"customer_id": "subject_id"})
     found = derive(found, currency_group="IF(left(currency, 2) <=> country, 'LOC', 'FGN')")
     issuers = {f"_{basis}": basis for basis in ("CUSTOMER", *backers)}
     found = derive(found, **{both: f"IF(currency_group = 'LOC', {both}.LOC, {both}.FGN)" for both in issuers})
@@ -70,7 +71,12 @@ def find_rating(rows: DataFrame, selected: DataFrame, backers: Sequence[str] = (
 
 
 def assign_ratings(
-    rows: DataFrame, collateral: DataFrame, ratings: DataFrame, side_lists: DataFrame, scale: MasterScale
+    rows: DataFrame,
+    collateral: DataFrame,
+    ratings: DataFrame,
+    side_lists: DataFrame,
+    scale: MasterScale,
+    lookups: Lookups = PLAIN,
 ) -> DataFrame:
     """Rate each row, then bring claims on banks and securities firms into line with their risk weight.
 
@@ -78,9 +84,9 @@ def assign_ratings(
     Guarantors and issuing banks are rated before they meet the rows, which are therefore shuffled four times at most.
     """
     selected = select_rating(ratings, scale)
-    with_banks = attach_issuing_bank(rows, side_lists, about=issuer_notches(selected, "_BANK"))
-    backed = attach_lead_guarantor(with_banks, collateral, about=issuer_notches(selected, "_GUARANTOR"))
-    rated = find_rating(split_generated_code(backed), selected, backers=("GUARANTOR", "BANK"))
+    with_banks = attach_issuing_bank(rows, side_lists, issuer_notches(selected, "_BANK"), lookups)
+    backed = attach_lead_guarantor(with_banks, collateral, issuer_notches(selected, "_GUARANTOR"), lookups)
+    rated = find_rating(lookups.split(backed), selected, backers=("GUARANTOR", "BANK"), lookups=lookups)
     financial, cap = one_of("portfolio", FINANCIAL_PORTFOLIOS), LONG_TERM_PROXIES[CAPPED_WEIGHT]
     capped = f"{financial} AND short_term IS NOT TRUE AND rw = {CAPPED_WEIGHT} AND notch > {cap}"
     unrated = f"{financial} AND notch IS NULL"

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
+from ballast.execution import on_narrow_rows
 from ballast.exposures.collateral import collateral_by_type
 from ballast.functions.expressions import derive, holds, is_blank, literal, one_of, recode
 from ballast.loans.books import classify_retail, classify_wholesale, with_current_accounts
@@ -51,7 +54,8 @@ def loan_fact(
     Resolved ``remaps`` renumber the accounts after the watchlist and the debt service, which go by the books' own
     numbers, and before the collateral, which goes by the warehouse's.
     """
-    retail = attach_debt_service(classify_retail(loans), corrections, applications)
+    serviced = partial(attach_debt_service, corrections=corrections, applications=applications)
+    retail = on_narrow_rows(classify_retail(loans), serviced, ["loan_id"], ["account_no"], updates=["application_id"])
     books = union_tagged({True: retail, False: classify_wholesale(loans, side_lists)}, "retail")
     if remaps is not None:
         books = with_current_accounts(books, remaps)

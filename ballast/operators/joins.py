@@ -7,10 +7,13 @@ measured to be small, and otherwise shuffles and splits the partitions of hot ke
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from ballast.execution import partitions_for, split_generated_code
 from ballast.functions.expressions import derive, literal
 
 Keys = str | Sequence[str] | Mapping[str, str]
@@ -55,10 +58,58 @@ def lookup(
     return rows.join(keyed, F.expr(" AND ".join(tests)), how).drop(*(f"_key_{name}" for name in pairs))
 
 
-def flag_listed(rows: DataFrame, listing: DataFrame, key: str, flag: str) -> DataFrame:
+class Lookups:
+    """How a series of lookups meets its rows. This is the plain way, in which each of them shuffles the rows."""
+
+    def add(
+        self, rows: DataFrame, table: DataFrame, on: Keys, *, null_safe: Collection[str] = (), **computed: str
+    ) -> DataFrame:
+        """As ``lookup`` in a ``table`` with one row per key. ``computed`` is SQL for keys that are not columns."""
+        return lookup(derive(rows, **computed), table, on, null_safe=null_safe).drop(*computed)
+
+    def split(self, rows: DataFrame) -> DataFrame:
+        """Keep the generated code of the lookups so far apart from that of the next ones."""
+        return split_generated_code(rows)
+
+
+PLAIN = Lookups()
+
+
+@dataclass(frozen=True)
+class NarrowLookups(Lookups):
+    """Lookups that shuffle and sort the rows once between them, by their unique, non-null ``key``.
+
+    Each lookup reads just that key and its own join columns from ``stored``, a cheap scan that has all the rows with
+    those columns unchanged. Only the matches travel on to meet the rows.
+    """
+
+    stored: DataFrame
+    key: Sequence[str]
+
+    @cached_property
+    def _partitions(self) -> int:
+        return partitions_for(self.stored)
+
+    def add(
+        self, rows: DataFrame, table: DataFrame, on: Keys, *, null_safe: Collection[str] = (), **computed: str
+    ) -> DataFrame:
+        probes = derive(self.stored, **computed).select(*self.key, *_key_pairs(on))
+        found = lookup(probes, table, on, null_safe=null_safe, how="inner")
+        added = found.columns[len(probes.columns) :]
+        # Grouped by the key, so that Spark drops the whole lookup for a caller who reads none of its columns.
+        by_row = found.repartition(self._partitions, *self.key).groupBy(*self.key)
+        matches = by_row.agg(*(F.max(name).alias(name) for name in added))
+        return rows.join(matches.hint("merge"), list(self.key), "left").selectExpr(*rows.columns, *added)
+
+    def split(self, rows: DataFrame) -> DataFrame:
+        """Merge joins are compiled apart anyway, and a split would make Spark sort the rows again."""
+        return rows
+
+
+def flag_listed(rows: DataFrame, listing: DataFrame, key: str, flag: str, lookups: Lookups = PLAIN) -> DataFrame:
     """Add ``flag``, telling whether the row's ``key`` is in ``listing``, however often. Null is on no list."""
     listed = listing.select(key).distinct().selectExpr(key, f"true AS {flag}")
-    return derive(lookup(rows, listed, key), **{flag: f"{flag} IS NOT NULL"})
+    return derive(lookups.add(rows, listed, key), **{flag: f"{flag} IS NOT NULL"})
 
 
 def unmatched(rows: DataFrame, others: DataFrame, keys: Sequence[str], *, null_safe: Collection[str] = ()) -> DataFrame:

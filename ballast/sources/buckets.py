@@ -2,14 +2,15 @@
 
 A bucket is read by one task and cannot be split. So the rows without a key, and those of the few keys that would each
 fill more than a bucket, are stored apart and spread over all files. The two parts are the partitions ``in_bucket=true``
-and ``in_bucket=false`` of one Parquet table, which any reader can take as a whole.
+and ``in_bucket=false`` of one Parquet table, which any reader can take as a whole. A key that tells all rows apart
+needs no such parts.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
@@ -18,11 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ballast.execution import partitions_for
 from ballast.functions.expressions import derive, literal, one_of
 from ballast.operators.joins import lookup
 from ballast.sources import files
 
 LAYOUT_FILE = "_buckets.json"
+ROW_KEY_FILE = "_row_key.json"
 
 
 @dataclass(frozen=True)
@@ -72,6 +75,30 @@ def write_bucketed(df: DataFrame, path: str, layout: BucketLayout, spread_by: st
     files.write_text(spark, f"{path}/{LAYOUT_FILE}", json.dumps(described))
 
 
+def write_by_row_key(df: DataFrame, path: str, key: Sequence[str], compression: str) -> None:
+    """Write a new folder in buckets of a unique ``key``, as many as suit its size. ``df`` must be cheap to count."""
+    spark, buckets = df.sparkSession, partitions_for(df)
+    # Spark skips this shuffle for rows that are partitioned so already.
+    writer = df.repartition(buckets, *key).write.bucketBy(buckets, *key).option("compression", compression)
+    with _passing_name(spark) as name:
+        writer.saveAsTable(name, "parquet", path=path)
+    described = {"key": key, "buckets": buckets, "columns": df.schema.toNullable().toDDL()}
+    files.write_text(spark, f"{path}/{ROW_KEY_FILE}", json.dumps(described))
+
+
+def read_by_row_key(spark: SparkSession, path: str) -> DataFrame | None:
+    """The rows that ``write_by_row_key`` wrote, which join by that key without a shuffle; None for another folder."""
+    if not files.exists(spark, f"{path}/{ROW_KEY_FILE}"):
+        return None
+    described = json.loads(files.read_text(spark, f"{path}/{ROW_KEY_FILE}"))
+    with _passing_name(spark) as name:
+        spark.sql(
+            f"""CREATE TABLE {name} ({described["columns"]}) USING parquet
+            CLUSTERED BY ({", ".join(described["key"])}) INTO {described["buckets"]} BUCKETS LOCATION {literal(path)}"""
+        )
+        return spark.table(name)
+
+
 class BucketedTable:
     """A folder that ``write_bucketed`` wrote."""
 

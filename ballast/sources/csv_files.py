@@ -31,9 +31,9 @@ def in_reading_order(report: DataFrame) -> DataFrame:
     return report.sortWithinPartitions(*(name for name, kind in report.dtypes if kind != "double"))
 
 
-def export_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def export_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (), compression: str | None = None) -> None:
     """Write a new folder of CSV files, each with the header."""
-    df.write.options(**DIALECT).partitionBy(*partition_by).csv(path)
+    df.write.options(**DIALECT).partitionBy(*partition_by).csv(path, compression=compression)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str, **options: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from ballast.functions.months import month_end
 from ballast.operators.reshape import union_tagged
 from ballast.sources import files
-from ballast.sources.buckets import BucketedTable, BucketLayout, write_bucketed
+from ballast.sources.buckets import BucketedTable, BucketLayout, read_by_row_key, write_bucketed, write_by_row_key
 from ballast.sources.csv_files import export_csv
 
 log = logging.getLogger(__name__)
@@ -131,6 +131,18 @@ class Store:
         path = self._committed(table, month)
         return BucketedTable.at(self.spark, path) if path else None
 
+    def write_by_row_key(self, table: str, month: date, df: DataFrame, key: Sequence[str]) -> DataFrame:
+        """As ``write``, with the rows dealt to the files by their unique ``key``."""
+        path = self._put(table, month, partial(write_by_row_key, df, key=key, compression=COMPRESSION))
+        self._written[path] = df.schema
+        log.info("Wrote %s for %s", table, month)
+        return self.read(table, month)
+
+    def by_row_key(self, table: str, month: date) -> DataFrame | None:
+        """The month for a join by its unique key; None if it is not stored, or not stored by that."""
+        path = self._committed(table, month)
+        return read_by_row_key(self.spark, path) if path else None
+
     def write_once(self, table: str, month: date, df: DataFrame, replace: bool = False) -> bool:
         """Store the month unless it is stored already and not to be replaced. Tells whether it wrote."""
         if not replace and self.has(table, month):
@@ -154,7 +166,9 @@ class Store:
             raise FileNotFoundError(f"{table} has no stored month under {self.root}")
         return union_tagged(months, "report_month")
 
-    def export(self, table: str, month: date, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def export(
+        self, table: str, month: date, df: DataFrame, partition_by: Sequence[str] = (), compression: str | None = None
+    ) -> None:
         """Replace the month's CSV files for a table."""
-        self._put(exported(table), month, partial(export_csv, df, partition_by=partition_by))
+        self._put(exported(table), month, partial(export_csv, df, partition_by=partition_by, compression=compression))
         log.info("Exported %s for %s", table, month)
