@@ -12,10 +12,11 @@ from ballast.execution import concurrently, materialize
 from ballast.exposures.classification import assign_asset_class, assign_business_unit
 from ballast.exposures.collateral import attach_market_value, market_values
 from ballast.exposures.fact import FACT_KEY
-from ballast.exposures.jobs import exposure_fact, exposures_by_account, month_slices
+from ballast.exposures.jobs import EXPOSURE_FACT, exposure_fact, exposures_by_account, month_slices
 from ballast.exposures.scope import reporting_scope
 from ballast.functions.expressions import literal_table, pick
 from ballast.loans.jobs import loan_fact, loans_by_account
+from ballast.operators.joins import NarrowLookups
 from ballast.stress import methods, programmes, reports, segments, taxi, unsecured
 from ballast.stress.engine import RateCard, stress
 from ballast.stress.parameters import BASE, Cell, fetch_values
@@ -64,8 +65,10 @@ def rate_card(batch: Batch, programme: Programme) -> RateCard:
 
 
 def _tag_fact(batch: Batch, whole: bool = False) -> DataFrame:
-    values = market_values(batch["collateral"])
-    return segments.tag_concentrations(exposures_by_account(batch, whole), batch["side_lists"], also=values)
+    rows, values = exposures_by_account(batch, whole), market_values(batch["collateral"])
+    # A fact that is derived here is shuffled by its key anyway, and the tags can meet it there.
+    lookups = NarrowLookups(rows, FACT_KEY) if whole and not batch.store.has(EXPOSURE_FACT, batch.month) else None
+    return segments.tag_concentrations(rows, batch["side_lists"], also=values, lookups=lookups)
 
 
 def build_tagged_fact(batch: Batch) -> DataFrame:
@@ -85,9 +88,13 @@ def check_concentrations(batch: Batch, rows: DataFrame) -> tuple[DataFrame, Data
 
 
 def review_tagged_fact(batch: Batch) -> None:
-    """Export the stored tagged fact, and check the concentration lists against it."""
+    """Export the stored tagged fact as gzipped CSV, and check the concentration lists against it."""
     tagged = batch.store.read(TAGGED_FACT, batch.month)
-    concurrently(batch.spark, lambda: batch.export(TAGGED_FACT, tagged), lambda: check_concentrations(batch, tagged))
+    concurrently(
+        batch.spark,
+        lambda: batch.export(TAGGED_FACT, tagged, compression="gzip"),
+        lambda: check_concentrations(batch, tagged),
+    )
 
 
 def _segmented_fact(batch: Batch, programme: Programme, with_loans: bool = False) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from ballast.exposures.fact import FACT_KEY
 from ballast.functions.expressions import derive, first_match, holds, map_values, named, one_of, sum_present
-from ballast.operators.joins import lookup
+from ballast.operators.joins import Lookups, lookup
 from ballast.operators.ranking import lowest_per_key
 from ballast.operators.totals import summarize
 from ballast.sources.buckets import BucketedTable, enrich
@@ -85,11 +85,15 @@ def _listed_accounts(side_lists: DataFrame) -> DataFrame:
 
 
 def tag_concentrations(
-    rows: DataFrame | BucketedTable, side_lists: DataFrame, also: DataFrame | None = None
+    rows: DataFrame | BucketedTable,
+    side_lists: DataFrame,
+    also: DataFrame | None = None,
+    lookups: Lookups | None = None,
 ) -> DataFrame:
     """Add the account's ``mainland_code`` and ``industry_code``, and whether the industry is ``property``.
 
-    ``also`` is another table with one row per account, which is added in the same shuffle of ``rows``.
+    ``also`` is another table with one row per account, which is added in the same shuffle of ``rows``. The accounts
+    are found through ``lookups`` if given, and else through the buckets of ``rows`` if it has any.
     """
     codes = {
         f"{name.lower()}_code": f"min_by(code, IF(list_name = '{name}', {_ENTRY_ORDER}, NULL))"
@@ -98,7 +102,8 @@ def tag_concentrations(
     accounts = summarize(_listed_accounts(side_lists), ["account_id"], **codes)
     if also is not None:
         accounts = accounts.join(also, "account_id", "full")
-    return derive(enrich(rows, accounts, "account_id"), property=holds(one_of("industry_code", PROPERTY_CODES)))
+    tagged = (lookups.add if lookups else enrich)(rows, accounts, "account_id")
+    return derive(tagged, property=holds(one_of("industry_code", PROPERTY_CODES)))
 
 
 def segment_reverse(tagged: DataFrame) -> DataFrame:

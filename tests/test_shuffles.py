@@ -5,6 +5,9 @@ import pytest
 from ballast.batch import Batch
 from ballast.exposures import jobs as exposures
 from ballast.operators.joins import PLAIN, NarrowLookups
+from ballast.sources import files
+from ballast.sources.store import exported
+from ballast.stress import jobs as stress
 from tests.support import frame, values
 
 
@@ -39,3 +42,11 @@ def test_narrow_lookups_find_the_same_as_plain_ones(spark, null_safe, of_null):
 
 def test_the_exposure_fact_meets_all_its_lookups_in_one_shuffle(batch):
     assert len(shuffles_of(exposures.exposure_fact(batch, whole=True), "rw")) == 1
+
+
+def test_the_tagged_fact_is_exported_gzipped_with_its_header(batch):
+    batch.write(stress.TAGGED_FACT, frame(batch.spark, "account_id string", [("a",), ("b",)]))
+    stress.review_tagged_fact(batch)
+    export = batch.store.path(exported(stress.TAGGED_FACT), batch.month)
+    assert all(path.endswith(".csv.gz") for path in files.matching(batch.spark, export, "part-*"))
+    assert values(batch.spark.read.csv(export, header=True), "account_id") == ["a", "b"]
