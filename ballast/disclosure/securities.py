@@ -50,7 +50,10 @@ def select_debt_securities(
         ["deal_ref"],
         **{flag: f"bool_or(ledger_account = '{ledger}')" for flag, ledger in DEAL_LEDGERS.items()},
     )
-    marked = flag_listed(lookup(rows, deals, "deal_ref"), side_list(side_lists, "BONDS"), "account_id", "listed_bond")
+    # Rows without a deal number match no deal, so they stay out of that shuffle.
+    in_deals = lookup(rows.where("deal_ref IS NOT NULL"), deals, "deal_ref")
+    widened = in_deals.unionByName(rows.where("deal_ref IS NULL"), allowMissingColumns=True)
+    marked = flag_listed(widened, side_list(side_lists, "BONDS"), "account_id", "listed_bond")
     selected = route(marked, "selection", selections).drop("listed_bond", *DEAL_LEDGERS)
     return derive(selected, exposure=whole_units("exposure"))
 

@@ -3,12 +3,13 @@
 import pytest
 
 from ballast.batch import Batch
+from ballast.disclosure import securities
 from ballast.exposures import jobs as exposures
 from ballast.operators.joins import PLAIN, NarrowLookups
 from ballast.sources import files
 from ballast.sources.store import exported
 from ballast.stress import jobs as stress
-from tests.support import frame, values
+from tests.support import frame, table, values
 
 
 @pytest.fixture
@@ -50,3 +51,15 @@ def test_the_tagged_fact_is_exported_gzipped_with_its_header(batch):
     export = batch.store.path(exported(stress.TAGGED_FACT), batch.month)
     assert all(path.endswith(".csv.gz") for path in files.matching(batch.spark, export, "part-*"))
     assert values(batch.spark.read.csv(export, header=True), "account_id") == ["a", "b"]
+
+
+def test_rows_without_a_deal_skip_the_shuffle_by_deal_and_are_still_selected(batch):
+    schema = "row_id long, account_id string, deal_ref string, ledger_account string, exposure double"
+    legs = [(1, "a", "repo", "GL103", 1.0), (2, "b", "repo", None, 1.0)]
+    others = [(3, "bond", None, None, 1.0), (4, "d", None, "GL103", 1.0)]
+    bonds = table(batch.spark, "side_lists", {"list_name": "BONDS", "account_id": "bond"})
+    selections = {number: securities.SELECTIONS[number] for number in (3, 8)}
+    selected = securities.select_debt_securities(frame(batch.spark, schema, legs + others), bonds, selections)
+    assert sorted((row.selection, row.row_id) for row in selected.collect()) == [(3, 1), (3, 2), (8, 3)]
+    sent = [each.metrics().apply("shuffleRecordsWritten").value() for each in shuffles_of(selected, "exposure")]
+    assert sent == [len(legs + others), len(legs)]
