@@ -3,6 +3,7 @@
 import pytest
 
 from ballast.batch import Batch
+from ballast.disclosure import jobs as disclosure
 from ballast.disclosure import securities
 from ballast.exposures import jobs as exposures
 from ballast.operators.joins import PLAIN, NarrowLookups
@@ -63,3 +64,7 @@ def test_rows_without_a_deal_skip_the_shuffle_by_deal_and_are_still_selected(bat
     assert sorted((row.selection, row.row_id) for row in selected.collect()) == [(3, 1), (3, 2), (8, 3)]
     sent = [each.metrics().apply("shuffleRecordsWritten").value() for each in shuffles_of(selected, "exposure")]
     assert sent == [len(legs + others), len(legs)]
+
+
+def test_a_derived_disclosure_fact_gets_its_ratings_and_dates_in_one_shuffle(batch):
+    assert len(shuffles_of(disclosure.spread_risk_fact(batch), "product")) == 1
