@@ -8,7 +8,7 @@ from ballast.disclosure import securities
 from ballast.exposures import jobs as exposures
 from ballast.operators.joins import PLAIN, NarrowLookups
 from ballast.sources import files
-from ballast.sources.store import exported
+from ballast.sources.store import Store, exported
 from ballast.stress import jobs as stress
 from tests.support import frame, table, values
 
@@ -68,3 +68,19 @@ def test_rows_without_a_deal_skip_the_shuffle_by_deal_and_are_still_selected(bat
 
 def test_a_derived_disclosure_fact_gets_its_ratings_and_dates_in_one_shuffle(batch):
     assert len(shuffles_of(disclosure.spread_risk_fact(batch), "product")) == 1
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """What the jobs hand to the store, by table. It is not computed."""
+    tables = {}
+    monkeypatch.setattr(Store, "write", lambda store, name, month, df, partition_by: tables.setdefault(name, df))
+    return tables
+
+
+def test_the_disclosure_fact_never_shuffles_the_whole_stored_exposures(batch, written):
+    exposures.build_exposure_fact(batch)
+    reopened = Batch(batch.inputs, Store(batch.spark, batch.store.root), batch.month)
+    disclosure.build_spread_risk_fact(reopened)
+    assert "customer_name" in written[disclosure.SPREAD_RISK_FACT].columns
+    assert not shuffles_of(written[disclosure.SPREAD_RISK_FACT], "customer_name")
