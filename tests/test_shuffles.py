@@ -84,3 +84,8 @@ def test_the_disclosure_fact_never_shuffles_the_whole_stored_exposures(batch, wr
     disclosure.build_spread_risk_fact(reopened)
     assert "customer_name" in written[disclosure.SPREAD_RISK_FACT].columns
     assert not shuffles_of(written[disclosure.SPREAD_RISK_FACT], "customer_name")
+
+
+def test_ledger_accounts_cost_the_disclosure_fact_one_more_shuffle(batch):
+    rows = securities.with_ledger_accounts(disclosure.spread_risk_fact(batch), batch["exposure_details"])
+    assert len(shuffles_of(rows, "facility_type")) == 2
