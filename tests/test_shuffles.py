@@ -89,3 +89,8 @@ def test_the_disclosure_fact_never_shuffles_the_whole_stored_exposures(batch, wr
 def test_ledger_accounts_cost_the_disclosure_fact_one_more_shuffle(batch):
     rows = securities.with_ledger_accounts(disclosure.spread_risk_fact(batch), batch["exposure_details"])
     assert len(shuffles_of(rows, "facility_type")) == 2
+
+
+def test_the_tags_meet_a_derived_fact_in_the_shuffle_that_it_has_anyway(batch, written):
+    stress.build_tagged_fact(batch)
+    assert len(shuffles_of(written[stress.TAGGED_FACT], "rw")) == 1
