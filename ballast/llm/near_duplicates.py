@@ -15,7 +15,7 @@ A comparison looks at the signatures first, and only texts that still have a par
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
@@ -25,6 +25,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ballast.execution import materialize
 from ballast.functions.expressions import derive, literal
@@ -56,6 +57,8 @@ TEXT_LOAD = 4_096
 SCREEN_RISK = 1e-6
 # Counting the shingles of a bucket pays once it has more than this many texts outside its largest group.
 CROWD = 32
+# The load of bucket members that is worth a task, with its own Python call and its own file.
+TASK_LOAD = 2**26
 
 
 @dataclass(frozen=True)
@@ -129,12 +132,13 @@ def _classes(texts: DataFrame, banding: Banding) -> DataFrame:
     """Per distinct ``fingerprint``: its ``copies``, its ``class_id``, and whether it is the text that ``leads``."""
     nodes = stored_with_numbers(_sketch_distinct(texts, banding), "node", "sketches")
     members = materialize(_shared_buckets(nodes, banding), "buckets")
-    suspects = materialize(_with_texts(nodes.join(members, "node", "left_semi"), texts), "suspects")
+    tasks = _tasks_for(members)
+    suspects = materialize(_with_texts(nodes.join(members, "node", "left_semi"), texts).coalesce(tasks), "suspects")
 
-    spokes = materialize(_links(_around_centres(members), suspects, banding), "links")
-    mixed = materialize(_across_groups(members, connected_components(spokes, "node", "other")), "mixed")
-    rest = _links(_apart_from_loners(mixed, suspects, banding), suspects, banding)
-    components = connected_components(spokes.unionByName(rest), "node", "other")
+    groups = connected_components(_links(_around_centres(members, tasks), suspects, banding, tasks), "node", "other")
+    mixed = materialize(_across_groups(members, groups, tasks), "mixed")
+    rest = _links(_apart_from_loners(mixed, suspects, banding, tasks), suspects, banding, tasks)
+    components = connected_components(rest.union(groups.select("node", "component")), "node", "other")
 
     grouped = derive(nodes.drop("sketch").join(components, "node", "left"), component="coalesce(component, node)")
     leaders = summarize(grouped, ["component"], leader="min(struct(doc_id IS NULL, doc_id, fingerprint))")
@@ -143,6 +147,12 @@ def _classes(texts: DataFrame, banding: Banding) -> DataFrame:
     )
 
 
+def _tasks_for(members: DataFrame) -> int:
+    """How many tasks compare the texts that share a bucket: as many as they fill, and at least one per core."""
+    (load,) = members.agg(F.sum("load")).first()
+    return max(members.sparkSession.sparkContext.defaultParallelism, math.ceil((load or 0) / TASK_LOAD))
+
+
 def _sketch_distinct(texts: DataFrame, banding: Banding) -> DataFrame:
     def sketch(block: pa.RecordBatch) -> Iterator[dict]:
         times = signatures(Bags.of_shingles(block["text"].to_pylist(), banding.shingle), banding.slots)
@@ -185,41 +195,41 @@ def _with_texts(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     return nodes.join(sifted, "fingerprint").select("node", "sketch", "text")
 
 
-def _around_centres(members: DataFrame) -> DataFrame:
+def _around_centres(members: DataFrame, tasks: int) -> DataFrame:
     """Let each bucket's centre host the other members, as one meeting per centre.
 
     The node with the fullest buckets is the likeliest original of a set of copies, and is chosen in all its bands.
     """
     reach = summarize(members, ["node"], reach="sum(size)")
-    centres = highest_per_key(
-        members.join(reach, "node"), ["bucket", "band"], "struct(reach, node)", centre="node", centre_load="load"
-    )
-    spokes = lookup(members, centres, ["bucket", "band"]).where("node <> centre")
+    reaching = members.join(reach, "node").coalesce(tasks)
+    centres = highest_per_key(reaching, ["bucket", "band"], "struct(reach, node)", centre="node", centre_load="load")
+    spokes = lookup(members, centres.coalesce(tasks), ["bucket", "band"]).where("node <> centre").coalesce(tasks)
     ends = "inline(array(struct(node, load), struct(centre AS node, centre_load AS load)))"
     met = spokes.selectExpr("centre AS bucket", ends).distinct()
     return derive(met, band="0", component="node", guest="node <> bucket")
 
 
-def _across_groups(members: DataFrame, components: DataFrame) -> DataFrame:
+def _across_groups(members: DataFrame, components: DataFrame, tasks: int) -> DataFrame:
     """Make each bucket's largest group its guests, so that those members are not paired with each other."""
-    grouped = derive(members.join(components, "node", "left"), component="coalesce(component, node)")
+    grouped = derive(members.join(components, "node", "left").coalesce(tasks), component="coalesce(component, node)")
     present = summarize(grouped, ["bucket", "band", "component"], present="count(*)", size="first(size)")
     largest = highest_per_key(
-        present.where("present < size"),
+        present.where("present < size").coalesce(tasks),
         ["bucket", "band"],
         "struct(present, component)",
         largest="component",
         crowded=f"size - present > {CROWD}",
     )
-    mixed = lookup(grouped, largest, ["bucket", "band"], how="inner")
+    mixed = lookup(grouped, largest.coalesce(tasks), ["bucket", "band"], how="inner").coalesce(tasks)
     return mixed.selectExpr("bucket", "band", "node", "load", "component", "crowded", "component = largest AS guest")
 
 
-def _apart_from_loners(mixed: DataFrame, suspects: DataFrame, banding: Banding) -> DataFrame:
+def _apart_from_loners(mixed: DataFrame, suspects: DataFrame, banding: Banding, tasks: int) -> DataFrame:
     """Make a crowded bucket's loners its guests instead, if they outnumber its largest group."""
     crowds = mixed.where("crowded")
-    loners = _loners(crowds.select("node", "component").distinct().join(suspects.drop("sketch"), "node"), banding)
-    marked = materialize(flag_listed(crowds, loners, "node", "loner"), "crowds")
+    texts = crowds.select("node", "component").distinct().join(suspects.drop("sketch"), "node")
+    loners = _loners(texts.coalesce(tasks), banding)
+    marked = materialize(flag_listed(crowds, loners, "node", "loner").coalesce(tasks), "crowds")
     choices = summarize(marked, ["bucket", "band"], by_loners="count_if(loner) > count_if(guest)")
     chosen = derive(lookup(marked, choices, ["bucket", "band"]), guest="IF(by_loners, loner, guest)")
     return mixed.where("NOT crowded").unionByName(chosen.select(*mixed.columns))
@@ -243,15 +253,18 @@ def _loners(texts: DataFrame, banding: Banding) -> DataFrame:
     return weights.where(f"shared / (2 * weight - shared) < {literal(banding.threshold)}")
 
 
-def _links(meetings: DataFrame, suspects: DataFrame, banding: Banding) -> DataFrame:
+def _links(meetings: DataFrame, suspects: DataFrame, banding: Banding, tasks: int) -> DataFrame:
     """Verified links, as few as connect the same nodes, between the components that meet in a bucket."""
-    meetings = materialize(meetings, "meetings")
+    meetings = materialize(meetings.coalesce(tasks), "meetings")
     tiles = into_tiles(meetings, ["bucket", "band"], banding.tile_bytes, carry=["component"])
-    sketched = tiles.join(suspects.drop("text"), "node")
+    sketched = tiles.coalesce(tasks).join(suspects.drop("text"), "node")
     screen = partial(_Screen, banding=banding, least_agreement=banding.least_agreement())
-    paired = map_small_groups(sketched, "tile", lambda *rows: _with_partners(screen(*rows)), sketched.schema, "sketch")
-    filled, schema = paired.join(suspects.drop("sketch"), "node"), "node long, other long"
-    return map_small_groups(filled, "tile", lambda *rows: _verified_links(screen(*rows), banding), schema, "text")
+
+    def by_tile(rows: DataFrame, step: Callable[[_Screen], dict], schema: StructType | str, content: str) -> DataFrame:
+        return map_small_groups(rows.coalesce(tasks), "tile", lambda *held: step(screen(*held)), schema, content, tasks)
+
+    filled = by_tile(sketched, _with_partners, sketched.schema, "sketch").join(suspects.drop("sketch"), "node")
+    return by_tile(filled, partial(_verified_links, banding=banding), "node long, other long", "text")
 
 
 class _Screen:

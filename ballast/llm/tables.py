@@ -141,10 +141,11 @@ def map_small_groups(
     step: Callable[[pa.Table, np.ndarray], dict],
     schema: StructType | str,
     content: str | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """As ``map_groups``, for groups that are mostly too small to be worth a call each. ``key`` is a struct of numbers.
 
-    The step gets about a block of whole groups, and the boundaries between them.
+    The step gets about a block of whole groups, and the boundaries between them. It runs in at most so many ``tasks``.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,4 +162,5 @@ def map_small_groups(
             yield from pa.table(step(rows, np.array([0, len(rows)]))).to_batches()
 
     _prepare_python_tasks(df.sparkSession)
-    return df.repartition(key).sortWithinPartitions(key).mapInArrow(run, schema)
+    dealt = df.repartition(key).coalesce(tasks) if tasks else df.repartition(key)
+    return dealt.sortWithinPartitions(key).mapInArrow(run, schema)

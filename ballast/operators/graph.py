@@ -2,13 +2,15 @@
 
 The passes are the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
 and Beyond" (2014), so a chain of n nodes takes about log n of them. A hub is only ever aggregated or
-joined, never gathered. Between passes, each task also merges the edges it happens to hold.
+joined, never gathered. Between passes, each task also merges the edges it happens to hold. The more it holds, the
+fewer passes are left, so the edges are dealt to no more tasks than they fill blocks.
 
 Every edge points from a ``node`` to a lower ``parent``.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,8 +35,11 @@ def connected_components(links: DataFrame, left: str, right: str, block_edges: i
     edges = links.where(f"{left} <> {right}").selectExpr(
         f"greatest({left}, {right}) AS node", f"least({left}, {right}) AS parent"
     )
+    edges = materialize(edges, "edges")
+    # No pass adds edges.
+    tasks = max(1, math.ceil(edges.count() / block_edges))
     while True:
-        edges = materialize(_merge_within_tasks(edges.distinct(), block_edges), "components")
+        edges = materialize(_merge_within_tasks(edges.distinct().coalesce(tasks), block_edges), "components")
         if _is_settled(edges):
             break
         edges = _small_star(_large_star(edges))

@@ -188,3 +188,10 @@ def test_components_of_a_random_graph_agree_with_merging_sets(spark):
         members |= dict.fromkeys(merged, merged)
     found = graph.connected_components(frame(spark, "a int, b int", links), "a", "b", block_edges=100)
     assert values(found, "node component") == sorted((node, min(group)) for node, group in members.items())
+
+
+def test_a_graph_that_fits_one_block_takes_one_pass_however_many_partitions(spark, configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(graph, "_large_star", lambda edges: pytest.fail("A second pass began"))
+    found = graph.connected_components(frame(spark, "a int, b int", pairwise(range(200))), "a", "b")
+    assert values(found, "node component") == [(node, 0) for node in range(200)]
