@@ -9,8 +9,11 @@ from pyspark.sql import DataFrame
 from ballast.batch import Batch
 from ballast.disclosure import cva, securities, spread_risk, tables
 from ballast.execution import concurrently, materialize
+from ballast.exposures.fact import FACT_KEY
 from ballast.exposures.jobs import EXPOSURE_FACT, build_exposure_fact, exposure_fact
+from ballast.operators.joins import NarrowLookups
 from ballast.sources.csv_files import in_reading_order
+from ballast.sources.store import COMPRESSION
 
 log = logging.getLogger(__name__)
 
@@ -47,20 +50,19 @@ def reconcile_cva(batch: Batch) -> DataFrame:
     return stored
 
 
-def _derive_fact(batch: Batch, whole: bool = False) -> DataFrame:
-    fact = batch.stored_or(EXPOSURE_FACT, build_exposure_fact) if whole else exposure_fact(batch)
+def _derive_fact(batch: Batch, fact: DataFrame) -> DataFrame:
     partitioned = batch.store.by_row_key(EXPOSURE_FACT, batch.month) or fact
     return spread_risk.spread_risk_fact(partitioned, batch["exposure_details"], batch["loans"], batch.month)
 
 
 def build_spread_risk_fact(batch: Batch) -> DataFrame:
     """Build and store the month's disclosure fact from its exposure fact, which is stored first if need be."""
-    return batch.write(SPREAD_RISK_FACT, _derive_fact(batch, whole=True))
+    return batch.write(SPREAD_RISK_FACT, _derive_fact(batch, batch.stored_or(EXPOSURE_FACT, build_exposure_fact)))
 
 
 def spread_risk_fact(batch: Batch) -> DataFrame:
     """The month's disclosure fact for reports: as stored, or else derived from the exposure fact."""
-    return batch.stored_or(SPREAD_RISK_FACT, _derive_fact)
+    return batch.stored_or(SPREAD_RISK_FACT, lambda _: _derive_fact(batch, exposure_fact(batch)))
 
 
 def _file_table(batch: Batch, name: str, table: DataFrame) -> DataFrame:
@@ -93,8 +95,16 @@ def export_long_maturities(batch: Batch) -> DataFrame:
 
 
 def _ledger_rows(batch: Batch) -> DataFrame:
-    rows = securities.with_ledger_accounts(spread_risk_fact(batch), batch["exposure_details"])
-    return materialize(rows, "ledger")
+    """The disclosure fact's possible debt securities. Ledger accounts and the bond list meet it in a single shuffle."""
+    if batch.store.has(SPREAD_RISK_FACT, batch.month):
+        scan = fact = spread_risk_fact(batch)
+    else:
+        scan = exposure_fact(batch)
+        fact = _derive_fact(batch, scan)
+    lookups = NarrowLookups(scan, FACT_KEY)
+    rows = securities.with_ledger_accounts(fact, batch["exposure_details"], lookups)
+    possible = securities.possible_securities(securities.flag_bonds(rows, batch["side_lists"], lookups))
+    return materialize(possible, "ledger", COMPRESSION)
 
 
 def export_debt_securities(batch: Batch) -> tuple[DataFrame, DataFrame]:

@@ -10,7 +10,7 @@ from ballast.disclosure.tables import whole_units
 from ballast.exposures.slices import attach_attributes
 from ballast.functions.expressions import derive, one_of, pick
 from ballast.operators.exact_totals import repeatable_sum
-from ballast.operators.joins import flag_listed, lookup, unmatched
+from ballast.operators.joins import PLAIN, Lookups, flag_listed, lookup, unmatched
 from ballast.operators.reshape import route
 from ballast.operators.totals import summarize
 from ballast.sources.inputs import side_list
@@ -29,11 +29,13 @@ SELECTIONS = {
     8: "listed_bond",
 }
 
+LOOKS_LIKE_SECURITY = "startswith(product, 'AFS') OR facility_type = 'BOND'"
 
-def with_ledger_accounts(fact: DataFrame, details: DataFrame) -> DataFrame:
+
+def with_ledger_accounts(fact: DataFrame, details: DataFrame, lookups: Lookups = PLAIN) -> DataFrame:
     """The columns that the selections need. The detail view knows slices by their portfolios before adjustment."""
     unadjusted = {name: f"warehouse_{name}" for name in ("orig_portfolio", "portfolio")}
-    attached = attach_attributes(fact, details, unadjusted)
+    attached = attach_attributes(fact, details, unadjusted, lookups)
     return pick(
         derive(attached, ledger_account="IF(source = 'SYSTEM', ledger_account, NULL)"),
         """source row_id slot ledger_account account_id deal_ref source_app orig_portfolio portfolio product
@@ -41,10 +43,28 @@ def with_ledger_accounts(fact: DataFrame, details: DataFrame) -> DataFrame:
     )
 
 
+def flag_bonds(rows: DataFrame, side_lists: DataFrame, lookups: Lookups = PLAIN) -> DataFrame:
+    """Add ``listed_bond``, telling whether the row's account is on the list of bonds."""
+    return flag_listed(rows, side_list(side_lists, "BONDS"), "account_id", "listed_bond", lookups)
+
+
+def possible_securities(flagged: DataFrame, selections: Mapping[int, str] = SELECTIONS) -> DataFrame:
+    """The rows of ``flag_bonds`` that belong to a deal, meet a selection without one, or look like debt securities.
+
+    No other row can be selected, widen a selection or be missed by one.
+    """
+    conditions = "deal_ref IS NOT NULL", LOOKS_LIKE_SECURITY, *selections.values()
+    dealless = derive(flagged, **dict.fromkeys(DEAL_LEDGERS, "boolean(NULL)"))
+    return dealless.where(" OR ".join(f"({each})" for each in conditions)).drop(*DEAL_LEDGERS)
+
+
 def select_debt_securities(
     rows: DataFrame, side_lists: DataFrame, selections: Mapping[int, str] = SELECTIONS
 ) -> DataFrame:
-    """One row for each ``selection`` that a row meets, with its exposure rounded as in the tables."""
+    """One row for each ``selection`` that a row meets, with its exposure rounded as in the tables.
+
+    Rows that come from ``flag_bonds`` are not looked up again.
+    """
     deals = summarize(
         rows.where(one_of("ledger_account", DEAL_LEDGERS.values())),
         ["deal_ref"],
@@ -53,7 +73,7 @@ def select_debt_securities(
     # Rows without a deal number match no deal, so they stay out of that shuffle.
     in_deals = lookup(rows.where("deal_ref IS NOT NULL"), deals, "deal_ref")
     widened = in_deals.unionByName(rows.where("deal_ref IS NULL"), allowMissingColumns=True)
-    marked = flag_listed(widened, side_list(side_lists, "BONDS"), "account_id", "listed_bond")
+    marked = widened if "listed_bond" in rows.columns else flag_bonds(widened, side_lists)
     selected = route(marked, "selection", selections).drop("listed_bond", *DEAL_LEDGERS)
     return derive(selected, exposure=whole_units("exposure"))
 
@@ -66,5 +86,5 @@ def selection_totals(selected: DataFrame) -> DataFrame:
 def missed_debt_securities(rows: DataFrame, selected: DataFrame) -> DataFrame:
     """The rows that look like debt securities although no selection has their account and original portfolio."""
     key = ["account_id", "orig_portfolio"]
-    missed = unmatched(rows.where("startswith(product, 'AFS') OR facility_type = 'BOND'"), selected, key, null_safe=key)
+    missed = unmatched(rows.where(LOOKS_LIKE_SECURITY), selected, key, null_safe=key)
     return pick(missed, "source row_id slot account_id orig_portfolio product facility_type exposure")

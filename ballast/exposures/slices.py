@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from ballast.functions.expressions import derive
 from ballast.functions.months import month_of
-from ballast.operators.joins import lookup
+from ballast.operators.joins import PLAIN, Lookups
 from ballast.operators.ranking import duplicate_rows, lowest_per_key
 
 SLICE_KEY = (
@@ -27,7 +27,9 @@ LEDGER_ATTRIBUTES = ("ledger_account", "cost_centre", "elimination_level")
 LOADING_DAYS = 2
 
 
-def attach_attributes(slices: DataFrame, details: DataFrame, renamed: Mapping[str, str] | None = None) -> DataFrame:
+def attach_attributes(
+    slices: DataFrame, details: DataFrame, renamed: Mapping[str, str] | None = None, lookups: Lookups = PLAIN
+) -> DataFrame:
     """Add the ledger attributes of each slice's first detail row, and whether one ``matched``.
 
     Null is a value in every part of the key. ``renamed`` names key columns that ``slices`` calls otherwise.
@@ -35,7 +37,7 @@ def attach_attributes(slices: DataFrame, details: DataFrame, renamed: Mapping[st
     values = {name: name for name in LEDGER_ATTRIBUTES}
     first = derive(lowest_per_key(details, SLICE_KEY, "detail_id", **values), matched="true")
     on = {(renamed or {}).get(name, name): name for name in SLICE_KEY}
-    return derive(lookup(slices, first, on, null_safe=on), matched="matched IS NOT NULL")
+    return derive(lookups.add(slices, first, on, null_safe=on), matched="matched IS NOT NULL")
 
 
 def duplicate_slices(exposures: DataFrame) -> DataFrame:

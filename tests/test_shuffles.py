@@ -5,6 +5,7 @@ import pytest
 from ballast.batch import Batch
 from ballast.disclosure import jobs as disclosure
 from ballast.disclosure import securities
+from ballast.execution import materialize
 from ballast.exposures import jobs as exposures
 from ballast.operators.joins import PLAIN, NarrowLookups
 from ballast.sources import files
@@ -94,3 +95,40 @@ def test_ledger_accounts_cost_the_disclosure_fact_one_more_shuffle(batch):
 def test_the_tags_meet_a_derived_fact_in_the_shuffle_that_it_has_anyway(batch, written):
     stress.build_tagged_fact(batch)
     assert len(shuffles_of(written[stress.TAGGED_FACT], "rw")) == 1
+
+
+@pytest.fixture
+def set_aside(monkeypatch):
+    """What the disclosure jobs write to scratch space, by purpose."""
+    tables = {}
+
+    def record(df, purpose, *options):
+        return materialize(tables.setdefault(purpose, df), purpose, *options)
+
+    monkeypatch.setattr(disclosure, "materialize", record)
+    return tables
+
+
+def test_ledger_accounts_and_bonds_meet_a_derived_fact_in_the_shuffle_that_it_has_anyway(batch, set_aside):
+    disclosure.export_debt_securities(batch)
+    assert len(shuffles_of(set_aside["ledger"], "facility_type")) == 1
+    assert "listed_bond" in set_aside["ledger"].columns
+
+
+def test_only_rows_that_can_matter_to_a_selection_are_kept_for_it(spark):
+    names = "account_id deal_ref ledger_account source source_app portfolio product facility_type".split()
+    records = [
+        {"account_id": "ledger", "ledger_account": "GL101"},
+        {"account_id": "leg", "deal_ref": "repo"},
+        {"account_id": "listed"},
+        {"account_id": "lookalike", "product": "AFS_NOTE"},
+        {"account_id": "nostro", "source": "BRANCH", "source_app": "NOSTRO", "portfolio": "Ib"},
+        {"account_id": "no deal", "ledger_account": "GL103"},
+        {"account_id": "loan", "product": "TERM"},
+        {},
+    ]
+    rows = frame(spark, ", ".join(f"{name} string" for name in names), [tuple(map(r.get, names)) for r in records])
+    flagged = securities.flag_bonds(rows, table(spark, "side_lists", {"list_name": "BONDS", "account_id": "listed"}))
+    possible = securities.possible_securities(flagged)
+    assert possible.columns == flagged.columns
+    assert values(possible, "account_id") == ["ledger", "leg", "listed", "lookalike", "nostro"]
