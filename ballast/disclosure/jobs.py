@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -94,7 +95,7 @@ def export_long_maturities(batch: Batch) -> DataFrame:
     return batch.publish(LONG_MATURITIES, tables.long_maturity_extract(spread_risk_fact(batch)))
 
 
-def _ledger_rows(batch: Batch) -> DataFrame:
+def _ledger_rows(batch: Batch, without: Sequence[str] = ()) -> DataFrame:
     """The disclosure fact's possible debt securities. Ledger accounts and the bond list meet it in a single shuffle."""
     if batch.store.has(SPREAD_RISK_FACT, batch.month):
         scan = fact = spread_risk_fact(batch)
@@ -104,7 +105,7 @@ def _ledger_rows(batch: Batch) -> DataFrame:
     lookups = NarrowLookups(scan, FACT_KEY)
     rows = securities.with_ledger_accounts(fact, batch["exposure_details"], lookups)
     possible = securities.possible_securities(securities.flag_bonds(rows, batch["side_lists"], lookups))
-    return materialize(possible, "ledger", COMPRESSION)
+    return materialize(possible.drop(*without), "ledger", COMPRESSION)
 
 
 def export_debt_securities(batch: Batch) -> tuple[DataFrame, DataFrame]:
@@ -121,6 +122,6 @@ def export_debt_securities(batch: Batch) -> tuple[DataFrame, DataFrame]:
 
 def list_missed_debt_securities(batch: Batch) -> DataFrame:
     """Store the likely debt securities that no selection caught, as an exception table."""
-    rows = _ledger_rows(batch)
+    rows = _ledger_rows(batch, without=securities.DESCRIPTIONS)
     selected = securities.select_debt_securities(rows, batch["side_lists"])
     return batch.write(MISSED_DEBT_SECURITIES, securities.missed_debt_securities(rows, selected))

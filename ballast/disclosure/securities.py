@@ -31,6 +31,9 @@ SELECTIONS = {
 
 LOOKS_LIKE_SECURITY = "startswith(product, 'AFS') OR facility_type = 'BOND'"
 
+# What the extract tells about a security. No selection depends on it, and the list of missed ones does not show it.
+DESCRIPTIONS = ("quality", "sector", "years", "orig_amount")
+
 
 def with_ledger_accounts(fact: DataFrame, details: DataFrame, lookups: Lookups = PLAIN) -> DataFrame:
     """The columns that the selections need. The detail view knows slices by their portfolios before adjustment."""

@@ -132,3 +132,9 @@ def test_only_rows_that_can_matter_to_a_selection_are_kept_for_it(spark):
     possible = securities.possible_securities(flagged)
     assert possible.columns == flagged.columns
     assert values(possible, "account_id") == ["ledger", "leg", "listed", "lookalike", "nostro"]
+
+
+def test_the_list_of_missed_securities_shuffles_no_ratings_or_dates(batch, set_aside):
+    disclosure.list_missed_debt_securities(batch)
+    for unread in ("_BOND", "_CUSTOMER", "account_maturity", "facility_maturity", "card_maturity"):
+        assert not shuffles_of(set_aside["ledger"], unread)
