@@ -116,9 +116,9 @@ class Batch:
         """The month's rating scale, fetched once."""
         return MasterScale.read(self["master_scale"])
 
-    def write(self, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace this month of ``table`` and return it as stored."""
-        return self.store.write(table, self.month, df, partition_by)
+    def write(self, table: str, df: DataFrame, partition_by: Sequence[str] = (), **options: str) -> DataFrame:
+        """Replace this month of ``table`` and return it as stored. ``options`` go to Parquet."""
+        return self.store.write(table, self.month, df, partition_by, **options)
 
     def write_fact(
         self, table: str, df: DataFrame, position: str, accounts: DataFrame | None = None, key: Sequence[str] = ()

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from functools import partial
 
@@ -40,6 +40,14 @@ def exported(table: str) -> str:
     return f"export/{table.partition('/')[2]}"
 
 
+def without_dictionary(columns: Iterable[str]) -> dict[str, str]:
+    """Parquet options for ``columns`` whose values repeat only in neighbouring rows.
+
+    Compression removes such repeats anyway, but not the numbers that a dictionary would put in their place.
+    """
+    return {f"parquet.enable.dictionary#{name}": "false" for name in columns}
+
+
 class Store:
     """The monthly tables and exports under ``root``. Table names start with their layer, as in ``fact/loans``."""
 
@@ -108,9 +116,11 @@ class Store:
         folders = files.matching(self.spark, f"{self.root}/{table}", "{report_month=*,_incoming/report_month=*}")
         return sorted(month for month in set(map(month_of_folder, folders)) if self.has(table, month))
 
-    def write(self, table: str, month: date, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Store ``df`` as the month, in place of whatever was there, and return it as stored."""
-        save = partial(df.write.parquet, partitionBy=list(partition_by) or None, compression=COMPRESSION)
+    def write(
+        self, table: str, month: date, df: DataFrame, partition_by: Sequence[str] = (), **options: str
+    ) -> DataFrame:
+        """Store ``df`` as the month, in place of whatever was there, and return it. ``options`` go to Parquet."""
+        save = partial(df.write.options(**options).parquet, partitionBy=list(partition_by) or None, compression=COMPRESSION)
         path = self._put(table, month, save)
         self._written[path] = df.schema
         log.info("Wrote %s for %s", table, month)

@@ -17,6 +17,7 @@ from ballast.exposures.scope import reporting_scope
 from ballast.functions.expressions import literal_table, pick
 from ballast.loans.jobs import loan_fact, loans_by_account
 from ballast.operators.joins import NarrowLookups
+from ballast.sources.store import without_dictionary
 from ballast.stress import methods, programmes, reports, segments, taxi, unsecured
 from ballast.stress.engine import RateCard, stress
 from ballast.stress.parameters import BASE, Cell, fetch_values
@@ -41,6 +42,10 @@ _MART_COLUMNS = (
     *methods.NPL_RWA_PARTS,
     *methods.ATTRIBUTES,
 )
+# These differ from exposure to exposure, and repeat only among the scenarios of one.
+_MART_ENCODING = without_dictionary(
+    ("row_id", "account_id", "amount", "rwa", "actual_ead", *methods.MEASURES, *methods.NPL_RWA_PARTS)
+)
 
 
 class ProgrammeTables(NamedTuple):
@@ -131,7 +136,7 @@ def build_stress_mart(batch: Batch, programme: Programme) -> DataFrame:
     tables = ProgrammeTables.of(programme)
     mart, _ = concurrently(
         batch.spark,
-        lambda: batch.write(tables.mart, stressed.selectExpr(*columns)),
+        lambda: batch.write(tables.mart, stressed.selectExpr(*columns), **_MART_ENCODING),
         lambda: batch.write(tables.missing_parameters, missing),
     )
     if "EXCEPTION" in programme.recipes:

@@ -1,5 +1,8 @@
 """How often the wide rows of the monthly jobs cross the network when no lookup is small enough to broadcast."""
 
+from urllib.parse import urlparse
+
+import pyarrow.parquet as pq
 import pytest
 
 from ballast.batch import Batch
@@ -11,6 +14,8 @@ from ballast.operators.joins import PLAIN, NarrowLookups
 from ballast.sources import files
 from ballast.sources.store import Store, exported
 from ballast.stress import jobs as stress
+from ballast.stress.methods import MEASURES
+from ballast.stress.programmes import RP
 from tests.support import frame, table, values
 
 
@@ -138,3 +143,13 @@ def test_the_list_of_missed_securities_shuffles_no_ratings_or_dates(batch, set_a
     disclosure.list_missed_debt_securities(batch)
     for unread in ("_BOND", "_CUSTOMER", "account_maturity", "facility_maturity", "card_maturity"):
         assert not shuffles_of(set_aside["ledger"], unread)
+
+
+def test_a_mart_keeps_dictionaries_for_its_codes_but_not_for_its_amounts(batch):
+    stress.build_tagged_fact(batch)
+    mart = stress.build_stress_mart(batch, RP)
+    groups = [pq.read_metadata(urlparse(path).path).row_group(0) for path in mart.inputFiles()]
+    chunks = [group.column(n) for group in groups for n in range(group.num_columns)]
+    with_dictionary = {chunk.path_in_schema for chunk in chunks if chunk.has_dictionary_page}
+    assert {"scenario", "segment"} <= with_dictionary
+    assert not with_dictionary & {"row_id", "account_id", "amount", "rwa", *MEASURES}
